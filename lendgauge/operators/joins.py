@@ -1,0 +1,55 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendgauge.functions.literals import small_table
+
+# A key with more rows than this is split into pieces of about this size.
+ROWS_PER_SALT = 250_000
+# Only the heaviest keys are split. Each of the others has under 1/10,000 of the rows and is joined whole.
+MAX_HOT_KEYS = 10_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all the inputs of `rows` together are within the session's broadcast threshold.
+
+    This bounds any frame that does not multiply its inputs, and it takes no Spark job.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= threshold
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of many `rows` to the few `lookup` rows of their key.
+
+    If either side is small, this is a plain join. Otherwise the keys of `rows` are counted first. The rows
+    of each hot key are dealt over several tasks by a hash of `spread_by`, which is the same on every retry,
+    and only the lookup rows of those keys are copied.
+    """
+    on = list(on)
+    hot_keys = None if fits_broadcast(lookup) or fits_broadcast(rows) else _hot_keys(rows, on)
+    if hot_keys is None:
+        return rows.join(lookup, on, how)
+
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+
+    dealt = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), n_salts).alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    copied = with_salt_count(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The hashes of at most `MAX_HOT_KEYS` heavy keys with the number of pieces for each; None if there are none."""
+    counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > ROWS_PER_SALT)
+    heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    pieces = [(key_hash, count // ROWS_PER_SALT + 1) for key_hash, count in heaviest]
+    return small_table(rows.sparkSession, pieces, "_key_hash bigint, _n_salts bigint") if pieces else None
