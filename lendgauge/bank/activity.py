@@ -3,153 +3,176 @@
 Ledger rows never meet loans one by one. They are first summed per account and day, and loans are reduced to
 distinct dates per account. Both sides of the join are then bounded by the calendar, however many rows or loans
 one account has. Results are keyed by `WINDOW_KEY`.
-
-`received_on` optionally gives the date on which a row reached the bank. A window then holds only the rows
-received before its loan date, which is what was known when the loan was granted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from lendgauge.bank.ledger import LOOKBACK_DAYS, is_overdrawn, is_penalty, near_loans
-from lendgauge.functions.arithmetic import MONEY_TOTAL
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from lendgauge.bank.ledger import (
+    LOOKBACK_DAYS,
+    MONEY_IN,
+    MONEY_OUT,
+    RECEIVED_ON,
+    SENDER,
+    WINDOW_KEY,
+    Accounts,
+    Ledger,
+    is_overdrawn,
+    is_penalty,
+)
+from lendgauge.functions.arithmetic import money_sum
+from lendgauge.functions.columns import computed, named, record
 from lendgauge.functions.dates import month_number, month_start
-from lendgauge.operators.joins import salted_join
-from lendgauge.operators.shaping import stack
+from lendgauge.operators.skew import salted_join
+
+# The figures of a single transaction, and how those of several are merged.
+_FIGURES = {
+    "n_transactions": ("1", "sum(n_transactions)"),
+    "money_in": (MONEY_IN, "sum(money_in)"),
+    "money_out": (MONEY_OUT, "sum(money_out)"),
+    "n_penalties": (f"int({is_penalty()})", "sum(n_penalties)"),
+    "n_overdrawn": (f"int({is_overdrawn()})", "sum(n_overdrawn)"),
+    "min_balance": ("balance", "min(min_balance)"),
+    "last_trans_id": ("trans_id", "max(last_trans_id)"),
+    "end_balance": ("balance", "max_by(end_balance, last_trans_id)"),
+}
+_PER_ROW = {name: single for name, (single, _) in _FIGURES.items()}
+_PER_DAY = {name: merged for name, (_, merged) in _FIGURES.items()}
+
+
+@dataclass(frozen=True)
+class Lookback:
+    """Which ledger rows a loan sees.
+
+    Attributes:
+        days: how far back it looks.
+        as_received: only rows that had reached the bank before the loan date, going by their `received_at`.
+    """
 
-WINDOW_KEY = ["account_id", "loan_date"]
+    days: int = LOOKBACK_DAYS
+    as_received: bool = False
 
+    @property
+    def known_on(self) -> str:
+        """The day after which a transaction is visible."""
+        return f"greatest(trans_date, {RECEIVED_ON})" if self.as_received else "trans_date"
 
-def sender() -> Column:
-    """The source of an incoming transfer, as text; null for other rows. A missing bank counts as a bank of its own."""
-    identity = F.concat_ws(":", F.length("partner_account"), "partner_account", "bank")
-    return F.when(F.expr("operation = 'transfer_in' and partner_account is not null"), identity)
 
+DEFAULT_LOOKBACK = Lookback()
 
-def monthly_cashflow(loans: DataFrame, ledger: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+
+def monthly_cashflow(loans: DataFrame, ledger: Ledger, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """Money in, money out and the closing balance for each loan and calendar month with rows in its window."""
-    entries = _entries(near_loans(ledger, loans, days), F.col("trans_date"))
-    months = _window_months(loans, entries, days)
-    return salted_join(loans.select("loan_id", *WINDOW_KEY), months, WINDOW_KEY, "loan_id").select(
+
+    def months(accounts: Accounts) -> DataFrame:
+        return _window_months(accounts, lookback, count_senders=False)
+
+    per_window = ledger.per_account(loans, lookback.days, months)
+    return salted_join(loans.select("loan_id", *WINDOW_KEY), per_window, WINDOW_KEY, "loan_id").select(
         "loan_id", "month_start", "n_transactions", "money_in", "money_out", "end_balance"
     )
 
 
 def window_totals(
-    loans: DataFrame, ledger: DataFrame, days: int = LOOKBACK_DAYS, received_on: Column | None = None
+    loans: DataFrame, ledger: Ledger, lookback: Lookback = DEFAULT_LOOKBACK, count_senders: bool = True
 ) -> DataFrame:
     """One row per non-empty window with the exact counts and sums from which its metrics follow.
 
-    In the `sum_*` columns, `x` is the number of a month and `y` its closing balance in cents.
+    In the `sum_*` columns, `x` is the number of a month and `y` its closing balance in cents. Without
+    `count_senders`, which takes a sort, `income_sources` is 0.
     """
-    ledger = near_loans(ledger, loans, days)
-    known_on = F.col("trans_date") if received_on is None else F.greatest("trans_date", received_on)
-    entries = stack([_entries(ledger, known_on), _sender_changes(ledger, known_on, days)])
-    months = _window_months(loans, entries, days).withColumns(
-        {"x": month_number("month_start").cast("long"), "y": F.expr("cast(end_balance * 100 as decimal(14,0))")}
-    )
-    totals = [
-        "min(first_day) as first_trans_date",
-        "max(last_day) as last_trans_date",
-        "sum(n_penalties) as penalty_events",
-        "sum(n_overdrawn) as negative_balance_events",
-        "sum(money_in) as credits",
-        "sum(money_out) as withdrawals",
-        "max_by(n_senders, month_start) as income_sources",
-        "min(min_balance) as min_balance",
-        "int(count(y)) as n_months",
-        "sum(x) filter (where y is not null) as sum_x",
-        "sum(x * x) filter (where y is not null) as sum_xx",
-        "sum(y) as sum_y",
-        "sum(y * y) as sum_yy",
-        "sum(x * y) as sum_xy",
-    ]
-    return months.groupBy(WINDOW_KEY).agg(*map(F.expr, totals)).where("n_months > 0")
-
-
-def late_row_counts(loans: DataFrame, ledger: DataFrame, received_on: Column, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """`n_late` for each window that has rows which were received only on or after its loan date."""
-    delayed = near_loans(ledger, loans, days).withColumn("received_on", received_on).where("received_on > trans_date")
-    return (
-        delayed.groupBy("account_id", "trans_date", "received_on")
-        .count()
-        .join(loans.select(WINDOW_KEY).distinct(), "account_id")
-        .where(f"datediff(loan_date, trans_date) between 1 and {days} and received_on >= loan_date")
-        .groupBy(WINDOW_KEY)
-        .agg(F.sum("count").alias("n_late"))
+    x, y = f"bigint({month_number('month_start')})", "cast(end_balance * 100 as decimal(14,0))"
+    totals = named(
+        first_trans_date="min(first_day)",
+        last_trans_date="max(last_day)",
+        penalty_events="sum(n_penalties)",
+        negative_balance_events="sum(n_overdrawn)",
+        credits="sum(money_in)",
+        withdrawals="sum(money_out)",
+        income_sources="sum(sender_change)",
+        min_balance="min(min_balance)",
+        n_months="int(count(month_start))",
+        sum_x=f"sum({x})",
+        sum_xx=f"sum({x} * {x})",
+        sum_y=f"sum({y})",
+        sum_yy=f"sum({y} * {y})",
+        sum_xy=f"sum({x} * {y})",
     )
 
+    def summarise(accounts: Accounts) -> DataFrame:
+        return _window_months(accounts, lookback, count_senders).groupBy(WINDOW_KEY).agg(*totals)
 
-def _entries(ledger: DataFrame, known_on: Column) -> DataFrame:
-    return ledger.select(
-        "account_id",
-        F.col("trans_date").alias("day"),
-        known_on.alias("known_on"),
-        "trans_id",
-        "balance",
-        F.expr("if(trans_type = 'credit', amount, null) as money_in"),
-        F.expr("if(trans_type = 'withdrawal', amount, null) as money_out"),
-        is_penalty().alias("is_penalty"),
-        is_overdrawn().alias("is_overdrawn"),
-        F.lit(0).alias("sender_change"),
-    )
+    return ledger.per_account(loans, lookback.days, summarise).where("n_months > 0")
 
 
-def _sender_changes(ledger: DataFrame, known_on: Column, days: int) -> DataFrame:
-    """Turn the count of distinct senders, which cannot be added up over days, into steps that can.
+def late_row_counts(loans: DataFrame, ledger: Ledger, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """`n_late` for each window that has rows which were received only on or after its loan date."""
 
-    A transfer makes its sender count for loan dates after `known_on`, up to `days` after its own date. Where
-    the spans of one sender overlap, the later one is trimmed; each span then adds 1 and takes it away again.
-    """
-    spans = ledger.select(
-        "account_id", sender().alias("sender"), known_on.alias("after"), F.date_add("trans_date", days).alias("until")
+    def count(accounts: Accounts) -> DataFrame:
+        return (
+            accounts.ledger.transactions("trans_date", received_on=RECEIVED_ON)
+            .groupBy("account_id", "trans_date", "received_on")
+            .count()
+            .join(accounts.loan_dates, "account_id")
+            .where(f"datediff(loan_date, trans_date) between 1 and {days} and received_on >= loan_date")
+            .groupBy(WINDOW_KEY)
+            .agg(*named(n_late="sum(count)"))
+        )
+
+    return ledger.delayed().per_account(loans, days, count)
+
+
+def _window_months(accounts: Accounts, lookback: Lookback, count_senders: bool) -> DataFrame:
+    """The figures per window and calendar month. A row with a null month holds nothing but sender changes."""
+    per_row = {"day": "trans_date", "known_on": lookback.known_on, **_PER_ROW}
+    if count_senders:
+        entries = accounts.ledger.transactions(**per_row, sender=SENDER)
+        if accounts.busy:
+            # One sender of a busy account could otherwise bring any number of rows into one sort.
+            entries = entries.groupBy("account_id", "sender", "day", "known_on").agg(*named(**_PER_DAY))
+        entries = _with_sender_changes(entries, lookback.days)
+    else:
+        entries = accounts.ledger.transactions(**per_row, sender_change="0")
+    account_days = entries.groupBy("account_id", "day", "known_on").agg(
+        *named(**_PER_DAY, sender_change="sum(sender_change)")
     )
-    by_start = Window.partitionBy("account_id", "sender").orderBy("after", "until")
-    covered_until = F.max("until").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    booking_order = "struct(day, last_trans_id)" if lookback.as_received else "day"
+    per_month = _PER_DAY | {
+        "money_in": money_sum("money_in"),
+        "money_out": money_sum("money_out"),
+        "end_balance": f"max_by(end_balance, {booking_order})",
+        "first_day": "min(day)",
+        "last_day": "max(day)",
+        "sender_change": "sum(sender_change)",
+    }
     return (
-        spans.dropna(subset="sender")
-        .distinct()
-        .withColumn("after", F.greatest("after", covered_until))
-        .where("after < until")
-        .selectExpr("account_id", "stack(2, after, after, 1, until, until, -1) as (day, known_on, sender_change)")
+        account_days.join(accounts.loan_dates, "account_id")
+        .where(f"known_on < loan_date and (day is null or day >= date_sub(loan_date, {lookback.days}))")
+        .groupBy(*WINDOW_KEY, *named(month_start=month_start("day")))
+        .agg(*named(**per_month))
     )
 
 
-def _window_months(loans: DataFrame, entries: DataFrame, days: int) -> DataFrame:
-    per_day = [
-        "count(trans_id) as n_transactions",
-        "sum(money_in) as money_in",
-        "sum(money_out) as money_out",
-        "count_if(is_penalty) as n_penalties",
-        "count_if(is_overdrawn) as n_overdrawn",
-        "min(balance) as min_balance",
-        "max(trans_id) as last_trans_id",
-        "max_by(balance, trans_id) as end_balance",
-        "sum(sender_change) as sender_change",
-    ]
-    per_month = [
-        "sum(n_transactions) as n_transactions",
-        f"cast(coalesce(sum(money_in), 0) as {MONEY_TOTAL}) as money_in",
-        f"cast(coalesce(sum(money_out), 0) as {MONEY_TOTAL}) as money_out",
-        "sum(n_penalties) as n_penalties",
-        "sum(n_overdrawn) as n_overdrawn",
-        "min(min_balance) as min_balance",
-        "max_by(end_balance, booking_order) filter (where n_transactions > 0) as end_balance",
-        "min(day) filter (where n_transactions > 0) as first_day",
-        "max(day) filter (where n_transactions > 0) as last_day",
-        "max_by(n_senders, booking_order) as n_senders",
-    ]
-    history = Window.partitionBy("account_id").orderBy("day", "last_trans_id")
-    through_day = Window.partitionBy("account_id").orderBy("day")
-    account_days = (
-        entries.groupBy("account_id", "day", "known_on")
-        .agg(*map(F.expr, per_day))
-        .withColumn("booking_order", F.row_number().over(history))
-        .withColumn("n_senders", F.sum("sender_change").over(through_day))
-    )
+def _with_sender_changes(entries: DataFrame, days: int) -> DataFrame:
+    """Turn the count of distinct senders, which cannot be added up over days, into steps that can.
+
+    A transfer makes its sender count for loan dates after `known_on`, up to `days` after its own date. Where
+    the spans of one sender overlap, the later one is trimmed. Each span then becomes two further entries without a
+    `day`, which add 1 and take it away again.
+    """
+    until = f"date_add(day, {days})"
+    earlier = "partition by account_id, sender order by known_on, day rows between unbounded preceding and 1 preceding"
+    itself = record(step_on="known_on", sender_change="0")
+    steps = [record(step_on="counts_after", sender_change="1"), record(step_on=until, sender_change="-1")]
+    adds_days = f"sender is not null and counts_after < {until}"
     return (
-        account_days.join(loans.select(WINDOW_KEY).distinct(), "account_id")
-        .where(f"day >= date_sub(loan_date, {days}) and known_on < loan_date")
-        .groupBy(*WINDOW_KEY, month_start("day"))
-        .agg(*map(F.expr, per_month))
+        entries.withColumns(computed(counts_after=f"greatest(known_on, date_add(max(day) over ({earlier}), {days}))"))
+        .selectExpr("*", f"inline(if({adds_days}, array({itself}, {', '.join(steps)}), array({itself})))")
+        .selectExpr(
+            "account_id",
+            "step_on as known_on",
+            "sender_change",
+            *(f"if(sender_change = 0, {name}, null) as {name}" for name in ["day", *_FIGURES]),
+        )
     )

@@ -4,21 +4,25 @@ Every metric is rounded from exact integer sums. The fit ranks the rounded value
 on the order of rows would move ties and band edges.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lendgauge.bank.activity import WINDOW_KEY, window_totals
+from lendgauge.bank.activity import DEFAULT_LOOKBACK, Lookback, window_totals
 from lendgauge.bank.ingest import with_cards
 from lendgauge.bank.layouts import OWNER
-from lendgauge.bank.ledger import LOOKBACK_DAYS
+from lendgauge.bank.ledger import WINDOW_KEY
 from lendgauge.bank.tables import BankTables
-from lendgauge.functions.arithmetic import rounded_ratio
+from lendgauge.concurrency import run_together
+from lendgauge.functions.arithmetic import if_positive, rounded_ratio
+from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import completed_years
-from lendgauge.operators.joins import salted_join
+from lendgauge.functions.literals import literal
 from lendgauge.operators.ranking import with_positions
+from lendgauge.operators.skew import salted_join
+from lendgauge.sources.scratch import materialize
 
 # A month is 30.44 days.
 DAYS_IN_100_MONTHS = 3044
@@ -29,13 +33,19 @@ FEATURE_COLUMNS = """
     balance_volatility balance_trend spend_to_income has_card joint_account age_at_loan district_unemployment
     amount duration_months monthly_payment
 """.split()
+CASHFLOW_COLUMNS = """
+    loan_id first_trans_date last_trans_date months_observed penalty_events negative_balance_events
+    monthly_inflow income_sources dti spend_to_income
+""".split()
+
+_HAS_OWNER = "client_id is not null"
 
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """How far a loan looks back, and which share of the loans, earliest first, is used for training."""
+    """Which ledger rows a loan sees, and which share of the loans, earliest first, is used for training."""
 
-    lookback_days: int = LOOKBACK_DAYS
+    lookback: Lookback = DEFAULT_LOOKBACK
     train_share: Fraction = Fraction(7, 10)
 
 
@@ -45,84 +55,74 @@ DEFAULT_FEATURES = FeatureSettings()
 def loan_features(tables: BankTables, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """The feature table: label, split, terms and all candidate metrics of each loan that can be measured.
 
-    The split is drawn over all loans with a known account. Loans without ledger rows in their window or
-    without a usable owner are dropped afterwards. The result is computed once and is cheap to read again.
+    The split is drawn over all loans with a known account, while the ledger is being summarised. Loans without
+    ledger rows in their window or without a usable owner are dropped afterwards. The result only has to join
+    those two finished parts, so reading it never touches the ledger again.
     """
-    measured = _measure(tables["loan"], tables, settings.lookback_days)
-    return _with_split(measured, settings.train_share).where("is_measured").select(FEATURE_COLUMNS)
+    loans = tables["loan"]
+    totals, borrowers = run_together(
+        loans.sparkSession,
+        lambda: materialize(window_totals(loans, tables.ledger, settings.lookback), "window-totals"),
+        lambda: _with_split(_with_borrower(loans, tables), settings.train_share),
+    )
+    return _with_metrics(borrowers, totals, settings.lookback, FEATURE_COLUMNS)
 
 
-def measure_loans(
-    loans: DataFrame, tables: BankTables, days: int = LOOKBACK_DAYS, received_on: Column | None = None
-) -> DataFrame:
+def measure_loans(loans: DataFrame, tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """The feature rows of any typed `loans`, without a split. No loan's row depends on another loan."""
-    return _measure(loans, tables, days, received_on).where("is_measured").drop("is_measured")
+    totals = window_totals(loans, tables.ledger, lookback)
+    columns = [name for name in FEATURE_COLUMNS if name != "split"]
+    return _with_metrics(_with_borrower(loans, tables), totals, lookback, columns)
 
 
 def chronological_split(tables: BankTables, train_share: Fraction = DEFAULT_FEATURES.train_share) -> DataFrame:
     """The rank in time of each loan with a known account, and whether that makes it a train or a test loan."""
-    loans = _with_open_date(tables["loan"], tables).select("loan_id", "loan_date")
-    return _with_split(loans, train_share)
+    loans = salted_join(tables["loan"], _open_dates(tables), ["account_id"], "loan_id")
+    return _with_split(loans.select("loan_id", "loan_date"), train_share)
 
 
-def cashflow_features(tables: BankTables, days: int = LOOKBACK_DAYS) -> DataFrame:
+def cashflow_features(tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """Penalties, overdrafts, income, debt burden and spending over each loan's window."""
-    totals = window_totals(tables["loan"], tables["trans"], days)
-    loans = salted_join(_with_open_date(tables["loan"], tables), totals, WINDOW_KEY, "loan_id")
-    return loans.withColumns(_cashflow_metrics(days)).select(
-        *("loan_id", "first_trans_date", "last_trans_date", "months_observed", "penalty_events"),
-        *("negative_balance_events", "monthly_inflow", "income_sources", "dti", "spend_to_income"),
-    )
+    windows = window_totals(tables["loan"], tables.ledger, lookback).join(_open_dates(tables), "account_id")
+    loans = salted_join(tables["loan"], windows, WINDOW_KEY, "loan_id")
+    return loans.withColumns(computed(**_cashflow_metrics(lookback))).select(CASHFLOW_COLUMNS)
 
 
-def balance_features(tables: BankTables, days: int = LOOKBACK_DAYS) -> DataFrame:
+def balance_features(tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """How low, how unsteady and in which direction the balance moved over each loan's window."""
-    loans = salted_join(tables["loan"], window_totals(tables["loan"], tables["trans"], days), WINDOW_KEY, "loan_id")
-    metrics = _balance_metrics()
-    return loans.withColumns(metrics).select("loan_id", "min_balance", "n_months", *metrics)
+    windows = window_totals(tables["loan"], tables.ledger, lookback, count_senders=False)
+    loans = salted_join(tables["loan"], windows, WINDOW_KEY, "loan_id")
+    return loans.select("loan_id", "min_balance", "n_months", *named(**_balance_metrics()))
 
 
 def relationship_features(tables: BankTables) -> DataFrame:
     """Account age, card, joint account, the owner's age and local unemployment at each loan's date."""
-    loans = salted_join(_with_open_date(tables["loan"], tables), account_owners(tables), ["account_id"], "loan_id")
-    metrics = _relationship_metrics()
-    return loans.withColumns(metrics).select("loan_id", *metrics)
+    loans = _with_borrower(tables["loan"], tables).where(_HAS_OWNER)
+    return loans.select("loan_id", *named(**_relationship_metrics()))
 
 
 def account_owners(tables: BankTables) -> DataFrame:
     """One row per account whose owner, the first if there are several, is a known client in a known district."""
-    owner_first = F.when(F.col("disp_type") == OWNER, F.col("disp_id"))
-    owners = (
-        with_cards(tables["disposition"], tables["card"])
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("n_dispositions"),
-            F.min_by("client_id", owner_first).alias("client_id"),
-            F.min_by("first_card_date", owner_first).alias("first_card_date"),
-        )
-        .dropna(subset="client_id")
-    )
-    districts = tables["district"].selectExpr("district_id", "coalesce(unemployment_96, unemployment_95) as unemployment")
-    clients = salted_join(tables["client"], districts, ["district_id"], "client_id").drop("district_id")
-    return salted_join(owners, clients, ["client_id"], "account_id")
-
-
-def _measure(loans: DataFrame, tables: BankTables, days: int, received_on: Column | None = None) -> DataFrame:
-    accounts = tables["account"].select("account_id", "open_date").join(account_owners(tables), "account_id", "left")
-    borrowers = salted_join(loans, accounts, ["account_id"], "loan_id")
-    totals = window_totals(loans, tables["trans"], days, received_on)
-    return (
-        salted_join(borrowers, totals, WINDOW_KEY, "loan_id", "left")
-        .withColumns(_cashflow_metrics(days) | _balance_metrics() | _relationship_metrics())
-        .selectExpr(
-            *(name for name in FEATURE_COLUMNS if name != "split"),
-            "client_id is not null and n_months is not null as is_measured",
-        )
+    owner_first = f"if(disp_type = {literal(OWNER)}, disp_id, null)"
+    per_account = named(
+        n_dispositions="count(*)",
+        client_id=f"min_by(client_id, {owner_first})",
+        first_card_date=f"min_by(first_card_date, {owner_first})",
     )
+    owners = with_cards(tables["disposition"], tables["card"]).groupBy("account_id").agg(*per_account)
+    rates = tables["district"].selectExpr("district_id", "coalesce(unemployment_96, unemployment_95) as unemployment")
+    clients = salted_join(tables["client"], rates, ["district_id"], "client_id")
+    return salted_join(owners.where("client_id is not null"), clients, ["client_id"], "account_id")
 
 
-def _with_open_date(loans: DataFrame, tables: BankTables) -> DataFrame:
-    return salted_join(loans, tables["account"].select("account_id", "open_date"), ["account_id"], "loan_id")
+def _open_dates(tables: BankTables) -> DataFrame:
+    return tables["account"].select("account_id", "open_date")
+
+
+def _with_borrower(loans: DataFrame, tables: BankTables) -> DataFrame:
+    """The loans with a known account; the columns of `account_owners` are null where it has no usable owner."""
+    accounts = _open_dates(tables).join(account_owners(tables), "account_id", "left")
+    return salted_join(loans, accounts, ["account_id"], "loan_id")
 
 
 def _with_split(loans: DataFrame, train_share: Fraction) -> DataFrame:
@@ -132,34 +132,38 @@ def _with_split(loans: DataFrame, train_share: Fraction) -> DataFrame:
     )
 
 
-def _cashflow_metrics(days: int) -> dict[str, Column]:
-    observed = F.expr(f"greatest(0, least(datediff(loan_date, open_date), {days})) * 100")
-    credits = F.col("credits")
-    income = F.when(credits > 0, credits)
-    payments = F.col("monthly_payment") * F.nullifzero(observed)
+def _with_metrics(borrowers: DataFrame, totals: DataFrame, lookback: Lookback, columns: Sequence[str]) -> DataFrame:
+    metrics = _cashflow_metrics(lookback) | _balance_metrics() | _relationship_metrics()
+    loans = salted_join(borrowers.where(_HAS_OWNER), totals, WINDOW_KEY, "loan_id")
+    return loans.selectExpr(*(f"{metrics[name]} as {name}" if name in metrics else name for name in columns))
+
+
+def _cashflow_metrics(lookback: Lookback) -> dict[str, str]:
+    observed = f"greatest(0, least(datediff(loan_date, open_date), {lookback.days})) * 100"
+    income = if_positive("credits")
     return {
         "months_observed": rounded_ratio(observed, DAYS_IN_100_MONTHS, 2),
-        "monthly_inflow": rounded_ratio(credits * DAYS_IN_100_MONTHS, observed, 2),
-        "dti": rounded_ratio(payments, income * DAYS_IN_100_MONTHS, 4),
-        "spend_to_income": rounded_ratio(F.col("withdrawals"), income, 4),
+        "monthly_inflow": rounded_ratio(f"credits * {DAYS_IN_100_MONTHS}", observed, 2),
+        "dti": rounded_ratio(f"monthly_payment * {if_positive(observed)}", f"{income} * {DAYS_IN_100_MONTHS}", 4),
+        "spend_to_income": rounded_ratio("withdrawals", income, 4),
     }
 
 
-def _balance_metrics() -> dict[str, Column]:
+def _balance_metrics() -> dict[str, str]:
     """Deviation and slope of the month-end balances relative to their mean; both are 0 for a single month."""
     # The radicand is a whole number, so a volatility that is an exact half comes out as one.
     spread = "sqrt(n_months * (n_months - 1) * (n_months * sum_yy - sum_y * sum_y))"
-    volatility = F.expr(f"if(sum_y > 0, round({spread} / double(greatest(n_months - 1, 1) * sum_y), 4), null)")
-    rise = F.expr("n_months * (n_months * sum_xy - sum_x * sum_y)")
-    run = F.expr("greatest(n_months * sum_xx - sum_x * sum_x, 1) * abs(sum_y)")
+    volatility = f"round({spread} / double(greatest(n_months - 1, 1) * {if_positive('sum_y')}), 4)"
+    rise = "n_months * (n_months * sum_xy - sum_x * sum_y)"
+    run = "greatest(n_months * sum_xx - sum_x * sum_x, 1) * abs(sum_y)"
     return {"balance_volatility": volatility, "balance_trend": rounded_ratio(rise, run, 4)}
 
 
-def _relationship_metrics() -> dict[str, Column]:
+def _relationship_metrics() -> dict[str, str]:
     return {
-        "history_months": rounded_ratio(F.datediff("loan_date", "open_date") * 100, DAYS_IN_100_MONTHS, 1),
-        "has_card": F.expr("if(first_card_date < loan_date, 1, 0)"),
-        "joint_account": F.expr("if(n_dispositions > 1, 1, 0)"),
-        "age_at_loan": completed_years(F.col("birth_date"), F.col("loan_date")),
-        "district_unemployment": F.col("unemployment").cast("double"),
+        "history_months": rounded_ratio("datediff(loan_date, open_date) * 100", DAYS_IN_100_MONTHS, 1),
+        "has_card": "if(first_card_date < loan_date, 1, 0)",
+        "joint_account": "if(n_dispositions > 1, 1, 0)",
+        "age_at_loan": completed_years("birth_date", "loan_date"),
+        "district_unemployment": "double(unemployment)",
     }

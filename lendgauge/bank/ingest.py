@@ -2,73 +2,80 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.bank.layouts import LAYOUTS, Layout
-from lendgauge.functions.arithmetic import MONEY, money_sum
+from lendgauge.functions.arithmetic import MONEY, count_sum, money_sum
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import literal
 from lendgauge.operators.shaping import evaluated_once, stack
 
 
-def typed(records: DataFrame, table: str, carry: Sequence[Column | str] = ()) -> DataFrame:
+def typed(records: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
     """The typed columns of every record, `carry`, and a `reject_reason` that is null for a good record."""
     layout = LAYOUTS[table]
-    columns = [(f.read(F.col(f.source)) if f.read else F.col(f.source)).alias(f.name) for f in layout.fields]
-    rows = evaluated_once(records.select(*columns, *carry), [f.name for f in layout.fields if f.required and f.read])
-    return rows.withColumn("reject_reason", _reject_reason(layout))
+    tests = (f"when {f.name} is null then '{f.source} is missing or unreadable'" for f in layout.fields if f.required)
+    return _parsed(records, layout, carry).selectExpr("*", f"case {' '.join(tests)} end as reject_reason")
 
 
-def _reject_reason(layout: Layout) -> Column:
-    tests = (f"when {f.name} is null then '{f.source} is missing or unreadable'" for f in layout.fields if f.required)
-    return F.expr(f"case {' '.join(tests)} end")
+def readable(records: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The typed columns of the good records, and `carry`."""
+    layout = LAYOUTS[table]
+    is_complete = " and ".join(f"{field.name} is not null" for field in layout.fields if field.required)
+    return _parsed(records, layout, carry).where(is_complete).selectExpr(*layout.columns, *carry)
 
 
-def accepted(records: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+def accepted(records: DataFrame, table: str) -> DataFrame:
     """The typed table: good records only, and re-sent copies once."""
-    rows = typed(records, table, carry).where("reject_reason is null").drop("reject_reason")
+    rows = readable(records, table)
     return rows.distinct() if LAYOUTS[table].has_resent_copies else rows
 
 
 def screened(records: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
     """`typed`, plus a `quarantined` flag and, for a rejected record, its raw fields as JSON in `raw_record`."""
-    raw_record = F.struct(*LAYOUTS[table].raw_types).alias("raw_record")
-    rejected = F.col("reject_reason").isNotNull()
-    rows = typed(records, table, [raw_record, *carry])
-    return rows.withColumns({"quarantined": rejected, "raw_record": F.when(rejected, F.to_json("raw_record"))})
+    raw_record = f"struct({', '.join(LAYOUTS[table].raw_types)}) as raw_record"
+    return typed(records, table, [raw_record, *carry]).withColumns(
+        computed(quarantined="reject_reason is not null", raw_record="nvl2(reject_reason, to_json(raw_record), null)")
+    )
 
 
 def screened_once(records: DataFrame, table: str) -> DataFrame:
     """`screened`, with re-sent copies folded into one row that counts them in `n_copies`."""
     layout = LAYOUTS[table]
     if layout.has_resent_copies:
-        counted = records.groupBy(*layout.raw_types).agg(F.count("*").alias("n_copies"))
+        counted = records.groupBy(*layout.raw_types).agg(*named(n_copies="count(*)"))
     else:
-        counted = records.withColumn("n_copies", F.lit(1).cast("long"))
+        counted = records.selectExpr("*", "1L as n_copies")
     return screened(counted, table, ["n_copies"])
 
 
 def loaded_rows(screened_rows: DataFrame, table: str) -> DataFrame:
     """The typed table within screened rows."""
-    return screened_rows.where("not quarantined").select(LAYOUTS[table].columns)
+    return screened_rows.where("not quarantined").selectExpr(*LAYOUTS[table].columns)
 
 
 def quarantined_rows(screened_tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rejected records of all tables: `table_name`, `reject_reason` and `raw_record`."""
     return stack(
-        rows.where("quarantined").select(F.lit(table).alias("table_name"), "reject_reason", "raw_record")
+        rows.where("quarantined").selectExpr(f"{literal(table)} as table_name", "reject_reason", "raw_record")
         for table, rows in screened_tables.items()
     )
 
 
+def quarantine_summary(screened_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rejected records per table and reason."""
+    return quarantined_rows(screened_tables).groupBy("table_name", "reject_reason").agg(*named(n_records="count(*)"))
+
+
 def load_summary(screened_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Account for every line read, per table, with the total amount loaded as a control figure."""
 
     def summary(table: str, rows: DataFrame) -> DataFrame:
         amount = "amount" if "amount" in rows.columns else f"cast(null as {MONEY})"
         return rows.selectExpr(
-            f"'{table}' as table_name",
-            "coalesce(sum(n_copies), 0) as n_read",
-            "coalesce(sum(n_copies), 0) - count(*) as n_repeated",
+            f"{literal(table)} as table_name",
+            f"{count_sum('n_copies')} as n_read",
+            f"{count_sum('n_copies - 1')} as n_repeated",
             "count_if(quarantined) as n_rejected",
             "count_if(not quarantined) as n_loaded",
             f"sum({amount}) filter (where not quarantined) as amount_total",
@@ -79,13 +86,19 @@ def load_summary(screened_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def with_standing_orders(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the number and the total amount of each account's standing orders."""
-    totals = orders.groupBy("account_id").agg(
-        F.count("*").alias("n_standing_orders"), money_sum("amount").alias("standing_order_total")
-    )
-    return accounts.join(totals, "account_id", "left").fillna(0, ["n_standing_orders", "standing_order_total"])
+    figures = {"n_standing_orders": "count(*)", "standing_order_total": money_sum("amount")}
+    totals = orders.groupBy("account_id").agg(*named(**figures))
+    return accounts.join(totals, "account_id", "left").fillna(0, list(figures))
 
 
 def with_cards(dispositions: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the number of cards issued under each disposition and the date of the first."""
-    issued = cards.groupBy("disp_id").agg(F.count("*").alias("n_cards"), F.min("issued_date").alias("first_card_date"))
+    issued = cards.groupBy("disp_id").agg(*named(n_cards="count(*)", first_card_date="min(issued_date)"))
     return dispositions.join(issued, "disp_id", "left").fillna(0, "n_cards")
+
+
+def _parsed(records: DataFrame, layout: Layout, carry: Sequence[str]) -> DataFrame:
+    """Required fields are parsed once for every record, the others only if a later step uses them."""
+    tested = {field.name: field.expression for field in layout.fields if field.required and field.read}
+    others = [f"{field.expression} as {field.name}" for field in layout.fields if field.name not in tested]
+    return evaluated_once(records, [*others, *carry], **tested)

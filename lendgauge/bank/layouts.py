@@ -4,9 +4,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column
-
 from lendgauge.functions.fields import birth_date, decimal_number, gender, label, short_date, text, whole_number
+from lendgauge.functions.literals import is_in
+
+# From the name of a raw field to the SQL for its typed value.
+Reader = Callable[[str], str]
 
 # The bank's Czech codes and their English labels.
 FREQUENCIES = {
@@ -50,13 +52,23 @@ class Field:
 
     name: str
     source: str
-    read: Callable[[Column], Column] | None
+    read: Reader | None
     required: bool
 
+    @property
+    def expression(self) -> str:
+        """SQL for the typed value, over a raw record."""
+        return self.read(self.source) if self.read else self.source
+
 
 @dataclass(frozen=True)
 class Layout:
-    """One source table. `aliases` are the other header names under which the bank ships its fields."""
+    """One source table.
+
+    Attributes:
+        aliases: the other header names under which the bank ships its fields.
+        has_resent_copies: the same record may arrive several times and counts once.
+    """
 
     fields: tuple[Field, ...]
     file_name: str
@@ -68,6 +80,11 @@ class Layout:
         """The typed columns."""
         return [item.name for item in self.fields]
 
+    @property
+    def expressions(self) -> dict[str, str]:
+        """The typed columns with the SQL that reads each from a raw record."""
+        return {item.name: item.expression for item in self.fields}
+
     @property
     def raw_types(self) -> dict[str, str]:
         """The raw fields and their types."""
@@ -78,16 +95,16 @@ def _id(name: str, source: str | None = None) -> Field:
     return Field(name, source or name, None, required=True)
 
 
-def _required(name: str, read: Callable[[Column], Column], source: str | None = None) -> Field:
+def _required(name: str, read: Reader, source: str | None = None) -> Field:
     return Field(name, source or name, read, required=True)
 
 
-def _optional(name: str, read: Callable[[Column], Column], source: str | None = None) -> Field:
+def _optional(name: str, read: Reader, source: str | None = None) -> Field:
     return Field(name, source or name, read, required=False)
 
 
-def _is_default(status: Column) -> Column:
-    return text(status).isin(*DEFAULT_STATUSES)
+def _is_default(status: str) -> str:
+    return is_in(text(status), DEFAULT_STATUSES)
 
 
 LAYOUTS = {

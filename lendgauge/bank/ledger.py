@@ -1,94 +1,131 @@
-"""The individual ledger rows behind each loan. Nothing dated on or after a loan is ever visible to it."""
+"""The ledger: by far the largest table, and one in which a single account can hold a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.operators.joins import fits_broadcast, salted_join
+from lendgauge.bank import ingest
+from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.functions.columns import named
+from lendgauge.functions.dates import utc_date
 from lendgauge.operators.shaping import stack
+from lendgauge.operators.sizing import fits_broadcast
+from lendgauge.operators.skew import HotKeys
 
 LOOKBACK_DAYS = 365
+# Loans that agree in these columns see the same ledger rows.
+WINDOW_KEY = ["account_id", "loan_date"]
 
-
-def is_penalty() -> Column:
-    """Whether a ledger row charges penalty interest; never null."""
-    return F.col("k_symbol").eqNullSafe("penalty_interest")
+MONEY_IN = "if(trans_type = 'credit', amount, null)"
+MONEY_OUT = "if(trans_type = 'withdrawal', amount, null)"
+# The source of an incoming transfer, as text; null for other rows. A missing bank counts as a bank of its own.
+SENDER = """
+    if(operation = 'transfer_in', concat(length(partner_account), ':', partner_account, coalesce(bank, '')), null)"""
+RECEIVED_ON = utc_date("received_at")
 
 
-def is_overdrawn() -> Column:
-    """Whether a ledger row leaves the account below zero."""
-    return F.col("balance") < 0
+def is_penalty(k_symbol: str = "k_symbol") -> str:
+    """Whether a transaction charges penalty interest; never null."""
+    return f"{k_symbol} <=> 'penalty_interest'"
 
 
-def warnings(ledger: DataFrame) -> DataFrame:
-    """The rows that charge penalty interest or leave an overdraft, flagged `is_penalty` and `is_overdrawn`."""
-    flagged = ledger.withColumns({"is_penalty": is_penalty(), "is_overdrawn": is_overdrawn()})
-    return flagged.where("is_penalty or is_overdrawn")
+def is_overdrawn(balance: str = "balance") -> str:
+    """Whether a transaction leaves the account below zero."""
+    return f"{balance} < 0"
 
 
-def near_loans(ledger: DataFrame, loans: DataFrame, days: int | None) -> DataFrame:
-    """Drop rows that precede no loan of their account by at most `days`, if that can be done at the scan.
+@dataclass(frozen=True)
+class Ledger:
+    """Ledger rows as they are stored: typed transactions, or raw records that still hold dirt and copies.
 
-    This only saves work and may keep any number of other rows. It needs the loans on every executor, so it
-    is skipped when they are too many to broadcast.
-    """
-    if not fits_broadcast(loans):
-        return ledger
-    spans = loans.groupBy(F.col("account_id").alias("borrower")).agg(
-        F.min("loan_date").alias("first_loan"), F.max("loan_date").alias("last_loan")
-    )
-    not_too_old = "true" if days is None else f"trans_date >= date_sub(first_loan, {days})"
-    within_span = F.expr(f"account_id = borrower and trans_date < last_loan and {not_too_old}")
-    return ledger.join(F.broadcast(spans), within_span, "left_semi")
-
-
-def lookback_window(loans: DataFrame, ledger: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One row per loan and ledger row of its account dated 1 to `days` days before it."""
-    dates = loans.select("account_id", "loan_id", "loan_date")
-    pairs = salted_join(near_loans(ledger, loans, days), dates, ["account_id"], "trans_id")
-    leading = ["loan_id", "trans_id", "account_id", "trans_date", "days_before"]
-    return (
-        pairs.withColumn("days_before", F.datediff("loan_date", "trans_date"))
-        .where(F.col("days_before").between(1, days))
-        .select(*leading, *(name for name in ledger.columns if name not in leading))
-    )
-
-
-def warning_transactions(loans: DataFrame, ledger: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The `warnings` within each loan's look-back window, without the other party's details."""
-    return lookback_window(loans, warnings(ledger), days).select(
-        "loan_id", "trans_id", "trans_date", "k_symbol", "amount", "balance", "is_penalty", "is_overdrawn"
-    )
-
-
-def recent_transactions(loans: DataFrame, ledger: DataFrame, count: int = 6, gap_days: int = 7) -> DataFrame:
-    """Each loan's last `count` ledger rows from more than `gap_days` before it; `recency` 1 is the latest.
-
-    Only the last `count` rows of a day can qualify, and Spark drops the others before the shuffle. That leaves
-    each account a history bounded by the calendar, into which its loans are merged by date.
+    Parsing costs several times more than reading, so raw records are filtered first and typed last.
     """
-    details = ["trans_id", "trans_date", "trans_type", "operation", "amount", "balance", "k_symbol"]
-    latest_of_day = Window.partitionBy("account_id", "trans_date").orderBy(F.desc("trans_id"))
-    candidates = (
-        near_loans(ledger, loans, days=None)
-        .withColumn("place", F.row_number().over(latest_of_day))
-        .where(F.col("place") <= count)
-        .select("account_id", "trans_date", "trans_id", F.struct(*details).alias("row"))
-    )
-    cutoffs = loans.select("account_id", "loan_date", F.date_sub("loan_date", gap_days).alias("trans_date")).distinct()
-
-    # A cutoff has no trans_id, so it sorts ahead of the rows of its own day.
-    timeline = Window.partitionBy("account_id").orderBy("trans_date", F.asc_nulls_first("trans_id"))
-    booked_so_far = F.count("row").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last_booked = Window.partitionBy("account_id").orderBy("n_booked").rangeBetween(1 - count, Window.currentRow)
-    latest_at_cutoff = (
-        stack([candidates, cutoffs])
-        .withColumn("n_booked", booked_so_far)
-        .withColumn("rows", F.collect_list(F.when(F.col("row").isNotNull(), F.struct("n_booked", "row"))).over(last_booked))
-        .where("loan_date is not null")
-        .select("account_id", "loan_date", F.sort_array("rows", asc=False)["row"].alias("rows"))
-    )
-    return (
-        salted_join(loans, latest_at_cutoff, ["account_id", "loan_date"], "loan_id")
-        .select("loan_id", F.posexplode("rows").alias("index", "row"))
-        .selectExpr("loan_id", "index + 1 as recency", "row.*")
-    )
+
+    rows: DataFrame
+    is_raw: bool = False
+
+    def transactions(self, *columns: str, **expressions: str) -> DataFrame:
+        """One row per transaction: `account_id`, `trans_id`, the typed `columns` and `expressions` over any of them.
+
+        Optional fields are parsed only if they are used. `received_at` is available where the source has it.
+        """
+        wanted = ["account_id", "trans_id", *columns, *named(**expressions)]
+        if not self.is_raw:
+            return self.rows.select(wanted)
+        arrival = [name for name in self.rows.columns if name == "received_at"]
+        rows = ingest.readable(self.rows, "trans", arrival).select(wanted)
+        # A stream has to remember what it compares, whereas a batch is fastest when it hashes whole rows.
+        return rows.dropDuplicates(["trans_id"]) if rows.isStreaming else rows.distinct()
+
+    def warnings(self) -> "Ledger":
+        """Only the rows that charge penalty interest or leave an overdraft."""
+        return self._where(f"{is_penalty(self._column('k_symbol'))} or {is_overdrawn(self._column('balance'))}")
+
+    def delayed(self) -> "Ledger":
+        """Only the rows that reached the bank after the day they are dated."""
+        return self._where(f"{RECEIVED_ON} > {self._column('trans_date')}")
+
+    def per_account(self, loans: DataFrame, days: int | None, work: Callable[["Accounts"], DataFrame]) -> DataFrame:
+        """Run `work`, which must treat each account on its own, on the rows of the `days` before the loans.
+
+        It may also be given other rows of those accounts. With `days` as None it gets their whole past.
+
+        Ordinary accounts are shuffled once, by account, and every grouping, window or join in `work` that includes
+        the account then runs without moving them again. Busy accounts skip that shuffle, so `work` spreads their
+        rows by its own finer keys, with partial aggregation.
+        """
+        busy = HotKeys.find(self.rows, ["account_id"])
+        shares = [self._ordinary_accounts(loans, days, busy)]
+        if busy:
+            shares.append(self._busy_accounts(loans, days, busy))
+        return stack(map(work, shares))
+
+    def _ordinary_accounts(self, loans: DataFrame, days: int | None, busy: HotKeys) -> "Accounts":
+        loans = loans.where(f"not {busy.condition}")
+        near = self._where(f"not {busy.condition}")._within(_as_hash_table(_spans(loans, days)))
+        return Accounts(loans, replace(near, rows=near.rows.repartition("account_id")), HotKeys(busy.on))
+
+    def _busy_accounts(self, loans: DataFrame, days: int | None, busy: HotKeys) -> "Accounts":
+        loans = loans.where(busy.condition)
+        # One row for each of at most `MAX_HOT_KEYS` accounts.
+        spans = F.broadcast(_spans(loans, days))
+        return Accounts(loans, self._where(busy.condition)._within(spans), busy)
+
+    def _within(self, spans: DataFrame) -> "Ledger":
+        # Unlike two comparisons, `width_bucket` parses a raw date only once.
+        in_span = f"width_bucket(unix_date({self._column('trans_date')}), span_start, span_end, 1) = 1"
+        return replace(self, rows=self.rows.join(spans, F.expr(f"account_id = borrower and {in_span}"), "left_semi"))
+
+    def _where(self, condition: str) -> "Ledger":
+        return replace(self, rows=self.rows.where(condition))
+
+    def _column(self, name: str) -> str:
+        return LAYOUTS["trans"].expressions[name] if self.is_raw else name
+
+
+@dataclass(frozen=True)
+class Accounts:
+    """The loans and the ledger of some accounts, and which of those accounts are busy."""
+
+    loans: DataFrame
+    ledger: Ledger
+    busy: HotKeys
+
+    @property
+    def loan_dates(self) -> DataFrame:
+        """The distinct `WINDOW_KEY` values: however many loans an account has, at most one row per calendar day."""
+        return _as_hash_table(self.loans.select(WINDOW_KEY).distinct())
+
+
+def _spans(loans: DataFrame, days: int | None) -> DataFrame:
+    """Per account, the day numbers from `days` before its first loan up to, but not including, its last loan."""
+    start = "date'0001-01-01'" if days is None else f"date_sub(min(loan_date), {days})"
+    edges = named(span_start=f"unix_date({start})", span_end="unix_date(max(loan_date))")
+    return loans.groupBy(*named(borrower="account_id")).agg(*edges)
+
+
+def _as_hash_table(per_account: DataFrame) -> DataFrame:
+    """Spare the ledger a sort when it meets these few rows per account: they are hashed, whole or by partition."""
+    return per_account.hint("broadcast" if fits_broadcast(per_account) else "shuffle_hash")

@@ -1,13 +1,14 @@
 """Overviews and audits of the source tables and the feature table."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.bank import layouts
-from lendgauge.bank.activity import sender
+from lendgauge.bank.ledger import SENDER, Ledger
 from lendgauge.bank.tables import BankTables
 from lendgauge.functions.arithmetic import MONEY, rounded_ratio
+from lendgauge.functions.columns import named
 from lendgauge.functions.dates import month_start
+from lendgauge.functions.literals import literal
 from lendgauge.operators.constraints import audit, exactly_one, one_of, refers_to, unique
 from lendgauge.operators.ranking import exact_medians
 from lendgauge.operators.shaping import side_by_side, stack
@@ -19,83 +20,91 @@ DISTINCT_SKETCH_BITS = 14
 # Quantiles are off by at most 1/1000 of the rows.
 QUANTILE_ACCURACY = 1000
 
+CONSTRAINTS = (
+    refers_to("account", "district_id", "district"),
+    refers_to("client", "district_id", "district"),
+    refers_to("disposition", "client_id", "client"),
+    refers_to("disposition", "account_id", "account"),
+    refers_to("card", "disp_id", "disposition"),
+    refers_to("loan", "account_id", "account"),
+    refers_to("standing_order", "account_id", "account"),
+    refers_to("trans", "account_id", "account"),
+    unique("loan", "account_id"),
+    unique("card", "card_id"),
+    unique("standing_order", "order_id"),
+    one_of("account", "frequency", layouts.FREQUENCIES.values()),
+    one_of("trans", "trans_type", layouts.DIRECTIONS.values()),
+    one_of("trans", "operation", layouts.OPERATIONS.values()),
+    one_of("disposition", "disp_type", layouts.DISPOSITION_TYPES),
+    one_of("loan", "status", layouts.LOAN_STATUSES),
+    exactly_one("one_owner", "account", "account_id", "disposition", f"disp_type = {literal(layouts.OWNER)}"),
+)
+
 
 def dataset_profile(tables: BankTables) -> DataFrame:
     """The rows of each table, and the date ranges of the ledger and the loans."""
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
+    def profile(table: str) -> DataFrame:
         day = _PROFILED_DATES.get(table, "date(null)")
-        return rows.selectExpr(
-            f"'{table}' as table_name", "count(*) as n_rows", f"min({day}) as first_date", f"max({day}) as last_date"
+        rows = tables.ledger.transactions(day) if table == "trans" else tables[table]
+        return rows.agg(
+            *named(table_name=literal(table), n_rows="count(*)", first_date=f"min({day})", last_date=f"max({day})")
         )
 
-    return stack(profile(table, rows) for table, rows in tables.items())
+    return stack(map(profile, tables))
 
 
 def status_summary(loans: DataFrame) -> DataFrame:
     """Loans per repayment status, and which statuses are defaults."""
-    return loans.groupBy("status", "is_bad").agg(F.count("*").alias("n_loans"))
+    return loans.groupBy("status", "is_bad").agg(*named(n_loans="count(*)"))
 
 
 def history_profile(features: DataFrame) -> DataFrame:
     """One row: how much history the loans have, where the split falls, and the typical size and term."""
     medians = exact_medians(features, ["history_months", "months_observed", "duration_months"])
-    extremes = features.agg(
-        F.min("history_months").alias("history_min"),
-        F.max("history_months").alias("history_max"),
-        F.min("months_observed").alias("observed_min"),
-        F.expr("max(loan_date) filter (where split = 'train') as train_end"),
-        F.expr("min(loan_date) filter (where split = 'test') as test_start"),
-        rounded_ratio(F.sum("amount"), F.count("amount"), 0, "bigint").alias("avg_amount"),
+    extremes = features.selectExpr(
+        "min(history_months) as history_min",
+        "max(history_months) as history_max",
+        "min(months_observed) as observed_min",
+        "max(loan_date) filter (where split = 'train') as train_end",
+        "min(loan_date) filter (where split = 'test') as test_start",
+        f"{rounded_ratio('sum(amount)', 'count(amount)', 0, 'bigint')} as avg_amount",
     )
-    return side_by_side([extremes, medians.toDF("history_median", "observed_median", "duration_median")]).select(
-        *("history_min", "history_median", "history_max", "observed_min", "observed_median"),
-        *("train_end", "test_start", "avg_amount", "duration_median"),
+    return side_by_side([extremes, medians]).selectExpr(
+        "history_min",
+        "history_months as history_median",
+        "history_max",
+        "observed_min",
+        "months_observed as observed_median",
+        "train_end",
+        "test_start",
+        "avg_amount",
+        "duration_months as duration_median",
     )
 
 
-def approx_ledger_profile(ledger: DataFrame) -> DataFrame:
+def approx_ledger_profile(ledger: Ledger) -> DataFrame:
     """Per month: exact rows, estimated distinct accounts and senders, and estimated amount quantiles.
 
     Each task sends on only a few fixed-size sketches per month.
     """
 
-    def distinct(value: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS))
-
-    quantiles = F.percentile_approx(F.expr("bigint(amount * 100)"), [0.5, 0.95], QUANTILE_ACCURACY)
-    return (
-        ledger.withColumn("sender", sender())
-        .groupBy(month_start("trans_date"))
-        .agg(
-            F.count("*").alias("n_transactions"),
-            distinct("account_id").alias("n_accounts"),
-            distinct("sender").alias("n_senders"),
-            (quantiles[0] / 100).cast(MONEY).alias("amount_p50"),
-            (quantiles[1] / 100).cast(MONEY).alias("amount_p95"),
-        )
+    def distinct(value: str) -> str:
+        return f"hll_sketch_estimate(hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS}))"
+
+    quantiles = f"percentile_approx(cents, array(0.5, 0.95), {QUANTILE_ACCURACY})"
+    figures = named(
+        n_transactions="count(*)",
+        n_accounts=distinct("account_id"),
+        n_senders=distinct("sender"),
+        amount_p50=f"cast({quantiles}[0] / 100 as {MONEY})",
+        amount_p95=f"cast({quantiles}[1] / 100 as {MONEY})",
     )
+    rows = ledger.transactions(month_start=month_start("trans_date"), sender=SENDER, cents="bigint(amount * 100)")
+    return rows.groupBy("month_start").agg(*figures)
 
 
 def check_constraints(tables: BankTables) -> DataFrame:
     """Count broken links, repeated keys, unknown codes and accounts without exactly one owner."""
-    rules = [
-        refers_to("account", "district_id", "district"),
-        refers_to("client", "district_id", "district"),
-        refers_to("disposition", "client_id", "client"),
-        refers_to("disposition", "account_id", "account"),
-        refers_to("card", "disp_id", "disposition"),
-        refers_to("loan", "account_id", "account"),
-        refers_to("standing_order", "account_id", "account"),
-        refers_to("trans", "account_id", "account"),
-        unique("loan", "account_id"),
-        unique("card", "card_id"),
-        unique("standing_order", "order_id"),
-        one_of("account", "frequency", layouts.FREQUENCIES.values()),
-        one_of("trans", "trans_type", layouts.DIRECTIONS.values()),
-        one_of("trans", "operation", layouts.OPERATIONS.values()),
-        one_of("disposition", "disp_type", layouts.DISPOSITION_TYPES),
-        one_of("loan", "status", layouts.LOAN_STATUSES),
-        exactly_one("one_owner", "account", "account_id", "disposition", F.col("disp_type") == layouts.OWNER),
-    ]
-    return audit(tables, rules)
+    others = {table: tables[table] for table in tables if table != "trans"}
+    return audit({**others, "trans": tables.ledger.transactions("trans_type", "operation")}, CONSTRAINTS)

@@ -1,9 +1,9 @@
 """The two forms in which the bank's data arrives, both read into the same untyped records per source table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.functions.columns import named
 from lendgauge.sources.extracts import read_extract
 from lendgauge.sources.files import FileSystem
 from lendgauge.sources.tables import read_table
@@ -33,10 +33,10 @@ def parquet_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     """Records from the `raw_*` Parquet tables, where clients, cards and standing orders ride on other rows."""
     rows = read_table(spark, data_dir, _PARQUET_TABLES[table])
     if table == "client":
-        first_mention = F.min_by(F.struct("birth_number", "district_id"), "disp_id").alias("client")
-        return rows.groupBy("client_id").agg(first_mention).select("client_id", "client.*")
+        first_mention = named(client="min_by(struct(birth_number, district_id), disp_id)")
+        return rows.groupBy("client_id").agg(*first_mention).select("client_id", "client.*")
     if table == "card":
-        return rows.select("disp_id", F.inline("cards"))
+        return rows.selectExpr("disp_id", "inline(cards)")
     if table == "standing_order":
-        return rows.select("account_id", F.inline("standing_orders"))
+        return rows.selectExpr("account_id", "inline(standing_orders)")
     return rows

@@ -1,29 +1,52 @@
 """The typed source tables that every later step starts from."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank import ingest
 from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.bank.ledger import Ledger
 from lendgauge.bank.records import parquet_records
 from lendgauge.sources.store import Version
 from lendgauge.sources.tables import TablesOnDemand
 
-# Table name to rows, as laid out in `LAYOUTS`. A plain dict of DataFrames from any source will do.
-BankTables = Mapping[str, DataFrame]
 
+class BankTables(TablesOnDemand):
+    """Typed tables by their name in `LAYOUTS`, from any mapping of DataFrames."""
 
-def typed_tables(spark: SparkSession, data_dir: str, with_arrival_times: bool = False) -> BankTables:
-    """The tables typed on the fly from the `raw_*` Parquet tables; optionally the ledger keeps `received_at`."""
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        super().__init__(tables, tables.__getitem__)
 
-    def open_table(table: str) -> DataFrame:
-        carry = ["received_at"] if with_arrival_times and table == "trans" else []
-        return ingest.accepted(parquet_records(spark, data_dir, table), table, carry)
+    @cached_property
+    def ledger(self) -> Ledger:
+        """The `trans` table, for work that goes by account."""
+        return Ledger(self["trans"])
+
+
+class RawBankTables(BankTables):
+    """Tables that are typed on the fly from the untyped `records` of each."""
+
+    def __init__(self, records: Callable[[str], DataFrame]):
+        super().__init__(TablesOnDemand(LAYOUTS, lambda table: ingest.accepted(records(table), table)))
+        self._records = records
+
+    @cached_property
+    def ledger(self) -> Ledger:
+        """The raw ledger, so that only the rows which a job needs are parsed."""
+        return Ledger(self._records("trans"), is_raw=True)
 
-    return TablesOnDemand(LAYOUTS, open_table)
+
+def typed_tables(spark: SparkSession, data_dir: str) -> BankTables:
+    """The tables behind the `raw_*` Parquet tables in `data_dir`."""
+    return RawBankTables(partial(parquet_records, spark, data_dir))
 
 
 def loaded_tables(source_layer: Version) -> BankTables:
     """The tables of a stored source layer."""
-    return TablesOnDemand(source_layer.schemas, lambda table: ingest.loaded_rows(source_layer.table(table), table))
+
+    def open_table(table: str) -> DataFrame:
+        return ingest.loaded_rows(source_layer.table(table), table)
+
+    return BankTables(TablesOnDemand(source_layer.schemas, open_table))

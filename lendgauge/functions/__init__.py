@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions, so no row leaves the JVM."""
+"""Builders of Spark SQL expressions.
+
+They take column names or SQL text and return SQL text, for `selectExpr`, `where`, or `named` and `computed`.
+Only built-in functions are used, so no row leaves the JVM, and a whole expression reaches it in a single call.
+"""

@@ -3,8 +3,7 @@
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from lendgauge.functions.literals import literal
 
 MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(22,2)"
@@ -12,60 +11,67 @@ MONEY_TOTAL = "decimal(22,2)"
 BIG_INTEGER = "decimal(38,0)"
 
 
-def cents(amount: Column) -> Column:
+def big(count: str) -> str:
+    """A count in a type that can be multiplied by another count."""
+    return f"cast({count} as {BIG_INTEGER})"
+
+
+def cents(amount: str) -> str:
     """An amount of money as a whole number of cents."""
-    return (amount * 100).cast(BIG_INTEGER)
+    return big(f"({amount}) * 100")
 
 
-def money_sum(amount: Column | str) -> Column:
+def money_sum(amount: str) -> str:
     """Aggregate: the total of an amount, 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+    return f"cast(coalesce(sum({amount}), 0) as {MONEY_TOTAL})"
 
 
-def count_sum(count: Column | str) -> Column:
+def count_sum(count: str) -> str:
     """Aggregate: the total of partial counts, 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(count), F.lit(0))
+    return f"coalesce(sum({count}), 0)"
+
 
+def list_total(amounts: str) -> str:
+    """The sum of an array of amounts, in which null entries and a null array count as 0."""
+    zero = f"cast(0 as {MONEY_TOTAL})"
+    add = f"(total, amount) -> cast(total + coalesce(amount, 0) as {MONEY_TOTAL})"
+    return f"coalesce(aggregate({amounts}, {zero}, {add}), {zero})"
 
-def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, truncated toward zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
 
+def if_positive(value: str) -> str:
+    """The value where it is above 0, else null."""
+    return f"if({value} > 0, {value}, null)"
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+
+def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double, null when dividing by zero.
 
     Given whole numbers, equal fractions give the very same double, so they tie when ranked.
     """
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return f"try_divide(double({numerator}), double({denominator}))"
 
 
-def rounded_ratio(numerator: Column, denominator: Column | int, places: int, data_type: str = "double") -> Column:
+def rounded_ratio(numerator: str, denominator: str | int, places: int, data_type: str = "double") -> str:
     """The quotient of two counts or amounts to `places` decimals, exact halves away from zero.
 
     The quotient is cut off one digit past `places` in integer arithmetic and only then rounded, so it
     is never rounded twice. It is null when dividing by zero.
     """
     scale = 10 ** (places + 1)
-    dividend = numerator.cast("decimal(30,2)") * scale
-    divisor = F.lit(denominator).cast("decimal(30,2)")
-    digits = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).cast("decimal(30,0)")
-    return F.round(digits / scale, places).cast(data_type)
+    dividend = f"cast({numerator} as decimal(30,2)) * {scale}"
+    divisor = f"cast({denominator} as decimal(30,2))"
+    digits = f"cast(try_divide({dividend} - try_mod({dividend}, {divisor}), {divisor}) as decimal(30,0))"
+    return f"cast(round({digits} / {scale}, {places}) as {data_type})"
 
 
-def first_reached(value: Column, steps: Iterable[tuple[Any, Any]], otherwise: Any) -> Column:
-    """The result of the first `(threshold, result)` step that `value` reaches; null for a null value."""
-    ladder = F.when(value.isNull(), None)
-    for threshold, result in steps:
-        ladder = ladder.when(value >= threshold, result)
-    return ladder.otherwise(otherwise)
+def first_reached(value: str, steps: Iterable[tuple[Any, Any]], otherwise: Any) -> str:
+    """The result of the first constant `(threshold, result)` step that `value` reaches; null for a null value."""
+    ladder = " ".join(f"when {value} >= {literal(threshold)} then {literal(result)}" for threshold, result in steps)
+    return f"case {ladder} when {value} is not null then {literal(otherwise)} end"
 
 
-def count_below(value: Column, ascending: Column, max_length: int) -> Column:
+def count_below(value: str, ascending: str, max_length: int) -> str:
     """How many entries of a sorted array lie strictly below `value`, found by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    strides = literal([1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))])
+    advance = f"(found, stride) -> if(get({ascending}, found + stride - 1) < {value}, found + stride, found)"
+    return f"aggregate({strides}, 0, {advance})"

@@ -1,47 +1,50 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import date
 
-from lendgauge.functions.arithmetic import rounded_ratio, whole_quotient
+from lendgauge.functions.arithmetic import rounded_ratio
 
 SECONDS_PER_DAY = 86_400
+QUARTER_DAYS_PER_YEAR = 1461
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> str:
     """The calendar date of a timestamp in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
 
 
-def month_start(day: Column | str) -> Column:
-    """The first day of the month, named `month_start`."""
-    return F.trunc(day, "month").alias("month_start")
+def utc_midnight(day: date) -> str:
+    """The instant at which a date begins in UTC, as a constant."""
+    return f"timestamp_ltz'{day.isoformat()} 00:00:00Z'"
 
 
-def half_year_start(day: Column | str) -> Column:
+def month_start(day: str) -> str:
+    """The first day of the month."""
+    return f"trunc({day}, 'month')"
+
+
+def half_year_start(day: str) -> str:
     """The 1 January or 1 July on or before a date."""
-    return F.add_months(F.trunc(day, "year"), F.when(F.month(day) > 6, 6).otherwise(0))
+    return f"make_date(year({day}), if(month({day}) > 6, 7, 1), 1)"
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> str:
     """A number that grows by one with every calendar month."""
-    return F.year(day) * 12 + F.month(day)
+    return f"(year({day}) * 12 + month({day}))"
 
 
-def completed_years(start: Column, end: Column) -> Column:
+def completed_years(start: str, end: str) -> str:
     """Whole years from `start` to `end`, truncated toward zero. In common years, 29 February counts from 1 March."""
 
-    def as_digits(day: Column) -> Column:
-        return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    def as_digits(day: str) -> str:
+        return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
-    return whole_quotient(as_digits(end) - as_digits(start), 10_000).cast("int")
+    return f"int(({as_digits(end)} - {as_digits(start)}) div 10000)"
 
 
-def elapsed_years(start: Column, end: Column) -> Column:
+def elapsed_years(start: str, end: str) -> str:
     """The calendar difference in years to one decimal, counting a year as 365.25 days and a month as 30."""
-    day_gap = F.dayofmonth(end) - F.dayofmonth(start)
-    borrowed = (day_gap < 0).cast("int")
-    months = month_number(end) - month_number(start) - borrowed
-    days = F.pmod(months, F.lit(12)) * 30 + day_gap + borrowed * F.dayofmonth(F.last_day(start))
-    quarter_days_per_year = 1461
-    return rounded_ratio(F.floor(months / 12) * quarter_days_per_year + days * 4, quarter_days_per_year, 1)
+    borrowed = f"int(day({end}) < day({start}))"
+    months = f"({month_number(end)} - {month_number(start)} - {borrowed})"
+    days = f"pmod({months}, 12) * 30 + day({end}) - day({start}) + {borrowed} * day(last_day({start}))"
+    return rounded_ratio(f"floor({months} / 12) * {QUARTER_DAYS_PER_YEAR} + ({days}) * 4", QUARTER_DAYS_PER_YEAR, 1)

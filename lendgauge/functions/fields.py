@@ -2,68 +2,73 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from lendgauge.functions.literals import literal
 
-from lendgauge.functions.literals import nested_literal
-
-# ASCII white space and the no-break space.
-PADDING = " \t\n\v\f\r\xa0"
+NO_BREAK_SPACE = "\xa0"
+PADDING = " \t\n\v\f\r" + NO_BREAK_SPACE
 # Birth numbers of women carry the month plus 50.
 FEMALE_MONTH_OFFSET = 50
 
 
-def _matching(field: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(field, rf"\A[{PADDING}]*{pattern}", 1), F.lit(""))
+def text(field: str, placeholder: str | None = None) -> str:
+    """The text without padding; null if nothing is left, or only the `placeholder` that stands for no value."""
+    value = f"nullif({_trimmed(field)}, '')"
+    return f"nullif({value}, {literal(placeholder)})" if placeholder else value
 
 
-def _leading_six_digits(field: Column) -> Column:
-    return _matching(field, "([0-9]{6})")
+def label(field: str, labels: Mapping[str, str]) -> str:
+    """The label of a code. Unlisted codes stay as they are, and case matters.
 
+    Nearly all codes are written cleanly, so the field is looked up once before any trimming.
+    """
+    lookups = (f"try_element_at({literal(labels)}, {code})" for code in (field, _trimmed(field)))
+    return f"coalesce({', '.join(lookups)}, {text(field)})"
 
-def _date_of_digits(yymmdd: Column) -> Column:
-    return F.regexp_replace(yymmdd, "(..)(..)(..)", "19$1-$2-$3").try_cast("date")
 
+def whole_number(field: str, data_type: str = "int") -> str:
+    """An optional minus and digits."""
+    return _number(field, "-?[0-9]++", data_type)
 
-def _is_female(birth_digits: Column) -> Column:
-    return birth_digits.substr(3, 2).cast("int") > FEMALE_MONTH_OFFSET
 
+def decimal_number(field: str, precision: int = 12) -> str:
+    """An optional minus, digits and up to two decimals after a point."""
+    return _number(field, r"-?[0-9]++(?:\.[0-9][0-9]?)?", f"decimal({precision},2)")
 
-def text(field: Column, placeholder: str | None = None) -> Column:
-    """The text without padding; null if nothing is left, or only the `placeholder` that stands for no value."""
-    value = F.nullif(F.btrim(field, F.lit(PADDING)), F.lit(""))
-    return F.nullif(value, F.lit(placeholder)) if placeholder else value
+
+def short_date(field: str) -> str:
+    """A `YYMMDD` date of the 1900s; anything after the six digits, such as a time, is ignored."""
+    digits = f"trim(leading {literal(PADDING)} from {field})"
+    # The cast rejects anything but digits, except in the last place, where it would tolerate a blank or a `T`.
+    day = f"if(substr({digits}, 6, 1) between '0' and '9', substr({digits}, 5, 2), null)"
+    return f"try_cast(concat('19', substr({digits}, 1, 2), '-', substr({digits}, 3, 2), '-', {day}) as date)"
 
 
-def label(field: Column, labels: Mapping[str, str]) -> Column:
-    """The label of a code. Unlisted codes stay as they are, and case matters."""
-    code = text(field)
-    return F.coalesce(F.try_element_at(nested_literal(labels, "map<string,string>"), code), code)
+def birth_date(birth_number: str) -> str:
+    """The date inside a birth number."""
+    digits = _birth_digits(birth_number)
+    month = f"{_birth_month(digits)} - {FEMALE_MONTH_OFFSET} * int({_birth_month(digits)} > {FEMALE_MONTH_OFFSET})"
+    return f"try_cast(concat('19', substr({digits}, 1, 2), '-', {month}, '-', substr({digits}, 5, 2)) as date)"
 
 
-def whole_number(field: Column, data_type: str = "int") -> Column:
-    """An optional minus and digits."""
-    return _matching(field, rf"(-?[0-9]+)[{PADDING}]*\z").try_cast(data_type)
+def gender(birth_number: str) -> str:
+    """`F` or `M`, as a birth number tells."""
+    is_female = f"{_birth_month(_birth_digits(birth_number))} > {FEMALE_MONTH_OFFSET}"
+    return f"case {is_female} when true then 'F' when false then 'M' end"
 
 
-def decimal_number(field: Column, precision: int = 12) -> Column:
-    """An optional minus, digits and up to two decimals after a point."""
-    return _matching(field, rf"(-?[0-9]+(?:\.[0-9][0-9]?)?)[{PADDING}]*\z").try_cast(f"decimal({precision},2)")
+def _trimmed(field: str) -> str:
+    return f"btrim({field}, {literal(PADDING)})"
 
 
-def short_date(field: Column) -> Column:
-    """A `YYMMDD` date of the 1900s; anything after the six digits, such as a time, is ignored."""
-    return _date_of_digits(_leading_six_digits(field))
+def _number(field: str, pattern: str, data_type: str) -> str:
+    """The cast skips ASCII padding by itself, and the pattern keeps out the other notations that it would accept."""
+    padded = literal(rf"\A[{PADDING}]*+{pattern}[{PADDING}]*+\z")
+    return f"if({field} rlike {padded}, try_cast(replace({field}, '{NO_BREAK_SPACE}') as {data_type}), null)"
 
 
-def birth_date(birth_number: Column) -> Column:
-    """The date inside a birth number."""
-    digits = _leading_six_digits(birth_number)
-    plain = digits.cast("int") - _is_female(digits).cast("int") * (FEMALE_MONTH_OFFSET * 100)
-    return _date_of_digits(F.lpad(plain.cast("string"), 6, "0"))
+def _birth_digits(birth_number: str) -> str:
+    return f"regexp_substr({_trimmed(birth_number)}, '^[0-9]{{6}}')"
 
 
-def gender(birth_number: Column) -> Column:
-    """`F` or `M`, as a birth number tells."""
-    female = _is_female(_leading_six_digits(birth_number))
-    return F.when(female, "F").when(~female, "M")
+def _birth_month(digits: str) -> str:
+    return f"int(substr({digits}, 3, 2))"

@@ -1,21 +1,56 @@
-"""Constants of any Spark type, for models and lookup lists whose size does not depend on the data."""
+"""Constants, for models and lookup lists whose size does not depend on the data."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+# The dollar sign is escaped so that Spark does not substitute `${...}` as a variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
-def nested_literal(value: Any, data_type: DataType | str) -> Column:
-    """A constant array, map or struct. The optimizer parses it once, however many rows use it."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
+def literal(value: Any) -> str:
+    """A Python constant as SQL. Floats stay doubles, sequences become arrays and mappings become maps."""
+    match value:
+        case None:
+            return "null"
+        case str():
+            return f"'{value.translate(_ESCAPES)}'"
+        case float():
+            return f"double('{value!r}')"
+        case Decimal():
+            return f"{value:f}bd"
+        case date():
+            return f"date'{value.isoformat()}'"
+        case Mapping():
+            return "map(" + ", ".join(f"{literal(key)}, {literal(item)}" for key, item in value.items()) + ")"
+        case Sequence():
+            return f"array({', '.join(map(literal, value))})"
+        case int():
+            return str(value).lower()
+    raise TypeError(f"There is no SQL literal for {type(value).__name__}")
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few constant rows that needs no Python worker to be read."""
+
+def is_in(value: str, options: Iterable[Any]) -> str:
+    """Whether `value` is one of the constant `options`, of which there must be at least one."""
+    return f"({value} in ({', '.join(map(literal, options))}))"
+
+
+def nested_literal(value: Any, data_type: str) -> str:
+    """A constant of a declared type that may be large or empty. The optimizer parses it once."""
+    return f"from_json({literal(json.dumps(value, default=str))}, '{data_type}', map('mode', 'FAILFAST'))"
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str) -> DataFrame:
+    """A DataFrame of a few constant rows that needs no Python worker to be read.
+
+    A row is a sequence in the order of `schema`, or a mapping in which absent columns are null.
+    """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(nested_literal(records, ArrayType(struct))))
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    constant = nested_literal(records, f"array<{struct.simpleString()}>")
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({constant})")

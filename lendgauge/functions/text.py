@@ -1,21 +1,17 @@
 """Comparison keys and masks for free text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def normalized(value: Column | str) -> Column:
+def normalized(value: str) -> str:
     """Lower case with single spaces and none at the ends; accents stay."""
-    return F.lower(F.trim(F.regexp_replace(value, r"\s+", " ")))
+    return rf"lower(trim(regexp_replace({value}, r'\s+', ' ')))"
 
 
-def letters_and_digits(value: Column | str) -> Column:
+def letters_and_digits(value: str) -> str:
     """Only the ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(value, "[^A-Za-z0-9]", ""))
+    return f"upper(regexp_replace({value}, '[^A-Za-z0-9]', ''))"
 
 
-def masked(value: Column | str, visible: int) -> Column:
+def masked(value: str, visible: int) -> str:
     """Stars for all but the last `visible` characters. A value that short is hidden entirely."""
-    length = F.length(value)
-    shown = F.when(length > visible, visible).otherwise(0)
-    return F.concat(F.repeat(F.lit("*"), length - shown), F.right(value, shown))
+    shown = f"if(length({value}) > {visible}, {visible}, 0)"
+    return f"concat(repeat('*', length({value}) - {shown}), right({value}, {shown}))"

@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.operators.joins import salted_join
+from lendgauge.operators.skew import salted_join
 from lendgauge.sources.scratch import materialize
 
 

@@ -9,75 +9,85 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.functions.arithmetic import count_sum
-from lendgauge.functions.literals import nested_literal, small_table
-from lendgauge.operators.shaping import one_row_each, record, stack
+from lendgauge.functions.columns import named, one_row_each, record
+from lendgauge.functions.literals import is_in, literal, small_table
+from lendgauge.operators.shaping import stack
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A constraint on `table.column`. `violations` is SQL over a group's `key`, `n_rows` and `n_related`."""
+    """A constraint on `table.column`.
+
+    Attributes:
+        key: SQL over a row of `table`, by which the rows are grouped.
+        violations: SQL over a group's `key`, `n_rows` and `n_related`.
+        related: another table and the SQL for its key.
+    """
 
     kind: str
     table: str
     column: str
-    key: Column
+    key: str
     violations: str
-    related: tuple[str, Column] | None = None
+    related: tuple[str, str] | None = None
 
 
 def refers_to(table: str, column: str, parent: str) -> Rule:
     """Each non-null value must occur in the column of the same name in `parent`."""
     dangling = "if(key is not null and n_related = 0, n_rows, 0)"
-    return Rule("reference", table, column, F.col(column), dangling, (parent, F.col(column)))
+    return Rule("reference", table, column, column, dangling, (parent, column))
 
 
 def unique(table: str, column: str, within: Sequence[str] = ()) -> Rule:
     """No non-null value may occur twice among rows that agree on `within`; each further row is a violation."""
-    key = F.when(F.col(column).isNotNull(), F.to_json(F.struct(*within, column))) if within else F.col(column)
+    key = f"nvl2({column}, to_json(struct({', '.join([*within, column])})), null)" if within else column
     return Rule("unique", table, column, key, "if(key is not null, n_rows - 1, 0)")
 
 
-def never(kind: str, table: str, column: str, condition: Column) -> Rule:
+def never(kind: str, table: str, column: str, condition: str) -> Rule:
     """No row may meet `condition`."""
     return Rule(kind, table, column, condition, "if(key = 'true', n_rows, 0)")
 
 
 def one_of(table: str, column: str, values: Iterable[str]) -> Rule:
     """Each non-null value must be among `values`."""
-    return never("domain", table, column, ~F.col(column).isin(sorted(set(values))))
+    return never("domain", table, column, f"not {is_in(column, sorted(set(values)))}")
 
 
-def exactly_one(kind: str, table: str, column: str, child: str, condition: Column) -> Rule:
+def exactly_one(kind: str, table: str, column: str, child: str, condition: str) -> Rule:
     """Each row must be referred to by exactly one row of `child` that meets `condition`."""
-    related = (child, F.when(condition, F.col(column)))
-    return Rule(kind, table, column, F.col(column), "if(n_related != 1, n_rows, 0)", related)
+    related = (child, f"if({condition}, {column}, null)")
+    return Rule(kind, table, column, column, "if(n_related != 1, n_rows, 0)", related)
 
 
 def audit(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: `rule_kind`, `target`, the table's `n_rows`, `n_violations` and `ok`."""
     entries = defaultdict(list)
     for number, rule in enumerate(rules):
-        entries[rule.table].append(record(rule=number, key=rule.key.cast("string"), is_related=False))
+        entries[rule.table].append(record(rule=str(number), key=f"string({rule.key})", is_related="false"))
         if rule.related:
             table, key = rule.related
-            entries[table].append(record(rule=number, key=key.cast("string"), is_related=True))
+            entries[table].append(record(rule=str(number), key=f"string({key})", is_related="true"))
     groups = (
-        stack(tables[table].select(one_row_each(records)) for table, records in entries.items())
+        stack(tables[table].selectExpr(one_row_each(*records)) for table, records in entries.items())
         .groupBy("rule", "key")
-        .agg(F.count_if(~F.col("is_related")).alias("n_rows"), F.count_if("is_related").alias("n_related"))
+        .agg(*named(n_rows="count_if(not is_related)", n_related="count_if(is_related)"))
     )
 
     violations = " ".join(f"when {number} then {rule.violations}" for number, rule in enumerate(rules))
     every_rule = small_table(groups.sparkSession, [(number,) for number in range(len(rules))], "rule int")
-    titles = nested_literal([[rule.kind, f"{rule.table}.{rule.column}"] for rule in rules], "array<array<string>>")
     return (
         stack([groups, every_rule])
         .groupBy("rule")
-        .agg(count_sum("n_rows").alias("n_rows"), count_sum(F.expr(f"case rule {violations} end")).alias("n_violations"))
-        .withColumn("title", titles[F.col("rule")])
-        .selectExpr("title[0] as rule_kind", "title[1] as target", "n_rows", "n_violations", "n_violations = 0 as ok")
+        .agg(*named(n_rows=count_sum("n_rows"), n_violations=count_sum(f"case rule {violations} end")))
+        .selectExpr(
+            f"{literal([rule.kind for rule in rules])}[rule] as rule_kind",
+            f"{literal([f'{rule.table}.{rule.column}' for rule in rules])}[rule] as target",
+            "n_rows",
+            "n_violations",
+            "n_violations = 0 as ok",
+        )
     )

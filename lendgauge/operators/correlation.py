@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lendgauge.functions.literals import nested_literal, small_table
-from lendgauge.operators.joins import salted_join
+from lendgauge.functions.columns import named
+from lendgauge.functions.literals import literal, nested_literal, small_table
 from lendgauge.operators.ranking import with_running_totals
 from lendgauge.operators.shaping import stack
+from lendgauge.operators.skew import salted_join
 
 
-def pearson(first: str, second: str) -> Column:
+def pearson(first: str, second: str) -> str:
     """Aggregate over rows that have both values; null, where `corr` would raise, if either is constant."""
-    return F.try_divide(F.regr_sxy(first, second), F.sqrt(F.regr_sxx(first, second) * F.regr_syy(first, second)))
+    both = f"{first}, {second}"
+    return f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
 
 
 def spearman_matrix(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -26,47 +27,42 @@ def spearman_matrix(rows: DataFrame, columns: Sequence[str], key: str) -> DataFr
     A column's ranks depend on its partner only through the partner's nulls. So each column is ranked in one
     sort over several populations at once: all rows, and for each column with nulls, the rows that have it.
     """
-    has_nulls = rows.selectExpr(*(f"any(`{column}` is null)" for column in columns)).first()
+    [has_nulls] = rows.selectExpr(*(f"any(`{column}` is null)" for column in columns)).collect()
     incomplete = [column for column, flag in zip(columns, has_nulls, strict=True) if flag]
-    population = {column: number for number, column in enumerate(incomplete, start=1)}
-    pairs = list(combinations(enumerate(columns), 2))
-    lookups = [
-        {"pair": pair, "a": a, "b": b, "with_a": population.get(name_a, 0), "with_b": population.get(name_b, 0)}
-        for pair, ((a, name_a), (b, name_b)) in enumerate(pairs)
-    ]
-    each_pair = F.inline(nested_literal(lookups, "array<struct<pair: int, a: int, b: int, with_a: int, with_b: int>>"))
+    population = literal([incomplete.index(column) + 1 if column in incomplete else 0 for column in columns])
+
+    pairs = list(combinations(range(len(columns)), 2))
+    each_pair = nested_literal([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
     paired_ranks = (
         _centred_ranks(rows, columns, incomplete, key)
-        .select("ranks", each_pair)
-        .selectExpr("pair", "ranks[a][with_b] as x", "ranks[b][with_a] as y")
-        .dropna()
+        .selectExpr("ranks", f"inline({each_pair})")
+        .selectExpr("a", "b", f"get(ranks[a], {population}[b]) as x", f"get(ranks[b], {population}[a]) as y")
+        .where("x is not null and y is not null")
     )
-    spark = rows.sparkSession
-    every_pair = small_table(spark, [(pair,) for pair in range(len(pairs))], "pair int")
-    names = nested_literal([[name_a, name_b] for (_, name_a), (_, name_b) in pairs], "array<array<string>>")
+    spearman = "coalesce(try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))), 0)"
     return (
-        stack([paired_ranks, every_pair])
-        .groupBy("pair")
-        .agg(
-            F.count("x").alias("n"),
-            F.expr("coalesce(try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))), 0)").alias("spearman"),
-        )
-        .select(names[F.col("pair")][0].alias("column_a"), names[F.col("pair")][1].alias("column_b"), "n", "spearman")
+        stack([paired_ranks, small_table(rows.sparkSession, pairs, "a int, b int")])
+        .groupBy("a", "b")
+        .agg(*named(n="count(x)", spearman=spearman))
+        .selectExpr(f"{literal(columns)}[a] as column_a", f"{literal(columns)}[b] as column_b", "n", "spearman")
     )
 
 
 def _centred_ranks(rows: DataFrame, columns: Sequence[str], incomplete: Sequence[str], key: str) -> DataFrame:
     """Per row, `ranks[column][population]`: the rows with a lower value minus those with a higher one."""
     members = {"n0": "true"} | {f"n{i}": f"`{column}` is not null" for i, column in enumerate(incomplete, start=1)}
+    doubles = ", ".join(f"double(`{column}`)" for column in columns)
     values = rows.selectExpr(
         key,
         *(f"{condition} as {count}" for count, condition in members.items()),
-        f"posexplode(array({', '.join(f'double(`{column}`)' for column in columns)})) as (column_no, value)",
+        f"posexplode(array({doubles})) as (column_no, value)",
     )
-    counts = values.dropna(subset="value").groupBy("column_no", "value").agg(*(F.count_if(n).alias(n) for n in members))
-    value_ranks = with_running_totals(counts, ["value"], list(members), by="column_no").selectExpr(
-        "column_no", "value", f"array({', '.join(f'double(2 * {n}_before + {n} - {n}_total)' for n in members)}) as ranks"
+    member_counts = named(**{count: f"count_if({count})" for count in members})
+    counts = values.where("value is not null").groupBy("column_no", "value").agg(*member_counts)
+    centred = ", ".join(f"double(2 * {n}_before + {n} - {n}_total)" for n in members)
+    value_ranks = with_running_totals(counts, "value", list(members), by="column_no").selectExpr(
+        "column_no", "value", f"array({centred}) as ranks"
     )
     ranked = salted_join(values.select(key, "column_no", "value"), value_ranks, ["column_no", "value"], key, "left")
     # Each list has exactly one entry per column.
-    return ranked.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("column_no", "ranks")))["ranks"].alias("ranks"))
+    return ranked.groupBy(key).agg(*named(ranks="sort_array(collect_list(struct(column_no, ranks))).ranks"))

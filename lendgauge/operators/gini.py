@@ -7,37 +7,28 @@ which equals 2 * AUC - 1. Both counts are exact integers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lendgauge.functions.arithmetic import BIG_INTEGER, ratio
+from lendgauge.functions.arithmetic import big, ratio
+from lendgauge.functions.columns import named
+from lendgauge.operators.ranking import with_step_totals
 
+# Aggregates over rows with `is_bad`, and over rows that already hold such counts.
+OUTCOME_COUNTS = {"n": "count(*)", "n_bad": "count_if(is_bad)"}
+OUTCOME_SUMS = {"n": "sum(n)", "n_bad": "sum(n_bad)"}
 
-def outcome_counts() -> list[Column]:
-    """Aggregates: the rows `n`, and `n_bad` of them with `is_bad`."""
-    return [F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad")]
 
-
-def n_pairs(n: str = "n") -> Column:
+def n_pairs(n: str = "n") -> str:
     """Aggregate over rows with the counts `<n>` and `<n>_bad`."""
-    return F.expr(f"cast(sum({n}_bad) as {BIG_INTEGER}) * (sum({n}) - sum({n}_bad))")
+    return f"({big(f'sum({n}_bad)')} * (sum({n}) - sum({n}_bad)))"
 
 
-def net_pairs(n: str = "n") -> Column:
+def net_pairs(n: str = "n") -> str:
     """Aggregate over one row per value with the counts `<n>`, `<n>_bad`, `<n>_before` and `<n>_total`.
 
     Each bad row is compared with all rows, not only the good ones: pairs of two bad rows cancel out.
     """
-    return F.expr(f"sum(cast({n}_bad as decimal(19,0)) * (2 * {n}_before + {n} - {n}_total))")
-
-
-def with_step_totals(steps: DataFrame, by: Sequence[str], order: Column | str, counts: Sequence[str]) -> DataFrame:
-    """Add `<count>_before` and `<count>_total` where each group is known to have a bounded number of rows."""
-    ordered = Window.partitionBy(*by).orderBy(order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"{count}_before": F.sum(count).over(so_far) - F.col(count) for count in counts}
-    return steps.withColumns(before | {f"{count}_total": F.sum(count).over(whole) for count in counts})
+    return f"sum(cast({n}_bad as decimal(19,0)) * (2 * {n}_before + {n} - {n}_total))"
 
 
 def exact_gini(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -46,10 +37,9 @@ def exact_gini(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     Null values are left out, and `gini` is null with only one outcome. The distinct values are cut into
     ranges; pairs are counted within each range, and then between ranges from their totals alone.
     """
-    sums = [F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")]
-    counts = rows.dropna(subset=value).groupBy(*by, value).agg(*outcome_counts())
-    ranged = counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id())
-    within = with_step_totals(ranged, [*by, "_range"], value, ["n"])
-    ranges = within.groupBy(*by, "_range").agg(*sums, net_pairs().alias("net_within"))
-    gini = ratio(F.sum("net_within") + net_pairs(), n_pairs())
-    return with_step_totals(ranges, by, "_range", ["n"]).groupBy(*by).agg(*sums, gini.alias("gini"))
+    counts = rows.dropna(subset=value).groupBy(*by, value).agg(*named(**OUTCOME_COUNTS))
+    ranged = counts.repartitionByRange(*by, value).selectExpr("*", "spark_partition_id() as _range")
+    within = with_step_totals(ranged, value, ["n"], [*by, "_range"])
+    ranges = within.groupBy(*by, "_range").agg(*named(**OUTCOME_SUMS, net_within=net_pairs()))
+    gini = ratio(f"sum(net_within) + {net_pairs()}", n_pairs())
+    return with_step_totals(ranges, "_range", ["n"], by).groupBy(*by).agg(*named(**OUTCOME_SUMS, gini=gini))

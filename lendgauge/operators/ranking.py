@@ -5,7 +5,7 @@ stored, which fixes the slice of every row. The totals per slice then give each
 They are the only thing collected: at most one row per shuffle partition plus one per group.
 
 `by` names a column with a short, fixed list of values, such as metric names. Each of its groups is ordered
-separately and may be of any size.
+separately and may be of any size. Only if the whole input passes `fits_one_task` is each group a single slice.
 """
 
 from collections import Counter, defaultdict
@@ -14,9 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import whole_quotient
-from lendgauge.functions.literals import nested_literal
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import literal, nested_literal
 from lendgauge.operators.shaping import long_format
+from lendgauge.operators.sizing import fits_one_task
 from lendgauge.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -25,103 +26,117 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str], by: str | None = None) -> DataFrame:
     """Add each row's `position`, from 1, and the group's `n_positions`. `order` must not have ties."""
-    keys = [_group(by), *order] if by else order
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    index = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_index": index}), "positions")
-    offsets = _slice_offsets(sliced, {"n": F.count("*")}, by, first_index=F.min("_index"))
-    return sliced.withColumn("_offsets", offsets).select(
+    if by and fits_one_task(rows):
+        group = Window.partitionBy(by)
+        position = F.row_number().over(group.orderBy(*order)).cast("long")
+        return rows.withColumns({"position": position, "n_positions": F.count("*").over(group)})
+
+    keys = [by, *order] if by else order
+    place = computed(_slice="spark_partition_id()", _index=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}")
+    sliced = materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(place), "positions")
+    return _with_offsets(sliced, by, {"n": "count(*)"}, first_index="min(_index)").selectExpr(
         *rows.columns,
-        F.expr("_offsets.n_before + _index - _offsets.first_index + 1").alias("position"),
-        F.col("_offsets.n_total").alias("n_positions"),
+        "_offsets.n_before + _index - _offsets.first_index + 1 as position",
+        "_offsets.n_total as n_positions",
     )
 
 
-def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], counts: Sequence[str], by: str | None = None
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, order: str, counts: Sequence[str], by: str | None = None) -> DataFrame:
     """For each of the `counts`, add `<count>_before`, its sum over all earlier rows, and `<count>_total`.
 
-    `order` must not have ties, so aggregate to one row per value first. That also makes a value shared by
-    most of a table no heavier than any other.
+    The expression `order` must not have ties, so aggregate to one row per value first. That also makes a value
+    shared by most of a table no heavier than any other.
     """
+    if by and fits_one_task(rows):
+        return with_step_totals(rows, order, counts, [by])
+
     keys = [by] if by else []
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sums = {f"_{count}_so_far": F.sum(count).over(in_slice) for count in counts}
-    sliced = materialize(ranged.withColumns(sums), "running-totals")
-    offsets = _slice_offsets(sliced, {count: F.sum(count) for count in counts}, by)
-    return sliced.withColumn("_offsets", offsets).selectExpr(
+    in_slice = f"partition by {', '.join(['_slice', *keys])} order by {order} rows unbounded preceding"
+    ranged = rows.repartitionByRange(*keys, F.expr(order)).selectExpr("*", "spark_partition_id() as _slice")
+    sums = (f"sum({count}) over ({in_slice}) - {count} as _{count}_in_slice" for count in counts)
+    sliced = materialize(ranged.selectExpr("*", *sums), "running-totals")
+    return _with_offsets(sliced, by, {count: f"sum({count})" for count in counts}).selectExpr(
         *rows.columns,
-        *(f"_offsets.{count}_before + _{count}_so_far - {count} as {count}_before" for count in counts),
+        *(f"_offsets.{count}_before + _{count}_in_slice as {count}_before" for count in counts),
         *(f"_offsets.{count}_total" for count in counts),
     )
 
 
-def _group(by: str | None) -> Column:
-    return F.col(by).cast("string") if by else F.lit("")
+def with_step_totals(steps: DataFrame, order: str, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """`with_running_totals` by a plain window, for groups that are known to have a bounded number of rows."""
+    frame = f"partition by {', '.join(by)} order by {order} rows between unbounded preceding and"
+    return steps.selectExpr(
+        "*",
+        *(f"sum({count}) over ({frame} current row) - {count} as {count}_before" for count in counts),
+        *(f"sum({count}) over ({frame} unbounded following) as {count}_total" for count in counts),
+    )
 
 
-def _slice_offsets(sliced: DataFrame, sums: Mapping[str, Column], by: str | None, **extras: Column) -> Column:
-    """A struct for the row's slice and group: each sum over the earlier slices and over all, and the `extras`."""
-    aggregates = [column.alias(name) for name, column in {**sums, **extras}.items()]
-    cells = sorted(sliced.groupBy("_slice", _group(by).alias("_group")).agg(*aggregates).collect())
-    slices = [{} for _ in range(cells[-1]["_slice"] + 1 if cells else 0)]
-    totals = defaultdict(Counter)
-    for cell in cells:
-        so_far = totals[cell["_group"]]
-        slices[cell["_slice"]][cell["_group"]] = {f"{name}_before": so_far[name] for name in sums}
-        so_far.update({name: cell[name] for name in sums})
-    for cell in cells:
-        offsets = slices[cell["_slice"]][cell["_group"]]
-        offsets.update({f"{name}_total": totals[cell["_group"]][name] for name in sums})
-        offsets.update({name: cell[name] for name in extras})
-    names = [*(f"{name}_{part}" for name in sums for part in ("before", "total")), *extras]
-    struct = ", ".join(f"{name}: bigint" for name in names)
-    return nested_literal(slices, f"array<map<string, struct<{struct}>>>")[F.col("_slice")][_group(by)]
+def equal_tile(parts: int, position: str = "position") -> str:
+    """The tile, from 0, of a position when all `n_positions` are cut into near-equal runs, larger runs first."""
+    size, n_larger = f"(n_positions div {parts})", f"n_positions % {parts}"
+    among_larger = f"({position} - 1) div ({size} + 1)"
+    among_smaller = f"({position} - 1 - {n_larger}) div greatest({size}, 1)"
+    return f"int(greatest({among_larger}, {among_smaller}))"
 
 
-def equal_tile(position: Column, n_positions: Column, parts: int) -> Column:
-    """The tile, from 0, of a position when all are cut into `parts` near-equal runs, larger runs first."""
-    size, n_larger = whole_quotient(n_positions, parts), n_positions % parts
-    among_larger = whole_quotient(position - 1, size + 1)
-    among_smaller = whole_quotient(position - 1 - n_larger, F.greatest(size, F.lit(1)))
-    return F.greatest(among_larger, among_smaller).cast("int")
+def tile_keeping_ties(parts: int) -> str:
+    """The tile, from 0, of a value with running totals of `n`, when cutting at nearest-rank quantiles.
 
-
-def tile_keeping_ties(n_before: Column, n_total: Column, parts: int) -> Column:
-    """The tile, from 0, of a value when cutting at nearest-rank quantiles. Heavy ties leave some tiles empty."""
-    return whole_quotient(n_before * parts, n_total).cast("int")
+    Heavy ties leave some tiles empty.
+    """
+    return f"int(n_before * {parts} div greatest(n_total, 1))"
 
 
-def tile_columns(rows: DataFrame, columns: Sequence[str], key: str, parts: int) -> dict[str, Column]:
+def tile_columns(rows: DataFrame, columns: Sequence[str], key: str, parts: int) -> dict[str, str]:
     """For each numeric column, an expression that gives a row's `equal_tile` among the non-null values.
 
     Ties are parted by the unique `key`. All columns are ranked in one sort, from which only the last row of
     each tile is kept, so the ranks never have to be joined back.
     """
-    values = long_format(rows, [key], columns, "column").dropna(subset="value")
-    position, n_positions = F.col("position"), F.col("n_positions")
-    ends_a_tile = equal_tile(position, n_positions, parts) != equal_tile(position + 1, n_positions, parts)
-    ranked = with_positions(values, ["value", key], by="column")
-    tile_ends = ranked.where(ends_a_tile & (position < n_positions)).select("column", "value", key).collect()
-
-    tiles = {column: F.when(F.col(column).isNotNull(), 0) for column in columns}
-    for column, last_value, last_key in tile_ends:
-        value = F.col(column).cast("double")
-        is_later = (value > last_value) | ((value == last_value) & (F.col(key) > last_key))
-        tiles[column] += is_later.cast("int")
+    values = long_format(rows, [key], columns, "measure").where("value is not null")
+    ends_a_tile = f"position < n_positions and {equal_tile(parts)} != {equal_tile(parts, 'position + 1')}"
+    tile_ends = with_positions(values, ["value", key], by="measure").where(ends_a_tile)
+
+    tiles = {column: f"nvl2(`{column}`, 0, null)" for column in columns}
+    for column, last_value, last_key in sorted(tile_ends.select("measure", "value", key).collect()):
+        value, edge = f"double(`{column}`)", literal(last_value)
+        tiles[column] += f" + int({value} > {edge} or {value} = {edge} and `{key}` > {literal(last_key)})"
     return tiles
 
 
-def middle_values(value_counts: DataFrame, by: str | None = None) -> DataFrame:
-    """From rows of distinct `value` and its count `n`, the one or two whose mean is the exact median."""
-    ranked = with_running_totals(value_counts, ["value"], ["n"], by)
+def middle_values(value_counts: DataFrame, by: str) -> DataFrame:
+    """From rows of distinct `value` and its count `n`, the one or two per group whose mean is the exact median."""
+    ranked = with_running_totals(value_counts, "value", ["n"], by)
     return ranked.where("2 * n_before <= n_total and 2 * (n_before + n) >= n_total").select(value_counts.columns)
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the interpolated median of each numeric column, nulls left out."""
-    values = long_format(rows, [], columns, "column").dropna(subset="value")
-    middle = middle_values(values.groupBy("column", "value").agg(F.count("*").alias("n")), by="column")
-    return middle.agg(*(F.avg(F.when(F.col("column") == name, F.col("value"))).alias(name) for name in columns))
+    values = long_format(rows, [], columns, "measure").where("value is not null")
+    middle = middle_values(values.groupBy("measure", "value").agg(*named(n="count(*)")), by="measure")
+    return middle.agg(*named(**{name: f"avg(value) filter (where measure = {literal(name)})" for name in columns}))
+
+
+def _with_offsets(sliced: DataFrame, by: str | None, sums: Mapping[str, str], **extras: str) -> DataFrame:
+    """Add `_offsets` for the row's slice and group: each sum over the earlier slices and over all, and `extras`."""
+    group = f"string({by})" if by else "''"
+    cells = sorted(sliced.groupBy("_slice", *named(_group=group)).agg(*named(**sums, **extras)).collect())
+    totals, so_far = defaultdict(Counter), defaultdict(Counter)
+    for cell in cells:
+        totals[cell["_group"]].update({name: cell[name] for name in sums})
+
+    slices = [{} for _ in range(cells[-1]["_slice"] + 1 if cells else 0)]
+    for cell in cells:
+        before, total = so_far[cell["_group"]], totals[cell["_group"]]
+        slices[cell["_slice"]][cell["_group"]] = {
+            **{f"{name}_before": before[name] for name in sums},
+            **{f"{name}_total": total[name] for name in sums},
+            **{name: cell[name] for name in extras},
+        }
+        before.update({name: cell[name] for name in sums})
+
+    names = [*(f"{name}_{part}" for name in sums for part in ("before", "total")), *extras]
+    struct = ", ".join(f"{name}: bigint" for name in names)
+    offsets = nested_literal(slices, f"array<map<string, struct<{struct}>>>")
+    return sliced.selectExpr("*", f"{offsets}[_slice][{group}] as _offsets")

@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lendgauge.operators.gini import outcome_counts
-from lendgauge.operators.shaping import one_row_each, record
+from lendgauge.functions.columns import named, one_row_each, record
+from lendgauge.functions.literals import literal
+from lendgauge.operators.gini import OUTCOME_COUNTS
 
 
-def bad_rates_by(rows: DataFrame, groupings: Mapping[str, Column], name_column: str, value_column: str) -> DataFrame:
-    """`n`, `n_bad` and `bad_rate` for each value of each named grouping, from a single scan."""
-    memberships = [record(**{name_column: name, value_column: value}) for name, value in groupings.items()]
+def bad_rates_by(rows: DataFrame, groupings: Mapping[str, str], name_column: str, value_column: str) -> DataFrame:
+    """`n`, `n_bad` and `bad_rate` for each value of each named expression, from a single scan."""
+    memberships = (record(**{name_column: literal(name), value_column: value}) for name, value in groupings.items())
     return (
-        rows.select("is_bad", one_row_each(memberships))
+        rows.selectExpr("is_bad", one_row_each(*memberships))
         .groupBy(name_column, value_column)
-        .agg(*outcome_counts())
-        .withColumn("bad_rate", F.expr("n_bad / n"))
+        .agg(*named(**OUTCOME_COUNTS))
+        .selectExpr("*", "n_bad / n as bad_rate")
     )

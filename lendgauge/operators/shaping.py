@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from lendgauge.functions.columns import one_row_each, record
+from lendgauge.functions.literals import literal
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,27 +20,16 @@ def side_by_side(summaries: Iterable[DataFrame]) -> DataFrame:
     return rows.selectExpr(*(f"max(`{name}`) as `{name}`" for name in rows.columns))
 
 
-def record(**columns: Column | str | int | float | None) -> Column:
-    """A struct of named columns and constants."""
-    return F.struct([F.lit(value).alias(name) for name, value in columns.items()])
-
-
-def one_row_each(records: Iterable[Column]) -> Column:
-    """For use in `select`: turn each input row into one row per record, in a single scan."""
-    return F.inline(F.array(list(records)))
-
-
-def long_format(rows: DataFrame, keep: Sequence[Column | str], columns: Sequence[str], name: str) -> DataFrame:
+def long_format(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per input row and numeric column: `keep`, the column's `name` and its `value` as a double."""
-    values = ", ".join(f"'{column}', double(`{column}`)" for column in columns)
-    return rows.select(*keep, F.expr(f"stack({len(columns)}, {values})").alias(name, "value"))
+    entries = (record(**{name: literal(column)}, value=f"double(`{column}`)") for column in columns)
+    return rows.selectExpr(*keep, one_row_each(*entries))
 
 
-def evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same rows, but later filters and joins use the computed `columns` instead of computing them again.
+def evaluated_once(rows: DataFrame, keep: Sequence[str], **expressions: str) -> DataFrame:
+    """Select `keep` and the `expressions`, such that later filters and joins do not compute those again.
 
     The optimizer copies a column's expression into every predicate that it pushes down, which for parsed
     text multiplies the parsing. It cannot push a predicate past the generator that yields its column.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, one_row_each([F.struct(*columns)])).select(rows.columns)
+    return rows.selectExpr(*keep, one_row_each(record(**expressions)))

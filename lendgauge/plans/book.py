@@ -9,6 +9,7 @@ from lendgauge.bank.tables import BankTables, typed_tables
 from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.scoring import with_scores
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
+from lendgauge.sources.scratch import materialize
 
 
 class LoanBook:
@@ -32,7 +33,7 @@ class LoanBook:
     @cached_property
     def features(self) -> DataFrame:
         """The feature table."""
-        return loan_features(self.tables, self._feature_settings)
+        return materialize(loan_features(self.tables, self._feature_settings), "features")
 
     @cached_property
     def fit(self) -> ScorecardFit:

@@ -1,12 +1,11 @@
 """Ways to test the scorecard: challenger models, and refitting it year by year."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendgauge.concurrency import map_together
+from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import small_table
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard.challengers import ForestModel, LogisticModel, compare_with_scorecard
@@ -17,14 +16,15 @@ from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 from lendgauge.scorecard.validation import validation_summary
 from lendgauge.sources.store import Version
 
-PREDICTION_TABLE, COMPARISON_TABLE = "predictions", "comparison"
+COEFFICIENT_TABLE, PREDICTION_TABLE, COMPARISON_TABLE = "coefficients", "predictions", "comparison"
 
 
 def train_logistic(warehouse: Warehouse, features: DataFrame, scorecard: Scorecard) -> Version:
     """Store a logistic challenger: its coefficients, its predictions, and its Gini beside the scorecard's."""
     challenger = LogisticModel.fit(features, scorecard)
     with warehouse.dataset("challengers/logistic").draft() as version:
-        version.write({"coefficients": challenger.table(warehouse.spark), PREDICTION_TABLE: challenger.predict(features)})
+        coefficients = challenger.table(warehouse.spark)
+        version.write({COEFFICIENT_TABLE: coefficients, PREDICTION_TABLE: challenger.predict(features)})
         _add_comparison(version, features, scorecard)
     return version
 
@@ -58,18 +58,24 @@ def rolling_refit(
     reports only its counts.
     """
 
-    def refit(year: int) -> tuple:
-        train = features.where(F.col("loan_date") < date(year, 1, 1)).withColumn("split", F.lit("train"))
-        test = features.where(F.year("loan_date") == year).withColumn("split", F.lit("test"))
-        counts = features.selectExpr(f"count_if(year(loan_date) < {year})", f"count_if(year(loan_date) = {year})").first()
-        fit = ScorecardFit(train, settings)
+    def refit(year: int) -> dict:
+        earlier, within = f"year(loan_date) < {year}", f"year(loan_date) = {year}"
+        [counts] = features.selectExpr(f"count_if({earlier}) as n_train", f"count_if({within}) as n_test").collect()
+        result = {"test_year": year, **counts.asDict()}
+        fit = ScorecardFit(features.where(earlier).withColumns(computed(split="'train'")), settings)
         if not fit.metrics:
-            return year, *counts, *[None] * 6
+            return result
         warehouse.dataset(f"refits/{year}").publish(fit.tables())
         fitted = fit.scorecard.calibration
-        tested = validation_summary(with_scores(test, fit.scorecard)).select("gini", "approval_rate").first()
-        kept = ",".join(metric.name for metric in fit.metrics)
-        return year, *counts, kept, fitted.shrink_k, fitted.approve_cutoff, fitted.train_gini, *(tested or (None, None))
+        test = with_scores(features.where(within).withColumns(computed(split="'test'")), fit.scorecard)
+        for tested in validation_summary(test).collect():
+            result |= {"test_gini": tested.gini, "test_approval_rate": tested.approval_rate}
+        return result | {
+            "kept_metrics": ",".join(metric.name for metric in fit.metrics),
+            "shrink_k": fitted.shrink_k,
+            "approve_cutoff": fitted.approve_cutoff,
+            "train_gini": fitted.train_gini,
+        }
 
     schema = """
         test_year int, n_train bigint, n_test bigint, kept_metrics string, shrink_k int, approve_cutoff double,

@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.bank import activity, ledger, profile
+from lendgauge.bank import activity, lookback, profile
+from lendgauge.bank.ledger import LOOKBACK_DAYS
 from lendgauge.bank.tables import BankTables
 from lendgauge.concurrency import map_together
 from lendgauge.errors import QualityError
+from lendgauge.functions.literals import is_in
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.stages import SCORES, ScoringRun
 from lendgauge.plans.warehouse import Warehouse
@@ -77,17 +79,15 @@ def _refuse_nan(tables: Mapping[str, DataFrame]) -> None:
         raise QualityError(f"The report was not published: NaN in {', '.join(sorted(row.name for row in spoiled))}")
 
 
-def publish_drilldown(
-    warehouse: Warehouse, run: ScoringRun, tables: BankTables, days: int = ledger.LOOKBACK_DAYS
-) -> Version:
+def publish_drilldown(warehouse: Warehouse, run: ScoringRun, tables: BankTables, days: int = LOOKBACK_DAYS) -> Version:
     """Store what explains each loan: its metrics' contributions, its monthly cash flow and its warning rows.
 
     No birth date, gender or partner account is stored. Files are sorted by loan, so a lookup skips most of them.
     """
     details = {
         EXPLANATION_TABLE: explanation.score_explanation(run.features, run.scorecard),
-        "monthly_cashflow": activity.monthly_cashflow(tables["loan"], tables["trans"], days),
-        "warning_transactions": ledger.warning_transactions(tables["loan"], tables["trans"], days),
+        "monthly_cashflow": activity.monthly_cashflow(tables["loan"], tables.ledger, activity.Lookback(days)),
+        "warning_transactions": lookback.warning_transactions(tables["loan"], tables.ledger, days),
     }
     by_loan = {name: rows.sortWithinPartitions("loan_id") for name, rows in details.items()}
     return warehouse.dataset(DRILLDOWN).publish(by_loan, notes={SCORES: run.output.name})
@@ -103,12 +103,12 @@ def export_tables(run: ScoringRun) -> dict[str, DataFrame]:
     """The extracts that may leave the bank. Each names its columns, so nothing personal slips in later."""
     terms = ["loan_date", "amount", "duration_months", "monthly_payment"]
     metrics = [metric for metric in DEFAULT_FIT.metrics if metric not in PERSONAL_METRICS]
-    shareable_value = F.when(~F.col("metric").isin(*PERSONAL_METRICS), F.col("raw_value")).alias("raw_value")
-    weight = metric_weight(run.scorecard).alias("weight")
+    shareable_value = f"if({is_in('metric', PERSONAL_METRICS)}, null, raw_value) as raw_value"
+    weight = f"{metric_weight(run.scorecard)} as weight"
     return {
         "loan_scores": run.scored.select("loan_id", "split", "score", "grade", "approved", "status", "is_bad", *terms),
         "loan_metrics": run.features.select("loan_id", "split", "loan_date", "is_bad", "months_observed", *metrics),
-        "loan_metric_points": run.points.select(
+        "loan_metric_points": run.points.selectExpr(
             "loan_id", "metric", shareable_value, "band", "band_points", "points", weight
         ),
         "scorecard_buckets": run.model.table(model.BANDS).select(model.BAND_COLUMNS).drop("takes_nulls"),

@@ -1,14 +1,16 @@
 """Revise the scores of loans whose ledger rows reached the bank only after the loan was granted."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendgauge.bank.activity import WINDOW_KEY, late_row_counts
+from lendgauge.bank.activity import Lookback, late_row_counts
 from lendgauge.bank.features import measure_loans
-from lendgauge.bank.ledger import LOOKBACK_DAYS
+from lendgauge.bank.ledger import LOOKBACK_DAYS, WINDOW_KEY
 from lendgauge.bank.tables import BankTables
-from lendgauge.functions.dates import utc_date
-from lendgauge.operators.joins import salted_join
+from lendgauge.functions.columns import computed
+from lendgauge.functions.literals import is_in
+from lendgauge.operators.skew import salted_join
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import with_scores
@@ -18,20 +20,30 @@ from lendgauge.sources.scratch import materialize
 REVISIONS = "score_revisions"
 
 
-def rescore_late_arrivals(
-    warehouse: Warehouse, scores: DataFrame, scorecard: Scorecard, tables: BankTables, days: int = LOOKBACK_DAYS
-) -> DataFrame:
+@dataclass(frozen=True)
+class LateArrivals:
+    """The `loans` that have `n_late` late rows, and the features of those that could be measured without them."""
+
+    loans: DataFrame
+    features_on_the_day: DataFrame
+
+
+def find_late_arrivals(tables: BankTables, days: int = LOOKBACK_DAYS) -> LateArrivals:
+    """Measure the loans with late rows, and only those, a second time. The ledger must have `received_at`."""
+    late = late_row_counts(tables["loan"], tables.ledger, days)
+    loans = materialize(salted_join(tables["loan"], late, WINDOW_KEY, "loan_id"), "loans-with-late-rows")
+    features = measure_loans(loans, tables, Lookback(days, as_received=True))
+    return LateArrivals(loans, materialize(features, "features-on-the-day"))
+
+
+def revise_scores(warehouse: Warehouse, scores: DataFrame, scorecard: Scorecard, late: LateArrivals) -> DataFrame:
     """Store each loan's score as it stood on the day, then revise those that late rows have since changed.
 
-    `scores` are the scores on complete data, and the ledger in `tables` must have `received_at`. Only loans with
-    late rows are measured a second time. Running this again on the same data changes nothing.
+    `scores` are the scores on complete data. Running this again on the same data changes nothing.
     """
-    received_on = utc_date("received_at")
-    late = late_row_counts(tables["loan"], tables["trans"], received_on, days)
-    affected = materialize(salted_join(tables["loan"], late, WINDOW_KEY, "loan_id"), "loans-with-late-rows")
-    on_the_day = with_scores(measure_loans(affected, tables, days, received_on), scorecard)
+    on_the_day = with_scores(late.features_on_the_day, scorecard)
     both = materialize(
-        scores.join(affected.select("loan_id", "n_late"), "loan_id", "left")
+        scores.join(late.loans.select("loan_id", "n_late"), "loan_id", "left")
         .join(on_the_day.selectExpr("loan_id", "score as early_score", "grade as early_grade"), "loan_id", "left")
         .selectExpr(
             "loan_id",
@@ -45,7 +57,7 @@ def rescore_late_arrivals(
     )
 
     table = warehouse.keyed_table(REVISIONS, ["loan_id"])
-    table.insert_new(both.withColumns({"score": F.col("first_score"), "grade": F.col("first_grade")}))
+    table.insert_new(both.withColumns(computed(score="first_score", grade="first_grade")))
     table.upsert_changed(both.where("n_late > 0"))
-    was_approved, is_approved = (F.col(grade).isin(*APPROVED_GRADES) for grade in ("first_grade", "grade"))
-    return table.read().withColumn("decision_changed", was_approved != is_approved)
+    changed = f"{is_in('first_grade', APPROVED_GRADES)} != {is_in('grade', APPROVED_GRADES)}"
+    return table.read().withColumns(computed(decision_changed=changed))

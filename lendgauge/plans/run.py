@@ -125,7 +125,7 @@ def _run_stages(warehouse: Warehouse, extracts_dir: str, reload: bool, settings:
         warehouse, loan_features(tables, settings.features), basis
     )
     features = stored.table(stages.FEATURE_TABLE)
-    checks = gates.check_features(features, tables["loan"], settings.expectations, settings.features.lookback_days)
+    checks = gates.check_features(features, tables["loan"], settings.expectations, settings.features.lookback.days)
     yield _gated(warehouse, FEATURES, checks, features)
 
     basis = {FEATURES: stored.name, "settings": repr(settings.fit)}

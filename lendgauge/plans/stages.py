@@ -8,8 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from lendgauge.bank import ingest
+from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.records import extract_records
+from lendgauge.bank.tables import BankTables
 from lendgauge.concurrency import map_together
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates, scoring
@@ -45,6 +47,11 @@ def store_features(warehouse: Warehouse, features: DataFrame, notes: Mapping[str
     return warehouse.dataset(FEATURES).publish({FEATURE_TABLE: features}, notes=notes)
 
 
+def build_features(warehouse: Warehouse, tables: BankTables, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
+    """Compute and store the feature table, and return it as stored."""
+    return store_features(warehouse, loan_features(tables, settings)).table(FEATURE_TABLE)
+
+
 def store_model(warehouse: Warehouse, fit: ScorecardFit, notes: Mapping[str, Any] | None = None) -> Version:
     """Publish the six tables of a fit as the current model. A fit without a usable metric stores nothing."""
     return warehouse.dataset(MODEL).publish(fit.tables(), notes=notes)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.bank import activity, features, ledger, profile
+from lendgauge.bank import activity, features, lookback, profile
+from lendgauge.bank.ledger import Ledger
 from lendgauge.bank.tables import typed_tables
 from lendgauge.plans import stages
 from lendgauge.plans.book import LoanBook
@@ -10,24 +11,24 @@ from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates
 
 
-def _loans_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _loans_and_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Ledger]:
     tables = typed_tables(spark, data_dir)
-    return tables["loan"], tables["trans"]
+    return tables["loan"], tables.ledger
 
 
 def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows of the 365 days before each loan."""
-    return ledger.lookback_window(*_loans_and_ledger(spark, data_dir))
+    return lookback.lookback_window(*_loans_and_ledger(spark, data_dir))
 
 
 def warning_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalty-interest and overdrawn rows of the year before each loan."""
-    return ledger.warning_transactions(*_loans_and_ledger(spark, data_dir))
+    return lookback.warning_transactions(*_loans_and_ledger(spark, data_dir))
 
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's last six ledger rows from more than a week before it."""
-    return ledger.recent_transactions(*_loans_and_ledger(spark, data_dir))
+    return lookback.recent_transactions(*_loans_and_ledger(spark, data_dir))
 
 
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +58,16 @@ def relationship_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the feature table, and record its checks."""
-    warehouse, book = Warehouse.temporary(spark), LoanBook.read(spark, data_dir)
-    stored = stages.store_features(warehouse, book.features).table(stages.FEATURE_TABLE)
-    stages.record_checks(warehouse, stages.FEATURES, gates.check_features(stored, book.tables["loan"]))
+    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    stored = stages.build_features(warehouse, tables)
+    stages.record_checks(warehouse, stages.FEATURES, gates.check_features(stored, tables["loan"]))
     return stored
 
 
 def check_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate over the stored feature table."""
-    book = LoanBook.read(spark, data_dir)
-    stored = stages.store_features(Warehouse.temporary(spark), book.features).table(stages.FEATURE_TABLE)
-    return gates.check_features(stored, book.tables["loan"])
+    tables = typed_tables(spark, data_dir)
+    return gates.check_features(stages.build_features(Warehouse.temporary(spark), tables), tables["loan"])
 
 
 def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """From the bank's raw records to typed tables, and what those tables hold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendgauge.bank import ingest, profile
 from lendgauge.bank.layouts import LAYOUTS
@@ -61,7 +60,7 @@ def ingest_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per table and reason, to take back to whoever produces the extracts."""
     screened = {table: ingest.screened_once(parquet_records(spark, data_dir, table), table) for table in LAYOUTS}
-    return ingest.quarantined_rows(screened).groupBy("table_name", "reject_reason").agg(F.count("*").alias("n_records"))
+    return ingest.quarantine_summary(screened)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger by month, with sketched distinct counts and amount quantiles."""
-    return profile.approx_ledger_profile(typed_tables(spark, data_dir)["trans"])
+    return profile.approx_ledger_profile(typed_tables(spark, data_dir).ledger)
 
 
 def check_bank_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,24 @@
 """The retail bank's scorecard, servicing, lending and audits. `as_of` is the date on which they are run."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lendgauge.functions.dates import utc_date
 from lendgauge.plans import reports
 from lendgauge.plans import retail as jobs
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.retail import audits, credit_sample, criteria, lending, scorecard, servicing
-from lendgauge.retail.tables import ACCOUNTS, APPLICATIONS, CUSTOMERS, PAYMENTS, PRODUCTS, TRANSACTIONS, retail_tables
+from lendgauge.retail.tables import (
+    ACCOUNTS,
+    APPLICATIONS,
+    CUSTOMERS,
+    PAYMENTS,
+    PRODUCTS,
+    TRANSACTIONS,
+    posted_between,
+    retail_tables,
+)
 from lendgauge.sources.tables import read_table
 
 AS_OF = date(2026, 10, 3)
@@ -94,9 +102,8 @@ def delinquency_events(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def merge_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the transactions load by load; return monthly activity with the part that restated closed months."""
     warehouse, tables = Warehouse.temporary(spark), retail_tables(spark, data_dir)
-    load_of_row = sum(((utc_date("posted_at") >= start).cast("int") for start in LOAD_STARTS), F.lit(1))
-    for load_no in range(1, len(LOAD_STARTS) + 2):
-        jobs.apply_postings(warehouse, tables[TRANSACTIONS].where(load_of_row == load_no), tables[ACCOUNTS], load_no)
+    for load_no, (start, end) in enumerate(pairwise([None, *LOAD_STARTS, None]), start=1):
+        jobs.apply_postings(warehouse, posted_between(tables[TRANSACTIONS], start, end), tables[ACCOUNTS], load_no)
     return jobs.monthly_activity(warehouse)
 
 

@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.features import account_owners
-from lendgauge.bank.tables import typed_tables
+from lendgauge.bank.tables import BankTables, typed_tables
 from lendgauge.concurrency import run_together
 from lendgauge.plans import reports, rescoring, stages
 from lendgauge.plans.book import LoanBook
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import explanation, monitoring, portfolio, scoring, validation
+from lendgauge.scorecard.fit import ScorecardFit
 
 
-def _stored_run(warehouse: Warehouse, book: LoanBook) -> ScoringRun:
-    """Store the book's features and model, then score the one with the other as they are read back."""
-    features = book.features
-    run_together(
-        warehouse.spark,
-        lambda: stages.store_features(warehouse, features),
-        lambda: stages.store_model(warehouse, book.fit),
-    )
+def _stored_run(warehouse: Warehouse, tables: BankTables) -> ScoringRun:
+    """Store the features and a model fitted on them, then score the one with the other as they are read back."""
+    stages.store_model(warehouse, ScorecardFit(stages.build_features(warehouse, tables)))
     return ScoringRun.perform(warehouse)
 
 
@@ -32,25 +28,26 @@ def loan_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every loan with the stored model, store scores and points, and record their checks."""
     warehouse = Warehouse.temporary(spark)
-    run = _stored_run(warehouse, LoanBook.read(spark, data_dir))
+    run = _stored_run(warehouse, typed_tables(spark, data_dir))
     stages.record_checks(warehouse, stages.SCORES, run.checks())
     return run.scores
 
 
 def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate over the stored scores and points."""
-    return _stored_run(Warehouse.temporary(spark), LoanBook.read(spark, data_dir)).checks()
+    return _stored_run(Warehouse.temporary(spark), typed_tables(spark, data_dir)).checks()
 
 
 def rescore_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's score with and without the ledger rows that arrived after it, and whether the decision changed."""
-    book, tables = LoanBook.read(spark, data_dir), typed_tables(spark, data_dir, with_arrival_times=True)
-    return rescoring.rescore_late_arrivals(Warehouse.temporary(spark), book.scored, book.fit.scorecard, tables)
+    book = LoanBook.read(spark, data_dir)
+    scored, late = run_together(spark, lambda: book.scored, lambda: rescoring.find_late_arrivals(book.tables))
+    return rescoring.revise_scores(Warehouse.temporary(spark), scored, book.fit.scorecard, late)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored scores per split. This and the other three validations also become SQL views."""
-    run = _stored_run(Warehouse.temporary(spark), LoanBook.read(spark, data_dir))
+    run = _stored_run(Warehouse.temporary(spark), typed_tables(spark, data_dir))
     results = reports.validations(run)
     reports.register_views(results)
     return results["validation_summary"]
@@ -89,21 +86,21 @@ def approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard figures from one stored scoring run and return the headline numbers."""
-    warehouse, book = Warehouse.temporary(spark), LoanBook.read(spark, data_dir)
-    return reports.publish_report(warehouse, _stored_run(warehouse, book), book.tables).table(reports.HEADLINE_TABLE)
+    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    return reports.publish_report(warehouse, _stored_run(warehouse, tables), tables).table(reports.HEADLINE_TABLE)
 
 
 def loan_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the drill-down tables and return each metric's contribution to each loan's score."""
-    warehouse, book = Warehouse.temporary(spark), LoanBook.read(spark, data_dir)
-    stored = reports.publish_drilldown(warehouse, _stored_run(warehouse, book), book.tables)
+    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    stored = reports.publish_drilldown(warehouse, _stored_run(warehouse, tables), tables)
     return stored.table(reports.EXPLANATION_TABLE)
 
 
 def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven CSV extracts and return their sizes as read back."""
     warehouse = Warehouse.temporary(spark)
-    run = _stored_run(warehouse, LoanBook.read(spark, data_dir))
+    run = _stored_run(warehouse, typed_tables(spark, data_dir))
     return reports.export_summary(reports.publish_exports(warehouse, run))
 
 

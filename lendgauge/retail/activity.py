@@ -1,48 +1,75 @@
-"""Each customer's transactions by calendar month."""
+"""Each customer's transactions, in total and by calendar month.
+
+Income keeps its sign, so reversals cancel; every other row is spending by its absolute amount. Rows of unknown
+accounts are left out. Transactions are summed per account before they meet the accounts, so a busy account or a
+customer with very many accounts is no heavier to join than any other.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendgauge.functions.arithmetic import money_sum
-from lendgauge.functions.dates import month_start, utc_date
+from lendgauge.functions.columns import named
+from lendgauge.functions.dates import month_number, month_start, utc_date
 
-INCOME_CATEGORY = "income"
+IS_INCOME = "category = 'income'"
 MONTH_KEY = ["customer_id", "month_start"]
 
+_INCOME = f"if({IS_INCOME}, amount, null)"
+_SPENDING = f"if({IS_INCOME}, null, abs(amount))"
+_IS_LATE = f"{utc_date('posted_at')} > last_day(transaction_date)"
+_MONTH_TOTALS = {
+    "n_transactions": "sum(n_transactions)",
+    "income": money_sum("income"),
+    "spending": money_sum("spending"),
+    "n_late": "sum(n_late)",
+    "late_income": money_sum("late_income"),
+    "late_spending": money_sum("late_spending"),
+}
 
-def monthly_activity(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Rows, income and spending per customer and month, and the part of each that was posted in a later month.
 
-    Income keeps its sign, so reversals cancel; every other row is spending by its absolute amount. Rows of unknown
-    accounts are left out. Transactions are summed per account before the join, so a busy account costs nothing.
+def activity_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per customer: `n_rows`, the `n_months` that have any, and `income` and `spending`, each null without rows.
+
+    The months travel as bits, 64 to a word, so counting them exactly takes about one row per account.
     """
-    is_income = F.col("category") == INCOME_CATEGORY
-    is_late = utc_date("posted_at") > F.last_day("transaction_date")
-    income, spending = F.when(is_income, F.col("amount")), F.when(~is_income, F.abs("amount"))
-    counts = {"n_transactions": F.count("*"), "n_income": F.count_if(is_income), "n_late": F.count_if(is_late)}
-    amounts = {
-        "income": F.sum(income),
-        "spending": F.sum(spending),
-        "late_income": F.sum(F.when(is_late, income)),
-        "late_spending": F.sum(F.when(is_late, spending)),
-    }
+    month = month_number("transaction_date")
+    sums = {name: f"sum({name})" for name in ("n_rows", "income", "spending")}
+    per_account = named(
+        n_rows="count(*)",
+        income=f"sum({_INCOME})",
+        spending=f"sum({_SPENDING})",
+        months=f"bit_or(shiftleft(1L, {month} & 63))",
+    )
+    return (
+        transactions.groupBy("account_id", *named(word=f"shiftright({month}, 6)"))
+        .agg(*per_account)
+        .join(accounts.select("account_id", "customer_id"), "account_id")
+        .groupBy("customer_id", "word")
+        .agg(*named(**sums, months="bit_or(months)"))
+        .groupBy("customer_id")
+        .agg(*named(**sums, n_months="sum(bit_count(months))"))
+    )
+
+
+def monthly_activity(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows, income and spending per customer and month, and the part of each that was posted in a later month."""
+    per_account = named(
+        n_transactions="count(*)",
+        income=f"sum({_INCOME})",
+        spending=f"sum({_SPENDING})",
+        n_late=f"count_if({_IS_LATE})",
+        late_income=f"sum({_INCOME}) filter (where {_IS_LATE})",
+        late_spending=f"sum({_SPENDING}) filter (where {_IS_LATE})",
+    )
     return (
-        transactions.groupBy("account_id", month_start("transaction_date"))
-        .agg(*(total.alias(name) for name, total in (counts | amounts).items()))
+        transactions.groupBy("account_id", *named(month_start=month_start("transaction_date")))
+        .agg(*per_account)
         .join(accounts.select("account_id", "customer_id"), "account_id")
         .groupBy(MONTH_KEY)
-        .agg(*(F.sum(name).alias(name) for name in counts), *(money_sum(name).alias(name) for name in amounts))
+        .agg(*named(**_MONTH_TOTALS))
     )
 
 
 def restated_months(parts: DataFrame) -> DataFrame:
     """Add up what several loads brought for the same months; `last_load` is the latest load that touched each."""
-    return parts.groupBy(MONTH_KEY).agg(
-        F.sum("n_transactions").alias("n_transactions"),
-        money_sum("income").alias("income"),
-        money_sum("spending").alias("spending"),
-        F.sum("n_late").alias("n_late"),
-        money_sum("late_income").alias("late_income"),
-        money_sum("late_spending").alias("late_spending"),
-        F.max("last_load").alias("last_load"),
-    )
+    return parts.groupBy(MONTH_KEY).agg(*named(**_MONTH_TOTALS, last_load="max(last_load)"))

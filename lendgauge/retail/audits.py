@@ -1,16 +1,16 @@
 """Audits for the ways in which retail data goes wrong without any job failing, and a view that is safe to share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import cents, money_sum, ratio
+from lendgauge.functions.arithmetic import cents, if_positive, money_sum, ratio
+from lendgauge.functions.columns import computed, named, one_row_each, record
 from lendgauge.functions.literals import nested_literal
 from lendgauge.functions.text import letters_and_digits, masked, normalized
 from lendgauge.operators.components import linked_components
 from lendgauge.operators.constraints import audit, never, one_of, refers_to, unique
-from lendgauge.operators.joins import salted_join
-from lendgauge.operators.shaping import one_row_each, record
-from lendgauge.retail.activity import INCOME_CATEGORY, monthly_activity
+from lendgauge.operators.skew import salted_join
+from lendgauge.retail.activity import IS_INCOME, activity_totals
 from lendgauge.retail.customers import declared_income
 from lendgauge.retail.scorecard import MAX_SCORE, MIN_SCORE
 from lendgauge.retail.tables import ACCOUNTS, APPLICATIONS, CUSTOMERS, PAYMENTS, PRODUCTS, TRANSACTIONS, RetailTables
@@ -22,39 +22,38 @@ SNAPSHOT_INTERVAL_DAYS = 7
 MAX_COMMON_LABELS = 100
 MAX_SPELLING_DISTANCE = 2
 
+_HAS_INVALID_SCORE = f"exists(prior_scores.score_value, x -> x is null or x < {MIN_SCORE} or x > {MAX_SCORE})"
+CONSTRAINTS = (
+    refers_to(ACCOUNTS, "customer_id", CUSTOMERS),
+    refers_to(TRANSACTIONS, "account_id", ACCOUNTS),
+    refers_to(APPLICATIONS, "customer_id", CUSTOMERS),
+    refers_to(APPLICATIONS, "product_id", PRODUCTS),
+    refers_to(PAYMENTS, "application_id", APPLICATIONS),
+    unique(CUSTOMERS, "national_id"),
+    unique(PAYMENTS, "due_date", within=["application_id"]),
+    one_of(ACCOUNTS, "account_type", ["savings", "current"]),
+    one_of(ACCOUNTS, "status", ["active", "dormant", "closed"]),
+    one_of(APPLICATIONS, "status", ["approved", "rejected", "pending"]),
+    one_of(PAYMENTS, "status", ["on_time", "late", "missed"]),
+    never("domain", CUSTOMERS, "incomes", "exists(incomes.monthly_income, x -> x is null or x < 0)"),
+    never("domain", CUSTOMERS, "prior_scores", _HAS_INVALID_SCORE),
+    never("lifecycle", TRANSACTIONS, "transaction_date", "transaction_date < open_date"),
+    never("lifecycle", APPLICATIONS, "disbursement_date", "disbursement_date is not null and status != 'approved'"),
+)
+
 
 def check_constraints(tables: RetailTables) -> DataFrame:
     """Count broken links, repeated keys, values outside their domain and impossible life cycles."""
     opened = tables[ACCOUNTS].select("account_id", "open_date")
     transactions = tables[TRANSACTIONS].select("transaction_id", "account_id", "transaction_date")
-    bad_income = F.expr("exists(incomes.monthly_income, x -> x is null or x < 0)")
-    bad_score = F.expr(f"exists(prior_scores.score_value, x -> x is null or x < {MIN_SCORE} or x > {MAX_SCORE})")
-    paid_unapproved = F.expr("disbursement_date is not null and status != 'approved'")
-    rules = [
-        refers_to(ACCOUNTS, "customer_id", CUSTOMERS),
-        refers_to(TRANSACTIONS, "account_id", ACCOUNTS),
-        refers_to(APPLICATIONS, "customer_id", CUSTOMERS),
-        refers_to(APPLICATIONS, "product_id", PRODUCTS),
-        refers_to(PAYMENTS, "application_id", APPLICATIONS),
-        unique(CUSTOMERS, "national_id"),
-        unique(PAYMENTS, "due_date", within=["application_id"]),
-        one_of(ACCOUNTS, "account_type", ["savings", "current"]),
-        one_of(ACCOUNTS, "status", ["active", "dormant", "closed"]),
-        one_of(APPLICATIONS, "status", ["approved", "rejected", "pending"]),
-        one_of(PAYMENTS, "status", ["on_time", "late", "missed"]),
-        never("domain", CUSTOMERS, "incomes", bad_income),
-        never("domain", CUSTOMERS, "prior_scores", bad_score),
-        never("lifecycle", TRANSACTIONS, "transaction_date", F.expr("transaction_date < open_date")),
-        never("lifecycle", APPLICATIONS, "disbursement_date", paid_unapproved),
-    ]
     dated = salted_join(transactions, opened, ["account_id"], "transaction_id", "left")
-    return audit({**tables, TRANSACTIONS: dated}, rules)
+    return audit({**tables, TRANSACTIONS: dated}, CONSTRAINTS)
 
 
 def masked_customers(customers: DataFrame) -> DataFrame:
     """Customers with a masked national id and without names, birth dates, incomes or scores."""
-    national_id = masked("national_id", VISIBLE_ID_CHARACTERS).alias("national_id_masked")
-    return customers.select("customer_id", national_id, "customer_since_date")
+    national_id = f"{masked('national_id', VISIBLE_ID_CHARACTERS)} as national_id_masked"
+    return customers.selectExpr("customer_id", national_id, "customer_since_date")
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -63,12 +62,12 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     Records are linked by the same national id, however it is formatted, or by the same name and birth date.
     Links are followed through chains of any length.
     """
-    identities = [
-        record(text=letters_and_digits("national_id"), born=F.lit(None).cast("date")),
-        record(text=normalized("full_name"), born=F.col("date_of_birth")),
-    ]
-    links = customers.select("customer_id", one_row_each(identities)).where("text != ''")
-    people = linked_components(links.selectExpr("customer_id as node", "concat_ws(' ', string(born), text) as link"))
+    identities = one_row_each(
+        record(kind="'id'", text=letters_and_digits("national_id")),
+        record(kind="string(date_of_birth)", text=normalized("full_name")),
+    )
+    links = customers.selectExpr("customer_id", identities).where("text != ''")
+    people = linked_components(links.selectExpr("customer_id as node", "concat(kind, ' ', text) as link"))
     return customers.join(people.withColumnRenamed("node", "customer_id"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(component, customer_id) as person_id", "coalesce(size, 1) as n_records"
     )
@@ -76,51 +75,38 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
 
 def category_spellings(transactions: DataFrame) -> DataFrame:
     """Every spelling of a category with its rows and amount, and the common label that it most likely means."""
-    spellings = materialize(
-        transactions.groupBy("category")
-        .agg(F.count("*").alias("n_rows"), money_sum("amount").alias("amount_total"))
-        .withColumn("normalized", normalized("category")),
-        "spellings",
-    )
-    labels = spellings.where("normalized != ''").groupBy(F.col("normalized").alias("text")).agg(F.sum("n_rows").alias("n"))
-    common = labels.where(F.col("n") * MAX_COMMON_LABELS >= spellings.agg(F.sum("n_rows")).scalar()).collect()
+    figures = named(n_rows="count(*)", amount_total=money_sum("amount"), normalized=normalized("category"))
+    spellings = materialize(transactions.groupBy("category").agg(*figures), "spellings")
+    labels = spellings.where("normalized != ''").groupBy(*named(text="normalized")).agg(*named(n="sum(n_rows)"))
+    is_common = F.col("n") * MAX_COMMON_LABELS >= spellings.agg(F.sum("n_rows")).scalar()
+    common = [label.asDict() for label in labels.where(is_common).collect()]
 
-    def closeness(label: Column) -> Column:
-        distance = F.levenshtein("normalized", label.text, MAX_SPELLING_DISTANCE)
-        return F.struct(distance.alias("distance"), -label.n, label.text.alias("suggested"))
-
-    measured = F.transform(nested_literal([row.asDict() for row in common], "array<struct<text: string, n: long>>"), closeness)
-    closest = F.array_min(F.filter(measured, lambda label: label.distance >= 0))
-    return spellings.withColumn("closest", closest).select(*spellings.columns, "closest.suggested", "closest.distance")
+    distance = f"levenshtein(normalized, label.text, {MAX_SPELLING_DISTANCE})"
+    closeness = record(distance=distance, rarity="-label.n", suggested="label.text")
+    measured = f"transform({nested_literal(common, 'array<struct<text: string, n: bigint>>')}, label -> {closeness})"
+    closest = computed(closest=f"array_min(filter({measured}, label -> label.distance >= 0))")
+    return spellings.withColumns(closest).select(*spellings.columns, "closest.suggested", "closest.distance")
 
 
 def snapshot_gaps(accounts: DataFrame, interval_days: int = SNAPSHOT_INTERVAL_DAYS) -> DataFrame:
     """Each stretch between two neighbouring balance snapshots in which at least one run was missed."""
+    neighbours = record(gap_after="day", gap_before="get(days, i + 1)")
     return (
         accounts.selectExpr("account_id", "sort_array(snapshots.snapshot_date) as days")
-        .selectExpr("account_id", "inline(transform(days, (day, i) -> struct(day, get(days, i + 1)))) as (gap_after, gap_before)")
-        .withColumn("gap_days", F.datediff("gap_before", "gap_after"))
-        .where(F.col("gap_days") > interval_days)
-        .withColumn("n_missed", F.expr(f"int((gap_days - 1) div {interval_days})"))
+        .selectExpr("account_id", f"inline(transform(days, (day, i) -> {neighbours}))")
+        .withColumns(computed(gap_days="datediff(gap_before, gap_after)"))
+        .where(f"gap_days > {interval_days}")
+        .withColumns(computed(n_missed=f"int((gap_days - 1) div {interval_days})"))
     )
 
 
 def declared_income_check(tables: RetailTables) -> DataFrame:
     """Each declared income beside the income that reached the customer's accounts in an average month with any."""
-    paid_in = (
-        monthly_activity(tables[TRANSACTIONS].where(F.col("category") == INCOME_CATEGORY), tables[ACCOUNTS])
-        .groupBy("customer_id")
-        .agg(F.count("*").cast("int").alias("months"), cents(F.sum("income")).alias("received"))
-    )
-    declared, received, months = F.col("total_monthly_income"), F.col("received"), F.col("months")
-    return (
-        declared_income(tables[CUSTOMERS])
-        .join(paid_in, "customer_id", "left")
-        .select(
-            "customer_id",
-            declared.alias("declared_income"),
-            F.zeroifnull(months).alias("income_months"),
-            ratio(received, months * 100).alias("observed_income"),
-            F.when(received > 0, ratio(cents(declared) * months, received)).alias("declared_to_observed"),
-        )
+    paid_in = activity_totals(tables[TRANSACTIONS].where(IS_INCOME), tables[ACCOUNTS])
+    comparison = named(
+        declared_income="total_monthly_income",
+        income_months="int(coalesce(n_months, 0))",
+        observed_income=ratio(cents("income"), "n_months * 100"),
+        declared_to_observed=ratio(f"{cents('total_monthly_income')} * n_months", cents(if_positive("income"))),
     )
+    return declared_income(tables[CUSTOMERS]).join(paid_in, "customer_id", "left").select("customer_id", *comparison)

@@ -1,9 +1,9 @@
 """Labelled credit applications, delivered as headerless lines of fields separated by white space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendgauge.functions.arithmetic import first_reached
+from lendgauge.functions.columns import computed
 from lendgauge.operators.segments import bad_rates_by
 from lendgauge.operators.shaping import evaluated_once
 from lendgauge.retail.measures import PRIME_AGE
@@ -14,6 +14,7 @@ CODE_FIELDS = {"checking_balance": 0, "employment": 6, "installment_burden": 7}
 CLASS_FIELD = 20
 
 APPLICATION_COLUMNS = ["line_id", *NUMBER_FIELDS, "is_bad"]
+_NUMBER = r"r'\A[0-9]{1,9}\z'"
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -24,24 +25,21 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def screened(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields. A rejected one is flagged `quarantined` and keeps its text and the reason."""
     checks = [
-        ("fields is null or size(fields) = 0", "the line is empty"),
-        (f"size(fields) <= {CLASS_FIELD}", "the line has too few fields"),
+        ("coalesce(n_fields, 0) = 0", "the line is empty"),
+        (f"n_fields <= {CLASS_FIELD}", "the line has too few fields"),
         *((f"{name} is null", f"{name} is not a number of up to nine digits") for name in NUMBER_FIELDS),
         ("is_bad is null", "the class is neither 1 nor 2"),
     ]
-    split = lines.withColumn("fields", F.regexp_extract_all("raw_line", F.lit(r"\S+"), 0))
-    numbers = {
-        name: F.regexp_substr(F.get("fields", position), F.lit(r"\A[0-9]{1,9}\z")).cast("int")
-        for name, position in NUMBER_FIELDS.items()
-    }
-    codes = {name: F.get("fields", position) for name, position in CODE_FIELDS.items()}
-    is_bad = F.expr(f"case get(fields, {CLASS_FIELD}) when '1' then false when '2' then true end")
-    reason = F.expr("case " + " ".join(f"when {test} then '{text}'" for test, text in checks) + " end")
+    reason = "case " + " ".join(f"when {test} then '{text}'" for test, text in checks) + " end"
+    numbers = {name: f"int(regexp_substr(get(fields, {at}), {_NUMBER}))" for name, at in NUMBER_FIELDS.items()}
+    codes = {name: f"get(fields, {at})" for name, at in CODE_FIELDS.items()}
+    is_bad = f"case get(fields, {CLASS_FIELD}) when '1' then false when '2' then true end"
+    split = lines.withColumns(computed(fields=r"regexp_extract_all(raw_line, r'\S+', 0)"))
     return (
-        evaluated_once(split.withColumns({**numbers, **codes, "is_bad": is_bad}), ["fields", *numbers, "is_bad"])
-        .withColumn("reject_reason", reason)
-        .withColumns({"quarantined": F.isnotnull("reject_reason"), "raw_line": F.expr("nvl2(reject_reason, raw_line, null)")})
-        .drop("fields")
+        evaluated_once(split, lines.columns, **numbers, **codes, is_bad=is_bad, n_fields="array_size(fields)")
+        .withColumns(computed(reject_reason=reason))
+        .withColumns(computed(quarantined="reject_reason is not null", raw_line="nvl2(reject_reason, raw_line, null)"))
+        .drop("n_fields")
     )
 
 
@@ -52,10 +50,9 @@ def accepted(lines: DataFrame) -> DataFrame:
 
 def default_rates(applications: DataFrame) -> DataFrame:
     """How the default rate moves with checking balance, employment, burden, distance from the prime age, and amount."""
-    age_gap = F.abs(F.col("age") - PRIME_AGE)
     factors = {
-        **{name: F.col(name) for name in CODE_FIELDS},
-        "age_distance": first_reached(age_gap, [(16, "16+"), (11, "11-15"), (6, "6-10")], "0-5"),
-        "amount": first_reached(F.col("amount"), [(6000, "6000+"), (3000, "3000-5999"), (1500, "1500-2999")], "<1500"),
+        **{name: name for name in CODE_FIELDS},
+        "age_distance": first_reached(f"abs(age - {PRIME_AGE})", [(16, "16+"), (11, "11-15"), (6, "6-10")], "0-5"),
+        "amount": first_reached("amount", [(6000, "6000+"), (3000, "3000-5999"), (1500, "1500-2999")], "<1500"),
     }
     return bad_rates_by(applications, factors, "factor", "segment")

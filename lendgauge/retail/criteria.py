@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.functions.arithmetic import first_reached
-from lendgauge.functions.literals import nested_literal
+from lendgauge.functions.columns import computed
+from lendgauge.functions.literals import literal
 from lendgauge.operators.ranking import tile_columns
 from lendgauge.retail import measures
 from lendgauge.retail.tables import RetailTables
@@ -18,31 +19,45 @@ RISING = (10, 40, 70, 100)
 FALLING = (100, 70, 40, 10)
 NEUTRAL_POINTS = 55
 
-QUARTILE_RULES = {
-    "points_income_level": ("total_monthly_income", RISING),
-    "points_debt_to_income": ("amount_to_income_ratio", FALLING),
-    "points_tx_volume": ("volume_gap", FALLING),
-    "points_spend_ratio": ("spend_to_income_ratio", FALLING),
-    "points_balance_trend": ("balance_slope", RISING),
-    "points_tenure": ("tenure_days", RISING),
-    "points_age": ("age_gap", FALLING),
-    "points_amount_range": ("pct_of_range", FALLING),
-}
-
-# The measure, its steps as (at least this, points) from the top, and the points below the last step.
-FIXED_RULES = {
-    "points_on_time": ("pct_on_time", ((95, 100), (85, 70), (70, 40)), 10),
-    "points_delinquency": ("worst_severity", ((3, 0), (2, 30), (1, 60)), 100),
-    "points_diversification": ("income_type_count", ((2, 100),), 60),
-    "points_status": ("sign(n_active) + int(n_active = n_accounts)", ((2, 100), (1, 40)), 0),
-}
 
-CRITERION_POINTS = {
-    "payment_behavior": ("points_on_time", "points_delinquency"),
-    "income_capacity": ("points_income_level", "points_diversification", "points_debt_to_income"),
-    "transaction_behavior": ("points_tx_volume", "points_spend_ratio", "points_balance_trend"),
-    "account_relationship": ("points_tenure", "points_status"),
-    "demographics": ("points_age", "points_amount_range"),
+class ByQuartile(NamedTuple):
+    """Points for where a measure ranks among all customers."""
+
+    measure: str
+    awards: tuple[int, ...]
+
+
+class BySteps(NamedTuple):
+    """Points for the first `(at least this, points)` step that an expression reaches."""
+
+    measure: str
+    steps: tuple[tuple[int, int], ...]
+    otherwise: int
+
+
+CRITERIA: dict[str, dict[str, ByQuartile | BySteps]] = {
+    "payment_behavior": {
+        "points_on_time": BySteps("on_time_share", ((95, 100), (85, 70), (70, 40)), 10),
+        "points_delinquency": BySteps("worst_severity", ((3, 0), (2, 30), (1, 60)), 100),
+    },
+    "income_capacity": {
+        "points_income_level": ByQuartile("total_monthly_income", RISING),
+        "points_diversification": BySteps("income_type_count", ((2, 100),), 60),
+        "points_debt_to_income": ByQuartile("amount_to_income_ratio", FALLING),
+    },
+    "transaction_behavior": {
+        "points_tx_volume": ByQuartile("volume_gap", FALLING),
+        "points_spend_ratio": ByQuartile("spend_to_income_ratio", FALLING),
+        "points_balance_trend": ByQuartile("balance_slope", RISING),
+    },
+    "account_relationship": {
+        "points_tenure": ByQuartile("tenure_days", RISING),
+        "points_status": BySteps("sign(n_active) + int(n_active = n_accounts)", ((2, 100), (1, 40)), 0),
+    },
+    "demographics": {
+        "points_age": ByQuartile("age_gap", FALLING),
+        "points_amount_range": ByQuartile("pct_of_range", FALLING),
+    },
 }
 
 
@@ -52,26 +67,23 @@ def with_points(measured: DataFrame, criteria: Sequence[str]) -> DataFrame:
     Quartiles are exact and equal in size, so equal values are parted by `customer_id`. However many measures
     need ranking, they share one sort.
     """
-    names = [name for criterion in criteria for name in CRITERION_POINTS[criterion]]
-    points: dict[str, Column] = {
-        name: first_reached(F.expr(measure), steps, otherwise)
-        for name, (measure, steps, otherwise) in FIXED_RULES.items()
-        if name in names
-    }
-    ranked = {name: rule for name, rule in QUARTILE_RULES.items() if name in names}
+    rules = {name: rule for criterion in criteria for name, rule in CRITERIA[criterion].items()}
+    points = {name: first_reached(*rule) for name, rule in rules.items() if isinstance(rule, BySteps)}
+    ranked = {name: rule for name, rule in rules.items() if isinstance(rule, ByQuartile)}
     if ranked:
         measured = materialize(measured, "customer-measures")
         if "points_tx_volume" in ranked:
             measured = measures.with_volume_gap(measured)
-        quartiles = tile_columns(measured, [measure for measure, _ in ranked.values()], "customer_id", len(RISING))
-        for name, (measure, awards) in ranked.items():
-            points[name] = F.coalesce(nested_literal(awards, "array<int>")[quartiles[measure]], F.lit(NEUTRAL_POINTS))
-    return measured.withColumns(points)
+        quartiles = tile_columns(measured, [rule.measure for rule in ranked.values()], "customer_id", len(RISING))
+        for name, rule in ranked.items():
+            points[name] = f"coalesce(get({literal(rule.awards)}, {quartiles[rule.measure]}), {NEUTRAL_POINTS})"
+    return measured.withColumns(computed(**points))
 
 
 def payment_behavior(tables: RetailTables, as_of: date) -> DataFrame:
-    """Points for the share of bills paid on time and for the worst delinquency."""
-    return with_points(measures.repayment(tables, as_of), ["payment_behavior"]).select(
+    """Points for the share of bills paid on time, going by the percentage as shown, and for the worst delinquency."""
+    measured = measures.repayment(tables, as_of).withColumns(computed(on_time_share="pct_on_time"))
+    return with_points(measured, ["payment_behavior"]).select(
         "customer_id", "pct_on_time", "points_on_time", "worst_severity", "points_delinquency"
     )
 
@@ -79,16 +91,26 @@ def payment_behavior(tables: RetailTables, as_of: date) -> DataFrame:
 def income_capacity(tables: RetailTables) -> DataFrame:
     """Points for a high income, several kinds of income, and a request that is small against it."""
     return with_points(measures.income(tables), ["income_capacity"]).select(
-        *("customer_id", "total_monthly_income", "income_type_count", "points_income_level"),
-        *("points_diversification", "amount_to_income_ratio", "points_debt_to_income"),
+        "customer_id",
+        "total_monthly_income",
+        "income_type_count",
+        "points_income_level",
+        "points_diversification",
+        "amount_to_income_ratio",
+        "points_debt_to_income",
     )
 
 
 def transaction_behavior(tables: RetailTables) -> DataFrame:
     """Points for a typical number of transactions, low spending against income, and a rising balance."""
     return with_points(measures.account_use(tables), ["transaction_behavior"]).select(
-        *("customer_id", "avg_monthly_tx_count", "points_tx_volume", "spend_to_income_ratio", "points_spend_ratio"),
-        *("balance_slope", "points_balance_trend"),
+        "customer_id",
+        "avg_monthly_tx_count",
+        "points_tx_volume",
+        "spend_to_income_ratio",
+        "points_spend_ratio",
+        "balance_slope",
+        "points_balance_trend",
     )
 
 

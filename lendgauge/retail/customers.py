@@ -1,9 +1,12 @@
 """The latest facts about each customer. Their short histories ride on the customer's row and need no shuffle."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lendgauge.functions.arithmetic import MONEY_TOTAL
+from lendgauge.functions.arithmetic import list_total
+from lendgauge.functions.columns import named
+
+_INCOME_FIELDS = ("income_id", "income_type", "monthly_income", "effective_date")
+_SCORE_FIELDS = ("score_id", "score_value", "risk_grade", "score_date")
 
 
 def declared_income(customers: DataFrame) -> DataFrame:
@@ -11,49 +14,36 @@ def declared_income(customers: DataFrame) -> DataFrame:
 
     Customers without a complete entry have no row.
     """
-    history = """
-        sort_array(filter(
-            transform(incomes, (e, i) -> struct(e.income_type, e.effective_date, e.income_id, i, e.monthly_income)),
-            e -> e.income_type is not null and e.effective_date is not null
-                and e.income_id is not null and e.monthly_income is not null))"""
-    latest = "filter(history, (e, i) -> e.income_type is distinct from get(history, i + 1).income_type)"
+    is_complete = f"e -> {_has_all(_INCOME_FIELDS)}"
+    sortable = "(e, i) -> struct(e.income_type, e.effective_date, e.income_id, i, e.monthly_income)"
+    is_latest = "(e, i) -> e.income_type is distinct from get(history, i + 1).income_type"
+    totals = named(total_monthly_income=list_total("amounts"), income_type_count="size(amounts)")
     return (
-        customers.selectExpr("customer_id", f"{history} as history")
-        .selectExpr("customer_id", f"{latest}.monthly_income as amounts")
-        .select("customer_id", list_total(F.col("amounts")).alias("total_monthly_income"), F.size("amounts"))
-        .toDF("customer_id", "total_monthly_income", "income_type_count")
-        .where("income_type_count > 0")
+        customers.where(f"exists(incomes, {is_complete})")
+        .selectExpr("customer_id", f"sort_array(transform(filter(incomes, {is_complete}), {sortable})) as history")
+        .selectExpr("customer_id", f"filter(history, {is_latest}).monthly_income as amounts")
+        .select("customer_id", *totals)
     )
 
 
-def latest_prior_score(until: Column | None = None) -> Column:
+def latest_prior_score(until: str | None = None) -> str:
     """The latest complete entry of `prior_scores`, optionally dated no later than `until`; null if there is none.
 
     Ties go to the higher `score_id`, then to the later entry.
     """
-
-    def ranked(entry: Column, position: Column) -> Column:
-        return F.struct(entry.score_date, entry.score_id, position, entry.alias("entry"))
-
-    def usable(entry: Column) -> Column:
-        complete = entry.score_id.isNotNull() & entry.score_value.isNotNull() & entry.risk_grade.isNotNull()
-        return complete & (entry.score_date.isNotNull() if until is None else entry.score_date <= until)
-
-    return F.array_max(F.transform(F.filter("prior_scores", usable), ranked))["entry"]
+    usable = _has_all(_SCORE_FIELDS) + (f" and e.score_date <= {until}" if until else "")
+    sortable = "(e, i) -> struct(e.score_date, e.score_id, i, e as entry)"
+    return f"array_max(transform(filter(prior_scores, e -> {usable}), {sortable})).entry"
 
 
 def latest_applications(applications: DataFrame) -> DataFrame:
     """The `product_id` and `requested_amount` of each customer's latest application, whatever became of it."""
-    latest = F.max(F.struct("application_date", "application_id", "product_id", "requested_amount"))
     return (
         applications.groupBy("customer_id")
-        .agg(latest.alias("latest"))
+        .agg(*named(latest="max(struct(application_date, application_id, product_id, requested_amount))"))
         .select("customer_id", "latest.product_id", "latest.requested_amount")
     )
 
 
-def list_total(amounts: Column) -> Column:
-    """The sum of a list of amounts, in which null entries and a null list count as 0."""
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    total = F.aggregate(F.array_compact(amounts), zero, lambda so_far, amount: (so_far + amount).cast(MONEY_TOTAL))
-    return F.coalesce(total, zero)
+def _has_all(fields: tuple[str, ...]) -> str:
+    return " and ".join(f"e.{field} is not null" for field in fields)

@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from lendgauge.functions.arithmetic import MONEY, count_below, money_sum
-from lendgauge.functions.literals import nested_literal
-from lendgauge.operators.joins import fits_broadcast, salted_join
+from lendgauge.functions.arithmetic import MONEY, count_below, first_reached, list_total, money_sum
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import is_in, nested_literal
 from lendgauge.operators.ranking import with_positions, with_running_totals
 from lendgauge.operators.shaping import evaluated_once, stack
-from lendgauge.retail.customers import latest_prior_score, list_total
+from lendgauge.operators.sizing import fits_one_task
+from lendgauge.operators.skew import salted_join
+from lendgauge.retail.customers import latest_prior_score
 from lendgauge.retail.servicing import paid_out_loans, payment_totals, with_status
 from lendgauge.retail.tables import APPLICATIONS, PAYMENTS, PRODUCTS, RetailTables
 
@@ -21,40 +22,32 @@ APPROVAL_SCORE = 600
 
 def offer_scan(scores: DataFrame, products: DataFrame, applications: DataFrame) -> DataFrame:
     """Offer each customer with a good grade every product that they have never applied for."""
-    qualified = scores.where(F.col("risk_grade").isin(*OFFER_GRADES))
+    qualified = scores.where(is_in("risk_grade", OFFER_GRADES)).selectExpr(
+        "customer_id", "score_value", "risk_grade", "calculated_date as offer_date"
+    )
     applied = applications.select("customer_id", "product_id").distinct()
     return (
-        _for_each_product(qualified.select("customer_id", "score_value", "risk_grade", "calculated_date"), products)
+        _for_each_product(qualified, products)
         .join(applied, ["customer_id", "product_id"], "left_anti")
-        .selectExpr(
-            *("customer_id", "product_id", "score_value", "risk_grade"),
-            *("calculated_date as offer_date", "'pending' as offer_status"),
-        )
+        .selectExpr("customer_id", "product_id", "score_value", "risk_grade", "offer_date", "'pending' as offer_status")
     )
 
 
-def _for_each_product(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """A catalogue of ordinary size travels with the tasks as one list; a larger one is joined by number."""
-    if fits_broadcast(products):
-        return customers.withColumn("product_id", F.explode(products.agg(F.collect_list("product_id")).scalar()))
-    numbered = with_positions(products.select("product_id"), ["product_id"]).select("position", "product_id")
-    slots = customers.withColumn("position", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(numbered.count()))))
-    return salted_join(slots, numbered, ["position"], "customer_id").drop("position")
-
-
-def application_decisions(applications: DataFrame, customers: DataFrame, approval_score: int = APPROVAL_SCORE) -> DataFrame:
+def application_decisions(
+    applications: DataFrame, customers: DataFrame, approval_score: int = APPROVAL_SCORE
+) -> DataFrame:
     """What the policy says given the score known on each application's date, and where the bank did the opposite."""
     requests = applications.select("application_id", "customer_id", "application_date", "status")
-    decision = F.when(F.col("prior.score_value") >= approval_score, "approved").when(F.isnotnull("prior"), "rejected")
+    histories = customers.select("customer_id", "prior_scores")
+    verdict = first_reached("prior.score_value", [(approval_score, "approved")], "rejected")
+    outcome = named(
+        policy_decision=f"coalesce({verdict}, 'pending')",
+        is_override=f"coalesce(status in ('approved', 'rejected') and status != {verdict}, false)",
+    )
     return (
-        salted_join(requests, customers.select("customer_id", "prior_scores"), ["customer_id"], "application_id", "left")
-        .withColumn("prior", latest_prior_score(until=F.col("application_date")))
-        .withColumn("policy_decision", decision.otherwise("pending"))
-        .selectExpr(
-            *("application_id", "customer_id", "prior.score_date", "prior.score_value", "policy_decision"),
-            "policy_decision != 'pending' and status in ('approved', 'rejected') and status != policy_decision"
-            " as is_override",
-        )
+        salted_join(requests, histories, ["customer_id"], "application_id", "left")
+        .withColumns(computed(prior=latest_prior_score(until="application_date")))
+        .select("application_id", "customer_id", "prior.score_date", "prior.score_value", *outcome)
     )
 
 
@@ -62,55 +55,53 @@ def exposure_by_grade(scores: DataFrame, tables: RetailTables, as_of: date) -> D
     """Per grade and product: what is outstanding, how much of it is overdue, and how much no collateral covers."""
     totals = payment_totals(tables[PAYMENTS], as_of)
     loans = with_status(paid_out_loans(tables[APPLICATIONS]), totals, tables[PRODUCTS], as_of)
-    balance = F.col("outstanding_balance")
     exposures = {
-        "outstanding": balance,
-        "overdue_outstanding": F.when(F.col("servicing_status").isin("delinquent", "written_off"), balance),
-        "unsecured": F.greatest(balance - list_total(F.col("collateral.estimated_value")), F.lit(0)),
+        "outstanding": "outstanding_balance",
+        "overdue_outstanding": "if(servicing_status in ('delinquent', 'written_off'), outstanding_balance, 0)",
+        "unsecured": f"greatest(outstanding_balance - {list_total('collateral.estimated_value')}, 0)",
     }
-    holdings = loans.groupBy("customer_id", "product_id").agg(
-        F.count("*").alias("n_loans"), *(money_sum(amount).alias(name) for name, amount in exposures.items())
-    )
     return (
-        holdings.join(scores.select("customer_id", "risk_grade"), "customer_id", "left")
+        loans.groupBy("customer_id", "product_id")
+        .agg(*named(n_loans="count(*)", **{name: money_sum(amount) for name, amount in exposures.items()}))
+        .join(scores.select("customer_id", "risk_grade"), "customer_id", "left")
         .groupBy("risk_grade", "product_id")
-        .agg(
-            F.sum("n_loans").alias("n_loans"),
-            F.count("*").alias("n_customers"),
-            *(money_sum(name).alias(name) for name in exposures),
-        )
+        .agg(*named(n_loans="sum(n_loans)", n_customers="count(*)", **{name: money_sum(name) for name in exposures}))
     )
 
 
 def match_product(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Give each request the product with the nearest term, the lowest id on a tie, and fit the amount to its range."""
-    first_per_tenor = F.min(F.struct("product_id", "tenor_months", "min_amount", "max_amount")).alias("product")
-    tenors = products.groupBy(F.col("tenor_months").alias("duration_months")).agg(first_per_tenor)
-    with_neighbours = _neighbours_by_search if fits_broadcast(products) else _neighbours_by_ranking
-
-    def by_gap(product: Column) -> Column:
-        gap = F.abs(product.tenor_months.cast("long") - F.col("duration_months"))
-        return F.struct(gap.alias("gap"), product.alias("product"))
-
-    nearest = F.array_min(F.transform(F.array_compact("neighbours"), by_gap))
-    matched = with_neighbours(requests, tenors).select("line_id", "amount", nearest.alias("nearest"))
+    first_product = named(product="min(struct(product_id, tenor_months, min_amount, max_amount))")
+    tenors = products.groupBy(*named(duration_months="tenor_months")).agg(*first_product)
+    with_neighbours = _neighbours_by_search if fits_one_task(products) else _neighbours_by_ranking
+    by_gap = "product -> struct(abs(bigint(product.tenor_months) - duration_months) as gap, product)"
+    nearest = f"array_min(transform(array_compact(neighbours), {by_gap}))"
     return (
-        evaluated_once(matched, ["nearest"])
-        .dropna(subset="nearest")
+        evaluated_once(with_neighbours(requests, tenors), ["line_id", "amount"], nearest=nearest)
+        .where("nearest is not null")
         .selectExpr("line_id", "amount", "int(nearest.gap) as tenor_gap", "nearest.product.*")
-        .withColumn("matched_amount", F.least(F.greatest("amount", "min_amount"), "max_amount").cast(MONEY))
+        .withColumns(computed(matched_amount=f"cast(least(greatest(amount, min_amount), max_amount) as {MONEY})"))
         .selectExpr("line_id", "product_id", "tenor_gap", "matched_amount", "matched_amount != amount as clamped")
     )
 
 
+def _for_each_product(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """A catalogue of ordinary size travels with the tasks as one list; a larger one is joined by number."""
+    if fits_one_task(products):
+        return customers.withColumn("product_id", F.explode(products.agg(F.collect_list("product_id")).scalar()))
+    numbered = with_positions(products.select("product_id"), ["product_id"]).select("position", "product_id")
+    slots = customers.selectExpr("*", f"explode(sequence(1L, {numbered.count()})) as position")
+    return salted_join(slots, numbered, ["position"], "customer_id").drop("position")
+
+
 def _neighbours_by_search(requests: DataFrame, tenors: DataFrame) -> DataFrame:
     """Add the products just below and from each duration, by binary search in a catalogue of checked size."""
     rows = sorted(tenors.collect())
     terms = nested_literal([row.duration_months for row in rows], "array<int>")
-    catalogue = nested_literal([row.product.asDict() for row in rows], ArrayType(tenors.schema["product"].dataType))
-    n_shorter = F.col("n_shorter")
-    searched = requests.withColumn("n_shorter", count_below(F.col("duration_months"), terms, len(rows)))
-    return searched.withColumn("neighbours", F.array(F.get(catalogue, n_shorter - 1), F.get(catalogue, n_shorter)))
+    catalogue = nested_literal([row.product.asDict() for row in rows], f"array<{dict(tenors.dtypes)['product']}>")
+    neighbours = f"array(get({catalogue}, n_shorter - 1), get({catalogue}, n_shorter))"
+    searched = requests.withColumns(computed(n_shorter=count_below("duration_months", terms, len(rows))))
+    return searched.withColumns(computed(neighbours=neighbours))
 
 
 def _neighbours_by_ranking(requests: DataFrame, tenors: DataFrame) -> DataFrame:
@@ -118,14 +109,14 @@ def _neighbours_by_ranking(requests: DataFrame, tenors: DataFrame) -> DataFrame:
     terms = (
         stack([requests.select("duration_months"), tenors])
         .groupBy("duration_months")
-        .agg(F.count("product").alias("n"), F.max("product").alias("product"))
+        .agg(*named(n="count(product)", product="max(product)"))
     )
-    ranked = with_running_totals(terms, ["duration_months"], ["n"])
+    ranked = with_running_totals(terms, "duration_months", ["n"])
     offered = ranked.where("n = 1").selectExpr("n_before as tenor_no", "product")
     wanted = ranked.selectExpr("duration_months", "explode(array(n_before - 1, n_before)) as tenor_no")
     neighbours = (
         salted_join(wanted, offered, ["tenor_no"], "duration_months")
         .groupBy("duration_months")
-        .agg(F.array(F.min("product"), F.max("product")).alias("neighbours"))
+        .agg(*named(neighbours="array(min(product), max(product))"))
     )
     return salted_join(requests, neighbours, ["duration_months"], "line_id")

@@ -4,15 +4,17 @@ from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import BIG_INTEGER, cents, first_reached, ratio, rounded_ratio
+from lendgauge.functions.arithmetic import big, cents, first_reached, if_positive, ratio, rounded_ratio
+from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import SECONDS_PER_DAY, completed_years, elapsed_years
-from lendgauge.operators.joins import salted_join
+from lendgauge.functions.literals import literal
 from lendgauge.operators.ranking import middle_values
-from lendgauge.retail.activity import monthly_activity
+from lendgauge.operators.shaping import long_format
+from lendgauge.operators.skew import salted_join
+from lendgauge.retail.activity import activity_totals
 from lendgauge.retail.customers import declared_income, latest_applications
-from lendgauge.retail.servicing import DELINQUENCY_STEPS, days_past_due, first_missed_date, paid_out_loans
+from lendgauge.retail.servicing import DELINQUENCY_STEPS, FIRST_MISSED_DATE, days_past_due, paid_out_loans
 from lendgauge.retail.tables import ACCOUNTS, APPLICATIONS, CUSTOMERS, PAYMENTS, PRODUCTS, TRANSACTIONS, RetailTables
 
 # The age at which borrowers are taken to be safest.
@@ -20,50 +22,40 @@ PRIME_AGE = 42
 
 
 def repayment(tables: RetailTables, as_of: date) -> DataFrame:
-    """For borrowers who have been billed: bills, those paid on time, and the worst delinquency step, 0 to 4."""
-    bills = (
-        tables[PAYMENTS]
-        .groupBy("application_id")
-        .agg(F.count("*").alias("n_bills"), F.expr("count_if(status = 'on_time') as n_on_time"), first_missed_date())
-    )
+    """For borrowers who have been billed: the percentage paid on time, and the worst delinquency step, 0 to 4.
+
+    `pct_on_time` has two decimals and `on_time_share` is the same figure unrounded.
+    """
+    per_loan = named(n_bills="count(*)", n_on_time="count_if(status = 'on_time')", first_missed_date=FIRST_MISSED_DATE)
+    bills = tables[PAYMENTS].groupBy("application_id").agg(*per_loan)
     severities = [(days, severity) for severity, days in enumerate(DELINQUENCY_STEPS.values(), start=1)]
-    return (
-        paid_out_loans(tables[APPLICATIONS])
-        .join(bills, "application_id")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("n_bills").alias("n_bills"),
-            F.sum("n_on_time").alias("n_on_time"),
-            first_reached(F.max(days_past_due(as_of)), reversed(severities), 0).alias("worst_severity"),
-        )
-        .withColumn("pct_on_time", rounded_ratio(F.col("n_on_time") * 100, F.col("n_bills"), 2, "decimal(5,2)"))
+    per_customer = named(
+        on_time_share="100 * sum(n_on_time) / sum(n_bills)",
+        pct_on_time=rounded_ratio("100 * sum(n_on_time)", "sum(n_bills)", 2, "decimal(5,2)"),
+        worst_severity=first_reached(f"max({days_past_due(as_of)})", reversed(severities), 0),
     )
+    return paid_out_loans(tables[APPLICATIONS]).join(bills, "application_id").groupBy("customer_id").agg(*per_customer)
 
 
 def income(tables: RetailTables) -> DataFrame:
     """For customers who declared an income: that income, and their latest request as a multiple of it."""
-    positive_income = F.when(F.col("total_monthly_income") > 0, cents(F.col("total_monthly_income")))
+    multiple = ratio(cents("requested_amount"), cents(if_positive("total_monthly_income")))
     return (
         declared_income(tables[CUSTOMERS])
         .join(latest_applications(tables[APPLICATIONS]), "customer_id", "left")
-        .withColumn("amount_to_income_ratio", ratio(cents(F.col("requested_amount")), positive_income))
-        .drop("product_id", "requested_amount")
+        .select("customer_id", "total_monthly_income", "income_type_count", *named(amount_to_income_ratio=multiple))
     )
 
 
 def account_use(tables: RetailTables) -> DataFrame:
     """For customers with transactions: how many per active month, spending against income, and the balance trend."""
-    spends_and_earns = F.expr("sum(n_transactions) > sum(n_income) and sum(income) > 0")
-    spend_ratio = ratio(cents(F.sum("spending")), cents(F.sum("income")))
+    ratios = named(
+        avg_monthly_tx_count="n_rows / n_months",
+        spend_to_income_ratio=ratio(cents("spending"), cents(if_positive("income"))),
+    )
     return (
-        monthly_activity(tables[TRANSACTIONS], tables[ACCOUNTS])
-        .groupBy("customer_id")
-        .agg(
-            F.sum("n_transactions").alias("n_rows"),
-            F.count("*").alias("n_months"),
-            F.when(spends_and_earns, spend_ratio).alias("spend_to_income_ratio"),
-        )
-        .withColumn("avg_monthly_tx_count", F.expr("n_rows / n_months"))
+        activity_totals(tables[TRANSACTIONS], tables[ACCOUNTS])
+        .select("customer_id", "n_rows", "n_months", *ratios)
         .join(_balance_slopes(tables[ACCOUNTS]), "customer_id", "left")
     )
 
@@ -74,53 +66,51 @@ def with_volume_gap(measures: DataFrame) -> DataFrame:
     The median is kept as a fraction, so that equal distances on either side of it tie. This reads `measures`.
     """
     volumes = (
-        measures.dropna(subset="avg_monthly_tx_count")
-        .groupBy(F.col("avg_monthly_tx_count").alias("value"))
-        .agg(F.count("*").alias("n"), F.min("n_rows").alias("n_rows"), F.min("n_months").alias("n_months"))
+        long_format(measures, ["n_rows", "n_months"], ["avg_monthly_tx_count"], "measure")
+        .where("value is not null")
+        .groupBy("measure", "value")
+        .agg(*named(n="count(*)", n_rows="min(n_rows)", n_months="min(n_months)"))
     )
-    middle = [Fraction(row.n_rows, row.n_months) for row in middle_values(volumes).collect()]
+    middle = [Fraction(row.n_rows, row.n_months) for row in middle_values(volumes, by="measure").collect()]
     median = sum(middle) / len(middle) if middle else Fraction(0)
-    rows, months = F.col("n_rows").cast(BIG_INTEGER), F.col("n_months").cast(BIG_INTEGER)
-    gap = ratio(F.abs(rows * median.denominator - months * median.numerator), months * median.denominator)
-    return measures.withColumn("volume_gap", gap)
+    rows, months = big("n_rows"), big("n_months")
+    distance = f"abs({rows} * {median.denominator} - {months} * {median.numerator})"
+    return measures.withColumns(computed(volume_gap=ratio(distance, f"{months} * {median.denominator}")))
 
 
 def relationship(tables: RetailTables, as_of: date) -> DataFrame:
     """For customers with accounts: since when, how many, and how many are active."""
-    since = F.col("earliest_open_date")
-    return (
-        tables[ACCOUNTS]
-        .groupBy("customer_id")
-        .agg(
-            F.min("open_date").alias("earliest_open_date"),
-            F.count("*").alias("n_accounts"),
-            F.expr("count_if(status = 'active') as n_active"),
-        )
-        .withColumns({"tenure_days": F.datediff(F.lit(as_of), since), "tenure_years": elapsed_years(since, F.lit(as_of))})
+    per_customer = named(
+        earliest_open_date="min(open_date)",
+        n_accounts="count(*)",
+        n_active="count_if(status = 'active')",
+        tenure_days=f"datediff({literal(as_of)}, min(open_date))",
+        tenure_years=elapsed_years("min(open_date)", literal(as_of)),
     )
+    return tables[ACCOUNTS].groupBy("customer_id").agg(*per_customer)
 
 
 def demographics(tables: RetailTables, as_of: date) -> DataFrame:
     """For all customers: their age, and where their latest request lies in its product's range of amounts."""
     ranges = tables[PRODUCTS].where("max_amount > min_amount").select("product_id", "min_amount", "max_amount")
-    position = ratio(cents(F.expr("requested_amount - min_amount")), cents(F.expr("max_amount - min_amount")))
+    position = ratio(cents("requested_amount - min_amount"), cents("max_amount - min_amount"))
     requests = salted_join(latest_applications(tables[APPLICATIONS]), ranges, ["product_id"], "customer_id")
+    age = completed_years("date_of_birth", literal(as_of))
     return (
         tables[CUSTOMERS]
-        .select("customer_id", completed_years(F.col("date_of_birth"), F.lit(as_of)).alias("age"))
-        .withColumn("age_gap", F.abs(F.col("age") - PRIME_AGE))
-        .join(requests.select("customer_id", position.alias("pct_of_range")), "customer_id", "left")
+        .select("customer_id", *named(age=age, age_gap=f"abs({age} - {PRIME_AGE})"))
+        .join(requests.select("customer_id", *named(pct_of_range=position)), "customer_id", "left")
     )
 
 
 def _balance_slopes(accounts: DataFrame) -> DataFrame:
     """The least-squares slope per second, from exact sums so that flat or parallel balances tie."""
-    rise = F.expr("count(*) * sum(x * y) - sum(x) * sum(y)")
-    run = F.expr("count(*) * sum(x * x) - sum(x) * sum(x)")
+    rise = cents("count(*) * sum(x * y) - sum(x) * sum(y)")
+    run = "count(*) * sum(x * x) - sum(x) * sum(x)"
     return (
-        accounts.select("customer_id", F.inline("snapshots"))
+        accounts.selectExpr("customer_id", "inline(snapshots)")
+        .where("snapshot_date is not null and closing_balance is not null")
         .selectExpr("customer_id", "cast(unix_date(snapshot_date) as decimal(7,0)) as x", "closing_balance as y")
-        .dropna()
         .groupBy("customer_id")
-        .agg((ratio(cents(rise), run) / (100 * SECONDS_PER_DAY)).alias("balance_slope"))
+        .agg(*named(balance_slope=f"{ratio(rise, run)} / {100 * SECONDS_PER_DAY}"))
     )

@@ -4,14 +4,15 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from math import lcm
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.functions.arithmetic import first_reached
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import literal
 from lendgauge.operators.correlation import pearson
-from lendgauge.operators.shaping import stack
+from lendgauge.operators.shaping import evaluated_once, stack
 from lendgauge.retail import measures
-from lendgauge.retail.criteria import CRITERION_POINTS, with_points
+from lendgauge.retail.criteria import CRITERIA, with_points
 from lendgauge.retail.customers import latest_prior_score
 from lendgauge.retail.tables import RetailTables
 
@@ -41,10 +42,10 @@ def customer_scorecard(tables: RetailTables, as_of: date, weights: Mapping[str,
         "account_relationship": measures.relationship(tables, as_of),
     }
     # Account holders who are missing from the customer table get no score, but they do count in the quartiles.
-    parts = stack(rows.withColumn(f"has_{criterion}", F.lit(True)) for criterion, rows in by_criterion.items())
-    measured = parts.groupBy("customer_id").agg(*(F.expr(f"max({c}) as {c}") for c in parts.columns if c != "customer_id"))
-    points = with_points(measured, list(CRITERION_POINTS)).where("has_demographics")
-    return combine_points(points, weights).withColumn("calculated_date", F.lit(as_of))
+    parts = stack(rows.selectExpr("*", f"true as has_{criterion}") for criterion, rows in by_criterion.items())
+    merged = named(**{column: f"max({column})" for column in parts.columns if column != "customer_id"})
+    points = with_points(parts.groupBy("customer_id").agg(*merged), list(CRITERIA)).where("has_demographics")
+    return combine_points(points, weights).withColumns(computed(calculated_date=literal(as_of)))
 
 
 def combine_points(points: DataFrame, weights: Mapping[str, int] = CRITERION_WEIGHTS) -> DataFrame:
@@ -53,40 +54,38 @@ def combine_points(points: DataFrame, weights: Mapping[str, int] = CRITERION_WEI
     Everything stays a whole number until one last division, so halves and grade edges are met exactly. The grade
     rests on the unrounded score: 749.6 is shown as 750 and graded B.
     """
-    common = lcm(*map(len, CRITERION_POINTS.values()))
-    sums = {c: f"if(has_{c}, {' + '.join(names)}, null)" for c, names in CRITERION_POINTS.items()}
-    terms = {c: f"{weights[c] * common // len(names)} * {sums[c]}" for c, names in CRITERION_POINTS.items()}
+    common = lcm(*map(len, CRITERIA.values()))
+    sums = {c: f"if(has_{c}, {' + '.join(names)}, null)" for c, names in CRITERIA.items()}
+    terms = {c: f"{weights[c] * common // len(names)} * {sums[c]}" for c, names in CRITERIA.items()}
     terms[OPTIONAL_CRITERION] = f"coalesce({terms[OPTIONAL_CRITERION]}, 0)"
     weight_in_use = f"{sum(weights.values())} - if(has_{OPTIONAL_CRITERION}, 0, {weights[OPTIONAL_CRITERION]})"
     scaled = f"({MIN_SCORE} * 100 * divisor + {MAX_SCORE - MIN_SCORE} * earned) / (100 * divisor)"
-    return (
-        points.withColumns({"earned": F.expr(" + ".join(terms.values())), "divisor": F.expr(weight_in_use) * common})
-        .withColumn("scaled", F.expr(scaled))
-        .withColumn("risk_grade", first_reached(F.col("scaled"), GRADE_STEPS, LOWEST_GRADE))
-        .selectExpr(
-            "customer_id",
-            *(f"cast({sums[c]} / {len(names)} as decimal(5,2)) as {c}_points" for c, names in CRITERION_POINTS.items()),
-            "cast(earned / divisor as decimal(5,2)) as composite_score",
-            "int(round(scaled)) as score_value",
-            "risk_grade",
-        )
+    means = {f"{c}_points": f"cast({sums[c]} / {len(names)} as decimal(5,2))" for c, names in CRITERIA.items()}
+    totals = evaluated_once(
+        points, ["customer_id"], **means, earned=" + ".join(terms.values()), divisor=f"({weight_in_use}) * {common}"
+    )
+    return totals.selectExpr(
+        "customer_id",
+        *means,
+        "cast(earned / divisor as decimal(5,2)) as composite_score",
+        f"int(round({scaled})) as score_value",
+        f"{first_reached(scaled, GRADE_STEPS, LOWEST_GRADE)} as risk_grade",
     )
 
 
 def score_changes(runs: Sequence[DataFrame]) -> DataFrame:
     """Line up the scores of successive dates, oldest first, each with its change since the date before."""
-    numbered = stack(run.withColumn("run_no", F.lit(number)) for number, run in enumerate(runs))
-    run_before = Window.partitionBy("customer_id").orderBy("run_no").rangeBetween(-1, -1)
-    return numbered.select(
-        *("customer_id", "calculated_date", "composite_score", "score_value", "risk_grade"),
-        F.max("risk_grade").over(run_before).alias("previous_grade"),
-        (F.col("score_value") - F.max("score_value").over(run_before)).alias("score_change"),
+    numbered = stack(run.selectExpr("*", f"{number} as run_no") for number, run in enumerate(runs))
+    run_before = "over (partition by customer_id order by run_no range between 1 preceding and 1 preceding)"
+    changes = named(
+        previous_grade=f"max(risk_grade) {run_before}", score_change=f"score_value - max(score_value) {run_before}"
     )
+    return numbered.select("customer_id", "calculated_date", "composite_score", "score_value", "risk_grade", *changes)
 
 
 def grade_distribution(scores: DataFrame) -> DataFrame:
     """Customers per grade; the null grade holds those who could not be scored."""
-    return scores.groupBy("risk_grade").agg(F.count("*").alias("n_customers"))
+    return scores.groupBy("risk_grade").agg(*named(n_customers="count(*)"))
 
 
 def grade_crosstab(scores: DataFrame, customers: DataFrame) -> DataFrame:
@@ -94,18 +93,18 @@ def grade_crosstab(scores: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         _with_prior(scores, customers)
         .groupBy("risk_grade", "prior_grade")
-        .agg(F.count("*").alias("n_customers"))
-        .withColumn("n_in_grade", F.sum("n_customers").over(Window.partitionBy("risk_grade")))
+        .agg(*named(n_customers="count(*)"))
+        .withColumns(computed(n_in_grade="sum(n_customers) over (partition by risk_grade)"))
     )
 
 
 def score_agreement(scores: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: the correlation with the older system's latest score, over the customers who have both."""
     both = _with_prior(scores, customers).dropna(subset=["score_value", "prior_value"])
-    return both.agg(pearson("score_value", "prior_value").alias("correlation"), F.count("*").alias("n_customers"))
+    return both.agg(*named(correlation=pearson("score_value", "prior_value"), n_customers="count(*)"))
 
 
 def _with_prior(scores: DataFrame, customers: DataFrame) -> DataFrame:
-    priors = customers.select("customer_id", latest_prior_score().alias("prior"))
+    priors = customers.select("customer_id", *named(prior=latest_prior_score()))
     priors = priors.selectExpr("customer_id", "prior.score_value as prior_value", "prior.risk_grade as prior_grade")
     return scores.join(priors, "customer_id", "left")

@@ -2,73 +2,71 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lendgauge.functions.arithmetic import MONEY, MONEY_TOTAL, rounded_ratio, whole_quotient
-from lendgauge.operators.joins import salted_join
-from lendgauge.operators.shaping import one_row_each, record
+from lendgauge.functions.arithmetic import MONEY, MONEY_TOTAL, rounded_ratio
+from lendgauge.functions.columns import computed, named, one_row_each, record
+from lendgauge.functions.literals import literal
+from lendgauge.operators.skew import salted_join
 
 DAYS_PER_INSTALMENT = 30
 # The days past due at which each event is raised, from the mildest to the worst.
 DELINQUENCY_STEPS = {"30dpd": 30, "60dpd": 60, "90dpd": 90, "write_off": 180}
 
+# Aggregate over payments: when the oldest missed bill was due. Later payments do not cure it.
+FIRST_MISSED_DATE = "min(due_date) filter (where status = 'missed')"
 STATUS_COLUMNS = ["paid_total", "outstanding_balance", "first_missed_date", "days_past_due", "servicing_status"]
 
 
 def paid_out_loans(applications: DataFrame) -> DataFrame:
     """An application is a loan once money has gone out, whatever its recorded status."""
-    return applications.dropna(subset=["principal_amount", "disbursement_date"])
+    return applications.where("principal_amount is not null and disbursement_date is not null")
 
 
-def first_missed_date() -> Column:
-    """Aggregate over payments: when the oldest missed bill was due. Later payments do not cure it."""
-    return F.expr("min(due_date) filter (where status = 'missed') as first_missed_date")
-
-
-def days_past_due(as_of: date) -> Column:
+def days_past_due(as_of: date) -> str:
     """The days since `first_missed_date`, or 0."""
-    return F.zeroifnull(F.datediff(F.lit(as_of), "first_missed_date"))
+    return f"coalesce(datediff({literal(as_of)}, first_missed_date), 0)"
 
 
 def installment_schedule(applications: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """The equal, interest-free instalments of every loan that have fallen due by `as_of`."""
-    periods_elapsed = whole_quotient(F.datediff(F.lit(as_of), "disbursement_date"), DAYS_PER_INSTALMENT)
+    terms = computed(
+        n_due=f"int(least(tenor_months, {_periods_elapsed(as_of)}))",
+        amount_due=rounded_ratio("principal_amount", "tenor_months", 2, MONEY),
+    )
+    due_date = f"date_add(disbursement_date, installment_no * {DAYS_PER_INSTALMENT}) as due_date"
     return (
         _with_tenor(paid_out_loans(applications), products, "inner")
-        .withColumn("n_due", F.least("tenor_months", periods_elapsed).cast("int"))
+        .withColumns(terms)
         .where("n_due >= 1")
-        .withColumn("amount_due", rounded_ratio(F.col("principal_amount"), F.col("tenor_months"), 2, MONEY))
-        .withColumn("installment_no", F.expr("explode(sequence(1, n_due))"))
-        .withColumn("due_date", F.date_add("disbursement_date", F.col("installment_no") * DAYS_PER_INSTALMENT))
-        .select("application_id", "installment_no", "due_date", "amount_due")
+        .selectExpr("*", "explode(sequence(1, n_due)) as installment_no")
+        .selectExpr("application_id", "installment_no", due_date, "amount_due")
     )
 
 
 def payment_totals(payments: DataFrame, as_of: date) -> DataFrame:
     """Per loan, over the bills due by `as_of`: `n_payments`, `paid_total`, `first_missed_date`. Also for streams."""
-    return (
-        payments.where(F.col("due_date") <= as_of)
-        .groupBy("application_id")
-        .agg(F.count("*").alias("n_payments"), F.sum("amount_paid").alias("paid_total"), first_missed_date())
-    )
+    totals = named(n_payments="count(*)", paid_total="sum(amount_paid)", first_missed_date=FIRST_MISSED_DATE)
+    return payments.where(f"due_date <= {literal(as_of)}").groupBy("application_id").agg(*totals)
 
 
 def with_status(loans: DataFrame, totals: DataFrame, products: DataFrame, as_of: date, how: str = "left") -> DataFrame:
     """Add `STATUS_COLUMNS` to loans from their `payment_totals`. An inner join keeps only loans that have totals."""
-    term_is_over = F.datediff(F.lit(as_of), "disbursement_date") >= F.col("tenor_months").cast("long") * DAYS_PER_INSTALMENT
-    status = (
-        F.when(F.col("days_past_due") >= max(DELINQUENCY_STEPS.values()), "written_off")
-        .when(F.col("days_past_due") >= min(DELINQUENCY_STEPS.values()), "delinquent")
-        .when(term_is_over & (F.col("outstanding_balance") == 0), "closed")
-        .otherwise("current")
+    figures = computed(
+        paid_total=f"cast(coalesce(paid_total, 0) as {MONEY_TOTAL})",
+        outstanding_balance=f"cast(greatest(principal_amount - coalesce(paid_total, 0), 0) as {MONEY_TOTAL})",
+        days_past_due=days_past_due(as_of),
     )
+    status = f"""case
+        when days_past_due >= {max(DELINQUENCY_STEPS.values())} then 'written_off'
+        when days_past_due >= {min(DELINQUENCY_STEPS.values())} then 'delinquent'
+        when outstanding_balance = 0 and {_periods_elapsed(as_of)} >= tenor_months then 'closed'
+        else 'current' end"""
     return (
         _with_tenor(loans, products, "left")
         .join(totals, "application_id", how)
-        .withColumns({"paid_total": F.zeroifnull("paid_total").cast(MONEY_TOTAL), "days_past_due": days_past_due(as_of)})
-        .withColumn("outstanding_balance", F.expr("greatest(principal_amount - paid_total, 0)").cast(MONEY_TOTAL))
-        .withColumn("servicing_status", status)
+        .withColumns(figures)
+        .withColumns(computed(servicing_status=status))
     )
 
 
@@ -93,16 +91,22 @@ def opening_status(applications: DataFrame) -> DataFrame:
 
 def delinquency_events(applications: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """One dated event for each step that a loan's oldest missed bill has reached by `as_of`."""
-    missed = payments.where("status = 'missed'").groupBy("application_id").agg(first_missed_date())
-    steps = [record(event_type=name, days_past_due=days) for name, days in DELINQUENCY_STEPS.items()]
+    steps = (record(event_type=literal(name), days_past_due=literal(days)) for name, days in DELINQUENCY_STEPS.items())
+    event_date = "date_add(first_missed_date, days_past_due) as event_date"
     return (
-        missed.join(paid_out_loans(applications), "application_id", "left_semi")
-        .select("application_id", "first_missed_date", one_row_each(steps))
-        .withColumn("event_date", F.date_add("first_missed_date", "days_past_due"))
-        .where(F.col("event_date") <= as_of)
-        .drop("first_missed_date")
+        payments.where("status = 'missed'")
+        .groupBy("application_id")
+        .agg(*named(first_missed_date=FIRST_MISSED_DATE))
+        .join(paid_out_loans(applications), "application_id")
+        .selectExpr("application_id", "first_missed_date", one_row_each(*steps))
+        .selectExpr("application_id", "event_type", "days_past_due", event_date)
+        .where(f"event_date <= {literal(as_of)}")
     )
 
 
+def _periods_elapsed(as_of: date) -> str:
+    return f"floor(datediff({literal(as_of)}, disbursement_date) / {DAYS_PER_INSTALMENT})"
+
+
 def _with_tenor(loans: DataFrame, products: DataFrame, how: str) -> DataFrame:
     return salted_join(loans, products.select("product_id", "tenor_months"), ["product_id"], "application_id", how)

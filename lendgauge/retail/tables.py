@@ -1,13 +1,14 @@
 """The retail bank's tables, today or as they stood on an earlier date."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.functions.dates import utc_date
+from lendgauge.functions.columns import computed
+from lendgauge.functions.dates import utc_midnight
+from lendgauge.functions.literals import literal
 from lendgauge.sources.tables import TablesOnDemand, read_table
 
 CUSTOMERS = "retail_customers"
@@ -29,19 +30,26 @@ def retail_tables(spark: SparkSession, data_dir: str) -> RetailTables:
 
 def known_on(tables: RetailTables, day: date) -> RetailTables:
     """Only the rows and list entries dated on or before `day`. Statuses have no history and stay as stored."""
-
-    def entries_until(entries: str, dated: str) -> dict[str, Column]:
-        return {entries: F.filter(entries, lambda entry: entry[dated] <= day)}
-
-    customers = tables[CUSTOMERS].where(F.col("customer_since_date") <= day)
-    accounts = tables[ACCOUNTS].where(F.col("open_date") <= day)
+    until = f"<= {literal(day)}"
+    histories = computed(
+        incomes=f"filter(incomes, entry -> entry.effective_date {until})",
+        prior_scores=f"filter(prior_scores, entry -> entry.score_date {until})",
+    )
+    snapshots = computed(snapshots=f"filter(snapshots, entry -> entry.snapshot_date {until})")
     return {
-        CUSTOMERS: customers.withColumns(
-            entries_until("incomes", "effective_date") | entries_until("prior_scores", "score_date")
-        ),
-        ACCOUNTS: accounts.withColumns(entries_until("snapshots", "snapshot_date")),
-        TRANSACTIONS: tables[TRANSACTIONS].where(utc_date("posted_at") <= day),
+        CUSTOMERS: tables[CUSTOMERS].where(f"customer_since_date {until}").withColumns(histories),
+        ACCOUNTS: tables[ACCOUNTS].where(f"open_date {until}").withColumns(snapshots),
+        TRANSACTIONS: posted_between(tables[TRANSACTIONS], None, day + timedelta(days=1)),
         PRODUCTS: tables[PRODUCTS],
-        APPLICATIONS: tables[APPLICATIONS].where(F.col("application_date") <= day),
-        PAYMENTS: tables[PAYMENTS].where(F.col("due_date") <= day),
+        APPLICATIONS: tables[APPLICATIONS].where(f"application_date {until}"),
+        PAYMENTS: tables[PAYMENTS].where(f"due_date {until}"),
     }
+
+
+def posted_between(transactions: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The rows posted from the UTC date `start` up to, but not including, `end`. None leaves a side open.
+
+    The bounds reach the Parquet scan, which skips the files of other periods.
+    """
+    bounds = (f"posted_at {sign} {utc_midnight(day)}" for sign, day in ((">=", start), ("<", end)) if day)
+    return transactions.where(" and ".join(bounds) or "true")

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.functions.arithmetic import count_below, ratio
-from lendgauge.operators.gini import n_pairs, net_pairs, outcome_counts, with_step_totals
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import literal
+from lendgauge.operators.gini import OUTCOME_COUNTS, OUTCOME_SUMS, n_pairs, net_pairs
+from lendgauge.operators.ranking import with_step_totals
 from lendgauge.operators.shaping import long_format
 from lendgauge.scorecard.evidence import QUARTILES, training_loans
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
@@ -12,12 +15,12 @@ from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 
 def approx_quantile_cuts(features: DataFrame, settings: FitSettings = DEFAULT_FIT, accuracy: int = 5000) -> DataFrame:
     """Each candidate's training quartiles: actual values whose rank is off by at most `n / accuracy`."""
-    shares = [quartile / QUARTILES for quartile in range(1, QUARTILES)]
+    shares = literal([quartile / QUARTILES for quartile in range(1, QUARTILES)])
     return (
         long_format(training_loans(features), [], settings.metrics, "metric")
-        .dropna(subset="value")
+        .where("value is not null")
         .groupBy("metric")
-        .agg(F.count("*").alias("n"), F.percentile_approx("value", shares, accuracy).alias("cuts"))
+        .agg(*named(n="count(*)", cuts=f"percentile_approx(value, {shares}, {accuracy})"))
         .selectExpr("metric", "n", "posexplode(cuts) as (index, cut_value)")
         .selectExpr("metric", "index + 1 as quartile", "n", "cut_value")
     )
@@ -31,19 +34,16 @@ def approx_metric_gini(features: DataFrame, settings: FitSettings = DEFAULT_FIT,
     holds little more than `1 / bins` of the defaults.
     """
     group = ["metric", "loan_year"]
-    values = long_format(features, ["is_bad", F.year("loan_date").alias("loan_year")], settings.metrics, "metric")
-    values = values.dropna(subset="value")
-    shares = F.expr(f"array({', '.join(f'{step / bins}d' for step in range(bins + 1))})")
-    # One row per candidate and calendar year, with at most `bins + 1` edges.
-    edges = values.where("is_bad").groupBy(group).agg(F.percentile_approx("value", shares, 10 * bins).alias("edges"))
+    values = long_format(features, ["is_bad", "year(loan_date) as loan_year"], settings.metrics, "metric")
+    values = values.where("value is not null")
+    quantiles = f"percentile_approx(value, {literal([step / bins for step in range(bins + 1)])}, {10 * bins})"
+    # One row per candidate and calendar year, with `bins + 1` edges.
+    edges = F.broadcast(values.where("is_bad").groupBy(group).agg(*named(edges=quantiles)))
     binned = (
-        values.join(F.broadcast(edges), group, "left")
-        .withColumn("n_below", count_below(F.col("value"), F.col("edges"), bins + 1))
-        .groupBy(*group, F.expr("2 * n_below + int(get(edges, n_below) <=> value) as bin"))
-        .agg(*outcome_counts())
-    )
-    return (
-        with_step_totals(binned, group, "bin", ["n"])
-        .groupBy(group)
-        .agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), ratio(net_pairs(), n_pairs()).alias("gini"))
+        values.join(edges, group, "left")
+        .withColumns(computed(n_below=count_below("value", "edges", bins + 1)))
+        .groupBy(*group, *named(bin="2 * n_below + int(get(edges, n_below) <=> value)"))
+        .agg(*named(**OUTCOME_COUNTS))
     )
+    figures = named(**OUTCOME_SUMS, gini=ratio(net_pairs(), n_pairs()))
+    return with_step_totals(binned, "bin", ["n"], group).groupBy(group).agg(*figures)

@@ -6,16 +6,16 @@ from fractions import Fraction
 from itertools import takewhile
 from math import ceil
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.errors import NoUsableMetricError
-from lendgauge.functions.literals import small_table
-from lendgauge.operators.gini import net_pairs, outcome_counts
+from lendgauge.functions.columns import named
+from lendgauge.functions.literals import literal, small_table
+from lendgauge.operators.gini import OUTCOME_COUNTS, OUTCOME_SUMS, net_pairs
 from lendgauge.operators.ranking import tile_keeping_ties, with_running_totals
 from lendgauge.scorecard.evidence import training_loans
 from lendgauge.scorecard.model import Calibration, KeptMetric, Outcomes
-from lendgauge.scorecard.scoring import weighted_points, with_bands
+from lendgauge.scorecard.scoring import weighted_points
 from lendgauge.scorecard.settings import GRADES
 
 DECILES = 10
@@ -45,21 +45,19 @@ class TrainingScores:
             )
         self._spark = features.sparkSession
         score_counts = (
-            with_bands(training_loans(features), metrics)
-            .withColumn("k", F.explode(F.lit(list(shrink_ks))))
-            .withColumn("precise", weighted_points(metrics, F.col("k")))
-            .groupBy("k", F.col("precise").cast("double").alias("score"))
-            .agg(*outcome_counts(), F.max("precise").alias("precise"))
+            training_loans(features)
+            .selectExpr("*", f"explode({literal(shrink_ks)}) as k")
+            .selectExpr("k", "is_bad", f"{weighted_points(metrics, 'k')} as precise")
+            .groupBy("k", *named(score="double(precise)"))
+            .agg(*named(**OUTCOME_COUNTS, precise="max(precise)"))
         )
-        self._ranked = with_running_totals(score_counts, [F.desc("score")], ["n"], by="k")
-        decile = tile_keeping_ties(F.col("n_before"), F.col("n_total"), DECILES).alias("decile")
-        totals = map(F.expr, ["sum(n) as n", "sum(n_bad) as n_bad", "max_by(n, score) as n_best"])
-        rows = sorted(self._ranked.groupBy("k", decile).agg(*totals, net_pairs().alias("net_pairs")).collect())
+        self._ranked = with_running_totals(score_counts, "-score", ["n"], by="k")
+        totals = named(**OUTCOME_SUMS, n_best="max_by(n, score)", net_pairs=net_pairs())
+        rows = sorted(self._ranked.groupBy("k", *named(decile=tile_keeping_ties(DECILES))).agg(*totals).collect())
         self._deciles = {k: [row for row in rows if row.k == k] for k in shrink_ks}
 
-        self.train = sum(map(_outcomes, self._deciles[shrink_ks[0]]), Outcomes())
-        n_pairs = self.train.n_bad * (self.train.n - self.train.n_bad)
-        self.ginis = {k: Fraction(sum(int(row.net_pairs) for row in self._deciles[k]), n_pairs) for k in shrink_ks}
+        self.train = Outcomes.total(self._deciles[shrink_ks[0]])
+        self.ginis = {k: self.train.gini(row.net_pairs for row in self._deciles[k]) for k in shrink_ks}
         self.best_k = shrink_ks[0]
         for k, gini in self.ginis.items():
             if gini - self.ginis[self.best_k] > MIN_GINI_GAIN:
@@ -90,7 +88,7 @@ class TrainingScores:
     def _n_approved(self) -> int:
         """The loans in the leading deciles that default less than average; failing that, those with the top score."""
         deciles = self._deciles[self.best_k]
-        safe = takewhile(lambda decile: _outcomes(decile).bad_rate < self.train.bad_rate, deciles)
+        safe = takewhile(lambda decile: Fraction(decile.n_bad, decile.n) < self.train.bad_rate, deciles)
         return sum(decile.n for decile in safe) or deciles[0].n_best
 
     def _boundaries(self) -> dict[str, GradeBoundary]:
@@ -105,19 +103,15 @@ class TrainingScores:
             "C": n_approved,
             "D": ceil(Fraction(n_approved + self.train.n, 2)),
         }
-        lookups = [
-            f"""struct(
+        lookups = {
+            grade: f"""struct(
                 min(precise) filter (where n_before < {position}),
                 max(precise) filter (where n_before >= {position}),
                 sum(n) filter (where n_before < {position}))"""
-            for position in last_positions.values()
-        ]
-        found = self._ranked.where(F.col("k") == self.best_k).selectExpr(*lookups).first()
+            for grade, position in last_positions.items()
+        }
+        [(_, *found)] = self._ranked.where(f"k = {self.best_k}").groupBy("k").agg(*named(**lookups)).collect()
         return {
             grade: GradeBoundary(float(lowest), float((lowest + (next_down or lowest)) / 2), n)
             for grade, (lowest, next_down, n) in zip(last_positions, found, strict=True)
         }
-
-
-def _outcomes(row: Row) -> Outcomes:
-    return Outcomes(row.n, row.n_bad)

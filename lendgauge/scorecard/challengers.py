@@ -9,11 +9,12 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendgauge.functions.literals import small_table
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import literal, small_table
 from lendgauge.operators.gini import exact_gini
 from lendgauge.scorecard.evidence import training_loans
 from lendgauge.scorecard.model import Scorecard
-from lendgauge.scorecard.scoring import shrunk_points, with_bands, with_scores
+from lendgauge.scorecard.scoring import shrunk_points, with_scores
 from lendgauge.scorecard.validation import validation_summary
 
 PREDICTION_COLUMNS = ["loan_id", "split", "is_bad", "default_probability"]
@@ -24,6 +25,8 @@ RIDGE_PENALTY = 1e-3
 MAX_LOG_ODDS = 36.0
 # Below every real value of every metric, so that trees can split on the absence of a value.
 MISSING_VALUE = -1e30
+# A default rate from fewer loans than this is mostly noise.
+MIN_LOANS_PER_LEAF = 15
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,8 @@ class LogisticModel:
         """Fit on all training loans. Points take few distinct values, so equal loans become one weighted row."""
         points = _points(scorecard)
         patterns = (
-            with_bands(training_loans(features), scorecard.metrics)
-            .groupBy(F.array(*points.values()).alias("points"), F.col("is_bad").cast("double").alias("label"))
+            training_loans(features)
+            .groupBy(*named(points=f"array({', '.join(points.values())})", label="double(is_bad)"))
             .count()
             .withColumn("features", array_to_vector("points"))
         )
@@ -49,10 +52,10 @@ class LogisticModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Each loan's probability of default."""
-        terms = (self.coefficients[metric] * points for metric, points in _points(self.scorecard).items())
-        log_odds = F.least(sum(terms, F.lit(self.intercept)), F.lit(MAX_LOG_ODDS))
-        banded = with_bands(features, self.scorecard.metrics)
-        return banded.withColumn("default_probability", 1 / (1 + F.exp(-log_odds))).select(PREDICTION_COLUMNS)
+        terms = (f"{literal(self.coefficients[name])} * {points}" for name, points in _points(self.scorecard).items())
+        log_odds = f"least({literal(self.intercept)} + {' + '.join(terms)}, {MAX_LOG_ODDS})"
+        probability = computed(default_probability=f"1 / (1 + exp(-{log_odds}))")
+        return features.withColumns(probability).select(PREDICTION_COLUMNS)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The intercept and the coefficient of each metric."""
@@ -72,11 +75,11 @@ class ForestModel:
         cls, features: DataFrame, metrics: Sequence[str], n_trees: int = 60, max_depth: int = 7, seed: int = 1
     ) -> "ForestModel":
         """Fit on all training loans. Regressing the 0/1 outcome makes each leaf a default rate."""
-        train = training_loans(features).select(_vector(metrics), F.col("is_bad").cast("double").alias("label"))
+        train = training_loans(features).select(_vector(metrics), *named(label="double(is_bad)"))
         forest = RandomForestRegressor(
-            numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=15, seed=seed, predictionCol="default_probability"
+            numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=MIN_LOANS_PER_LEAF, seed=seed
         )
-        return cls(list(metrics), forest.fit(train))
+        return cls(list(metrics), forest.setPredictionCol("default_probability").fit(train))
 
     @classmethod
     def load(cls, path: str, metrics: Sequence[str]) -> "ForestModel":
@@ -101,7 +104,7 @@ def compare_with_scorecard(predictions: DataFrame, features: DataFrame, scorecar
     return challenger.join(champion, "split")
 
 
-def _points(scorecard: Scorecard) -> dict[str, Column]:
+def _points(scorecard: Scorecard) -> dict[str, str]:
     return {metric.name: shrunk_points(metric, scorecard.calibration.shrink_k) for metric in scorecard.metrics}
 
 

@@ -1,12 +1,13 @@
 """How each candidate metric relates to default and to the other metrics. All metrics are measured together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.functions.arithmetic import count_sum, ratio
-from lendgauge.functions.literals import nested_literal, small_table
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import literal, small_table
 from lendgauge.operators.correlation import spearman_matrix
-from lendgauge.operators.gini import n_pairs, net_pairs
+from lendgauge.operators.gini import OUTCOME_SUMS, n_pairs, net_pairs
 from lendgauge.operators.ranking import tile_keeping_ties, with_running_totals
 from lendgauge.operators.shaping import long_format, stack
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
@@ -22,83 +23,73 @@ def training_loans(loans: DataFrame) -> DataFrame:
 class MetricDistributions:
     """The distinct values of every candidate, with their loans, defaults and exact ranks.
 
-    Creating this runs the one sort that all its methods share.
+    All methods share one sort. The counts `n` and `n_bad` are of training loans, `n_all` and `n_all_bad` of all.
     """
 
     def __init__(self, features: DataFrame, settings: FitSettings = DEFAULT_FIT):
         self._features = features
         self._settings = settings
-        counts = [
-            "count_if(in_train and value is not null) as n",
-            "count_if(in_train and value is not null and is_bad) as n_bad",
-            "count_if(in_train and value is null) as n_null",
-            "count_if(in_train and value is null and is_bad) as n_null_bad",
-            "count_if(value is not null) as n_all",
-            "count_if(value is not null and is_bad) as n_all_bad",
-        ]
-        values = long_format(features, ["is_bad", F.expr("split = 'train' as in_train")], settings.metrics, "metric")
-        per_value = values.groupBy("metric", "value").agg(*map(F.expr, counts))
-        self._ranked = with_running_totals(per_value, ["value"], ["n", "n_all"], by="metric")
-
-    def summary(self) -> DataFrame:
-        """Per candidate: `gini` with the exact pair counts behind it, and the counts that banding needs."""
-        candidates = self._settings.candidates
-        every_metric = small_table(self._ranked.sparkSession, [(c.name,) for c in candidates], "metric string")
-        criteria = nested_literal({c.name: c.criterion for c in candidates}, "map<string,string>")
-        return (
-            stack([self._ranked, every_metric])
-            .groupBy("metric")
-            .agg(
-                count_sum("n").alias("n_train"),
-                count_sum("n_bad").alias("n_train_bad"),
-                count_sum("n_null").alias("n_null"),
-                count_sum("n_null_bad").alias("n_null_bad"),
-                count_sum(F.expr("if(value > 0, n, 0)")).alias("n_positive"),
-                count_sum(F.expr("if(value > 0, n_bad, 0)")).alias("n_positive_bad"),
-                net_pairs().alias("net_pairs"),
-                n_pairs().alias("n_pairs"),
-                ratio(net_pairs("n_all"), n_pairs("n_all")).alias("gini_all"),
-            )
-            .withColumns(
-                {
-                    "criterion": criteria[F.col("metric")],
-                    "auc_train": ratio(F.expr("net_pairs + n_pairs"), F.expr("2 * n_pairs")),
-                    "gini_train": ratio(F.col("net_pairs"), F.col("n_pairs")),
-                }
-            )
+        counts = named(
+            n="count_if(in_train and value is not null)",
+            n_bad="count_if(in_train and value is not null and is_bad)",
+            n_null="count_if(in_train and value is null)",
+            n_null_bad="count_if(in_train and value is null and is_bad)",
+            n_all="count_if(value is not null)",
+            n_all_bad="count_if(value is not null and is_bad)",
         )
+        values = long_format(features, ["is_bad", "split = 'train' as in_train"], settings.metrics, "metric")
+        per_value = values.groupBy("metric", "value").agg(*counts)
+        self._ranked = with_running_totals(per_value, "value", ["n", "n_all"], by="metric")
 
     def gini(self) -> DataFrame:
         """Each candidate's exact AUC and Gini. Positive means that higher values are riskier; nulls are left out."""
-        return self.summary().select("metric", "criterion", "n_train", "auc_train", "gini_train", "gini_all")
+        criteria = {candidate.name: candidate.criterion for candidate in self._settings.candidates}
+        every_metric = small_table(self._ranked.sparkSession, [(name,) for name in criteria], "metric string")
+        figures = named(
+            criterion=f"{literal(criteria)}[metric]",
+            n_train=count_sum("n"),
+            auc_train=ratio(f"{net_pairs()} + {n_pairs()}", f"2 * {n_pairs()}"),
+            gini_train=ratio(net_pairs(), n_pairs()),
+            gini_all=ratio(net_pairs("n_all"), n_pairs("n_all")),
+        )
+        return stack([self._ranked, every_metric]).groupBy("metric").agg(*figures)
+
+    def quartile_totals(self) -> DataFrame:
+        """At most five rows per candidate that hold every count a fit needs; those with `n` above 0 are its bands."""
+        totals = named(
+            **OUTCOME_SUMS,
+            **{count: f"sum({count})" for count in ("n_null", "n_null_bad", "n_all", "n_all_bad")},
+            n_positive="sum(if(value > 0, n, 0))",
+            n_positive_bad="sum(if(value > 0, n_bad, 0))",
+            net_pairs=net_pairs(),
+            net_pairs_all=net_pairs("n_all"),
+            min_value="min(value) filter (where n > 0)",
+            max_value="max(value) filter (where n > 0)",
+        )
+        return self._ranked.groupBy("metric", *named(quartile=tile_keeping_ties(QUARTILES))).agg(*totals)
 
     def quartile_bad_rates(self) -> DataFrame:
         """The training default rate in each candidate's quartile bands. Equal values always share a band."""
-        quartile = tile_keeping_ties(F.col("n_before"), F.col("n_total"), QUARTILES)
-        sums = ["sum(n) as n", "sum(n_bad) as n_bad", "min(value) as min_value", "max(value) as max_value"]
-        bands = self._ranked.where("n > 0").groupBy("metric", quartile.alias("quartile")).agg(*map(F.expr, sums))
-        band = F.row_number().over(Window.partitionBy("metric").orderBy("quartile")) - 1
-        return bands.withColumn("band", band).selectExpr(
-            "metric", "band", "n", "n_bad", "n_bad / n as bad_rate", "min_value", "max_value"
-        )
+        band = "row_number() over (partition by metric order by quartile) - 1 as band"
+        bands = self.quartile_totals().where("n > 0")
+        return bands.selectExpr("metric", band, "n", "n_bad", "n_bad / n as bad_rate", "min_value", "max_value")
 
     def quantile_cuts(self) -> DataFrame:
         """Each candidate's exact training quartiles, without those that would leave a band empty."""
-        top_band = F.max("band").over(Window.partitionBy("metric"))
         return (
             self.quartile_bad_rates()
-            .withColumn("top_band", top_band)
+            .withColumns(computed(top_band="max(band) over (partition by metric)"))
             .where("band < top_band")
             .selectExpr("metric", "band + 1 as cut_no", "max_value as cut_value")
         )
 
-    def assign_bands(self) -> DataFrame:
+    def assign_bands(self, carry: tuple[str, ...] = ()) -> DataFrame:
         """The training quartile band of every loan on every candidate; null for a null value."""
         # One row per candidate with at most three cuts.
-        cuts = self.quantile_cuts().groupBy("metric").agg(F.collect_list("cut_value").alias("cuts"))
-        band = "if(value is null, null, size(filter(coalesce(cuts, array()), cut -> cut < value))) as band"
-        values = long_format(self._features, ["loan_id"], self._settings.metrics, "metric")
-        return values.join(F.broadcast(cuts), "metric", "left").selectExpr("loan_id", "metric", "value as raw_value", band)
+        cuts = F.broadcast(self.quantile_cuts().groupBy("metric").agg(*named(cuts="collect_list(cut_value)")))
+        band = "nvl2(value, size(filter(coalesce(cuts, array()), cut -> cut < value)), null) as band"
+        values = long_format(self._features, ["loan_id", *carry], self._settings.metrics, "metric")
+        return values.join(cuts, "metric", "left").selectExpr("loan_id", "metric", "value as raw_value", band, *carry)
 
 
 def metric_correlation(features: DataFrame, settings: FitSettings = DEFAULT_FIT) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendgauge.functions.literals import nested_literal, small_table
+from lendgauge.functions.columns import computed
+from lendgauge.functions.literals import literal, small_table
 from lendgauge.scorecard.fit import EVIDENCE_DECIMALS, KEPT
 from lendgauge.scorecard.model import KeptMetric, Scorecard, weights_of
 from lendgauge.scorecard.scoring import metric_points, with_scores
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 
+EXPLANATION_COLUMNS = """
+    loan_id metric criterion weight_rank raw_value band_label band_points points weight contribution score grade
+""".split()
+
 
 def band_labels(metric: KeptMetric) -> list[str]:
     """The value range of each band in words, such as `> 0.25 to ≤ 0.40`."""
@@ -19,7 +25,7 @@ def band_labels(metric: KeptMetric) -> list[str]:
         return ["no", "yes"]
     last_digit = Decimal(1).scaleb(-metric.candidate.label_decimals)
     edges = [Decimal(repr(cut)).quantize(last_digit, ROUND_HALF_UP) for cut in metric.cuts]
-    inner = [f"> {lower} to ≤ {upper}" for lower, upper in zip(edges, edges[1:], strict=False)]
+    inner = [f"> {lower} to ≤ {upper}" for lower, upper in pairwise(edges)]
     return [f"≤ {edges[0]}", *inner, f"> {edges[-1]}"]
 
 
@@ -27,10 +33,17 @@ def scorecard_table(spark: SparkSession, metrics: Sequence[KeptMetric]) -> DataF
     """The whole scorecard as one readable table of labelled bands, points and weights."""
     weights = weights_of(metrics)
     rows = [
-        (
-            *(metric.name, number, metric.candidate.criterion, label, band.points),
-            *(float(band.outcomes.bad_rate), band.outcomes.n, float(weights[metric.name]), float(metric.avg_points)),
-        )
+        {
+            "metric": metric.name,
+            "band": number,
+            "criterion": metric.candidate.criterion,
+            "band_label": label,
+            "points": band.points,
+            "bad_rate": float(band.outcomes.bad_rate),
+            "n_train": band.outcomes.n,
+            "weight": float(weights[metric.name]),
+            "avg_points": float(metric.avg_points),
+        }
         for metric in metrics
         for number, (band, label) in enumerate(zip(metric.bands, band_labels(metric), strict=True))
     ]
@@ -44,15 +57,13 @@ def score_explanation(features: DataFrame, scorecard: Scorecard) -> DataFrame:
     """One row per loan and kept metric, from its value to its contribution. Contributions add up to the score."""
     heaviest_first = [metric.name for metric in sorted(scorecard.metrics, key=lambda metric: -metric.strength)]
     # At most four rows per candidate metric.
-    bands = scorecard_table(features.sparkSession, scorecard.metrics).drop("points")
+    bands = F.broadcast(scorecard_table(features.sparkSession, scorecard.metrics).drop("points"))
+    weight_rank = f"int(array_position({literal(heaviest_first)}, metric))"
     return (
         metric_points(with_scores(features, scorecard), scorecard, carry=["score", "grade"])
-        .join(F.broadcast(bands), ["metric", "band"])
-        .withColumn("weight_rank", F.array_position(F.lit(heaviest_first), F.col("metric")).cast("int"))
-        .selectExpr(
-            *("loan_id", "metric", "criterion", "weight_rank", "raw_value", "band_label", "band_points", "points"),
-            *("weight", "weight * points as contribution", "score", "grade"),
-        )
+        .join(bands, ["metric", "band"])
+        .withColumns(computed(weight_rank=weight_rank, contribution="weight * points"))
+        .select(EXPLANATION_COLUMNS)
     )
 
 
@@ -63,10 +74,9 @@ def redundant_pairs(correlations: DataFrame, evidence: DataFrame, settings: FitS
         .where(F.abs("spearman") >= settings.max_correlation)
         .selectExpr("stack(2, metric_a, metric_b, metric_b, metric_a) as (metric, partner)", "spearman")
     )
-    verdicts = evidence.select(F.col("metric").alias("partner"), (F.col("verdict") == KEPT).alias("partner_kept"))
-    candidate_order = F.array_position(nested_literal(settings.metrics, "array<string>"), F.col("partner"))
-    closest = Window.partitionBy("metric").orderBy(F.desc("partner_kept"), F.abs("spearman").desc(), candidate_order)
-    is_closest_kept = F.col("partner_kept") & (F.row_number().over(closest) == 1)
-    return pairs.join(verdicts, "partner").select(
-        "metric", "partner", "spearman", "partner_kept", is_closest_kept.alias("is_closest_kept")
+    verdicts = evidence.selectExpr("metric as partner", f"verdict = {literal(KEPT)} as partner_kept")
+    closest_first = f"partner_kept desc, abs(spearman) desc, array_position({literal(settings.metrics)}, partner)"
+    is_closest = f"row_number() over (partition by metric order by {closest_first}) = 1"
+    return pairs.join(verdicts, "partner").selectExpr(
+        "metric", "partner", "spearman", "partner_kept", f"partner_kept and {is_closest} as is_closest_kept"
     )

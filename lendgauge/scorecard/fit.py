@@ -1,12 +1,13 @@
 """Learn a scorecard from the training rows of a feature table."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from lendgauge.concurrency import map_together, run_together
+from lendgauge.concurrency import run_together
+from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import small_table
 from lendgauge.scorecard import model
 from lendgauge.scorecard.calibration import TrainingScores
@@ -30,11 +31,15 @@ class ScorecardFit:
         self._features = features
         self.settings = settings
         self._spark = features.sparkSession
-        (summaries, self._quartiles), self._correlations = run_together(
-            self._spark, self._measure_metrics, lambda: metric_correlation(features, settings).collect()
+        totals, self._correlations = run_together(
+            self._spark,
+            lambda: MetricDistributions(features, settings).quartile_totals().collect(),
+            lambda: metric_correlation(features, settings).collect(),
         )
-        self._summaries = {row.metric: row for row in summaries}
-        self._profiles = {candidate.name: self._profile(candidate) for candidate in settings.candidates}
+        self._profiles = {
+            candidate.name: _profile(candidate, sorted(row for row in totals if row.metric == candidate.name))
+            for candidate in settings.candidates
+        }
         spearman = {frozenset((row.metric_a, row.metric_b)): row.spearman for row in self._correlations}
         self._choices = select_metrics(list(self._profiles.values()), spearman, settings)
         selected = (profile for name, profile in self._profiles.items() if self._choices[name].verdict == SELECTED)
@@ -71,35 +76,25 @@ class ScorecardFit:
 
     def evidence(self) -> DataFrame:
         """Per candidate: its Gini, its default rate by quartile, and why it was kept or dropped."""
-        figures = ["gini_train", "gini_all", *(f"bad_rate_q{band + 1}" for band in range(QUARTILES))]
-        rates = {(row.metric, row.band): row.bad_rate for row in self._quartiles}
-        rows = [
-            (
-                *(name, summary.criterion, summary.gini_train, summary.gini_all),
-                *(rates.get((name, band)) for band in range(QUARTILES)),
-                *self._verdict(name),
-            )
-            for name, summary in sorted(self._summaries.items())
-        ]
+        rates = [f"bad_rate_q{band + 1}" for band in range(QUARTILES)]
+        figures = ["gini_train", "gini_all", *rates]
+
+        def row(name: str, profile: MetricProfile) -> dict:
+            verdict, reason = self._verdict(name)
+            return {
+                "metric": name,
+                "criterion": profile.candidate.criterion,
+                "gini_train": _as_float(profile.gini),
+                "gini_all": _as_float(profile.gini_all),
+                **dict(zip(rates, map(float, profile.quartile_rates), strict=False)),
+                "verdict": verdict,
+                "reason": reason,
+            }
+
         doubles = ", ".join(f"{figure} double" for figure in figures)
-        table = small_table(self._spark, rows, f"metric string, criterion string, {doubles}, verdict string, reason string")
-        return table.withColumns({figure: F.round(figure, EVIDENCE_DECIMALS) for figure in figures})
-
-    def _measure_metrics(self) -> list[list[Row]]:
-        distributions = MetricDistributions(self._features, self.settings)
-        reports = [distributions.summary, distributions.quartile_bad_rates]
-        return map_together(self._spark, lambda report: report().collect(), reports)
-
-    def _profile(self, candidate: Candidate) -> MetricProfile:
-        summary = self._summaries[candidate.name]
-        if candidate.is_flag:
-            unset = Outcomes(summary.n_train - summary.n_positive, summary.n_train_bad - summary.n_positive_bad)
-            bands = (Band(0.0, unset), Band(None, Outcomes(summary.n_positive, summary.n_positive_bad)))
-        else:
-            rows = sorted(row for row in self._quartiles if row.metric == candidate.name)
-            bands = tuple(Band(None if row is rows[-1] else row.max_value, Outcomes(row.n, row.n_bad)) for row in rows)
-        gini = Fraction(int(summary.net_pairs), int(summary.n_pairs)) if summary.n_pairs else None
-        return MetricProfile(candidate, gini, bands, Outcomes(summary.n_null, summary.n_null_bad))
+        schema = f"metric string, criterion string, {doubles}, verdict string, reason string"
+        table = small_table(self._spark, [row(name, profile) for name, profile in self._profiles.items()], schema)
+        return table.withColumns(computed(**{figure: f"round({figure}, {EVIDENCE_DECIMALS})" for figure in figures}))
 
     def _verdict(self, name: str) -> tuple[str, str]:
         choice, strength = self._choices[name], _as_float(self._profiles[name].strength)
@@ -119,5 +114,23 @@ class ScorecardFit:
         return WEAK, f"Its strength of {strength:.3f} falls short of {float(self.settings.min_strength):.2f}."
 
 
+def _profile(candidate: Candidate, totals: Sequence[Row]) -> MetricProfile:
+    """Add up a candidate's `quartile_totals`, given in ascending order."""
+    train, quartiles = Outcomes.total(totals), [row for row in totals if row.n]
+    if candidate.is_flag:
+        raised = Outcomes.total(totals, "n_positive")
+        bands = [Band(0.0, train - raised), Band(None, raised)]
+    else:
+        bands = [Band(None if row is quartiles[-1] else row.max_value, Outcomes(row.n, row.n_bad)) for row in quartiles]
+    return MetricProfile(
+        candidate,
+        gini=train.gini(row.net_pairs for row in totals),
+        bands=tuple(bands),
+        missing=Outcomes.total(totals, "n_null"),
+        gini_all=Outcomes.total(totals, "n_all").gini(row.net_pairs_all for row in totals),
+        quartile_rates=tuple(Fraction(row.n_bad, row.n) for row in quartiles),
+    )
+
+
 def _as_float(value: Fraction | None) -> float | None:
     return None if value is None else float(value)

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.bank.features import DAYS_IN_100_MONTHS
 from lendgauge.bank.ledger import LOOKBACK_DAYS
-from lendgauge.functions.arithmetic import BIG_INTEGER
+from lendgauge.functions.arithmetic import big
+from lendgauge.functions.columns import named
+from lendgauge.functions.literals import literal
 from lendgauge.operators.shaping import side_by_side, stack
 from lendgauge.scorecard import model
 from lendgauge.scorecard.evidence import training_loans
@@ -82,22 +83,23 @@ def check_features(
 
 def check_model(tables: Mapping[str, DataFrame], settings: FitSettings = DEFAULT_FIT) -> DataFrame:
     """Check the tables of a stored model against each other and against the rules of the fit."""
-    rate_change = F.col("bad_rate") - F.lag("bad_rate").over(Window.partitionBy("metric").orderBy("band"))
+    rate_change = "bad_rate - lag(bad_rate) over (partition by metric order by band) as change"
     facts = [
         tables[model.WEIGHTS].select("metric", "weight", "strength"),
-        tables[model.BANDS].select("metric", "band", "points", rate_change.alias("change")),
-        tables[model.EVIDENCE].where(F.col("verdict") == KEPT).select("metric", "reason"),
+        tables[model.BANDS].selectExpr("metric", "band", "points", rate_change),
+        tables[model.EVIDENCE].where(f"verdict = {literal(KEPT)}").select("metric", "reason"),
     ]
-    per_metric = [
-        "sum(weight) as weight",
-        "min(strength) as strength",
-        "count(band) as n_bands",
-        "min(change) < 0 and max(change) > 0 as turns",
-        "min(points) as min_points",
-        "max(points) as max_points",
-        "count_if(trim(reason) != '') > 0 as has_reason",
-    ]
-    summary = stack(facts).groupBy("metric").agg(*map(F.expr, per_metric)).selectExpr(
+    per_metric = named(
+        weight="sum(weight)",
+        strength="min(strength)",
+        n_bands="count(band)",
+        turns="min(change) < 0 and max(change) > 0",
+        min_points="min(points)",
+        max_points="max(points)",
+        has_reason="count_if(trim(reason) != '') > 0",
+    )
+    metrics = stack(facts).groupBy("metric").agg(*per_metric)
+    summary = metrics.selectExpr(
         "sum(weight) as total_weight",
         "count_if(n_bands < 2) as n_unbanded",
         "count_if(turns) as n_turning",
@@ -122,44 +124,48 @@ def check_model(tables: Mapping[str, DataFrame], settings: FitSettings = DEFAULT
 def check_scores(scores: DataFrame, points: DataFrame, features: DataFrame, scorecard: model.Scorecard) -> DataFrame:
     """Complete and in range, equal to the sum of their points, ordered by risk, and as the fit predicted."""
     calibration = scorecard.calibration
-    in_grade = [f"split = 'train' and grade = '{grade}'" for grade in GRADES]
-    grades = ", ".join(f"struct(count_if({rows}) as n, count_if({rows} and is_bad) as n_bad)" for rows in in_grade)
-    miscounts = (f"int(grades[{i}].n != {calibration.train_grade_counts[grade]})" for i, grade in enumerate(GRADES))
-    safer_than_better = f"cast(g.n_bad as {BIG_INTEGER}) * used[i - 1].n < cast(g.n as {BIG_INTEGER}) * used[i - 1].n_bad"
-    counts = (
-        scores.selectExpr(
-            "count(*) as n_scored",
-            "count_if(score is null or score not between 0 and 100) as n_out_of_range",
-            f"array({grades}) as grades",
-        )
-        .withColumn("used", F.expr("filter(grades, g -> g.n > 0)"))
-        .selectExpr(
-            "n_scored",
-            "n_out_of_range",
-            f"{' + '.join(miscounts)} as n_miscounted",
-            f"size(filter(used, (g, i) -> if(i = 0, false, {safer_than_better}))) as n_inversions",
-        )
-    )
-    contributions = points.select("loan_id", (metric_weight(scorecard) * F.col("points")).alias("contribution"))
+    contributions = points.selectExpr("loan_id", f"{metric_weight(scorecard)} * points as contribution")
     sums = (
         stack([scores.select("loan_id", "score"), contributions])
         .groupBy("loan_id")
-        .agg(F.expr("abs(max(score) - sum(contribution)) as gap"))
+        .agg(*named(gap="abs(max(score) - sum(contribution))"))
         .selectExpr(f"count_if(gap is null or gap >= {SCORE_TOLERANCE}) as n_wrong_sums")
     )
     gini = validation_summary(training_loans(scores)).select("gini")
     return _report(
-        side_by_side([counts, sums, gini, features.selectExpr("count(*) as n_features")]),
+        side_by_side([_grade_counts(scores, calibration), sums, gini, features.selectExpr("count(*) as n_features")]),
         "double",
         rows_ok=("n_scored", "n_scored = n_features"),
         range_ok=_none("n_out_of_range"),
         sum_ok=_none("n_wrong_sums"),
         grade_monotonic_ok=_none("n_inversions"),
-        gini_matches_fit_ok=("gini", f"abs(gini - {calibration.train_gini!r}d) < {GINI_TOLERANCE}"),
+        gini_matches_fit_ok=("gini", f"abs(gini - {literal(calibration.train_gini)}) < {GINI_TOLERANCE}"),
         grade_counts_match_fit_ok=_none("n_miscounted"),
     )
 
 
+def _grade_counts(scores: DataFrame, calibration: model.Calibration) -> DataFrame:
+    """One row: the scores, those out of range, and the training grades with a wrong size or default rate."""
+    in_grade = [f"split = 'train' and grade = '{grade}'" for grade in GRADES]
+    grades = ", ".join(f"struct(count_if({rows}) as n, count_if({rows} and is_bad) as n_bad)" for rows in in_grade)
+    miscounts = (f"int(grades[{i}].n != {calibration.train_grade_counts[grade]})" for i, grade in enumerate(GRADES))
+    safer_than_better = f"{big('g.n_bad')} * get(used, i - 1).n < {big('g.n')} * get(used, i - 1).n_bad"
+    return (
+        scores.selectExpr(
+            "count(*) as n_scored",
+            "count_if(score is null or score not between 0 and 100) as n_out_of_range",
+            f"array({grades}) as grades",
+        )
+        .selectExpr("*", "filter(grades, g -> g.n > 0) as used")
+        .selectExpr(
+            "n_scored",
+            "n_out_of_range",
+            f"{' + '.join(miscounts)} as n_miscounted",
+            f"size(filter(used, (g, i) -> {safer_than_better})) as n_inversions",
+        )
+    )
+
+
 def _none(count: str) -> tuple[str, str]:
     return count, f"{count} = 0"
 

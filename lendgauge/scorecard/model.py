@@ -1,10 +1,11 @@
 """A fitted scorecard: a few dozen constants that are all that scoring needs, and their form as tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendgauge.concurrency import map_together
 from lendgauge.functions.literals import small_table
@@ -18,23 +19,33 @@ CRITERION_WEIGHTS = "criterion_weight"
 PARAMETERS = "scorecard_param"
 
 # The stored tables hold further columns after these, which let a model be reloaded exactly.
-BAND_COLUMNS = ["metric", "band", "lower_edge", "upper_edge", "points", "bad_rate", "n_train", "takes_nulls"]
-WEIGHT_COLUMNS = [
-    *("metric", "criterion", "strength", "weight", "criterion_weight"),
-    *("null_band", "window_metric", "avg_points"),
-]
+BAND_COLUMNS = "metric band lower_edge upper_edge points bad_rate n_train takes_nulls".split()
+WEIGHT_COLUMNS = "metric criterion strength weight criterion_weight null_band window_metric avg_points".split()
 
 
 @dataclass(frozen=True)
 class Outcomes:
-    """A number of training loans and how many of them defaulted."""
+    """A number of loans and how many of them defaulted."""
 
     n: int = 0
     n_bad: int = 0
 
+    @classmethod
+    def total(cls, rows: Sequence[Row], count: str = "n") -> "Outcomes":
+        """The sum over summary rows with the columns `<count>` and `<count>_bad`."""
+        return cls(sum(row[count] for row in rows), sum(row[f"{count}_bad"] for row in rows))
+
     def __add__(self, other: "Outcomes") -> "Outcomes":
         return Outcomes(self.n + other.n, self.n_bad + other.n_bad)
 
+    def __sub__(self, other: "Outcomes") -> "Outcomes":
+        return Outcomes(self.n - other.n, self.n_bad - other.n_bad)
+
+    def gini(self, net_pairs: Iterable[Decimal]) -> Fraction | None:
+        """The exact Gini, given the partial sums of `net_pairs` over these loans; None with only one outcome."""
+        n_pairs = self.n_bad * (self.n - self.n_bad)
+        return Fraction(sum(map(int, net_pairs)), n_pairs) if n_pairs else None
+
     @property
     def bad_rate(self) -> Fraction:
         """The default rate, exact so that equal rates compare as equal."""
@@ -172,10 +183,17 @@ class Scorecard:
 def band_table(spark: SparkSession, metrics: Sequence[KeptMetric]) -> DataFrame:
     """One row per metric and band. The lower edge is exclusive, the upper inclusive, and a null edge is open."""
     rows = [
-        (
-            *(metric.name, number, lower_edge, band.upper_edge, band.points),
-            *(float(band.outcomes.bad_rate), band.outcomes.n, number == metric.null_band, band.outcomes.n_bad),
-        )
+        {
+            "metric": metric.name,
+            "band": number,
+            "lower_edge": lower_edge,
+            "upper_edge": band.upper_edge,
+            "points": band.points,
+            "bad_rate": float(band.outcomes.bad_rate),
+            "n_train": band.outcomes.n,
+            "takes_nulls": number == metric.null_band,
+            "n_bad": band.outcomes.n_bad,
+        }
         for metric in metrics
         for number, (lower_edge, band) in enumerate(zip([None, *metric.cuts], metric.bands, strict=True))
     ]
@@ -189,12 +207,21 @@ def weight_table(spark: SparkSession, metrics: Sequence[KeptMetric]) -> DataFram
     """One row per metric, with its weight and the other constants that scoring needs."""
     weights = weights_of(metrics)
     rows = [
-        (
-            *(m.name, m.candidate.criterion, float(m.strength), float(weights[m.name])),
-            *(_criterion_weight(metrics, m.candidate.criterion), m.null_band, m.candidate.window_metric),
-            *(float(m.avg_points), str(m.strength), m.candidate.is_flag, m.candidate.label_decimals, position),
-        )
-        for position, m in enumerate(metrics)
+        {
+            "metric": metric.name,
+            "criterion": metric.candidate.criterion,
+            "strength": float(metric.strength),
+            "weight": float(weights[metric.name]),
+            "criterion_weight": _criterion_weight(metrics, metric.candidate.criterion),
+            "null_band": metric.null_band,
+            "window_metric": metric.candidate.window_metric,
+            "avg_points": float(metric.avg_points),
+            "exact_strength": str(metric.strength),
+            "is_flag": metric.candidate.is_flag,
+            "label_decimals": metric.candidate.label_decimals,
+            "position": position,
+        }
+        for position, metric in enumerate(metrics)
     ]
     schema = """
         metric string, criterion string, strength double, weight double,

@@ -1,13 +1,12 @@
 """Watch a scorecard in use: whether its grades drift over time, and whether groups are treated alike."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.functions.arithmetic import first_reached
+from lendgauge.functions.columns import computed, named, one_row_each, record
 from lendgauge.functions.dates import half_year_start
-from lendgauge.operators.gini import outcome_counts
-from lendgauge.operators.joins import salted_join
-from lendgauge.operators.shaping import one_row_each, record
+from lendgauge.operators.gini import OUTCOME_COUNTS
+from lendgauge.operators.skew import salted_join
 
 AGE_GROUPS = ((60, "60+"), (45, "45-59"), (30, "30-44"))
 YOUNGEST_GROUP = "<30"
@@ -15,17 +14,21 @@ YOUNGEST_GROUP = "<30"
 
 def grade_drift(scored: DataFrame) -> DataFrame:
     """Each grade's share and default rate per half-year, beside those of the training loans."""
-    training = map(F.expr, ["count_if(split = 'train') as n_train", "count_if(split = 'train' and is_bad) as n_train_bad"])
-    cells = scored.groupBy(half_year_start("loan_date").alias("period_start"), "grade").agg(*outcome_counts(), *training)
-    all_train = scored.selectExpr("count_if(split = 'train')").scalar()
-    period, grade = Window.partitionBy("period_start"), Window.partitionBy("grade")
-    return cells.select(
-        *("period_start", "grade", "n", "n_bad"),
-        F.expr("n_bad / n as bad_rate"),
-        (F.col("n") / F.sum("n").over(period)).alias("share"),
-        F.try_divide(F.sum("n_train_bad").over(grade), F.sum("n_train").over(grade)).alias("train_bad_rate"),
-        F.zeroifnull(F.try_divide(F.sum("n_train").over(grade), all_train)).alias("train_share"),
-    ).withColumn("drift", F.expr("bad_rate - train_bad_rate"))
+    training = {"n_train": "count_if(split = 'train')", "n_train_bad": "count_if(split = 'train' and is_bad)"}
+    in_grade = "over (partition by grade)"
+    rates = named(
+        bad_rate="n_bad / n",
+        share="n / sum(n) over (partition by period_start)",
+        train_bad_rate=f"try_divide(sum(n_train_bad) {in_grade}, sum(n_train) {in_grade})",
+        train_share=f"coalesce(try_divide(sum(n_train) {in_grade}, all_train), 0)",
+    )
+    return (
+        scored.groupBy(*named(period_start=half_year_start("loan_date")), "grade")
+        .agg(*named(**OUTCOME_COUNTS, **training))
+        .withColumn("all_train", scored.selectExpr(training["n_train"]).scalar())
+        .select("period_start", "grade", "n", "n_bad", *rates)
+        .withColumns(computed(drift="bad_rate - train_bad_rate"))
+    )
 
 
 def approval_parity(scored: DataFrame, owners: DataFrame) -> DataFrame:
@@ -35,21 +38,21 @@ def approval_parity(scored: DataFrame, owners: DataFrame) -> DataFrame:
     here, after scoring.
     """
     loans = scored.select("loan_id", "account_id", "age_at_loan", "is_bad", "approved")
-    groups = [
-        record(attribute="gender", group_label=F.col("gender")),
-        record(attribute="age", group_label=first_reached(F.col("age_at_loan"), AGE_GROUPS, YOUNGEST_GROUP)),
-    ]
-    rates = [
-        "count(*) as n",
-        "count_if(approved) / count(*) as approval_rate",
-        "count_if(is_bad) / count(*) as bad_rate",
-        "try_divide(count_if(approved and not is_bad), count_if(not is_bad)) as good_approval_rate",
-    ]
-    best_rate = F.max("approval_rate").over(Window.partitionBy("attribute"))
+    groups = one_row_each(
+        record(attribute="'gender'", group_label="gender"),
+        record(attribute="'age'", group_label=first_reached("age_at_loan", AGE_GROUPS, YOUNGEST_GROUP)),
+    )
+    rates = named(
+        n="count(*)",
+        approval_rate="count_if(approved) / count(*)",
+        bad_rate="count_if(is_bad) / count(*)",
+        good_approval_rate="try_divide(count_if(approved and not is_bad), count_if(not is_bad))",
+    )
+    best_rate = "max(approval_rate) over (partition by attribute)"
     return (
         salted_join(loans, owners.select("account_id", "gender"), ["account_id"], "loan_id")
-        .select("is_bad", "approved", one_row_each(groups))
+        .selectExpr("is_bad", "approved", groups)
         .groupBy("attribute", "group_label")
-        .agg(*map(F.expr, rates))
-        .withColumn("approval_ratio", F.try_divide("approval_rate", best_rate))
+        .agg(*rates)
+        .withColumns(computed(approval_ratio=f"try_divide(approval_rate, {best_rate})"))
     )

@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import BIG_INTEGER
-from lendgauge.functions.literals import small_table
-from lendgauge.operators.gini import outcome_counts
+from lendgauge.functions.arithmetic import big
+from lendgauge.functions.columns import computed, named, record
+from lendgauge.functions.literals import is_in, literal, small_table
+from lendgauge.operators.gini import OUTCOME_COUNTS
 from lendgauge.operators.ranking import equal_tile, with_positions
 from lendgauge.operators.segments import bad_rates_by
-from lendgauge.operators.shaping import one_row_each, record, side_by_side, stack
+from lendgauge.operators.shaping import side_by_side, stack
 from lendgauge.scorecard.calibration import DECILES
 from lendgauge.scorecard.evidence import training_loans
 from lendgauge.scorecard.model import Scorecard, of_criterion
-from lendgauge.scorecard.scoring import shrunk_points, with_bands
+from lendgauge.scorecard.scoring import shrunk_points
 from lendgauge.scorecard.settings import APPROVED_GRADES, GRADES, SPLITS
 from lendgauge.scorecard.validation import validation_summary
 
@@ -36,8 +37,8 @@ def portfolio_kpis(scores: DataFrame, scorecard: Scorecard) -> DataFrame:
         "avg(int(approved)) as approval_rate",
         "avg(int(is_bad)) filter (where approved) as bad_rate_approved",
         "avg(int(is_bad)) filter (where not approved) as bad_rate_rejected",
-    ).withColumns(
-        {"approve_cutoff": F.lit(scorecard.calibration.approve_cutoff), "n_kept_metrics": F.lit(len(scorecard.metrics))}
+        f"{literal(scorecard.calibration.approve_cutoff)} as approve_cutoff",
+        f"{len(scorecard.metrics)} as n_kept_metrics",
     )
     ginis = (f"max(gini) filter (where split = '{split}') as gini_{split}" for split in SPLITS)
     return side_by_side([rates, validation_summary(scores).selectExpr(*ginis)])
@@ -45,9 +46,8 @@ def portfolio_kpis(scores: DataFrame, scorecard: Scorecard) -> DataFrame:
 
 def score_histogram(scores: DataFrame, width: int = 5) -> DataFrame:
     """Loans per score bin and decision."""
-    score_from = (F.floor(F.col("score") / width) * width).cast("int")
     return (
-        scores.groupBy(score_from.alias("score_from"), _decision(F.col("approved")).alias("decision"))
+        scores.groupBy(*named(score_from=f"int(floor(score / {width}) * {width})", decision=_decision("approved")))
         .count()
         .selectExpr("score_from", f"score_from + {width} as score_to", "decision", "count as n_loans")
     )
@@ -56,32 +56,27 @@ def score_histogram(scores: DataFrame, width: int = 5) -> DataFrame:
 def score_deciles(scores: DataFrame) -> DataFrame:
     """Ten equal groups of the training loans, best first. `is_stop` marks the first that is no safer than average."""
     loans = training_loans(scores).select("split", "loan_id", "score", "is_bad")
-    tenth = equal_tile(F.col("position"), F.col("n_positions"), DECILES) + 1
-    tenths = (
-        with_positions(loans, [F.desc("score"), "loan_id"])
-        .groupBy("split", tenth.alias("tenth"))
-        .agg(*outcome_counts(), F.min("score").alias("min_score"), F.max("score").alias("max_score"))
-    )
-    split = Window.partitionBy("split")
-    n, n_bad = F.col("n").cast(BIG_INTEGER), F.col("n_bad").cast(BIG_INTEGER)
+    overall = "over (partition by split)"
     return (
-        tenths.withColumn("is_risky", n_bad * F.sum("n").over(split) >= n * F.sum("n_bad").over(split))
-        .withColumn("stop", F.min(F.expr("if(is_risky, tenth, null)")).over(split))
-        .selectExpr("tenth", "n", "min_score", "max_score", "n_bad", "n_bad / n as bad_rate", "tenth = stop as is_stop")
+        with_positions(loans, [F.desc("score"), "loan_id"])
+        .groupBy("split", *named(tenth=f"{equal_tile(DECILES)} + 1"))
+        .agg(*named(**OUTCOME_COUNTS, min_score="min(score)", max_score="max(score)"))
+        .withColumns(computed(is_risky=f"{big('n_bad')} * sum(n) {overall} >= {big('n')} * sum(n_bad) {overall}"))
+        .withColumns(computed(is_stop=f"tenth = min(if(is_risky, tenth, null)) {overall}"))
+        .selectExpr("tenth", "n", "min_score", "max_score", "n_bad", "n_bad / n as bad_rate", "is_stop")
     )
 
 
 def points_by_grade(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """The mean points of each grade on every kept metric and on every criterion that has one."""
     items = [("metric", m.name, shrunk_points(m, scorecard.calibration.shrink_k)) for m in scorecard.metrics]
-    items += [("criterion", c, F.col(f"{c}_points")) for c in scorecard.criteria if of_criterion(scorecard.metrics, c)]
-    means = F.array([record(item_kind=kind, item=item, mean_points=F.avg(points)) for kind, item, points in items])
-    return (
-        with_bands(scored, scorecard.metrics)
-        .groupBy("grade")
-        .agg(means.alias("means"), F.count("*").alias("n_loans"))
-        .select("grade", F.inline("means"), "n_loans")
+    items += [("criterion", c, f"{c}_points") for c in scorecard.criteria if of_criterion(scorecard.metrics, c)]
+    means = ", ".join(
+        record(item_kind=literal(kind), item=literal(item), mean_points=f"avg({points})")
+        for kind, item, points in items
     )
+    per_grade = scored.groupBy("grade").agg(*named(means=f"array({means})", n_loans="count(*)"))
+    return per_grade.selectExpr("grade", "inline(means)", "n_loans")
 
 
 def decision_summary(scores: DataFrame) -> DataFrame:
@@ -91,40 +86,44 @@ def decision_summary(scores: DataFrame) -> DataFrame:
     """
     cells = [(split, grade) for split in SPLITS for grade in GRADES]
     every_cell = small_table(scores.sparkSession, cells, "split string, grade string")
-    decision = _decision(F.col("grade").isin(*APPROVED_GRADES))
+    decision = _decision(is_in("grade", APPROVED_GRADES))
     return (
         stack([scores.select("split", "grade", "is_bad"), every_cell])
         .groupingSets([("split", "grade"), ("split",)], "split", "grade")
-        .agg(F.count("is_bad").alias("n"), F.count_if("is_bad").alias("n_bad"))
-        .select(
+        .agg(*named(n="count(is_bad)", n_bad="count_if(is_bad)"))
+        .selectExpr(
             "split",
-            F.coalesce("grade", F.lit("Total")).alias("grade"),
+            "coalesce(grade, 'Total') as grade",
             "n",
             "n_bad",
-            F.try_divide("n_bad", "n").alias("bad_rate"),
-            decision.alias("decision"),
-            F.when(F.col("grade") == BORDERLINE_GRADE, "To be reviewed").otherwise(decision).alias("review_decision"),
+            "try_divide(n_bad, n) as bad_rate",
+            f"{decision} as decision",
+            f"if(grade = {literal(BORDERLINE_GRADE)}, 'To be reviewed', {decision}) as review_decision",
         )
     )
 
 
 def example_loans(scored: DataFrame) -> DataFrame:
     """The best, the worst and the most narrowly approved loan; ties go to the lowest id."""
-    loan = F.struct("loan_id", "score", "grade", "is_bad", "loan_date", "amount", "duration_months", "monthly_payment")
+    loan = "struct(loan_id, score, grade, is_bad, loan_date, amount, duration_months, monthly_payment)"
     orders = {
-        "highest": F.struct(-F.col("score"), "loan_id"),
-        "lowest": F.struct("score", "loan_id"),
-        "just_approved": F.when(F.col("grade") == BORDERLINE_GRADE, F.struct("score", "loan_id")),
+        "highest": "struct(-score, loan_id)",
+        "lowest": "struct(score, loan_id)",
+        "just_approved": f"if(grade = {literal(BORDERLINE_GRADE)}, struct(score, loan_id), null)",
     }
-    picks = F.array([record(example=name, loan=F.min_by(loan, order)) for name, order in orders.items()])
-    return scored.agg(picks.alias("picks")).select(F.inline("picks")).dropna().select("example", "loan.*")
+    picks = ", ".join(record(example=literal(name), loan=f"min_by({loan}, {order})") for name, order in orders.items())
+    return (
+        scored.selectExpr(f"array({picks}) as picks")
+        .selectExpr("inline(picks)")
+        .where("loan is not null")
+        .select("example", "loan.*")
+    )
 
 
 def segment_default_rate(features: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> DataFrame:
     """The training default rate inside and outside each segment, which is given as a SQL condition."""
-    memberships = {segment: F.expr(condition) for segment, condition in segments.items()}
-    return bad_rates_by(training_loans(features), memberships, "segment", "is_member")
+    return bad_rates_by(training_loans(features), segments, "segment", "is_member")
 
 
-def _decision(approved: Column) -> Column:
-    return F.when(approved, "Approve").when(~approved, "Reject")
+def _decision(approved: str) -> str:
+    return f"case {approved} when true then 'Approve' when false then 'Reject' end"

@@ -6,17 +6,14 @@ The fit ranks training scores with these same expressions, which keeps fitted an
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.functions.arithmetic import first_reached
-from lendgauge.functions.literals import nested_literal
-from lendgauge.operators.shaping import one_row_each, record
+from lendgauge.functions.columns import one_row_each, record
+from lendgauge.functions.literals import literal
 from lendgauge.scorecard.model import KeptMetric, Scorecard, of_criterion, weights_of
-from lendgauge.scorecard.settings import APPROVED_GRADES, GRADES
+from lendgauge.scorecard.settings import GRADES
 
 # Scores are added up with far more digits than a double holds. Mathematically equal scores then become the
 # same double, whichever bands they came from, and an exact half is still one when it is rounded.
@@ -27,20 +24,19 @@ _MONTHS = "decimal(6,2)"
 
 def with_scores(features: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Add `<criterion>_points`, `score`, `grade` and `approved`. The grade rests on the unrounded score."""
-    k = F.lit(scorecard.calibration.shrink_k)
-
-    def mean_points(metrics: Sequence[KeptMetric]) -> Column:
-        return (weighted_points(metrics, k) if metrics else F.lit(None)).cast("double")
-
-    unrounded = {f"{name}_points": mean_points(of_criterion(scorecard.metrics, name)) for name in scorecard.criteria}
-    unrounded["score"] = mean_points(scorecard.metrics)
-    steps = [(scorecard.calibration.thresholds[grade], grade) for grade in GRADES[:-1]]
-    return (
-        with_bands(features, scorecard.metrics)
-        .withColumns(unrounded)
-        .withColumn("grade", first_reached(F.col("score"), steps, GRADES[-1]))
-        .selectExpr(*features.columns, *(f"round({name}, 2) as {name}" for name in unrounded), "grade")
-        .withColumn("approved", F.col("grade").isin(*APPROVED_GRADES))
+    calibration = scorecard.calibration
+    parts = {f"{name}_points": of_criterion(scorecard.metrics, name) for name in scorecard.criteria}
+    parts["score"] = scorecard.metrics
+    unrounded = (
+        f"double({weighted_points(metrics, calibration.shrink_k) if metrics else 'null'}) as _{name}"
+        for name, metrics in parts.items()
+    )
+    steps = [(calibration.thresholds[grade], grade) for grade in GRADES[:-1]]
+    return features.selectExpr("*", *unrounded).selectExpr(
+        *features.columns,
+        *(f"round(_{name}, 2) as {name}" for name in parts),
+        f"{first_reached('_score', steps, GRADES[-1])} as grade",
+        f"_score >= {literal(calibration.approve_cutoff)} as approved",
     )
 
 
@@ -54,71 +50,67 @@ def loan_score(features: DataFrame, scorecard: Scorecard) -> DataFrame:
 
 def metric_points(features: DataFrame, scorecard: Scorecard, carry: Sequence[str] = ()) -> DataFrame:
     """One row per loan and kept metric: the value, its band, the band's points and the points after shrinkage."""
-    records = [
+    records = (
         record(
-            metric=metric.name,
-            raw_value=F.col(metric.name).cast("double"),
-            band=_band(metric),
+            metric=literal(metric.name),
+            raw_value=f"double({metric.name})",
+            band=band_of(metric),
             band_points=_band_points(metric),
             points=shrunk_points(metric, scorecard.calibration.shrink_k),
         )
         for metric in scorecard.metrics
-    ]
-    return with_bands(features, scorecard.metrics).select("loan_id", one_row_each(records), *carry)
+    )
+    return features.selectExpr("loan_id", one_row_each(*records), *carry)
 
 
-def metric_weight(scorecard: Scorecard) -> Column:
-    """The weight of the metric that a row names."""
+def metric_weight(scorecard: Scorecard) -> str:
+    """The weight of the `metric` that a row names."""
     weights = {name: float(weight) for name, weight in weights_of(scorecard.metrics).items()}
-    return F.try_element_at(nested_literal(weights, "map<string,double>"), F.col("metric"))
-
-
-def with_bands(features: DataFrame, metrics: Iterable[KeptMetric]) -> DataFrame:
-    """Add the band numbers that `shrunk_points` and `weighted_points` read. A value on a cut is in the lower band."""
+    return f"try_element_at({literal(weights)}, metric)"
 
-    def band(metric: KeptMetric) -> Column:
-        cuts_below = " + ".join(f"int(double({metric.name}) > {cut!r}d)" for cut in metric.cuts)
-        return F.expr(f"coalesce({cuts_below}, {metric.null_band})")
 
-    return features.withColumns({f"_band_{metric.name}": band(metric) for metric in metrics})
+def band_of(metric: KeptMetric) -> str:
+    """The number of a loan's band. A value on a cut is in the lower band."""
+    cuts_below = " + ".join(f"int(double({metric.name}) > {literal(cut)})" for cut in metric.cuts)
+    return f"coalesce({cuts_below}, {metric.null_band})"
 
 
-def shrunk_points(metric: KeptMetric, k: int) -> Column:
+def shrunk_points(metric: KeptMetric, k: int) -> str:
     """A metric's points. A window metric keeps `months / (months + k)` of their distance from the average."""
     if not metric.candidate.window_metric:
-        return _band_points(metric).cast("double")
-    average, months = float(metric.avg_points), F.col("months_observed")
-    return average + (_band_points(metric) - average) * months / (months + k)
+        return f"double({_band_points(metric)})"
+    average = literal(float(metric.avg_points))
+    return f"({average} + ({_band_points(metric)} - {average}) * months_observed / (months_observed + {k}))"
 
 
-def weighted_points(metrics: Sequence[KeptMetric], k: Column) -> Column:
+def weighted_points(metrics: Sequence[KeptMetric], k: int | str) -> str:
     """The strength-weighted mean of the metrics' `shrunk_points`, as a decimal of high precision."""
     weights = weights_of(metrics)
     settled, uncertain = [], []
     for metric in metrics:
         weight = weights[metric.name]
         if metric.candidate.window_metric:
-            settled.append(F.lit(_decimal(weight * metric.avg_points)).cast(_PRECISE))
+            settled.append(_precise(weight * metric.avg_points))
             uncertain.append(_per_band(metric, (weight * (band.points - metric.avg_points) for band in metric.bands)))
         else:
             settled.append(_per_band(metric, (weight * band.points for band in metric.bands)))
     if uncertain:
-        months = F.col("months_observed").cast(_MONTHS)
-        settled.append((reduce(add, uncertain).cast(_PRECISE) * months / (months + k.cast(_MONTHS))).cast(_PRECISE))
-    return reduce(add, settled).cast(_PRECISE)
+        months = f"cast(months_observed as {_MONTHS})"
+        settled.append(f"cast({_total(uncertain)} * {months} / ({months} + cast({k} as {_MONTHS})) as {_PRECISE})")
+    return _total(settled)
 
 
-def _band(metric: KeptMetric) -> Column:
-    return F.col(f"_band_{metric.name}")
+def _band_points(metric: KeptMetric) -> str:
+    return f"{literal([band.points for band in metric.bands])}[{band_of(metric)}]"
 
 
-def _band_points(metric: KeptMetric) -> Column:
-    return nested_literal([band.points for band in metric.bands], "array<int>")[_band(metric)]
+def _per_band(metric: KeptMetric, values: Iterable[Fraction]) -> str:
+    return f"array({', '.join(map(_precise, values))})[{band_of(metric)}]"
 
 
-def _per_band(metric: KeptMetric, values: Iterable[Fraction]) -> Column:
-    return nested_literal([_decimal(value) for value in values], f"array<{_PRECISE}>")[_band(metric)]
+def _precise(value: Fraction) -> str:
+    return literal(Decimal(f"{round(value * 10**_PLACES)}e-{_PLACES}"))
 
 
-def _decimal(value: Fraction) -> Decimal:
-    return Decimal(f"{round(value * 10**_PLACES)}e-{_PLACES}")
+def _total(terms: Iterable[str]) -> str:
+    return f"cast({' + '.join(terms)} as {_PRECISE})"

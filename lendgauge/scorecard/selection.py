@@ -18,12 +18,17 @@ DUPLICATE = "dropped_duplicate"
 
 @dataclass(frozen=True)
 class MetricProfile:
-    """A candidate on the training loans: its Gini, its bands before any pooling, and the loans without a value."""
+    """A candidate on the training loans: its Gini, its bands before any pooling, and the loans without a value.
+
+    `gini_all` and `quartile_rates` are only reported. The former includes the test loans, so no choice may use it.
+    """
 
     candidate: Candidate
     gini: Fraction | None
     bands: tuple[Band, ...]
     missing: Outcomes
+    gini_all: Fraction | None = None
+    quartile_rates: tuple[Fraction, ...] = ()
 
     @property
     def strength(self) -> Fraction | None:

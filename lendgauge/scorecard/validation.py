@@ -7,12 +7,14 @@ These reports use the stored score, which has two decimals. A group of any size
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lendgauge.bank.layouts import FINISHED_STATUSES
-from lendgauge.functions.arithmetic import first_reached, rounded_ratio
-from lendgauge.operators.gini import n_pairs, net_pairs, outcome_counts, with_step_totals
+from lendgauge.functions.arithmetic import first_reached, ratio, rounded_ratio
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.literals import is_in, literal
+from lendgauge.operators.gini import OUTCOME_COUNTS, OUTCOME_SUMS, n_pairs, net_pairs
+from lendgauge.operators.ranking import with_step_totals
 
 RATE_DECIMALS = 4
 # Loans issued by this date had a full year in which to default before the ledger ends.
@@ -20,52 +22,54 @@ MATURED_BY = date(1997, 12, 31)
 # A 95% interval reaches this many standard errors to each side.
 NORMAL_95 = 1.96
 
+# Aggregates over `_score_steps`.
+_RANKING_POWER = {"gini": rounded_ratio(net_pairs(), n_pairs(), RATE_DECIMALS), **OUTCOME_SUMS}
+
 
 def validation_summary(scores: DataFrame) -> DataFrame:
     """Per split: how well the score ranks, how many loans it approves, and how both decisions turned out."""
-    decisions = map(F.expr, ["count_if(approved) as n_approved", "count_if(approved and is_bad) as n_bad_approved"])
-    return (
-        _score_steps(scores, ["split"], *decisions)
-        .groupBy("split")
-        .agg(
-            *_ranking_power(),
-            _rate("sum(n_approved)", "sum(n)").alias("approval_rate"),
-            _rate("sum(n_bad_approved)", "sum(n_approved)").alias("bad_rate_approved"),
-            _rate("sum(n_bad - n_bad_approved)", "sum(n - n_approved)").alias("bad_rate_rejected"),
-        )
+    decisions = {"n_approved": "count_if(approved)", "n_bad_approved": "count_if(approved and is_bad)"}
+    figures = named(
+        **_RANKING_POWER,
+        approval_rate=_rate("sum(n_approved)", "sum(n)"),
+        bad_rate_approved=_rate("sum(n_bad_approved)", "sum(n_approved)"),
+        bad_rate_rejected=_rate("sum(n_bad - n_bad_approved)", "sum(n - n_approved)"),
     )
+    return _score_steps(scores, ["split"], **decisions).groupBy("split").agg(*figures)
 
 
 def validation_by_grade(scores: DataFrame) -> DataFrame:
     """Per split and grade: loans, defaults, the default rate and the grade's share of the split."""
     return (
         scores.groupBy("split", "grade")
-        .agg(*outcome_counts())
-        .withColumn("n_split", F.sum("n").over(Window.partitionBy("split")))
-        .withColumns({"bad_rate": _rate("n_bad", "n"), "share": _rate("n", "n_split")})
-        .drop("n_split")
+        .agg(*named(**OUTCOME_COUNTS))
+        .withColumns(computed(n_split="sum(n) over (partition by split)"))
+        .select("split", "grade", "n", "n_bad", *named(bad_rate=_rate("n_bad", "n"), share=_rate("n", "n_split")))
     )
 
 
 def validation_finished(scored: DataFrame, matured_by: date = MATURED_BY) -> DataFrame:
     """The Gini on two overlapping cohorts whose outcome has had time to show. Needs `loan_date` beside the score."""
-    cohorts = F.array(
-        F.when(F.col("status").isin(*FINISHED_STATUSES), "finished_A_vs_B"),
-        F.when(F.col("loan_date") <= matured_by, "issued_12m_before_data_end"),
-    )
-    members = scored.select(F.explode(cohorts).alias("cohort"), "split", "score", "is_bad").dropna(subset="cohort")
-    return _score_steps(members, ["cohort", "split"]).groupBy("cohort", "split").agg(*_ranking_power())
+    cohorts = {
+        "finished_A_vs_B": is_in("status", FINISHED_STATUSES),
+        "issued_12m_before_data_end": f"loan_date <= {literal(matured_by)}",
+    }
+    memberships = ", ".join(f"if({condition}, {literal(cohort)}, null)" for cohort, condition in cohorts.items())
+    members = scored.selectExpr(f"explode(array({memberships})) as cohort", "split", "score", "is_bad")
+    steps = _score_steps(members.where("cohort is not null"), ["cohort", "split"])
+    return steps.groupBy("cohort", "split").agg(*named(**_RANKING_POWER))
 
 
 def validation_history(scored: DataFrame) -> DataFrame:
     """Whether young accounts are favoured or penalised. Needs `history_months` beside the score."""
-    bucket = first_reached(F.col("history_months"), [(12, "12+"), (6, "6-12")], "<6")
-    return scored.groupBy(bucket.alias("history_bucket")).agg(
-        F.count("*").alias("n"),
-        _rate("count_if(is_bad)", "count(*)").alias("bad_rate"),
-        rounded_ratio(F.sum(F.col("score").cast("decimal(5,2)")), F.count("*"), 2).alias("avg_score"),
-        _rate("count_if(approved)", "count(*)").alias("approval_rate"),
+    bucket = first_reached("history_months", [(12, "12+"), (6, "6-12")], "<6")
+    figures = named(
+        n="count(*)",
+        bad_rate=_rate("count_if(is_bad)", "count(*)"),
+        avg_score=rounded_ratio("sum(cast(score as decimal(5,2)))", "count(*)", 2),
+        approval_rate=_rate("count_if(approved)", "count(*)"),
     )
+    return scored.groupBy(*named(history_bucket=bucket)).agg(*figures)
 
 
 def gini_confidence(scores: DataFrame) -> DataFrame:
@@ -74,44 +78,36 @@ def gini_confidence(scores: DataFrame) -> DataFrame:
     The Gini is the mean, over all pairs of a good and a bad loan, of +1, 0 or -1. For such a two-sample
     U-statistic the variance under resampling of both classes has a closed form, so nothing is drawn at random.
     """
-    counts = scores.groupBy("split", "score").agg(*outcome_counts()).withColumn("n_good", F.expr("n - n_bad"))
-    steps = with_step_totals(counts, ["split"], F.desc("score"), ["n", "n_bad", "n_good"])
-
-    def mean_square(own: str, other: str) -> Column:
-        """Over the loans of one class: the squared mean result of a loan's pairs."""
-        lead = f"try_divide(2 * {other}_before + {other} - {other}_total, {other}_total)"
-        return F.expr(f"try_divide(sum({own} * pow({lead}, 2)), sum({own}))")
-
-    pairs = n_pairs().cast("double")
-    squared_gini = F.try_divide(net_pairs().cast("double"), pairs) ** 2
-    untied_share = 1 - F.try_divide(F.expr("sum(double(n_bad) * n_good)"), pairs)
-    variance = F.try_divide(
-        (F.sum("n_good") - 1) * (mean_square("n_bad", "n_good") - squared_gini)
-        + (F.sum("n_bad") - 1) * (mean_square("n_good", "n_bad") - squared_gini)
-        + (untied_share - squared_gini),
-        pairs,
+    counts = scores.groupBy("split", "score").agg(*named(**OUTCOME_COUNTS, n_good="count_if(not is_bad)"))
+    steps = with_step_totals(counts, "-score", ["n", "n_bad", "n_good"], ["split"])
+    squared_gini = f"pow({ratio(net_pairs(), n_pairs())}, 2)"
+
+    def spread_within(own: str, other: str) -> str:
+        """Over the loans of one class: the variance of the mean result of a loan's pairs."""
+        lead = ratio(f"2 * {other}_before + {other} - {other}_total", f"{other}_total")
+        return f"({ratio(f'sum({own} * pow({lead}, 2))', f'sum({own})')} - {squared_gini})"
+
+    terms = [
+        f"(sum(n_good) - 1) * {spread_within('n_bad', 'n_good')}",
+        f"(sum(n_bad) - 1) * {spread_within('n_good', 'n_bad')}",
+        f"1 - {ratio('sum(double(n_bad) * n_good)', n_pairs())} - {squared_gini}",
+    ]
+    interval = named(
+        gini_low=f"nvl2(gini, greatest(gini - {NORMAL_95} * standard_error, -1), null)",
+        gini_high=f"nvl2(gini, least(gini + {NORMAL_95} * standard_error, 1), null)",
     )
     return (
         steps.groupBy("split")
-        .agg(*_ranking_power(), F.sqrt(F.abs(variance)).alias("standard_error"))
-        .selectExpr(
-            *("split", "n", "n_bad", "gini", "standard_error"),
-            f"nvl2(gini, greatest(gini - {NORMAL_95} * standard_error, -1), null) as gini_low",
-            f"nvl2(gini, least(gini + {NORMAL_95} * standard_error, 1), null) as gini_high",
-        )
+        .agg(*named(**_RANKING_POWER, standard_error=f"sqrt(abs({ratio(' + '.join(terms), n_pairs())}))"))
+        .select("split", "n", "n_bad", "gini", "standard_error", *interval)
     )
 
 
-def _score_steps(scores: DataFrame, by: Sequence[str], *counts: Column) -> DataFrame:
+def _score_steps(scores: DataFrame, by: Sequence[str], **counts: str) -> DataFrame:
     """Best score first, so the Gini is positive when defaults come late."""
-    steps = scores.groupBy(*by, "score").agg(*outcome_counts(), *counts)
-    return with_step_totals(steps, by, F.desc("score"), ["n"])
-
-
-def _ranking_power() -> list[Column]:
-    gini = rounded_ratio(net_pairs(), n_pairs(), RATE_DECIMALS)
-    return [gini.alias("gini"), F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")]
+    steps = scores.groupBy(*by, "score").agg(*named(**OUTCOME_COUNTS, **counts))
+    return with_step_totals(steps, "-score", ["n"], by)
 
 
-def _rate(part: str, whole: str) -> Column:
-    return rounded_ratio(F.expr(part), F.expr(whole), RATE_DECIMALS)
+def _rate(part: str, whole: str) -> str:
+    return rounded_ratio(part, whole, RATE_DECIMALS)

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendgauge.concurrency import map_together
@@ -67,15 +66,15 @@ def _read_layout(spark: SparkSession, paths: list[str], header: Sequence[str], d
     if missing:
         raise ExtractError(f"The header of {paths[0]} lacks the declared field(s) {', '.join(missing)}")
 
-    def declared_column(field: StructField) -> Column:
-        value = F.col(f"field_{header.index(field.name)}")
+    def declared_column(field: StructField) -> str:
+        value = f"field_{header.index(field.name)}"
         if not isinstance(field.dataType, StringType):
             value = fields.whole_number(value, field.dataType.simpleString())
-        return value.alias(field.name)
+        return f"{value} as `{field.name}`"
 
     by_position = ", ".join(f"field_{position} string" for position in range(len(header)))
     lines = spark.read.options(**EXTRACT_FORMAT).schema(by_position).csv(paths)
-    return lines.select([declared_column(field) for field in declared])
+    return lines.selectExpr(*map(declared_column, declared))
 
 
 def write_export(rows: DataFrame, folder: str) -> None:

@@ -3,14 +3,14 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.bank import ingest
-from lendgauge.bank.ledger import warnings
+from lendgauge.bank.ledger import MONEY_IN, MONEY_OUT, RECEIVED_ON, Ledger, is_penalty
 from lendgauge.functions.arithmetic import money_sum
-from lendgauge.functions.dates import month_start, utc_date
+from lendgauge.functions.columns import computed, named
+from lendgauge.functions.dates import month_start
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.streaming.runtime import start
@@ -29,25 +29,25 @@ class LedgerIngest:
 
     def start(self, raw_ledger: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        dated = raw_ledger.withColumn("received_date", utc_date("received_at"))
+        dated = raw_ledger.withColumns(computed(received_date=RECEIVED_ON))
         first_arrivals = ingest.screened(dated.dropDuplicates(["trans_id"]), "trans", carry=["received_date"])
         # Copies vanish in the deduplication, so every row also sends a bare receipt past it to be counted.
         receipts = dated.select("received_date")
         return start(self._warehouse, self.NAME, stack([first_arrivals, receipts]), self._batches, self._store, every)
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        daily = [
-            "count_if(quarantined is null) as n_received",
-            "count_if(quarantined) as n_rejected",
-            "count_if(not quarantined) as n_loaded",
-            "count_if(not quarantined and trans_date < received_date) as n_late",
-            "max(datediff(received_date, trans_date)) filter (where not quarantined) as max_delay_days",
-        ]
+        daily = named(
+            n_received="count_if(quarantined is null)",
+            n_rejected="count_if(quarantined)",
+            n_loaded="count_if(not quarantined)",
+            n_late="count_if(not quarantined and trans_date < received_date)",
+            max_delay_days="max(datediff(received_date, trans_date)) filter (where not quarantined)",
+        )
         with _computed_once(batch) as rows:
             tables = {
                 "trans": ingest.loaded_rows(rows, "trans"),
                 "quarantine": ingest.quarantined_rows({"trans": rows}),
-                "arrivals": rows.groupBy("received_date").agg(*map(F.expr, daily)),
+                "arrivals": rows.groupBy("received_date").agg(*daily),
             }
             self._batches.publish(tables, label)
 
@@ -61,15 +61,15 @@ class LedgerIngest:
 
     def read(self) -> DataFrame:
         """Per day of arrival: the rows received, what became of them, and how late they were."""
-        totals = [
-            "sum(n_received) as n_received",
-            "sum(n_received - n_rejected - n_loaded) as n_repeated",
-            "sum(n_rejected) as n_rejected",
-            "sum(n_loaded) as n_loaded",
-            "sum(n_late) as n_late",
-            "max(max_delay_days) as max_delay_days",
-        ]
-        return self._batches.appended("arrivals").groupBy("received_date").agg(*map(F.expr, totals))
+        totals = named(
+            n_received="sum(n_received)",
+            n_repeated="sum(n_received - n_rejected - n_loaded)",
+            n_rejected="sum(n_rejected)",
+            n_loaded="sum(n_loaded)",
+            n_late="sum(n_late)",
+            max_delay_days="max(max_delay_days)",
+        )
+        return self._batches.appended("arrivals").groupBy("received_date").agg(*totals)
 
 
 class AccountMonths:
@@ -83,19 +83,15 @@ class AccountMonths:
 
     def start(self, raw_ledger: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        months = (
-            _accepted(raw_ledger)
-            .select("trans_id", "account_id", "trans_date", "trans_type", "amount", "balance")
-            .dropDuplicates(["trans_id"])
-            .groupBy("account_id", month_start("trans_date"))
-            .agg(
-                F.count("*").alias("n_transactions"),
-                money_sum(F.expr("if(trans_type = 'credit', amount, null)")).alias("money_in"),
-                money_sum(F.expr("if(trans_type = 'withdrawal', amount, null)")).alias("money_out"),
-                F.min("balance").alias("min_balance"),
-                F.max_by("balance", F.struct("trans_date", "trans_id")).alias("end_balance"),
-            )
+        rows = Ledger(raw_ledger, is_raw=True).transactions("trans_date", "trans_type", "amount", "balance")
+        totals = named(
+            n_transactions="count(*)",
+            money_in=money_sum(MONEY_IN),
+            money_out=money_sum(MONEY_OUT),
+            min_balance="min(balance)",
+            end_balance="max_by(balance, struct(trans_date, trans_id))",
         )
+        months = rows.groupBy("account_id", *named(month_start=month_start("trans_date"))).agg(*totals)
         return start(self._warehouse, self.NAME, months, self._table, self._table.upsert, every)
 
     def read(self) -> DataFrame:
@@ -116,36 +112,33 @@ class WarningSpells:
 
     def start(self, raw_ledger: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = warnings(_accepted(raw_ledger)).select("trans_id", "account_id", "trans_date", "is_penalty", "balance")
-        return start(self._warehouse, self.NAME, rows.dropDuplicates(["trans_id"]), self._table, self._store, every)
+        rows = Ledger(raw_ledger, is_raw=True).warnings().transactions("trans_date", "balance", is_penalty=is_penalty())
+        return start(self._warehouse, self.NAME, rows, self._table, self._store, every)
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        one_day_spells = batch.groupBy("account_id", F.col("trans_date").alias("first_date")).agg(
-            F.max("trans_date").alias("last_date"),
-            F.count("*").alias("n_warnings"),
-            F.count_if("is_penalty").alias("n_penalties"),
-            F.min("balance").alias("min_balance"),
-        )
+        totals = named(n_warnings="count(*)", n_penalties="count_if(is_penalty)", min_balance="min(balance)")
+        days = named(first_date="trans_date", last_date="trans_date")
+        one_day_spells = batch.groupBy("account_id", *days).agg(*totals)
         with _computed_once(one_day_spells) as arrived:
             pieces = [arrived, self._table.read(keys=arrived)] if self._table.exists() else [arrived]
             self._table.upsert(self._merged(stack(pieces)), label)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Join pieces that overlap or lie close. An account has at most two pieces per calendar day."""
-        by_start = Window.partitionBy("account_id").orderBy("first_date")
-        reached = F.max("last_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.datediff("first_date", reached) <= self._max_gap_days
-        totals = [
-            "max(last_date) as last_date",
-            "sum(n_warnings) as n_warnings",
-            "sum(n_penalties) as n_penalties",
-            "min(min_balance) as min_balance",
-        ]
+        by_start = "partition by account_id order by first_date"
+        reached = f"max(last_date) over ({by_start} rows between unbounded preceding and 1 preceding)"
+        continues = f"datediff(first_date, {reached}) <= {self._max_gap_days}"
+        totals = named(
+            last_date="max(last_date)",
+            n_warnings="sum(n_warnings)",
+            n_penalties="sum(n_penalties)",
+            min_balance="min(min_balance)",
+        )
         return (
-            pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("first_date")))
-            .withColumn("first_date", F.max("opens").over(by_start))
+            pieces.withColumns(computed(opens=f"if({continues}, null, first_date)"))
+            .withColumns(computed(first_date=f"max(opens) over ({by_start})"))
             .groupBy("account_id", "first_date")
-            .agg(*map(F.expr, totals))
+            .agg(*totals)
         )
 
     def read(self) -> DataFrame:
@@ -153,10 +146,6 @@ class WarningSpells:
         return self._table.read()
 
 
-def _accepted(raw_ledger: DataFrame) -> DataFrame:
-    return ingest.typed(raw_ledger, "trans").where("reject_reason is null")
-
-
 @contextmanager
 def _computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Hold a batch that is read several times. Lost blocks are recomputed from the batch's files and state."""

@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.bank import ingest
+from lendgauge.bank.activity import DEFAULT_LOOKBACK, Lookback
 from lendgauge.bank.features import measure_loans
-from lendgauge.bank.ledger import LOOKBACK_DAYS
 from lendgauge.bank.tables import BankTables
 from lendgauge.plans.stages import load_scorecard
 from lendgauge.plans.warehouse import Warehouse
@@ -19,13 +18,15 @@ from lendgauge.scorecard.scoring import with_scores
 from lendgauge.streaming.runtime import start
 
 
-def decide(raw_loans: DataFrame, tables: BankTables, scorecard: Scorecard, days: int = LOOKBACK_DAYS) -> DataFrame:
+def decide(
+    raw_loans: DataFrame, tables: BankTables, scorecard: Scorecard, lookback: Lookback = DEFAULT_LOOKBACK
+) -> DataFrame:
     """One row per raw loan: its score, grade and decision, or an `outcome` that says why it has none."""
     loans = ingest.typed(raw_loans, "loan")
-    scored = with_scores(measure_loans(loans.where("reject_reason is null"), tables, days), scorecard)
-    outcome = F.when(F.isnotnull("reject_reason"), "invalid").when(F.isnull("grade"), "no_features").otherwise("scored")
-    return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").select(
-        "loan_id", outcome.alias("outcome"), "score", "grade", "approved"
+    scored = with_scores(measure_loans(loans.where("reject_reason is null"), tables, lookback), scorecard)
+    outcome = "case when reject_reason is not null then 'invalid' else nvl2(grade, 'scored', 'no_features') end"
+    return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").selectExpr(
+        "loan_id", f"{outcome} as outcome", "score", "grade", "approved"
     )
 
 
@@ -34,10 +35,10 @@ class LoanDecisions:
 
     NAME = "loan_decisions"
 
-    def __init__(self, warehouse: Warehouse, tables: BankTables, days: int = LOOKBACK_DAYS):
+    def __init__(self, warehouse: Warehouse, tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK):
         self._warehouse = warehouse
         self._tables = tables
-        self._days = days
+        self._lookback = lookback
         self._batches = warehouse.dataset(self.NAME)
 
     def start(self, raw_loans: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -45,7 +46,7 @@ class LoanDecisions:
         scorecard = load_scorecard(self._warehouse)
 
         def store(batch: DataFrame, label: str) -> None:
-            self._batches.publish({"decisions": decide(batch, self._tables, scorecard, self._days)}, label)
+            self._batches.publish({"decisions": decide(batch, self._tables, scorecard, self._lookback)}, label)
 
         return start(self._warehouse, self.NAME, raw_loans, self._batches, store, every)
 
