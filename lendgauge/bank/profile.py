@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from lendgauge.bank import layouts
-from lendgauge.bank.ledger import SENDER, Ledger
+from lendgauge.bank.ledger import MONEY_IN, MONEY_OUT, SENDER, Ledger
 from lendgauge.bank.tables import BankTables
-from lendgauge.functions.arithmetic import MONEY, rounded_ratio
-from lendgauge.functions.columns import named
+from lendgauge.functions.arithmetic import MONEY, MONEY_TOTAL, money_sum, rounded_ratio
+from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import month_start
 from lendgauge.functions.literals import literal
 from lendgauge.operators.constraints import audit, exactly_one, one_of, refers_to, unique
@@ -104,6 +104,25 @@ def approx_ledger_profile(ledger: Ledger) -> DataFrame:
     return rows.groupBy("month_start").agg(*figures)
 
 
+def balance_breaks(ledger: Ledger) -> DataFrame:
+    """The days on which an account's closing balance does not follow from the one before and the day's movements.
+
+    `unexplained` is the net amount of the rows that are missing, quarantined or wrong. An account's first day has
+    nothing to be checked against. Rows are summed per day first, so an account is sorted as one row per day.
+    """
+    day_totals = named(net_flow=money_sum("movement"), end_balance="max_by(balance, trans_id)")
+    day_before = "over (partition by account_id order by trans_date)"
+    previous = named(previous_date=f"lag(trans_date) {day_before}", previous_balance=f"lag(end_balance) {day_before}")
+    return (
+        ledger.transactions("trans_date", "balance", movement=f"coalesce({MONEY_IN}, -{MONEY_OUT})")
+        .groupBy("account_id", "trans_date")
+        .agg(*day_totals)
+        .select("account_id", "trans_date", *previous, "net_flow", "end_balance")
+        .withColumns(computed(unexplained=f"cast(end_balance - previous_balance - net_flow as {MONEY_TOTAL})"))
+        .where("unexplained != 0")
+    )
+
+
 def check_constraints(tables: BankTables) -> DataFrame:
     """Count broken links, repeated keys, unknown codes and accounts without exactly one owner."""
     others = {table: tables[table] for table in tables if table != "trans"}

@@ -10,6 +10,8 @@ MONEY_TOTAL = "decimal(22,2)"
 # Wide enough for products of row counts, which overflow 64 bits on large portfolios.
 BIG_INTEGER = "decimal(38,0)"
 
+_QUOTIENT_PLACES = 6
+
 
 def big(count: str) -> str:
     """A count in a type that can be multiplied by another count."""
@@ -52,16 +54,14 @@ def ratio(numerator: str, denominator: str) -> str:
 
 
 def rounded_ratio(numerator: str, denominator: str | int, places: int, data_type: str = "double") -> str:
-    """The quotient of two counts or amounts to `places` decimals, exact halves away from zero.
+    """The quotient of two counts or amounts to at most six `places`, exact halves away from zero.
 
-    The quotient is cut off one digit past `places` in integer arithmetic and only then rounded, so it
-    is never rounded twice. It is null when dividing by zero.
+    Spark rounds a quotient of wide decimals to six places. The divisor is scaled so that this is the only rounding,
+    since a second one could carry a value just below a half across it. The result is null when dividing by zero.
     """
-    scale = 10 ** (places + 1)
-    dividend = f"cast({numerator} as decimal(30,2)) * {scale}"
-    divisor = f"cast({denominator} as decimal(30,2))"
-    digits = f"cast(try_divide({dividend} - try_mod({dividend}, {divisor}), {divisor}) as decimal(30,0))"
-    return f"cast(round({digits} / {scale}, {places}) as {data_type})"
+    shift = 10 ** (_QUOTIENT_PLACES - places)
+    quotient = f"try_divide(cast({numerator} as decimal(38,2)), cast({denominator} as decimal(30,2)) * {shift})"
+    return f"cast(round({quotient} * {shift}, {places}) as {data_type})"
 
 
 def first_reached(value: str, steps: Iterable[tuple[Any, Any]], otherwise: Any) -> str:

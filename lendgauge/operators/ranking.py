@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.functions.columns import computed, named
 from lendgauge.functions.literals import literal, nested_literal
-from lendgauge.operators.shaping import long_format
+from lendgauge.operators.shaping import evaluated_once, long_format
 from lendgauge.operators.sizing import fits_one_task
 from lendgauge.sources.scratch import materialize
 
@@ -139,4 +139,4 @@ def _with_offsets(sliced: DataFrame, by: str | None, sums: Mapping[str, str], **
     names = [*(f"{name}_{part}" for name in sums for part in ("before", "total")), *extras]
     struct = ", ".join(f"{name}: bigint" for name in names)
     offsets = nested_literal(slices, f"array<map<string, struct<{struct}>>>")
-    return sliced.selectExpr("*", f"{offsets}[_slice][{group}] as _offsets")
+    return evaluated_once(sliced, ["*"], _offsets=f"{offsets}[_slice][{group}]")

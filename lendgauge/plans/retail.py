@@ -18,7 +18,7 @@ from lendgauge.sources.store import Dataset, Version
 
 CUSTOMER_SCORES, SCORE_HISTORY, SCORE_VALIDATION = "customer_scores", "score_history", "customer_score_validation"
 LOANS, OFFERS, MONTHLY_ACTIVITY, CREDIT_SAMPLE = "loans", "offers", "monthly_activity", "credit_sample"
-SCORE_TABLE, CROSSTAB_TABLE, LINE_TABLE = "scores", "grade_crosstab", "lines"
+SCORE_TABLE, CROSSTAB_TABLE, DISTRIBUTION_TABLE, LINE_TABLE = "scores", "grade_crosstab", "grade_distribution", "lines"
 
 SPOT_CHECKS = 20
 
@@ -47,7 +47,7 @@ def validate_customer_scores(warehouse: Warehouse, customers: DataFrame) -> Vers
     scores = customer_scores(warehouse)
     reports = {
         CROSSTAB_TABLE: scorecard.grade_crosstab(scores, customers),
-        "grade_distribution": scorecard.grade_distribution(scores),
+        DISTRIBUTION_TABLE: scorecard.grade_distribution(scores),
         "score_agreement": scorecard.score_agreement(scores, customers),
         "spot_checks": scores.orderBy("customer_id").limit(SPOT_CHECKS),
     }
@@ -66,7 +66,7 @@ def extend_score_history(warehouse: Warehouse, tables: RetailTables, dates: Iter
 
 def score_history(warehouse: Warehouse) -> DataFrame:
     """The stored scores of all dates, each with its change since the date before."""
-    days = FileSystem(warehouse.spark, warehouse.location).names(f"{warehouse.location}/{SCORE_HISTORY}")
+    days = FileSystem(warehouse.spark, warehouse.location).names(f"{warehouse.location}/{SCORE_HISTORY}", "????-??-??")
     datasets = (warehouse.dataset(f"{SCORE_HISTORY}/{day}") for day in days)
     runs = [dataset.current().table(SCORE_TABLE) for dataset in datasets if dataset.exists()]
     if not runs:

@@ -78,6 +78,11 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_ledger_profile(typed_tables(spark, data_dir).ledger)
 
 
+def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account days on which the balance does not follow from the movements, which points to lost rows."""
+    return profile.balance_breaks(typed_tables(spark, data_dir).ledger)
+
+
 def check_bank_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the keys, links and code lists of the typed bank tables."""
     return profile.check_constraints(typed_tables(spark, data_dir))

@@ -99,6 +99,12 @@ def delinquency_events(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return servicing.delinquency_events(tables[APPLICATIONS], tables[PAYMENTS], as_of)
 
 
+def vintage_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The share of each payout quarter's loans that has turned delinquent, by their age."""
+    tables = retail_tables(spark, data_dir)
+    return servicing.vintage_curves(tables[APPLICATIONS], tables[PAYMENTS], as_of)
+
+
 def merge_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the transactions load by load; return monthly activity with the part that restated closed months."""
     warehouse, tables = Warehouse.temporary(spark), retail_tables(spark, data_dir)
@@ -158,6 +164,11 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_customers(read_table(spark, data_dir, CUSTOMERS))
 
 
+def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that were booked more than once under different ids."""
+    return audits.double_postings(read_table(spark, data_dir, TRANSACTIONS))
+
+
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a transaction category and the common label it most likely means."""
     return audits.category_spellings(read_table(spark, data_dir, TRANSACTIONS))

@@ -78,6 +78,11 @@ def grade_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.grade_drift(LoanBook.read(spark, data_dir).scored)
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each candidate metric has shifted between the training loans and the later ones."""
+    return monitoring.population_stability(LoanBook.read(spark, data_dir).features)
+
+
 def approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and default rates by gender and age group."""
     book = LoanBook.read(spark, data_dir)
@@ -97,6 +102,12 @@ def loan_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.table(reports.EXPLANATION_TABLE)
 
 
+def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics that cost each rejected loan its points, costliest first."""
+    book = LoanBook.read(spark, data_dir)
+    return explanation.decline_reasons(book.features, book.fit.scorecard)
+
+
 def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the seven CSV extracts and return their sizes as read back."""
     warehouse = Warehouse.temporary(spark)
@@ -114,6 +125,11 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.score_deciles(LoanBook.read(spark, data_dir).scored)
 
 
+def cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals, defaults and amounts at every whole-number approval line."""
+    return portfolio.cutoff_tradeoff(LoanBook.read(spark, data_dir).scored)
+
+
 def points_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean points per grade on every kept metric and criterion."""
     book = LoanBook.read(spark, data_dir)

@@ -14,12 +14,12 @@ def names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    """The named statement, ready to run."""
-    return with_dependencies(_text(name))
+def statement(name: str, **substitutes: str) -> str:
+    """The named statement, ready to run, with other SQL in place of the `substitutes` among those it uses."""
+    return with_dependencies(_text(name), **substitutes)
 
 
-def with_dependencies(select: str) -> str:
+def with_dependencies(select: str, **substitutes: str) -> str:
     """Put everything that `select` uses, directly or not, in front of it as common table expressions."""
     needed: dict[str, str] = {}
 
@@ -27,8 +27,9 @@ def with_dependencies(select: str) -> str:
         comments = (line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES))
         for name in " ".join(comments).split():
             if name not in needed:
-                add_used_by(_text(name))
-                needed[name] = _text(name)
+                used = substitutes.get(name) or _text(name)
+                add_used_by(used)
+                needed[name] = used
 
     add_used_by(select)
     definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in needed.items())

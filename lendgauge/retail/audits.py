@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import cents, if_positive, money_sum, ratio
+from lendgauge.functions.arithmetic import MONEY_TOTAL, cents, if_positive, money_sum, ratio
 from lendgauge.functions.columns import computed, named, one_row_each, record
 from lendgauge.functions.literals import nested_literal
 from lendgauge.functions.text import letters_and_digits, masked, normalized
@@ -73,6 +73,20 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def double_postings(transactions: DataFrame) -> DataFrame:
+    """Transactions booked more than once under different ids: one row for each set that agrees in everything else.
+
+    They inflate the activity and the spending that the scorecard measures, by `excess_amount`.
+    """
+    figures = named(
+        first_transaction_id="min(transaction_id)",
+        n_postings="count(*)",
+        excess_amount=f"cast(amount * (count(*) - 1) as {MONEY_TOTAL})",
+    )
+    alike = transactions.groupBy("account_id", "transaction_date", "amount", "category")
+    return alike.agg(*figures).where("n_postings > 1")
+
+
 def category_spellings(transactions: DataFrame) -> DataFrame:
     """Every spelling of a category with its rows and amount, and the common label that it most likely means."""
     figures = named(n_rows="count(*)", amount_total=money_sum("amount"), normalized=normalized("category"))

@@ -1,4 +1,4 @@
-"""Loan servicing: instalments, balances, days past due and delinquency events."""
+"""Loan servicing: instalments, balances, days past due, delinquency events and how they build up by vintage."""
 
 from datetime import date
 
@@ -104,6 +104,36 @@ def delinquency_events(applications: DataFrame, payments: DataFrame, as_of: date
     )
 
 
+def vintage_curves(applications: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """How quickly the loans of each payout quarter turn delinquent, to compare quarters at the same age.
+
+    One row per quarter and instalment period since payout: `n_delinquent` loans had reached the first delinquency
+    step by its end. A curve stops at the age of the quarter's youngest loan, so every point covers all its loans.
+    """
+    missed = payments.where("status = 'missed'").groupBy("application_id").agg(*named(missed_on="min(due_date)"))
+    days_to_delinquency = f"datediff(missed_on, disbursement_date) + {min(DELINQUENCY_STEPS.values())}"
+    cell = named(
+        payout_quarter="trunc(disbursement_date, 'quarter')",
+        turned_in=f"nvl2(missed_on, greatest(int(ceil(({days_to_delinquency}) / {DAYS_PER_INSTALMENT})), 1), null)",
+    )
+    # A quarter has at most one step per period of the calendar.
+    per_quarter = named(n_loans="sum(n)", age="int(min(age))", steps="collect_list(struct(turned_in, n))")
+    so_far = "aggregate(filter(steps, step -> step.turned_in <= period), 0L, (total, step) -> total + step.n)"
+    return (
+        paid_out_loans(applications)
+        .where(f"disbursement_date <= {literal(as_of)}")
+        .join(missed, "application_id", "left")
+        .groupBy(*cell)
+        .agg(*named(n="count(*)", age=f"min({_periods_elapsed(as_of)})"))
+        .groupBy("payout_quarter")
+        .agg(*per_quarter)
+        .where("age >= 1")
+        .selectExpr("*", "explode(sequence(1, age)) as period")
+        .selectExpr("payout_quarter", "period", "n_loans", f"{so_far} as n_delinquent")
+        .withColumns(computed(delinquency_rate="n_delinquent / n_loans"))
+    )
+
+
 def _periods_elapsed(as_of: date) -> str:
     return f"floor(datediff({literal(as_of)}, disbursement_date) / {DAYS_PER_INSTALMENT})"
 

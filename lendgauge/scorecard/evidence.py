@@ -1,5 +1,7 @@
 """How each candidate metric relates to default and to the other metrics. All metrics are measured together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ class MetricDistributions:
             .selectExpr("metric", "band + 1 as cut_no", "max_value as cut_value")
         )
 
-    def assign_bands(self, carry: tuple[str, ...] = ()) -> DataFrame:
+    def assign_bands(self, carry: Sequence[str] = ()) -> DataFrame:
         """The training quartile band of every loan on every candidate; null for a null value."""
         # One row per candidate with at most three cuts.
         cuts = F.broadcast(self.quantile_cuts().groupBy("metric").agg(*named(cuts="collect_list(cut_value)")))

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendgauge.functions.columns import computed
+from lendgauge.functions.columns import computed, record
 from lendgauge.functions.literals import literal, small_table
 from lendgauge.scorecard.fit import EVIDENCE_DECIMALS, KEPT
 from lendgauge.scorecard.model import KeptMetric, Scorecard, weights_of
-from lendgauge.scorecard.scoring import metric_points, with_scores
-from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
+from lendgauge.scorecard.scoring import band_of, metric_points, with_scores
+from lendgauge.scorecard.settings import DEFAULT_FIT, SAFEST_POINTS, FitSettings
 
 EXPLANATION_COLUMNS = """
     loan_id metric criterion weight_rank raw_value band_label band_points points weight contribution score grade
@@ -67,6 +67,35 @@ def score_explanation(features: DataFrame, scorecard: Scorecard) -> DataFrame:
     )
 
 
+def decline_reasons(features: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """For each rejected loan, the metrics on which it lost points, from the costliest down.
+
+    `points_lost` is how much higher its score would be in that metric's safest band. Equal losses are listed in
+    candidate order.
+    """
+    weights = weights_of(scorecard.metrics)
+    trusted = f"months_observed / (months_observed + {scorecard.calibration.shrink_k})"
+
+    def reason(place: int, metric: KeptMetric) -> str:
+        losses = [float(weights[metric.name] * (SAFEST_POINTS - band.points)) for band in metric.bands]
+        return record(
+            points_lost=f"{literal(losses)}[{band_of(metric)}] * {trusted if metric.candidate.window_metric else 1}",
+            precedence=str(-place),
+            metric=literal(metric.name),
+            band_label=f"{literal(band_labels(metric))}[{band_of(metric)}]",
+        )
+
+    reasons = f"sort_array(array({', '.join(starmap(reason, enumerate(scorecard.metrics)))}), false)"
+    return (
+        with_scores(features, scorecard)
+        .where("not approved")
+        .selectExpr("loan_id", "grade", f"posexplode({reasons}) as (index, reason)")
+        .where("reason.points_lost > 0")
+        .selectExpr("loan_id", "grade", "index + 1 as reason_no", "reason.*")
+        .select("loan_id", "grade", "reason_no", "metric", "band_label", "points_lost")
+    )
+
+
 def redundant_pairs(correlations: DataFrame, evidence: DataFrame, settings: FitSettings = DEFAULT_FIT) -> DataFrame:
     """Strongly correlated metrics, each pair in both directions, marking each metric's closest kept partner."""
     pairs = (

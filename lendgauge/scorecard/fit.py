@@ -108,7 +108,7 @@ class ScorecardFit:
         if choice.verdict == DUPLICATE:
             return DUPLICATE, f"It repeats {choice.twin}, which ranks higher (Spearman {choice.twin_spearman:.3f})."
         if choice.verdict == SELECTED:
-            return WEAK, "Its default rate has no steady direction, so pooling left a single band."
+            return WEAK, "Its values end up in a single band, so it would give every loan the same points."
         if strength is None:
             return WEAK, "The training loans that have a value do not include both outcomes."
         return WEAK, f"Its strength of {strength:.3f} falls short of {float(self.settings.min_strength):.2f}."

@@ -1,4 +1,4 @@
-"""Watch a scorecard in use: whether its grades drift over time, and whether groups are treated alike."""
+"""Watch a scorecard in use: whether its inputs and grades drift over time, and whether groups are treated alike."""
 
 from pyspark.sql import DataFrame
 
@@ -7,9 +7,15 @@ from lendgauge.functions.columns import computed, named, one_row_each, record
 from lendgauge.functions.dates import half_year_start
 from lendgauge.operators.gini import OUTCOME_COUNTS
 from lendgauge.operators.skew import salted_join
+from lendgauge.scorecard.evidence import MetricDistributions
+from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 
 AGE_GROUPS = ((60, "60+"), (45, "45-59"), (30, "30-44"))
 YOUNGEST_GROUP = "<30"
+# The customary readings of a population stability index.
+STABILITY_STEPS = ((0.25, "shifted"), (0.1, "watch"))
+# Added to every band's count, so that a band which only one split reaches does not make the index infinite.
+EMPTY_BAND_LOANS = 0.5
 
 
 def grade_drift(scored: DataFrame) -> DataFrame:
@@ -31,6 +37,30 @@ def grade_drift(scored: DataFrame) -> DataFrame:
     )
 
 
+def population_stability(features: DataFrame, settings: FitSettings = DEFAULT_FIT) -> DataFrame:
+    """How far each candidate's distribution has moved from the training loans to the later ones.
+
+    This needs no outcomes, so it warns long before defaults show. The population stability index `psi` is taken
+    over the training quartile bands, with nulls as a band of their own. It is null if a split has no loans.
+    """
+    counts = named(n_train="count_if(split = 'train')", n_test="count_if(split = 'test')")
+
+    def share(count: str) -> str:
+        return f"double({count} + {EMPTY_BAND_LOANS}) / sum({count} + {EMPTY_BAND_LOANS}) over (partition by metric)"
+
+    psi = "if(sum(n_train) > 0 and sum(n_test) > 0, sum((later - earlier) * ln(later / earlier)), null)"
+    return (
+        MetricDistributions(features, settings)
+        .assign_bands(carry=["split"])
+        .groupBy("metric", "band")
+        .agg(*counts)
+        .withColumns(computed(earlier=share("n_train"), later=share("n_test")))
+        .groupBy("metric")
+        .agg(*named(n_train="sum(n_train)", n_test="sum(n_test)", psi=psi))
+        .withColumns(computed(verdict=first_reached("psi", STABILITY_STEPS, "stable")))
+    )
+
+
 def approval_parity(scored: DataFrame, owners: DataFrame) -> DataFrame:
     """Approval and default rates by gender and by age group, for fair-lending oversight.
 

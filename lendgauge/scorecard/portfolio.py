@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import big
+from lendgauge.functions.arithmetic import MONEY_TOTAL, big
 from lendgauge.functions.columns import computed, named, record
 from lendgauge.functions.literals import is_in, literal, small_table
 from lendgauge.operators.gini import OUTCOME_COUNTS
-from lendgauge.operators.ranking import equal_tile, with_positions
+from lendgauge.operators.ranking import equal_tile, with_positions, with_step_totals
 from lendgauge.operators.segments import bad_rates_by
 from lendgauge.operators.shaping import side_by_side, stack
 from lendgauge.scorecard.calibration import DECILES
@@ -67,6 +67,26 @@ def score_deciles(scores: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_tradeoff(scored: DataFrame) -> DataFrame:
+    """What moving the approval line would do: per split, the result of approving every loan from each whole score.
+
+    `defaults_avoided` and `good_refused` are shares of the split's defaulted and repaid loans.
+    """
+    sums = {**OUTCOME_COUNTS, "amount": "sum(amount)", "amount_bad": "sum(if(is_bad, amount, 0))"}
+    steps = scored.groupBy("split", *named(cutoff="int(floor(score))")).agg(*named(**sums))
+    n, n_bad, amount, amount_bad = (f"({name}_before + {name})" for name in sums)
+    figures = named(
+        n_approved=n,
+        approval_rate=f"{n} / n_total",
+        bad_rate_approved=f"{n_bad} / {n}",
+        defaults_avoided=f"try_divide(n_bad_total - {n_bad}, n_bad_total)",
+        good_refused=f"try_divide(n_total - n_bad_total - {n} + {n_bad}, n_total - n_bad_total)",
+        amount_approved=f"cast({amount} as {MONEY_TOTAL})",
+        amount_defaulted=f"cast({amount_bad} as {MONEY_TOTAL})",
+    )
+    return with_step_totals(steps, "-cutoff", list(sums), ["split"]).select("split", "cutoff", *figures)
+
+
 def points_by_grade(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """The mean points of each grade on every kept metric and on every criterion that has one."""
     items = [("metric", m.name, shrunk_points(m, scorecard.calibration.shrink_k)) for m in scorecard.metrics]

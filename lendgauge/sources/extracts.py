@@ -84,4 +84,5 @@ def write_export(rows: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_export` wrote, failing on any line that does not fit `schema`."""
-    return spark.read.options(**EXPORT_FORMAT, mode="FAILFAST").schema(schema).csv(folder)
+    # An empty field is null in any case. With the default `nullValue`, empty text in quotes would be too.
+    return spark.read.options(**EXPORT_FORMAT, mode="FAILFAST", nullValue="\0").schema(schema).csv(folder)

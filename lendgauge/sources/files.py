@@ -1,9 +1,10 @@
 """Small file operations through Hadoop, so they work wherever Spark can read: HDFS, object stores, local disk."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,29 +24,39 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._hadoop.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a glob pattern; empty if the folder is missing."""
+        return [status.getPath().getName() for status in self._matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def _matches(self, folder: str, pattern: str) -> Sequence[JavaObject]:
+        return self._hadoop.globStatus(self._path(f"{folder}/{pattern}")) or []
 
     def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
         """The first line of a plain or compressed text file; None if the file is empty."""
         file = self._path(path)
         codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration).getCodec(file)
         stream = self._hadoop.open(file)
-        decoded = self._java("java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, encoding)
+        plain = codec.createInputStream(stream) if codec else stream
+        decoded = self._java("java.io.InputStreamReader")(plain, encoding)
         with closing(self._java("java.io.BufferedReader")(decoded)) as reader:
             return reader.readLine()
 
     def create(self, folder: str, name: str, line: str) -> None:
         """Write a new one-line file that readers see either whole or not at all."""
-        hidden = self._path(f"{folder}/.{uuid.uuid4().hex}")
-        with closing(self._hadoop.create(hidden, False)) as stream:
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        with closing(self._hadoop.create(self._path(hidden), False)) as stream:
             stream.write(f"{line}\n".encode())
-        if not self._hadoop.rename(hidden, self._path(f"{folder}/{name}")):
-            raise OSError(f"Could not create {name} in {folder}")
+        self.rename(hidden, f"{folder}/{name}")
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}")
 
     def new_temporary_folder(self, parent: str) -> str:
         """Make a folder with a fresh name inside `parent`. That folder alone is removed when the application ends."""

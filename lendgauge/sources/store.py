@@ -25,6 +25,9 @@ from lendgauge.sources.tables import TablesOnDemand
 # A keyed table is rewritten as one folder when reading it would take more than this many.
 MAX_CHANGE_SETS = 32
 
+# A version is named `<number>-<random>` or `<number>-<random>.<label>`.
+_ANY_VERSION = "[0-9]*"
+
 
 @dataclass
 class Version:
@@ -36,9 +39,14 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
 
+    @property
+    def folder(self) -> str:
+        """The folder that holds all its tables."""
+        return f"{self.location}/{self.name}"
+
     def path(self, table: str) -> str:
         """The folder of one table."""
-        return f"{self.location}/{self.name}/{table}"
+        return f"{self.folder}/{table}"
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Add tables to a draft, all at the same time."""
@@ -69,15 +77,15 @@ class Dataset:
 
     def version_names(self) -> list[str]:
         """The published versions, oldest first."""
-        return self._files.names(self._commits)
+        return self._files.names(self._commits, _ANY_VERSION)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.version_names())
+        return self._newest_name() is not None
 
     def has_label(self, label: str) -> bool:
         """Whether a version was published under `label`, which is how a repeated load is recognised."""
-        return any(name.split("-", 2)[2:] == [label] for name in self.version_names())
+        return self._files.last_name(self._commits, f"{_ANY_VERSION}.{label}") is not None
 
     def version(self, name: str) -> Version:
         """A published version."""
@@ -87,17 +95,17 @@ class Dataset:
 
     def current(self) -> Version:
         """The newest published version."""
-        names = self.version_names()
-        if not names:
+        name = self._newest_name()
+        if name is None:
             raise NotPublishedError(f"Nothing has been published at {self.location}")
-        return self.version(names[-1])
+        return self.version(name)
 
     @contextmanager
     def draft(self, label: str | None = None, notes: Mapping[str, Any] | None = None) -> Iterator[Version]:
         """A new version to write and inspect. It is published only if the block ends without an error."""
-        earlier = self.version_names()
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        name = "-".join(filter(None, [f"{number:010d}", uuid.uuid4().hex[:12], label]))
+        newest = self._newest_name()
+        number = int(newest.partition("-")[0]) + 1 if newest else 1
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
         version = Version(self.spark, self.location, name, dict(notes or {}))
         yield version
         schemas = {table: schema.jsonValue() for table, schema in version.schemas.items()}
@@ -114,7 +122,11 @@ class Dataset:
     def appended(self, table: str) -> DataFrame:
         """The rows of `table` in all versions together, for datasets in which each version adds a batch."""
         schema = self.current().schemas[table]
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{v}/{table}" for v in self.version_names()))
+        folders = (f"{self.location}/{name}/{table}" for name in self.version_names())
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest_name(self) -> str | None:
+        return self._files.last_name(self._commits, _ANY_VERSION)
 
 
 class KeyedTable:

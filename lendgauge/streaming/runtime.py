@@ -9,14 +9,16 @@ from lendgauge.plans.warehouse import Warehouse
 from lendgauge.sources.store import Dataset, KeyedTable
 from lendgauge.sources.tables import SCHEMAS
 
+# A backlog is cut into batches of this size, which also bounds what one hot key can bring to a task.
+MAX_BYTES_PER_BATCH = 4 << 30
+# By default Spark ignores a file that is a week older than the newest one, which would drop a late delivery.
+_ANY_AGE = "36500d"
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files under `inbox` with the declared schema of an input `table`.
 
-    `max_bytes_per_batch` cuts a backlog into batches, which also bounds what one hot key can bring to a task.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files under `inbox`, oldest first, with the declared schema of an input `table`."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
 def start(
