@@ -1,44 +1,47 @@
 """Summaries of an account's ledger over the look-back window before each of its loan dates.
 
-Ledger rows never meet loans one by one. They are first summed per account and day, and loans are reduced to
-distinct dates per account. Both sides of the join are then bounded by the calendar, however many rows or loans
-one account has. Results are keyed by `WINDOW_KEY`.
+The rows of an ordinary account meet its few loan dates directly. Those of a busy account, one with very many rows or
+loans, are first summed per day. Both sides of its join are then bounded by the calendar. Results are keyed by
+`WINDOW_KEY`.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendgauge.bank.ledger import (
-    LOOKBACK_DAYS,
-    MONEY_IN,
-    MONEY_OUT,
-    RECEIVED_ON,
-    SENDER,
-    WINDOW_KEY,
-    Accounts,
-    Ledger,
-    is_overdrawn,
-    is_penalty,
-)
+from lendgauge.bank.ledger import LOOKBACK_DAYS, WINDOW_KEY, Accounts, Ledger
+from lendgauge.bank.movements import MONEY_IN, MONEY_OUT, RECEIVED_ON, SENDER, is_overdrawn, is_penalty
 from lendgauge.functions.arithmetic import money_sum
 from lendgauge.functions.columns import computed, named, record
 from lendgauge.functions.dates import month_number, month_start
 from lendgauge.operators.skew import salted_join
 
-# The figures of a single transaction, and how those of several are merged.
-_FIGURES = {
-    "n_transactions": ("1", "sum(n_transactions)"),
-    "money_in": (MONEY_IN, "sum(money_in)"),
-    "money_out": (MONEY_OUT, "sum(money_out)"),
-    "n_penalties": (f"int({is_penalty()})", "sum(n_penalties)"),
-    "n_overdrawn": (f"int({is_overdrawn()})", "sum(n_overdrawn)"),
-    "min_balance": ("balance", "min(min_balance)"),
-    "last_trans_id": ("trans_id", "max(last_trans_id)"),
-    "end_balance": ("balance", "max_by(end_balance, last_trans_id)"),
+# The figures of a single transaction, and how those of one day and of one month are merged.
+_PER_ROW = {
+    "n_transactions": "1",
+    "money_in": MONEY_IN,
+    "money_out": MONEY_OUT,
+    "n_penalties": f"int({is_penalty()})",
+    "n_overdrawn": f"int({is_overdrawn()})",
+    "min_balance": "balance",
+    "end_balance": "balance",
 }
-_PER_ROW = {name: single for name, (single, _) in _FIGURES.items()}
-_PER_DAY = {name: merged for name, (_, merged) in _FIGURES.items()}
+_PER_DAY = {
+    "n_transactions": "sum(n_transactions)",
+    "money_in": money_sum("money_in"),
+    "money_out": money_sum("money_out"),
+    "n_penalties": "sum(n_penalties)",
+    "n_overdrawn": "sum(n_overdrawn)",
+    "min_balance": "min(min_balance)",
+    "end_balance": "max_by(end_balance, trans_id)",
+    "trans_id": "max(trans_id)",
+}
+_PER_MONTH = _PER_DAY | {
+    "end_balance": "max_by(end_balance, booking_order)",
+    "first_day": "min(day)",
+    "last_day": "max(day)",
+}
+_IN_BOOKING_ORDER = "over (partition by account_id order by day, trans_id)"
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,15 @@ class Lookback:
     as_received: bool = False
 
     @property
-    def known_on(self) -> str:
-        """The day after which a transaction is visible."""
-        return f"greatest(trans_date, {RECEIVED_ON})" if self.as_received else "trans_date"
+    def dates(self) -> dict[str, str]:
+        """A transaction's `day`, and the day after which it is visible."""
+        known_on = f"greatest(trans_date, {RECEIVED_ON})" if self.as_received else "trans_date"
+        return {"day": "trans_date", "known_on": known_on}
+
+    @property
+    def condition(self) -> str:
+        """Whether an entry with those `dates` counts on `loan_date`. One without a `day` never expires."""
+        return f"known_on < loan_date and (day is null or day >= date_sub(loan_date, {self.days}))"
 
 
 DEFAULT_LOOKBACK = Lookback()
@@ -64,12 +73,8 @@ DEFAULT_LOOKBACK = Lookback()
 
 def monthly_cashflow(loans: DataFrame, ledger: Ledger, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
     """Money in, money out and the closing balance for each loan and calendar month with rows in its window."""
-
-    def months(accounts: Accounts) -> DataFrame:
-        return _window_months(accounts, lookback, count_senders=False)
-
-    per_window = ledger.per_account(loans, lookback.days, months)
-    return salted_join(loans.select("loan_id", *WINDOW_KEY), per_window, WINDOW_KEY, "loan_id").select(
+    months = ledger.per_account(loans, lookback.days, lambda accounts: _months(accounts, lookback, count_senders=False))
+    return salted_join(loans.select("loan_id", *WINDOW_KEY), months, WINDOW_KEY, "loan_id").select(
         "loan_id", "month_start", "n_transactions", "money_in", "money_out", "end_balance"
     )
 
@@ -80,28 +85,31 @@ def window_totals(
     """One row per non-empty window with the exact counts and sums from which its metrics follow.
 
     In the `sum_*` columns, `x` is the number of a month and `y` its closing balance in cents. Without
-    `count_senders`, which takes a sort, `income_sources` is 0.
+    `count_senders`, `income_sources` is 0.
     """
     x, y = f"bigint({month_number('month_start')})", "cast(end_balance * 100 as decimal(14,0))"
+    over_months = {
+        "first_trans_date": "min(first_day)",
+        "last_trans_date": "max(last_day)",
+        "penalty_events": "sum(n_penalties)",
+        "negative_balance_events": "sum(n_overdrawn)",
+        "credits": "sum(money_in)",
+        "withdrawals": "sum(money_out)",
+        "min_balance": "min(min_balance)",
+        "sum_x": f"sum({x})",
+        "sum_xx": f"sum({x} * {x})",
+        "sum_y": f"sum({y})",
+        "sum_yy": f"sum({y} * {y})",
+        "sum_xy": f"sum({x} * {y})",
+    }
     totals = named(
-        first_trans_date="min(first_day)",
-        last_trans_date="max(last_day)",
-        penalty_events="sum(n_penalties)",
-        negative_balance_events="sum(n_overdrawn)",
-        credits="sum(money_in)",
-        withdrawals="sum(money_out)",
-        income_sources="sum(sender_change)",
-        min_balance="min(min_balance)",
+        **{name: f"{total} filter (where month_start is not null)" for name, total in over_months.items()},
         n_months="int(count(month_start))",
-        sum_x=f"sum({x})",
-        sum_xx=f"sum({x} * {x})",
-        sum_y=f"sum({y})",
-        sum_yy=f"sum({y} * {y})",
-        sum_xy=f"sum({x} * {y})",
+        income_sources="sum(n_senders)",
     )
 
     def summarise(accounts: Accounts) -> DataFrame:
-        return _window_months(accounts, lookback, count_senders).groupBy(WINDOW_KEY).agg(*totals)
+        return _months(accounts, lookback, count_senders).groupBy(WINDOW_KEY).agg(*totals)
 
     return ledger.per_account(loans, lookback.days, summarise).where("n_months > 0")
 
@@ -123,56 +131,56 @@ def late_row_counts(loans: DataFrame, ledger: Ledger, days: int = LOOKBACK_DAYS)
     return ledger.delayed().per_account(loans, days, count)
 
 
-def _window_months(accounts: Accounts, lookback: Lookback, count_senders: bool) -> DataFrame:
-    """The figures per window and calendar month. A row with a null month holds nothing but sender changes."""
-    per_row = {"day": "trans_date", "known_on": lookback.known_on, **_PER_ROW}
-    if count_senders:
-        entries = accounts.ledger.transactions(**per_row, sender=SENDER)
-        if accounts.busy:
-            # One sender of a busy account could otherwise bring any number of rows into one sort.
-            entries = entries.groupBy("account_id", "sender", "day", "known_on").agg(*named(**_PER_DAY))
-        entries = _with_sender_changes(entries, lookback.days)
-    else:
-        entries = accounts.ledger.transactions(**per_row, sender_change="0")
-    account_days = entries.groupBy("account_id", "day", "known_on").agg(
-        *named(**_PER_DAY, sender_change="sum(sender_change)")
-    )
-    booking_order = "struct(day, last_trans_id)" if lookback.as_received else "day"
-    per_month = _PER_DAY | {
-        "money_in": money_sum("money_in"),
-        "money_out": money_sum("money_out"),
-        "end_balance": f"max_by(end_balance, {booking_order})",
-        "first_day": "min(day)",
-        "last_day": "max(day)",
-        "sender_change": "sum(sender_change)",
-    }
+def _months(accounts: Accounts, lookback: Lookback, count_senders: bool) -> DataFrame:
+    """The figures per window and calendar month, and rows without a month whose `n_senders` add up to its senders."""
+    per_row = lookback.dates | _PER_ROW | {"sender": SENDER if count_senders else "string(null)"}
+    summarise = _months_from_days if accounts.are_busy else _months_from_rows
+    return summarise(accounts, lookback, per_row)
+
+
+def _months_from_rows(accounts: Accounts, lookback: Lookback, per_row: dict[str, str]) -> DataFrame:
+    """One sort both finds the copies and gives the booking order. A transfer is grouped by month and by sender."""
+    in_month = record(month_start=month_start("day"), counted="string(null)")
+    of_sender = record(month_start="date(null)", counted="sender")
+    order = computed(booking_order=f"row_number() {_IN_BOOKING_ORDER}", previous=f"lag(trans_id) {_IN_BOOKING_ORDER}")
     return (
-        account_days.join(accounts.loan_dates, "account_id")
-        .where(f"known_on < loan_date and (day is null or day >= date_sub(loan_date, {lookback.days}))")
-        .groupBy(*WINDOW_KEY, *named(month_start=month_start("day")))
-        .agg(*named(**per_month))
+        accounts.ledger.with_copies(**per_row)
+        .withColumns(order)
+        .where("trans_id is distinct from previous")
+        .join(accounts.loan_dates, "account_id")
+        .where(lookback.condition)
+        .selectExpr("*", f"inline(nvl2(sender, array({in_month}, {of_sender}), array({in_month})))")
+        .groupBy(*WINDOW_KEY, "month_start", "counted")
+        .agg(*named(**_PER_MONTH, n_senders="bigint(counted is not null)"))
     )
 
 
-def _with_sender_changes(entries: DataFrame, days: int) -> DataFrame:
-    """Turn the count of distinct senders, which cannot be added up over days, into steps that can.
+def _months_from_days(accounts: Accounts, lookback: Lookback, per_row: dict[str, str]) -> DataFrame:
+    """The count of distinct senders cannot be added up over days, so it is turned into steps that can.
 
-    A transfer makes its sender count for loan dates after `known_on`, up to `days` after its own date. Where
-    the spans of one sender overlap, the later one is trimmed. Each span then becomes two further entries without a
-    `day`, which add 1 and take it away again.
+    A transfer makes its sender count for loan dates after `known_on`, up to `days` after its own date. Where the spans
+    of one sender overlap, the later one is trimmed. Each span then becomes two further entries without a `day`, which
+    add 1 and take it away again.
     """
-    until = f"date_add(day, {days})"
     earlier = "partition by account_id, sender order by known_on, day rows between unbounded preceding and 1 preceding"
-    itself = record(step_on="known_on", sender_change="0")
-    steps = [record(step_on="counts_after", sender_change="1"), record(step_on=until, sender_change="-1")]
-    adds_days = f"sender is not null and counts_after < {until}"
+    span = computed(
+        after=f"greatest(known_on, date_add(max(day) over ({earlier}), {lookback.days}))",
+        until=f"date_add(day, {lookback.days})",
+    )
+    itself = record(day="day", known_on="known_on", step="0")
+    steps = [record(day="date(null)", known_on=edge, step=step) for edge, step in (("after", "1"), ("until", "-1"))]
+    entries = f"if(sender is not null and after < until, array({itself}, {', '.join(steps)}), array({itself}))"
     return (
-        entries.withColumns(computed(counts_after=f"greatest(known_on, date_add(max(day) over ({earlier}), {days}))"))
-        .selectExpr("*", f"inline(if({adds_days}, array({itself}, {', '.join(steps)}), array({itself})))")
-        .selectExpr(
-            "account_id",
-            "step_on as known_on",
-            "sender_change",
-            *(f"if(sender_change = 0, {name}, null) as {name}" for name in ["day", *_FIGURES]),
-        )
+        accounts.ledger.transactions(**per_row)
+        .groupBy("account_id", "sender", "day", "known_on")
+        .agg(*named(**_PER_DAY))
+        .withColumns(span)
+        .selectExpr("account_id", *_PER_DAY, f"inline({entries})")
+        .groupBy("account_id", "day", "known_on")
+        .agg(*named(**_PER_DAY, step="sum(step)"))
+        .withColumns(computed(booking_order=f"row_number() {_IN_BOOKING_ORDER}"))
+        .join(accounts.loan_dates, "account_id")
+        .where(lookback.condition)
+        .groupBy(*WINDOW_KEY, *named(month_start=month_start("day")))
+        .agg(*named(**_PER_MONTH, n_senders="sum(step)"))
     )

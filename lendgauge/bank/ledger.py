@@ -1,15 +1,15 @@
 """The ledger: by far the largest table, and one in which a single account can hold a large share of the rows."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.bank import ingest
 from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.bank.movements import RECEIVED_ON, is_overdrawn, is_penalty
 from lendgauge.functions.columns import named
-from lendgauge.functions.dates import utc_date
 from lendgauge.operators.shaping import stack
 from lendgauge.operators.sizing import fits_broadcast
 from lendgauge.operators.skew import HotKeys
@@ -17,23 +17,8 @@ from lendgauge.operators.skew import HotKeys
 LOOKBACK_DAYS = 365
 # Loans that agree in these columns see the same ledger rows.
 WINDOW_KEY = ["account_id", "loan_date"]
-
-MONEY_IN = "if(trans_type = 'credit', amount, null)"
-MONEY_OUT = "if(trans_type = 'withdrawal', amount, null)"
-# The source of an incoming transfer, as text; null for other rows. A missing bank counts as a bank of its own.
-SENDER = """
-    if(operation = 'transfer_in', concat(length(partner_account), ':', partner_account, coalesce(bank, '')), null)"""
-RECEIVED_ON = utc_date("received_at")
-
-
-def is_penalty(k_symbol: str = "k_symbol") -> str:
-    """Whether a transaction charges penalty interest; never null."""
-    return f"{k_symbol} <=> 'penalty_interest'"
-
-
-def is_overdrawn(balance: str = "balance") -> str:
-    """Whether a transaction leaves the account below zero."""
-    return f"{balance} < 0"
+# An account with more loans than this is busy, since each of its rows would meet all of them.
+LOANS_PER_PIECE = 50
 
 
 @dataclass(frozen=True)
@@ -51,14 +36,18 @@ class Ledger:
 
         Optional fields are parsed only if they are used. `received_at` is available where the source has it.
         """
-        wanted = ["account_id", "trans_id", *columns, *named(**expressions)]
+        rows = self.with_copies(*columns, **expressions)
         if not self.is_raw:
-            return self.rows.select(wanted)
-        arrival = [name for name in self.rows.columns if name == "received_at"]
-        rows = ingest.readable(self.rows, "trans", arrival).select(wanted)
+            return rows
         # A stream has to remember what it compares, whereas a batch is fastest when it hashes whole rows.
         return rows.dropDuplicates(["trans_id"]) if rows.isStreaming else rows.distinct()
 
+    def with_copies(self, *columns: str, **expressions: str) -> DataFrame:
+        """`transactions` with any re-sent copies left in, for a caller that can drop them more cheaply."""
+        arrival = [name for name in self.rows.columns if name == "received_at"]
+        typed = ingest.readable(self.rows, "trans", arrival) if self.is_raw else self.rows
+        return typed.select("account_id", "trans_id", *columns, *named(**expressions))
+
     def warnings(self) -> "Ledger":
         """Only the rows that charge penalty interest or leave an overdraft."""
         return self._where(f"{is_penalty(self._column('k_symbol'))} or {is_overdrawn(self._column('balance'))}")
@@ -73,26 +62,22 @@ class Ledger:
         It may also be given other rows of those accounts. With `days` as None it gets their whole past.
 
         Ordinary accounts are shuffled once, by account, and every grouping, window or join in `work` that includes
-        the account then runs without moving them again. Busy accounts skip that shuffle, so `work` spreads their
-        rows by its own finer keys, with partial aggregation.
+        the account then runs without moving them again. Busy accounts, those with very many rows or loans, skip that
+        shuffle, so `work` spreads their rows by its own finer keys, with partial aggregation.
         """
-        busy = HotKeys.find(self.rows, ["account_id"])
-        shares = [self._ordinary_accounts(loans, days, busy)]
-        if busy:
-            shares.append(self._busy_accounts(loans, days, busy))
+        many_rows = HotKeys.find(self.rows, ["account_id"])
+        many_loans = HotKeys.count(loans, ["account_id"], LOANS_PER_PIECE)
+        is_busy = f"({many_rows.condition} or {many_loans.condition})"
+
+        ordinary_loans = loans.where(f"not {is_busy}")
+        near = self._where(f"not {is_busy}")._within(_as_hash_table(_spans(ordinary_loans, days)))
+        shares = [Accounts(ordinary_loans, replace(near, rows=near.rows.repartition("account_id")))]
+        if many_rows or many_loans:
+            # The number of hot keys is capped, and there is one span for each.
+            spans = F.broadcast(_spans(loans.where(is_busy), days))
+            shares.append(Accounts(loans.where(is_busy), self._where(is_busy)._within(spans), many_rows, many_loans))
         return stack(map(work, shares))
 
-    def _ordinary_accounts(self, loans: DataFrame, days: int | None, busy: HotKeys) -> "Accounts":
-        loans = loans.where(f"not {busy.condition}")
-        near = self._where(f"not {busy.condition}")._within(_as_hash_table(_spans(loans, days)))
-        return Accounts(loans, replace(near, rows=near.rows.repartition("account_id")), HotKeys(busy.on))
-
-    def _busy_accounts(self, loans: DataFrame, days: int | None, busy: HotKeys) -> "Accounts":
-        loans = loans.where(busy.condition)
-        # One row for each of at most `MAX_HOT_KEYS` accounts.
-        spans = F.broadcast(_spans(loans, days))
-        return Accounts(loans, self._where(busy.condition)._within(spans), busy)
-
     def _within(self, spans: DataFrame) -> "Ledger":
         # Unlike two comparisons, `width_bucket` parses a raw date only once.
         in_span = f"width_bucket(unix_date({self._column('trans_date')}), span_start, span_end, 1) = 1"
@@ -107,11 +92,17 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Accounts:
-    """The loans and the ledger of some accounts, and which of those accounts are busy."""
+    """The loans and the ledger of some accounts, and which of those accounts have very many of either."""
 
     loans: DataFrame
     ledger: Ledger
-    busy: HotKeys
+    many_rows: HotKeys = field(default_factory=HotKeys)
+    many_loans: HotKeys = field(default_factory=HotKeys)
+
+    @property
+    def are_busy(self) -> bool:
+        """Whether these are the busy accounts. If not, the rows of each account already lie in one partition."""
+        return bool(self.many_rows or self.many_loans)
 
     @property
     def loan_dates(self) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from lendgauge.bank.ledger import LOOKBACK_DAYS, WINDOW_KEY, Accounts, Ledger, is_overdrawn, is_penalty
+from lendgauge.bank.ledger import LOOKBACK_DAYS, WINDOW_KEY, Accounts, Ledger
+from lendgauge.bank.movements import is_overdrawn, is_penalty
 from lendgauge.functions.columns import computed, named
-from lendgauge.operators.skew import salted_join
+from lendgauge.operators.skew import Side, grid_join, salted_join
 
 _MOVEMENT = ["trans_type", "operation", "amount", "balance", "k_symbol"]
 _OTHER_PARTY = ["bank", "partner_account"]
@@ -15,7 +16,11 @@ def lookback_window(loans: DataFrame, ledger: Ledger, days: int = LOOKBACK_DAYS)
 
     def rows_per_loan(accounts: Accounts) -> DataFrame:
         transactions = accounts.ledger.transactions("trans_date", *_MOVEMENT, *_OTHER_PARTY)
-        return accounts.busy.join(transactions, accounts.loans.select("loan_id", *WINDOW_KEY), "trans_id")
+        return grid_join(
+            Side(transactions, accounts.many_rows, "trans_id"),
+            Side(accounts.loans.select("loan_id", *WINDOW_KEY), accounts.many_loans, "loan_id"),
+            ["account_id"],
+        )
 
     return (
         ledger.per_account(loans, days, rows_per_loan)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lendgauge.bank import layouts
-from lendgauge.bank.ledger import MONEY_IN, MONEY_OUT, SENDER, Ledger
+from lendgauge.bank.ledger import Ledger
+from lendgauge.bank.movements import MONEY_IN, MONEY_OUT, SENDER
 from lendgauge.bank.tables import BankTables
 from lendgauge.functions.arithmetic import MONEY, MONEY_TOTAL, money_sum, rounded_ratio
 from lendgauge.functions.columns import computed, named

@@ -16,6 +16,8 @@ from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.queries.catalogue import QUERIES
 from lendgauge.retail.tables import ACCOUNTS, CUSTOMERS, PAYMENTS, TRANSACTIONS, posted_between, retail_tables
+from lendgauge.scorecard.challengers import ForestModel, LogisticModel
+from lendgauge.scorecard.settings import DEFAULT_FIT
 from lendgauge.session import build_session
 from lendgauge.streaming.ledger import AccountMonths, LedgerIngest, WarningSpells
 from lendgauge.streaming.loans import LoanDecisions, LoanStatuses
@@ -67,8 +69,11 @@ def challenge(spark: SparkSession, args: Namespace) -> None:
     """Train both challenger models on the latest run's features and compare them with its scorecard."""
     warehouse = Warehouse(spark, args.warehouse)
     latest = ScoringRun.latest(warehouse)
-    for train in (experiments.train_logistic, experiments.train_forest):
-        stored = train(warehouse, latest.features, latest.scorecard)
+    features, scorecard = latest.features, latest.scorecard
+    for stored in (
+        experiments.store_logistic(warehouse, LogisticModel.fit(features, scorecard), features),
+        experiments.store_forest(warehouse, ForestModel.fit(features, DEFAULT_FIT.metrics), features, scorecard),
+    ):
         log.info("Stored %s", stored.folder)
         _show(stored.table(experiments.COMPARISON_TABLE))
 

@@ -11,7 +11,8 @@ from lendgauge.operators.sizing import fits_broadcast
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
-# Keys are counted on a sample in which such a piece leaves this many rows. The sample affects balance only.
+MAX_PIECES = 100_000
+# Keys are counted on a sample in which a piece leaves this many rows. The sample affects balance only.
 SAMPLED_PER_PIECE = 100
 # Only the heaviest keys are split. Each of the others has under 1/10,000 of the rows and is processed whole.
 MAX_HOT_KEYS = 10_000
@@ -19,23 +20,26 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of the columns `on`: for the `key_hash` of each, the number of pieces it needs."""
+    """The heavy keys of a table: for the `key_hash` of each, the number of pieces it needs. False if there are none."""
 
-    on: Sequence[str]
     key_hash: str = ""
     pieces: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
-        """Read the key columns of `rows` once, unless the input is too small to have a hot key."""
-        if fits_broadcast(rows):
-            return cls(on)
+    def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """The keys with more than `ROWS_PER_PIECE` rows. An input too small to overload a task is not even read."""
+        return cls() if fits_broadcast(rows) else cls.count(rows, key, ROWS_PER_PIECE)
+
+    @classmethod
+    def count(cls, rows: DataFrame, key: Sequence[str], rows_per_piece: int) -> "HotKeys":
+        """The keys with more than about `rows_per_piece` rows, from one pass over the `key` columns."""
         types = dict(rows.dtypes)
-        key_hash = "xxhash64(" + ", ".join(f"cast(`{name}` as {types[name]})" for name in on) + ")"
-        sample = rows.selectExpr(f"{key_hash} as key").sample(SAMPLED_PER_PIECE / ROWS_PER_PIECE, seed=0)
-        counts = sample.groupBy("key").count().where(f"count > {SAMPLED_PER_PIECE}")
+        key_hash = "xxhash64(" + ", ".join(f"cast(`{name}` as {types[name]})" for name in key) + ")"
+        per_piece = min(SAMPLED_PER_PIECE, rows_per_piece)
+        sample = rows.selectExpr(f"{key_hash} as key").sample(per_piece / rows_per_piece, seed=0)
+        counts = sample.groupBy("key").count().where(f"count > {per_piece}")
         heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(on, key_hash, {key: count // SAMPLED_PER_PIECE + 1 for key, count in heaviest})
+        return cls(key_hash, {value: min(count // per_piece + 1, MAX_PIECES) for value, count in heaviest})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -45,26 +49,50 @@ class HotKeys:
         """SQL for whether a row has one of these keys; never null."""
         return is_in(self.key_hash, self.pieces) if self else "false"
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Inner or left join of many `rows` to the few `lookup` rows of their key.
+    def deal(self, rows: DataFrame, spread_by: str, salt: str) -> DataFrame:
+        """Give each row one piece of its key as `salt`, by a hash of `spread_by` that is the same on every retry."""
+        return self._with_salt(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_pieces, 1))", salt)
 
-        The rows of each hot key are dealt over its pieces by a hash of `spread_by`, which is the same on every
-        retry, and only the lookup rows of those keys are copied.
-        """
-        if not self:
-            return rows.join(lookup, list(self.on), how)
+    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for every piece of its key, as `salt`. Rows of other keys stay single."""
+        return self._with_salt(rows, "explode(sequence(0, coalesce(_pieces, 1) - 1))", salt)
+
+    def _with_salt(self, rows: DataFrame, expression: str, salt: str) -> DataFrame:
         pieces = F.broadcast(small_table(rows.sparkSession, self.pieces.items(), "_hash bigint, _pieces bigint"))
+        counted = rows.join(pieces, F.expr(f"{self.key_hash} = _hash"), "left")
+        return counted.select(*rows.columns, F.expr(expression).alias(salt))
 
-        def with_salt(side: DataFrame, salt: str) -> DataFrame:
-            counted = side.join(pieces, F.expr(f"{self.key_hash} = _hash"), "left")
-            return counted.select(*side.columns, F.expr(salt).alias("_salt"))
 
-        dealt = with_salt(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_pieces, 1))")
-        copied = with_salt(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-        return dealt.join(copied, [*self.on, "_salt"], how).drop("_salt")
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of many `rows` to the few `lookup` rows of their key.
 
+    The rows of each hot key are dealt over several tasks, and only the lookup rows of those keys are copied. A lookup
+    that Spark can broadcast needs no salt.
+    """
+    hot = HotKeys() if fits_broadcast(lookup) else HotKeys.find(rows, on)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    return hot.deal(rows, spread_by, "_salt").join(hot.copy(lookup, "_salt"), [*on, "_salt"], how).drop("_salt")
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """`HotKeys.join` with the hot keys of `rows`. A lookup that Spark can broadcast needs no salt."""
-    hot_keys = HotKeys(on) if fits_broadcast(lookup) else HotKeys.find(rows, on)
-    return hot_keys.join(rows, lookup, spread_by, how)
+
+@dataclass(frozen=True)
+class Side:
+    """One input of a `grid_join`: its rows, its hot keys, and a column that tells its rows apart."""
+
+    rows: DataFrame
+    hot: HotKeys
+    spread_by: str
+
+
+def grid_join(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be hot on either side or on both. Every two of its pieces meet in one task."""
+    left_rows, right_rows, salts = left.rows, right.rows, []
+    if left.hot:
+        left_rows = left.hot.deal(left_rows, left.spread_by, "_left")
+        right_rows = left.hot.copy(right_rows, "_left")
+        salts.append("_left")
+    if right.hot:
+        left_rows = right.hot.copy(left_rows, "_right")
+        right_rows = right.hot.deal(right_rows, right.spread_by, "_right")
+        salts.append("_right")
+    return left_rows.join(right_rows, [*on, *salts]).drop(*salts)

@@ -19,29 +19,28 @@ from lendgauge.sources.store import Version
 COEFFICIENT_TABLE, PREDICTION_TABLE, COMPARISON_TABLE = "coefficients", "predictions", "comparison"
 
 
-def train_logistic(warehouse: Warehouse, features: DataFrame, scorecard: Scorecard) -> Version:
+def store_logistic(warehouse: Warehouse, challenger: LogisticModel, features: DataFrame) -> Version:
     """Store a logistic challenger: its coefficients, its predictions, and its Gini beside the scorecard's."""
-    challenger = LogisticModel.fit(features, scorecard)
     with warehouse.dataset("challengers/logistic").draft() as version:
         coefficients = challenger.table(warehouse.spark)
         version.write({COEFFICIENT_TABLE: coefficients, PREDICTION_TABLE: challenger.predict(features)})
-        _add_comparison(version, features, scorecard)
+        _add_comparison(version, features, challenger.scorecard)
     return version
 
 
-def train_forest(
-    warehouse: Warehouse, features: DataFrame, scorecard: Scorecard | None, settings: FitSettings = DEFAULT_FIT
+def store_forest(
+    warehouse: Warehouse, forest: ForestModel, features: DataFrame, scorecard: Scorecard | None
 ) -> Version:
-    """Store a random forest, the predictions of its reloaded copy, and their Gini beside the scorecard's."""
-    with warehouse.dataset("challengers/forest").draft(notes={"metrics": settings.metrics}) as version:
-        ForestModel.fit(features, settings.metrics).save(version.path("forest"))
+    """Store a fitted forest, the predictions of its reloaded copy, and their Gini beside the scorecard's."""
+    with warehouse.dataset("challengers/forest").draft(notes={"metrics": forest.metrics}) as version:
+        forest.save(version.path("forest"))
         version.write({PREDICTION_TABLE: load_forest(version).predict(features)})
         _add_comparison(version, features, scorecard)
     return version
 
 
 def load_forest(version: Version) -> ForestModel:
-    """The forest that `train_forest` stored."""
+    """The forest that `store_forest` stored."""
     return ForestModel.load(version.path("forest"), version.notes["metrics"])
 
 

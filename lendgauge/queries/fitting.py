@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgauge.concurrency import run_together
 from lendgauge.plans import experiments, stages
 from lendgauge.plans.book import LoanBook
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import approximate, evidence, gates, model
+from lendgauge.scorecard.challengers import ForestModel, LogisticModel
 from lendgauge.scorecard.evidence import MetricDistributions
+from lendgauge.scorecard.fit import ScorecardFit
+from lendgauge.scorecard.settings import DEFAULT_FIT
 
 REFIT_YEARS = (1996, 1997, 1998)
 
@@ -100,15 +104,21 @@ def check_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's default probability from a logistic regression on the scorecard's points."""
     book = LoanBook.read(spark, data_dir)
-    stored = experiments.train_logistic(Warehouse.temporary(spark), book.features, book.fit.scorecard)
+    challenger = LogisticModel.fit(book.features, book.fit.scorecard)
+    stored = experiments.store_logistic(Warehouse.temporary(spark), challenger, book.features)
     return stored.table(experiments.PREDICTION_TABLE)
 
 
 def interaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's default probability from a random forest on all candidates."""
-    book = LoanBook.read(spark, data_dir)
-    scorecard = book.fit.scorecard if book.fit.metrics else None
-    stored = experiments.train_forest(Warehouse.temporary(spark), book.features, scorecard)
+    features = LoanBook.read(spark, data_dir).features
+
+    def scorecard_if_any() -> model.Scorecard | None:
+        fit = ScorecardFit(features)
+        return fit.scorecard if fit.metrics else None
+
+    forest, scorecard = run_together(spark, lambda: ForestModel.fit(features, DEFAULT_FIT.metrics), scorecard_if_any)
+    stored = experiments.store_forest(Warehouse.temporary(spark), forest, features, scorecard)
     return stored.table(experiments.PREDICTION_TABLE)
 
 

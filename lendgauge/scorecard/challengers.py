@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendgauge.errors import NoUsableMetricError
 from lendgauge.functions.columns import computed, named
 from lendgauge.functions.literals import literal, small_table
 from lendgauge.operators.gini import exact_gini
@@ -76,6 +77,8 @@ class ForestModel:
     ) -> "ForestModel":
         """Fit on all training loans. Regressing the 0/1 outcome makes each leaf a default rate."""
         train = training_loans(features).select(_vector(metrics), *named(label="double(is_bad)"))
+        if train.isEmpty():
+            raise NoUsableMetricError("There are no training loans to fit a forest on")
         forest = RandomForestRegressor(
             numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=MIN_LOANS_PER_LEAF, seed=seed
         )

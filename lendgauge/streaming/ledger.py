@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.bank import ingest
-from lendgauge.bank.ledger import MONEY_IN, MONEY_OUT, RECEIVED_ON, Ledger, is_penalty
+from lendgauge.bank.ledger import Ledger
+from lendgauge.bank.movements import MONEY_IN, MONEY_OUT, RECEIVED_ON, is_penalty
 from lendgauge.functions.arithmetic import money_sum
 from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import month_start

@@ -25,6 +25,6 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        patch.multiple(skew, ROWS_PER_PIECE=20, SAMPLED_PER_PIECE=20),
+        patch.object(skew, "ROWS_PER_PIECE", 20),
     ):
         yield

@@ -2,7 +2,7 @@ import pytest
 
 from lendgauge.operators import skew
 from lendgauge.operators.sizing import fits_broadcast, fits_one_task
-from lendgauge.operators.skew import HotKeys, salted_join
+from lendgauge.operators.skew import HotKeys, Side, grid_join, salted_join
 from tests.compare import assert_same_frames
 
 
@@ -42,6 +42,14 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, rows, lookup, as_if_large):
     assert len({row.task for row in placed if row.key == 0}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_key_may_be_hot_on_both_sides(rows, as_if_large):
+    others = rows.where("id < 200 and id % 4 != 1 or id = 1").withColumnRenamed("id", "other_id")
+    left = Side(rows, HotKeys.find(rows, ["key"]), "id")
+    right = Side(others, HotKeys.find(others, ["key"]), "other_id")
+    assert len(left.hot.pieces) > len(right.hot.pieces) > 0
+    assert_same_frames(grid_join(left, right, ["key"]), rows.join(others, "key"))
+
+
 def test_size_checks_go_by_the_inputs_and_not_by_estimates_of_filters(spark):
     assert fits_one_task(spark.range(10))
     assert fits_broadcast(spark.range(10**6)) and not fits_one_task(spark.range(10**6))

@@ -8,7 +8,7 @@ import pytest
 from lendgauge.functions.columns import computed
 from lendgauge.plans import experiments
 from lendgauge.plans.experiments import COEFFICIENT_TABLE, COMPARISON_TABLE, PREDICTION_TABLE
-from lendgauge.scorecard.challengers import LogisticModel
+from lendgauge.scorecard.challengers import ForestModel, LogisticModel
 from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import metric_points, with_scores
 from tests import brute_force
@@ -21,7 +21,7 @@ def assert_calibrated_on_train(predictions, tolerance):
 
 
 def test_the_logistic_challenger_follows_from_its_stored_coefficients(warehouse, features, fit):
-    stored = experiments.train_logistic(warehouse, features, fit.scorecard)
+    stored = experiments.store_logistic(warehouse, LogisticModel.fit(features, fit.scorecard), features)
     terms, predictions = dict(stored.table(COEFFICIENT_TABLE).collect()), stored.table(PREDICTION_TABLE).collect()
 
     log_odds = {loan.loan_id: terms["intercept"] for loan in predictions}
@@ -39,7 +39,7 @@ def test_test_outcomes_do_not_reach_the_logistic_challenger(features, fit):
 
 
 def test_the_forest_finds_an_interaction_that_the_scorecard_cannot_see(warehouse, features, fit, settings):
-    stored = experiments.train_forest(warehouse, features, fit.scorecard, settings)
+    stored = experiments.store_forest(warehouse, ForestModel.fit(features, settings.metrics), features, fit.scorecard)
     predictions = stored.table(PREDICTION_TABLE).collect()
     held_out = [(loan.default_probability, loan.is_bad) for loan in predictions if loan.split == "test"]
     reported = by_key(stored.table(COMPARISON_TABLE), "split")["test"]
