@@ -14,6 +14,7 @@ from lendgauge.retail import activity, credit_sample, lending, scorecard, servic
 from lendgauge.retail.scorecard import MAX_SCORE, MIN_SCORE
 from lendgauge.retail.tables import APPLICATIONS, PAYMENTS, PRODUCTS, RetailTables, known_on
 from lendgauge.sources.files import FileSystem
+from lendgauge.sources.scratch import materialize
 from lendgauge.sources.store import Dataset, Version
 
 CUSTOMER_SCORES, SCORE_HISTORY, SCORE_VALIDATION = "customer_scores", "score_history", "customer_score_validation"
@@ -95,9 +96,14 @@ def apply_postings(warehouse: Warehouse, transactions: DataFrame, accounts: Data
     Only the months that the load touches are written. A load number takes effect once.
     """
     table = warehouse.keyed_table(MONTHLY_ACTIVITY, activity.MONTH_KEY)
-    arrived = activity.monthly_activity(transactions, accounts).withColumn("last_load", F.lit(load_no))
-    parts = [arrived, table.read(keys=arrived)] if table.exists() else [arrived]
-    table.upsert(activity.restated_months(stack(parts)), label=f"load-{load_no}")
+    label = f"load-{load_no}"
+    if table.has_label(label):
+        return
+    parts = activity.monthly_activity(transactions, accounts).withColumn("last_load", F.lit(load_no))
+    if table.exists():
+        arrived = materialize(parts, "postings")
+        parts = stack([arrived, table.read(keys=arrived)])
+    table.upsert(activity.restated_months(parts), label)
 
 
 def monthly_activity(warehouse: Warehouse) -> DataFrame:

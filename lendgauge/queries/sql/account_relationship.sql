@@ -8,8 +8,8 @@ WITH holders AS (
     FROM holders
 )
 SELECT customer_id, opened AS earliest_open_date,
-       round(((365.25 * if(m < 0, y - 1, y) + 30 * if(m < 0, m + 12, m) + d) / 365.25)::TEXT::DECIMAL(38, 18), 1)::DOUBLE
-           AS tenure_years,
+       round(((365.25 * if(m < 0, y - 1, y) + 30 * if(m < 0, m + 12, m) + d)
+              / 365.25)::TEXT::DECIMAL(38, 18), 1)::DOUBLE AS tenure_years,
        [10, 40, 70, 100][ntile(4) OVER (ORDER BY opened DESC, customer_id)] AS points_tenure,
        if(all_active, 100, if(any_active, 40, 0)) AS points_status
 FROM days_settled

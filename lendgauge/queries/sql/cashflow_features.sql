@@ -11,7 +11,8 @@ WITH totals AS (
     FROM lookback_window
     GROUP BY loan_id
 ), observed AS (
-    SELECT totals.*, (monthly_payment * 100)::HUGEINT AS cents_due, greatest(0, least(365, loan_date - open_date)) AS n_days
+    SELECT totals.*, (monthly_payment * 100)::HUGEINT AS cents_due,
+           greatest(0, least(365, loan_date - open_date)) AS n_days
     FROM totals JOIN ingest_loans USING (loan_id) JOIN ingest_accounts USING (account_id)
 )
 SELECT loan_id, first_trans_date, last_trans_date,
@@ -21,5 +22,6 @@ SELECT loan_id, first_trans_date, last_trans_date,
        income_sources,
        CASE WHEN cents_in > 0 AND n_days > 0
             THEN round((cents_due * n_days * 100 / (cents_in * 3044))::TEXT::DECIMAL(38, 18), 4)::DOUBLE END AS dti,
-       CASE WHEN cents_in > 0 THEN round((cents_out / cents_in)::TEXT::DECIMAL(38, 18), 4)::DOUBLE END AS spend_to_income
+       CASE WHEN cents_in > 0 THEN round((cents_out / cents_in)::TEXT::DECIMAL(38, 18), 4)::DOUBLE END
+           AS spend_to_income
 FROM observed

@@ -7,7 +7,8 @@ WITH spellings AS (
     GROUP BY normalized HAVING 100 * n_label >= (SELECT count(*) FROM retail_transactions)
 ), compared AS (
     -- DuckDB counts bytes, so each pair is first rewritten in an ASCII alphabet of its own.
-    SELECT category, label, n_label, array_to_string(list_distinct(string_split(normalized || label, '')), '') AS letters,
+    SELECT category, label, n_label,
+           array_to_string(list_distinct(string_split(normalized || label, '')), '') AS letters,
            array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS plain,
            levenshtein(translate(normalized, letters, plain), translate(label, letters, plain))::INT AS distance
     FROM spellings JOIN common ON abs(length(normalized) - length(label)) <= 2

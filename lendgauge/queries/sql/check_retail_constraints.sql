@@ -27,7 +27,8 @@ WITH counted(rule_kind, target, n_rows, n_violations) AS (
            count(*) FILTER (len([e FOR e IN prior_scores IF coalesce(e.score_value, 0) NOT BETWEEN 300 AND 850]) > 0)
            FROM retail_customers
     UNION ALL SELECT 'lifecycle', 'retail_transactions.transaction_date', count(*),
-           count(*) FILTER (transaction_date < open_date) FROM retail_transactions LEFT JOIN retail_accounts USING (account_id)
+           count(*) FILTER (transaction_date < open_date)
+    FROM retail_transactions LEFT JOIN retail_accounts USING (account_id)
     UNION ALL SELECT 'lifecycle', 'loan_applications.disbursement_date', count(*),
            count(disbursement_date) FILTER (status <> 'approved') FROM loan_applications
 )

@@ -12,14 +12,15 @@ WITH criteria AS (
     LEFT JOIN income_capacity USING (customer_id) LEFT JOIN transaction_behavior USING (customer_id)
     LEFT JOIN account_relationship USING (customer_id)
 ), weighted AS (
-    SELECT *, (35 * coalesce(payment_behavior_points, 0) + 25 * income_capacity_points + 20 * transaction_behavior_points
-               + 10 * (account_relationship_points + demographics_points))
+    SELECT *, (35 * coalesce(payment_behavior_points, 0) + 25 * income_capacity_points
+               + 20 * transaction_behavior_points + 10 * (account_relationship_points + demographics_points))
               / if(payment_behavior_points IS NULL, 65, 100) AS composite,
            (300 + 5.5 * composite)::TEXT::DECIMAL(18, 9) AS scaled
     FROM criteria
 )
 SELECT customer_id, round(COLUMNS('_points$')::TEXT::DECIMAL(18, 9), 2)::DECIMAL(5, 2),
        round(composite::TEXT::DECIMAL(18, 9), 2)::DECIMAL(5, 2) AS composite_score, round(scaled)::INT AS score_value,
-       if(scaled IS NULL, NULL, 'EDCBA'[1 + len([step FOR step IN [500, 600, 680, 750] IF scaled >= step])]) AS risk_grade,
+       if(scaled IS NULL, NULL, 'EDCBA'[1 + len([step FOR step IN [500, 600, 680, 750] IF scaled >= step])])
+           AS risk_grade,
        DATE '2026-10-03' AS calculated_date
 FROM weighted

@@ -1,10 +1,12 @@
 -- uses: latest_applications
 WITH entries AS (
-    SELECT customer_id, unnest(incomes, recursive := true), generate_subscripts(incomes, 1) AS place FROM retail_customers
+    SELECT customer_id, unnest(incomes, recursive := true), generate_subscripts(incomes, 1) AS place
+    FROM retail_customers
 ), declared AS (
     SELECT customer_id, sum(monthly_income)::DECIMAL(22, 2) AS total, count(*)::INT AS n_types
     FROM (SELECT * FROM entries WHERE COLUMNS(*) IS NOT NULL
-          QUALIFY rank() OVER (PARTITION BY customer_id, income_type ORDER BY (effective_date, income_id, place) DESC) = 1)
+          QUALIFY rank() OVER (PARTITION BY customer_id, income_type
+              ORDER BY (effective_date, income_id, place) DESC) = 1)
     GROUP BY customer_id
 ), measured AS (
     SELECT declared.*, if(total > 0, (requested_amount * 100)::BIGINT / (total * 100)::BIGINT, NULL) AS ratio

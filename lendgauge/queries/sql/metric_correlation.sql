@@ -1,8 +1,10 @@
 -- uses: candidate_metrics metric_values
 WITH pairs AS (
-    SELECT a.metric AS metric_a, b.metric AS metric_b FROM candidate_metrics a JOIN candidate_metrics b ON a.place < b.place
+    SELECT a.metric AS metric_a, b.metric AS metric_b
+    FROM candidate_metrics a JOIN candidate_metrics b ON a.place < b.place
 ), ranked AS (
-    SELECT metric_a, metric_b, rank() OVER by_a + count(*) OVER by_a AS rank_a, rank() OVER by_b + count(*) OVER by_b AS rank_b
+    SELECT metric_a, metric_b, rank() OVER by_a + count(*) OVER by_a AS rank_a,
+           rank() OVER by_b + count(*) OVER by_b AS rank_b
     FROM pairs
     JOIN metric_values a ON a.metric = metric_a
     JOIN metric_values b ON b.metric = metric_b AND b.loan_id = a.loan_id

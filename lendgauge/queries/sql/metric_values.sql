@@ -5,4 +5,5 @@ SELECT * FROM (
                     'balance_volatility', 'min_balance', 'balance_trend', 'spend_to_income', 'history_months',
                     'has_card', 'joint_account', 'age_at_loan', 'district_unemployment'])::DOUBLE
     FROM loan_features
-) UNPIVOT INCLUDE NULLS (raw_value FOR metric IN (COLUMNS(* EXCLUDE (loan_id, split, is_bad, months_observed, loan_date))))
+) UNPIVOT INCLUDE NULLS
+    (raw_value FOR metric IN (COLUMNS(* EXCLUDE (loan_id, split, is_bad, months_observed, loan_date))))

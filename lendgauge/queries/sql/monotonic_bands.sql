@@ -2,7 +2,8 @@
 WITH RECURSIVE placed AS (
     SELECT metric, is_bad, raw_value, gini_train > 0 AS nulls_on_top,
            if(metric IN ('has_card', 'joint_account'), (raw_value > 0)::INT, band) AS band
-    FROM assign_bands JOIN loan_features USING (loan_id) JOIN metric_gini USING (metric) JOIN select_metrics USING (metric)
+    FROM assign_bands JOIN loan_features USING (loan_id)
+    JOIN metric_gini USING (metric) JOIN select_metrics USING (metric)
     WHERE split = 'train' AND verdict = 'selected'
 ), starting AS (
     SELECT metric, nulls_on_top, slot, {'top': max(raw_value), 'n': count(*), 'bad': count(*) FILTER (is_bad)} AS pool

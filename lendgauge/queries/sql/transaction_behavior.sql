@@ -9,7 +9,8 @@ WITH activity AS (
     WHERE x + y IS NOT NULL
 ), slopes AS (
     SELECT customer_id,
-           (count(*) * sum(x * y) - sum(x) * sum(y)) / nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0) / 8640000 AS slope
+           (count(*) * sum(x * y) - sum(x) * sum(y))
+           / nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0) / 8640000 AS slope
     FROM balances GROUP BY customer_id
 ), measured AS (
     SELECT *, round(abs(volume - median(volume) OVER ()), 9) AS gap, if(earned > 0, spent / earned, NULL) AS ratio

@@ -9,6 +9,7 @@ WITH cohorts AS (
             - count(*) FILTER (NOT is_bad) OVER (PARTITION BY cohort, split ORDER BY score) AS margin
     FROM cohorts
 )
-SELECT cohort, split, round((total / nullif(n_bad * (n - n_bad), 0))::TEXT::DECIMAL(38, 18), 4)::DOUBLE AS gini, n, n_bad
+SELECT cohort, split, round((total / nullif(n_bad * (n - n_bad), 0))::TEXT::DECIMAL(38, 18), 4)::DOUBLE AS gini,
+       n, n_bad
 FROM (SELECT cohort, split, sum(margin) FILTER (is_bad) AS total, count(*) AS n, count(*) FILTER (is_bad) AS n_bad
       FROM compared GROUP BY ALL)

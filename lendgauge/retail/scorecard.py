@@ -34,17 +34,21 @@ LOWEST_GRADE = "E"
 
 def customer_scorecard(tables: RetailTables, as_of: date, weights: Mapping[str, int] = CRITERION_WEIGHTS) -> DataFrame:
     """One row per customer: the points per criterion, their weighted mean, the scaled score and its grade."""
-    by_criterion = {
-        "demographics": measures.demographics(tables, as_of),
-        "income_capacity": measures.income(tables),
-        "payment_behavior": measures.repayment(tables, as_of),
-        "transaction_behavior": measures.account_use(tables),
-        "account_relationship": measures.relationship(tables, as_of),
-    }
+
+    def marked(criterion: str, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"true as has_{criterion}")
+
+    customers = (
+        marked("demographics", measures.demographics(tables, as_of))
+        .join(marked("income_capacity", measures.income(tables)), "customer_id", "left")
+        .join(marked("payment_behavior", measures.repayment(tables, as_of)), "customer_id", "left")
+    )
+    account_holders = marked("account_relationship", measures.relationship(tables, as_of)).join(
+        marked("transaction_behavior", measures.account_use(tables)), "customer_id", "left"
+    )
     # Account holders who are missing from the customer table get no score, but they do count in the quartiles.
-    parts = stack(rows.selectExpr("*", f"true as has_{criterion}") for criterion, rows in by_criterion.items())
-    merged = named(**{column: f"max({column})" for column in parts.columns if column != "customer_id"})
-    points = with_points(parts.groupBy("customer_id").agg(*merged), list(CRITERIA)).where("has_demographics")
+    everyone = customers.join(account_holders, "customer_id", "full")
+    points = with_points(everyone, list(CRITERIA)).where("has_demographics")
     return combine_points(points, weights).withColumns(computed(calculated_date=literal(as_of)))
 
 
