@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.errors import LendgaugeError
 from lendgauge.plans import experiments, reports, retail, stages
 from lendgauge.plans.run import STAGES, run_scorecard
@@ -21,7 +20,7 @@ from lendgauge.scorecard.settings import DEFAULT_FIT
 from lendgauge.session import build_session
 from lendgauge.streaming.ledger import AccountMonths, LedgerIngest, WarningSpells
 from lendgauge.streaming.loans import LoanDecisions, LoanStatuses
-from lendgauge.streaming.runtime import read_inbox
+from lendgauge.streaming.runtime import StreamOptions, read_inbox
 
 ROWS_SHOWN = 50
 LEDGER_STREAMS = {"transactions": LedgerIngest, "account-months": AccountMonths, "warning-spells": WarningSpells}
@@ -51,8 +50,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard figures, the loan drill-downs and the CSV exports of the latest run."""
-    warehouse = Warehouse(spark, args.warehouse)
-    latest, tables = ScoringRun.latest(warehouse), _source_tables(warehouse)
+    warehouse = _after_run(spark, args)
+    latest, tables = ScoringRun.latest(warehouse), stages.source_tables(warehouse)
     figures = reports.publish_report(warehouse, latest, tables)
     reports.publish_drilldown(warehouse, latest, tables)
     log.info("Exported to %s", reports.publish_exports(warehouse, latest).folder)
@@ -67,7 +66,7 @@ def explain(spark: SparkSession, args: Namespace) -> None:
 
 def challenge(spark: SparkSession, args: Namespace) -> None:
     """Train both challenger models on the latest run's features and compare them with its scorecard."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _after_run(spark, args)
     latest = ScoringRun.latest(warehouse)
     features, scorecard = latest.features, latest.scorecard
     for stored in (
@@ -106,20 +105,20 @@ def apply_postings(spark: SparkSession, args: Namespace) -> None:
 def stream_ledger(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the ledger's tables current from arriving raw rows."""
     job = LEDGER_STREAMS[args.table](Warehouse(spark, args.warehouse))
-    job.start(read_inbox(spark, args.inbox, "raw_ledger"), args.every).awaitTermination()
+    job.start(read_inbox(spark, args.inbox, "raw_ledger"), _stream_options(args)).awaitTermination()
 
 
 def stream_loans(spark: SparkSession, args: Namespace) -> None:
     """Score arriving loans with the stored model, against the stored source layer."""
-    warehouse = Warehouse(spark, args.warehouse)
-    job = LoanDecisions(warehouse, _source_tables(warehouse))
-    job.start(read_inbox(spark, args.inbox, "raw_loans"), args.every).awaitTermination()
+    warehouse = _after_run(spark, args)
+    job = LoanDecisions(warehouse, stages.source_tables(warehouse))
+    job.start(read_inbox(spark, args.inbox, "raw_loans"), _stream_options(args)).awaitTermination()
 
 
 def stream_payments(spark: SparkSession, args: Namespace) -> None:
     """Keep the retail loans' balances and statuses current from arriving payment records."""
     job = LoanStatuses(Warehouse(spark, args.warehouse), retail_tables(spark, args.data), args.as_of)
-    job.start(read_inbox(spark, args.inbox, PAYMENTS), args.every).awaitTermination()
+    job.start(read_inbox(spark, args.inbox, PAYMENTS), _stream_options(args)).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +142,7 @@ _ARGUMENTS = {
     "--posted-from": {"type": date.fromisoformat, "help": "first UTC posting date of the load"},
     "--posted-before": {"type": date.fromisoformat, "help": "first UTC posting date after the load"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute'; else stop when caught up"},
+    "--state-partitions": {"type": int, "help": "tasks that share the state, fixed at the first start"},
     "--output": {"help": "new folder to write the result to as Parquet; else its first rows are shown"},
     "loan_ids": {"nargs": "+", "type": int, "metavar": "loan_id"},
     "table": {"choices": LEDGER_STREAMS},
@@ -158,9 +158,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     score_history: ["--warehouse", "--data", "--as-of"],
     update_loans: ["--warehouse", "--data", "--as-of"],
     apply_postings: ["--warehouse", "--data", "--load-no", "--posted-from", "--posted-before"],
-    stream_ledger: ["table", "--warehouse", "--inbox", "--every"],
-    stream_loans: ["--warehouse", "--inbox", "--every"],
-    stream_payments: ["--warehouse", "--inbox", "--data", "--as-of", "--every"],
+    stream_ledger: ["table", "--warehouse", "--inbox", "--every", "--state-partitions"],
+    stream_loans: ["--warehouse", "--inbox", "--every", "--state-partitions"],
+    stream_payments: ["--warehouse", "--inbox", "--data", "--as-of", "--every", "--state-partitions"],
     query: ["name", "--data", "--output"],
 }
 
@@ -178,8 +178,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _source_tables(warehouse: Warehouse) -> BankTables:
-    return loaded_tables(warehouse.dataset(stages.SOURCE).current())
+def _after_run(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse for a job that builds on a run. A stage's output is stored even if its gate then fails."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if failed := stages.failed_checks(warehouse):
+        log.warning("The latest run failed these checks: %s", ", ".join(failed))
+    return warehouse
+
+
+def _stream_options(args: Namespace) -> StreamOptions:
+    return StreamOptions(args.every, args.state_partitions)
 
 
 def _show(rows: DataFrame) -> None:

@@ -13,7 +13,7 @@ from lendgauge.concurrency import map_together
 from lendgauge.errors import QualityError
 from lendgauge.functions.literals import is_in
 from lendgauge.operators.shaping import stack
-from lendgauge.plans.stages import SCORES, ScoringRun
+from lendgauge.plans.stages import SCORES, ScoringRun, source_tables
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import explanation, model, portfolio, validation
 from lendgauge.scorecard.scoring import metric_weight
@@ -35,6 +35,12 @@ def register_views(results: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def register_warehouse(warehouse: Warehouse) -> None:
+    """Make the source tables and everything that the latest run produced available to `spark.sql`."""
+    run = ScoringRun.latest(warehouse)
+    register_views({**source_tables(warehouse), **run.tables(), **validations(run)})
+
+
 def validations(run: ScoringRun, matured_by: date = validation.MATURED_BY) -> dict[str, DataFrame]:
     """The four standard validations of a run, by name."""
     return {

@@ -11,7 +11,7 @@ from lendgauge.bank import ingest
 from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.records import extract_records
-from lendgauge.bank.tables import BankTables
+from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.concurrency import map_together
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates, scoring
@@ -42,6 +42,11 @@ def load_records(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> Vers
     return layer
 
 
+def source_tables(warehouse: Warehouse) -> BankTables:
+    """The typed tables of the current source layer."""
+    return loaded_tables(warehouse.dataset(SOURCE).current())
+
+
 def store_features(warehouse: Warehouse, features: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
     """Replace the feature table."""
     return warehouse.dataset(FEATURES).publish({FEATURE_TABLE: features}, notes=notes)
@@ -67,6 +72,13 @@ def record_checks(warehouse: Warehouse, stage: str, checks: DataFrame) -> DataFr
     return warehouse.dataset(f"checks/{stage}").publish({CHECK_TABLE: checks}).table(CHECK_TABLE)
 
 
+def failed_checks(warehouse: Warehouse) -> list[str]:
+    """The checks that were not ok when each gate last ran."""
+    recorded = (warehouse.dataset(f"checks/{stage}") for stage in (FEATURES, MODEL, SCORES))
+    failures = (gate.current().table(CHECK_TABLE).where("not ok").collect() for gate in recorded if gate.exists())
+    return [row.check_name for rows in failures for row in rows]
+
+
 @dataclass(frozen=True)
 class ScoringRun:
     """Stored scores with the very features and model that produced them, whatever has been stored since."""
@@ -111,6 +123,10 @@ class ScoringRun:
         shared = [column for column in self.scores.columns if column != "loan_id"]
         return self.scores.join(self.features.drop(*shared), "loan_id")
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The feature table, the six model tables, the scores and the points, by name."""
+        return {FEATURE_TABLE: self.features, **self.model.tables(), **self.output.tables()}
+
     def checks(self) -> DataFrame:
         """The gate over this run's scores."""
         return gates.check_scores(self.scores, self.points, self.features, self.scorecard)

@@ -14,7 +14,7 @@ from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import month_start
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.streaming.runtime import start
+from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
 
 MAX_SPELL_GAP_DAYS = 30
 
@@ -28,13 +28,13 @@ class LedgerIngest:
         self._warehouse = warehouse
         self._batches = warehouse.dataset(self.NAME)
 
-    def start(self, raw_ledger: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         dated = raw_ledger.withColumns(computed(received_date=RECEIVED_ON))
         first_arrivals = ingest.screened(dated.dropDuplicates(["trans_id"]), "trans", carry=["received_date"])
         # Copies vanish in the deduplication, so every row also sends a bare receipt past it to be counted.
         receipts = dated.select("received_date")
-        return start(self._warehouse, self.NAME, stack([first_arrivals, receipts]), self._batches, self._store, every)
+        return start(self._warehouse, self.NAME, stack([first_arrivals, receipts]), self._batches, self._store, options)
 
     def _store(self, batch: DataFrame, label: str) -> None:
         daily = named(
@@ -82,7 +82,7 @@ class AccountMonths:
         self._warehouse = warehouse
         self._table = warehouse.keyed_table(self.NAME, ["account_id", "month_start"])
 
-    def start(self, raw_ledger: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         rows = Ledger(raw_ledger, is_raw=True).transactions("trans_date", "trans_type", "amount", "balance")
         totals = named(
@@ -93,7 +93,7 @@ class AccountMonths:
             end_balance="max_by(balance, struct(trans_date, trans_id))",
         )
         months = rows.groupBy("account_id", *named(month_start=month_start("trans_date"))).agg(*totals)
-        return start(self._warehouse, self.NAME, months, self._table, self._table.upsert, every)
+        return start(self._warehouse, self.NAME, months, self._table, self._table.upsert, options)
 
     def read(self) -> DataFrame:
         """One row per account and month."""
@@ -111,10 +111,10 @@ class WarningSpells:
         # All spells of an account are replaced together, so one that was merged away leaves no row behind.
         self._table = warehouse.keyed_table(self.NAME, ["account_id"])
 
-    def start(self, raw_ledger: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         rows = Ledger(raw_ledger, is_raw=True).warnings().transactions("trans_date", "balance", is_penalty=is_penalty())
-        return start(self._warehouse, self.NAME, rows, self._table, self._store, every)
+        return start(self._warehouse, self.NAME, rows, self._table, self._store, options)
 
     def _store(self, batch: DataFrame, label: str) -> None:
         totals = named(n_warnings="count(*)", n_penalties="count_if(is_penalty)", min_balance="min(balance)")

@@ -15,7 +15,7 @@ from lendgauge.retail import servicing
 from lendgauge.retail.tables import APPLICATIONS, PRODUCTS, RetailTables
 from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import with_scores
-from lendgauge.streaming.runtime import start
+from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
 
 
 def decide(
@@ -41,14 +41,14 @@ class LoanDecisions:
         self._lookback = lookback
         self._batches = warehouse.dataset(self.NAME)
 
-    def start(self, raw_loans: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, raw_loans: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream. The model that is current now serves until the next start."""
         scorecard = load_scorecard(self._warehouse)
 
         def store(batch: DataFrame, label: str) -> None:
             self._batches.publish({"decisions": decide(batch, self._tables, scorecard, self._lookback)}, label)
 
-        return start(self._warehouse, self.NAME, raw_loans, self._batches, store, every)
+        return start(self._warehouse, self.NAME, raw_loans, self._batches, store, options)
 
     def read(self) -> DataFrame:
         """The decisions so far."""
@@ -66,10 +66,10 @@ class LoanStatuses:
         self._as_of = as_of
         self._table = warehouse.keyed_table(self.NAME, ["application_id"])
 
-    def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, payments: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream. Its state is one row of totals per loan."""
         totals = servicing.payment_totals(payments, self._as_of)
-        return start(self._warehouse, self.NAME, totals, self._table, self._store, every)
+        return start(self._warehouse, self.NAME, totals, self._table, self._store, options)
 
     def _store(self, changed_totals: DataFrame, label: str) -> None:
         loans = servicing.paid_out_loans(self._tables[APPLICATIONS])

@@ -1,6 +1,9 @@
 """Reading an inbox, and storing each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,32 @@ from lendgauge.sources.tables import SCHEMAS
 MAX_BYTES_PER_BATCH = 4 << 30
 # By default Spark ignores a file that is a week older than the newest one, which would drop a late delivery.
 _ANY_AGE = "36500d"
+# The state grows with the history, so it belongs on disk. Spark's default store would hold it all on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    Attributes:
+        every: keep running with a batch at this interval, such as "1 minute". Without it, stop when caught up.
+        state_partitions: how many tasks share the state. This is fixed at the first start, and every one of them
+            commits in every batch, so about one per core suits. By default, the session's shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamOptions()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
@@ -27,13 +56,12 @@ def start(
     rows: DataFrame,
     target: Dataset | KeyedTable,
     store: Callable[[DataFrame, str], None],
-    every: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Run `store(batch, label)` for the new or changed `rows` of each micro-batch.
 
     `store` must commit to `target` under that label. After a crash Spark replays the last batch, and the label
-    shows whether it was already stored. With `every`, such as "1 minute", the stream keeps running; without,
-    it stops once it has caught up.
+    shows whether it was already stored.
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
@@ -45,5 +73,27 @@ def start(
             store(batch, label)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.stream_checkpoint(name))
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(store_once).start()
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    spark = rows.sparkSession
+    with _starting:
+        settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        if options.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        with _temporarily(spark, settings):
+            return writer.trigger(**trigger).foreachBatch(store_once).start()
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session just long enough for a starting stream to take its own copy of the settings."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

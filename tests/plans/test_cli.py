@@ -1,20 +1,32 @@
 from lendgauge.cli import main
-from lendgauge.plans import retail
+from lendgauge.plans import reports, retail
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from tests.compare import assert_matches_sql
 
 
-def test_run_report_and_explain(spark, warehouse, extracts_dir, capsys):
+def test_run_report_explain_and_query_the_result(spark, warehouse, extracts_dir, capsys, caplog):
     location = ["--warehouse", warehouse.location]
     exit_code = main(["run", *location, "--extracts", extracts_dir], spark)
     run = ScoringRun.latest(warehouse)
-    assert exit_code == (0 if all(check.ok for check in run.checks().collect()) else 1)
+    has_failed = not all(check.ok for check in run.checks().collect())
+    assert exit_code == int(has_failed)
 
     assert main(["report", *location], spark) == 0
+    assert ("The latest run failed" in caplog.text) == has_failed
     assert main(["explain", *location, str(run.scores.first().loan_id)], spark) == 0
     assert run.scorecard.metrics[0].name in capsys.readouterr().out
 
+    reports.register_warehouse(warehouse)
+    assert spark.sql("select * from loan_score join loan using (loan_id)").count() == run.features.count()
+    assert spark.table("scorecard_weight").count() == len(run.scorecard.metrics)
+
+
+def test_the_retail_jobs(spark, warehouse, data_dir):
+    for job in ("score-customers", "update-loans"):
+        assert main([job, "--warehouse", warehouse.location, "--data", data_dir, "--as-of", "2026-10-03"], spark) == 0
+    assert_matches_sql(retail.customer_scores(warehouse), statement("customer_scorecard"), data_dir)
+
 
 def test_a_job_without_its_input_ends_with_a_message(spark, warehouse, caplog):
     assert main(["report", "--warehouse", warehouse.location], spark) == 1

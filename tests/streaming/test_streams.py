@@ -12,7 +12,7 @@ from lendgauge.sources.files import FileSystem
 from lendgauge.sources.tables import read_table
 from lendgauge.streaming.ledger import AccountMonths, LedgerIngest, WarningSpells
 from lendgauge.streaming.loans import LoanDecisions, LoanStatuses
-from lendgauge.streaming.runtime import read_inbox
+from lendgauge.streaming.runtime import StreamOptions, read_inbox
 from tests.builders import by_key, utc, write_table, write_tables
 from tests.compare import assert_matches_sql
 
@@ -37,9 +37,13 @@ def overdraft(trans_id, day, balance="-1", **others):
 def test_the_streamed_ledger_equals_the_loaded_one(spark, warehouse, odd_dir, tmp_path):
     inbox, job = str(tmp_path / "inbox"), LedgerIngest(warehouse)
     read_table(spark, odd_dir, "raw_ledger").repartition(3).write.parquet(inbox)
-    query = job.start(read_inbox(spark, inbox, "raw_ledger", max_bytes=1))
+    settings_before = spark.conf.getAll
+    query = job.start(read_inbox(spark, inbox, "raw_ledger", max_bytes=1), StreamOptions(state_partitions=2))
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.getAll == settings_before
     assert_matches_sql(job.transactions(), statement("ingest_transactions"), odd_dir)
 
 
