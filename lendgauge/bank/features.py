@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from lendgauge.bank.activity import DEFAULT_LOOKBACK, Lookback, window_totals
 from lendgauge.bank.ingest import with_cards
 from lendgauge.bank.layouts import OWNER
-from lendgauge.bank.ledger import WINDOW_KEY
+from lendgauge.bank.ledger import WINDOW_KEY, Ledger
 from lendgauge.bank.tables import BankTables
 from lendgauge.concurrency import run_together
 from lendgauge.functions.arithmetic import if_positive, rounded_ratio
@@ -63,21 +63,25 @@ def loan_features(tables: BankTables, settings: FeatureSettings = DEFAULT_FEATUR
     totals, borrowers = run_together(
         loans.sparkSession,
         lambda: materialize(window_totals(loans, tables.ledger, settings.lookback), "window-totals"),
-        lambda: _with_split(_with_borrower(loans, tables), settings.train_share),
+        lambda: _with_split(_with_account(loans, account_profiles(tables)), settings.train_share),
     )
     return _with_metrics(borrowers, totals, settings.lookback, FEATURE_COLUMNS)
 
 
-def measure_loans(loans: DataFrame, tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
-    """The feature rows of any typed `loans`, without a split. No loan's row depends on another loan."""
-    totals = window_totals(loans, tables.ledger, lookback)
+def measure_loans(
+    loans: DataFrame, accounts: DataFrame, ledger: Ledger, lookback: Lookback = DEFAULT_LOOKBACK
+) -> DataFrame:
+    """The feature rows of any typed `loans`, without a split. No loan's row depends on another loan.
+
+    `accounts` are the `account_profiles`, which can be prepared once for many batches of loans.
+    """
     columns = [name for name in FEATURE_COLUMNS if name != "split"]
-    return _with_metrics(_with_borrower(loans, tables), totals, lookback, columns)
+    return _with_metrics(_with_account(loans, accounts), window_totals(loans, ledger, lookback), lookback, columns)
 
 
 def chronological_split(tables: BankTables, train_share: Fraction = DEFAULT_FEATURES.train_share) -> DataFrame:
     """The rank in time of each loan with a known account, and whether that makes it a train or a test loan."""
-    loans = salted_join(tables["loan"], _open_dates(tables), ["account_id"], "loan_id")
+    loans = _with_account(tables["loan"], _open_dates(tables))
     return _with_split(loans.select("loan_id", "loan_date"), train_share)
 
 
@@ -97,10 +101,15 @@ def balance_features(tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK)
 
 def relationship_features(tables: BankTables) -> DataFrame:
     """Account age, card, joint account, the owner's age and local unemployment at each loan's date."""
-    loans = _with_borrower(tables["loan"], tables).where(_HAS_OWNER)
+    loans = _with_account(tables["loan"], account_profiles(tables)).where(_HAS_OWNER)
     return loans.select("loan_id", *named(**_relationship_metrics()))
 
 
+def account_profiles(tables: BankTables) -> DataFrame:
+    """Every account's opening date with the columns of `account_owners`, which are null without a usable owner."""
+    return _open_dates(tables).join(account_owners(tables), "account_id", "left")
+
+
 def account_owners(tables: BankTables) -> DataFrame:
     """One row per account whose owner, the first if there are several, is a known client in a known district."""
     owner_first = f"if(disp_type = {literal(OWNER)}, disp_id, null)"
@@ -119,9 +128,7 @@ def _open_dates(tables: BankTables) -> DataFrame:
     return tables["account"].select("account_id", "open_date")
 
 
-def _with_borrower(loans: DataFrame, tables: BankTables) -> DataFrame:
-    """The loans with a known account; the columns of `account_owners` are null where it has no usable owner."""
-    accounts = _open_dates(tables).join(account_owners(tables), "account_id", "left")
+def _with_account(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     return salted_join(loans, accounts, ["account_id"], "loan_id")
 
 

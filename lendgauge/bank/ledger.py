@@ -10,6 +10,7 @@ from lendgauge.bank import ingest
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.movements import RECEIVED_ON, is_overdrawn, is_penalty
 from lendgauge.functions.columns import named
+from lendgauge.functions.literals import literal
 from lendgauge.operators.shaping import stack
 from lendgauge.operators.sizing import fits_broadcast
 from lendgauge.operators.skew import HotKeys
@@ -56,6 +57,13 @@ class Ledger:
         """Only the rows that reached the bank after the day they are dated."""
         return self._where(f"{RECEIVED_ON} > {self._column('trans_date')}")
 
+    def leading_up_to(self, loans: DataFrame, days: int) -> "Ledger":
+        """Let the scan skip the periods that none of `loans` looks back on. Raw dates are text, so they allow none."""
+        if self.is_raw:
+            return self
+        [(first, last)] = loans.selectExpr(f"date_sub(min(loan_date), {days})", "max(loan_date)").collect()
+        return self._where(f"trans_date >= {literal(first)} and trans_date < {literal(last)}")
+
     def per_account(self, loans: DataFrame, days: int | None, work: Callable[["Accounts"], DataFrame]) -> DataFrame:
         """Run `work`, which must treat each account on its own, on the rows of the `days` before the loans.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendgauge.bank.activity import Lookback, late_row_counts
-from lendgauge.bank.features import measure_loans
+from lendgauge.bank.features import account_profiles, measure_loans
 from lendgauge.bank.ledger import LOOKBACK_DAYS, WINDOW_KEY
 from lendgauge.bank.tables import BankTables
 from lendgauge.functions.columns import computed
@@ -32,7 +32,7 @@ def find_late_arrivals(tables: BankTables, days: int = LOOKBACK_DAYS) -> LateArr
     """Measure the loans with late rows, and only those, a second time. The ledger must have `received_at`."""
     late = late_row_counts(tables["loan"], tables.ledger, days)
     loans = materialize(salted_join(tables["loan"], late, WINDOW_KEY, "loan_id"), "loans-with-late-rows")
-    features = measure_loans(loans, tables, Lookback(days, as_received=True))
+    features = measure_loans(loans, account_profiles(tables), tables.ledger, Lookback(days, as_received=True))
     return LateArrivals(loans, materialize(features, "features-on-the-day"))
 
 

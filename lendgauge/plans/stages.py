@@ -36,7 +36,9 @@ def load_records(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> Vers
     with warehouse.dataset(SOURCE).draft() as layer:
 
         def load(table: str) -> None:
-            layer.write({table: ingest.screened_once(records[table], table)}, partition_by=["quarantined"])
+            rows = ingest.screened_once(records[table], table)
+            ordered = rows.sortWithinPartitions("quarantined", *LAYOUTS[table].stored_order)
+            layer.write({table: ordered}, partition_by=["quarantined"])
 
         map_together(warehouse.spark, load, records)
     return layer

@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A fit generates more classes than the default cache holds, and would compile them anew for every refit.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Loaded and quarantined rows are then written side by side, without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.bank import ingest
 from lendgauge.bank.activity import DEFAULT_LOOKBACK, Lookback
-from lendgauge.bank.features import measure_loans
+from lendgauge.bank.features import account_profiles, measure_loans
 from lendgauge.bank.tables import BankTables
 from lendgauge.plans.stages import load_scorecard
 from lendgauge.plans.warehouse import Warehouse
@@ -15,21 +15,10 @@ from lendgauge.retail import servicing
 from lendgauge.retail.tables import APPLICATIONS, PRODUCTS, RetailTables
 from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import with_scores
+from lendgauge.sources.scratch import materialize
 from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
 
 
-def decide(
-    raw_loans: DataFrame, tables: BankTables, scorecard: Scorecard, lookback: Lookback = DEFAULT_LOOKBACK
-) -> DataFrame:
-    """One row per raw loan: its score, grade and decision, or an `outcome` that says why it has none."""
-    loans = ingest.typed(raw_loans, "loan")
-    scored = with_scores(measure_loans(loans.where("reject_reason is null"), tables, lookback), scorecard)
-    outcome = "case when reject_reason is not null then 'invalid' else nvl2(grade, 'scored', 'no_features') end"
-    return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").selectExpr(
-        "loan_id", f"{outcome} as outcome", "score", "grade", "approved"
-    )
-
-
 class LoanDecisions:
     """Score arriving loans with the warehouse's stored model, against the other tables at rest."""
 
@@ -42,16 +31,27 @@ class LoanDecisions:
         self._batches = warehouse.dataset(self.NAME)
 
     def start(self, raw_loans: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        """Start or resume the stream. The model that is current now serves until the next start."""
+        """Start or resume the stream. The model and the accounts as they are now serve until the next start."""
         scorecard = load_scorecard(self._warehouse)
+        accounts = materialize(account_profiles(self._tables), "account-profiles")
 
         def store(batch: DataFrame, label: str) -> None:
-            self._batches.publish({"decisions": decide(batch, self._tables, scorecard, self._lookback)}, label)
+            self._batches.publish({"decisions": self._decide(batch, accounts, scorecard)}, label)
 
         return start(self._warehouse, self.NAME, raw_loans, self._batches, store, options)
 
+    def _decide(self, raw_loans: DataFrame, accounts: DataFrame, scorecard: Scorecard) -> DataFrame:
+        loans = ingest.typed(raw_loans, "loan")
+        valid = loans.where("reject_reason is null")
+        ledger = self._tables.ledger.leading_up_to(valid, self._lookback.days)
+        scored = with_scores(measure_loans(valid, accounts, ledger, self._lookback), scorecard)
+        outcome = "case when reject_reason is not null then 'invalid' else nvl2(grade, 'scored', 'no_features') end"
+        return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").selectExpr(
+            "loan_id", f"{outcome} as outcome", "score", "grade", "approved"
+        )
+
     def read(self) -> DataFrame:
-        """The decisions so far."""
+        """One row per loan so far: its score, grade and decision, or an `outcome` that says why it has none."""
         return self._batches.appended("decisions")
 
 

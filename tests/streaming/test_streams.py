@@ -5,6 +5,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.bank.records import parquet_records
 from lendgauge.plans import stages
 from lendgauge.queries.sql import statement
 from lendgauge.retail.tables import retail_tables
@@ -87,10 +89,12 @@ def test_a_late_warning_joins_two_spells(warehouse, deliver):
 
 def test_every_arriving_loan_gets_one_outcome(spark, warehouse, book, data_dir, deliver):
     stages.store_model(warehouse, book.fit)
-    job, loans = LoanDecisions(warehouse, book.tables), read_table(spark, data_dir, "raw_loans").collect()
-    odd_ones = [{"loan_id": -1, "amount": "?"}, {"loan_id": -2, "account_id": -2}]
-    deliver(job, [loan.asDict() for loan in loans[1::2]], "raw_loans")
-    decisions = deliver(job, [loan.asDict() for loan in loans[::2]] + odd_ones, "raw_loans")
+    stages.load_records(warehouse, {table: parquet_records(spark, data_dir, table) for table in LAYOUTS})
+    job = LoanDecisions(warehouse, stages.source_tables(warehouse))
+    loans = read_table(spark, data_dir, "raw_loans").orderBy("loan_date").collect()
+    deliver(job, [{"loan_id": -1, "amount": "?"}], "raw_loans")
+    deliver(job, [loan.asDict() for loan in loans[300:]], "raw_loans")
+    decisions = deliver(job, [*(loan.asDict() for loan in loans[:300]), {"loan_id": -2, "account_id": -2}], "raw_loans")
 
     assert len(decisions) == len(loans) + 2
     assert decisions[:2] == [(-2, "no_features", None, None, None), (-1, "invalid", None, None, None)]
