@@ -4,11 +4,9 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 logarithm of a chain's length, the number of edges never grows, and no node's neighbours are ever gathered.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lendgauge.functions.columns import named
 from lendgauge.operators.skew import salted_join
 from lendgauge.sources.scratch import materialize
 
@@ -17,39 +15,48 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     """Group nodes that share a link, directly or through a chain of any length.
 
     Takes rows of `node` and `link`. Returns `node`, `component` (its lowest node) and `size` for every node
-    that is connected to another.
+    that is connected to another. The members of a link are only ever paired with its lowest node.
     """
     memberships = materialize(memberships, "links")
-    hubs = memberships.groupBy("link").agg(F.min("node").alias("low"), F.max("node").alias("highest"))
+    hubs = memberships.groupBy("link").agg(*named(low="min(node)", highest="max(node)"))
     spokes = salted_join(memberships, hubs.where("low < highest"), ["link"], "node")
     stars = _contract(spokes.where("node > low").selectExpr("node as high", "low"))
 
-    sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("size"))
+    sizes = stars.groupBy(*named(component="low")).agg(*named(size="count(*) + 1"))
     leaves = salted_join(stars.selectExpr("high as node", "low as component"), sizes, ["component"], "node")
     return sizes.selectExpr("component as node", "component", "size").unionByName(leaves)
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """Rewire `(high, low)` edges until each node points straight at the lowest node of its component."""
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        rewired = next(steps)(edges.select("high", "low"))
-        edges = materialize(rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")), "edges")
-        quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
+    edges = _stored(edges)
+    while not _are_stars(edges):
+        edges = _stored(_small_star(_stored(_large_star(edges))))
     return edges
 
 
+def _stored(edges: DataFrame) -> DataFrame:
+    return materialize(edges.distinct(), "edges")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at a lower one has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) as (node, points_down)")
+    nodes = ends.groupBy("node").agg(*named(is_tangled="any(points_down) and count(*) > 1"))
+    return nodes.where("is_tangled").isEmpty()
+
+
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", node)
+    return edges.groupBy(*named(**{node: "high"})).agg(*named(lowest="min(low)"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the higher neighbours of each node to its lowest neighbour."""
     joined = salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], "high", "left")
-    return joined.selectExpr("high", "coalesce(lowest, low) as low", "lowest is not null as moved")
+    return joined.selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     joined = salted_join(edges, _lowest_neighbours(edges, "high"), ["high"], "low")
-    return joined.selectExpr("if(low = lowest, high, low) as high", "lowest as low", "low != lowest as moved")
+    return joined.selectExpr("if(low = lowest, high, low) as high", "lowest as low")
