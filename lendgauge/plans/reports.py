@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendgauge.bank import activity, lookback, profile
 from lendgauge.bank.ledger import LOOKBACK_DAYS
 from lendgauge.bank.tables import BankTables
-from lendgauge.concurrency import map_together
+from lendgauge.concurrency import map_together, run_together
 from lendgauge.errors import QualityError
 from lendgauge.functions.literals import is_in
 from lendgauge.operators.shaping import stack
@@ -69,8 +69,11 @@ def publish_report(warehouse: Warehouse, run: ScoringRun, tables: BankTables) ->
         "redundant_pairs": lambda: explanation.redundant_pairs(correlations, evidence),
     }
     with warehouse.dataset(REPORT).draft(notes={SCORES: run.output.name}) as report:
-        map_together(warehouse.spark, lambda name: report.write({name: figures[name]()}), figures)
-        report.write(validations(run))
+        run_together(
+            warehouse.spark,
+            lambda: map_together(warehouse.spark, lambda name: report.write({name: figures[name]()}), figures),
+            lambda: report.write(validations(run)),
+        )
         _refuse_nan(report.tables())
     return report
 
