@@ -1,23 +1,21 @@
 """Exact positions and running totals in one global order, without a single-partition window.
 
 The rows are range-partitioned into slices and each slice is numbered or summed on its own. That result is
-stored, which fixes the slice of every row. The totals per slice then give each slice its starting offset.
-They are the only thing collected: at most one row per shuffle partition plus one per group.
+stored, which fixes the slice of every row. The totals per slice then give each slice its starting offset, in a
+table of at most one row per shuffle partition plus one per group, which is joined back.
 
 `by` names a column with a short, fixed list of values, such as metric names. Each of its groups is ordered
-separately and may be of any size. Only if the whole input passes `fits_one_task` is each group a single slice.
+separately and may be of any size.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.functions.columns import computed, named
-from lendgauge.functions.literals import literal, nested_literal
-from lendgauge.operators.shaping import evaluated_once, long_format
-from lendgauge.operators.sizing import fits_one_task
+from lendgauge.functions.literals import literal
+from lendgauge.operators.shaping import long_format
 from lendgauge.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -26,18 +24,13 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str], by: str | None = None) -> DataFrame:
     """Add each row's `position`, from 1, and the group's `n_positions`. `order` must not have ties."""
-    if by and fits_one_task(rows):
-        group = Window.partitionBy(by)
-        position = F.row_number().over(group.orderBy(*order)).cast("long")
-        return rows.withColumns({"position": position, "n_positions": F.count("*").over(group)})
-
     keys = [by, *order] if by else order
     place = computed(_slice="spark_partition_id()", _index=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}")
     sliced = materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(place), "positions")
-    return _with_offsets(sliced, by, {"n": "count(*)"}, first_index="min(_index)").selectExpr(
+    return _with_offsets(sliced, by, {"n": "count(*)"}, _first_index="min(_index)").selectExpr(
         *rows.columns,
-        "_offsets.n_before + _index - _offsets.first_index + 1 as position",
-        "_offsets.n_total as n_positions",
+        "_n_before + _index - _first_index + 1 as position",
+        "_n_total as n_positions",
     )
 
 
@@ -47,9 +40,6 @@ def with_running_totals(rows: DataFrame, order: str, counts: Sequence[str], by:
     The expression `order` must not have ties, so aggregate to one row per value first. That also makes a value
     shared by most of a table no heavier than any other.
     """
-    if by and fits_one_task(rows):
-        return with_step_totals(rows, order, counts, [by])
-
     keys = [by] if by else []
     in_slice = f"partition by {', '.join(['_slice', *keys])} order by {order} rows unbounded preceding"
     ranged = rows.repartitionByRange(*keys, F.expr(order)).selectExpr("*", "spark_partition_id() as _slice")
@@ -57,14 +47,15 @@ def with_running_totals(rows: DataFrame, order: str, counts: Sequence[str], by:
     sliced = materialize(ranged.selectExpr("*", *sums), "running-totals")
     return _with_offsets(sliced, by, {count: f"sum({count})" for count in counts}).selectExpr(
         *rows.columns,
-        *(f"_offsets.{count}_before + _{count}_in_slice as {count}_before" for count in counts),
-        *(f"_offsets.{count}_total" for count in counts),
+        *(f"_{count}_before + _{count}_in_slice as {count}_before" for count in counts),
+        *(f"_{count}_total as {count}_total" for count in counts),
     )
 
 
 def with_step_totals(steps: DataFrame, order: str, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
     """`with_running_totals` by a plain window, for groups that are known to have a bounded number of rows."""
-    frame = f"partition by {', '.join(by)} order by {order} rows between unbounded preceding and"
+    groups = f"partition by {', '.join(by)}" if by else ""
+    frame = f"{groups} order by {order} rows between unbounded preceding and"
     return steps.selectExpr(
         "*",
         *(f"sum({count}) over ({frame} current row) - {count} as {count}_before" for count in counts),
@@ -119,24 +110,10 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_offsets(sliced: DataFrame, by: str | None, sums: Mapping[str, str], **extras: str) -> DataFrame:
-    """Add `_offsets` for the row's slice and group: each sum over the earlier slices and over all, and `extras`."""
-    group = f"string({by})" if by else "''"
-    cells = sorted(sliced.groupBy("_slice", *named(_group=group)).agg(*named(**sums, **extras)).collect())
-    totals, so_far = defaultdict(Counter), defaultdict(Counter)
-    for cell in cells:
-        totals[cell["_group"]].update({name: cell[name] for name in sums})
-
-    slices = [{} for _ in range(cells[-1]["_slice"] + 1 if cells else 0)]
-    for cell in cells:
-        before, total = so_far[cell["_group"]], totals[cell["_group"]]
-        slices[cell["_slice"]][cell["_group"]] = {
-            **{f"{name}_before": before[name] for name in sums},
-            **{f"{name}_total": total[name] for name in sums},
-            **{name: cell[name] for name in extras},
-        }
-        before.update({name: cell[name] for name in sums})
-
-    names = [*(f"{name}_{part}" for name in sums for part in ("before", "total")), *extras]
-    struct = ", ".join(f"{name}: bigint" for name in names)
-    offsets = nested_literal(slices, f"array<map<string, struct<{struct}>>>")
-    return evaluated_once(sliced, ["*"], _offsets=f"{offsets}[_slice][{group}]")
+    """Add, for the row's slice and group, `_<sum>_before` over the earlier slices, `_<sum>_total` and `extras`."""
+    cell = [by, "_slice"] if by else ["_slice"]
+    cell_sums = {f"_{name}": total for name, total in sums.items()}
+    # The cells are no more than the slices and groups together, so one task orders them without another shuffle.
+    cells = sliced.groupBy(cell).agg(*named(**cell_sums, **extras)).coalesce(1)
+    offsets = with_step_totals(cells, "_slice", list(cell_sums), cell[:-1])
+    return sliced.join(materialize(offsets, "offsets"), cell)

@@ -3,14 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import MONEY, count_below, first_reached, list_total, money_sum
+from lendgauge.functions.arithmetic import MONEY, first_reached, list_total, money_sum
 from lendgauge.functions.columns import computed, named
-from lendgauge.functions.literals import is_in, nested_literal
+from lendgauge.functions.literals import is_in
 from lendgauge.operators.ranking import with_positions, with_running_totals
 from lendgauge.operators.shaping import evaluated_once, stack
-from lendgauge.operators.sizing import fits_one_task
 from lendgauge.operators.skew import salted_join
 from lendgauge.retail.customers import latest_prior_score
 from lendgauge.retail.servicing import paid_out_loans, payment_totals, with_status
@@ -73,11 +71,10 @@ def match_product(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Give each request the product with the nearest term, the lowest id on a tie, and fit the amount to its range."""
     first_product = named(product="min(struct(product_id, tenor_months, min_amount, max_amount))")
     tenors = products.groupBy(*named(duration_months="tenor_months")).agg(*first_product)
-    with_neighbours = _neighbours_by_search if fits_one_task(products) else _neighbours_by_ranking
     by_gap = "product -> struct(abs(bigint(product.tenor_months) - duration_months) as gap, product)"
     nearest = f"array_min(transform(array_compact(neighbours), {by_gap}))"
     return (
-        evaluated_once(with_neighbours(requests, tenors), ["line_id", "amount"], nearest=nearest)
+        evaluated_once(_with_neighbours(requests, tenors), ["line_id", "amount"], nearest=nearest)
         .where("nearest is not null")
         .selectExpr("line_id", "amount", "int(nearest.gap) as tenor_gap", "nearest.product.*")
         .withColumns(computed(matched_amount=f"cast(least(greatest(amount, min_amount), max_amount) as {MONEY})"))
@@ -86,26 +83,14 @@ def match_product(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _for_each_product(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """A catalogue of ordinary size travels with the tasks as one list; a larger one is joined by number."""
-    if fits_one_task(products):
-        return customers.withColumn("product_id", F.explode(products.agg(F.collect_list("product_id")).scalar()))
+    """One row per customer and product. The catalogue is numbered and joined, so it may be of any size."""
     numbered = with_positions(products.select("product_id"), ["product_id"]).select("position", "product_id")
-    slots = customers.selectExpr("*", f"explode(sequence(1L, {numbered.count()})) as position")
+    slots = customers.selectExpr("*", f"explode(sequence(1L, {products.count()})) as position")
     return salted_join(slots, numbered, ["position"], "customer_id").drop("position")
 
 
-def _neighbours_by_search(requests: DataFrame, tenors: DataFrame) -> DataFrame:
-    """Add the products just below and from each duration, by binary search in a catalogue of checked size."""
-    rows = sorted(tenors.collect())
-    terms = nested_literal([row.duration_months for row in rows], "array<int>")
-    catalogue = nested_literal([row.product.asDict() for row in rows], f"array<{dict(tenors.dtypes)['product']}>")
-    neighbours = f"array(get({catalogue}, n_shorter - 1), get({catalogue}, n_shorter))"
-    searched = requests.withColumns(computed(n_shorter=count_below("duration_months", terms, len(rows))))
-    return searched.withColumns(computed(neighbours=neighbours))
-
-
-def _neighbours_by_ranking(requests: DataFrame, tenors: DataFrame) -> DataFrame:
-    """The same for a catalogue of any size: tenors and distinct durations are sorted together."""
+def _with_neighbours(requests: DataFrame, tenors: DataFrame) -> DataFrame:
+    """Add the products just below and from each duration, by sorting tenors and distinct durations together."""
     terms = (
         stack([requests.select("duration_months"), tenors])
         .groupBy("duration_months")
