@@ -121,7 +121,7 @@ def account_owners(tables: BankTables) -> DataFrame:
     owners = with_cards(tables["disposition"], tables["card"]).groupBy("account_id").agg(*per_account)
     rates = tables["district"].selectExpr("district_id", "coalesce(unemployment_96, unemployment_95) as unemployment")
     clients = salted_join(tables["client"], rates, ["district_id"], "client_id")
-    return salted_join(owners.where("client_id is not null"), clients, ["client_id"], "account_id")
+    return salted_join(owners.where(_HAS_OWNER), clients, ["client_id"], "account_id", keys_from=tables["disposition"])
 
 
 def _open_dates(tables: BankTables) -> DataFrame:

@@ -1,7 +1,7 @@
 """The ledger: by far the largest table, and one in which a single account can hold a large share of the rows."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.movements import RECEIVED_ON, is_overdrawn, is_penalty
 from lendgauge.functions.columns import named
 from lendgauge.functions.literals import literal
+from lendgauge.operators.prefilter import possible_matches
 from lendgauge.operators.shaping import stack
-from lendgauge.operators.sizing import fits_broadcast
+from lendgauge.operators.sizing import broadcast_if_small, fits_broadcast
 from lendgauge.operators.skew import HotKeys
 
 LOOKBACK_DAYS = 365
@@ -57,40 +58,46 @@ class Ledger:
         """Only the rows that reached the bank after the day they are dated."""
         return self._where(f"{RECEIVED_ON} > {self._column('trans_date')}")
 
-    def leading_up_to(self, loans: DataFrame, days: int) -> "Ledger":
+    def leading_up_to(self, loans: DataFrame, days: int | None) -> "Ledger":
         """Let the scan skip the periods that none of `loans` looks back on. Raw dates are text, so they allow none."""
         if self.is_raw:
             return self
-        [(first, last)] = loans.selectExpr(f"date_sub(min(loan_date), {days})", "max(loan_date)").collect()
+        [(first, last)] = loans.selectExpr(_window_start(days), "max(loan_date)").collect()
         return self._where(f"trans_date >= {literal(first)} and trans_date < {literal(last)}")
 
+    def near(self, loans: DataFrame, days: int | None) -> "Ledger":
+        """The rows of the `days` before the loans, and as few others as can be had without shuffling the ledger."""
+        dated = self.leading_up_to(loans, days)
+        if not fits_broadcast(loans):
+            return replace(dated, rows=possible_matches(dated.rows, loans, "account_id"))
+        edges = named(span_start=f"unix_date({_window_start(days)})", span_end="unix_date(max(loan_date))")
+        spans = F.broadcast(loans.groupBy(*named(borrower="account_id")).agg(*edges))
+        # Unlike two comparisons, `width_bucket` parses a raw date only once.
+        in_span = f"width_bucket(unix_date({self._column('trans_date')}), span_start, span_end, 1) = 1"
+        return replace(dated, rows=dated.rows.join(spans, F.expr(f"account_id = borrower and {in_span}"), "left_semi"))
+
+    def busy_accounts(self, loans: DataFrame) -> tuple[HotKeys, HotKeys]:
+        """The accounts with very many rows, and those with very many loans."""
+        return HotKeys.find(self.rows, ["account_id"]), HotKeys.count(loans, ["account_id"], LOANS_PER_PIECE)
+
     def per_account(self, loans: DataFrame, days: int | None, work: Callable[["Accounts"], DataFrame]) -> DataFrame:
         """Run `work`, which must treat each account on its own, on the rows of the `days` before the loans.
 
-        It may also be given other rows of those accounts. With `days` as None it gets their whole past.
+        It may also be given other rows. With `days` as None it gets the whole past of the accounts.
 
         Ordinary accounts are shuffled once, by account, and every grouping, window or join in `work` that includes
         the account then runs without moving them again. Busy accounts, those with very many rows or loans, skip that
         shuffle, so `work` spreads their rows by its own finer keys, with partial aggregation.
         """
-        many_rows = HotKeys.find(self.rows, ["account_id"])
-        many_loans = HotKeys.count(loans, ["account_id"], LOANS_PER_PIECE)
-        is_busy = f"({many_rows.condition} or {many_loans.condition})"
-
-        ordinary_loans = loans.where(f"not {is_busy}")
-        near = self._where(f"not {is_busy}")._within(_as_hash_table(_spans(ordinary_loans, days)))
-        shares = [Accounts(ordinary_loans, replace(near, rows=near.rows.repartition("account_id")))]
-        if many_rows or many_loans:
-            # The number of hot keys is capped, and there is one span for each.
-            spans = F.broadcast(_spans(loans.where(is_busy), days))
-            shares.append(Accounts(loans.where(is_busy), self._where(is_busy)._within(spans), many_rows, many_loans))
+        many_rows, many_loans = self.busy_accounts(loans)
+        busy = many_rows | many_loans
+        busy_rows, ordinary_rows = busy.split(self.near(loans, days).rows, "trans_id")
+        busy_loans, ordinary_loans = busy.split(loans, "loan_id")
+        shares = [Accounts(ordinary_loans, replace(self, rows=ordinary_rows.repartition("account_id")))]
+        if busy:
+            shares.append(Accounts(busy_loans, replace(self, rows=busy_rows), are_busy=True))
         return stack(map(work, shares))
 
-    def _within(self, spans: DataFrame) -> "Ledger":
-        # Unlike two comparisons, `width_bucket` parses a raw date only once.
-        in_span = f"width_bucket(unix_date({self._column('trans_date')}), span_start, span_end, 1) = 1"
-        return replace(self, rows=self.rows.join(spans, F.expr(f"account_id = borrower and {in_span}"), "left_semi"))
-
     def _where(self, condition: str) -> "Ledger":
         return replace(self, rows=self.rows.where(condition))
 
@@ -100,31 +107,18 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Accounts:
-    """The loans and the ledger of some accounts, and which of those accounts have very many of either."""
+    """The loans and the ledger of some accounts. Unless they `are_busy`, each account's rows lie in one partition."""
 
     loans: DataFrame
     ledger: Ledger
-    many_rows: HotKeys = field(default_factory=HotKeys)
-    many_loans: HotKeys = field(default_factory=HotKeys)
-
-    @property
-    def are_busy(self) -> bool:
-        """Whether these are the busy accounts. If not, the rows of each account already lie in one partition."""
-        return bool(self.many_rows or self.many_loans)
+    are_busy: bool = False
 
     @property
     def loan_dates(self) -> DataFrame:
         """The distinct `WINDOW_KEY` values: however many loans an account has, at most one row per calendar day."""
-        return _as_hash_table(self.loans.select(WINDOW_KEY).distinct())
-
-
-def _spans(loans: DataFrame, days: int | None) -> DataFrame:
-    """Per account, the day numbers from `days` before its first loan up to, but not including, its last loan."""
-    start = "date'0001-01-01'" if days is None else f"date_sub(min(loan_date), {days})"
-    edges = named(span_start=f"unix_date({start})", span_end="unix_date(max(loan_date))")
-    return loans.groupBy(*named(borrower="account_id")).agg(*edges)
+        return broadcast_if_small(self.loans.select(WINDOW_KEY).distinct())
 
 
-def _as_hash_table(per_account: DataFrame) -> DataFrame:
-    """Spare the ledger a sort when it meets these few rows per account: they are hashed, whole or by partition."""
-    return per_account.hint("broadcast" if fits_broadcast(per_account) else "shuffle_hash")
+def _window_start(days: int | None) -> str:
+    """Aggregate over loans: the first day that any of them looks back on."""
+    return "date'0001-01-01'" if days is None else f"date_sub(min(loan_date), {days})"

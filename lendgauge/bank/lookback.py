@@ -12,18 +12,21 @@ _OTHER_PARTY = ["bank", "partner_account"]
 
 
 def lookback_window(loans: DataFrame, ledger: Ledger, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """One row per loan and ledger row of its account dated 1 to `days` days before it."""
+    """One row per loan and ledger row of its account dated 1 to `days` days before it.
 
-    def rows_per_loan(accounts: Accounts) -> DataFrame:
-        transactions = accounts.ledger.transactions("trans_date", *_MOVEMENT, *_OTHER_PARTY)
-        return grid_join(
-            Side(transactions, accounts.many_rows, "trans_id"),
-            Side(accounts.loans.select("loan_id", *WINDOW_KEY), accounts.many_loans, "loan_id"),
-            ["account_id"],
-        )
+    The calendar is cut into periods of `days`, which are part of the join key. A window touches at most two, so a
+    row is never compared with loans from other years.
+    """
+
+    def period(day: str) -> str:
+        return f"unix_date({day}) div {max(days, 1)}"
 
+    periods = f"sequence({period(f'date_sub(loan_date, {days})')}, {period('date_sub(loan_date, 1)')})"
+    windows = loans.select("loan_id", *WINDOW_KEY, *named(period=f"explode({periods})"))
+    rows = ledger.near(loans, days).transactions("trans_date", *_MOVEMENT, *_OTHER_PARTY, period=period("trans_date"))
+    many_rows, many_loans = ledger.busy_accounts(loans)
     return (
-        ledger.per_account(loans, days, rows_per_loan)
+        grid_join(Side(rows, many_rows, "trans_id"), Side(windows, many_loans, "loan_id"), ["account_id", "period"])
         .withColumns(computed(days_before="datediff(loan_date, trans_date)"))
         .where(f"days_before between 1 and {days}")
         .select("loan_id", "trans_id", "account_id", "trans_date", "days_before", *_MOVEMENT, *_OTHER_PARTY)

@@ -18,6 +18,7 @@ from lendgauge.retail.tables import ACCOUNTS, CUSTOMERS, PAYMENTS, TRANSACTIONS,
 from lendgauge.scorecard.challengers import ForestModel, LogisticModel
 from lendgauge.scorecard.settings import DEFAULT_FIT
 from lendgauge.session import build_session
+from lendgauge.sources.scratch import CHECKPOINT_SETTING
 from lendgauge.streaming.ledger import AccountMonths, LedgerIngest, WarningSpells
 from lendgauge.streaming.loans import LoanDecisions, LoanStatuses
 from lendgauge.streaming.runtime import StreamOptions, read_inbox
@@ -33,8 +34,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    settings = {CHECKPOINT_SETTING: args.checkpoint_dir} if args.checkpoint_dir else {}
     try:
-        args.command(spark or build_session(args.master), args)
+        args.command(spark or build_session(args.master, settings), args)
     except LendgaugeError as error:
         log.error("%s", error)
         return 1
@@ -168,6 +170,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("lendgauge", description="Build, apply and check explainable credit scorecards on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default the one given to spark-submit")
+    parser.add_argument("--checkpoint-dir", help=f"shared folder for intermediate tables; else {CHECKPOINT_SETTING}")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         summary = inspect.getdoc(command)

@@ -27,6 +27,11 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     return sizes.selectExpr("component as node", "component", "size").unionByName(leaves)
 
 
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """From edges between a `high` and a `low` node, every `node` that can reach a lower one, with the `lowest`."""
+    return _contract(edges).selectExpr("high as node", "low as lowest")
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """Rewire `(high, low)` edges until each node points straight at the lowest node of its component."""
     edges = _stored(edges)

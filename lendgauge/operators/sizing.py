@@ -1,13 +1,11 @@
-"""Size checks that let an operator skip precautions which only pay off on large inputs.
+"""The size check that stands before a broadcast.
 
-They add up the sizes of the files behind a DataFrame, so they take no Spark job. An input of unknown size counts
+It adds up the sizes of the files behind a DataFrame, so it takes no Spark job. An input of unknown size counts
 as large. Setting `spark.sql.autoBroadcastJoinThreshold` to -1 makes every input count as large.
 """
 
 from pyspark.sql import DataFrame
-
-# Adaptive execution merges shuffle partitions up to this size anyway.
-ONE_TASK_BYTES = 1 << 20
+from pyspark.sql import functions as F
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -15,9 +13,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the inputs of `rows` are so small that spreading them over tasks would only add jobs."""
-    return _input_bytes(rows) <= min(ONE_TASK_BYTES, _broadcast_threshold(rows))
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Have `rows` broadcast if they pass `fits_broadcast`. If not, adaptive execution chooses the join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -1,29 +1,36 @@
 """Find the keys that hold a large share of the rows, and join on them without overloading a task."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.literals import is_in, small_table
+from lendgauge.functions.columns import named
 from lendgauge.operators.sizing import fits_broadcast
+from lendgauge.sources.scratch import materialize_with_totals
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
-MAX_PIECES = 100_000
 # Keys are counted on a sample in which a piece leaves this many rows. The sample affects balance only.
 SAMPLED_PER_PIECE = 100
-# Only the heaviest keys are split. Each of the others has under 1/10,000 of the rows and is processed whole.
-MAX_HOT_KEYS = 10_000
+# The number of hot keys, at 16 bytes each, that may be broadcast. Any further ones are looked up by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy keys of a table: for the `key_hash` of each, the number of pieces it needs. False if there are none."""
+    """All the heavy keys of a table, however many. False if there are none.
+
+    Attributes:
+        key_hash: SQL for the hash of a row's key.
+        table: the `_hash` of each hot key and the number of `_pieces` that it needs.
+        n_pieces: at least the sum of those numbers.
+    """
 
     key_hash: str = ""
-    pieces: Mapping[int, int] = field(default_factory=dict)
+    table: DataFrame | None = None
+    n_pieces: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
@@ -36,40 +43,72 @@ class HotKeys:
         types = dict(rows.dtypes)
         key_hash = "xxhash64(" + ", ".join(f"cast(`{name}` as {types[name]})" for name in key) + ")"
         per_piece = min(SAMPLED_PER_PIECE, rows_per_piece)
-        sample = rows.selectExpr(f"{key_hash} as key").sample(per_piece / rows_per_piece, seed=0)
-        counts = sample.groupBy("key").count().where(f"count > {per_piece}")
-        heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(key_hash, {value: min(count // per_piece + 1, MAX_PIECES) for value, count in heaviest})
+        sample = rows.selectExpr(f"{key_hash} as _hash").sample(per_piece / rows_per_piece, seed=0)
+        heavy = sample.groupBy("_hash").count().where(f"count > {per_piece}")
+        pieces = heavy.selectExpr("_hash", f"count div {per_piece} + 1 as _pieces")
+        table, totals = materialize_with_totals(pieces, "hot-keys", n_pieces="sum(_pieces)")
+        return cls(key_hash, table, totals["n_pieces"] or 0)
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
-
-    @property
-    def condition(self) -> str:
-        """SQL for whether a row has one of these keys; never null."""
-        return is_in(self.key_hash, self.pieces) if self else "false"
+        return self.n_pieces > 0
+
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        """The keys that are hot in either of two tables with the same key columns."""
+        if not (self and other):
+            return self or other
+        table = self.table.union(other.table).groupBy("_hash").agg(*named(_pieces="max(_pieces)"))
+        return HotKeys(self.key_hash, table, self.n_pieces + other.n_pieces)
+
+    def split(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that have one of these keys, and the others."""
+        if not self:
+            return rows.where("false"), rows
+        marked = self._with_pieces(rows, spread_by)
+        return marked.where("_pieces > 1").drop("_pieces"), marked.where("_pieces = 1").drop("_pieces")
 
     def deal(self, rows: DataFrame, spread_by: str, salt: str) -> DataFrame:
         """Give each row one piece of its key as `salt`, by a hash of `spread_by` that is the same on every retry."""
-        return self._with_salt(rows, f"pmod(xxhash64(`{spread_by}`), coalesce(_pieces, 1))", salt)
+        piece = F.expr(f"pmod(xxhash64(`{spread_by}`), _pieces)")
+        return self._with_pieces(rows, spread_by).withColumn(salt, piece).drop("_pieces")
 
-    def copy(self, rows: DataFrame, salt: str) -> DataFrame:
+    def copy(self, rows: DataFrame, salt: str, spread_by: str | None = None) -> DataFrame:
         """Repeat each row for every piece of its key, as `salt`. Rows of other keys stay single."""
-        return self._with_salt(rows, "explode(sequence(0, coalesce(_pieces, 1) - 1))", salt)
-
-    def _with_salt(self, rows: DataFrame, expression: str, salt: str) -> DataFrame:
-        pieces = F.broadcast(small_table(rows.sparkSession, self.pieces.items(), "_hash bigint, _pieces bigint"))
-        counted = rows.join(pieces, F.expr(f"{self.key_hash} = _hash"), "left")
-        return counted.select(*rows.columns, F.expr(expression).alias(salt))
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Inner or left join of many `rows` to the few `lookup` rows of their key.
+        pieces = F.expr("explode(sequence(0L, _pieces - 1))")
+        return self._with_pieces(rows, spread_by).withColumn(salt, pieces).drop("_pieces")
+
+    def _with_pieces(self, rows: DataFrame, spread_by: str | None) -> DataFrame:
+        """Add the `_pieces` of each row's key, 1 if it is not hot.
+
+        Fewer than `BROADCAST_KEYS` keys can each have over one such share of all pieces, so those are broadcast. The
+        lighter ones are joined, while the rows of the heavier ones pass through that shuffle by `spread_by`.
+        """
+        share = self.n_pieces // BROADCAST_KEYS
+        heavier = self.table.where(f"_pieces > {share}").toDF("_heavy_hash", "_heavy")
+        joined = rows.join(F.broadcast(heavier), F.expr(f"{self.key_hash} = _heavy_hash"), "left")
+        pieces = "_heavy"
+        if share:
+            lighter = self.table.where(f"_pieces <= {share}").toDF("_light_hash", "_light")
+            route = f"nvl2(_heavy, xxhash64(`{spread_by}`), {self.key_hash})" if spread_by else self.key_hash
+            joined, pieces = joined.join(lighter, F.expr(f"{route} = _light_hash"), "left"), "_heavy, _light"
+        marked = joined.withColumn("_pieces", F.expr(f"coalesce({pieces}, 1L)"))
+        return marked.drop("_heavy_hash", "_heavy", "_light_hash", "_light")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Inner, left, semi or anti join of many `rows` to the few `lookup` rows of their key.
 
     The rows of each hot key are dealt over several tasks, and only the lookup rows of those keys are copied. A lookup
-    that Spark can broadcast needs no salt.
+    that Spark can broadcast needs no salt. Otherwise the key columns are counted first, so if `rows` are costly to
+    compute, name the stored table that they come from as `keys_from`.
     """
-    hot = HotKeys() if fits_broadcast(lookup) else HotKeys.find(rows, on)
+    hot = HotKeys() if fits_broadcast(lookup) else HotKeys.find(rows if keys_from is None else keys_from, on)
     if not hot:
         return rows.join(lookup, list(on), how)
     return hot.deal(rows, spread_by, "_salt").join(hot.copy(lookup, "_salt"), [*on, "_salt"], how).drop("_salt")
@@ -84,15 +123,21 @@ class Side:
     spread_by: str
 
 
-def grid_join(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side or on both. Every two of its pieces meet in one task."""
+def grid_cells(left: Side, right: Side) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with salt columns, and their names. Two rows of one key agree in the salts exactly once."""
     left_rows, right_rows, salts = left.rows, right.rows, []
     if left.hot:
         left_rows = left.hot.deal(left_rows, left.spread_by, "_left")
-        right_rows = left.hot.copy(right_rows, "_left")
+        right_rows = left.hot.copy(right_rows, "_left", right.spread_by)
         salts.append("_left")
     if right.hot:
-        left_rows = right.hot.copy(left_rows, "_right")
+        left_rows = right.hot.copy(left_rows, "_right", left.spread_by)
         right_rows = right.hot.deal(right_rows, right.spread_by, "_right")
         salts.append("_right")
+    return left_rows, right_rows, salts
+
+
+def grid_join(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be hot on either side or on both. Every two of its pieces meet in one task."""
+    left_rows, right_rows, salts = grid_cells(left, right)
     return left_rows.join(right_rows, [*on, *salts]).drop(*salts)

@@ -1,29 +1,36 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
-import tempfile
+import re
 import uuid
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lendgauge.errors import LendgaugeError
+from lendgauge.functions.columns import named
 from lendgauge.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_single_machine_folder: str | None = None
+
+
+def use_on_single_machine(folder: str | None) -> None:
+    """For entry points: name the folder for local sessions that have no checkpoint folder. Clusters never use it."""
+    global _single_machine_folder
+    _single_machine_folder = folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    fallback = _single_machine_folder if re.fullmatch(r"local(\[.*])?", context.master) else None
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or fallback
+    if not folder:
         raise LendgaugeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendgauge-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -44,3 +51,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the `aggregates` over all rows, which are gathered while they are written."""
+    totals = Observation()
+    return materialize(rows.observe(totals, *named(**aggregates)), purpose), totals.get

@@ -43,7 +43,7 @@ class LoanDecisions:
     def _decide(self, raw_loans: DataFrame, accounts: DataFrame, scorecard: Scorecard) -> DataFrame:
         loans = ingest.typed(raw_loans, "loan")
         valid = loans.where("reject_reason is null")
-        ledger = self._tables.ledger.leading_up_to(valid, self._lookback.days)
+        ledger = self._tables.ledger
         scored = with_scores(measure_loans(valid, accounts, ledger, self._lookback), scorecard)
         outcome = "case when reject_reason is not null then 'invalid' else nvl2(grade, 'scored', 'no_features') end"
         return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").selectExpr(

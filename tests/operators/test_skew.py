@@ -1,7 +1,8 @@
 import pytest
 
 from lendgauge.operators import skew
-from lendgauge.operators.sizing import fits_broadcast, fits_one_task
+from lendgauge.operators.prefilter import possible_matches
+from lendgauge.operators.sizing import fits_broadcast
 from lendgauge.operators.skew import HotKeys, Side, grid_join, salted_join
 from tests.compare import assert_same_frames
 
@@ -19,8 +20,9 @@ def lookup(spark):
 
 
 def test_only_heavy_keys_are_hot(rows, as_if_large):
-    hot = rows.where(HotKeys.find(rows, ["key"]).condition)
+    hot, others = HotKeys.find(rows, ["key"]).split(rows, "id")
     assert {row.key for row in hot.collect()} == {0, 1, None}
+    assert_same_frames(hot.union(others), rows)
 
 
 def test_small_inputs_are_not_even_counted(rows):
@@ -32,11 +34,21 @@ def test_salting_changes_no_result(rows, lookup, as_if_large, how):
     assert_same_frames(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
 
 
-def test_keys_beyond_the_limit_are_joined_whole(rows, lookup, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+@pytest.mark.parametrize("broadcast_keys", [1, 3])
+def test_hot_keys_that_are_not_broadcast_change_no_result(rows, lookup, as_if_large, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
     assert_same_frames(salted_join(rows, lookup, ["key"], "id"), rows.join(lookup, "key"))
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, skew.BROADCAST_KEYS])
+def test_every_one_of_very_many_hot_keys_is_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    many = spark.range(720_000).selectExpr("id", "if(id < 480000, id % 12000, -1) as key")
+    dealt = HotKeys.count(many, ["key"], rows_per_piece=10).deal(many, "id", "piece")
+    pieces = dealt.groupBy("key", "piece").count().groupBy("key").agg({"piece": "count", "count": "max"})
+    assert pieces.where("`count(piece)` > 1 and `max(count)` < 40").count() == 12_001
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark, rows, lookup, as_if_large):
     placed = salted_join(rows, lookup, ["key"], "id").selectExpr("key", "spark_partition_id() as task").collect()
     assert len({row.task for row in placed if row.key == 0}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,11 +58,16 @@ def test_a_key_may_be_hot_on_both_sides(rows, as_if_large):
     others = rows.where("id < 200 and id % 4 != 1 or id = 1").withColumnRenamed("id", "other_id")
     left = Side(rows, HotKeys.find(rows, ["key"]), "id")
     right = Side(others, HotKeys.find(others, ["key"]), "other_id")
-    assert len(left.hot.pieces) > len(right.hot.pieces) > 0
+    assert left.hot.table.count() > right.hot.table.count() > 0
     assert_same_frames(grid_join(left, right, ["key"]), rows.join(others, "key"))
 
 
 def test_size_checks_go_by_the_inputs_and_not_by_estimates_of_filters(spark):
-    assert fits_one_task(spark.range(10))
-    assert fits_broadcast(spark.range(10**6)) and not fits_one_task(spark.range(10**6))
+    assert fits_broadcast(spark.range(10**6))
     assert not fits_broadcast(spark.range(10**9).where("id = 1").limit(1))
+
+
+def test_the_prefilter_keeps_every_match_and_few_other_rows(spark):
+    partners = spark.range(0, 20_000, 10).selectExpr("int(id) as id")
+    kept = {row.id for row in possible_matches(spark.range(20_000), partners, "id").collect()}
+    assert set(range(0, 20_000, 10)) <= kept and len(kept) < 2_400

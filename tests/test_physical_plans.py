@@ -6,13 +6,18 @@ from datetime import date
 import pytest
 
 from lendgauge.bank.activity import window_totals
+from lendgauge.bank.ledger import Ledger
+from lendgauge.bank.lookback import lookback_window
 from lendgauge.functions.fields import PADDING
 from lendgauge.queries.catalogue import QUERIES
 from lendgauge.retail.tables import TRANSACTIONS, posted_between
 from lendgauge.scorecard.scoring import loan_score
+from lendgauge.sources.scratch import materialize
 from lendgauge.sources.tables import read_table
 
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Exchange SinglePartition", "BroadcastExchange"]
+# The filter of borrowers is broadcast at any input size, since it has at most `prefilter.MAX_WORDS` rows.
+FILTER_BROADCAST = re.compile(r"BroadcastExchange .*\n(?=.*(_bits#|bit_or\())")
 
 
 @pytest.fixture
@@ -31,7 +36,7 @@ def plan_of(configure, capsys):
 def steps_above(plan: str, table: str) -> list[str]:
     """The operators through which the rows of the only scan of `table` pass."""
     lines = plan.splitlines()
-    [scan] = [number for number, line in enumerate(lines) if f"{table}.parquet" in line]
+    [scan] = [number for number, line in enumerate(lines) if re.search(rf"/{table}(\.parquet|-\w+])", line)]
     steps, depth = [], len(lines[scan])
     for line in reversed(lines[: scan + 1]):
         indent = re.match(r"[ :+-]*", line).end()
@@ -47,6 +52,22 @@ def test_the_ledger_is_read_once_and_shuffled_once(book, plan_of):
     assert sum(step.startswith("Exchange") for step in steps) == 1
 
 
+@pytest.mark.parametrize("job", [window_totals, lookback_window])
+def test_a_stored_ledger_is_cut_to_the_dates_and_the_borrowers_before_its_only_shuffle(book, plan_of, job):
+    stored = Ledger(materialize(book.tables["trans"], "stored_ledger"))
+    plan = plan_of(job(book.tables["loan"], stored))
+    scan, *steps = steps_above(plan, "stored_ledger")
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(trans_date,.*LessThan\(trans_date,", scan)
+    [shuffle] = [number for number, step in enumerate(steps) if step.startswith("Exchange")]
+    assert any("LeftSemi" in step for step in steps[:shuffle])
+    assert "ShuffledHashJoin" not in plan
+
+
+def test_ledger_rows_meet_only_the_loans_of_their_period(book, plan_of):
+    plan = plan_of(lookback_window(book.tables["loan"], book.tables.ledger))
+    assert re.search(r"SortMergeJoin \[account_id#\w+, period#", plan)
+
+
 def test_scoring_moves_no_rows(book, plan_of):
     assert "Exchange" not in plan_of(loan_score(book.features, book.fit.scorecard))
 
@@ -70,5 +91,5 @@ def test_a_posting_period_reaches_the_scan(spark, data_dir, plan_of):
     """.split(),
 )
 def test_nothing_is_broadcast_unchecked_or_passes_through_one_task(spark, data_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, data_dir))
+    plan = FILTER_BROADCAST.sub("", plan_of(QUERIES[name](spark, data_dir)))
     assert [step for step in NEVER if step in plan] == []
