@@ -1,0 +1,115 @@
+"""What a page's markup says about each block: whether it lies in the article, in page furniture, or elsewhere."""
+
+from collections.abc import Sequence
+
+from lendgauge.llm.html_blocks import Block, Element
+
+# Where a block lies. A page that marks no article has a body instead: the element with the densest text.
+FURNITURE = "furniture"
+ARTICLE, BESIDE_ARTICLE = "article", "beside_article"
+BODY, BESIDE_BODY = "body", "beside_body"
+
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = frozenset("p blockquote pre".split())
+# Tags, and words in ids, classes and roles, that mark page furniture, page headers and the main text.
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_NAMES = frozenset(
+    """
+    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login menu
+    modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related replies reply
+    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    """.split()
+)
+HEADER_NAMES = frozenset("header masthead".split())
+CONTENT_NAMES = frozenset("article content entry main post story".split())
+
+# How much of an element's text counts for its parent, and the advantage of an element that looks like the main text.
+PARENT_SHARE = 0.6
+CONTENT_BONUS = 1.5
+
+
+def regions(elements: Sequence[Element], blocks: Sequence[Block]) -> list[str]:
+    """The region of each block."""
+    has_title = _totals(elements, [element.tag == "h1" for element in elements])
+    is_furniture, is_header = _furniture(elements, blocks, has_title)
+    plain = _text_per_element(elements, [b for b in blocks if not is_furniture[b.element] and not is_header[b.element]])
+
+    main = _marked_article(elements, is_furniture, has_title, _totals(elements, plain))
+    within, beside = (ARTICLE, BESIDE_ARTICLE) if main else (BODY, BESIDE_BODY)
+    main = main or _densest(elements, plain)
+    is_inside = _inherited(elements, [number == main for number in range(len(elements))])
+
+    def region(number: int) -> str:
+        is_headline = within == ARTICLE and is_inside[number] and elements[number].tag in HEADING_TAGS
+        if is_furniture[number] or (is_header[number] and not is_headline):
+            return FURNITURE
+        return within if is_inside[number] else beside
+
+    return [region(block.element) for block in blocks]
+
+
+def _furniture(
+    elements: Sequence[Element], blocks: Sequence[Block], has_title: Sequence[float]
+) -> tuple[list[bool], list[bool]]:
+    """Which elements lie in furniture, and which in a header.
+
+    A wrapper around the main text is neither, even if it is a form or has a class like `with-sidebar`.
+    """
+    text = _totals(elements, _text_per_element(elements, blocks))
+    has_main = _totals(elements, [element.tag == "main" for element in elements])
+    furniture, header = [], []
+    for number, element in enumerate(elements):
+        holds_the_story = has_title[number] and text[number] > text[0] / 2 and element.tag != "header"
+        counts = not (element.tag in ("html", "body") or has_main[number] or holds_the_story)
+        furniture.append(counts and (element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)))
+        header.append(counts and (element.tag == "header" or bool(element.names & HEADER_NAMES)))
+    return _inherited(elements, furniture), _inherited(elements, header)
+
+
+def _marked_article(
+    elements: Sequence[Element], is_furniture: Sequence[bool], has_title: Sequence[float], text: Sequence[float]
+) -> int | None:
+    """The page's own `article`, else its `main`. Several small untitled articles are teasers, and do not count."""
+    for tag in ("article", "main"):
+        marked = [number for number, element in enumerate(elements) if element.tag == tag and not is_furniture[number]]
+        best = max(marked, key=lambda number: (bool(has_title[number]), text[number]), default=None)
+        if best and (len(marked) == 1 or has_title[best] or text[best] >= text[0] / 4):
+            return best
+    return None
+
+
+def _densest(elements: Sequence[Element], own_text: Sequence[float]) -> int:
+    """The element with the most text close below it. A paragraph's text counts in full for the element around it."""
+    scores, is_titled = list(own_text), [False] * len(elements)
+    for number in range(len(elements) - 1, 0, -1):
+        element = elements[number]
+        is_leaf = element.tag in PROSE_TAGS or element.tag in HEADING_TAGS
+        is_titled[element.parent] |= element.tag == "h1"
+        scores[element.parent] += scores[number] * (1 if is_leaf else PARENT_SHARE)
+        scores[number] *= 0 if is_leaf else CONTENT_BONUS ** (bool(element.names & CONTENT_NAMES) + is_titled[number])
+    return max(range(len(elements)), key=scores.__getitem__)
+
+
+def _text_per_element(elements: Sequence[Element], blocks: Sequence[Block]) -> list[float]:
+    """The characters outside links that stand directly in each element."""
+    text = [0.0] * len(elements)
+    for block in blocks:
+        text[block.element] += len(block.text) * (1 - block.link_share)
+    return text
+
+
+def _totals(elements: Sequence[Element], values: Sequence[float]) -> list[float]:
+    """Each element's value plus those of all elements inside it."""
+    totals = list(values)
+    for number in range(len(elements) - 1, 0, -1):
+        totals[elements[number].parent] += totals[number]
+    return totals
+
+
+def _inherited(elements: Sequence[Element], flags: Sequence[bool]) -> list[bool]:
+    """Whether each element or any around it has the flag."""
+    inherited = list(flags)
+    for number, element in enumerate(elements):
+        inherited[number] |= inherited[element.parent]
+    return inherited
