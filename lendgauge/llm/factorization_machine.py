@@ -21,15 +21,17 @@ class MachineSettings:
         weight_rate, factor_rate: the AdaGrad learning rates.
         weight_penalty, factor_penalty: an L1 penalty on weights and an L2 penalty on factors. Each grows with the root
             of a feature's occurrences, as chance associations do, so that only real effects outweigh it.
+        telling_penalty: the L1 penalty for features that are already known to go with a label.
     """
 
     n_factors: int = 8
-    steps: int = 400
+    steps: int = 300
     batch_size: int = 1024
-    weight_rate: float = 2.0
+    weight_rate: float = 4.0
     factor_rate: float = 0.1
-    weight_penalty: float = 0.05
-    factor_penalty: float = 0.1
+    weight_penalty: float = 0.8
+    factor_penalty: float = 0.3
+    telling_penalty: float = 0.03
 
 
 DEFAULT_MACHINE = MachineSettings()
@@ -69,21 +71,22 @@ def fit_machine(
     features: np.ndarray,
     lengths: np.ndarray,
     labels: np.ndarray,
-    n_features: int,
+    is_telling: np.ndarray,
     settings: MachineSettings = DEFAULT_MACHINE,
 ) -> FactorizationMachine:
-    """Minimise the penalised log loss. Without examples, every probability is one half.
+    """Minimise the penalised log loss. `is_telling` has a flag per feature. Without examples, the bias is 0.
 
     Weights are found by dual averaging (Xiao, 2010), which leaves those of irrelevant features at exactly 0. That keeps
     a long text, which has many features, from drifting toward either label.
     """
-    random, starts = np.random.default_rng(0), offsets(lengths)
+    random, starts, n_features = np.random.default_rng(0), offsets(lengths), len(is_telling)
     bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     weights, factors = np.zeros(n_features), random.normal(0, 0.01, (n_features, settings.n_factors))
 
     batch_size = min(settings.batch_size, len(labels))
     batch_share = batch_size / max(len(labels), 1)
-    l1 = batch_share * settings.weight_penalty * np.sqrt(np.bincount(features, minlength=n_features))
+    weight_penalties = np.where(is_telling, settings.telling_penalty, settings.weight_penalty)
+    l1 = batch_share * weight_penalties * np.sqrt(np.bincount(features, minlength=n_features))
     l2 = batch_share * settings.factor_penalty * np.sqrt(np.bincount(features, np.repeat(lengths, lengths), n_features))
 
     weight_total = np.zeros_like(weights)

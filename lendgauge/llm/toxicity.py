@@ -23,7 +23,8 @@ from lendgauge.sources.scratch import materialize, materialize_with_totals
 THRESHOLD = 0.7
 # Only buckets in use take memory, so the hash space can be wide enough that no harmless word shares an insult's.
 TERM_BITS = 40
-STEM_LETTERS = 5
+# A word also counts by its first so many letters, which covers forms of it that no labelled text has.
+STEM_LENGTHS = (5, 7)
 
 
 @dataclass(frozen=True)
@@ -83,14 +84,15 @@ def train_toxicity(
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
     texts = documents.select("doc_id", "text").join(drawn, "doc_id").select(clean_text("text").alias("text"), "toxic")
-    examples, totals = materialize_with_totals(texts.distinct(), "labelled", n="count(*)", n_toxic="count_if(toxic = 1)")
+    examples, totals = materialize_with_totals(texts.distinct(), "texts", n="count(*)", n_toxic="count_if(toxic = 1)")
 
-    terms = _select_terms(examples, totals["n"], totals["n_toxic"], settings)
+    telling, common = _select_terms(examples, totals["n"], totals["n_toxic"], settings)
+    terms = distinct(np.concatenate([telling, common]))
     listed = text_function(lambda texts: as_lists(*_features(terms, texts)), "array<int>")
     table = examples.select(listed("text").alias("features"), "toxic", F.xxhash64("text", "toxic").alias("lot"))
     table = table.toArrow().sort_by("lot")
-    features, lengths = pc.list_flatten(table["features"]), pc.list_value_length(table["features"])
-    machine = fit_machine(features.to_numpy(), lengths.to_numpy(), table["toxic"].to_numpy(), len(terms), settings.machine)
+    features, lengths = (read(table["features"]).to_numpy() for read in (pc.list_flatten, pc.list_value_length))
+    machine = fit_machine(features, lengths, table["toxic"].to_numpy(), np.isin(terms, telling), settings.machine)
     return ToxicityModel(**vars(machine), terms=terms)
 
 
@@ -99,8 +101,8 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return text_function(lambda texts: shared().scores(texts), "double")("text")
 
 
-def _select_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings: ToxicitySettings) -> np.ndarray:
-    """The ascending buckets that get parameters."""
+def _select_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings: ToxicitySettings) -> list[np.ndarray]:
+    """The buckets that get parameters: the telling ones, and the common ones."""
     counts = examples.mapInArrow(_count_terms, "term bigint, n bigint, n_toxic double").groupBy("term")
     counts = materialize(counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1"), "terms")
     rate = n_toxic / max(n_examples, 1)
@@ -108,8 +110,8 @@ def _select_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings:
     tested = counts.withColumn("chi_square", F.try_divide((F.col("n_toxic") - F.col("n") * rate) ** 2, variance))
     telling = tested.where(F.col("chi_square") >= settings.min_chi_square).orderBy(F.desc("chi_square"), "term")
     common = tested.orderBy(F.desc("n"), "term")
-    chosen = telling.limit(settings.max_telling_terms).union(common.limit(settings.max_common_terms))
-    return distinct(chosen.toArrow()["term"].to_numpy())
+    chosen = telling.limit(settings.max_telling_terms), common.limit(settings.max_common_terms)
+    return [np.array([row.term for row in terms.collect()], np.int64) for terms in chosen]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +128,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash bucket of every word and every stem."""
     words = Words.of(texts)
-    owners, has_stem = row_numbers(words.lengths), words.ends - words.starts >= STEM_LETTERS
-    hashes = np.concatenate([words.hashes(), words.prefixes(STEM_LETTERS)[-1][has_stem]])
-    return np.concatenate([owners, owners[has_stem]]), (hashes >> (64 - TERM_BITS)).view(np.int64)
+    owners, hashes = [row_numbers(words.lengths)], [words.hashes()]
+    prefixes = words.prefixes(max(STEM_LENGTHS))
+    for length in STEM_LENGTHS:
+        has_stem = words.ends - words.starts >= length
+        owners.append(owners[0][has_stem])
+        hashes.append(prefixes[length - 1][has_stem])
+    return np.concatenate(owners), (np.concatenate(hashes) >> (64 - TERM_BITS)).view(np.int64)
 
 
 def _features(known_terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
