@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
 from lendgauge.operators.sizing import fits_broadcast
-from lendgauge.operators.skew import salted_join
+from lendgauge.operators.skew import HotKeys, Side, grid_cells
 from lendgauge.sources.scratch import materialize, materialize_with_totals
 
 ALLOW, BLOCK = "allow", "block"
@@ -57,8 +57,10 @@ def judge_urls(
     possible, unlisted = bloom.split(pages.select("page_id", "url"), canonical_url(F.col("url")))
 
     possible = materialize(possible.withColumn("row_no", F.monotonically_increasing_id()), "possible-hits")
-    exact = _as_hash_table(entries.withColumn("listed", F.lit(True)), totals["n_bytes"] or 0)
-    checked = salted_join(possible, exact, ["key"], "row_no", "left").unionByName(unlisted, allowMissingColumns=True)
+    hits = Side(possible, HotKeys.find(possible, ["key"]), "row_no")
+    possible, entries, salts = grid_cells(hits, Side(entries.withColumn("listed", F.lit(True)), HotKeys(), "key"))
+    checked = possible.join(_as_hash_table(entries, totals["n_bytes"] or 0), ["key", *salts], "left")
+    checked = checked.unionByName(unlisted, allowMissingColumns=True)
 
     url, listed = F.col("row.url"), F.col("listed").isNotNull()
     located = checked.select("row.page_id", host_of(url).alias("host"), path_of(url).alias("path"), "key", "listed")
@@ -90,7 +92,9 @@ def canonical_url(url: Column) -> Column:
     path segment, `.` or `..`. The remaining parameters are sorted.
     """
     host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:(80|443)?)?$", "")
-    segments = F.aggregate(F.split(_plain_escapes(path_of(url)), "/"), F.array().cast("array<string>"), _follow_segment)
+    steps = F.filter(F.split(_plain_escapes(path_of(url)), "/"), lambda segment: ~segment.isin("", "."))
+    followed = F.aggregate(steps, F.array().cast("array<string>"), _follow_segment)
+    segments = F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
     parameters = F.filter(
         F.split(_plain_escapes(_part(url, 3)), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER)
     )
@@ -117,11 +121,8 @@ def _plain_escapes(text: Column) -> Column:
 
 
 def _follow_segment(segments: Column, segment: Column) -> Column:
-    return (
-        F.when(segment.isin("", "."), segments)
-        .when(segment == "..", F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0))))
-        .otherwise(F.array_append(segments, segment))
-    )
+    parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+    return F.when(segment == "..", parent).otherwise(F.array_append(segments, segment))
 
 
 def _as_hash_table(entries: DataFrame, n_bytes: int) -> DataFrame:
