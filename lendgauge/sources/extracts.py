@@ -14,8 +14,16 @@ from lendgauge.functions import fields
 from lendgauge.functions.literals import small_table
 from lendgauge.sources.files import FileSystem
 
-# Latin-1 with semicolons; quotes inside quoted text are doubled and backslashes mean nothing.
-EXTRACT_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "encoding": "ISO-8859-1", "header": "true"}
+# Latin-1 with semicolons; quotes inside quoted text are doubled and backslashes mean nothing. Spark would take
+# NUL as the character that escapes an escape and drop it, so that role goes to one which Latin-1 cannot hold.
+EXTRACT_FORMAT = {
+    "sep": ";",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\uffff",
+    "encoding": "ISO-8859-1",
+    "header": "true",
+}
 
 # Plain UTF-8 CSV in which any text survives the trip out and back.
 EXPORT_FORMAT = {

@@ -4,9 +4,11 @@ import gzip
 
 import pytest
 
+from lendgauge.bank import ingest
+from lendgauge.bank.records import extract_records
 from lendgauge.errors import ExtractError
 from lendgauge.functions.literals import small_table
-from lendgauge.sources.extracts import read_export, read_extract, write_export
+from lendgauge.sources.extracts import EXTRACT_FORMAT, read_export, read_extract, write_export
 from tests.compare import assert_same_frames, assert_same_rows
 
 SCHEMA = "id bigint, note string"
@@ -55,3 +57,15 @@ def test_exports_read_back_unchanged(spark, tmp_path):
     rows = small_table(spark, [(1 / 3, note) for note in notes], "share double, note string")
     write_export(rows, str(tmp_path / "out"))
     assert_same_frames(read_export(spark, str(tmp_path / "out"), rows.schema), rows)
+
+
+def test_a_nul_character_is_kept_and_makes_an_amount_unreadable(spark, tmp_path):
+    fields = "trans_id bigint, account_id bigint, trans_date string, trans_type string, amount string, k_symbol string"
+    lines = small_table(spark, [(1, 1, "970601", "PRIJEM", "1\x000", 'a\x00"b')], fields)
+    others = [f"'1' as {name}" for name in ("operation", "balance", "bank", "partner_account")]
+    lines.selectExpr("*", *others).write.options(**EXTRACT_FORMAT, quoteAll=True).csv(str(tmp_path / "trans"))
+    assert b'"1\x000";"a\x00""b"' in next((tmp_path / "trans").glob("*.csv")).read_bytes()
+
+    records = extract_records(spark, str(tmp_path), "trans")
+    assert_same_frames(records.select(lines.columns), lines)
+    assert ingest.typed(records, "trans").first().reject_reason == "amount is missing or unreadable"
