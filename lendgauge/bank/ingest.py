@@ -40,18 +40,24 @@ def screened(records: DataFrame, table: str, carry: Sequence[str] = ()) -> DataF
 
 
 def screened_once(records: DataFrame, table: str) -> DataFrame:
-    """`screened`, with re-sent copies folded into one row that counts them in `n_copies`."""
-    layout = LAYOUTS[table]
+    """`screened`, with re-sent copies folded into one row that counts them in `n_copies` and keeps the first arrival."""
+    layout, arrival = LAYOUTS[table], arrival_columns(records)
     if layout.has_resent_copies:
-        counted = records.groupBy(*layout.raw_types).agg(*named(n_copies="count(*)"))
+        folded = named(n_copies="count(*)", **{name: f"min({name})" for name in arrival})
+        counted = records.groupBy(*layout.raw_types).agg(*folded)
     else:
         counted = records.selectExpr("*", "1L as n_copies")
-    return screened(counted, table, ["n_copies"])
+    return screened(counted, table, ["n_copies", *arrival])
+
+
+def arrival_columns(rows: DataFrame) -> list[str]:
+    """`received_at` if the rows have it. The Parquet ledger does, and text extracts do not."""
+    return [name for name in rows.columns if name == "received_at"]
 
 
-def loaded_rows(screened_rows: DataFrame, table: str) -> DataFrame:
-    """The typed table within screened rows."""
-    return screened_rows.where("not quarantined").selectExpr(*LAYOUTS[table].columns)
+def loaded_rows(screened_rows: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The typed table within screened rows, and `carry`."""
+    return screened_rows.where("not quarantined").selectExpr(*LAYOUTS[table].columns, *carry)
 
 
 def quarantined_rows(screened_tables: Mapping[str, DataFrame]) -> DataFrame:

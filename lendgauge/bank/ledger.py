@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendgauge.bank import ingest
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.movements import RECEIVED_ON, is_overdrawn, is_penalty
+from lendgauge.errors import LendgaugeError
 from lendgauge.functions.columns import named
 from lendgauge.functions.literals import literal
 from lendgauge.operators.prefilter import possible_matches
@@ -39,15 +40,11 @@ class Ledger:
         Optional fields are parsed only if they are used. `received_at` is available where the source has it.
         """
         rows = self.with_copies(*columns, **expressions)
-        if not self.is_raw:
-            return rows
-        # A stream has to remember what it compares, whereas a batch is fastest when it hashes whole rows.
-        return rows.dropDuplicates(["trans_id"]) if rows.isStreaming else rows.distinct()
+        return rows.distinct() if self.is_raw else rows
 
     def with_copies(self, *columns: str, **expressions: str) -> DataFrame:
         """`transactions` with any re-sent copies left in, for a caller that can drop them more cheaply."""
-        arrival = [name for name in self.rows.columns if name == "received_at"]
-        typed = ingest.readable(self.rows, "trans", arrival) if self.is_raw else self.rows
+        typed = ingest.readable(self.rows, "trans", ingest.arrival_columns(self.rows)) if self.is_raw else self.rows
         return typed.select("account_id", "trans_id", *columns, *named(**expressions))
 
     def warnings(self) -> "Ledger":
@@ -56,6 +53,8 @@ class Ledger:
 
     def delayed(self) -> "Ledger":
         """Only the rows that reached the bank after the day they are dated."""
+        if not ingest.arrival_columns(self.rows):
+            raise LendgaugeError("This ledger does not say when its rows arrived; load it from a source with received_at")
         return self._where(f"{RECEIVED_ON} > {self._column('trans_date')}")
 
     def leading_up_to(self, loans: DataFrame, days: int | None) -> "Ledger":

@@ -38,6 +38,20 @@ class RawBankTables(BankTables):
         return Ledger(self._records("trans"), is_raw=True)
 
 
+class StoredBankTables(BankTables):
+    """The loaded rows of a stored source layer."""
+
+    def __init__(self, layer: Version):
+        super().__init__(TablesOnDemand(layer.schemas, lambda table: ingest.loaded_rows(layer.table(table), table)))
+        self._layer = layer
+
+    @cached_property
+    def ledger(self) -> Ledger:
+        """The typed ledger, with each row's arrival time if the source had it."""
+        rows = self._layer.table("trans")
+        return Ledger(ingest.loaded_rows(rows, "trans", ingest.arrival_columns(rows)))
+
+
 def typed_tables(spark: SparkSession, data_dir: str) -> BankTables:
     """The tables behind the `raw_*` Parquet tables in `data_dir`."""
     return RawBankTables(partial(parquet_records, spark, data_dir))
@@ -45,8 +59,4 @@ def typed_tables(spark: SparkSession, data_dir: str) -> BankTables:
 
 def loaded_tables(source_layer: Version) -> BankTables:
     """The tables of a stored source layer."""
-
-    def open_table(table: str) -> DataFrame:
-        return ingest.loaded_rows(source_layer.table(table), table)
-
-    return BankTables(TablesOnDemand(source_layer.schemas, open_table))
+    return StoredBankTables(source_layer)

@@ -5,18 +5,21 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.errors import LendgaugeError
-from lendgauge.plans import experiments, reports, retail, stages
+from lendgauge.bank.ingest import load_summary
+from lendgauge.errors import LendgaugeError, QualityError
+from lendgauge.plans import experiments, prescreening, release, reports, rescoring, retail, stages
 from lendgauge.plans.run import STAGES, run_scorecard
 from lendgauge.plans.stages import ScoringRun
-from lendgauge.plans.warehouse import Warehouse
+from lendgauge.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from lendgauge.queries.catalogue import QUERIES
 from lendgauge.retail.tables import ACCOUNTS, CUSTOMERS, PAYMENTS, TRANSACTIONS, posted_between, retail_tables
 from lendgauge.scorecard.challengers import ForestModel, LogisticModel
-from lendgauge.scorecard.settings import DEFAULT_FIT
+from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 from lendgauge.session import build_session
 from lendgauge.sources.scratch import CHECKPOINT_SETTING
 from lendgauge.streaming.ledger import AccountMonths, LedgerIngest, WarningSpells
@@ -43,13 +46,46 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Replace the source layer from the raw Parquet tables, which unlike text extracts have arrival times."""
+    _show(load_summary(stages.load_tables(_warehouse(spark, args), args.data).tables()))
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Load the extracts, build features, fit and score, stopping at the first failed gate."""
-    outcome = run_scorecard(Warehouse(spark, args.warehouse), args.extracts, args.reload, args.stop_after)
+    outcome = run_scorecard(_warehouse(spark, args), args.extracts, args.reload, args.stop_after)
     _show(outcome.table(spark))
     outcome.raise_if_failed()
 
 
+def refit(spark: SparkSession, args: Namespace) -> None:
+    """Fit a new version of the model on the stored features. If it passes its checks, release it and score with it."""
+    warehouse = _warehouse(spark, args)
+    fitted = release.refit(warehouse, FitSettings(min_strength=args.min_strength))
+    if fitted.failed_checks:
+        raise QualityError(f"Version {fitted.version.number} was not released: {', '.join(fitted.failed_checks)}")
+    log.info("Version %d is in force", ScoringRun.perform(warehouse).model.number)
+
+
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Revise the scores of loans whose ledger rows arrived late, and show those whose decision changes."""
+    _show(rescoring.rescore(_warehouse(spark, args)).where("decision_changed"))
+
+
+def rolling_refit(spark: SparkSession, args: Namespace) -> None:
+    """For each year, fit on the stored features of all earlier loans and test on that year's. Nothing is released."""
+    warehouse = _warehouse(spark, args)
+    features = warehouse.dataset(stages.FEATURES).current().table(stages.FEATURE_TABLE)
+    _show(experiments.rolling_refit(warehouse, features, args.years))
+
+
+def prescreen(spark: SparkSession, args: Namespace) -> None:
+    """Score every stored account as if it asked for a loan, and show those selected for an offer."""
+    warehouse = _warehouse(spark, args)
+    scan = prescreening.prescreen_accounts(warehouse, stages.source_tables(warehouse), args.as_of, args.payment)
+    _show(scan.where("selected"))
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard figures, the loan drill-downs and the CSV exports of the latest run."""
     warehouse = _after_run(spark, args)
@@ -62,7 +98,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def explain(spark: SparkSession, args: Namespace) -> None:
     """Show the published drill-down of some loans."""
-    for rows in reports.look_up_loans(Warehouse(spark, args.warehouse), args.loan_ids).values():
+    for rows in reports.look_up_loans(_warehouse(spark, args), args.loan_ids).values():
         _show(rows)
 
 
@@ -80,20 +116,26 @@ def challenge(spark: SparkSession, args: Namespace) -> None:
 
 
 def score_customers(spark: SparkSession, args: Namespace) -> None:
-    """Replace the retail customers' scores, compare them with the older system's, and scan for offers."""
-    warehouse, tables = Warehouse(spark, args.warehouse), retail_tables(spark, args.data)
+    """Replace and explain the retail customers' scores, compare them with the older system's, and scan for offers."""
+    warehouse, tables = _warehouse(spark, args), retail_tables(spark, args.data)
     retail.scan_offers(warehouse, retail.score_customers(warehouse, tables, args.as_of), tables)
+    retail.explain_customers(warehouse, tables, args.as_of)
     _show(retail.validate_customer_scores(warehouse, tables[CUSTOMERS]).table(retail.DISTRIBUTION_TABLE))
 
 
+def explain_customers(spark: SparkSession, args: Namespace) -> None:
+    """Show the published explanation of some retail customers' scores."""
+    _show(retail.look_up_customers(_warehouse(spark, args), args.customer_ids))
+
+
 def score_history(spark: SparkSession, args: Namespace) -> None:
     """Add the retail scores of one date to the history, from what was known on that date."""
-    retail.extend_score_history(Warehouse(spark, args.warehouse), retail_tables(spark, args.data), [args.as_of])
+    retail.extend_score_history(_warehouse(spark, args), retail_tables(spark, args.data), [args.as_of])
 
 
 def update_loans(spark: SparkSession, args: Namespace) -> None:
     """Bring the balance and the servicing status of every retail loan up to date."""
-    loans = retail.update_loans(Warehouse(spark, args.warehouse), retail_tables(spark, args.data), args.as_of)
+    loans = retail.update_loans(_warehouse(spark, args), retail_tables(spark, args.data), args.as_of)
     _show(loans.groupBy("servicing_status").count())
 
 
@@ -101,25 +143,24 @@ def apply_postings(spark: SparkSession, args: Namespace) -> None:
     """Merge the retail transactions posted in one period into the monthly activity table."""
     tables = retail_tables(spark, args.data)
     postings = posted_between(tables[TRANSACTIONS], args.posted_from, args.posted_before)
-    retail.apply_postings(Warehouse(spark, args.warehouse), postings, tables[ACCOUNTS], args.load_no)
+    retail.apply_postings(_warehouse(spark, args), postings, tables[ACCOUNTS], args.load_no)
 
 
 def stream_ledger(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the ledger's tables current from arriving raw rows."""
-    job = LEDGER_STREAMS[args.table](Warehouse(spark, args.warehouse))
+    job = LEDGER_STREAMS[args.table](_warehouse(spark, args))
     job.start(read_inbox(spark, args.inbox, "raw_ledger"), _stream_options(args)).awaitTermination()
 
 
 def stream_loans(spark: SparkSession, args: Namespace) -> None:
-    """Score arriving loans with the stored model, against the stored source layer."""
-    warehouse = _after_run(spark, args)
-    job = LoanDecisions(warehouse, stages.source_tables(warehouse))
+    """Score arriving loans with the model in force, against the stored source layer."""
+    job = LoanDecisions(_warehouse(spark, args))
     job.start(read_inbox(spark, args.inbox, "raw_loans"), _stream_options(args)).awaitTermination()
 
 
 def stream_payments(spark: SparkSession, args: Namespace) -> None:
     """Keep the retail loans' balances and statuses current from arriving payment records."""
-    job = LoanStatuses(Warehouse(spark, args.warehouse), retail_tables(spark, args.data), args.as_of)
+    job = LoanStatuses(_warehouse(spark, args), retail_tables(spark, args.data), args.as_of)
     job.start(read_inbox(spark, args.inbox, PAYMENTS), _stream_options(args)).awaitTermination()
 
 
@@ -134,12 +175,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder on shared storage in which the jobs keep their results"},
-    "--extracts": {"required": True, "help": "folder with the bank's eight text extracts"},
+    "--extracts": {"help": "folder with the bank's eight text extracts; needed unless a source layer is loaded"},
     "--data": {"required": True, "help": "folder with the Parquet input tables"},
     "--inbox": {"required": True, "help": "folder into which Parquet files keep arriving"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "the business date, as YYYY-MM-DD"},
     "--reload": {"action": "store_true", "help": "read the extracts even if a source layer is already loaded"},
     "--stop-after": {"choices": STAGES, "help": "end after this stage; a later run continues from there"},
+    "--min-strength": {"type": Fraction, "default": DEFAULT_FIT.min_strength, "help": "least Gini of a kept metric"},
+    "--payment": {"required": True, "type": Decimal, "help": "the monthly payment of the loan on offer"},
     "--load-no": {"required": True, "type": int, "help": "number of this load; each number takes effect once"},
     "--posted-from": {"type": date.fromisoformat, "help": "first UTC posting date of the load"},
     "--posted-before": {"type": date.fromisoformat, "help": "first UTC posting date after the load"},
@@ -147,16 +190,24 @@ _ARGUMENTS = {
     "--state-partitions": {"type": int, "help": "tasks that share the state, fixed at the first start"},
     "--output": {"help": "new folder to write the result to as Parquet; else its first rows are shown"},
     "loan_ids": {"nargs": "+", "type": int, "metavar": "loan_id"},
+    "customer_ids": {"nargs": "+", "type": int, "metavar": "customer_id"},
+    "years": {"nargs": "+", "type": int, "metavar": "year"},
     "table": {"choices": LEDGER_STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
+    load: ["--warehouse", "--data"],
     run: ["--warehouse", "--extracts", "--reload", "--stop-after"],
+    refit: ["--warehouse", "--min-strength"],
+    rescore: ["--warehouse"],
+    rolling_refit: ["--warehouse", "years"],
+    prescreen: ["--warehouse", "--as-of", "--payment"],
     report: ["--warehouse"],
     explain: ["--warehouse", "loan_ids"],
     challenge: ["--warehouse"],
     score_customers: ["--warehouse", "--data", "--as-of"],
+    explain_customers: ["--warehouse", "customer_ids"],
     score_history: ["--warehouse", "--data", "--as-of"],
     update_loans: ["--warehouse", "--data", "--as-of"],
     apply_postings: ["--warehouse", "--data", "--load-no", "--posted-from", "--posted-before"],
@@ -171,6 +222,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("lendgauge", description="Build, apply and check explainable credit scorecards on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default the one given to spark-submit")
     parser.add_argument("--checkpoint-dir", help=f"shared folder for intermediate tables; else {CHECKPOINT_SETTING}")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of new tables that go by id")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         summary = inspect.getdoc(command)
@@ -181,9 +233,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.buckets)
+
+
 def _after_run(spark: SparkSession, args: Namespace) -> Warehouse:
     """The warehouse for a job that builds on a run. A stage's output is stored even if its gate then fails."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     if failed := stages.failed_checks(warehouse):
         log.warning("The latest run failed these checks: %s", ", ".join(failed))
     return warehouse

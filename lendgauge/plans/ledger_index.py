@@ -1,0 +1,24 @@
+"""The typed ledger laid out for small batches of loans, each of which needs one account's last year."""
+
+from pyspark.sql import DataFrame
+
+from lendgauge.bank.ledger import Ledger
+from lendgauge.bank.tables import loaded_tables
+from lendgauge.plans.warehouse import Warehouse
+from lendgauge.sources.partitioned import key_bucket
+from lendgauge.sources.store import Version
+
+
+class LedgerIndex:
+    """A source layer's ledger by calendar year and account bucket. It is written once per layer, on first use."""
+
+    def __init__(self, warehouse: Warehouse, source_layer: Version):
+        partitioning = f"concat_ws('-', year(trans_date), {key_bucket('account_id', warehouse.n_buckets)})"
+        self._table = warehouse.partitioned_table(f"ledger_index/{source_layer.name}", partitioning)
+        self._table.append(loaded_tables(source_layer).ledger.rows, label="whole-ledger")
+
+    def leading_up_to(self, loans: DataFrame, days: int) -> Ledger:
+        """Only the partitions that the `days` before the loans fall into."""
+        years = f"explode(sequence(year(date_sub(loan_date, {days})), year(date_sub(loan_date, 1)))) as year"
+        wanted = loans.selectExpr("account_id", years).selectExpr("account_id", "make_date(year, 1, 1) as trans_date")
+        return Ledger(self._table.read(keys=wanted))

@@ -1,7 +1,8 @@
 """What is published from a scoring run: SQL views, the portfolio report, loan drill-downs and CSV exports."""
 
+import uuid
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,20 @@ from lendgauge.concurrency import map_together, run_together
 from lendgauge.errors import QualityError
 from lendgauge.functions.literals import is_in
 from lendgauge.operators.shaping import stack
+from lendgauge.operators.skew import salted_join
 from lendgauge.plans.stages import SCORES, ScoringRun, source_tables
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import explanation, model, portfolio, validation
 from lendgauge.scorecard.scoring import metric_weight
 from lendgauge.scorecard.settings import DEFAULT_FIT
 from lendgauge.sources.extracts import read_export, write_export
+from lendgauge.sources.files import FileSystem
+from lendgauge.sources.scratch import materialize
 from lendgauge.sources.store import Version
 
 REPORT, DRILLDOWN, EXPORTS = "report", "drilldown", "exports"
 HEADLINE_TABLE = "portfolio_kpis"
-EXPLANATION_TABLE = "score_explanation"
+HEADER_TABLE, EXPLANATION_TABLE, WARNING_TABLE = "loan_headers", "score_explanation", "warning_transactions"
 
 # Values of these metrics describe a person rather than an account, and never leave in an export.
 PERSONAL_METRICS = ("age_at_loan",)
@@ -38,23 +42,23 @@ def register_views(results: Mapping[str, DataFrame]) -> None:
 def register_warehouse(warehouse: Warehouse) -> None:
     """Make the source tables and everything that the latest run produced available to `spark.sql`."""
     run = ScoringRun.latest(warehouse)
-    register_views({**source_tables(warehouse), **run.tables(), **validations(run)})
+    register_views({**source_tables(warehouse), **run.tables(), **validations(run.scores, run.scored)})
 
 
-def validations(run: ScoringRun, matured_by: date = validation.MATURED_BY) -> dict[str, DataFrame]:
-    """The four standard validations of a run, by name."""
+def validations(scores: DataFrame, scored: DataFrame, matured_by: date = validation.MATURED_BY) -> dict[str, DataFrame]:
+    """The four standard validations, by name, of a run's `scores` and of those with their features beside them."""
     return {
-        "validation_summary": validation.validation_summary(run.scores),
-        "validation_by_grade": validation.validation_by_grade(run.scores),
-        "validation_finished": validation.validation_finished(run.scored, matured_by),
-        "validation_history": validation.validation_history(run.scored),
+        "validation_summary": validation.validation_summary(scores),
+        "validation_by_grade": validation.validation_by_grade(scores),
+        "validation_finished": validation.validation_finished(scored, matured_by),
+        "validation_history": validation.validation_history(scored),
     }
 
 
 def publish_report(warehouse: Warehouse, run: ScoringRun, tables: BankTables) -> Version:
     """Publish every dashboard figure of one run together, or none if any of them is NaN."""
     evidence, correlations = run.model.table(model.EVIDENCE), run.model.table(model.CORRELATIONS)
-    scores, scored = run.scores, run.scored
+    scores, scored = run.scores, materialize(run.scored, "scored")
     figures = {
         "dataset_profile": lambda: profile.dataset_profile(tables),
         "history_profile": lambda: profile.history_profile(run.features),
@@ -72,7 +76,7 @@ def publish_report(warehouse: Warehouse, run: ScoringRun, tables: BankTables) ->
         run_together(
             warehouse.spark,
             lambda: map_together(warehouse.spark, lambda name: report.write({name: figures[name]()}), figures),
-            lambda: report.write(validations(run)),
+            lambda: report.write(validations(scores, scored)),
         )
         _refuse_nan(report.tables())
     return report
@@ -89,17 +93,32 @@ def _refuse_nan(tables: Mapping[str, DataFrame]) -> None:
 
 
 def publish_drilldown(warehouse: Warehouse, run: ScoringRun, tables: BankTables, days: int = LOOKBACK_DAYS) -> Version:
-    """Store what explains each loan: its metrics' contributions, its monthly cash flow and its warning rows.
+    """Store what explains each loan: its header, its metrics' contributions, its monthly cash flow and its warnings.
 
     No birth date, gender or partner account is stored. Files are sorted by loan, so a lookup skips most of them.
     """
     details = {
         EXPLANATION_TABLE: explanation.score_explanation(run.features, run.scorecard),
         "monthly_cashflow": activity.monthly_cashflow(tables["loan"], tables.ledger, activity.Lookback(days)),
-        "warning_transactions": lookback.warning_transactions(tables["loan"], tables.ledger, days),
+        WARNING_TABLE: lookback.warning_transactions(tables["loan"], tables.ledger, days),
     }
-    by_loan = {name: rows.sortWithinPartitions("loan_id") for name, rows in details.items()}
-    return warehouse.dataset(DRILLDOWN).publish(by_loan, notes={SCORES: run.output.name})
+    with warehouse.dataset(DRILLDOWN).draft(notes={SCORES: run.output.name}) as drilldown:
+        drilldown.write({name: rows.sortWithinPartitions("loan_id") for name, rows in details.items()})
+        headers = _loan_headers(run.scored, tables["account"], drilldown.table(WARNING_TABLE))
+        drilldown.write({HEADER_TABLE: headers.sortWithinPartitions("loan_id")})
+    return drilldown
+
+
+def _loan_headers(scored: DataFrame, accounts: DataFrame, warnings: DataFrame) -> DataFrame:
+    counted = scored.join(warnings.groupBy("loan_id").count(), "loan_id", "left")
+    opened = accounts.select("account_id", "open_date")
+    return salted_join(counted, opened, ["account_id"], "loan_id", keys_from=scored).selectExpr(
+        *"loan_id loan_date amount duration_months monthly_payment open_date months_observed".split(),
+        *"split score grade approved".split(),
+        "coalesce(count, 0) as n_warnings",
+        "status",
+        "is_bad",
+    )
 
 
 def look_up_loans(warehouse: Warehouse, loan_ids: Iterable[int]) -> dict[str, DataFrame]:
@@ -128,11 +147,20 @@ def export_tables(run: ScoringRun) -> dict[str, DataFrame]:
 
 
 def publish_exports(warehouse: Warehouse, run: ScoringRun) -> Version:
-    """Write each extract as CSV to a folder of its own. Together they take the place of the earlier export."""
-    extracts = export_tables(run)
-    with warehouse.dataset(EXPORTS).draft(notes={SCORES: run.output.name}) as export:
-        export.schemas.update({name: rows.schema for name, rows in extracts.items()})
-        map_together(warehouse.spark, lambda name: write_export(extracts[name], export.path(name)), extracts)
+    """Write each extract as CSV to `exports/<name>` in the warehouse, in the place of the earlier export.
+
+    The extracts are written aside and moved there together. The earlier export is kept as `_exports-until-<time>`, a
+    name that Spark and Hadoop skip, since it records what has left the bank.
+    """
+    extracts, files = export_tables(run), FileSystem(warehouse.spark, warehouse.location)
+    schemas = {name: rows.schema for name, rows in extracts.items()}
+    export = Version(warehouse.spark, warehouse.location, EXPORTS, schemas=schemas)
+    staging = f"{warehouse.location}/_{EXPORTS}-{uuid.uuid4().hex}"
+    map_together(warehouse.spark, lambda name: write_export(extracts[name], f"{staging}/{name}"), extracts)
+    if files.exists(export.folder):
+        now = datetime.now(timezone.utc)
+        files.rename(export.folder, f"{warehouse.location}/_{EXPORTS}-until-{now:%Y%m%dT%H%M%S%f}")
+    files.rename(staging, export.folder)
     return export
 
 

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from lendgauge.bank.activity import Lookback, late_row_counts
 from lendgauge.bank.features import account_profiles, measure_loans
 from lendgauge.bank.ledger import LOOKBACK_DAYS, WINDOW_KEY
-from lendgauge.bank.tables import BankTables
+from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import is_in
 from lendgauge.operators.skew import salted_join
+from lendgauge.plans.stages import SOURCE, ScoringRun
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import with_scores
 from lendgauge.scorecard.settings import APPROVED_GRADES
 from lendgauge.sources.scratch import materialize
 
-REVISIONS = "score_revisions"
+LATE_ARRIVALS, REVISIONS = "late_arrivals", "score_revisions"
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,17 @@ class LateArrivals:
     features_on_the_day: DataFrame
 
 
+def rescore(warehouse: Warehouse) -> DataFrame:
+    """`revise_scores` with the model in force, from nothing but a warehouse whose ledger has arrival times.
+
+    The late rows do not depend on the model, so they are searched for once per source layer.
+    """
+    layer, found = warehouse.dataset(SOURCE).current(), warehouse.dataset(LATE_ARRIVALS)
+    basis = {SOURCE: layer.name}
+    late = found.current_if(basis) or found.publish(vars(find_late_arrivals(loaded_tables(layer))), notes=basis)
+    return revise_scores(warehouse, ScoringRun.up_to_date(warehouse), LateArrivals(**late.tables()))
+
+
 def find_late_arrivals(tables: BankTables, days: int = LOOKBACK_DAYS) -> LateArrivals:
     """Measure the loans with late rows, and only those, a second time. The ledger must have `received_at`."""
     late = late_row_counts(tables["loan"], tables.ledger, days)
@@ -36,14 +47,15 @@ def find_late_arrivals(tables: BankTables, days: int = LOOKBACK_DAYS) -> LateArr
     return LateArrivals(loans, materialize(features, "features-on-the-day"))
 
 
-def revise_scores(warehouse: Warehouse, scores: DataFrame, scorecard: Scorecard, late: LateArrivals) -> DataFrame:
+def revise_scores(warehouse: Warehouse, run: ScoringRun, late: LateArrivals) -> DataFrame:
     """Store each loan's score as it stood on the day, then revise those that late rows have since changed.
 
-    `scores` are the scores on complete data. Running this again on the same data changes nothing.
+    `run` has the scores on complete data. Each version of the model has its own table of revisions. Running this again
+    on the same data changes nothing.
     """
-    on_the_day = with_scores(late.features_on_the_day, scorecard)
+    on_the_day = with_scores(late.features_on_the_day, run.scorecard)
     both = materialize(
-        scores.join(late.loans.select("loan_id", "n_late"), "loan_id", "left")
+        run.scores.join(late.loans.select("loan_id", "n_late"), "loan_id", "left")
         .join(on_the_day.selectExpr("loan_id", "score as early_score", "grade as early_grade"), "loan_id", "left")
         .selectExpr(
             "loan_id",
@@ -56,7 +68,7 @@ def revise_scores(warehouse: Warehouse, scores: DataFrame, scorecard: Scorecard,
         "both-scores",
     )
 
-    table = warehouse.keyed_table(REVISIONS, ["loan_id"])
+    table = warehouse.keyed_table(f"{REVISIONS}/{run.model.name}", ["loan_id"])
     table.insert_new(both.withColumns(computed(score="first_score", grade="first_grade")))
     table.upsert_changed(both.where("n_late > 0"))
     changed = f"{is_in('first_grade', APPROVED_GRADES)} != {is_in('grade', APPROVED_GRADES)}"

@@ -7,26 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.concurrency import map_together
-from lendgauge.errors import NotPublishedError, QualityError
+from lendgauge.errors import QualityError
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.retail import activity, credit_sample, lending, scorecard, servicing
+from lendgauge.retail import activity, credit_sample, explanation, lending, scorecard, servicing
 from lendgauge.retail.scorecard import MAX_SCORE, MIN_SCORE
 from lendgauge.retail.tables import APPLICATIONS, PAYMENTS, PRODUCTS, RetailTables, known_on
-from lendgauge.sources.files import FileSystem
+from lendgauge.sources.partitioned import KeyedTable, PartitionedTable
 from lendgauge.sources.scratch import materialize
-from lendgauge.sources.store import Dataset, Version
+from lendgauge.sources.store import Version
 
 CUSTOMER_SCORES, SCORE_HISTORY, SCORE_VALIDATION = "customer_scores", "score_history", "customer_score_validation"
 LOANS, OFFERS, MONTHLY_ACTIVITY, CREDIT_SAMPLE = "loans", "offers", "monthly_activity", "credit_sample"
 SCORE_TABLE, CROSSTAB_TABLE, DISTRIBUTION_TABLE, LINE_TABLE = "scores", "grade_crosstab", "grade_distribution", "lines"
+EXPLANATIONS, EXPLANATION_TABLE, UNSCORED_TABLE = "customer_explanations", "explanations", "unscored"
 
 SPOT_CHECKS = 20
 
 
 def score_customers(warehouse: Warehouse, tables: RetailTables, as_of: date) -> DataFrame:
     """Create or replace the customer scores. Scores from the older system are only ever read."""
-    return _publish_scores(warehouse.dataset(CUSTOMER_SCORES), scorecard.customer_scorecard(tables, as_of))
+    with warehouse.dataset(CUSTOMER_SCORES).draft() as version:
+        version.write({SCORE_TABLE: scorecard.customer_scorecard(tables, as_of)})
+        return _within_range(version.table(SCORE_TABLE))
 
 
 def customer_scores(warehouse: Warehouse) -> DataFrame:
@@ -34,13 +37,25 @@ def customer_scores(warehouse: Warehouse) -> DataFrame:
     return warehouse.dataset(CUSTOMER_SCORES).current().table(SCORE_TABLE)
 
 
-def _publish_scores(dataset: Dataset, scores: DataFrame) -> DataFrame:
-    with dataset.draft() as version:
-        version.write({SCORE_TABLE: scores})
-        stored = version.table(SCORE_TABLE)
-        if not stored.where(~F.col("score_value").between(MIN_SCORE, MAX_SCORE)).isEmpty():
-            raise QualityError(f"The scores were not published: some lie outside {MIN_SCORE} to {MAX_SCORE}")
-    return stored
+def _within_range(scores: DataFrame) -> DataFrame:
+    if not scores.where(~F.col("score_value").between(MIN_SCORE, MAX_SCORE)).isEmpty():
+        raise QualityError(f"The scores were not published: some lie outside {MIN_SCORE} to {MAX_SCORE}")
+    return scores
+
+
+def explain_customers(warehouse: Warehouse, tables: RetailTables, as_of: date) -> Version:
+    """Publish what makes up every customer's score, and the list of those who have none with the reasons."""
+    with warehouse.dataset(EXPLANATIONS).draft() as version:
+        explained = explanation.explain_scores(tables, as_of)
+        version.write({EXPLANATION_TABLE: explained.sortWithinPartitions("customer_id")})
+        version.write({UNSCORED_TABLE: explanation.unscored_customers(version.table(EXPLANATION_TABLE))})
+    return version
+
+
+def look_up_customers(warehouse: Warehouse, customer_ids: Iterable[int]) -> DataFrame:
+    """The published explanation of some customers' scores."""
+    explained = warehouse.dataset(EXPLANATIONS).current().table(EXPLANATION_TABLE)
+    return explained.where(F.col("customer_id").isin(list(customer_ids)))
 
 
 def validate_customer_scores(warehouse: Warehouse, customers: DataFrame) -> Version:
@@ -58,21 +73,21 @@ def validate_customer_scores(warehouse: Warehouse, customers: DataFrame) -> Vers
 def extend_score_history(warehouse: Warehouse, tables: RetailTables, dates: Iterable[date]) -> None:
     """Score all customers on each date from what was known then. Each date replaces only its own rows."""
 
-    def score_on(day: date) -> None:
-        scores = scorecard.customer_scorecard(known_on(tables, day), day)
-        _publish_scores(warehouse.dataset(f"{SCORE_HISTORY}/{day.isoformat()}"), scores)
+    def score_on(day: date) -> tuple[date, DataFrame]:
+        return day, _within_range(materialize(scorecard.customer_scorecard(known_on(tables, day), day), "scores"))
 
-    map_together(warehouse.spark, score_on, set(dates))
+    for day, scores in map_together(warehouse.spark, score_on, set(dates)):
+        _history_table(warehouse).replace(day.isoformat(), scores)
 
 
 def score_history(warehouse: Warehouse) -> DataFrame:
     """The stored scores of all dates, each with its change since the date before."""
-    days = FileSystem(warehouse.spark, warehouse.location).names(f"{warehouse.location}/{SCORE_HISTORY}", "????-??-??")
-    datasets = (warehouse.dataset(f"{SCORE_HISTORY}/{day}") for day in days)
-    runs = [dataset.current().table(SCORE_TABLE) for dataset in datasets if dataset.exists()]
-    if not runs:
-        raise NotPublishedError(f"No score history has been published in {warehouse.location}")
-    return scorecard.score_changes(runs)
+    history = _history_table(warehouse)
+    return scorecard.score_changes(history.read(), list(map(date.fromisoformat, history.partitions())))
+
+
+def _history_table(warehouse: Warehouse) -> PartitionedTable:
+    return warehouse.partitioned_table(SCORE_HISTORY, "calculated_date")
 
 
 def update_loans(warehouse: Warehouse, tables: RetailTables, as_of: date) -> DataFrame:
@@ -93,9 +108,9 @@ def scan_offers(warehouse: Warehouse, scores: DataFrame, tables: RetailTables) -
 def apply_postings(warehouse: Warehouse, transactions: DataFrame, accounts: DataFrame, load_no: int) -> None:
     """Merge one load of newly posted transactions into the monthly activity table.
 
-    Only the months that the load touches are written. A load number takes effect once.
+    Only the months that the load touches are read and written. A load number takes effect once.
     """
-    table = warehouse.keyed_table(MONTHLY_ACTIVITY, activity.MONTH_KEY)
+    table = activity_table(warehouse)
     label = f"load-{load_no}"
     if table.has_label(label):
         return
@@ -106,9 +121,14 @@ def apply_postings(warehouse: Warehouse, transactions: DataFrame, accounts: Data
     table.upsert(activity.restated_months(parts), label)
 
 
+def activity_table(warehouse: Warehouse) -> KeyedTable:
+    """The monthly activity table, which has a partition per month."""
+    return warehouse.keyed_table(MONTHLY_ACTIVITY, activity.MONTH_KEY, partitioning="month_start")
+
+
 def monthly_activity(warehouse: Warehouse) -> DataFrame:
     """The monthly activity table after the loads so far."""
-    return warehouse.keyed_table(MONTHLY_ACTIVITY, activity.MONTH_KEY).read()
+    return activity_table(warehouse).read()
 
 
 def load_credit_sample(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

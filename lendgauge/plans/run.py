@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.concurrency import run_together
-from lendgauge.errors import NoUsableMetricError, QualityError
+from lendgauge.errors import ExtractError, NoUsableMetricError, QualityError
 from lendgauge.functions.literals import small_table
 from lendgauge.operators.shaping import stack
 from lendgauge.plans import stages
@@ -25,7 +25,6 @@ from lendgauge.scorecard.gates import DEFAULT_EXPECTATIONS, FeatureExpectations
 from lendgauge.scorecard.model import WEIGHTS
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 from lendgauge.scorecard.validation import validation_summary
-from lendgauge.sources.store import Version
 
 STAGES = ("load", "features", "fit", "score")
 
@@ -92,7 +91,7 @@ class RunReport:
 
 def run_scorecard(
     warehouse: Warehouse,
-    extracts_dir: str,
+    extracts_dir: str | None,
     reload: bool = False,
     stop_after: str | None = None,
     settings: RunSettings = DEFAULT_RUN,
@@ -101,6 +100,8 @@ def run_scorecard(
 
     The extracts are read only with `reload` or if the warehouse has no source layer yet.
     """
+    if extracts_dir is None and (reload or not warehouse.dataset(SOURCE).exists()):
+        raise ExtractError("A folder of extracts is needed to load the source layer")
     results = {}
     for stage, result in zip(STAGES, _run_stages(warehouse, extracts_dir, reload, settings), strict=False):
         results[stage] = result
@@ -121,38 +122,29 @@ def _run_stages(warehouse: Warehouse, extracts_dir: str, reload: bool, settings:
     yield StageResult(stack(rows.select() for rows in tables.values()).count())
 
     basis = {SOURCE: layer.name, "settings": repr(settings.features)}
-    stored = _reusable(warehouse, FEATURES, basis) or stages.store_features(
+    stored = warehouse.dataset(FEATURES).current_if(basis) or stages.store_features(
         warehouse, loan_features(tables, settings.features), basis
     )
     features = stored.table(stages.FEATURE_TABLE)
     checks = gates.check_features(features, tables["loan"], settings.expectations, settings.features.lookback.days)
-    yield _gated(warehouse, FEATURES, checks, features)
+    yield _gated(lambda: stages.record_checks(warehouse, FEATURES, checks), features)
 
     basis = {FEATURES: stored.name, "settings": repr(settings.fit)}
     try:
-        model = _reusable(warehouse, MODEL, basis) or stages.store_model(
+        model = warehouse.dataset(MODEL).current_if(basis) or stages.store_model(
             warehouse, ScorecardFit(features, settings.fit), basis
         )
     except NoUsableMetricError as error:
         yield StageResult(0, error=str(error))
         return
-    yield _gated(warehouse, MODEL, gates.check_model(model.tables(), settings.fit), model.table(WEIGHTS))
+    checks = gates.check_model(model.tables(), settings.fit)
+    yield _gated(lambda: stages.gate_model(warehouse, model, checks), model.table(WEIGHTS))
 
-    is_scored = _reusable(warehouse, SCORES, {FEATURES: stored.name, MODEL: model.name})
-    run = ScoringRun.latest(warehouse) if is_scored else ScoringRun.perform(warehouse)
-    yield _gated(warehouse, SCORES, run.checks(), run.scores, validation_summary(run.scores).collect)
+    run = ScoringRun.up_to_date(warehouse)
+    validate = validation_summary(run.scores).collect
+    yield _gated(lambda: stages.record_checks(warehouse, SCORES, run.checks()), run.scores, validate)
 
 
-def _reusable(warehouse: Warehouse, name: str, basis: Mapping[str, str]) -> Version | None:
-    dataset = warehouse.dataset(name)
-    current = dataset.current() if dataset.exists() else None
-    return current if current and current.notes == basis else None
-
-
-def _gated(
-    warehouse: Warehouse, name: str, checks: DataFrame, output: DataFrame, validate: Callable[[], list[Row]] = list
-) -> StageResult:
-    recorded, n_rows, validation = run_together(
-        warehouse.spark, lambda: stages.record_checks(warehouse, name, checks).collect(), output.count, validate
-    )
-    return StageResult(n_rows, [row.check_name for row in recorded if not row.ok], validation=sorted(validation))
+def _gated(gate: Callable[[], list[str]], output: DataFrame, validate: Callable[[], list[Row]] = list) -> StageResult:
+    failed, n_rows, validation = run_together(output.sparkSession, gate, output.count, validate)
+    return StageResult(n_rows, failed, validation=sorted(validation))

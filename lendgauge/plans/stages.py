@@ -10,19 +10,22 @@ from pyspark.sql import DataFrame
 from lendgauge.bank import ingest
 from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
 from lendgauge.bank.layouts import LAYOUTS
-from lendgauge.bank.records import extract_records
+from lendgauge.bank.records import extract_records, parquet_records
 from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.concurrency import map_together
+from lendgauge.errors import NotPublishedError
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates, scoring
 from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.model import Scorecard
-from lendgauge.sources.store import Version
+from lendgauge.sources.store import Dataset, Version
 
 # The datasets of a warehouse, and the tables within them.
 SOURCE, FEATURES, MODEL, SCORES = "source", "features", "model", "scores"
 FEATURE_TABLE, SCORE_TABLE, POINTS_TABLE, CHECK_TABLE = "loan_features", "loan_score", "loan_metric_points", "checks"
 
+_IN_FORCE = "in_force"
+
 
 def load_extracts(warehouse: Warehouse, extracts_dir: str) -> Version:
     """Replace the source layer with the eight extracts in `extracts_dir`. All headers are checked first."""
@@ -31,6 +34,11 @@ def load_extracts(warehouse: Warehouse, extracts_dir: str) -> Version:
     return load_records(warehouse, dict(zip(LAYOUTS, records, strict=True)))
 
 
+def load_tables(warehouse: Warehouse, data_dir: str) -> Version:
+    """Replace the source layer with the `raw_*` Parquet tables in `data_dir`, whose ledger has arrival times."""
+    return load_records(warehouse, {table: parquet_records(warehouse.spark, data_dir, table) for table in LAYOUTS})
+
+
 def load_records(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> Version:
     """Replace the source layer with typed tables. One pass sends each record to its table or to quarantine."""
     with warehouse.dataset(SOURCE).draft() as layer:
@@ -60,25 +68,68 @@ def build_features(warehouse: Warehouse, tables: BankTables, settings: FeatureSe
 
 
 def store_model(warehouse: Warehouse, fit: ScorecardFit, notes: Mapping[str, Any] | None = None) -> Version:
-    """Publish the six tables of a fit as the current model. A fit without a usable metric stores nothing."""
+    """Store the six tables of a fit as a new version, not yet in force. A fit without a metric stores nothing."""
     return warehouse.dataset(MODEL).publish(fit.tables(), notes=notes)
 
 
+def gate_model(warehouse: Warehouse, model: Version, checks: DataFrame | None = None) -> list[str]:
+    """Keep a version's checks, by default those of `check_model`, and return the failed ones.
+
+    If there are none, the same commit puts the version in force. Otherwise the one in force stays.
+    """
+    with _checks(warehouse, MODEL).draft(notes={MODEL: model.name}) as record:
+        record.write({CHECK_TABLE: gates.check_model(model.tables()) if checks is None else checks})
+        failed = _failed(record)
+        record.notes[_IN_FORCE] = _name_in_force(warehouse) if failed else model.name
+    return failed
+
+
+def release_fit(warehouse: Warehouse, fit: ScorecardFit) -> Version:
+    """`store_model`, then `gate_model`."""
+    model = store_model(warehouse, fit)
+    gate_model(warehouse, model)
+    return model
+
+
+def has_model_in_force(warehouse: Warehouse) -> bool:
+    """Whether any version has passed its gate."""
+    return _name_in_force(warehouse) is not None
+
+
+def model_in_force(warehouse: Warehouse) -> Version:
+    """The newest version that passed its gate: the only one that may decide a loan."""
+    if not (name := _name_in_force(warehouse)):
+        raise NotPublishedError(f"No model in {warehouse.location} has passed its checks")
+    return warehouse.dataset(MODEL).version(name)
+
+
 def load_scorecard(warehouse: Warehouse) -> Scorecard:
-    """The current model."""
-    return Scorecard.from_tables(warehouse.dataset(MODEL).current().tables())
+    """The model in force."""
+    return Scorecard.from_tables(model_in_force(warehouse).tables())
 
 
-def record_checks(warehouse: Warehouse, stage: str, checks: DataFrame) -> DataFrame:
-    """Run a gate, keep its rows as the latest checks of `stage`, and return them."""
-    return warehouse.dataset(f"checks/{stage}").publish({CHECK_TABLE: checks}).table(CHECK_TABLE)
+def record_checks(warehouse: Warehouse, stage: str, checks: DataFrame) -> list[str]:
+    """Run the gate of the features or the scores, keep its rows, and return the checks that failed."""
+    return _failed(_checks(warehouse, stage).publish({CHECK_TABLE: checks}))
 
 
 def failed_checks(warehouse: Warehouse) -> list[str]:
     """The checks that were not ok when each gate last ran."""
-    recorded = (warehouse.dataset(f"checks/{stage}") for stage in (FEATURES, MODEL, SCORES))
-    failures = (gate.current().table(CHECK_TABLE).where("not ok").collect() for gate in recorded if gate.exists())
-    return [row.check_name for rows in failures for row in rows]
+    recorded = (_checks(warehouse, stage) for stage in (FEATURES, MODEL, SCORES))
+    return [name for gate in recorded if gate.exists() for name in _failed(gate.current())]
+
+
+def _checks(warehouse: Warehouse, stage: str) -> Dataset:
+    return warehouse.dataset(f"checks/{stage}")
+
+
+def _failed(record: Version) -> list[str]:
+    return [row.check_name for row in record.table(CHECK_TABLE).where("not ok").collect()]
+
+
+def _name_in_force(warehouse: Warehouse) -> str | None:
+    gate = _checks(warehouse, MODEL)
+    return gate.current().notes[_IN_FORCE] if gate.exists() else None
 
 
 @dataclass(frozen=True)
@@ -92,8 +143,8 @@ class ScoringRun:
 
     @classmethod
     def perform(cls, warehouse: Warehouse) -> "ScoringRun":
-        """Score the current features with the current model, replacing the stored scores and points together."""
-        inputs = {name: warehouse.dataset(name).current() for name in (FEATURES, MODEL)}
+        """Score the current features with the model in force, replacing the stored scores and points together."""
+        inputs = {FEATURES: warehouse.dataset(FEATURES).current(), MODEL: model_in_force(warehouse)}
         features, scorecard = inputs[FEATURES].table(FEATURE_TABLE), Scorecard.from_tables(inputs[MODEL].tables())
         tables = {
             SCORE_TABLE: scoring.loan_score(features, scorecard),
@@ -102,6 +153,12 @@ class ScoringRun:
         output = warehouse.dataset(SCORES).publish(tables, notes={name: used.name for name, used in inputs.items()})
         return cls(features, inputs[MODEL], scorecard, output)
 
+    @classmethod
+    def up_to_date(cls, warehouse: Warehouse) -> "ScoringRun":
+        """The latest run if it used the current features and the model in force, else a new one."""
+        basis = {FEATURES: warehouse.dataset(FEATURES).current().name, MODEL: model_in_force(warehouse).name}
+        return cls.latest(warehouse) if warehouse.dataset(SCORES).current_if(basis) else cls.perform(warehouse)
+
     @classmethod
     def latest(cls, warehouse: Warehouse) -> "ScoringRun":
         """The run behind the current scores."""

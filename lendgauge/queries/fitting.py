@@ -1,18 +1,22 @@
 """The steps by which a scorecard is learned, and the models that challenge it."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.concurrency import run_together
-from lendgauge.plans import experiments, stages
+from lendgauge.plans import experiments, release, stages
 from lendgauge.plans.book import LoanBook
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import approximate, evidence, gates, model
 from lendgauge.scorecard.challengers import ForestModel, LogisticModel
 from lendgauge.scorecard.evidence import MetricDistributions
 from lendgauge.scorecard.fit import ScorecardFit
-from lendgauge.scorecard.settings import DEFAULT_FIT
+from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 
 REFIT_YEARS = (1996, 1997, 1998)
+# A strict, a lax and the usual limit on a metric's strength.
+STRENGTH_LIMITS = (Fraction("0.20"), Fraction("0.01"), Fraction("0.10"))
 
 
 def metric_gini(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +92,15 @@ def grade_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the whole model, record its checks, and return its parameters as stored."""
+    return stages.release_fit(Warehouse.temporary(spark), LoanBook.read(spark, data_dir).fit).table(model.PARAMETERS)
+
+
+def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit a stored warehouse three times; after each, which version is in force and what it decides."""
     warehouse = Warehouse.temporary(spark)
-    stages.store_model(warehouse, LoanBook.read(spark, data_dir).fit)
-    reloaded = warehouse.dataset(stages.MODEL).current().tables()
-    stages.record_checks(warehouse, stages.MODEL, gates.check_model(reloaded))
-    return reloaded[model.PARAMETERS]
+    stages.load_tables(warehouse, data_dir)
+    stages.build_features(warehouse, stages.source_tables(warehouse))
+    return release.release_in_turn(warehouse, [FitSettings(min_strength=limit) for limit in STRENGTH_LIMITS])
 
 
 def check_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.bank import ingest, profile
+from lendgauge.bank import balances, ingest, profile
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.records import parquet_records
 from lendgauge.bank.tables import BankTables, loaded_tables, typed_tables
@@ -78,6 +78,11 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_ledger_profile(typed_tables(spark, data_dir).ledger)
 
 
+def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's mean end-of-day balance and days overdrawn per month, and its stability over six months."""
+    return balances.average_daily_balance(typed_tables(spark, data_dir).ledger)
+
+
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account days on which the balance does not follow from the movements, which points to lost rows."""
     return profile.balance_breaks(typed_tables(spark, data_dir).ledger)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgauge.plans import reports
 from lendgauge.plans import retail as jobs
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.retail import audits, credit_sample, criteria, lending, scorecard, servicing
+from lendgauge.retail import audits, credit_sample, criteria, explanation, lending, scorecard, servicing
 from lendgauge.retail.tables import (
     ACCOUNTS,
     APPLICATIONS,
@@ -82,6 +82,19 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_history(warehouse)
 
 
+def explain_customer_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each metric's points, weight and contribution to each customer's score, and what leaves a customer unscored."""
+    stored = jobs.explain_customers(Warehouse.temporary(spark), retail_tables(spark, data_dir), as_of)
+    return stored.table(jobs.EXPLANATION_TABLE)
+
+
+def backtest_customer_scorecard(
+    spark: SparkSession, data_dir: str, scored_on: date = MONTH_ENDS[0], as_of: date = AS_OF
+) -> DataFrame:
+    """How well the grades and points of an earlier date foretold the payments that were missed since."""
+    return explanation.backtest(retail_tables(spark, data_dir), scored_on, as_of)
+
+
 def installment_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every instalment that has fallen due."""
     tables = retail_tables(spark, data_dir)
@@ -152,6 +165,11 @@ def check_retail_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_constraints(retail_tables(spark, data_dir))
 
 
+def check_retail_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count unknown codes, repeated keys and missing values among incomes, prior scores, snapshots and collateral."""
+    return audits.check_entries(retail_tables(spark, data_dir))
+
+
 def masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers without personal details, also registered as the SQL view `masked_customers`."""
     customers = audits.masked_customers(read_table(spark, data_dir, CUSTOMERS))

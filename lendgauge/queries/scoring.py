@@ -1,21 +1,27 @@
 """Scores from the learned scorecard, and everything that is reported about them."""
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.features import account_owners
 from lendgauge.bank.tables import BankTables, typed_tables
 from lendgauge.concurrency import run_together
-from lendgauge.plans import reports, rescoring, stages
+from lendgauge.plans import prescreening, reports, rescoring, stages
 from lendgauge.plans.book import LoanBook
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import explanation, monitoring, portfolio, scoring, validation
 from lendgauge.scorecard.fit import ScorecardFit
 
+# Accounts are screened on the day after the ledger ends, for a loan with this monthly payment.
+SCAN_DATE, SCAN_PAYMENT = date(1999, 1, 1), Decimal("2000.00")
+
 
 def _stored_run(warehouse: Warehouse, tables: BankTables) -> ScoringRun:
-    """Store the features and a model fitted on them, then score the one with the other as they are read back."""
-    stages.store_model(warehouse, ScorecardFit(stages.build_features(warehouse, tables)))
+    """Store the features and release a model fitted on them, then score the one with the other as read back."""
+    stages.release_fit(warehouse, ScorecardFit(stages.build_features(warehouse, tables)))
     return ScoringRun.perform(warehouse)
 
 
@@ -40,15 +46,24 @@ def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's score with and without the ledger rows that arrived after it, and whether the decision changed."""
-    book = LoanBook.read(spark, data_dir)
-    scored, late = run_together(spark, lambda: book.scored, lambda: rescoring.find_late_arrivals(book.tables))
-    return rescoring.revise_scores(Warehouse.temporary(spark), scored, book.fit.scorecard, late)
+    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    parts = run_together(spark, lambda: _stored_run(warehouse, tables), lambda: rescoring.find_late_arrivals(tables))
+    return rescoring.revise_scores(warehouse, *parts)
+
+
+def prescreen_accounts(
+    spark: SparkSession, data_dir: str, scan_date: date = SCAN_DATE, payment: Decimal = SCAN_PAYMENT
+) -> DataFrame:
+    """Score every account as if it asked for a loan, and select the good ones that have had none."""
+    warehouse, book = Warehouse.temporary(spark), LoanBook.read(spark, data_dir)
+    stages.release_fit(warehouse, book.fit)
+    return prescreening.prescreen_accounts(warehouse, book.tables, scan_date, payment)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored scores per split. This and the other three validations also become SQL views."""
     run = _stored_run(Warehouse.temporary(spark), typed_tables(spark, data_dir))
-    results = reports.validations(run)
+    results = reports.validations(run.scores, run.scored)
     reports.register_views(results)
     return results["validation_summary"]
 
@@ -102,6 +117,12 @@ def loan_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.table(reports.EXPLANATION_TABLE)
 
 
+def loan_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the drill-down tables and return each loan's terms, decision, number of warnings and outcome."""
+    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    return reports.publish_drilldown(warehouse, _stored_run(warehouse, tables), tables).table(reports.HEADER_TABLE)
+
+
 def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that cost each rejected loan its points, costliest first."""
     book = LoanBook.read(spark, data_dir)

@@ -40,6 +40,27 @@ CONSTRAINTS = (
     never("lifecycle", TRANSACTIONS, "transaction_date", "transaction_date < open_date"),
     never("lifecycle", APPLICATIONS, "disbursement_date", "disbursement_date is not null and status != 'approved'"),
 )
+# The lists that ride on the retail tables: each one's table and fields.
+ENTRY_LISTS = {
+    "incomes": (CUSTOMERS, ("income_id", "income_type", "monthly_income", "effective_date")),
+    "prior_scores": (CUSTOMERS, ("score_id", "score_value", "risk_grade", "score_date")),
+    "snapshots": (ACCOUNTS, ("snapshot_date", "closing_balance")),
+    "collateral": (APPLICATIONS, ("collateral_type", "estimated_value")),
+}
+ENTRY_CONSTRAINTS = (
+    one_of("incomes", "income_type", ["salary", "business", "rental", "other"]),
+    one_of("prior_scores", "risk_grade", ["A", "B", "C", "D", "E"]),
+    unique("incomes", "income_id"),
+    unique("prior_scores", "score_id"),
+    unique("snapshots", "snapshot_date", within=["account_id"]),
+    *(never("not_null", name, field, f"{field} is null") for name in ENTRY_LISTS for field in ENTRY_LISTS[name][1]),
+)
+
+
+def check_entries(tables: RetailTables) -> DataFrame:
+    """Count unknown codes, repeated keys and missing values in the nested lists. A null entry lacks every field."""
+    entries = {name: tables[table].selectExpr("*", f"inline({name})") for name, (table, _) in ENTRY_LISTS.items()}
+    return audit(entries, ENTRY_CONSTRAINTS).withColumnRenamed("n_rows", "n_entries")
 
 
 def check_constraints(tables: RetailTables) -> DataFrame:

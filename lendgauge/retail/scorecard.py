@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from lendgauge.functions.arithmetic import first_reached
 from lendgauge.functions.columns import computed, named
-from lendgauge.functions.literals import literal
+from lendgauge.functions.literals import literal, nested_literal
 from lendgauge.operators.correlation import pearson
-from lendgauge.operators.shaping import evaluated_once, stack
+from lendgauge.operators.shaping import evaluated_once
 from lendgauge.retail import measures
 from lendgauge.retail.criteria import CRITERIA, with_points
 from lendgauge.retail.customers import latest_prior_score
@@ -34,6 +34,11 @@ LOWEST_GRADE = "E"
 
 def customer_scorecard(tables: RetailTables, as_of: date, weights: Mapping[str, int] = CRITERION_WEIGHTS) -> DataFrame:
     """One row per customer: the points per criterion, their weighted mean, the scaled score and its grade."""
+    return combine_points(customer_points(tables, as_of), weights).withColumns(computed(calculated_date=literal(as_of)))
+
+
+def customer_points(tables: RetailTables, as_of: date) -> DataFrame:
+    """One row per customer with all measures and points, and `has_<criterion>` for each criterion that covers them."""
 
     def marked(criterion: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"true as has_{criterion}")
@@ -48,12 +53,13 @@ def customer_scorecard(tables: RetailTables, as_of: date, weights: Mapping[str,
     )
     # Account holders who are missing from the customer table get no score, but they do count in the quartiles.
     everyone = customers.join(account_holders, "customer_id", "full")
-    points = with_points(everyone, list(CRITERIA)).where("has_demographics")
-    return combine_points(points, weights).withColumns(computed(calculated_date=literal(as_of)))
+    return with_points(everyone, list(CRITERIA)).where("has_demographics")
 
 
-def combine_points(points: DataFrame, weights: Mapping[str, int] = CRITERION_WEIGHTS) -> DataFrame:
-    """Score customers from their points columns and a flag `has_<criterion>` for each criterion that covers them.
+def combine_points(
+    points: DataFrame, weights: Mapping[str, int] = CRITERION_WEIGHTS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Score customers from their `customer_points`, of which the `carry` columns are kept.
 
     Everything stays a whole number until one last division, so halves and grade edges are met exactly. The grade
     rests on the unrounded score: 749.6 is shown as 750 and graded B.
@@ -65,21 +71,22 @@ def combine_points(points: DataFrame, weights: Mapping[str, int] = CRITERION_WEI
     weight_in_use = f"{sum(weights.values())} - if(has_{OPTIONAL_CRITERION}, 0, {weights[OPTIONAL_CRITERION]})"
     scaled = f"({MIN_SCORE} * 100 * divisor + {MAX_SCORE - MIN_SCORE} * earned) / (100 * divisor)"
     means = {f"{c}_points": f"cast({sums[c]} / {len(names)} as decimal(5,2))" for c, names in CRITERIA.items()}
-    totals = evaluated_once(
-        points, ["customer_id"], **means, earned=" + ".join(terms.values()), divisor=f"({weight_in_use}) * {common}"
-    )
+    earned, divisor = " + ".join(terms.values()), f"({weight_in_use}) * {common}"
+    totals = evaluated_once(points, ["customer_id", *carry], **means, earned=earned, divisor=divisor)
     return totals.selectExpr(
         "customer_id",
         *means,
         "cast(earned / divisor as decimal(5,2)) as composite_score",
         f"int(round({scaled})) as score_value",
         f"{first_reached(scaled, GRADE_STEPS, LOWEST_GRADE)} as risk_grade",
+        *carry,
     )
 
 
-def score_changes(runs: Sequence[DataFrame]) -> DataFrame:
-    """Line up the scores of successive dates, oldest first, each with its change since the date before."""
-    numbered = stack(run.selectExpr("*", f"{number} as run_no") for number, run in enumerate(runs))
+def score_changes(history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Give each score of the ascending `dates` its change since the date before."""
+    run_no = f"array_position({nested_literal(dates, 'array<date>')}, calculated_date)"
+    numbered = history.withColumns(computed(run_no=run_no))
     run_before = "over (partition by customer_id order by run_no range between 1 preceding and 1 preceding)"
     changes = named(
         previous_grade=f"max(risk_grade) {run_before}", score_change=f"score_value - max(score_value) {run_before}"

@@ -1,10 +1,9 @@
 """Small file operations through Hadoop, so they work wherever Spark can read: HDFS, object stores, local disk."""
 
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -26,15 +25,8 @@ class FileSystem:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in a folder that match a glob pattern; empty if the folder is missing."""
-        return [status.getPath().getName() for status in self._matches(folder, pattern)]
-
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(folder, pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def _matches(self, folder: str, pattern: str) -> Sequence[JavaObject]:
-        return self._hadoop.globStatus(self._path(f"{folder}/{pattern}")) or []
+        matches = self._hadoop.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return [status.getPath().getName() for status in matches]
 
     def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
         """The first line of a plain or compressed text file; None if the file is empty."""
@@ -46,12 +38,12 @@ class FileSystem:
         with closing(self._java("java.io.BufferedReader")(decoded)) as reader:
             return reader.readLine()
 
-    def create(self, folder: str, name: str, line: str) -> None:
+    def create(self, path: str, line: str) -> None:
         """Write a new one-line file that readers see either whole or not at all."""
-        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
         with closing(self._hadoop.create(self._path(hidden), False)) as stream:
             stream.write(f"{line}\n".encode())
-        self.rename(hidden, f"{folder}/{name}")
+        self.rename(hidden, path)
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that is not taken yet."""

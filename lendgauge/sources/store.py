@@ -3,6 +3,8 @@
 Every write goes to a new folder, and a small commit file written last makes it visible. A job that
 dies midway leaves a folder that no commit names, so readers keep seeing the previous state. Nothing
 is ever overwritten or removed. Each location takes one writer at a time.
+
+Commit files are numbered without gaps and labels have files of their own, so nothing here lists the history.
 """
 
 import json
@@ -10,11 +12,9 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendgauge.concurrency import map_together
@@ -22,16 +22,10 @@ from lendgauge.errors import NotPublishedError
 from lendgauge.sources.files import FileSystem
 from lendgauge.sources.tables import TablesOnDemand
 
-# A keyed table is rewritten as one folder when reading it would take more than this many.
-MAX_CHANGE_SETS = 32
-
-# A version is named `<number>-<random>` or `<number>-<random>.<label>`.
-_ANY_VERSION = "[0-9]*"
-
 
 @dataclass
 class Version:
-    """Tables that were written together, with notes on how they came about."""
+    """Tables that were written together, with notes on how they came about. Its name is `<number>-<random>`."""
 
     spark: SparkSession
     location: str
@@ -39,6 +33,11 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
 
+    @property
+    def number(self) -> int:
+        """Its place in the history, from 1."""
+        return _number_of(self.name)
+
     @property
     def folder(self) -> str:
         """The folder that holds all its tables."""
@@ -72,44 +71,57 @@ class Dataset:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._commits = f"{self.location}/_commits"
-        self._files = FileSystem(spark, location)
-
-    def version_names(self) -> list[str]:
-        """The published versions, oldest first."""
-        return self._files.names(self._commits, _ANY_VERSION)
+        self.files = FileSystem(spark, location)
+        self._known_versions = 0
+
+    def n_versions(self) -> int:
+        """How many versions have been published, found by galloping on from the last one seen."""
+        count, stride = self._known_versions, 1
+        while stride:
+            if self.files.exists(self._commit_path(count + stride)):
+                count, stride = count + stride, stride * 2
+            else:
+                stride //= 2
+        self._known_versions = count
+        return count
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._newest_name() is not None
+        return self.n_versions() > 0
 
     def has_label(self, label: str) -> bool:
         """Whether a version was published under `label`, which is how a repeated load is recognised."""
-        return self._files.last_name(self._commits, f"{_ANY_VERSION}.{label}") is not None
+        attempts = self.files.names(self._label_folder(label), "[0-9]*")
+        return any(_number_of(name) <= self.n_versions() and self.version(name).name == name for name in attempts)
 
     def version(self, name: str) -> Version:
-        """A published version."""
-        commit = json.loads(self._files.first_line(f"{self._commits}/{name}"))
+        """The published version with the number that `name` starts with."""
+        commit = json.loads(self.files.first_line(self._commit_path(_number_of(name))))
         schemas = {table: StructType.fromJson(schema) for table, schema in commit["schemas"].items()}
-        return Version(self.spark, self.location, name, commit["notes"], schemas)
+        return Version(self.spark, self.location, commit["name"], commit["notes"], schemas)
 
     def current(self) -> Version:
         """The newest published version."""
-        name = self._newest_name()
-        if name is None:
+        if not (newest := self.n_versions()):
             raise NotPublishedError(f"Nothing has been published at {self.location}")
-        return self.version(name)
+        return self.version(str(newest))
+
+    def current_if(self, notes: Mapping[str, Any]) -> Version | None:
+        """The current version if it has just these notes, such as the inputs that a caller would build it from."""
+        current = self.current() if self.exists() else None
+        return current if current and current.notes == notes else None
 
     @contextmanager
     def draft(self, label: str | None = None, notes: Mapping[str, Any] | None = None) -> Iterator[Version]:
         """A new version to write and inspect. It is published only if the block ends without an error."""
-        newest = self._newest_name()
-        number = int(newest.partition("-")[0]) + 1 if newest else 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
+        name = f"{self.n_versions() + 1:010d}-{uuid.uuid4().hex[:12]}"
         version = Version(self.spark, self.location, name, dict(notes or {}))
         yield version
+        if label:
+            self.files.create(f"{self._label_folder(label)}/{name}", "")
         schemas = {table: schema.jsonValue() for table, schema in version.schemas.items()}
-        self._files.create(self._commits, name, json.dumps({"notes": version.notes, "schemas": schemas}))
+        commit = {"name": name, "notes": version.notes, "schemas": schemas}
+        self.files.create(self._commit_path(version.number), json.dumps(commit))
 
     def publish(
         self, tables: Mapping[str, DataFrame], label: str | None = None, notes: Mapping[str, Any] | None = None
@@ -119,72 +131,12 @@ class Dataset:
             version.write(tables)
         return version
 
-    def appended(self, table: str) -> DataFrame:
-        """The rows of `table` in all versions together, for datasets in which each version adds a batch."""
-        schema = self.current().schemas[table]
-        folders = (f"{self.location}/{name}/{table}" for name in self.version_names())
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _commit_path(self, number: int) -> str:
+        return f"{self.location}/_commits/{number:010d}"
 
-    def _newest_name(self) -> str | None:
-        return self._files.last_name(self._commits, _ANY_VERSION)
+    def _label_folder(self, label: str) -> str:
+        return f"{self.location}/_labels/{label}"
 
 
-class KeyedTable:
-    """A table that is updated by key without being rewritten.
-
-    An update stores only the rows it brings, and reading takes each key from the newest update that has
-    it. A key may have several rows; they are replaced together.
-    """
-
-    _ROWS = "rows"
-
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
-        self.key = list(key)
-        self._dataset = Dataset(spark, location)
-
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self._dataset.exists()
-
-    def has_label(self, label: str) -> bool:
-        """Whether an update was applied under `label`."""
-        return self._dataset.has_label(label)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys`, only those whose key occurs there."""
-        head = self._dataset.current()
-        reader = head.spark.read.schema(head.schemas[self._ROWS])
-        changes = [
-            reader.parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(self._change_paths(head))
-        ]
-        rows = reduce(DataFrame.union, changes)
-        if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
-        if len(changes) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy("_age")
-            rows = rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
-        return rows.select(head.schemas[self._ROWS].names)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert `rows`, replacing what is stored under their keys. A `label` takes effect only once."""
-        if label and self.has_label(label):
-            return
-        earlier = self._change_names(self._dataset.current()) if self.exists() else []
-        self._dataset.publish({self._ROWS: rows}, label, {"earlier": earlier})
-        if len(earlier) >= MAX_CHANGE_SETS:
-            self._dataset.publish({self._ROWS: self.read()}, notes={"earlier": []})
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Insert the rows whose key is not stored yet."""
-        self.upsert(rows.join(self.read(), self.key, "left_anti").select(rows.columns) if self.exists() else rows)
-
-    def upsert_changed(self, rows: DataFrame) -> None:
-        """Upsert the rows that differ from the stored ones, in a table with one row per key."""
-        self.upsert(rows.exceptAll(self.read().select(rows.columns)) if self.exists() else rows)
-
-    @staticmethod
-    def _change_names(head: Version) -> list[str]:
-        return [head.name, *head.notes["earlier"]]
-
-    def _change_paths(self, head: Version) -> list[str]:
-        return [f"{head.location}/{name}/{self._ROWS}" for name in self._change_names(head)]
+def _number_of(name: str) -> int:
+    return int(name.partition("-")[0])

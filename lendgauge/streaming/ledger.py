@@ -1,23 +1,23 @@
 """Streams over raw ledger rows, which can arrive late, out of order and more than once."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.bank import ingest
 from lendgauge.bank.ledger import Ledger
 from lendgauge.bank.movements import MONEY_IN, MONEY_OUT, RECEIVED_ON, is_penalty
+from lendgauge.concurrency import run_together
 from lendgauge.functions.arithmetic import money_sum
 from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import month_start
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
+from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, computed_once, first_arrivals, start
 
 MAX_SPELL_GAP_DAYS = 30
 
+_YEAR_OF_ARRIVAL = "coalesce(year(received_date), 0)"
+
 
 class LedgerIngest:
     """Store each transaction once, quarantine unreadable rows, and account for every row that arrives."""
@@ -26,15 +26,17 @@ class LedgerIngest:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._batches = warehouse.dataset(self.NAME)
+        self._transactions = warehouse.partitioned_table(f"{self.NAME}/trans", month_start("trans_date"))
+        self._quarantine = warehouse.partitioned_table(f"{self.NAME}/quarantine", _YEAR_OF_ARRIVAL)
+        self._arrivals = warehouse.partitioned_table(f"{self.NAME}/arrivals", _YEAR_OF_ARRIVAL)
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         dated = raw_ledger.withColumns(computed(received_date=RECEIVED_ON))
-        first_arrivals = ingest.screened(dated.dropDuplicates(["trans_id"]), "trans", carry=["received_date"])
+        new = ingest.screened(first_arrivals(dated, "trans_id"), "trans", carry=["received_at", "received_date"])
         # Copies vanish in the deduplication, so every row also sends a bare receipt past it to be counted.
         receipts = dated.select("received_date")
-        return start(self._warehouse, self.NAME, stack([first_arrivals, receipts]), self._batches, self._store, options)
+        return start(self._warehouse, self.NAME, stack([new, receipts]), self._arrivals, self._store, options)
 
     def _store(self, batch: DataFrame, label: str) -> None:
         daily = named(
@@ -44,21 +46,26 @@ class LedgerIngest:
             n_late="count_if(not quarantined and trans_date < received_date)",
             max_delay_days="max(datediff(received_date, trans_date)) filter (where not quarantined)",
         )
-        with _computed_once(batch) as rows:
-            tables = {
-                "trans": ingest.loaded_rows(rows, "trans"),
-                "quarantine": ingest.quarantined_rows({"trans": rows}),
-                "arrivals": rows.groupBy("received_date").agg(*daily),
-            }
-            self._batches.publish(tables, label)
+        with computed_once(batch) as rows:
+            rejected = rows.where("quarantined").select("received_date", "reject_reason", "raw_record")
+            run_together(
+                rows.sparkSession,
+                lambda: self._transactions.append(ingest.loaded_rows(rows, "trans", ["received_at"]), label),
+                lambda: self._quarantine.append(rejected, label),
+            )
+            self._arrivals.append(rows.groupBy("received_date").agg(*daily), label)
+
+    def ledger(self) -> Ledger:
+        """The typed ledger so far, with each row's arrival time. It has a partition per month."""
+        return Ledger(self._transactions.read())
 
     def transactions(self) -> DataFrame:
         """The typed ledger so far."""
-        return self._batches.appended("trans")
+        return self._transactions.read().drop("received_at")
 
     def quarantine(self) -> DataFrame:
         """The rejected rows so far, with their reasons."""
-        return self._batches.appended("quarantine")
+        return self._quarantine.read()
 
     def read(self) -> DataFrame:
         """Per day of arrival: the rows received, what became of them, and how late they were."""
@@ -70,7 +77,7 @@ class LedgerIngest:
             n_late="sum(n_late)",
             max_delay_days="max(max_delay_days)",
         )
-        return self._batches.appended("arrivals").groupBy("received_date").agg(*totals)
+        return self._arrivals.read().groupBy("received_date").agg(*totals)
 
 
 class AccountMonths:
@@ -80,11 +87,12 @@ class AccountMonths:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.keyed_table(self.NAME, ["account_id", "month_start"])
+        self._table = warehouse.keyed_table(self.NAME, ["account_id", "month_start"], partitioning="month_start")
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = Ledger(raw_ledger, is_raw=True).transactions("trans_date", "trans_type", "amount", "balance")
+        typed = Ledger(raw_ledger, is_raw=True).with_copies("trans_date", "trans_type", "amount", "balance")
+        rows = first_arrivals(typed, "trans_id")
         totals = named(
             n_transactions="count(*)",
             money_in=money_sum(MONEY_IN),
@@ -113,14 +121,14 @@ class WarningSpells:
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = Ledger(raw_ledger, is_raw=True).warnings().transactions("trans_date", "balance", is_penalty=is_penalty())
-        return start(self._warehouse, self.NAME, rows, self._table, self._store, options)
+        rows = Ledger(raw_ledger, is_raw=True).warnings().with_copies("trans_date", "balance", is_penalty=is_penalty())
+        return start(self._warehouse, self.NAME, first_arrivals(rows, "trans_id"), self._table, self._store, options)
 
     def _store(self, batch: DataFrame, label: str) -> None:
         totals = named(n_warnings="count(*)", n_penalties="count_if(is_penalty)", min_balance="min(balance)")
         days = named(first_date="trans_date", last_date="trans_date")
         one_day_spells = batch.groupBy("account_id", *days).agg(*totals)
-        with _computed_once(one_day_spells) as arrived:
+        with computed_once(one_day_spells) as arrived:
             pieces = [arrived, self._table.read(keys=arrived)] if self._table.exists() else [arrived]
             self._table.upsert(self._merged(stack(pieces)), label)
 
@@ -145,13 +153,3 @@ class WarningSpells:
     def read(self) -> DataFrame:
         """One row per spell."""
         return self._table.read()
-
-
-@contextmanager
-def _computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch that is read several times. Lost blocks are recomputed from the batch's files and state."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()

@@ -1,6 +1,7 @@
 """Streams over loans: score them as they arrive, and follow their repayment."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,43 +9,48 @@ from pyspark.sql.streaming import StreamingQuery
 from lendgauge.bank import ingest
 from lendgauge.bank.activity import DEFAULT_LOOKBACK, Lookback
 from lendgauge.bank.features import account_profiles, measure_loans
-from lendgauge.bank.tables import BankTables
-from lendgauge.plans.stages import load_scorecard
+from lendgauge.bank.tables import loaded_tables
+from lendgauge.plans.ledger_index import LedgerIndex
+from lendgauge.plans.stages import SOURCE, model_in_force
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.retail import servicing
 from lendgauge.retail.tables import APPLICATIONS, PRODUCTS, RetailTables
 from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import with_scores
+from lendgauge.sources.partitioned import KeyedTable
 from lendgauge.sources.scratch import materialize
-from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
+from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, computed_once, start
 
 
 class LoanDecisions:
-    """Score arriving loans with the warehouse's stored model, against the other tables at rest."""
+    """Score arriving loans with the warehouse's model in force, against its source layer at rest."""
 
     NAME = "loan_decisions"
 
-    def __init__(self, warehouse: Warehouse, tables: BankTables, lookback: Lookback = DEFAULT_LOOKBACK):
+    def __init__(self, warehouse: Warehouse, lookback: Lookback = DEFAULT_LOOKBACK):
         self._warehouse = warehouse
-        self._tables = tables
         self._lookback = lookback
-        self._batches = warehouse.dataset(self.NAME)
+        self._table = warehouse.partitioned_table(self.NAME, "model_version")
 
     def start(self, raw_loans: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-        """Start or resume the stream. The model and the accounts as they are now serve until the next start."""
-        scorecard = load_scorecard(self._warehouse)
-        accounts = materialize(account_profiles(self._tables), "account-profiles")
+        """Start or resume the stream. The model and the source layer as they are now serve until the next start."""
+        model, layer = model_in_force(self._warehouse), self._warehouse.dataset(SOURCE).current()
+        scorecard, ledger = Scorecard.from_tables(model.tables()), LedgerIndex(self._warehouse, layer)
+        accounts = self._warehouse.keyed_table(f"account_index/{layer.name}", ["account_id"])
+        if not accounts.exists():
+            accounts.upsert(account_profiles(loaded_tables(layer)))
 
         def store(batch: DataFrame, label: str) -> None:
-            self._batches.publish({"decisions": self._decide(batch, accounts, scorecard)}, label)
+            decisions = self._decide(batch, accounts, ledger, scorecard)
+            self._table.append(decisions.selectExpr("*", f"{model.number} as model_version"), label)
 
-        return start(self._warehouse, self.NAME, raw_loans, self._batches, store, options)
+        return start(self._warehouse, self.NAME, raw_loans, self._table, store, options)
 
-    def _decide(self, raw_loans: DataFrame, accounts: DataFrame, scorecard: Scorecard) -> DataFrame:
-        loans = ingest.typed(raw_loans, "loan")
+    def _decide(self, batch: DataFrame, accounts: KeyedTable, ledger: LedgerIndex, scorecard: Scorecard) -> DataFrame:
+        loans = materialize(ingest.typed(batch, "loan"), "arrived-loans")
         valid = loans.where("reject_reason is null")
-        ledger = self._tables.ledger
-        scored = with_scores(measure_loans(valid, accounts, ledger, self._lookback), scorecard)
+        rows = ledger.leading_up_to(valid, self._lookback.days)
+        scored = with_scores(measure_loans(valid, accounts.read(keys=valid), rows, self._lookback), scorecard)
         outcome = "case when reject_reason is not null then 'invalid' else nvl2(grade, 'scored', 'no_features') end"
         return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").selectExpr(
             "loan_id", f"{outcome} as outcome", "score", "grade", "approved"
@@ -52,7 +58,7 @@ class LoanDecisions:
 
     def read(self) -> DataFrame:
         """One row per loan so far: its score, grade and decision, or an `outcome` that says why it has none."""
-        return self._batches.appended("decisions")
+        return self._table.read().drop("model_version")
 
 
 class LoanStatuses:
@@ -68,13 +74,24 @@ class LoanStatuses:
 
     def start(self, payments: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream. Its state is one row of totals per loan."""
-        totals = servicing.payment_totals(payments, self._as_of)
-        return start(self._warehouse, self.NAME, totals, self._table, self._store, options)
+        loans = self._loans
 
-    def _store(self, changed_totals: DataFrame, label: str) -> None:
-        loans = servicing.paid_out_loans(self._tables[APPLICATIONS])
-        changed = servicing.with_status(loans, changed_totals, self._tables[PRODUCTS], self._as_of, "inner")
-        self._table.upsert(changed.select("application_id", "n_payments", *servicing.STATUS_COLUMNS), label)
+        def store(batch: DataFrame, label: str) -> None:
+            with computed_once(batch) as totals:
+                billed = loans.read(keys=totals)
+                changed = servicing.with_status(billed, totals, self._tables[PRODUCTS], self._as_of, "inner")
+                self._table.upsert(changed.select("application_id", "n_payments", *servicing.STATUS_COLUMNS), label)
+
+        changed_totals = servicing.payment_totals(payments, self._as_of)
+        return start(self._warehouse, self.NAME, changed_totals, self._table, store, options)
+
+    @cached_property
+    def _loans(self) -> KeyedTable:
+        """The paid-out loans as they are when the job first starts, in buckets that a batch can choose among."""
+        terms = ["application_id", "product_id", "principal_amount", "disbursement_date"]
+        loans = Warehouse.temporary(self._warehouse.spark, self._warehouse.n_buckets).keyed_table("loans", terms[:1])
+        loans.upsert(servicing.paid_out_loans(self._tables[APPLICATIONS]).select(terms))
+        return loans
 
     def read(self) -> DataFrame:
         """One row per loan that has been billed."""

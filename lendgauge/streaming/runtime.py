@@ -5,14 +5,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.sources.store import Dataset, KeyedTable
+from lendgauge.sources.partitioned import PartitionedTable
 from lendgauge.sources.tables import SCHEMAS
 
-# A backlog is cut into batches of this size, which also bounds what one hot key can bring to a task.
+# A backlog is cut into batches of this size.
 MAX_BYTES_PER_BATCH = 4 << 30
 # By default Spark ignores a file that is a week older than the newest one, which would drop a late delivery.
 _ANY_AGE = "36500d"
@@ -50,18 +53,43 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = MAX
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each numeric `key` in a stream whose repeated rows are exact copies.
+
+    Streaming deduplication has no partial step, and would send every copy to the one task that holds its key. So each
+    reading task first folds the copies within every Arrow batch of keys, which thins a flood of them ten-thousandfold.
+    """
+
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys.dictionary_encode("encode").indices, return_index=True)[1]] = True
+        return pa.array(is_first)
+
+    return rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key)).dropDuplicates([key])
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch that is read several times. Lost blocks are recomputed from the batch's files and state."""
+    batch.persist().count()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def start(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    target: Dataset | KeyedTable,
+    target: PartitionedTable,
     store: Callable[[DataFrame, str], None],
     options: StreamOptions,
 ) -> StreamingQuery:
     """Run `store(batch, label)` for the new or changed `rows` of each micro-batch.
 
-    `store` must commit to `target` under that label. After a crash Spark replays the last batch, and the label
-    shows whether it was already stored.
+    The last thing `store` does must be to commit to `target` under that label. After a crash Spark replays the last
+    batch, and the label shows whether it was already stored.
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
