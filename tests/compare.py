@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from lendgauge.sources.tables import SCHEMAS
+from tests.shapes import checked_rows
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -20,10 +21,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, query: str | None = None) -> None:
+    """With the name of a `query`, its declared types and key are checked too."""
     expected = connect(data_dir).sql(sql)
     assert actual.columns == expected.columns
-    assert_same_rows(actual.collect(), expected.fetchall())
+    assert_same_rows(checked_rows(query, actual) if query else actual.collect(), expected.fetchall())
 
 
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:

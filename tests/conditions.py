@@ -1,10 +1,11 @@
 """Run code under other conditions than the test session's own."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from lendgauge.operators import skew
 
@@ -28,3 +29,17 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         patch.object(skew, "ROWS_PER_PIECE", 20),
     ):
         yield
+
+
+@contextmanager
+def partitions_read(table: str) -> Iterator[set[str]]:
+    """Gather the partitions of a warehouse table that are among the input files of anything read meanwhile."""
+    partitions, read = set(), DataFrameReader.parquet
+
+    def read_and_note(reader, *paths):
+        rows = read(reader, *paths)
+        partitions.update(re.findall(rf"/{table}/.*/partition_=([^/]+)/", "\n".join(rows.inputFiles())))
+        return rows
+
+    with patch.object(DataFrameReader, "parquet", read_and_note):
+        yield partitions

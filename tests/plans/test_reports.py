@@ -1,4 +1,6 @@
+import csv
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +19,7 @@ PERSONAL_COLUMNS = {"birth_date", "age_at_loan", "gender", "bank", "partner_acco
 def run(spark, book):
     warehouse = Warehouse.temporary(spark)
     stages.store_features(warehouse, book.features)
-    stages.store_model(warehouse, book.fit)
+    stages.release_fit(warehouse, book.fit)
     ScoringRun.perform(warehouse)
     # Reports must keep using the features that were scored, not the newest ones.
     stages.store_features(warehouse, book.features.limit(1))
@@ -39,15 +41,15 @@ def test_a_report_with_nan_is_not_published(warehouse, run, book):
 
 
 def test_validations_can_be_queried_by_name(spark, run, data_dir):
-    reports.register_views(reports.validations(run))
+    reports.register_views(reports.validations(run.scores, run.scored))
     assert_matches_sql(spark.sql("select * from validation_history"), statement("validation_history"), data_dir)
 
 
-def test_a_lookup_returns_all_three_views_of_just_those_loans(warehouse, run, book):
+def test_a_lookup_returns_the_header_and_all_three_views_of_just_those_loans(warehouse, run, book):
     reports.publish_drilldown(warehouse, run, book.tables)
     wanted = {loan.loan_id for loan in run.features.where("penalty_events > 0").take(2)}
     found = reports.look_up_loans(warehouse, wanted)
-    assert len(found) == 3
+    assert len(found) == 4 and reports.HEADER_TABLE in found
     for rows in found.values():
         assert {row.loan_id for row in rows.collect()} == wanted
         assert not PERSONAL_COLUMNS & set(rows.columns)
@@ -62,3 +64,12 @@ def test_exports_read_back_unchanged_and_hold_nothing_personal(warehouse, run, m
         assert_same_frames(exported[name], rows)
         assert not {*PERSONAL_COLUMNS, kept} & set(rows.columns)
     assert {row.raw_value for row in exported["loan_metric_points"].collect() if row.metric == kept} == {None}
+
+
+def test_after_two_exports_a_plain_reader_finds_only_the_second(warehouse, run):
+    reports.publish_exports(warehouse, run)
+    later = replace(run, features=run.features.where("split = 'test'"))
+    reports.publish_exports(warehouse, later)
+    files = Path(warehouse.location, "exports").rglob("loan_scores/*.csv")
+    found = [int(row["loan_id"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(found) == sorted(loan.loan_id for loan in later.features.collect())

@@ -1,10 +1,16 @@
+import pytest
+
+from lendgauge.errors import LendgaugeError
 from lendgauge.functions.literals import small_table
+from lendgauge.plans import stages
 from lendgauge.plans.book import LoanBook
-from lendgauge.plans.rescoring import find_late_arrivals, revise_scores
+from lendgauge.plans.rescoring import rescore
+from lendgauge.queries.scoring import rescore_late_arrivals
 from lendgauge.queries.sql import statement
 from lendgauge.scorecard.scoring import with_scores
 from tests.builders import by_key
 from tests.compare import assert_same_rows, connect
+from tests.shapes import checked_rows
 
 ARRIVALS = "SELECT DISTINCT trans_id, make_timestamp(epoch_us(received_at))::DATE AS received_on FROM raw_ledger"
 IS_LATE = "received_on >= trans_date + days_before"
@@ -25,6 +31,16 @@ def test_first_scores_are_those_of_windows_without_their_late_rows(spark, odd_di
 
     expected = [revision(loan) for loan in book.scored.collect()]
     assert {row[-1] for row in expected} == {True, False, None}
-    late = find_late_arrivals(book.tables)
+    assert_same_rows(checked_rows("rescore_late_arrivals", rescore_late_arrivals(spark, odd_dir)), expected)
+
+    stages.load_tables(warehouse, odd_dir)
+    stages.store_features(warehouse, book.features)
+    stages.release_fit(warehouse, book.fit)
     for _ in range(2):
-        assert_same_rows(revise_scores(warehouse, book.scored, book.fit.scorecard, late).collect(), expected)
+        assert_same_rows(rescore(warehouse).collect(), expected)
+
+
+def test_a_ledger_without_arrival_times_is_refused(warehouse, extracts_dir):
+    stages.load_extracts(warehouse, extracts_dir)
+    with pytest.raises(LendgaugeError, match="received_at"):
+        rescore(warehouse)

@@ -14,7 +14,7 @@ from tests.compare import assert_matches_sql
 
 
 def versions(warehouse):
-    return [len(warehouse.dataset(name).version_names()) for name in (SOURCE, FEATURES, MODEL, SCORES)]
+    return [warehouse.dataset(name).n_versions() for name in (SOURCE, FEATURES, MODEL, SCORES)]
 
 
 def outcomes(spark, report):

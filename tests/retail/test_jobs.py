@@ -1,6 +1,8 @@
 """The retail jobs against a warehouse that already holds their earlier output."""
 
+from collections import Counter
 from datetime import date
+from math import log
 
 import pytest
 
@@ -9,9 +11,10 @@ from lendgauge.functions.literals import small_table
 from lendgauge.plans import retail as jobs
 from lendgauge.queries.retail import AS_OF, MONTH_ENDS
 from lendgauge.queries.sql import statement
-from lendgauge.retail import activity, scorecard
+from lendgauge.retail import activity, explanation, scorecard
 from lendgauge.retail.tables import ACCOUNTS, TRANSACTIONS, known_on, retail_tables
 from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows, connect
+from tests.conditions import partitions_read
 
 KNOWN_ON = {
     "retail_customers": """
@@ -31,11 +34,15 @@ def tables(spark, odd_dir):
     return retail_tables(spark, odd_dir)
 
 
-def scores_by_sql(folder: str, day: date) -> dict:
+def as_known_on(folder: str, day: date, query: str):
     connection = connect(folder)
     for table, select in KNOWN_ON.items():
         connection.sql(select.format(file=f"'{folder}/{table}.parquet'", day=f"DATE '{day}'")).create_view(table)
-    scores = connection.sql(statement("customer_scorecard").replace(str(AS_OF), str(day)))
+    return connection.sql(statement(query).replace(str(AS_OF), str(day)))
+
+
+def scores_by_sql(folder: str, day: date) -> dict:
+    scores = as_known_on(folder, day, "customer_scorecard")
     rows = scores.select("customer_id, composite_score, score_value, risk_grade").fetchall()
     return {customer: figures for customer, *figures in rows}
 
@@ -94,3 +101,46 @@ def test_a_load_that_is_applied_twice_counts_once(warehouse, tables):
         jobs.apply_postings(warehouse, postings, tables[ACCOUNTS], load_no)
     at_once = activity.monthly_activity(tables[TRANSACTIONS], tables[ACCOUNTS])
     assert_same_frames(jobs.monthly_activity(warehouse).drop("last_load"), at_once)
+
+
+def test_a_load_of_one_posting_reads_one_month(warehouse, tables):
+    jobs.apply_postings(warehouse, tables[TRANSACTIONS], tables[ACCOUNTS], 1)
+    known = tables[TRANSACTIONS].join(tables[ACCOUNTS], "account_id", "left_semi")
+    with partitions_read(jobs.MONTHLY_ACTIVITY) as partitions:
+        jobs.apply_postings(warehouse, known.limit(1), tables[ACCOUNTS], 2)
+    assert len(partitions) == 1 < len(jobs.activity_table(warehouse).partitions())
+
+
+def test_unscored_customers_are_listed_with_what_they_lack(warehouse, tables, odd_dir):
+    unscored = dict(jobs.explain_customers(warehouse, tables, AS_OF).table(jobs.UNSCORED_TABLE).collect())
+    without_score = connect(odd_dir).sql(statement("customer_scorecard")).filter("score_value IS NULL").fetchall()
+    assert unscored.keys() == {row[0] for row in without_score}
+    customer, absent = min(unscored.items())
+    rows = jobs.look_up_customers(warehouse, [customer]).collect()
+    assert len(rows) == 12 and sorted({row.criterion for row in rows if row.blocks_score}) == absent
+
+
+def test_the_backtest_sets_earlier_points_against_later_bills(tables, odd_dir):
+    day = MONTH_ENDS[0]
+    outcomes = f"""
+        SELECT customer_id, bool_or(loan_payments.status = 'missed') FROM ({statement("loan_status")})
+        JOIN loan_payments USING (application_id) WHERE due_date > '{day}' AND due_date <= '{AS_OF}' GROUP BY ALL"""
+    is_bad = dict(connect(odd_dir).sql(outcomes).fetchall())
+    explained = as_known_on(odd_dir, day, "explain_customer_scores").select("customer_id, metric, points, risk_grade")
+    bands = {
+        (customer, *band)
+        for customer, metric, points, grade in explained.fetchall()
+        for band in [(metric, str(points)), ("risk_grade", grade)]
+        if grade and customer in is_bad
+    }
+    n, n_bad = Counter(band[1:] for band in bands), Counter(band[1:] for band in bands if is_bad[band[0]])
+
+    def shares(counts):
+        return {key: (counts[key] + 0.5) / sum(counts[other] + 0.5 for other in n if other[0] == key[0]) for key in n}
+
+    good, bad, value = shares(n - n_bad), shares(n_bad), Counter()
+    for key in n:
+        value[key[0]] += (good[key] - bad[key]) * log(good[key] / bad[key])
+    expected = [(*key, n[key], n_bad[key], n_bad[key] / n[key], log(good[key] / bad[key]), value[key[0]]) for key in n]
+    assert n_bad and len(value) == 13
+    assert_same_rows(explanation.backtest(tables, day, AS_OF).collect(), expected)

@@ -38,14 +38,14 @@ def test_test_outcomes_and_the_layout_of_rows_change_nothing(features, settings,
 
 
 def test_a_stored_model_reloads_exactly(warehouse, fit):
-    assert len(stages.store_model(warehouse, fit).schemas) == 6
+    assert len(stages.release_fit(warehouse, fit).schemas) == 6
     assert stages.load_scorecard(warehouse) == fit.scorecard
 
 
 def test_a_fit_without_a_usable_metric_leaves_the_stored_model_in_place(warehouse, features, settings, fit):
-    stages.store_model(warehouse, fit)
+    stages.release_fit(warehouse, fit)
     with pytest.raises(NoUsableMetricError):
-        stages.store_model(warehouse, ScorecardFit(features.where("not is_bad"), settings))
+        stages.release_fit(warehouse, ScorecardFit(features.where("not is_bad"), settings))
     assert stages.load_scorecard(warehouse) == fit.scorecard
 
 

@@ -1,10 +1,14 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 
-from lendgauge.errors import NotPublishedError
+from lendgauge.errors import LendgaugeError, NotPublishedError
 from lendgauge.functions.literals import small_table
-from lendgauge.sources import store
+from lendgauge.sources import partitioned, scratch
+from lendgauge.sources.files import FileSystem
 from lendgauge.sources.scratch import CHECKPOINT_SETTING, materialize
+from tests.conditions import partitions_read
 
 
 @pytest.fixture
@@ -28,7 +32,7 @@ def test_a_failed_write_changes_nothing(warehouse, rows):
     with pytest.raises(PySparkException, match="disk on fire"):
         dataset.publish({"a": rows((1, "new")), "b": failing})
     assert dataset.current().table("a").collect() == [(1, "old")]
-    assert dataset.appended("a").count() == 1
+    assert dataset.n_versions() == 1
 
 
 def test_reading_before_publishing_is_a_clear_error(warehouse):
@@ -60,8 +64,8 @@ def test_insert_new_leaves_stored_keys_alone(warehouse, rows):
 
 
 def test_many_updates_are_folded_into_one(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_CHANGE_SETS", 2)
-    table = warehouse.keyed_table("things", ["key"])
+    monkeypatch.setattr(partitioned, "MAX_CHANGE_SETS", 2)
+    table = warehouse.keyed_table("things", ["key"], partitioning="0")
     for number in range(6):
         table.upsert(rows((number % 4, str(number))))
     assert sorted(table.read().collect()) == [(0, "4"), (1, "5"), (2, "2"), (3, "3")]
@@ -72,3 +76,55 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, rows):
     stored = materialize(rows((1, "a")), "test")
     assert stored.collect() == [(1, "a")]
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
+
+
+def test_a_cluster_without_a_checkpoint_folder_never_gets_a_local_one(monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_single_machine_folder", str(tmp_path))
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    with pytest.raises(LendgaugeError, match=CHECKPOINT_SETTING):
+        scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_a_label_whose_commit_failed_can_be_used_again(warehouse, rows, monkeypatch):
+    table, create = warehouse.partitioned_table("things", "key"), FileSystem.create
+
+    def fail_to_commit(files, path, line):
+        if "_commits" in path:
+            raise OSError("power cut")
+        create(files, path, line)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(FileSystem, "create", fail_to_commit)
+        table.append(rows((1, "lost")), "load-1")
+    table.append(rows((1, "other")), "load-2")
+    table.append(rows((1, "retried")), "load-1")
+    assert sorted(table.read().collect()) == [(1, "other"), (1, "retried")]
+
+
+def test_folding_rewrites_only_the_partition_that_needs_it(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_CHANGE_SETS", 2)
+    table = warehouse.partitioned_table("things", "key")
+    table.append(rows((1, "still"), (2, "0")))
+    untouched = table.read(keys=rows((1, None))).inputFiles()
+    for number in range(1, 4):
+        table.append(rows((2, str(number))))
+    assert table.read(keys=rows((1, None))).inputFiles() == untouched
+    assert len(table.read().inputFiles()) == 2 and table.read().count() == 5
+
+
+def test_replacing_a_partition_leaves_the_others_and_may_empty_it(warehouse, rows):
+    table = warehouse.partitioned_table("things", "key")
+    table.append(rows((1, "a"), (2, "b"), (3, "c")))
+    table.replace("1", rows((1, "d")))
+    table.replace("2", rows())
+    assert sorted(table.read().collect()) == [(1, "d"), (3, "c")]
+    assert table.read(keys=rows((2, None))).collect() == []
+
+
+def test_a_table_keeps_the_partitioning_it_was_made_with(warehouse, rows):
+    warehouse.keyed_table("things", ["key"], "key % 2").upsert(rows((3, "a"), (4, "b")))
+    reopened = warehouse.keyed_table("things", ["key"], "key % 5")
+    reopened.upsert(rows((3, "c")))
+    with partitions_read("things") as partitions:
+        assert reopened.read(keys=rows((3, None))).collect() == [(3, "c")]
+    assert partitions == {"1"}

@@ -5,8 +5,6 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendgauge.bank.layouts import LAYOUTS
-from lendgauge.bank.records import parquet_records
 from lendgauge.plans import stages
 from lendgauge.queries.sql import statement
 from lendgauge.retail.tables import retail_tables
@@ -14,9 +12,10 @@ from lendgauge.sources.files import FileSystem
 from lendgauge.sources.tables import read_table
 from lendgauge.streaming.ledger import AccountMonths, LedgerIngest, WarningSpells
 from lendgauge.streaming.loans import LoanDecisions, LoanStatuses
-from lendgauge.streaming.runtime import StreamOptions, read_inbox
+from lendgauge.streaming.runtime import StreamOptions, first_arrivals, read_inbox
 from tests.builders import by_key, utc, write_table, write_tables
 from tests.compare import assert_matches_sql
+from tests.conditions import partitions_read
 
 
 @pytest.fixture
@@ -64,10 +63,11 @@ def test_a_crash_around_the_commit_neither_loses_nor_repeats_a_row(warehouse, de
     job, commit = AccountMonths(warehouse), FileSystem.create
     month_end = {"trans_id": 1, "trans_date": "970630", "balance": "70"}
 
-    def crash(*arguments):
-        if after_commit:
-            commit(*arguments)
-        raise OSError("power cut")
+    def crash(files, path, line):
+        if after_commit or "_commits" not in path:
+            commit(files, path, line)
+        if "_commits" in path:
+            raise OSError("power cut")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
         patched.setattr(FileSystem, "create", crash)
@@ -88,9 +88,9 @@ def test_a_late_warning_joins_two_spells(warehouse, deliver):
 
 
 def test_every_arriving_loan_gets_one_outcome(spark, warehouse, book, data_dir, deliver):
-    stages.store_model(warehouse, book.fit)
-    stages.load_records(warehouse, {table: parquet_records(spark, data_dir, table) for table in LAYOUTS})
-    job = LoanDecisions(warehouse, stages.source_tables(warehouse))
+    stages.release_fit(warehouse, book.fit)
+    stages.load_tables(warehouse, data_dir)
+    job = LoanDecisions(warehouse)
     loans = read_table(spark, data_dir, "raw_loans").orderBy("loan_date").collect()
     deliver(job, [{"loan_id": -1, "amount": "?"}], "raw_loans")
     deliver(job, [loan.asDict() for loan in loans[300:]], "raw_loans")
@@ -101,6 +101,12 @@ def test_every_arriving_loan_gets_one_outcome(spark, warehouse, book, data_dir,
     expected = by_key(book.scored.selectExpr("loan_id", "'scored'", "score", "grade", "approved"), "loan_id")
     assert {row.loan_id: row for row in decisions if row.outcome == "scored"} == expected
 
+    model = next(loan for loan in loans[300:] if loan.loan_id in expected)
+    with partitions_read("ledger_index") as of_ledger, partitions_read("account_index") as of_accounts:
+        twin = deliver(job, [model.asDict() | {"loan_id": -3}], "raw_loans")[0]
+    assert twin[1:] == expected[model.loan_id][1:]
+    assert len(of_ledger) in (1, 2) and len(of_accounts) == 1
+
 
 def test_a_later_batch_can_bring_an_earlier_missed_payment(spark, warehouse, tmp_path, deliver):
     def bill(due_date, status, paid=0, loan=1):
@@ -113,3 +119,22 @@ def test_a_later_batch_can_bring_an_earlier_missed_payment(spark, warehouse, tmp
     bills = [bill(summer, "missed", 10), bill(date(2026, 10, 4), "on_time", 50), bill(summer, "missed", loan=9)]
     assert deliver(job, bills, "loan_payments") == [(1, 1, 10, 90, summer, 30, "delinquent")]
     assert deliver(job, [bill(spring, "missed")], "loan_payments") == [(1, 2, 10, 90, spring, 180, "written_off")]
+
+
+def test_a_warning_on_one_account_reads_one_partition_of_the_spells(warehouse, deliver):
+    job = WarningSpells(warehouse)
+    deliver(job, [overdraft(number, "970101", account_id=number) for number in range(40)])
+    job.read = lambda: warehouse.spark.range(0)
+    with partitions_read(WarningSpells.NAME) as partitions:
+        deliver(job, [overdraft(99, "970102", account_id=7)])
+    assert len(partitions) == 1
+
+
+def test_a_flood_of_copies_is_folded_before_it_meets_the_state(spark, tmp_path):
+    spark.range(100_000, numPartitions=2).selectExpr("if(id < 5, id, 7) as id").write.parquet(str(tmp_path / "inbox"))
+    new = first_arrivals(spark.readStream.schema("id bigint").parquet(str(tmp_path / "inbox")), "id")
+    writer = new.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 6 and state.customMetrics["numDroppedDuplicateRows"] < 20

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
+"""Every query has its declared types and key, and equals its SQL, run by DuckDB, if SQL can state its result."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from unittest.mock import patch
@@ -10,17 +10,21 @@ from lendgauge.queries import sql
 from lendgauge.queries.catalogue import QUERIES
 from tests.compare import assert_matches_sql
 from tests.conditions import large_input_paths, setting
+from tests.shapes import checked_rows
 
 STATED = sorted(set(QUERIES) & set(sql.names()))
 TESTED_OTHERWISE = {
     "approx_ledger_profile",
     "approx_metric_gini",
     "approx_quantile_cuts",
+    "backtest_customer_scorecard",
     "gini_confidence",
     "interaction_model",
     "logistic_scorecard",
     "metric_evidence",
+    "prescreen_accounts",
     "quarantine_summary",
+    "release_model",
     "rescore_late_arrivals",
     "rolling_refit",
     "score_history",
@@ -35,7 +39,10 @@ def compare_side_by_side(spark, folder: str, names: list[str]) -> dict[str, Futu
     """The finished comparison of each query. They run several at a time and share one fit."""
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder)
+        if name in STATED:
+            assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder, name)
+        else:
+            assert checked_rows(name, QUERIES[name](spark, folder))
 
     shared = LoanBook.read(spark, folder)
     assert shared.fit.scorecard.metrics
@@ -62,6 +69,17 @@ class TestOddTablesAsIfLargeAndFarFromUtc(TestSampleTables):
             return compare_side_by_side(spark, odd_dir, selected_names(request))
 
 
+class TestQueriesWithoutSql:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, data_dir):
+        return compare_side_by_side(spark, data_dir, selected_names(request))
+
+    @pytest.mark.parametrize("name", sorted(TESTED_OTHERWISE))
+    def test_has_its_declared_types_and_key(self, comparisons, name):
+        comparisons[name].result()
+
+
 def test_no_query_is_left_untested():
     assert set(QUERIES) - set(STATED) == TESTED_OTHERWISE
 
