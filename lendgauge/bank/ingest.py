@@ -40,7 +40,7 @@ def screened(records: DataFrame, table: str, carry: Sequence[str] = ()) -> DataF
 
 
 def screened_once(records: DataFrame, table: str) -> DataFrame:
-    """`screened`, with re-sent copies folded into one row that counts them in `n_copies` and keeps the first arrival."""
+    """`screened`, with re-sent copies folded into one row that has their `n_copies` and their first arrival."""
     layout, arrival = LAYOUTS[table], arrival_columns(records)
     if layout.has_resent_copies:
         folded = named(n_copies="count(*)", **{name: f"min({name})" for name in arrival})

@@ -54,7 +54,7 @@ class Ledger:
     def delayed(self) -> "Ledger":
         """Only the rows that reached the bank after the day they are dated."""
         if not ingest.arrival_columns(self.rows):
-            raise LendgaugeError("This ledger does not say when its rows arrived; load it from a source with received_at")
+            raise LendgaugeError("This ledger has no arrival times; load it from a source with received_at")
         return self._where(f"{RECEIVED_ON} > {self._column('trans_date')}")
 
     def leading_up_to(self, loans: DataFrame, days: int | None) -> "Ledger":

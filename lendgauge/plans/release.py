@@ -1,4 +1,4 @@
-"""Keep a warehouse's model current. A refit reads nothing but the stored features, and decides nothing unless it passes."""
+"""Keep a warehouse's model current. A refit reads only the stored features, and decides nothing unless it passes."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from lendgauge.sources.store import Version
 
 @dataclass(frozen=True)
 class Refit:
-    """A stored version of the model, the number of metrics it keeps, and the checks that keep it from being released."""
+    """A stored version of the model, the number of metrics it keeps, and the checks that bar its release."""
 
     version: Version
     n_kept: int
@@ -39,7 +39,8 @@ def refit(warehouse: Warehouse, settings: FitSettings = DEFAULT_FIT, gate: FitSe
         checks = gates.check_model(version.tables(), gate)
     else:
         version = warehouse.dataset(MODEL).publish({EVIDENCE: fit.evidence()})
-        checks = small_table(warehouse.spark, [("metrics_ok", 0, False)], "check_name string, observed double, ok boolean")
+        schema = "check_name string, observed double, ok boolean"
+        checks = small_table(warehouse.spark, [("metrics_ok", 0, False)], schema)
     return Refit(version, len(fit.metrics), stages.gate_model(warehouse, version, checks))
 
 

@@ -30,7 +30,7 @@ def test_only_a_version_that_passed_decides(warehouse, book, data_dir):
     stages.store_features(warehouse, book.features)
     empty, usual, lax = release_in_turn(warehouse, [IMPOSSIBLE, DEFAULT_FIT, LAX]).collect()
 
-    [(n_approved,)] = connect(data_dir).sql(f"SELECT count(*) FROM ({statement('loan_score')}) WHERE approved").fetchall()
+    n_approved = len(connect(data_dir).sql(statement("loan_score")).filter("approved").fetchall())
     gini = dict(connect(data_dir).sql(statement("validation_summary")).select("split, gini").fetchall())
     assert empty == (1, 0, False, None, None, None, None)
     assert usual[:6] == (2, len(book.fit.metrics), True, 2, n_approved, gini["test"])

@@ -69,7 +69,7 @@ def test_a_vintage_turns_thirty_days_after_the_miss_and_ends_with_its_youngest_l
 
 
 def test_an_approval_line_takes_in_every_score_from_it_upward(spark):
-    loans = [("train", 70.0, False, 10), ("train", 69.99, True, 20), ("train", 69.0, False, 30), ("train", 5.0, True, 40)]
+    loans = [("train", *loan) for loan in [(70.0, False, 10), (69.99, True, 20), (69.0, False, 30), (5.0, True, 40)]]
     scored = small_table(spark, loans, "split string, score double, is_bad boolean, amount decimal(12,2)")
     assert sorted(cutoff_tradeoff(scored).collect()) == [
         ("train", 5, 4, 1.0, 0.5, 0.0, 0.0, 100, 60),
@@ -96,7 +96,7 @@ def test_a_double_posting_agrees_in_everything_but_its_id(answer):
 
 
 def test_the_nearest_term_wins_and_then_the_lowest_product_id(spark, tmp_path):
-    terms = [{"tenor_months": tenor, "min_amount": Decimal(10), "max_amount": Decimal(20)} for tenor in (24, 12, 12, 36)]
+    terms = [{"tenor_months": n, "min_amount": Decimal(10), "max_amount": Decimal(20)} for n in (24, 12, 12, 36)]
     products = retail_tables(spark, write_tables(tmp_path, loan_products=numbered("product_id", terms)))[PRODUCTS]
     wishes = [(1, 18, 10), (2, 30, 9), (3, 12, 21), (4, 1, 20), (5, 99, 15)]
     requests = small_table(spark, wishes, "line_id bigint, duration_months int, amount int")
@@ -112,14 +112,15 @@ def test_the_nearest_term_wins_and_then_the_lowest_product_id(spark, tmp_path):
 def test_a_spelling_means_the_closest_common_label_and_on_a_tie_the_commoner(answer):
     labels = ["rent"] * 150 + ["tent"] * 60 + [" RENT ", "bent", "tentss", "tentsss"]
     rows = numbered("transaction_id", ({"category": label, "amount": Decimal(1)} for label in labels))
-    found = {row.category: (row.suggested, row.distance) for row in answer("category_spellings", retail_transactions=rows)}
+    found = {row.category: row[-2:] for row in answer("category_spellings", retail_transactions=rows)}
     assert [found[label] for label in labels[-4:]] == [("rent", 0), ("rent", 1), ("tent", 2), (None, None)]
 
 
 def test_a_gap_starts_at_eight_days_and_a_second_missed_run_at_fifteen(answer):
-    days = [date(2026, 1, 16), date(2026, 1, 1), date(2026, 1, 8), date(2026, 1, 8), date(2026, 1, 30), date(2026, 2, 14)]
+    days = [*(date(2026, 1, day) for day in (16, 1, 8, 8, 30)), date(2026, 2, 14)]
     account = {"account_id": 1, "snapshots": [{"snapshot_date": day} for day in [*days, None]]}
-    assert [row[-2:] for row in sorted(answer("snapshot_gaps", retail_accounts=[account]))] == [(8, 1), (14, 1), (15, 2)]
+    gaps = sorted(answer("snapshot_gaps", retail_accounts=[account]))
+    assert [(gap.gap_days, gap.n_missed) for gap in gaps] == [(8, 1), (14, 1), (15, 2)]
 
 
 def test_collateral_covers_only_its_own_loan(spark, tmp_path):
@@ -130,8 +131,8 @@ def test_collateral_covers_only_its_own_loan(spark, tmp_path):
     bills = [bill(1, date(2026, 9, 4)), bill(2, date(2026, 9, 3), paid=40)]
     tables = retail_tables(spark, write_tables(tmp_path, loan_applications=loans, loan_payments=bills))
     scores = small_table(spark, [(1, "B")], "customer_id bigint, risk_grade string")
-    found = lending.exposure_by_grade(scores, tables, AS_OF).collect()
-    assert_same_rows(found, [("B", 1, 2, 1, *map(Decimal, (160, 60, 35))), (None, 1, 1, 1, *map(Decimal, (100, 0, 100)))])
+    found = lending.exposure_by_grade(scores, tables, AS_OF).orderBy("risk_grade").collect()
+    assert found == [(None, 1, 1, 1, 100, 0, 100), ("B", 1, 2, 1, 160, 60, 35)]
 
 
 def test_a_decision_uses_the_last_score_known_on_the_day(answer):
