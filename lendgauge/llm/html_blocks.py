@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that have no end tag, that do not interrupt a line of text, and whose content a reader does not see as text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,13 +63,20 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return parser.elements, parser.blocks
 
 
+class _OpenTag(NamedTuple):
+    """A tag that has not ended: the innermost block-level element there, and whether text is hidden or a link."""
+
+    tag: str
+    element: int
+    unseen: bool
+    linked: bool
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [Element("", 0, 0, frozenset())], []
-        # For each open tag: its name, the innermost block-level element, and whether it is out of sight.
-        self._open = [("", 0, False)]
-        self._open_counts = Counter()
+        self._open, self._open_counts = [_OpenTag("", 0, False, False)], Counter()
         self._pieces, self._link_chars = [], 0
         self._last_depth = self._least_depth = 0
 
@@ -78,18 +86,11 @@ class _BlockParser(HTMLParser):
                 self.handle_data(" ")
             return
         attributes = {name: value or "" for name, value in attrs}
-        _, element, unseen = self._open[-1]
-        is_block = not unseen and tag not in INLINE_TAGS and tag not in UNSEEN_TAGS
-        if is_block:
-            self.end_block()
-            while (enclosing := self.elements[self._open[-1][1]]).tag in IMPLIED_ENDS.get(tag, ("p",)):
-                self.handle_endtag(enclosing.tag)
-            labels = " ".join(attributes.get(name, "") for name in ("id", "class", "role")) if attrs else ""
-            names = frozenset(map(str.lower, _NAME.findall(labels)))
-            element = len(self.elements)
-            self.elements.append(Element(tag, self._open[-1][1], enclosing.depth + 1, names))
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        self._open.append((tag, element, unseen or hidden or tag in UNSEEN_TAGS))
+        is_block = not (self._open[-1].unseen or tag in INLINE_TAGS or tag in UNSEEN_TAGS)
+        element = self._start_element(tag, attributes) if is_block else self._open[-1].element
+        hides = tag in UNSEEN_TAGS or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        around = self._open[-1]
+        self._open.append(_OpenTag(tag, element, around.unseen or hides, around.linked or "href" in attributes))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,16 +101,16 @@ class _BlockParser(HTMLParser):
             return
         closed = None
         while closed != tag:
-            if self._open[-1][1] != self._open[-2][1]:
+            if self._open[-1].element != self._open[-2].element:
                 self.end_block()
-            closed, _, _ = self._open.pop()
+            closed = self._open.pop().tag
             self._open_counts[closed] -= 1
-        self._least_depth = min(self._least_depth, self.elements[self._open[-1][1]].depth)
+        self._least_depth = min(self._least_depth, self._innermost.depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].unseen:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
+            self._link_chars += len(data.strip()) if self._open[-1].linked else 0
 
     def end_block(self) -> None:
         """Turn the text since the last block-level tag into a block."""
@@ -117,9 +118,20 @@ class _BlockParser(HTMLParser):
             return
         text = _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip(" ")
         if text.strip():
-            element = self._open[-1][1]
-            depth = self.elements[element].depth
-            distance = self._last_depth + depth - 2 * self._least_depth
-            self.blocks.append(Block(text, element, min(self._link_chars / len(text), 1), distance))
-            self._last_depth = self._least_depth = depth
+            distance = self._last_depth + self._innermost.depth - 2 * self._least_depth
+            self.blocks.append(Block(text, self._open[-1].element, min(self._link_chars / len(text), 1), distance))
+            self._last_depth = self._least_depth = self._innermost.depth
         self._pieces, self._link_chars = [], 0
+
+    @property
+    def _innermost(self) -> Element:
+        return self.elements[self._open[-1].element]
+
+    def _start_element(self, tag: str, attributes: dict[str, str]) -> int:
+        self.end_block()
+        while self._innermost.tag in IMPLIED_ENDS.get(tag, ("p",)):
+            self.handle_endtag(self._innermost.tag)
+        labels = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
+        names = frozenset(map(str.lower, _NAME.findall(labels)))
+        self.elements.append(Element(tag, self._open[-1].element, self._innermost.depth + 1, names))
+        return len(self.elements) - 1

@@ -1,6 +1,6 @@
 """What a page's markup says about each block: whether it lies in the article, in page furniture, or elsewhere."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from lendgauge.llm.html_blocks import Block, Element
 
@@ -13,12 +13,13 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p blockquote pre".split())
 # Tags, and words in ids, classes and roles, that mark page furniture, page headers and the main text.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
+COMMENT_NAMES = frozenset("comment commentlist comments discussion replies reply respond responses".split())
+FURNITURE_NAMES = COMMENT_NAMES | frozenset(
     """
-    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr login menu
-    modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related replies reply
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline complementary
+    consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr login menu modal nav navbar
+    navigation newsletter notice pager pagination paywall popup promo recommended related search share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
     """.split()
 )
 HEADER_NAMES = frozenset("header masthead".split())
@@ -27,6 +28,8 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 # How much of an element's text counts for its parent, and the advantage of an element that looks like the main text.
 PARENT_SHARE = 0.6
 CONTENT_BONUS = 1.5
+# A sibling of the densest element continues it if its own paragraphs have this share of the text.
+SEQUEL_SHARE = 0.5
 
 
 def regions(elements: Sequence[Element], blocks: Sequence[Block]) -> list[str]:
@@ -37,8 +40,8 @@ def regions(elements: Sequence[Element], blocks: Sequence[Block]) -> list[str]:
 
     main = _marked_article(elements, is_furniture, has_title, _totals(elements, plain))
     within, beside = (ARTICLE, BESIDE_ARTICLE) if main else (BODY, BESIDE_BODY)
-    main = main or _densest(elements, plain)
-    is_inside = _inherited(elements, [number == main for number in range(len(elements))])
+    parts = {main} if main else _body(elements, plain)
+    is_inside = _inherited(elements, [number in parts for number in range(len(elements))])
 
     def region(number: int) -> str:
         is_headline = within == ARTICLE and is_inside[number] and elements[number].tag in HEADING_TAGS
@@ -52,19 +55,29 @@ def regions(elements: Sequence[Element], blocks: Sequence[Block]) -> list[str]:
 def _furniture(
     elements: Sequence[Element], blocks: Sequence[Block], has_title: Sequence[float]
 ) -> tuple[list[bool], list[bool]]:
-    """Which elements lie in furniture, and which in a header.
+    """Which elements lie in furniture, and which in a header."""
+    furniture, header = [], []
+    for element, is_wrapper in zip(elements, _wrappers(elements, blocks, has_title), strict=True):
+        furniture.append(not is_wrapper and (element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)))
+        header.append(not is_wrapper and (element.tag == "header" or bool(element.names & HEADER_NAMES)))
+    return _inherited(elements, furniture), _inherited(elements, header)
+
 
-    A wrapper around the main text is neither, even if it is a form or has a class like `with-sidebar`.
+def _wrappers(elements: Sequence[Element], blocks: Sequence[Block], has_title: Sequence[float]) -> Iterator[bool]:
+    """Whether each element holds the main text, even if it is a form or has a class like `with-sidebar`.
+
+    Short of the page's `main` or a titled article, that takes most of the text, with a title or all content marks.
     """
     text = _totals(elements, _text_per_element(elements, blocks))
     has_main = _totals(elements, [element.tag == "main" for element in elements])
-    furniture, header = [], []
+    marks = _totals(elements, [element.tag == "article" or bool(element.names & CONTENT_NAMES) for element in elements])
     for number, element in enumerate(elements):
-        holds_the_story = has_title[number] and text[number] > text[0] / 2 and element.tag != "header"
-        counts = not (element.tag in ("html", "body") or has_main[number] or holds_the_story)
-        furniture.append(counts and (element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)))
-        header.append(counts and (element.tag == "header" or bool(element.names & HEADER_NAMES)))
-    return _inherited(elements, furniture), _inherited(elements, header)
+        if element.tag in ("html", "body") or has_main[number] or (element.tag == "article" and has_title[number]):
+            yield True
+        elif element.tag in ("aside", "footer", "header") or element.names & COMMENT_NAMES:
+            yield False
+        else:
+            yield text[number] > text[0] / 2 and bool(has_title[number] or marks[number] == marks[0] > 0)
 
 
 def _marked_article(
@@ -79,16 +92,24 @@ def _marked_article(
     return None
 
 
-def _densest(elements: Sequence[Element], own_text: Sequence[float]) -> int:
-    """The element with the most text close below it. A paragraph's text counts in full for the element around it."""
-    scores, is_titled = list(own_text), [False] * len(elements)
-    for number in range(len(elements) - 1, 0, -1):
-        element = elements[number]
+def _body(elements: Sequence[Element], own_text: Sequence[float]) -> set[int]:
+    """The element with the most text close below it, and the like siblings over which its text continues.
+
+    The text of a paragraph or a heading belongs to the element around it.
+    """
+    paragraphs = [0.0] * len(elements)
+    for number, element in enumerate(elements):
         is_leaf = element.tag in PROSE_TAGS or element.tag in HEADING_TAGS
-        is_titled[element.parent] |= element.tag == "h1"
-        scores[element.parent] += scores[number] * (1 if is_leaf else PARENT_SHARE)
-        scores[number] *= 0 if is_leaf else CONTENT_BONUS ** (bool(element.names & CONTENT_NAMES) + is_titled[number])
-    return max(range(len(elements)), key=scores.__getitem__)
+        paragraphs[element.parent if is_leaf else number] += own_text[number]
+    nearby = _totals(elements, paragraphs, PARENT_SHARE)
+    titled = {element.parent for element in elements if element.tag == "h1"}
+
+    def appeal(number: int) -> float:
+        return nearby[number] * CONTENT_BONUS ** (bool(elements[number].names & CONTENT_NAMES) + (number in titled))
+
+    densest = max(range(len(elements)), key=appeal)
+    alike = (number for number, element in enumerate(elements) if element == elements[densest])
+    return {densest, *(number for number in alike if paragraphs[number] >= SEQUEL_SHARE * nearby[densest])}
 
 
 def _text_per_element(elements: Sequence[Element], blocks: Sequence[Block]) -> list[float]:
@@ -99,11 +120,11 @@ def _text_per_element(elements: Sequence[Element], blocks: Sequence[Block]) -> l
     return text
 
 
-def _totals(elements: Sequence[Element], values: Sequence[float]) -> list[float]:
-    """Each element's value plus those of all elements inside it."""
+def _totals(elements: Sequence[Element], values: Sequence[float], share: float = 1) -> list[float]:
+    """Each element's value plus a `share` of the totals of its children."""
     totals = list(values)
     for number in range(len(elements) - 1, 0, -1):
-        totals[elements[number].parent] += totals[number]
+        totals[elements[number].parent] += share * totals[number]
     return totals
 
 

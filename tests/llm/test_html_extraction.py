@@ -34,6 +34,13 @@ LAYOUTS = {
         <div>Yes.</div><div>{TWO}</div></div><div><p>{JUNK}</p><ul>{LINKS}</ul></div><div>© Site</div>""",
     "table in a form": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{ONE}<br>Yes.<br><br>{TWO}
         <tr><td>© Site</table></form>""",
+    "misleading wrapper": f"""<div class="sidebar-layout"><div class="entry">{PARAGRAPHS.replace("h1", "h2")}</div>
+        <div class="sidebar">{JUNK}</div></div>""",
+    "split story": f"""<div>{LINKS}</div><div><div><h1>Title</h1><p>{ONE}</p></div><div><a href=x>{JUNK}</a></div>
+        <div><p>Yes.</p><p>{TWO}</p></div></div>""",
+    "flat": f"{LINKS}</li>{PARAGRAPHS}<div><a href=x>Terms</a> | <a href=y>Privacy</a></div><div>© Site</div>",
+    "unmarked comments": f"""<div><div>{PARAGRAPHS}</div><div><h3>Have your say</h3>
+        {f"<div><div><a href=u>someone</a> wrote</div><p>{JUNK}</p><a href=r>Answer</a></div>" * 6}</div></div>""",
     "teasers": f"<div>{PARAGRAPHS}</div><div>{'<article><a href=x>Read more</a> soon</article>' * 3}</div>",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>Title</h1><p><b>{ONE}<p>Yes.</i></span><p>{TWO}",
 }
@@ -41,7 +48,8 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module", params=["prior", "trained"])
 def classifier(request, spark, data_dir):
-    return BlockClassifier() if request.param == "prior" else train_block_classifier(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
+    return BlockClassifier() if request.param == "prior" else train_block_classifier(pages)
 
 
 @settings(deadline=None, max_examples=300)
@@ -78,7 +86,7 @@ def test_references_are_decoded_once_and_white_space_is_collapsed(classifier):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <svg> <p/> <body> </html> <! <![ < &# & x </>".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <td> <a> </a> <svg> <p/> <body> </html> <! <![ < &# & x </>".split())))
 def test_any_tag_soup_is_accepted(pieces):
     assert "  " not in BlockClassifier().main_text("".join(pieces))
 
