@@ -21,13 +21,13 @@ from xxhash import xxh64_intdigest
 
 from lendgauge.llm.arrays import GOLDEN, as_lists, as_structs, distinct, find, mix, offsets, ranges, run_starts
 from lendgauge.llm.frequency_filter import FrequencyFilter, build_shard, count_of, level_of, shard_of
-from lendgauge.llm.tasks import chunks, clean_text, fields_of, share, text_function
+from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
 from lendgauge.llm.words import split_at_spaces
 from lendgauge.sources.scratch import materialize, materialize_with_totals
 
 # No word holds white space.
 END_TOKEN = b"\n"
-# A task adds up the n-grams of this much text before it passes them on.
+# A task adds up the n-grams of up to this much text before it passes them on.
 COUNTED_BYTES = 8 << 20
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -148,6 +148,7 @@ class LanguageModel:
 
 def train_language_model(documents: DataFrame, settings: NgramSettings = DEFAULT_NGRAMS) -> LanguageModel:
     """Count the n-grams of all texts. A null text is empty, and a repeated row counts each time."""
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(clean_text("text").alias("text"))
     [(text_bytes,)] = documents.select(F.sum(F.octet_length("text"))).collect()
     n_shards = (text_bytes or 0) // settings.shard_text_bytes + 1

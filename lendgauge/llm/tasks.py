@@ -14,10 +14,18 @@ from lendgauge.llm.arrays import run_starts
 
 # Working memory is a small multiple of this, or of the longest text if that is larger.
 CHUNK_BYTES = 1 << 20
+# By default Spark sends up to 64 MiB at once, of which the executor and its Python worker each hold several copies.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Model = TypeVar("Model")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size. No result depends on it."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 def clean_text(text: Column | str) -> Column:
     """A text column in which null is the empty text and broken UTF-8 is replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -37,6 +45,7 @@ def text_function(
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
 
+    limit_arrow_batches(SparkSession.active())
     function = F.arrow_udf(over_batch, result_type)
     return lambda text: function(clean_text(text))
 
