@@ -81,7 +81,8 @@ def drop_contaminated(
     """The rows in which `find_contamination` finds nothing, with all their columns. They are not shuffled."""
     for block, search in enumerate(_searches(items, settings)):
         # Storing the rows between blocks keeps a task from loading several indexes at once.
-        documents = (materialize(documents, "decontaminated") if block else documents).where(F.size(search("text")) == 0)
+        remaining = materialize(documents, "decontaminated") if block else documents
+        documents = remaining.where(F.size(search("text")) == 0)
     return documents
 
 

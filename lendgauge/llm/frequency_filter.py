@@ -1,8 +1,8 @@
 """A log-frequency Bloom filter: approximate counts in a few bits per key, without storing the keys.
 
 See Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007). A count c is quantised to the level
-1 + floor(log2 c), and the key is inserted once for each level from 1 up to that. Reading probes the levels in turn until
-one is absent. The level found is never too low, and is too high by d with a chance that falls exponentially in d.
+1 + floor(log2 c), and the key is inserted once for each level from 1 up to that. Reading probes the levels in turn
+until one is absent. The level found is never too low, and too high by d with a chance that falls exponentially in d.
 
 Keys are evenly spread 64-bit hashes. Their range is cut into shards, each a filter of its own that one task can build.
 """

@@ -29,6 +29,7 @@ from lendgauge.llm.page_regions import (
     PROSE_TAGS,
     regions,
 )
+from lendgauge.llm.sampling import with_low_lots
 from lendgauge.llm.tasks import fields_of, text_function
 
 REGION_LOG_ODDS = {FURNITURE: -15.0, BESIDE_ARTICLE: -7.0, BESIDE_BODY: -3.5, BODY: 3.0, ARTICLE: 4.5}
@@ -90,8 +91,7 @@ def train_block_classifier(
         per_page = (_marked_blocks(html, blocks_per_page) for html in htmls.to_pylist())
         return pa.array(per_page, pa.list_(pa.list_(pa.float64())))
 
-    lot = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 1)
-    drawn = pages.select(lot.alias("lot"), "html").where(F.col("lot") / 2.0**63 * pages.count() < 2 * max_pages)
+    drawn = with_low_lots(pages.select("page_id", "url", "html"), ["page_id", "url"], max_pages / max(pages.count(), 1))
     marked = drawn.select("lot", text_function(examples, "array<array<double>>")("html").alias("blocks"))
     blocks = [block for row in marked.orderBy("lot", "blocks").limit(max_pages).collect() for block in row.blocks]
     if not blocks:

@@ -17,6 +17,7 @@ from lendgauge.errors import LendgaugeError
 from lendgauge.functions.literals import literal
 from lendgauge.llm.arrays import as_lists, as_structs, find, offsets, ranges, row_numbers, run_starts, sum_by
 from lendgauge.llm.chain_crf import Lattice
+from lendgauge.llm.sampling import with_low_lots
 from lendgauge.llm.tasks import clean_text, fields_of, share, text_function
 from lendgauge.llm.words import LETTERS, Words
 
@@ -97,7 +98,8 @@ class LanguageCrf:
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The `lang_pred`, `score` and `spans` of each text."""
         words = Words.of(texts, LETTERS)
-        marginals = Lattice.of(self.emissions(words, *self.features(words)), self.transitions, words.lengths).marginals()
+        emissions = self.emissions(words, *self.features(words))
+        marginals = Lattice.of(emissions, self.transitions, words.lengths).marginals()
         owners, names = row_numbers(words.lengths), pa.array([*self.languages, UNDETERMINED])
         shares = sum_by(owners, marginals, len(texts)) / np.maximum(words.lengths, 1)[:, None]
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -152,10 +154,9 @@ def _sample_excerpts(documents: DataFrame, settings: CrfSettings) -> pa.Table:
     if len(counts) > MAX_LANGUAGES:
         raise LendgaugeError(f"The documents carry more than {MAX_LANGUAGES} language labels")
 
-    # Thinning comes before ranking, so a language with a third of the corpus sends no more rows to its task.
-    rates = {language: 2 * settings.documents_per_language / count for language, count in counts.items()} or {"": 0.0}
-    drawn = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
-    thinned = drawn.where(rf"lot / pow(2, 63) < {literal(rates)}[lang] and text rlike '\\p{{L}}'")
+    shares = {language: settings.documents_per_language / count for language, count in counts.items()} or {"": 0.0}
+    drawn = with_low_lots(labelled, ["doc_id", "text"], F.expr(f"{literal(shares)}[lang]"))
+    thinned = drawn.where(F.col("text").rlike(r"\p{L}"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     chosen = thinned.withColumn("rank", rank).where(F.col("rank") <= settings.documents_per_language)
 

@@ -72,7 +72,7 @@ def pack(sequences: DataFrame, settings: PackingSettings = DEFAULT_PACKING) -> D
     )
     rows, totals = materialize_with_totals(rows, "sequences", longest="coalesce(max(length), 0)")
     if totals["longest"] > settings.token_budget:
-        raise LendgaugeError(f"A sequence of {totals['longest']} tokens does not fit a batch of {settings.token_budget}")
+        raise LendgaugeError(f"A sequence of {totals['longest']} tokens exceeds the budget of {settings.token_budget}")
 
     # There are no more distinct lengths than tokens in a batch.
     lengths, counts = np.array(sorted(rows.groupBy("length").count().collect()) or [(1, 0)]).T

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lendgauge.llm.arrays import as_lists, distinct, find, row_numbers
 from lendgauge.llm.factorization_machine import DEFAULT_MACHINE, FactorizationMachine, MachineSettings, fit_machine
-from lendgauge.llm.tasks import chunks, clean_text, fields_of, share, text_function
+from lendgauge.llm.sampling import with_low_lots
+from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
 from lendgauge.llm.words import Words
 from lendgauge.sources.scratch import materialize, materialize_with_totals
 
@@ -80,17 +81,16 @@ def train_toxicity(
     Labels that are null or have no document are ignored, and of contradicting ones 1 holds. Copies of a text count
     once per label. The model does not depend on the order of rows. Without any label, every score is one half.
     """
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) as toxic"))
-    present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
-    texts = documents.select("doc_id", "text").join(drawn, "doc_id").select(clean_text("text").alias("text"), "toxic")
-    examples, totals = materialize_with_totals(texts.distinct(), "texts", n="count(*)", n_toxic="count_if(toxic = 1)")
+    limit_arrow_batches(documents.sparkSession)
+    examples = _sample_examples(documents, labels, settings.max_examples)
+    examples, totals = materialize_with_totals(examples, "examples", n="count(*)", n_toxic="count_if(toxic = 1)")
 
     telling, common = _select_terms(examples, totals["n"], totals["n_toxic"], settings)
     terms = distinct(np.concatenate([telling, common]))
     listed = text_function(lambda texts: as_lists(*_features(terms, texts)), "array<int>")
-    table = examples.select(listed("text").alias("features"), "toxic", F.xxhash64("text", "toxic").alias("lot"))
-    table = table.toArrow().sort_by("lot")
+    lot = F.xxhash64("text", "toxic").alias("lot")
+    table = examples.select(fields_of(F.struct(listed("text").alias("features"))), "toxic", lot)
+    table = table.orderBy("lot").limit(settings.max_examples).toArrow()
     features, lengths = (read(table["features"]).to_numpy() for read in (pc.list_flatten, pc.list_value_length))
     machine = fit_machine(features, lengths, table["toxic"].to_numpy(), np.isin(terms, telling), settings.machine)
     return ToxicityModel(**vars(machine), terms=terms)
@@ -101,6 +101,16 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     return text_function(lambda texts: shared().scores(texts), "double")("text")
 
 
+def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The distinct pairs of `text` and `toxic` under at most `max_examples` ids. No other text is shuffled."""
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) as toxic"))
+    present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    present, totals = materialize_with_totals(present, "labels", n="count(*)")
+    drawn = with_low_lots(present, ["doc_id"], max_examples / max(totals["n"], 1)).orderBy("lot").limit(max_examples)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return labelled.select(clean_text("text").alias("text"), "toxic").distinct()
+
+
 def _select_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings: ToxicitySettings) -> list[np.ndarray]:
     """The buckets that get parameters: the telling ones, and the common ones."""
     counts = examples.mapInArrow(_count_terms, "term bigint, n bigint, n_toxic double").groupBy("term")

@@ -31,7 +31,11 @@ def test_parts_become_placeholders_in_order_with_their_references_and_tokens(spa
         {"type": "audio", "uri": "b.wav", "seconds": 1.01},
         {"type": "document", "uri": "c.pdf", "pages": 2},
     ]
-    answer = [{"type": "text", "text": "Not <|image|><"}, {"type": "image", "uri": "d.png"}, {"type": "text", "text": "|"}]
+    answer = [
+        {"type": "text", "text": "Not <|image|><"},
+        {"type": "image", "uri": "d.png"},
+        {"type": "text", "text": "|"},
+    ]
     [row] = format_conversations(messages(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])).collect()
 
     assert row.formatted == (

@@ -18,8 +18,8 @@ def plain_score(text, order, weight=0.3):
     """The interpolated model from dictionaries of quantised counts."""
 
     def ngrams(text):
-        tokens = ["\n", *text.lower().split(), "\n"]
-        return [[tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1)] for end in range(2, len(tokens) + 1)]
+        tokens = ("\n", *text.lower().split(), "\n")
+        return [[tokens[end - n : end] for n in range(1, min(order, end) + 1)] for end in range(2, len(tokens) + 1)]
 
     exact = Counter(ngram for _, sample in TRAINING for ending in ngrams(sample) for ngram in ending)
     counts = Counter({ngram: 0.75 * 2 ** count.bit_length() - 0.5 for ngram, count in exact.items()})

@@ -37,8 +37,8 @@ def test_no_other_boundaries_pad_less(histogram, n_buckets):
 
 
 def test_a_worked_example(spark):
-    packed = pack(sequences(spark, [2, 3, 3, 3, None, 9, 10, 10]), PackingSettings(n_buckets=2, token_budget=20)).collect()
-    assert Counter((row.bucket, row.padded_length, row.batch_id) for row in packed) == {
+    packed = pack(sequences(spark, [2, 3, 3, 3, None, 9, 10, 10]), PackingSettings(n_buckets=2, token_budget=20))
+    assert Counter((row.bucket, row.padded_length, row.batch_id) for row in packed.collect()) == {
         (0, 3, 0): 5,
         (1, 10, 1): 2,
         (1, 10, 2): 1,

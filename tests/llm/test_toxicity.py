@@ -4,7 +4,6 @@ from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
-import pytest
 
 from lendgauge.llm.factorization_machine import FactorizationMachine, MachineSettings
 from lendgauge.llm.queries import toxicity_scores
