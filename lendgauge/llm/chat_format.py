@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendgauge.sources.scratch import materialize
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # `type` says which of the other fields apply.
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -148,7 +150,7 @@ def format_conversations(messages: DataFrame, template: ChatTemplate = DEFAULT_T
     def shifted(items: str) -> Column:
         return F.transform(items, lambda item: item.withField("start", item["start"] + F.col("turn_start")))
 
-    placed = turns.withColumn("turn_start", start).withColumns({name: shifted(name) for name in ("loss", "attachments")})
+    placed = turns.withColumn("turn_start", start).withColumns({it: shifted(it) for it in ("loss", "attachments")})
     gathered = F.sort_array(F.collect_list(F.struct("turn_start", "text", "loss", "attachments")))
     return placed.groupBy("conv_id", "segment").agg(
         F.count("*").alias("n_turns"),
@@ -181,7 +183,7 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
 
     Per conversation: `n_turns`, `turns_sha256` over role, line break, text and line break of each turn, `loss_chars`
     and `loss_sha256` of the learned text, `formatted_chars`, `n_attachments` and `n_tokens`. SHA-256 cannot be merged
-    from pieces, so unlike the formatting this needs each whole conversation in one task.
+    from pieces, so a conversation that spans several rows is gathered in one task. The others are not shuffled.
     """
     text = F.col("formatted")
     read_back = _record(
@@ -190,12 +192,16 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
         turns=read_turns(text),
         learned=learned_text(text, F.col("loss_spans")),
     )
-    conversations = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-        F.sum(F.size("attachments")).alias("n_attachments"),
-        F.sum("n_tokens").alias("n_tokens"),
-    )
+    sizes = {"formatted_chars": F.length(text), "n_attachments": F.size("attachments"), "n_tokens": F.col("n_tokens")}
+    rows = formatted.withColumns(sizes).select("conv_id", F.array(read_back).alias("segments"), *sizes)
+
+    later_rows = formatted.where("segment is distinct from 0")
+    spanning = materialize(later_rows.selectExpr("conv_id as spanning_id").distinct(), "long-conversations")
+    is_spanning = F.expr("conv_id <=> spanning_id")
+    in_order = F.sort_array(F.flatten(F.collect_list("segments")))
+    gathered = rows.join(spanning, is_spanning, "left_semi").groupBy("conv_id").agg(in_order, *map(F.sum, sizes))
+    conversations = rows.join(spanning, is_spanning, "left_anti").union(gathered)
+
     turns, learned = F.flatten("segments.turns"), F.array_join("segments.learned", "")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return conversations.select(
@@ -204,9 +210,7 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("bigint").alias("loss_chars"),
         F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_attachments",
-        "n_tokens",
+        *sizes,
     )
 
 
@@ -227,7 +231,7 @@ def _rendered_turns(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     texts = F.filter("pieces", lambda piece: (piece["kind"] == "text") & F.col("role").isin(*template.learned_roles))
     attachments = F.transform(
         F.filter("pieces", lambda piece: piece["kind"] != "text"),
-        lambda piece: _record(kind=piece["kind"], uri=piece["uri"], tokens=piece["tokens"], start=piece["span"]["start"]),
+        lambda piece: piece.withField("start", piece["span"]["start"]).dropFields("content", "span"),
     )
     # The two turn markers and the role are a token each.
     n_tokens = F.aggregate("pieces.tokens", F.lit(3).cast("bigint"), lambda total, tokens: total + tokens)
