@@ -63,6 +63,18 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)
 
 
+def as_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Ragged data as an Arrow column of raw bytes, which Spark moves without looking at each value."""
+    values = np.ascontiguousarray(values)
+    edges = (offsets(lengths) * values[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges), pa.py_buffer(values)])
+
+
+def from_blobs(blobs: pa.Array, dtype: type) -> np.ndarray:
+    """The flat values of `as_blobs`."""
+    return np.frombuffer(b"".join(blobs.to_numpy(zero_copy_only=False)), dtype)
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as an Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -3,139 +3,34 @@
 Every n-gram of the training texts is counted and stored; none is pruned. Tasks add up their own counts before the
 shuffle, so frequent words are no heavier than rare ones. Beside the filter, each shard keeps the exact counts of its
 single tokens, which give an add-one unigram baseline to measure the model against.
-
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token, which also serves as
-the context of a first word. N-grams are told apart by 63-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from lendgauge.llm.arrays import GOLDEN, as_lists, as_structs, distinct, find, mix, offsets, ranges, run_starts
-from lendgauge.llm.frequency_filter import FrequencyFilter, build_shard, count_of, level_of, shard_of
+from lendgauge.llm.arrays import as_blobs, as_lists, distinct, from_blobs, run_starts
+from lendgauge.llm.frequency_filter import build_shard, count_of, level_of, shard_of
+from lendgauge.llm.ngrams import DEFAULT_NGRAMS, Counts, Ngrams, NgramSettings, Smoothing
 from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
-from lendgauge.llm.words import split_at_spaces
 from lendgauge.sources.scratch import materialize, materialize_with_totals
 
-# No word holds white space.
-END_TOKEN = b"\n"
 # A task adds up the n-grams of up to this much text before it passes them on.
 COUNTED_BYTES = 8 << 20
 
+_SHARDS = """
+    shard bigint, filter binary, vocabulary binary, n_bytes bigint, n_tokens bigint, n_quantised double,
+    n_distinct bigint"""
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-@dataclass(frozen=True)
-class NgramSettings:
-    """The shape of the model.
-
-    Attributes:
-        order: the length of the longest n-grams.
-        context_weight: in Jelinek-Mercer smoothing, the weight of a known context against the next shorter one.
-        shard_text_bytes: the filter gets one shard for this much training text, which bounds the task that builds it.
-    """
-
-    order: int = 2
-    context_weight: float = 0.3
-    shard_text_bytes: int = 4 << 20
-
-
-DEFAULT_NGRAMS = NgramSettings()
-
-
-@dataclass(frozen=True)
-class Ngrams:
-    """The n-grams of several texts.
-
-    Attributes:
-        keys: at `[n - 1, i]`, the hash of the n-gram that ends in token i. It is odd just for single tokens, and 0 if
-            the n-gram would reach back past the start of its text.
-        lengths: the number of tokens in each text.
-    """
-
-    keys: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, order: int) -> "Ngrams":
-        """Hash all n-grams of 1 to `order` tokens."""
-        tokens = [np.fromiter(map(xxh64_intdigest, [*words, END_TOKEN]), np.uint64) for words in split_at_spaces(texts)]
-        lengths = np.array(list(map(len, tokens)))
-        keys, places = np.empty((order, lengths.sum()), np.uint64), ranges(0, lengths)
-        keys[0] = np.concatenate(tokens) | 1
-        for n in range(1, order):
-            keys[n] = (mix(np.roll(keys[n - 1], 1) * GOLDEN + keys[0]) << 1) * (places >= n - 1)
-        return cls(keys, lengths)
-
-
-@dataclass(frozen=True)
-class Counts(FrequencyFilter):
-    """Shards of the filter, with their single `tokens` in ascending order and the exact `token_counts`."""
-
-    tokens: np.ndarray
-    token_counts: np.ndarray
-
-    @classmethod
-    def of(cls, shards: Iterable[Mapping[str, Any]], n_shards: int) -> "Counts":
-        """Put together stored shards, which may come in any order."""
-        data, layout, vocabularies = bytearray(), [], {}
-        for row in shards:
-            layout.append((row["shard"], len(data), len(row["filter"])))
-            data += row["filter"]
-            vocabularies[row["shard"]] = row["vocabulary"]
-        numbers, starts, sizes = np.array(sorted(layout), np.int64).reshape(-1, 3).T
-        vocabulary = np.frombuffer(b"".join(map(vocabularies.pop, numbers)), np.uint64).reshape(-1, 2)
-        tokens, token_counts = vocabulary[:, 0].copy(), vocabulary[:, 1].astype(np.int64)
-        return cls(n_shards, numbers, starts, sizes, np.frombuffer(data, np.uint8), tokens, token_counts)
-
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """A row for each key: its level in the filter, and its exact count if it is a single token."""
-        answers = np.zeros((len(keys), 2), np.int64)
-        answers[:, 0] = self.levels(keys)
-        single = np.flatnonzero(keys & 1)
-        known, places = find(self.tokens, keys[single])
-        answers[single[known], 1] = self.token_counts[places]
-        return answers
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """Turns counts into probabilities. The training texts have `n_tokens`, or `n_quantised` as the filter sees it."""
-
-    settings: NgramSettings
-    n_tokens: int
-    n_quantised: float
-    n_distinct: int
-
-    def scores(self, ngrams: Ngrams, answers: np.ndarray) -> pa.StructArray:
-        """The `_SCORES` of each text, given what `Counts.look_up` answers for each of the `ngrams.keys`."""
-        levels, exact = answers[..., 0], answers[0, :, 1]
-        probability = (count_of(levels[0]) + 1) / (self.n_quantised + self.n_distinct + 1)
-        shorter = levels[0]
-        for n in range(1, self.settings.order):
-            context = np.roll(shorter, 1) * (ngrams.keys[n] != 0)
-            # No n-gram is more frequent than its two parts, which cancels many false positives.
-            shorter = np.minimum(levels[n], np.minimum(context, shorter))
-            weight = self.settings.context_weight * (context > 0)
-            probability += weight * (count_of(shorter) / np.maximum(count_of(context), 1) - probability)
-
-        per_text = partial(np.add.reduceat, indices=offsets(ngrams.lengths)[:-1])
-        return as_structs(
-            n_tokens=ngrams.lengths,
-            n_known=per_text(np.sign(exact)),
-            base_score=per_text(np.log10((exact + 1) / (self.n_tokens + self.n_distinct + 1))),
-            score=per_text(np.log10(np.minimum(probability, 1))),
-        )
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: a stored table with those of the `n_shards` that hold anything, and their size in all."""
@@ -155,17 +50,9 @@ def train_language_model(documents: DataFrame, settings: NgramSettings = DEFAULT
     partial_counts = texts.mapInArrow(
         partial(_count_ngrams, settings.order, n_shards), "shard bigint, keys binary, counts binary"
     )
-    shards = partial_counts.groupBy("shard").applyInArrow(
-        _stored_shard, "shard bigint, filter binary, vocabulary binary, n_tokens bigint, n_quantised double"
-    )
-    shards, totals = materialize_with_totals(
-        shards,
-        "language-model",
-        n_bytes="coalesce(sum(length(filter) + length(vocabulary)), 0)",
-        n_tokens="coalesce(sum(n_tokens), 0)",
-        n_quantised="coalesce(sum(n_quantised), 0)",
-        n_distinct="coalesce(sum(length(vocabulary) div 16), 0)",
-    )
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_bytes", "n_tokens", "n_quantised", "n_distinct")}
+    shards = partial_counts.groupBy("shard").applyInArrow(_stored_shard, _SHARDS)
+    shards, totals = materialize_with_totals(shards, "language-model", **sums)
     return LanguageModel(shards, n_shards, totals.pop("n_bytes"), Smoothing(settings, **totals))
 
 
@@ -196,26 +83,35 @@ def _by_shard(n_shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
     """One row per shard of the ascending `keys`, with its part of each array as bytes."""
     shards = shard_of(arrays["keys"], n_shards)
     starts = run_starts(shards)
-    parts = {name: [part.tobytes() for part in np.split(values, starts[1:])] for name, values in arrays.items()}
-    return pa.record_batch({"shard": shards[starts], **parts})
+    lengths = np.diff(starts, append=len(shards))
+    return pa.record_batch({"shard": shards[starts], **{name: as_blobs(arrays[name], lengths) for name in arrays}})
+
 
+def _stored_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn one shard's partial counts into its filter and its exact vocabulary.
+
+    Counts are added up as they come, so a key that every task reports takes no more memory than any other.
+    """
+    keys = counts = np.zeros(0, np.uint64)
+    for batch in batches:
+        keys = np.concatenate([keys, from_blobs(batch["keys"], np.uint64)])
+        counts = np.concatenate([counts, from_blobs(batch["counts"], np.uint32)])
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
 
-def _stored_shard(partial_counts: pa.Table) -> pa.Table:
-    """Add up one shard's counts, and turn them into its filter and its exact vocabulary."""
-    keys = np.frombuffer(b"".join(partial_counts["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(partial_counts["counts"].to_pylist()), np.uint32)
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.uint64)
     is_token = (keys & 1) == 1
+    bits, vocabulary = build_shard(keys, counts), np.column_stack([keys[is_token], counts[is_token]])
     shard = {
-        "shard": partial_counts["shard"][0].as_py(),
-        "filter": build_shard(keys, counts),
-        "vocabulary": np.column_stack([keys[is_token], counts[is_token]]).tobytes(),
+        "shard": batch["shard"][0].as_py(),
+        "filter": bits,
+        "vocabulary": vocabulary.tobytes(),
+        "n_bytes": len(bits) + vocabulary.nbytes,
         "n_tokens": int(counts[is_token].sum()),
         "n_quantised": float(count_of(level_of(counts[is_token])).sum()),
+        "n_distinct": len(vocabulary),
     }
-    return pa.Table.from_pylist([shard])
+    yield pa.RecordBatch.from_pylist([shard])
 
 
 def _score_with_broadcast(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -245,22 +141,21 @@ def _score_at_shards(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield requests.append_column("chunk", pa.repeat(chunk["chunk"], len(requests)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard comes ahead of the requests for it."""
         counts = Counts.of([], n_shards)
         for batch in batches:
-            replies = []
-            for row in batch.to_pylist():
-                if row["chunk"] is None:
-                    counts = Counts.of([row], n_shards)
-                else:
-                    found = counts.look_up(np.frombuffer(row["keys"], np.uint64)).tobytes()
-                    replies.append({"chunk": row["chunk"], "shard": row["shard"], "found": found})
-            if replies:
-                yield pa.RecordBatch.from_pylist(replies)
+            for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
+                if batch["filter"][start].is_valid:
+                    counts, start = Counts.of(batch[start : start + 1].to_pylist(), n_shards), start + 1
+                requests = batch[start:end]
+                found = counts.look_up(from_blobs(requests["keys"], np.uint64))
+                replies = as_blobs(found, pc.binary_length(requests["keys"]).to_numpy() // 8)
+                yield requests.select(["chunk", "shard"]).append_column("found", replies)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _each_row(batches):
             ngrams = Ngrams.of(chunk["text"].values, order)
-            answers = np.frombuffer(b"".join(chunk["found"].as_py()), np.int64).reshape(-1, 2)
+            answers = from_blobs(chunk["found"].values, np.int64).reshape(-1, 2)
             scores = smoothing.scores(ngrams, answers[np.unique(ngrams.keys, return_inverse=True)[1]])
             yield pa.RecordBatch.from_struct_array(scores).add_column(0, "doc_id", chunk["doc_id"].values)
 

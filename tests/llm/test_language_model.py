@@ -6,7 +6,8 @@ import pytest
 
 from lendgauge.llm import frequency_filter
 from lendgauge.llm.frequency_filter import FrequencyFilter, build_shard, level_of
-from lendgauge.llm.language_model import NgramSettings, score_documents, train_language_model
+from lendgauge.llm.language_model import score_documents, train_language_model
+from lendgauge.llm.ngrams import NgramSettings
 from lendgauge.llm.queries import UNIGRAM_BASELINE_SQL, language_model_scores
 from tests.compare import assert_same_frames, assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, connect, documents, prose
