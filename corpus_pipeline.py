@@ -21,6 +21,7 @@ from lendgauge.llm.toxicity import drop_toxic, train_toxicity
 from lendgauge.session import build_session
 from lendgauge.sources.scratch import materialize, use_on_single_machine
 
+# Only for a local session without spark.checkpoint.dir. A cluster without that setting is refused.
 use_on_single_machine(tempfile.gettempdir())
 
 
