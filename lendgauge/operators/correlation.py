@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from lendgauge.functions.columns import named
 from lendgauge.functions.literals import literal, nested_literal, small_table
 from lendgauge.operators.ranking import with_running_totals
-from lendgauge.operators.shaping import stack
+from lendgauge.operators.shaping import long_format, stack
 from lendgauge.operators.skew import salted_join
 
 
@@ -18,51 +18,68 @@ def pearson(first: str, second: str) -> str:
     return f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
 
 
-def spearman_matrix(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """The rank correlation of every two numeric `columns`, each on the rows that have both values.
+class RankCorrelation:
+    """The Spearman correlation of every two numeric `columns`, each on the rows that have both values.
 
-    Returns `column_a`, `column_b` (the later one), `n` and `spearman`, which is 0 if either is constant.
     Tied values share their mean rank. `key` must be unique.
 
-    A column's ranks depend on its partner only through the partner's nulls. So each column is ranked in one
-    sort over several populations at once: all rows, and for each column with nulls, the rows that have it.
+    A column's ranks depend on its partner only through the partner's nulls. So each column is ranked in one sort over
+    several `populations` at once: all rows, and for each column with nulls, the rows that have it.
     """
-    [has_nulls] = rows.selectExpr(*(f"any(`{column}` is null)" for column in columns)).collect()
-    incomplete = [column for column, flag in zip(columns, has_nulls, strict=True) if flag]
-    population = literal([incomplete.index(column) + 1 if column in incomplete else 0 for column in columns])
-
-    pairs = list(combinations(range(len(columns)), 2))
-    each_pair = nested_literal([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
-    paired_ranks = (
-        _centred_ranks(rows, columns, incomplete, key)
-        .selectExpr("ranks", f"inline({each_pair})")
-        .selectExpr("a", "b", f"get(ranks[a], {population}[b]) as x", f"get(ranks[b], {population}[a]) as y")
-        .where("x is not null and y is not null")
-    )
-    spearman = "coalesce(try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))), 0)"
-    return (
-        stack([paired_ranks, small_table(rows.sparkSession, pairs, "a int, b int")])
-        .groupBy("a", "b")
-        .agg(*named(n="count(x)", spearman=spearman))
-        .selectExpr(f"{literal(columns)}[a] as column_a", f"{literal(columns)}[b] as column_b", "n", "spearman")
-    )
-
-
-def _centred_ranks(rows: DataFrame, columns: Sequence[str], incomplete: Sequence[str], key: str) -> DataFrame:
-    """Per row, `ranks[column][population]`: the rows with a lower value minus those with a higher one."""
-    members = {"n0": "true"} | {f"n{i}": f"`{column}` is not null" for i, column in enumerate(incomplete, start=1)}
-    doubles = ", ".join(f"double(`{column}`)" for column in columns)
-    values = rows.selectExpr(
-        key,
-        *(f"{condition} as {count}" for count, condition in members.items()),
-        f"posexplode(array({doubles})) as (column_no, value)",
-    )
-    member_counts = named(**{count: f"count_if({count})" for count in members})
-    counts = values.where("value is not null").groupBy("column_no", "value").agg(*member_counts)
-    centred = ", ".join(f"double(2 * {n}_before + {n} - {n}_total)" for n in members)
-    value_ranks = with_running_totals(counts, "value", list(members), by="column_no").selectExpr(
-        "column_no", "value", f"array({centred}) as ranks"
-    )
-    ranked = salted_join(values.select(key, "column_no", "value"), value_ranks, ["column_no", "value"], key, "left")
-    # Each list has exactly one entry per column.
-    return ranked.groupBy(key).agg(*named(ranks="sort_array(collect_list(struct(column_no, ranks))).ranks"))
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], key: str):
+        self._rows, self._columns, self._key = rows, list(columns), key
+        [has_nulls] = rows.selectExpr(*(f"any(`{column}` is null)" for column in columns)).collect()
+        self._incomplete = [column for column, flag in zip(columns, has_nulls, strict=True) if flag]
+
+    @property
+    def populations(self) -> dict[str, str]:
+        """The name of each population's count, `n` for all rows, and the condition that a row belongs to it."""
+        return {"n": "true"} | {f"n{i}": f"`{column}` is not null" for i, column in enumerate(self._incomplete)}
+
+    def matrix(self, ranked_values: DataFrame | None = None, name: str = "name") -> DataFrame:
+        """`column_a`, `column_b` (the later one), `n` and `spearman`, which is 0 if either is constant.
+
+        A caller that sorts these values anyway can save the sort by passing them in: one row per column `name` and
+        `value`, with the running totals of the `populations` among the non-null values.
+        """
+        ranks = self._centred_ranks(self._ranked_values(name) if ranked_values is None else ranked_values, name)
+        names, incomplete = literal(self._columns), self._incomplete
+        population = literal([incomplete.index(column) + 1 if column in incomplete else 0 for column in self._columns])
+
+        pairs = list(combinations(range(len(self._columns)), 2))
+        each_pair = nested_literal([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
+        paired_ranks = (
+            ranks.selectExpr("ranks", f"inline({each_pair})")
+            .selectExpr("a", "b", f"get(ranks[a], {population}[b]) as x", f"get(ranks[b], {population}[a]) as y")
+            .where("x is not null and y is not null")
+        )
+        spearman = "coalesce(try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y))), 0)"
+        return (
+            stack([paired_ranks, small_table(ranks.sparkSession, pairs, "a int, b int")])
+            .groupBy("a", "b")
+            .agg(*named(n="count(x)", spearman=spearman))
+            .selectExpr(f"{names}[a] as column_a", f"{names}[b] as column_b", "n", "spearman")
+        )
+
+    def _ranked_values(self, name: str) -> DataFrame:
+        members = [f"{condition} as {count}" for count, condition in self.populations.items()]
+        values = long_format(self._rows, members, self._columns, name).where("value is not null")
+        counts = named(**{count: f"count_if({count})" for count in self.populations})
+        return with_running_totals(values.groupBy(name, "value").agg(*counts), "value", list(self.populations), name)
+
+    def _centred_ranks(self, ranked_values: DataFrame, name: str) -> DataFrame:
+        """Per row, `ranks[column][population]`: the rows with a lower value minus those with a higher one."""
+        centred = ", ".join(f"double(2 * {n}_before + {n} - {n}_total)" for n in self.populations)
+        column_no = f"int(array_position({literal(self._columns)}, {name})) - 1 as column_no"
+        value_ranks = ranked_values.selectExpr(column_no, "value", f"array({centred}) as ranks")
+        doubles = ", ".join(f"double(`{column}`)" for column in self._columns)
+        values = self._rows.selectExpr(self._key, f"posexplode(array({doubles})) as (column_no, value)")
+        ranked = salted_join(values, value_ranks, ["column_no", "value"], self._key, "left")
+        # Each list has exactly one entry per column.
+        return ranked.groupBy(self._key).agg(*named(ranks="sort_array(collect_list(struct(column_no, ranks))).ranks"))
+
+
+def spearman_matrix(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The `RankCorrelation.matrix` of some rows."""
+    return RankCorrelation(rows, columns, key).matrix()

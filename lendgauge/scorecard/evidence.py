@@ -26,27 +26,30 @@ class MetricDistributions:
     """The distinct values of every candidate, with their loans, defaults and exact ranks.
 
     All methods share one sort. The counts `n` and `n_bad` are of training loans, `n_all` and `n_all_bad` of all.
+    `subsets` are further counts to rank by, each with the condition that a training loan must meet.
     """
 
-    def __init__(self, features: DataFrame, settings: FitSettings = DEFAULT_FIT):
+    def __init__(self, features: DataFrame, settings: FitSettings = DEFAULT_FIT, **subsets: str):
         self._features = features
         self._settings = settings
+        subsets = {"n": "true"} | subsets
         counts = named(
-            n="count_if(in_train and value is not null)",
+            **{count: f"count_if(in_train and in_{count} and value is not null)" for count in subsets},
             n_bad="count_if(in_train and value is not null and is_bad)",
             n_null="count_if(in_train and value is null)",
             n_null_bad="count_if(in_train and value is null and is_bad)",
             n_all="count_if(value is not null)",
             n_all_bad="count_if(value is not null and is_bad)",
         )
-        values = long_format(features, ["is_bad", "split = 'train' as in_train"], settings.metrics, "metric")
+        members = (f"{condition} as in_{count}" for count, condition in subsets.items())
+        values = long_format(features, ["is_bad", "split = 'train' as in_train", *members], settings.metrics, "metric")
         per_value = values.groupBy("metric", "value").agg(*counts)
-        self._ranked = with_running_totals(per_value, "value", ["n", "n_all"], by="metric")
+        self.ranked = with_running_totals(per_value, "value", [*subsets, "n_all"], by="metric")
 
     def gini(self) -> DataFrame:
         """Each candidate's exact AUC and Gini. Positive means that higher values are riskier; nulls are left out."""
         criteria = {candidate.name: candidate.criterion for candidate in self._settings.candidates}
-        every_metric = small_table(self._ranked.sparkSession, [(name,) for name in criteria], "metric string")
+        every_metric = small_table(self.ranked.sparkSession, [(name,) for name in criteria], "metric string")
         figures = named(
             criterion=f"{literal(criteria)}[metric]",
             n_train=count_sum("n"),
@@ -54,7 +57,7 @@ class MetricDistributions:
             gini_train=ratio(net_pairs(), n_pairs()),
             gini_all=ratio(net_pairs("n_all"), n_pairs("n_all")),
         )
-        return stack([self._ranked, every_metric]).groupBy("metric").agg(*figures)
+        return stack([self.ranked, every_metric]).groupBy("metric").agg(*figures)
 
     def quartile_totals(self) -> DataFrame:
         """At most five rows per candidate that hold every count a fit needs; those with `n` above 0 are its bands."""
@@ -68,7 +71,7 @@ class MetricDistributions:
             min_value="min(value) filter (where n > 0)",
             max_value="max(value) filter (where n > 0)",
         )
-        return self._ranked.groupBy("metric", *named(quartile=tile_keeping_ties(QUARTILES))).agg(*totals)
+        return self.ranked.groupBy("metric", *named(quartile=tile_keeping_ties(QUARTILES))).agg(*totals)
 
     def quartile_bad_rates(self) -> DataFrame:
         """The training default rate in each candidate's quartile bands. Equal values always share a band."""

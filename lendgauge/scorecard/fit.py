@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Row
 from lendgauge.concurrency import run_together
 from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import small_table
+from lendgauge.operators.correlation import RankCorrelation
 from lendgauge.scorecard import model
 from lendgauge.scorecard.calibration import TrainingScores
-from lendgauge.scorecard.evidence import QUARTILES, MetricDistributions, metric_correlation
+from lendgauge.scorecard.evidence import QUARTILES, MetricDistributions, training_loans
 from lendgauge.scorecard.model import Band, Outcomes, Scorecard
 from lendgauge.scorecard.selection import DUPLICATE, SELECTED, WEAK, MetricProfile, band_metric, select_metrics
 from lendgauge.scorecard.settings import DEFAULT_FIT, Candidate, FitSettings
@@ -31,16 +32,18 @@ class ScorecardFit:
         self._features = features
         self.settings = settings
         self._spark = features.sparkSession
+        correlation = RankCorrelation(training_loans(features), settings.metrics, "loan_id")
+        distributions = MetricDistributions(features, settings, **correlation.populations)
         totals, self._correlations = run_together(
             self._spark,
-            lambda: MetricDistributions(features, settings).quartile_totals().collect(),
-            lambda: metric_correlation(features, settings).collect(),
+            lambda: distributions.quartile_totals().collect(),
+            lambda: correlation.matrix(distributions.ranked, "metric").collect(),
         )
         self._profiles = {
             candidate.name: _profile(candidate, sorted(row for row in totals if row.metric == candidate.name))
             for candidate in settings.candidates
         }
-        spearman = {frozenset((row.metric_a, row.metric_b)): row.spearman for row in self._correlations}
+        spearman = {frozenset((row.column_a, row.column_b)): row.spearman for row in self._correlations}
         self._choices = select_metrics(list(self._profiles.values()), spearman, settings)
         selected = (profile for name, profile in self._profiles.items() if self._choices[name].verdict == SELECTED)
         self.metrics = tuple(filter(None, map(band_metric, selected)))
