@@ -1,7 +1,8 @@
 """Small file operations through Hadoop, so they work wherever Spark can read: HDFS, object stores, local disk."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -52,7 +53,20 @@ class FileSystem:
 
     def new_temporary_folder(self, parent: str) -> str:
         """Make a folder with a fresh name inside `parent`. That folder alone is removed when the application ends."""
+        folder = self._new_folder(parent)
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def brief_folder(self, parent: str) -> Iterator[str]:
+        """The same, but that folder is removed when the block ends."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/lendgauge-{uuid.uuid4().hex}"
         self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
         return folder

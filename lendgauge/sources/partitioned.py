@@ -106,7 +106,7 @@ class PartitionedTable:
 
     def _commit(self, rows: DataFrame, others: ChangeSets, tier: int, label: str | None = None) -> ChangeSets:
         """Publish `rows` as change sets of a tier beside the `others`, and return them all."""
-        placed = rows.withColumn(_PARTITION, F.expr(f"string({self._partitioning})")).hint("rebalance", _PARTITION)
+        placed = _clustered(rows.withColumn(_PARTITION, F.expr(f"string({self._partitioning})")))
         change_sets = dict(others)
         with self._dataset.draft(label, {"partitioning": self._partitioning, "change_sets": change_sets}) as version:
             version.write({_ROWS: placed}, partition_by=[_PARTITION])
@@ -167,3 +167,10 @@ class KeyedTable(PartitionedTable):
         newest_first = Window.partitionBy(self.key).orderBy(F.desc(_LOAD))
         newest = revised.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
         return newest.union(scan(settled)) if settled else newest
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Give a small partition one file and a large one many tasks. Stateful streams run without adaptive execution."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", _PARTITION)
+    return rows.repartitionByRange(_PARTITION, F.xxhash64(*rows.columns))

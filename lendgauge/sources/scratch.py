@@ -2,11 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.errors import LendgaugeError
 from lendgauge.functions.columns import named
@@ -33,13 +35,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     folders = _application_folders.setdefault(spark.sparkContext, {})
     if shared not in folders:
         folders[shared] = FileSystem(spark, shared).new_temporary_folder(shared)
-    return f"{folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts until the application ends."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -47,13 +53,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Parquet rather than a row checkpoint, so later steps read only their columns and Spark knows the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job which never ends does not pile up tables."""
+    parent = _application_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, parent).brief_folder(parent) as folder:
+        yield _stored(rows, f"{folder}/{purpose}")
 
 
 def materialize_with_totals(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and the `aggregates` over all rows, which are gathered while they are written."""
-    totals = Observation()
-    return materialize(rows.observe(totals, *named(**aggregates)), purpose), totals.get
+    """`materialize`, and the `aggregates` over all the stored rows."""
+    stored = materialize(rows, purpose)
+    [totals] = stored.agg(*named(**aggregates)).collect()
+    return stored, totals.asDict()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from lendgauge.functions.columns import computed, named
 from lendgauge.functions.dates import month_start
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, computed_once, first_arrivals, start
+from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals, start
 
 MAX_SPELL_GAP_DAYS = 30
 
@@ -38,7 +38,7 @@ class LedgerIngest:
         receipts = dated.select("received_date")
         return start(self._warehouse, self.NAME, stack([new, receipts]), self._arrivals, self._store, options)
 
-    def _store(self, batch: DataFrame, label: str) -> None:
+    def _store(self, rows: DataFrame, label: str) -> None:
         daily = named(
             n_received="count_if(quarantined is null)",
             n_rejected="count_if(quarantined)",
@@ -46,14 +46,13 @@ class LedgerIngest:
             n_late="count_if(not quarantined and trans_date < received_date)",
             max_delay_days="max(datediff(received_date, trans_date)) filter (where not quarantined)",
         )
-        with computed_once(batch) as rows:
-            rejected = rows.where("quarantined").select("received_date", "reject_reason", "raw_record")
-            run_together(
-                rows.sparkSession,
-                lambda: self._transactions.append(ingest.loaded_rows(rows, "trans", ["received_at"]), label),
-                lambda: self._quarantine.append(rejected, label),
-            )
-            self._arrivals.append(rows.groupBy("received_date").agg(*daily), label)
+        rejected = rows.where("quarantined").select("received_date", "reject_reason", "raw_record")
+        run_together(
+            rows.sparkSession,
+            lambda: self._transactions.append(ingest.loaded_rows(rows, "trans", ["received_at"]), label),
+            lambda: self._quarantine.append(rejected, label),
+        )
+        self._arrivals.append(rows.groupBy("received_date").agg(*daily), label)
 
     def ledger(self) -> Ledger:
         """The typed ledger so far, with each row's arrival time. It has a partition per month."""
@@ -127,10 +126,9 @@ class WarningSpells:
     def _store(self, batch: DataFrame, label: str) -> None:
         totals = named(n_warnings="count(*)", n_penalties="count_if(is_penalty)", min_balance="min(balance)")
         days = named(first_date="trans_date", last_date="trans_date")
-        one_day_spells = batch.groupBy("account_id", *days).agg(*totals)
-        with computed_once(one_day_spells) as arrived:
-            pieces = [arrived, self._table.read(keys=arrived)] if self._table.exists() else [arrived]
-            self._table.upsert(self._merged(stack(pieces)), label)
+        arrived = batch.groupBy("account_id", *days).agg(*totals)
+        pieces = [arrived, self._table.read(keys=batch)] if self._table.exists() else [arrived]
+        self._table.upsert(self._merged(stack(pieces)), label)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Join pieces that overlap or lie close. An account has at most two pieces per calendar day."""

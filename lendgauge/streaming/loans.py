@@ -18,8 +18,7 @@ from lendgauge.retail.tables import APPLICATIONS, PRODUCTS, RetailTables
 from lendgauge.scorecard.model import Scorecard
 from lendgauge.scorecard.scoring import with_scores
 from lendgauge.sources.partitioned import KeyedTable
-from lendgauge.sources.scratch import materialize
-from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, computed_once, start
+from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
 
 
 class LoanDecisions:
@@ -47,7 +46,7 @@ class LoanDecisions:
         return start(self._warehouse, self.NAME, raw_loans, self._table, store, options)
 
     def _decide(self, batch: DataFrame, accounts: KeyedTable, ledger: LedgerIndex, scorecard: Scorecard) -> DataFrame:
-        loans = materialize(ingest.typed(batch, "loan"), "arrived-loans")
+        loans = ingest.typed(batch, "loan")
         valid = loans.where("reject_reason is null")
         rows = ledger.leading_up_to(valid, self._lookback.days)
         scored = with_scores(measure_loans(valid, accounts.read(keys=valid), rows, self._lookback), scorecard)
@@ -76,11 +75,10 @@ class LoanStatuses:
         """Start or resume the stream. Its state is one row of totals per loan."""
         loans = self._loans
 
-        def store(batch: DataFrame, label: str) -> None:
-            with computed_once(batch) as totals:
-                billed = loans.read(keys=totals)
-                changed = servicing.with_status(billed, totals, self._tables[PRODUCTS], self._as_of, "inner")
-                self._table.upsert(changed.select("application_id", "n_payments", *servicing.STATUS_COLUMNS), label)
+        def store(totals: DataFrame, label: str) -> None:
+            billed = loans.read(keys=totals)
+            changed = servicing.with_status(billed, totals, self._tables[PRODUCTS], self._as_of, "inner")
+            self._table.upsert(changed.select("application_id", "n_payments", *servicing.STATUS_COLUMNS), label)
 
         changed_totals = servicing.payment_totals(payments, self._as_of)
         return start(self._warehouse, self.NAME, changed_totals, self._table, store, options)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.sources.partitioned import PartitionedTable
+from lendgauge.sources.scratch import materialized_briefly
 from lendgauge.sources.tables import SCHEMAS
 
 # A backlog is cut into batches of this size.
@@ -68,16 +69,6 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key)).dropDuplicates([key])
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a batch that is read several times. Lost blocks are recomputed from the batch's files and state."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def start(
     warehouse: Warehouse,
     name: str,
@@ -86,7 +77,7 @@ def start(
     store: Callable[[DataFrame, str], None],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Run `store(batch, label)` for the new or changed `rows` of each micro-batch.
+    """Run `store(batch, label)` for the new or changed `rows` of each micro-batch, which it may read repeatedly.
 
     The last thing `store` does must be to commit to `target` under that label. After a crash Spark replays the last
     batch, and the label shows whether it was already stored.
@@ -94,11 +85,10 @@ def start(
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if target.has_label(label):
-            # The state store only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, label)
+        # The state store only advances if the batch is computed, so that happens on a replay too.
+        with materialized_briefly(batch, "batch") as computed:
+            if not target.has_label(label):
+                store(computed, label)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.stream_checkpoint(name))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}

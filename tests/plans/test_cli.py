@@ -45,3 +45,18 @@ def test_a_query_can_be_written_out(spark, data_dir, tmp_path):
     output = str(tmp_path / "out")
     assert main(["query", "status_summary", "--data", data_dir, "--output", output], spark) == 0
     assert_matches_sql(spark.read.parquet(output), statement("status_summary"), data_dir)
+
+
+def test_a_warehouse_loaded_from_parquet_serves_every_later_job(spark, warehouse, data_dir, capsys):
+    location = ["--warehouse", warehouse.location]
+    assert main(["run", *location], spark) == 1
+    jobs = {
+        "n_loaded": ["load", "--data", data_dir],
+        "skipped": ["run", "--stop-after", "fit"],
+        "decision_changed": ["rescore"],
+        "has_loan": ["prescreen", "--as-of", "1999-01-01", "--payment", "2000"],
+        "kept_metrics": ["rolling-refit", "1998"],
+    }
+    for shown, arguments in jobs.items():
+        assert main([*arguments, *location], spark) == 0
+        assert shown in capsys.readouterr().out

@@ -78,6 +78,14 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, rows):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_briefly_stored_table_takes_nothing_else_with_it(spark, rows):
+    lasting = materialize(rows((1, "a")), "test")
+    with scratch.materialized_briefly(rows((2, "b")), "test") as brief:
+        assert brief.collect() == [(2, "b")]
+    [file] = brief.inputFiles()
+    assert not FileSystem(spark, file).exists(file) and lasting.count() == 1
+
+
 def test_a_cluster_without_a_checkpoint_folder_never_gets_a_local_one(monkeypatch, tmp_path):
     monkeypatch.setattr(scratch, "_single_machine_folder", str(tmp_path))
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
