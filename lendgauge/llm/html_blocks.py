@@ -30,6 +30,8 @@ IMPLIED_ENDS = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words that are also found inside run-together names, such as "mainmenu".
+_NAME_PART = re.compile(r"advert|banner|comment(?!ary)|cookie|footer|header|menu|nav\b|sidebar")
 _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]", re.ASCII)
 
 
@@ -132,6 +134,6 @@ class _BlockParser(HTMLParser):
         while self._innermost.tag in IMPLIED_ENDS.get(tag, ("p",)):
             self.handle_endtag(self._innermost.tag)
         labels = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
-        names = frozenset(map(str.lower, _NAME.findall(labels)))
+        names = frozenset(map(str.lower, _NAME.findall(labels) + _NAME_PART.findall(labels)))
         self.elements.append(Element(tag, self._open[-1].element, self._innermost.depth + 1, names))
         return len(self.elements) - 1

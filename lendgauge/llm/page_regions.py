@@ -25,9 +25,11 @@ FURNITURE_NAMES = COMMENT_NAMES | frozenset(
 HEADER_NAMES = frozenset("header masthead".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
-# How much of an element's text counts for its parent, and the advantage of an element that looks like the main text.
+# How much of an element's text counts for its parent, the advantage of an element that is named like the main text,
+# and how many more times the text right beside a title counts.
 PARENT_SHARE = 0.6
 CONTENT_BONUS = 1.5
+TITLE_BONUS = 2
 # A sibling of the densest element continues it if its own paragraphs have this share of the text.
 SEQUEL_SHARE = 0.5
 
@@ -102,10 +104,14 @@ def _body(elements: Sequence[Element], own_text: Sequence[float]) -> set[int]:
         is_leaf = element.tag in PROSE_TAGS or element.tag in HEADING_TAGS
         paragraphs[element.parent if is_leaf else number] += own_text[number]
     nearby = _totals(elements, paragraphs, PARENT_SHARE)
-    titled = {element.parent for element in elements if element.tag == "h1"}
+    beside_title = {element.parent: own_text[element.parent] for element in elements if element.tag == "h1"}
+    for number, element in enumerate(elements):
+        if element.parent in beside_title:
+            beside_title[element.parent] += own_text[number]
 
     def appeal(number: int) -> float:
-        return nearby[number] * CONTENT_BONUS ** (bool(elements[number].names & CONTENT_NAMES) + (number in titled))
+        text = nearby[number] + TITLE_BONUS * beside_title.get(number, 0)
+        return text * CONTENT_BONUS if elements[number].names & CONTENT_NAMES else text
 
     densest = max(range(len(elements)), key=appeal)
     alike = (number for number, element in enumerate(elements) if element == elements[densest])

@@ -41,6 +41,8 @@ LAYOUTS = {
     "flat": f"{LINKS}</li>{PARAGRAPHS}<div><a href=x>Terms</a> | <a href=y>Privacy</a></div><div>© Site</div>",
     "unmarked comments": f"""<div><div>{PARAGRAPHS}</div><div><h3>Have your say</h3>
         {f"<div><div><a href=u>someone</a> wrote</div><p>{JUNK}</p><a href=r>Answer</a></div>" * 6}</div></div>""",
+    "run-together names": f'<main><div id="cookiebar">{JUNK}</div>{PARAGRAPHS}<p class="usercomments">{JUNK}</main>',
+    "longer text beside it": f"<div class='a'><p>{JUNK * 8}</p></div><div class='b'>{PARAGRAPHS}</div>",
     "teasers": f"<div>{PARAGRAPHS}</div><div>{'<article><a href=x>Read more</a> soon</article>' * 3}</div>",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>Title</h1><p><b>{ONE}<p>Yes.</i></span><p>{TWO}",
 }
