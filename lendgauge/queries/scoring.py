@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.features import account_owners
-from lendgauge.bank.tables import BankTables, typed_tables
+from lendgauge.bank.tables import BankTables, loaded_tables, typed_tables
 from lendgauge.concurrency import run_together
 from lendgauge.plans import prescreening, reports, rescoring, stages
 from lendgauge.plans.book import LoanBook
@@ -106,7 +106,8 @@ def approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard figures from one stored scoring run and return the headline numbers."""
-    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    tables = loaded_tables(stages.load_tables(warehouse, data_dir))
     return reports.publish_report(warehouse, _stored_run(warehouse, tables), tables).table(reports.HEADLINE_TABLE)
 
 

@@ -56,6 +56,7 @@ def test_arrivals_are_accounted_for_across_restarts(warehouse, deliver):
     arrivals = deliver(job, [late, unreadable, {"trans_id": 3, "trans_date": "970604", **arrival}])
     assert arrivals == [(date(1997, 6, 4), 5, 2, 1, 2, 1, 3)]
     assert [row.reject_reason for row in job.quarantine().collect()] == ["amount is missing or unreadable"]
+    assert job.ledger().delayed().transactions().collect() == [(1, 1)]
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
