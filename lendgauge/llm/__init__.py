@@ -1,7 +1,7 @@
 """Operators that turn raw pages, documents and conversations into training data for language models.
 
 Document operators take a DataFrame with `doc_id` and `text` and ignore its other columns, whatever their names.
-Nothing else in the library depends on this package.
+Texts of any length are read whole. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -34,19 +34,20 @@ class Lattice:
         widths = np.bincount(places, minlength=1)
         starts = offsets(widths)
         slots = starts[places] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
-        steps = [
-            (slice(before, before + width), slice(start, start + width))
-            for before, start, width in zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist(), strict=False)
-        ]
+
+        def neighbours(place: int) -> tuple[slice, slice]:
+            """The slots just before and at a place, of the sequences that reach it."""
+            before, start, end = starts[place - 1 : place + 2].tolist()
+            return slice(before, before + end - start), slice(start, end)
 
         evidence = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         moves = np.exp(transitions - transitions.max())
         arranged = np.empty_like(evidence)
         arranged[slots] = evidence
         forward, backward = _scaled(arranged), np.ones_like(evidence)
-        for before, here in steps:
+        for before, here in map(neighbours, range(1, len(widths))):
             forward[here] = _scaled(forward[before] @ moves * arranged[here])
-        for before, here in reversed(steps):
+        for before, here in map(neighbours, reversed(range(1, len(widths)))):
             backward[before] = _scaled((backward[here] * arranged[here]) @ moves.T)
         return cls(evidence, forward.take(slots, axis=0), backward.take(slots, axis=0), moves, places)
 

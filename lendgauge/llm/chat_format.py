@@ -139,9 +139,9 @@ def format_conversations(messages: DataFrame, template: ChatTemplate = DEFAULT_T
     `loss_spans` over the text of the learned roles, the `attachments` in order (`kind`, `uri`, `tokens` and the `start`
     of the placeholder), and `n_tokens` once those are expanded. Places are counted in code points from 0.
 
-    A null role, text or list of parts is empty, and a null part is left out. Rows without a turn number come last,
-    in a null segment. Rows with the same number are all kept, in the order of their formatted text. Null ids form one
-    conversation.
+    A null role, text or list of parts is empty, and a null part is left out. Rows without a turn number come last, in a
+    null segment. Rows with the same number are all kept, in the order of their formatted text. Null ids form one
+    conversation. Other columns are ignored, and an empty table gives an empty result.
     """
     turns = _rendered_turns(messages, template)
     in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "text", "attachments")

@@ -69,7 +69,8 @@ def find_contamination(
     """One row per document and benchmark item in it: `doc_id`, `item_id`, `n_shared`, `n_shingles`, `containment`.
 
     `items` have `item_id` and `text`. Words are runs of letters and digits, in any case. A null or wordless text
-    matches nothing, on either side. A repeated item counts once; a repeated document is reported each time.
+    matches nothing, on either side. A repeated item counts once; a repeated document is reported each time. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     found = stack(documents.select("doc_id", F.inline(search("text"))) for search in _searches(items, settings))
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

@@ -70,8 +70,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
     """For each row of `page_id`, `url` and `html`: `page_id`, `url`, the article's `text` and its `n_chars`.
 
     Character references are decoded and white space is collapsed. Broken markup is read as far as it goes. A null or
-    empty page, or one without content, has the empty text. Repeated rows and null ids are returned like any other.
-    Each page is handled where it is read, so nothing is shuffled.
+    empty page, or one without content, has the empty text. Repeated rows and null ids are returned like any other. Each
+    page is handled where it is read, so nothing is shuffled. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     extract = text_function(lambda htmls: pa.array(map(classifier.main_text, htmls.to_pylist()), pa.string()), "string")
     extracted = pages.select("page_id", "url", fields_of(F.struct(extract("html").alias("text"))))

@@ -121,9 +121,10 @@ class LanguageCrf:
 def identify_languages(documents: DataFrame, model: LanguageCrf) -> DataFrame:
     """For each row: `doc_id`, `lang_pred`, `score` and `spans`, from the whole text and nothing else.
 
-    `lang_pred` is the language with the largest expected share of the words, and `score` is that share. `spans` are
-    the runs of words with one most likely language: `start` and `end` in code points from 0, and `lang`. A text that is
-    null or has no letter is `und` with the score 0. Repeated rows and null ids are labelled like any other.
+    `lang_pred` is the language with the largest expected share of the words, and `score` is that share. `spans` are the
+    runs of words with one most likely language: `start` and `end` in code points from 0, and `lang`. A text that is
+    null or has no letter is `und` with the score 0. Repeated rows and null ids are labelled like any other. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     shared = share(documents.sparkSession, model)
     identify = text_function(lambda texts: shared().identify(texts), _RESULT, CHUNK_BYTES)

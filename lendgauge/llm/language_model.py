@@ -64,7 +64,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, max_broadcast_by
     its shards, with the same result.
 
     A null or empty text is the end token alone. Repeated rows and null ids are scored like any other. A model of no
-    texts gives every token the probability 1.
+    texts gives every token the probability 1. Other columns are ignored, and an empty table gives an empty result.
     """
     score = _score_with_broadcast if model.n_bytes <= max_broadcast_bytes else _score_at_shards
     return score(documents, model).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

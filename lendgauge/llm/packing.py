@@ -41,7 +41,7 @@ def split_documents(
 
     No token is dropped: a text longer than `max_length` continues in further parts. With `with_ids`, each sequence also
     has its `token_ids`. A null or empty text is the end-of-text token alone. Repeated rows and null ids all get
-    sequences of their own.
+    sequences of their own. Other columns are ignored, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -63,7 +63,7 @@ def pack(sequences: DataFrame, settings: PackingSettings = DEFAULT_PACKING) -> D
 
     Columns with those names are replaced. All batches but a bucket's last are full, and their ids run from 0 without a
     gap. The result does not depend on how the input is partitioned. Repeated rows take a slot each, and a null length
-    counts as 1. A sequence longer than the token budget is an error.
+    counts as 1. A sequence longer than the token budget is an error. An empty table gives no batches.
     """
     rows = sequences.select(
         F.struct("*").alias("row"),

@@ -71,6 +71,7 @@ def assess_quality(
     """For each row: `doc_id`, all measures, the names of the `failed_rules`, and `kept` if there are none.
 
     A null or empty text has no words, so all its measures are 0. Repeated rows and null ids are judged like any other.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     judged = documents.select("doc_id", _judgement(F.col("text"), rules, stop_words).alias("judgement"))
     kept = F.size("judgement.failed_rules") == 0

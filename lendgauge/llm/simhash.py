@@ -45,6 +45,7 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = DEFA
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. A repeated row is returned each
     time. A null id takes part in links but names no group, so `component_id` is null only if all ids of a group are.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     return _grouped(documents, settings).select("doc_id", "fingerprint", "component_id")
 

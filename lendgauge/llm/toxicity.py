@@ -62,7 +62,8 @@ class ToxicityModel(FactorizationMachine):
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For each row: `doc_id`, the `score` of its whole text from 0 to 1, and `predicted`, 1 from `threshold` up.
 
-    A null or empty text has the score of the bias alone. Repeated rows and null ids are scored like any other.
+    A null or empty text has the score of the bias alone. Repeated rows and null ids are scored like any other. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     scored = documents.select("doc_id", fields_of(F.struct(_score(documents, model).alias("score"))))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -49,7 +49,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule, a page is blocked if it is
     `listed`: if it has the canonical form of a `url` in `blocklist`. A URL that is null or lacks `://` has an empty
     host and path, is never listed and is allowed. Repeated pages are judged each time, null and repeated list entries
-    change nothing, and an empty list blocks nothing.
+    change nothing, and an empty list blocks nothing. Other columns are ignored, and no pages give no rows.
     """
     entries = blocklist.select(canonical_url(F.col("url")).alias("key")).distinct().dropna()
     entries, totals = materialize_with_totals(entries, "blocklist", n_bytes="sum(octet_length(key) + 64)")
