@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Its
 result is stored as Parquet in the cluster's checkpoint folder, so a lost executor never repeats an earlier stage.
+All stages read whole texts and accept an empty table, and all but the last pass every column through unchanged.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py hdfs:///corpus hdfs:///batches
 """
@@ -26,27 +27,33 @@ use_on_single_machine(tempfile.gettempdir())
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality threshold."""
+    """Keep the documents that pass every quality threshold. Null and empty texts go; repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score under 0.7. The model learns from all labelled documents, also dropped ones."""
+    """Keep the documents that score under 0.7. A null text counts as empty; repeated rows fare alike.
+
+    The model learns from the labelled rows of the whole `documents` table, also those dropped so far.
+    """
     return drop_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents whose SimHash fingerprints are linked."""
+    """Keep the lowest id of each group of documents whose SimHash fingerprints are linked.
+
+    Null and empty texts form one group. A repeated row stays once, and a null id only in a group without other ids.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
+    """Keep the documents that contain no benchmark item. Null and empty texts stay; repeated rows fare alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token sequence of the remaining documents its bucket, batch and slot."""
+    """Give every token sequence of every row its bucket, batch and slot. A null or empty text is one end token."""
     return pack(split_documents(docs, load_tokenizer()))
 
 
