@@ -4,7 +4,9 @@ See Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007). A count
 1 + floor(log2 c), and the key is inserted once for each level from 1 up to that. Reading probes the levels in turn
 until one is absent. The level found is never too low, and too high by d with a chance that falls exponentially in d.
 
-Keys are evenly spread 64-bit hashes. Their range is cut into shards, each a filter of its own that one task can build.
+The filter is cut into shards, each a filter of its own that one task can build. A key is the number of its shard
+followed by 32 bits of a hash. Those bits tell a shard's million keys apart far better than the filter itself does, so
+they are all that has to be sent to a shard.
 """
 
 from collections.abc import Iterator
@@ -19,6 +21,8 @@ BITS_PER_INSERTION = 10
 BITS_PER_PROBE = 5
 MAX_LEVEL = 63
 
+_LOWER_HALF = (1 << 32) - 1
+
 
 def level_of(counts: np.ndarray) -> np.ndarray:
     """The quantised counts."""
@@ -30,13 +34,18 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 0.75 * np.exp2(levels, dtype=float) - 0.5, 0)
 
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each key. Ascending keys have ascending shards."""
-    return ((keys >> 32) * n_shards >> 32).astype(np.int64)
+def key_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The keys of evenly spread 64-bit hashes. Ascending hashes have ascending shards."""
+    return (hashes >> 32) * n_shards >> 32 << 32 | hashes & _LOWER_HALF
+
+
+def shard_of(keys: np.ndarray) -> np.ndarray:
+    """The shard of each key."""
+    return (keys >> 32).view(np.int64)
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The bits of a shard that holds these distinct keys, sized for just them."""
+    """The bits of a shard that holds these distinct keys, sized for just them. Only their lower halves matter."""
     levels = level_of(counts)
     bits = np.zeros((int(levels.sum()) * BITS_PER_INSERTION // 64 + 1) * 64, bool)
     for level in range(1, levels.max() + 1):
@@ -59,7 +68,7 @@ class FrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, by repeated membership probes; 0 if it is absent, or its shard is."""
         levels = np.zeros(len(keys), np.uint8)
-        has_shard, shards = find(self.shards, shard_of(keys, self.n_shards))
+        has_shard, shards = find(self.shards, shard_of(keys))
         rising = np.flatnonzero(has_shard)
         for level in range(1, MAX_LEVEL + 1):
             if not len(rising):
@@ -78,7 +87,7 @@ class FrequencyFilter:
 
 def _bit_places(keys: np.ndarray, level: int, n_bits: np.ndarray | int) -> Iterator[np.ndarray]:
     """The bits that stand for a key at one level, each from the upper half of a further multiple of its hash."""
-    hashes = mix(keys + level)
+    hashes = mix(keys << 32 | level)
     for _ in range(BITS_PER_PROBE):
         yield ((hashes >> 32) * n_bits >> 32).view(np.int64)
         hashes = hashes * GOLDEN

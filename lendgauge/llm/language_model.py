@@ -16,15 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.llm.arrays import as_blobs, as_lists, distinct, from_blobs, run_starts
-from lendgauge.llm.frequency_filter import build_shard, count_of, level_of, shard_of
-from lendgauge.llm.ngrams import DEFAULT_NGRAMS, Counts, Ngrams, NgramSettings, Smoothing
+from lendgauge.llm.arrays import as_blobs, distinct, from_blobs, run_starts
+from lendgauge.llm.frequency_filter import build_shard, count_of, key_of, level_of, shard_of
+from lendgauge.llm.ngrams import DEFAULT_NGRAMS, Answers, Counts, Ngrams, NgramSettings, Smoothing
 from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
 from lendgauge.sources.scratch import materialize, materialize_with_totals
 
-# A task adds up the n-grams of up to this much text before it passes them on.
-COUNTED_BYTES = 8 << 20
+# A task folds the equal n-grams of up to this much text before it passes them on.
+FOLDED_BYTES = 8 << 20
 
+# Rows on their way to a shard and back. Each binary column is a packed array.
+_QUESTIONS = "shard bigint, tokens binary, phrases binary"
+_ANSWERS = "shard bigint, token_counts binary, token_levels binary, phrase_levels binary"
 _SHARDS = """
     shard bigint, filter binary, vocabulary binary, n_bytes bigint, n_tokens bigint, n_quantised double,
     n_distinct bigint"""
@@ -48,7 +51,7 @@ def train_language_model(documents: DataFrame, settings: NgramSettings = DEFAULT
     [(text_bytes,)] = documents.select(F.sum(F.octet_length("text"))).collect()
     n_shards = (text_bytes or 0) // settings.shard_text_bytes + 1
     partial_counts = texts.mapInArrow(
-        partial(_count_ngrams, settings.order, n_shards), "shard bigint, keys binary, counts binary"
+        partial(_count_ngrams, settings.order, n_shards), f"{_QUESTIONS}, token_counts binary, phrase_counts binary"
     )
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_bytes", "n_tokens", "n_quantised", "n_distinct")}
     shards = partial_counts.groupBy("shard").applyInArrow(_stored_shard, _SHARDS)
@@ -71,20 +74,36 @@ def score_documents(documents: DataFrame, model: LanguageModel, max_broadcast_by
 
 
 def _count_ngrams(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each stretch of text and each shard, the distinct keys and their counts as packed arrays."""
+    """For each stretch of text and each shard, the distinct tokens and phrases and their counts."""
     for batch in batches:
-        for chunk in chunks(batch["text"], COUNTED_BYTES):
-            keys = Ngrams.of(batch["text"][chunk], order).keys
-            keys, counts = np.unique(keys[keys != 0], return_counts=True)
-            yield _by_shard(n_shards, keys=keys, counts=counts.astype(np.uint32))
+        for chunk in chunks(batch["text"], FOLDED_BYTES):
+            ngrams = Ngrams.of(batch["text"][chunk], order, n_shards)
+            tokens, token_counts = np.unique(ngrams.tokens, return_counts=True)
+            phrases, phrase_counts = np.unique(ngrams.phrases[ngrams.is_whole], return_counts=True)
+            rows = _by_shard(n_shards, tokens, phrases)
+            n_tokens, n_phrases = _lengths(rows)
+            rows = rows.append_column("token_counts", as_blobs(token_counts.astype(np.uint32), n_tokens))
+            yield rows.append_column("phrase_counts", as_blobs(phrase_counts.astype(np.uint32), n_phrases))
 
 
-def _by_shard(n_shards: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row per shard of the ascending `keys`, with its part of each array as bytes."""
-    shards = shard_of(arrays["keys"], n_shards)
-    starts = run_starts(shards)
-    lengths = np.diff(starts, append=len(shards))
-    return pa.record_batch({"shard": shards[starts], **{name: as_blobs(arrays[name], lengths) for name in arrays}})
+def _by_shard(n_shards: int, tokens: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+    """One row per shard, with its part of the ascending `tokens` and the lower halves of its ascending `phrases`."""
+    owners = shard_of(key_of(tokens, n_shards)), shard_of(phrases)
+    shards = distinct(np.concatenate([numbers[run_starts(numbers)] for numbers in owners]))
+    n_tokens, n_phrases = (np.diff(numbers.searchsorted(shards, "right"), prepend=0) for numbers in owners)
+    packed = {"tokens": as_blobs(tokens, n_tokens), "phrases": as_blobs(phrases.astype(np.uint32), n_phrases)}
+    return pa.record_batch({"shard": shards, **packed})
+
+
+def _lengths(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens and of phrases in each row of `_by_shard`."""
+    return pc.binary_length(rows["tokens"]).to_numpy() // 8, pc.binary_length(rows["phrases"]).to_numpy() // 4
+
+
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and the whole phrases in rows of `_by_shard`, end to end."""
+    shards = np.repeat(rows["shard"].to_numpy().view(np.uint64), _lengths(rows)[1])
+    return from_blobs(rows["tokens"], np.uint64), shards << 32 | from_blobs(rows["phrases"], np.uint32)
 
 
 def _stored_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,88 +111,101 @@ def _stored_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     Counts are added up as they come, so a key that every task reports takes no more memory than any other.
     """
-    keys = counts = np.zeros(0, np.uint64)
+    tokens = token_counts = phrases = phrase_counts = np.zeros(0, np.uint64)
     for batch in batches:
-        keys = np.concatenate([keys, from_blobs(batch["keys"], np.uint64)])
-        counts = np.concatenate([counts, from_blobs(batch["counts"], np.uint32)])
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-    is_token = (keys & 1) == 1
-    bits, vocabulary = build_shard(keys, counts), np.column_stack([keys[is_token], counts[is_token]])
+        more_tokens, more_phrases = _unpacked(batch)
+        tokens, token_counts = _added(tokens, token_counts, more_tokens, batch["token_counts"])
+        phrases, phrase_counts = _added(phrases, phrase_counts, more_phrases, batch["phrase_counts"])
+
+    bits = build_shard(np.concatenate([tokens, phrases]), np.concatenate([token_counts, phrase_counts]))
+    vocabulary = np.column_stack([tokens, token_counts])
     shard = {
         "shard": batch["shard"][0].as_py(),
         "filter": bits,
         "vocabulary": vocabulary.tobytes(),
         "n_bytes": len(bits) + vocabulary.nbytes,
-        "n_tokens": int(counts[is_token].sum()),
-        "n_quantised": float(count_of(level_of(counts[is_token])).sum()),
+        "n_tokens": int(token_counts.sum()),
+        "n_quantised": float(count_of(level_of(token_counts)).sum()),
         "n_distinct": len(vocabulary),
     }
     yield pa.RecordBatch.from_pylist([shard])
 
 
+def _added(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: pa.BinaryArray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of both lists in ascending order, and the sum of the counts of each."""
+    keys, counts = np.concatenate([keys, more_keys]), np.concatenate([counts, from_blobs(more_counts, np.uint32)])
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
 def _score_with_broadcast(documents: DataFrame, model: LanguageModel) -> DataFrame:
     counts = share(documents.sparkSession, Counts.of(model.shards.toLocalIterator(), model.n_shards))
-    smoothing = model.smoothing
+    smoothing, n_shards = model.smoothing, model.n_shards
 
     def score(texts: pa.Array) -> pa.StructArray:
-        ngrams = Ngrams.of(texts, smoothing.settings.order)
-        keys, places = np.unique(ngrams.keys, return_inverse=True)
-        return smoothing.scores(ngrams, counts().look_up(keys).take(places, axis=0))
+        ngrams = Ngrams.of(texts, smoothing.settings.order, n_shards)
+        return smoothing.scores(ngrams, counts().look_up(*ngrams.questions()))
 
     return documents.select("doc_id", fields_of(text_function(score, _SCORES)("text")))
 
 
 def _score_at_shards(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Texts are stored in numbered chunks. Each chunk sends its distinct keys to their shards and gets the answers."""
+    """Texts wait in numbered, compressed parcels. Each sends its questions to their shards and gets the answers."""
     smoothing, n_shards, order = model.smoothing, model.n_shards, model.smoothing.settings.order
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = [chunk.stop - chunk.start for chunk in chunks(batch["text"])]
-            yield pa.record_batch({name: as_lists(batch[name], lengths) for name in ("doc_id", "text")})
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _each_row(batches):
-            requests = _by_shard(n_shards, keys=distinct(Ngrams.of(chunk["text"].values, order).keys.ravel()))
-            yield requests.append_column("chunk", pa.repeat(chunk["chunk"], len(requests)))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shard comes ahead of the requests for it."""
-        counts = Counts.of([], n_shards)
         for batch in batches:
-            for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
-                if batch["filter"][start].is_valid:
-                    counts, start = Counts.of(batch[start : start + 1].to_pylist(), n_shards), start + 1
-                requests = batch[start:end]
-                found = counts.look_up(from_blobs(requests["keys"], np.uint64))
-                replies = as_blobs(found, pc.binary_length(requests["keys"]).to_numpy() // 8)
-                yield requests.select(["chunk", "shard"]).append_column("found", replies)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _each_row(batches):
-            ngrams = Ngrams.of(chunk["text"].values, order)
-            answers = from_blobs(chunk["found"].values, np.int64).reshape(-1, 2)
-            scores = smoothing.scores(ngrams, answers[np.unique(ngrams.keys, return_inverse=True)[1]])
-            yield pa.RecordBatch.from_struct_array(scores).add_column(0, "doc_id", chunk["doc_id"].values)
+            for number, content in zip(batch["parcel"], batch["content"], strict=True):
+                questions = _by_shard(n_shards, *Ngrams.of(_opened(content)["text"], order, n_shards).questions())
+                yield questions.append_column("parcel", pa.repeat(number, len(questions)))
+
+    def score(parcel: pa.Table, replies: pa.Table) -> pa.Table:
+        rows, replies = _opened(parcel["content"][0]), replies.sort_by("shard")
+        answers = Answers(*map(from_blobs, replies.select(Answers._fields).columns, (np.int64, np.uint8, np.uint8)))
+        scores = smoothing.scores(Ngrams.of(rows["text"], order, n_shards), answers)
+        return pa.Table.from_struct_array(scores).add_column(0, "doc_id", rows["doc_id"])
 
     texts = documents.select("doc_id", clean_text("text").alias("text"))
-    id_type = dict(texts.dtypes)["doc_id"]
-    gathered = texts.mapInArrow(gather, f"doc_id array<{id_type}>, text array<string>")
-    stored = materialize(gathered.withColumn("chunk", F.monotonically_increasing_id()), "scored-texts")
+    parcels = texts.mapInArrow(_parcels, "content binary").withColumn("parcel", F.monotonically_increasing_id())
+    parcels = materialize(parcels, "parcels")
     replies = (
-        stored.mapInArrow(ask, "shard bigint, keys binary, chunk bigint")
+        parcels.mapInArrow(ask, f"{_QUESTIONS}, parcel bigint")
         .unionByName(model.shards.select("shard", "filter", "vocabulary"), allowMissingColumns=True)
         .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("chunk"))
-        .mapInArrow(answer, "chunk bigint, shard bigint, found binary")
-        .groupBy("chunk")
-        .agg(F.expr("sort_array(collect_list(struct(shard, found))).found as found"))
+        .sortWithinPartitions("shard", F.asc_nulls_first("parcel"))
+        .mapInArrow(partial(_answer, n_shards), f"parcel bigint, {_ANSWERS}")
     )
-    return stored.join(replies.hint("merge"), "chunk").mapInArrow(score, f"doc_id {id_type}, {_SCORES}")
+    reunited = parcels.groupBy("parcel").cogroup(replies.groupBy("parcel"))
+    return reunited.applyInArrow(score, f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORES}")
+
+
+def _answer(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of answers for each row of questions. Each shard comes ahead of the questions for it."""
+    counts = Counts.of([], n_shards)
+    for batch in batches:
+        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
+            if batch["filter"][start].is_valid:
+                counts, start = Counts.of(batch[start : start + 1].to_pylist(), n_shards), start + 1
+            questions = batch[start:end]
+            n_tokens, n_phrases = _lengths(questions)
+            packed = map(as_blobs, counts.look_up(*_unpacked(questions)), (n_tokens, n_tokens, n_phrases))
+            columns = [questions["parcel"], questions["shard"], *packed]
+            yield pa.record_batch(columns, ["parcel", "shard", *Answers._fields])
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch of rows as one value: an Arrow stream, compressed more tightly than a shuffle would."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    for batch in batches:
+        for chunk in chunks(batch["text"], FOLDED_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write(batch[chunk])
+            yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (row for batch in batches for row in batch.to_struct_array())
+def _opened(parcel: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(parcel.as_py()).read_next_batch()

@@ -1,20 +1,21 @@
 """What a task does for the n-gram model: hash a text's n-grams, look up their counts and smooth them.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token, which also serves as
-the context of a first word. N-grams are told apart by 63-bit hashes.
+the context of a first word. Tokens are told apart by 64-bit hashes. Longer n-grams, called phrases, are only ever seen
+by the filter, and go by their shorter keys in it.
 """
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from lendgauge.llm.arrays import GOLDEN, as_structs, find, mix, offsets, ranges
-from lendgauge.llm.frequency_filter import FrequencyFilter, count_of
+from lendgauge.llm.arrays import GOLDEN, as_structs, distinct, find, mix, offsets, ranges
+from lendgauge.llm.frequency_filter import FrequencyFilter, count_of, key_of
 from lendgauge.llm.words import split_at_spaces
 
 # No word holds white space.
@@ -44,24 +45,39 @@ class Ngrams:
     """The n-grams of several texts.
 
     Attributes:
-        keys: at `[n - 1, i]`, the hash of the n-gram that ends in token i. It is odd just for single tokens, and 0 if
-            the n-gram would reach back past the start of its text.
+        tokens: the hash of each token.
+        phrases: at `[n - 2, i]`, the key of the n-gram that ends in token i.
+        is_whole: whether that n-gram stays within its text.
         lengths: the number of tokens in each text.
     """
 
-    keys: np.ndarray
+    tokens: np.ndarray
+    phrases: np.ndarray
+    is_whole: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, order: int) -> "Ngrams":
+    def of(cls, texts: pa.Array, order: int, n_shards: int) -> "Ngrams":
         """Hash all n-grams of 1 to `order` tokens."""
-        tokens = [np.fromiter(map(xxh64_intdigest, [*words, END_TOKEN]), np.uint64) for words in split_at_spaces(texts)]
-        lengths = np.array(list(map(len, tokens)))
-        keys, places = np.empty((order, lengths.sum()), np.uint64), ranges(0, lengths)
-        keys[0] = np.concatenate(tokens) | 1
-        for n in range(1, order):
-            keys[n] = (mix(np.roll(keys[n - 1], 1) * GOLDEN + keys[0]) << 1) * (places >= n - 1)
-        return cls(keys, lengths)
+        hashed = [np.fromiter(map(xxh64_intdigest, [*words, END_TOKEN]), np.uint64) for words in split_at_spaces(texts)]
+        tokens, lengths = np.concatenate(hashed), np.array(list(map(len, hashed)))
+        hashes, phrases = tokens, np.empty((order - 1, len(tokens)), np.uint64)
+        for row in range(order - 1):
+            hashes = mix(np.roll(hashes, 1) * GOLDEN + tokens)
+            phrases[row] = key_of(hashes, n_shards)
+        return cls(tokens, phrases, ranges(0, lengths) >= np.arange(order - 1)[:, None], lengths)
+
+    def questions(self) -> tuple[np.ndarray, np.ndarray]:
+        """What has to be looked up to score the texts: their distinct tokens and phrases, each in ascending order."""
+        return distinct(self.tokens), distinct(self.phrases.ravel())
+
+
+class Answers(NamedTuple):
+    """What the model knows of some tokens and phrases."""
+
+    token_counts: np.ndarray
+    token_levels: np.ndarray
+    phrase_levels: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -84,14 +100,12 @@ class Counts(FrequencyFilter):
         tokens, token_counts = vocabulary[:, 0].copy(), vocabulary[:, 1].astype(np.int64)
         return cls(n_shards, numbers, starts, sizes, np.frombuffer(data, np.uint8), tokens, token_counts)
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """A row for each key: its level in the filter, and its exact count if it is a single token."""
-        answers = np.zeros((len(keys), 2), np.int64)
-        answers[:, 0] = self.levels(keys)
-        single = np.flatnonzero(keys & 1)
-        known, places = find(self.tokens, keys[single])
-        answers[single[known], 1] = self.token_counts[places]
-        return answers
+    def look_up(self, tokens: np.ndarray, phrases: np.ndarray) -> Answers:
+        """The exact count of each token, and the level in the filter of each token and each phrase."""
+        known, places = find(self.tokens, tokens)
+        token_counts = np.zeros(len(tokens), np.int64)
+        token_counts[known] = self.token_counts[places]
+        return Answers(token_counts, self.levels(key_of(tokens, self.n_shards)), self.levels(phrases))
 
 
 @dataclass(frozen=True)
@@ -103,15 +117,16 @@ class Smoothing:
     n_quantised: float
     n_distinct: int
 
-    def scores(self, ngrams: Ngrams, answers: np.ndarray) -> pa.StructArray:
-        """The token counts and both scores of each text, given what `Counts.look_up` answers for `ngrams.keys`."""
-        levels, exact = answers[..., 0], answers[0, :, 1]
-        probability = (count_of(levels[0]) + 1) / (self.n_quantised + self.n_distinct + 1)
-        shorter = levels[0]
-        for n in range(1, self.settings.order):
-            context = np.roll(shorter, 1) * (ngrams.keys[n] != 0)
+    def scores(self, ngrams: Ngrams, answers: Answers) -> pa.StructArray:
+        """The token counts and both scores of each text, given the answers to its `questions`."""
+        token_places = np.unique(ngrams.tokens, return_inverse=True)[1]
+        phrase_places = np.unique(ngrams.phrases, return_inverse=True)[1]
+        exact, shorter = answers.token_counts[token_places], answers.token_levels[token_places]
+        probability = (count_of(shorter) + 1) / (self.n_quantised + self.n_distinct + 1)
+        for levels, is_whole in zip(answers.phrase_levels[phrase_places], ngrams.is_whole, strict=True):
+            context = np.roll(shorter, 1) * is_whole
             # No n-gram is more frequent than its two parts, which cancels many false positives.
-            shorter = np.minimum(levels[n], np.minimum(context, shorter))
+            shorter = np.minimum(levels, np.minimum(context, shorter))
             weight = self.settings.context_weight * (context > 0)
             probability += weight * (count_of(shorter) / np.maximum(count_of(context), 1) - probability)
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from lendgauge.llm import frequency_filter
-from lendgauge.llm.frequency_filter import FrequencyFilter, build_shard, level_of
+from lendgauge.llm.frequency_filter import FrequencyFilter, build_shard, key_of, level_of
 from lendgauge.llm.language_model import score_documents, train_language_model
 from lendgauge.llm.ngrams import NgramSettings
 from lendgauge.llm.queries import UNIGRAM_BASELINE_SQL, language_model_scores
@@ -36,7 +36,7 @@ def plain_score(text, order, weight=0.3):
 
 def test_the_filter_never_underestimates_and_seldom_overestimates():
     random = np.random.default_rng(0)
-    keys, strangers = random.integers(2**64, size=(2, 20_000), dtype=np.uint64)
+    keys, strangers = key_of(random.integers(2**64, size=(2, 20_000), dtype=np.uint64), n_shards=1)
     counts = random.zipf(1.8, len(keys))
     data = np.frombuffer(build_shard(keys, counts), np.uint8)
     bloom = FrequencyFilter(1, np.array([0]), np.array([0]), np.array([len(data)]), data)
@@ -55,9 +55,13 @@ def test_without_false_positives_it_is_the_interpolated_model(spark, monkeypatch
     assert_same_rows(found, [(doc_id, plain_score(text, order)) for doc_id, text in rows])
 
 
-@pytest.mark.parametrize("training", [TRAINING, [(1, "a " * 9000)]], ids=["full shards", "empty shards"])
-def test_a_model_too_large_to_broadcast_scores_odd_rows_the_same(spark, training):
-    model = train_language_model(documents(spark, training), NgramSettings(3, shard_text_bytes=1000))
+@pytest.mark.parametrize(
+    ("training", "order"),
+    [(TRAINING, 3), ([(1, "a " * 9000)], 3), (TRAINING, 1)],
+    ids=["full shards", "empty shards", "no phrases"],
+)
+def test_a_model_too_large_to_broadcast_scores_odd_rows_the_same(spark, training, order):
+    model = train_language_model(documents(spark, training), NgramSettings(order, shard_text_bytes=1000))
     rows = documents(spark, [*TRAINING, *ODD_DOCUMENTS])
     scores = score_documents(rows, model)
     assert_same_frames(score_documents(rows, model, max_broadcast_bytes=0), scores)
