@@ -188,6 +188,7 @@ _ARGUMENTS = {
     "--posted-before": {"type": date.fromisoformat, "help": "first UTC posting date after the load"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute'; else stop when caught up"},
     "--state-partitions": {"type": int, "help": "tasks that share the state, fixed at the first start"},
+    "--horizon": {"help": "how far out of arrival order rows can come, such as '30 days'; else all ids are kept"},
     "--output": {"help": "new folder to write the result to as Parquet; else its first rows are shown"},
     "loan_ids": {"nargs": "+", "type": int, "metavar": "loan_id"},
     "customer_ids": {"nargs": "+", "type": int, "metavar": "customer_id"},
@@ -211,7 +212,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     score_history: ["--warehouse", "--data", "--as-of"],
     update_loans: ["--warehouse", "--data", "--as-of"],
     apply_postings: ["--warehouse", "--data", "--load-no", "--posted-from", "--posted-before"],
-    stream_ledger: ["table", "--warehouse", "--inbox", "--every", "--state-partitions"],
+    stream_ledger: ["table", "--warehouse", "--inbox", "--every", "--state-partitions", "--horizon"],
     stream_loans: ["--warehouse", "--inbox", "--every", "--state-partitions"],
     stream_payments: ["--warehouse", "--inbox", "--data", "--as-of", "--every", "--state-partitions"],
     query: ["name", "--data", "--output"],
@@ -246,7 +247,7 @@ def _after_run(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _stream_options(args: Namespace) -> StreamOptions:
-    return StreamOptions(args.every, args.state_partitions)
+    return StreamOptions(args.every, args.state_partitions, getattr(args, "horizon", None))
 
 
 def _show(rows: DataFrame) -> None:

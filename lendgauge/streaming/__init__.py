@@ -1,6 +1,6 @@
 """Structured Streaming jobs over folders into which Parquet files keep arriving.
 
-None of them has a watermark: a bank may not drop a row for being late, however late it is. What has to be remembered
-lives in Spark's state store or in partitioned tables. A batch looks up its own keys in the one and reads only the
-partitions that those keys fall into of the other. A batch with keys in every partition does read a whole table.
+None of them has a watermark on booking dates: a bank may not drop a row for being late, however late it is. What has to
+be remembered lives in Spark's state store or in partitioned tables. A batch looks up its own keys in the one and reads
+only the partitions that those keys fall into of the other. A batch with keys in every partition reads a whole table.
 """

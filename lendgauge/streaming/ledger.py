@@ -33,7 +33,8 @@ class LedgerIngest:
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         dated = raw_ledger.withColumns(computed(received_date=RECEIVED_ON))
-        new = ingest.screened(first_arrivals(dated, "trans_id"), "trans", carry=["received_at", "received_date"])
+        first = first_arrivals(dated, "trans_id", options.horizon)
+        new = ingest.screened(first, "trans", carry=["received_at", "received_date"])
         # Copies vanish in the deduplication, so every row also sends a bare receipt past it to be counted.
         receipts = dated.select("received_date")
         return start(self._warehouse, self.NAME, stack([new, receipts]), self._arrivals, self._store, options)
@@ -90,8 +91,9 @@ class AccountMonths:
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        typed = Ledger(raw_ledger, is_raw=True).with_copies("trans_date", "trans_type", "amount", "balance")
-        rows = first_arrivals(typed, "trans_id")
+        ledger = Ledger(raw_ledger, is_raw=True)
+        typed = ledger.with_copies("received_at", "trans_date", "trans_type", "amount", "balance")
+        rows = first_arrivals(typed, "trans_id", options.horizon)
         totals = named(
             n_transactions="count(*)",
             money_in=money_sum(MONEY_IN),
@@ -120,8 +122,10 @@ class WarningSpells:
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = Ledger(raw_ledger, is_raw=True).warnings().with_copies("trans_date", "balance", is_penalty=is_penalty())
-        return start(self._warehouse, self.NAME, first_arrivals(rows, "trans_id"), self._table, self._store, options)
+        warnings = Ledger(raw_ledger, is_raw=True).warnings()
+        typed = warnings.with_copies("received_at", "trans_date", "balance", is_penalty=is_penalty())
+        rows = first_arrivals(typed, "trans_id", options.horizon)
+        return start(self._warehouse, self.NAME, rows, self._table, self._store, options)
 
     def _store(self, batch: DataFrame, label: str) -> None:
         totals = named(n_warnings="count(*)", n_penalties="count_if(is_penalty)", min_balance="min(balance)")

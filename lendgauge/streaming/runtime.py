@@ -39,10 +39,14 @@ class StreamOptions:
         every: keep running with a batch at this interval, such as "1 minute". Without it, stop when caught up.
         state_partitions: how many tasks share the state. This is fixed at the first start, and every one of them
             commits in every batch, so about one per core suits. By default, the session's shuffle partitions.
+        horizon: bounds the ids that a ledger stream remembers. It is a promise, such as "30 days", that no row is first
+            delivered after one whose `received_at` is that much later. An older row is then taken for a copy. This too
+            is fixed at the first start. Without it, every id is kept and rows may come in any order.
     """
 
     every: str | None = None
     state_partitions: int | None = None
+    horizon: str | None = None
 
 
 CATCH_UP = StreamOptions()
@@ -54,11 +58,14 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int = MAX
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
-def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+def first_arrivals(rows: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
     """The first row of each numeric `key` in a stream whose repeated rows are exact copies.
 
     Streaming deduplication has no partial step, and would send every copy to the one task that holds its key. So each
     reading task first folds the copies within every Arrow batch of keys, which thins a flood of them ten-thousandfold.
+
+    With a `horizon`, keys are forgotten once their `received_at` is that far behind the newest. A copy carries the time
+    of its first arrival, so it is recognised however late it comes: by its key, and afterwards by its age.
     """
 
     def is_first_in_batch(keys: pa.Array) -> pa.Array:
@@ -66,7 +73,10 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
         is_first[np.unique(keys.dictionary_encode("encode").indices, return_index=True)[1]] = True
         return pa.array(is_first)
 
-    return rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key)).dropDuplicates([key])
+    folded = rows.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key))
+    if horizon:
+        return folded.withWatermark("received_at", horizon).dropDuplicates([key, "received_at"])
+    return folded.dropDuplicates([key])
 
 
 def start(

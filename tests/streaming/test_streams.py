@@ -59,6 +59,23 @@ def test_arrivals_are_accounted_for_across_restarts(warehouse, deliver):
     assert job.ledger().delayed().transactions().collect() == [(1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "counted"), [(LedgerIngest, "n_loaded"), (AccountMonths, "n_transactions"), (WarningSpells, "n_warnings")]
+)
+def test_a_horizon_forgets_old_ids_but_admits_no_copy_and_loses_no_late_row(spark, warehouse, tmp_path, kind, counted):
+    january = [overdraft(trans_id, "970101", received_at=utc(1997, 1, 1, 12)) for trans_id in range(1, 21)]
+    june = overdraft(21, "970601", received_at=utc(1997, 6, 1, 12))
+    late_and_overtaken = overdraft(22, "960101", received_at=utc(1997, 5, 20, 12))
+    job, inbox = kind(warehouse), tmp_path / "inbox"
+    for number, rows in enumerate([[*january, june], [*january, june, late_and_overtaken]]):
+        write_table(inbox / f"{number}.parquet", "raw_ledger", rows)
+        query = job.start(read_inbox(spark, str(inbox), "raw_ledger"), StreamOptions(None, 1, horizon="30 days"))
+        query.awaitTermination()
+        forgotten = sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
+        assert forgotten == (0 if number else len(january))
+    assert sum(row[counted] for row in job.read().collect()) == 22
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_crash_around_the_commit_neither_loses_nor_repeats_a_row(warehouse, deliver, monkeypatch, after_commit):
     job, commit = AccountMonths(warehouse), FileSystem.create
