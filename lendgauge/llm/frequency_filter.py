@@ -11,6 +11,7 @@ they are all that has to be sent to a shard.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
@@ -18,10 +19,14 @@ from lendgauge.llm.arrays import GOLDEN, find, mix
 
 # About one false positive in a hundred probes.
 BITS_PER_INSERTION = 10
-BITS_PER_PROBE = 5
+# A probe reads this many 64-bit words and tests three bits in each. Few reads matter, as nearly all miss the cache.
+WORDS_PER_PROBE = 2
 MAX_LEVEL = 63
 
 _LOWER_HALF = (1 << 32) - 1
+_PATTERN_BITS = 12
+_TRIPLES = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], 3)], np.uint64)
+_PATTERNS = _TRIPLES[np.argsort(mix(_TRIPLES))[: 1 << _PATTERN_BITS]]
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -36,7 +41,8 @@ def count_of(levels: np.ndarray) -> np.ndarray:
 
 def key_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """The keys of evenly spread 64-bit hashes. Ascending hashes have ascending shards."""
-    return (hashes >> 32) * n_shards >> 32 << 32 | hashes & _LOWER_HALF
+    shards = (hashes >> 32) * n_shards >> 32
+    return (shards << 32) | (hashes & _LOWER_HALF)
 
 
 def shard_of(keys: np.ndarray) -> np.ndarray:
@@ -47,23 +53,23 @@ def shard_of(keys: np.ndarray) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of a shard that holds these distinct keys, sized for just them. Only their lower halves matter."""
     levels = level_of(counts)
-    bits = np.zeros((int(levels.sum()) * BITS_PER_INSERTION // 64 + 1) * 64, bool)
+    words = np.zeros(int(levels.sum()) * BITS_PER_INSERTION // 64 + 1, np.uint64)
     for level in range(1, levels.max() + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for places in _bit_places(keys, level, len(bits)):
-            bits[places] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        for places, patterns in _signature(keys, level, len(words)):
+            np.bitwise_or.at(words, places, patterns)
+    return words.tobytes()
 
 
 @dataclass(frozen=True)
 class FrequencyFilter:
-    """Some or all of `n_shards` shards: their ascending numbers, and the start and size in `data` of each, in bytes."""
+    """Some or all of `n_shards` shards: their ascending numbers, and the start and size of each among the `words`."""
 
     n_shards: int
     shards: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
-    data: np.ndarray
+    words: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, by repeated membership probes; 0 if it is absent, or its shard is."""
@@ -73,21 +79,22 @@ class FrequencyFilter:
         for level in range(1, MAX_LEVEL + 1):
             if not len(rising):
                 break
-            present = self._contains(keys[rising], level, shards)
+            present = np.flatnonzero(self._contains(keys[rising], level, shards))
             rising, shards = rising[present], shards[present]
             levels[rising] = level
         return levels
 
     def _contains(self, keys: np.ndarray, level: int, shards: np.ndarray) -> np.ndarray:
-        starts, present = self.starts[shards], np.ones(len(keys), np.uint8)
-        for places in _bit_places(keys, level, self.sizes.astype(np.uint64)[shards] * 8):
-            present &= self.data[starts + (places >> 3)] >> (places & 7).astype(np.uint8)
-        return present.view(bool)
+        starts, present = self.starts[shards], np.ones(len(keys), bool)
+        for places, patterns in _signature(keys, level, self.sizes[shards].view(np.uint64)):
+            present &= (self.words[starts + places] & patterns) == patterns
+        return present
 
 
-def _bit_places(keys: np.ndarray, level: int, n_bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits that stand for a key at one level, each from the upper half of a further multiple of its hash."""
+def _signature(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words that stand for a key at one level and its bits in them, each from a further multiple of its hash."""
     hashes = mix(keys << 32 | level)
-    for _ in range(BITS_PER_PROBE):
-        yield ((hashes >> 32) * n_bits >> 32).view(np.int64)
-        hashes = hashes * GOLDEN
+    for _ in range(WORDS_PER_PROBE):
+        hashes *= GOLDEN
+        patterns = _PATTERNS[(hashes << 32 >> (64 - _PATTERN_BITS)).view(np.int64)]
+        yield ((hashes >> 32) * n_words >> 32).view(np.int64), patterns

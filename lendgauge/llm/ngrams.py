@@ -92,13 +92,13 @@ class Counts(FrequencyFilter):
         """Put together stored shards, which may come in any order."""
         data, layout, vocabularies = bytearray(), [], {}
         for row in shards:
-            layout.append((row["shard"], len(data), len(row["filter"])))
+            layout.append((row["shard"], len(data) // 8, len(row["filter"]) // 8))
             data += row["filter"]
             vocabularies[row["shard"]] = row["vocabulary"]
         numbers, starts, sizes = np.array(sorted(layout), np.int64).reshape(-1, 3).T
         vocabulary = np.frombuffer(b"".join(map(vocabularies.pop, numbers)), np.uint64).reshape(-1, 2)
         tokens, token_counts = vocabulary[:, 0].copy(), vocabulary[:, 1].astype(np.int64)
-        return cls(n_shards, numbers, starts, sizes, np.frombuffer(data, np.uint8), tokens, token_counts)
+        return cls(n_shards, numbers, starts, sizes, np.frombuffer(data, np.uint64), tokens, token_counts)
 
     def look_up(self, tokens: np.ndarray, phrases: np.ndarray) -> Answers:
         """The exact count of each token, and the level in the filter of each token and each phrase."""

@@ -38,11 +38,11 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     random = np.random.default_rng(0)
     keys, strangers = key_of(random.integers(2**64, size=(2, 20_000), dtype=np.uint64), n_shards=1)
     counts = random.zipf(1.8, len(keys))
-    data = np.frombuffer(build_shard(keys, counts), np.uint8)
-    bloom = FrequencyFilter(1, np.array([0]), np.array([0]), np.array([len(data)]), data)
+    words = np.frombuffer(build_shard(keys, counts), np.uint64)
+    bloom = FrequencyFilter(1, np.array([0]), np.array([0]), np.array([len(words)]), words)
     errors = bloom.levels(keys) - level_of(counts)
     assert errors.min() == 0 and np.mean(errors > 0) < 0.02 and np.mean(bloom.levels(strangers) > 0) < 0.02
-    assert len(data) < 3 * len(keys)
+    assert words.nbytes < 3 * len(keys)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
