@@ -1,7 +1,11 @@
+import pytest
+
 from lendgauge.cli import main
 from lendgauge.plans import reports, retail
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
+from lendgauge.streaming.ledger import AccountMonths
+from tests.builders import utc, write_table
 from tests.compare import assert_matches_sql
 
 
@@ -41,6 +45,16 @@ def test_postings_are_loaded_by_period(spark, warehouse, data_dir):
     assert_matches_sql(retail.monthly_activity(warehouse), statement("merge_late_postings"), data_dir)
 
 
+@pytest.mark.parametrize(("options", "n_counted"), [([], 2), (["--horizon", "30 days"], 1)])
+def test_only_a_horizon_turns_away_a_row_delivered_months_out_of_order(spark, warehouse, tmp_path, options, n_counted):
+    places = ["--warehouse", warehouse.location, "--inbox", str(tmp_path / "inbox")]
+    for month in (6, 1):
+        row = {"trans_id": month, "received_at": utc(1997, month, 1, 12)}
+        write_table(tmp_path / "inbox" / f"{month}.parquet", "raw_ledger", [row])
+        assert main(["stream-ledger", "account-months", *places, *options], spark) == 0
+    assert [row.n_transactions for row in AccountMonths(warehouse).read().collect()] == [n_counted]
+
+
 def test_a_query_can_be_written_out(spark, data_dir, tmp_path):
     output = str(tmp_path / "out")
     assert main(["query", "status_summary", "--data", data_dir, "--output", output], spark) == 0
