@@ -4,11 +4,12 @@ The log-odds of an example are a bias, plus a weight for each of its features, p
 every two of them. The sum over pairs takes linear time, as half of the squared sum minus the sum of squares.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from lendgauge.llm.arrays import offsets, ranges, row_numbers, sum_by
+from lendgauge.llm.arrays import offsets
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,7 @@ class MachineSettings:
 
     Attributes:
         n_factors: the length of each feature's factor vector.
-        steps, batch_size: the number of updates, and the most examples in each.
+        steps, batch_size: the number of updates, and the examples in each, on average and if there are so many.
         weight_rate, factor_rate: the AdaGrad learning rates.
         weight_penalty, factor_penalty: an L1 penalty on weights and an L2 penalty on factors. Each grows with the root
             of a feature's occurrences, as chance associations do, so that only real effects outweigh it.
@@ -54,47 +55,63 @@ class FactorizationMachine:
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The gradients of the summed log loss by the bias, the weights and the factors."""
         probabilities, factor_sums = self._forward(features, lengths)
-        errors, owners = probabilities - labels, row_numbers(lengths)
-        of_weights = np.bincount(features, errors[owners], len(self.weights))
-        pulls = sum_by(features, (errors[:, None] * factor_sums).take(owners, axis=0), len(self.weights))
-        return errors.sum(), of_weights, pulls - of_weights[:, None] * self.factors
+        errors = probabilities - labels
+        of_weights = np.bincount(features, np.repeat(errors, lengths), len(self.weights))
+        of_factors = self.factors * -of_weights.astype(self.factors.dtype)[:, None]
+        for column, sums in zip(of_factors.T, factor_sums, strict=True):
+            np.add.at(column, features, np.repeat((errors * sums).astype(column.dtype), lengths))
+        return errors.sum(), of_weights, of_factors
 
     def _forward(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        owners = row_numbers(lengths)
-        factor_sums = sum_by(owners, self.factors.take(features, axis=0), len(lengths))
-        singles = self.weights - (self.factors**2).sum(axis=1) / 2
-        log_odds = self.bias + np.bincount(owners, singles[features], len(lengths)) + (factor_sums**2).sum(axis=1) / 2
+        features, is_filled = features.astype(np.intp, copy=False), lengths > 0
+        starts = offsets(lengths)[:-1][is_filled]
+
+        def per_example(values: np.ndarray) -> np.ndarray:
+            sums = np.zeros(len(lengths))
+            sums[is_filled] = np.add.reduceat(values.take(features), starts)
+            return sums
+
+        factor_sums = np.array([per_example(column) for column in self.factors.T])
+        singles = self.weights - np.einsum("ij,ij->i", self.factors, self.factors) / 2
+        log_odds = self.bias + per_example(singles) + (factor_sums**2).sum(axis=0) / 2
         return np.exp(-np.logaddexp(0, -log_odds)), factor_sums
 
 
 def fit_machine(
-    features: np.ndarray,
-    lengths: np.ndarray,
+    examples: Sequence[np.ndarray],
     labels: np.ndarray,
+    shares: np.ndarray,
     is_telling: np.ndarray,
     settings: MachineSettings = DEFAULT_MACHINE,
 ) -> FactorizationMachine:
     """Minimise the penalised log loss. `is_telling` has a flag per feature. Without examples, the bias is 0.
 
+    Each example is an array of its distinct features. Its share, up to 1, says how much it counts: it is drawn into
+    batches in proportion.
+
     Weights are found by dual averaging (Xiao, 2010), which leaves those of irrelevant features at exactly 0. That keeps
     a long text, which has many features, from drifting toward either label.
     """
-    random, starts, n_features = np.random.default_rng(0), offsets(lengths), len(is_telling)
-    bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    weights, factors = np.zeros(n_features), random.normal(0, 0.01, (n_features, settings.n_factors))
-
-    batch_size = min(settings.batch_size, len(labels))
-    batch_share = batch_size / max(len(labels), 1)
+    random, n_features = np.random.default_rng(0), len(is_telling)
+    lengths = np.array([len(features) for features in examples], int)
+    bias = np.log((shares[labels == 1].sum() + 1) / (shares[labels == 0].sum() + 1))
+    weights = np.zeros(n_features)
+    # Factors are stored and worked on column by column, which keeps temporary arrays small for a large vocabulary.
+    factors = random.normal(0, 0.01, (n_features, settings.n_factors)).astype(np.float32, order="F")
+
+    batch_share = settings.batch_size / max(float(shares.sum()), settings.batch_size)
     weight_penalties = np.where(is_telling, settings.telling_penalty, settings.weight_penalty)
-    l1 = batch_share * weight_penalties * np.sqrt(np.bincount(features, minlength=n_features))
-    l2 = batch_share * settings.factor_penalty * np.sqrt(np.bincount(features, np.repeat(lengths, lengths), n_features))
+    l1 = batch_share * weight_penalties * np.sqrt(feature_totals(examples, shares, n_features))
+    l2 = batch_share * settings.factor_penalty * np.sqrt(feature_totals(examples, lengths, n_features), dtype="float32")
 
     weight_total = np.zeros_like(weights)
     bias_history, weight_history, factor_history = 1.0, np.ones_like(weights), np.ones_like(factors)
     for step in range(1, settings.steps + 1):
-        batch = random.choice(len(labels), batch_size, replace=False)
+        batch = np.flatnonzero(random.random(len(labels)) < batch_share * shares)
+        if not len(batch):
+            continue
         of_bias, of_weights, of_factors = FactorizationMachine(bias, weights, factors).gradients(
-            features[ranges(starts[batch], lengths[batch])], lengths[batch], labels[batch]
+            np.concatenate([examples[number] for number in batch], dtype=np.intp), lengths[batch], labels[batch]
         )
         bias_history += of_bias**2
         bias -= settings.weight_rate * of_bias / np.sqrt(bias_history)
@@ -104,7 +121,17 @@ def fit_machine(
         surplus = np.sign(weight_total) * np.maximum(np.abs(weight_total) - step * l1, 0)
         weights = -settings.weight_rate * surplus / np.sqrt(weight_history)
 
-        factor_history += of_factors**2
-        rates = settings.factor_rate / np.sqrt(factor_history)
-        factors = (factors - rates * of_factors) / (1 + rates * l2[:, None])
+        for column, slopes, history in zip(factors.T, of_factors.T, factor_history.T, strict=True):
+            history += slopes**2
+            rates = settings.factor_rate / np.sqrt(history)
+            column -= rates * slopes
+            column /= 1 + rates * l2
     return FactorizationMachine(float(bias), weights, factors)
+
+
+def feature_totals(examples: Sequence[np.ndarray], values: np.ndarray, n_features: int) -> np.ndarray:
+    """For each feature, the sum of `values` over the examples that have it."""
+    totals = np.zeros(n_features)
+    for features, value in zip(examples, values, strict=True):
+        totals[features] += value
+    return totals

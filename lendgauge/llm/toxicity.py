@@ -2,7 +2,8 @@
 
 Linear weights can only add up. The machine also learns pairs, so that a harsh word and the mention of a group can each
 be harmless and yet be toxic together. The terms of a text are its words and their stems, present or absent, so a few
-insults weigh as much in a long text as in a short one.
+insults weigh as much in a long text as in a short one. Every term that occurs in more than one example gets a weight
+and factors, so no term has to make room for another.
 """
 
 from collections.abc import Iterator
@@ -10,12 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.llm.arrays import as_lists, distinct, find, row_numbers
-from lendgauge.llm.factorization_machine import DEFAULT_MACHINE, FactorizationMachine, MachineSettings, fit_machine
+from lendgauge.llm.arrays import as_blobs, as_structs, distinct, find, row_numbers
+from lendgauge.llm.factorization_machine import (
+    DEFAULT_MACHINE,
+    FactorizationMachine,
+    MachineSettings,
+    feature_totals,
+    fit_machine,
+)
+from lendgauge.llm.near_copies import N_BINS, evidence_shares, sketch
 from lendgauge.llm.sampling import with_low_lots
 from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
 from lendgauge.llm.words import Words
@@ -34,14 +41,11 @@ class ToxicitySettings:
 
     Attributes:
         max_examples: the most labelled documents to learn from, drawn at random.
-        max_telling_terms, min_chi_square: the terms most strongly tied to the label get parameters.
-        max_common_terms: so do the commonest terms, which may matter in pairs alone.
+        min_chi_square: a term that is tied to the label this strongly is telling, and its weight is penalised less.
     """
 
     max_examples: int = 50_000
-    max_telling_terms: int = 2048
     min_chi_square: float = 20.0
-    max_common_terms: int = 256
     machine: MachineSettings = DEFAULT_MACHINE
 
 
@@ -56,7 +60,7 @@ class ToxicityModel(FactorizationMachine):
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        return pa.array(self.probabilities(*_features(self.terms, texts)))
+        return pa.array(self.probabilities(*_features(self.terms, *_terms(texts), len(texts))))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -80,20 +84,20 @@ def train_toxicity(
     """Fit the model to a bounded sample of the documents that `labels`, with `doc_id` and `toxic` 0 or 1, cover.
 
     Labels that are null or have no document are ignored, and of contradicting ones 1 holds. Copies of a text count
-    once per label. The model does not depend on the order of rows. Without any label, every score is one half.
+    once per label, and near copies share a count. The model does not depend on the order of rows. Without any label,
+    every score is one half.
     """
     limit_arrow_batches(documents.sparkSession)
     examples = _sample_examples(documents, labels, settings.max_examples)
-    examples, totals = materialize_with_totals(examples, "examples", n="count(*)", n_toxic="count_if(toxic = 1)")
-
-    telling, common = _select_terms(examples, totals["n"], totals["n_toxic"], settings)
-    terms = distinct(np.concatenate([telling, common]))
-    listed = text_function(lambda texts: as_lists(*_features(terms, texts)), "array<int>")
-    lot = F.xxhash64("text", "toxic").alias("lot")
-    table = examples.select(fields_of(F.struct(listed("text").alias("features"))), "toxic", lot)
-    table = table.orderBy("lot").limit(settings.max_examples).toArrow()
-    features, lengths = (read(table["features"]).to_numpy() for read in (pc.list_flatten, pc.list_value_length))
-    machine = fit_machine(features, lengths, table["toxic"].to_numpy(), np.isin(terms, telling), settings.machine)
+    examples = materialize(examples.withColumn("lot", F.xxhash64("text", "toxic")), "examples")
+    # An id can have several texts.
+    drawn = examples.select("lot").orderBy("lot").limit(settings.max_examples)
+    examples = examples.join(F.broadcast(drawn), "lot", "left_semi")
+
+    terms = _repeated_terms(examples)
+    features, toxic, shares = _collect_examples(examples, terms)
+    is_telling = _chi_squares(features, toxic, shares, len(terms)) >= settings.min_chi_square
+    machine = fit_machine(features, toxic, shares, is_telling, settings.machine)
     return ToxicityModel(**vars(machine), terms=terms)
 
 
@@ -112,32 +116,50 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     return labelled.select(clean_text("text").alias("text"), "toxic").distinct()
 
 
-def _select_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings: ToxicitySettings) -> list[np.ndarray]:
-    """The buckets that get parameters: the telling ones, and the common ones."""
-    counts = examples.mapInArrow(_count_terms, "term bigint, n bigint, n_toxic double").groupBy("term")
-    counts = materialize(counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 1"), "terms")
-    rate = n_toxic / max(n_examples, 1)
-    variance = F.col("n") * rate * (1 - rate) * (1 - F.col("n") / max(n_examples, 1))
-    tested = counts.withColumn("chi_square", F.try_divide((F.col("n_toxic") - F.col("n") * rate) ** 2, variance))
-    telling = tested.where(F.col("chi_square") >= settings.min_chi_square).orderBy(F.desc("chi_square"), "term")
-    common = tested.orderBy(F.desc("n"), "term")
-    chosen = telling.limit(settings.max_telling_terms), common.limit(settings.max_common_terms)
-    return [np.array([row.term for row in terms.collect()], np.int64) for terms in chosen]
+def _repeated_terms(examples: DataFrame) -> np.ndarray:
+    """All buckets that occur in more than one example, in ascending order."""
+    counts = examples.select("text").mapInArrow(_count_terms, "term bigint, n bigint")
+    repeated = counts.groupBy("term").agg(F.sum("n").alias("n")).where("n > 1")
+    return np.sort(repeated.select("term").toArrow()["term"].to_numpy())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of examples, in how many each term occurs, and in how many toxic ones."""
+    """For each chunk of examples, in how many each term occurs."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            owners, terms = _terms(batch["text"][chunk])
-            terms, owners = np.divmod(distinct(terms * len(batch) + owners), len(batch))
-            terms, groups, counts = np.unique(terms, return_inverse=True, return_counts=True)
-            n_toxic = np.bincount(groups, batch["toxic"][chunk].to_numpy()[owners]).astype(float)
-            yield pa.record_batch({"term": terms, "n": counts, "n_toxic": n_toxic})
+            terms, counts = np.unique(_terms(batch["text"][chunk])[1], return_counts=True)
+            yield pa.record_batch({"term": terms, "n": counts})
+
+
+def _collect_examples(examples: DataFrame, known_terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The features, the label and the share of each example, in the order of their lots."""
+    shared = examples.sparkSession.sparkContext.broadcast(known_terms)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        found = *_terms(texts), len(texts)
+        sketches = as_blobs(sketch(*found), np.ones(len(texts), int))
+        return as_structs(features=as_blobs(*_features(shared.value, *found)), sketch=sketches)
+
+    encoded = text_function(encode, "struct<features: binary, sketch: binary>")
+    table = materialize(examples.select(fields_of(encoded("text")), "toxic", "lot"), "features")
+    # Fetched a partition at a time, so that the sample is in memory only once.
+    rows = sorted(table.toLocalIterator(), key=lambda row: row.lot)
+    sketches = np.frombuffer(b"".join(row.sketch for row in rows), np.int32).reshape(-1, N_BINS)
+    toxic = np.array([row.toxic for row in rows], int)
+    return [np.frombuffer(row.features, np.int32) for row in rows], toxic, evidence_shares(sketches, toxic)
+
+
+def _chi_squares(examples: list[np.ndarray], toxic: np.ndarray, shares: np.ndarray, n_terms: int) -> np.ndarray:
+    """How strongly each term is tied to the label. It is 0 for a term that only one text and its near copies have."""
+    total = max(shares.sum(), 1)
+    n, n_toxic = (feature_totals(examples, counted, n_terms) for counted in (shares, shares * toxic))
+    rate = (shares * toxic).sum() / total
+    variance = n * rate * (1 - rate) * (1 - n / total)
+    return np.divide((n_toxic - n * rate) ** 2, variance, out=np.zeros(n_terms), where=(variance > 0) & (n.round() > 1))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash bucket of every word and every stem."""
+    """The text number and the hash bucket of each text's distinct words and stems, in the order of the buckets."""
     words = Words.of(texts)
     owners, hashes = [row_numbers(words.lengths)], [words.hashes()]
     prefixes = words.prefixes(max(STEM_LENGTHS))
@@ -145,12 +167,15 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         has_stem = words.ends - words.starts >= length
         owners.append(owners[0][has_stem])
         hashes.append(prefixes[length - 1][has_stem])
-    return np.concatenate(owners), (np.concatenate(hashes) >> (64 - TERM_BITS)).view(np.int64)
+    terms = (np.concatenate(hashes) >> (64 - TERM_BITS)).view(np.int64)
+    terms, owners = np.divmod(distinct(terms * len(texts) + np.concatenate(owners)), len(texts))
+    return owners, terms
 
 
-def _features(known_terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(
+    known_terms: np.ndarray, owners: np.ndarray, terms: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The places in `known_terms` of each text's distinct terms, end to end, and their number per text."""
-    owners, terms = _terms(texts)
     is_known, places = find(known_terms, terms)
-    owners, places = np.divmod(distinct(owners[is_known] * len(known_terms) + places), max(len(known_terms), 1))
-    return places.astype(np.int32), np.bincount(owners, minlength=len(texts))
+    owners, places = np.divmod(np.sort(owners[is_known] * len(known_terms) + places), max(len(known_terms), 1))
+    return places.astype(np.int32), np.bincount(owners, minlength=n_texts)

@@ -2,8 +2,10 @@
 
 from itertools import combinations, product
 from pathlib import Path
+from random import Random
 
 import numpy as np
+import pytest
 
 from lendgauge.llm.factorization_machine import FactorizationMachine, MachineSettings
 from lendgauge.llm.queries import toxicity_scores
@@ -11,11 +13,17 @@ from lendgauge.llm.toxicity import ToxicitySettings, drop_toxic, score_toxicity,
 from tests.builders import by_key
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, connect, documents, frame, prose, with_clashes
 
+EVERYDAY_WORDS = prose(500, seed=-4).split()
+
 
 def labels(spark, rows):
     return with_clashes(frame(spark, rows, "doc_id bigint, toxic int"))
 
 
+def everyday_prose(n_words, seed):
+    return " ".join(Random(seed).choices(EVERYDAY_WORDS, k=n_words))
+
+
 def test_the_machine_sums_over_all_pairs_and_its_gradients_match_differences():
     random, examples, truth = np.random.default_rng(0), [[0, 2, 3], [], [1], [1, 2]], np.array([1, 0, 0, 1])
     data = np.array(sum(examples, [])), np.array(list(map(len, examples)))
@@ -49,6 +57,27 @@ def test_a_word_that_is_toxic_only_about_people_defeats_linear_weights_but_not_t
     assert held_out_accuracy(ToxicitySettings(machine=MachineSettings(factor_penalty=1e9))) <= 0.75
 
 
+@pytest.mark.parametrize("n_copies", [130, 1000])
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark, n_copies):
+    insults = [f"{letter}snarfwit" for letter in "abcdefghijklmnopqrst"]
+    endings = ([*insults, *[""] * 180]) * 6
+    cases = [(f"{everyday_prose(40, number)} {ending}", int(ending != "")) for number, ending in enumerate(endings)]
+    original = f"{prose(3000, -2)} {insults[0]}"
+    cases += [(f"{original} {prose(30, number)}", 1) for number in range(n_copies)]
+    rows, truth = (list(enumerate(column)) for column in zip(*cases, strict=True))
+    model = train_toxicity(documents(spark, rows), labels(spark, truth[200:]))
+    held_out = score_toxicity(documents(spark, rows[:200]), model).collect()
+    assert sorted((row.doc_id, row.predicted) for row in held_out) == truth[:200]
+
+
+def test_what_sets_toxic_near_copies_apart_from_clean_ones_is_learned(spark):
+    rows = [(number, f"{prose(200, -3)} {number}" + " snarfwit" * (number % 4 == 0)) for number in range(200)]
+    truth = [(number, int(number % 4 == 0)) for number in range(200)]
+    model = train_toxicity(documents(spark, rows), labels(spark, truth[20:]))
+    held_out = score_toxicity(documents(spark, rows[:20]), model).collect()
+    assert sorted((row.doc_id, row.predicted) for row in held_out) == truth[:20]
+
+
 def test_one_insult_at_the_end_of_a_long_text_and_odd_rows(spark):
     rows = [(number, prose(50, number) + " Snarfwit!" * (number % 8 == 0)) for number in range(300)]
     marks = [(number, int(number % 8 == 0)) for number in range(300)]
