@@ -57,6 +57,17 @@ def test_a_word_that_is_toxic_only_about_people_defeats_linear_weights_but_not_t
     assert held_out_accuracy(ToxicitySettings(machine=MachineSettings(factor_penalty=1e9))) <= 0.75
 
 
+def test_a_pair_of_rare_words_that_are_neutral_alone_is_learned(spark):
+    # Each of the four words is in 1% of the rows, behind hundreds of commoner ones, and toxic as often as any row is.
+    pairs = {"vermin zorbians": 1, "vermin cellars": 0, "cleanse cellars": 1, "cleanse zorbians": 0}
+    cases = [*pairs.items()] * 60 + [("snarfwit", 1), ("", 0)] * 5880 + [*pairs.items()] * 25
+    rows = [(number, f"{everyday_prose(15, number)} {words}") for number, (words, _) in enumerate(cases)]
+    truth = [(number, label) for number, (_, label) in enumerate(cases)]
+    model = train_toxicity(documents(spark, rows), labels(spark, truth[:12_000]))
+    held_out = score_toxicity(documents(spark, rows[12_000:]), model).collect()
+    assert np.mean([row.predicted == truth[row.doc_id][1] for row in held_out]) > 0.95
+
+
 @pytest.mark.parametrize("n_copies", [130, 1000])
 def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_insults(spark, n_copies):
     insults = [f"{letter}snarfwit" for letter in "abcdefghijklmnopqrst"]
