@@ -1,26 +1,26 @@
 """Tables that grow load by load, and in which a load reads and writes only the partitions that it touches.
 
-Each load is a version of a `Dataset` with one folder per partition, a change set. Its commit lists the change sets that
-make up every partition. Small ones are folded together partition by partition, in tiers, so over n loads a row is
-rewritten about log n times and a partition never has more than about log n folders.
+Each load is a version of a `Dataset`, written with one folder per partition. Its commit names the folders that make up
+every partition, so a load takes effect all at once and reading is a plain Parquet scan.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendgauge.sources.scratch import materialize_with_totals
+from lendgauge.errors import LendgaugeError
+from lendgauge.sources.scratch import materialize_with_totals, materialized_briefly
 from lendgauge.sources.store import Dataset, Version
 
-# This many change sets of one tier in a partition are folded into one of the next tier.
+# A partition that appends have left with this many folders is written anew as one.
 MAX_CHANGE_SETS = 8
 
-_ROWS, _PARTITION, _LOAD = "rows", "partition_", "load_"
+_ROWS, _PARTITION = "rows", "partition_"
 
-# Per partition, the version name and the tier of each change set, newest first.
-ChangeSets = dict[str, list[tuple[str, int]]]
+# Per partition, the names of the versions that hold its rows.
+Folders = dict[str, list[str]]
 
 
 def key_bucket(column: str, n_buckets: int) -> str:
@@ -49,70 +49,59 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, as text in ascending order."""
-        return sorted(self._change_sets())
+        return sorted(self._folders())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those of the partitions that its rows fall into."""
-        return self._merged(self._touched_by(keys), keys).drop(_LOAD)
+        return self._scan(self._folders() if keys is None else self._touched_by(keys))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`. A `label` takes effect only once."""
         if label and self.has_label(label):
             return
-        change_sets, tier = self._commit(rows.withColumn(_LOAD, self._next_load()), self._change_sets(), 0, label), 0
-        while full := {
-            partition: sets[:MAX_CHANGE_SETS]
-            for partition, sets in change_sets.items()
-            if sum(level <= tier for _, level in sets) >= MAX_CHANGE_SETS
-        }:
-            rest = {partition: sets[len(full.get(partition, ())) :] for partition, sets in change_sets.items()}
-            tier += 1
-            change_sets = self._commit(self._merged(full), rest, tier)
+        self._commit(rows, [], label)
+        if full := {partition: names for partition, names in self._folders().items() if len(names) >= MAX_CHANGE_SETS}:
+            self._commit(self._scan(full), full)
 
     def replace(self, partition: str, rows: DataFrame) -> None:
         """Put `rows`, which must all belong to `partition`, in the place of what it holds."""
-        others = {name: sets for name, sets in self._change_sets().items() if name != partition}
-        self._commit(rows.withColumn(_LOAD, self._next_load()), others, 0)
+        self._commit(rows, [partition])
 
-    def _merged(self, change_sets: ChangeSets, keys: DataFrame | None = None) -> DataFrame:
-        """The rows that count in some change sets."""
+    def _scan(self, folders: Folders) -> DataFrame:
         head = self._dataset.current()
         schema = StructType([field for field in head.schemas[_ROWS] if field.name != _PARTITION])
-        folders = (
+        paths = (
             f"{head.location}/{name}/{_ROWS}/{_PARTITION}={partition}"
-            for partition, sets in change_sets.items()
-            for name, _ in sets
+            for partition, names in folders.items()
+            for name in names
         )
-        return head.spark.read.schema(schema).parquet(*folders)
+        return head.spark.read.schema(schema).parquet(*paths)
 
-    def _change_sets(self) -> ChangeSets:
-        return self._dataset.current().notes["change_sets"] if self.exists() else {}
+    def _folders(self) -> Folders:
+        folders = self._dataset.current().notes.get("folders") if self.exists() else {}
+        if folders is None:
+            raise LendgaugeError(f"The table at {self._dataset.location} has an older layout and must be loaded again")
+        return folders
 
-    def _touched_by(self, keys: DataFrame | None) -> ChangeSets:
-        if keys is None:
-            return self._change_sets()
-        return self._change_sets_of(keys.selectExpr(self._partitions_touched).first()[0])
+    def _touched_by(self, keys: DataFrame) -> Folders:
+        return self._folders_of(keys.selectExpr(self._partitions_touched).first()[0])
 
-    def _change_sets_of(self, partitions: Iterable[str]) -> ChangeSets:
-        change_sets = self._change_sets()
-        return {partition: change_sets[partition] for partition in partitions if partition in change_sets}
+    def _folders_of(self, partitions: Iterable[str]) -> Folders:
+        folders = self._folders()
+        return {partition: folders[partition] for partition in partitions if partition in folders}
 
     @property
     def _partitions_touched(self) -> str:
         return f"collect_set(string({self._partitioning}))"
 
-    def _next_load(self) -> Column:
-        return F.lit(self._dataset.n_versions() + 1)
-
-    def _commit(self, rows: DataFrame, others: ChangeSets, tier: int, label: str | None = None) -> ChangeSets:
-        """Publish `rows` as change sets of a tier beside the `others`, and return them all."""
+    def _commit(self, rows: DataFrame, replaced: Container[str], label: str | None = None) -> None:
+        """Publish `rows`, beside what is stored in all partitions but the `replaced` ones."""
         placed = _clustered(rows.withColumn(_PARTITION, F.expr(f"string({self._partitioning})")))
-        change_sets = dict(others)
-        with self._dataset.draft(label, {"partitioning": self._partitioning, "change_sets": change_sets}) as version:
+        folders = {partition: names for partition, names in self._folders().items() if partition not in replaced}
+        with self._dataset.draft(label, {"partitioning": self._partitioning, "folders": folders}) as version:
             version.write({_ROWS: placed}, partition_by=[_PARTITION])
             for partition in self._written(version):
-                change_sets[partition] = sorted([(version.name, tier), *others.get(partition, [])], key=lambda s: s[1])
-        return change_sets
+                folders.setdefault(partition, []).append(version.name)
 
     def _written(self, version: Version) -> list[str]:
         folders = self._dataset.files.names(version.path(_ROWS), f"{_PARTITION}=*")
@@ -122,17 +111,35 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """A partitioned table that is updated by key. The partition must follow from the key.
 
-    An update stores only the rows it brings, and reading takes each key from the newest update that has
-    it. A key may have several rows; they are replaced together. Reading with `keys` gives only the rows of those keys.
+    An update writes the partitions that it touches anew. A key may have several rows; they are replaced together.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str], partitioning: str):
         super().__init__(spark, location, partitioning)
         self.key = list(key)
 
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `keys`, only the rows of those keys."""
+        rows = super().read(keys)
+        wanted = rows if keys is None else rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return wanted.select(rows.columns)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """The same as `upsert`, since a key never keeps rows from two loads."""
+        self.upsert(rows, label)
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert `rows`, replacing what is stored under their keys. A `label` takes effect only once."""
-        self.append(rows, label)
+        if label and self.has_label(label):
+            return
+        if not self.exists():
+            self._commit(rows, [], label)
+            return
+        with materialized_briefly(rows, "load") as load:
+            touched = self._touched_by(load)
+            stored, keys = self._scan(touched), load.select(self.key).distinct()
+            kept = stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in self.key], "left_anti")
+            self._commit(load.unionByName(kept, allowMissingColumns=True), touched, label)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet."""
@@ -147,27 +154,11 @@ class KeyedTable(PartitionedTable):
         if not self.exists():
             return rows
         rows, totals = materialize_with_totals(rows, "load", partitions=self._partitions_touched)
-        stored = self._merged(self._change_sets_of(totals["partitions"]))
+        stored = self._scan(self._folders_of(totals["partitions"]))
         same = [rows[name] == stored[name] for name in self.key]
         same += [rows[name].eqNullSafe(stored[name]) for name in compared if name not in self.key]
         return rows.join(stored, same, "left_anti")
 
-    def _merged(self, change_sets: ChangeSets, keys: DataFrame | None = None) -> DataFrame:
-        """Only the partitions with several change sets are shuffled to find each key's newest rows."""
-
-        def scan(chosen: ChangeSets) -> DataFrame:
-            rows = PartitionedTable._merged(self, chosen)
-            wanted = rows if keys is None else rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
-            return wanted.select(rows.columns)
-
-        settled = {partition: sets for partition, sets in change_sets.items() if len(sets) == 1}
-        if len(settled) == len(change_sets):
-            return scan(settled)
-        revised = scan({partition: sets for partition, sets in change_sets.items() if partition not in settled})
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc(_LOAD))
-        newest = revised.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
-        return newest.union(scan(settled)) if settled else newest
-
 
 def _clustered(rows: DataFrame) -> DataFrame:
     """Give a small partition one file and a large one many tasks. Stateful streams run without adaptive execution."""

@@ -48,6 +48,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, rows):
     assert table.read(keys=rows((1, None), (9, None))).collect() == [(1, "d")]
 
 
+def test_an_upsert_leaves_plain_files_of_current_rows_and_other_partitions_alone(spark, warehouse, rows):
+    table = warehouse.keyed_table("things", ["key"], "coalesce(key, 1) % 2")
+    table.upsert(rows((1, "old"), (None, "old"), (2, "apart"), (3, "kept")))
+    untouched = table.read(keys=rows((2, None))).inputFiles()
+    table.upsert(rows((1, "new"), (None, "new")))
+    table.upsert(rows())
+    in_files = spark.read.parquet(*table.read().inputFiles()).orderBy("key").collect()
+    assert in_files == [(None, "new"), (1, "new"), (2, "apart"), (3, "kept")]
+    assert table.read(keys=rows((2, None))).inputFiles() == untouched
+
+
 def test_a_label_takes_effect_once(warehouse, rows):
     table = warehouse.keyed_table("things", ["key"])
     for value, label in [("first", "load-11"), ("second", "load-1"), ("repeated", "load-11")]:
