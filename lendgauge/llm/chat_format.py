@@ -2,23 +2,30 @@
 
 A turn becomes `<|im_start|>role\\n...<|im_end|>\\n`. A visitor flattens its parts in order, one to a line: text is
 escaped, and each attachment leaves a placeholder such as `<|image|>`, along with its reference and the number of tokens
-that it will expand to. Everything is built from Spark expressions; no Python runs on the executors.
+that it will expand to. Formatting is built from Spark expressions. Python runs on the executors only to audit a
+conversation that spans several rows.
 """
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendgauge.sources.scratch import materialize
+from lendgauge.llm.tasks import limit_arrow_batches
+from lendgauge.sources.scratch import materialize_with_totals
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # `type` says which of the other fields apply.
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 
 _SPAN_LIST = "array<struct<start: bigint, length: bigint>>"
+# Each digest of the audit, and the text that it is taken over.
+_DIGESTS = {"turns_sha256": "spoken", "loss_sha256": "learned"}
 
 
 @dataclass(frozen=True)
@@ -183,35 +190,62 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
 
     Per conversation: `n_turns`, `turns_sha256` over role, line break, text and line break of each turn, `loss_chars`
     and `loss_sha256` of the learned text, `formatted_chars`, `n_attachments` and `n_tokens`. SHA-256 cannot be merged
-    from pieces, so a conversation that spans several rows is gathered in one task. The others are not shuffled.
+    from pieces, so the rows of a conversation that spans several pass in order through one task, which holds only a
+    batch of them at a time. The others are not shuffled.
     """
     text = F.col("formatted")
-    read_back = _record(
-        is_unnumbered=F.isnull("segment"),
-        segment=F.col("segment"),
-        turns=read_turns(text),
-        learned=learned_text(text, F.col("loss_spans")),
-    )
-    sizes = {"formatted_chars": F.length(text), "n_attachments": F.size("attachments"), "n_tokens": F.col("n_tokens")}
-    rows = formatted.withColumns(sizes).select("conv_id", F.array(read_back).alias("segments"), *sizes)
-
-    later_rows = formatted.where("segment is distinct from 0")
-    spanning = materialize(later_rows.selectExpr("conv_id as spanning_id").distinct(), "long-conversations")
+    read_back = formatted.withColumns({"turns": read_turns(text), "learned": learned_text(text, F.col("loss_spans"))})
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("learned"),
+        "formatted_chars": F.length(text),
+        "n_attachments": F.size("attachments"),
+        "n_tokens": F.col("n_tokens"),
+    }
+    counted = (count.cast("bigint").alias(name) for name, count in counts.items())
+    rows = read_back.select("conv_id", "segment", F.array_join(lines, "").alias("spoken"), "learned", *counted)
+
+    spanning = formatted.where("segment is distinct from 0").selectExpr("conv_id as spanning_id").distinct()
+    spanning, totals = materialize_with_totals(spanning, "long-conversations", n="count(*)")
     is_spanning = F.expr("conv_id <=> spanning_id")
-    in_order = F.sort_array(F.flatten(F.collect_list("segments")))
-    gathered = rows.join(spanning, is_spanning, "left_semi").groupBy("conv_id").agg(in_order, *map(F.sum, sizes))
-    conversations = rows.join(spanning, is_spanning, "left_anti").union(gathered)
-
-    turns, learned = F.flatten("segments.turns"), F.array_join("segments.learned", "")
-    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return conversations.select(
-        "conv_id",
-        F.size(turns).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("bigint").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        *sizes,
+    digests = {name: F.sha2(source, 256) for name, source in _DIGESTS.items()}
+    audited = rows.join(spanning, is_spanning, "left_anti").withColumns(digests)
+    audited = audited.select(
+        *"conv_id n_turns turns_sha256 loss_chars loss_sha256 formatted_chars n_attachments n_tokens".split()
     )
+    if not totals["n"]:
+        return audited
+    return audited.unionByName(_audit_in_order(rows.join(spanning, is_spanning, "left_semi"), list(counts)))
+
+
+def _audit_in_order(rows: DataFrame, counts: list[str]) -> DataFrame:
+    """Per conversation, the sums of its rows' `counts`, and the digests as they stand after its last row."""
+    limit_arrow_batches(rows.sparkSession)
+    as_bytes = rows.withColumns({source: F.col(source).cast("binary") for source in _DIGESTS.values()})
+    in_order = as_bytes.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    schema = rows.drop(*_DIGESTS.values()).withColumns(dict.fromkeys(_DIGESTS, F.lit(None).cast("string"))).schema
+    place = F.struct(F.isnull("segment"), "segment")
+    sums = (F.sum(name).alias(name) for name in counts)
+    last_digests = (F.max_by(name, place).alias(name) for name in _DIGESTS)
+    return in_order.mapInArrow(_running_digests, schema).groupBy("conv_id").agg(*sums, *last_digests)
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the texts of sorted rows by the digests of their conversation up to and including them."""
+    current, states = None, {}
+    for batch in batches:
+        digests = {name: [] for name in _DIGESTS}
+        for row, conv_id in enumerate(batch["conv_id"].to_pylist()):
+            if not states or conv_id != current:
+                current, states = conv_id, {name: sha256() for name in _DIGESTS}
+            for name, source in _DIGESTS.items():
+                states[name].update(batch[source][row].as_buffer())
+                digests[name].append(states[name].hexdigest())
+        result = batch.drop_columns(list(_DIGESTS.values()))
+        for name, values in digests.items():
+            result = result.append_column(name, pa.array(values, pa.string()))
+        yield result
 
 
 def _rendered_turns(messages: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 from lendgauge.llm.chat_format import PART_TYPE, ChatTemplate, audit_formatting, format_conversations, text_messages
 from lendgauge.llm.tables import SCHEMAS, read_table
+from lendgauge.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, frame, plan_of, with_clashes
 
@@ -80,6 +81,19 @@ def test_a_long_conversation_is_cut_into_rows_and_odd_turns_have_their_place(spa
     assert audit_formatting(formatted).first()[:5] == digests(None, numbered + [row[1:] for row in last])
 
 
+def test_long_conversations_are_audited_without_gathering_them_in_one_row(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    lengths = {None: 30, 1: 500, 2: 3, 3: 41, 4: 5}
+    roles = ["user", "assistant"]
+    chats = {conv_id: [(roles[n % 2], f"{conv_id} <|😀 {n}") for n in range(size)] for conv_id, size in lengths.items()}
+    rows = [(conv_id, turn, *said) for conv_id, chat in chats.items() for turn, said in enumerate(chat)]
+    formatted = materialize(format_conversations(plain_turns(spark, rows), ChatTemplate(turns_per_row=4)), "test")
+    audited = audit_formatting(formatted)
+    assert "collect_list" not in plan_of(audited)
+    assert_same_rows([row[:5] for row in audited.collect()], map(digests, chats, chats.values()))
+    assert not re.search("Python|Arrow", plan_of(audit_formatting(formatted.where("conv_id = 2"))))
+
+
 def test_it_takes_one_shuffle_and_no_python_and_accepts_an_empty_table(spark, data_dir):
     plan = plan_of(format_conversations(text_messages(read_table(spark, data_dir, "conversations"))))
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
