@@ -1,22 +1,24 @@
 """Exact positions and running totals in one global order, without a single-partition window.
 
 The rows are range-partitioned into slices and each slice is numbered or summed on its own. That result is
-stored, which fixes the slice of every row. The totals per slice then give each slice its starting offset, in a
-table of at most one row per shuffle partition plus one per group, which is joined back.
+stored, which fixes the slice of every row. The totals per slice then give each slice its starting offset. There is at
+most one per shuffle partition plus one per group, whatever the number of rows, so they are looked up in a constant.
 
 `by` names a column with a short, fixed list of values, such as metric names. Each of its groups is ordered
 separately and may be of any size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendgauge.functions.columns import computed, named
-from lendgauge.functions.literals import literal
+from lendgauge.functions.columns import computed, named, record
+from lendgauge.functions.literals import literal, nested_literal
 from lendgauge.operators.shaping import long_format
-from lendgauge.sources.scratch import materialize
+from lendgauge.sources.scratch import materialize, materialize_with_totals
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -27,9 +29,12 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], by: str | Non
     keys = [by, *order] if by else order
     place = computed(_slice="spark_partition_id()", _index=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}")
     sliced = materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(place), "positions")
-    return _with_offsets(sliced, by, {"n": "count(*)"}, _first_index="min(_index)").selectExpr(
+    sizes = named(n="count(*)", skipped="min(_index)")
+    cells = sliced.groupBy("_slice", *named(_group=by or "true")).agg(*sizes).collect()
+    # Only the slice in which a group begins has rows of other groups ahead of it.
+    return _with_offsets(sliced, by, cells, ["n", "skipped"]).selectExpr(
         *rows.columns,
-        "_n_before + _index - _first_index + 1 as position",
+        "_n_before + _index - (_skipped_total - _skipped_before) + 1 as position",
         "_n_total as n_positions",
     )
 
@@ -38,16 +43,19 @@ def with_running_totals(rows: DataFrame, order: str, counts: Sequence[str], by:
     """For each of the `counts`, add `<count>_before`, its sum over all earlier rows, and `<count>_total`.
 
     The expression `order` must not have ties, so aggregate to one row per value first. That also makes a value
-    shared by most of a table no heavier than any other.
+    shared by most of a table no heavier than any other. The last row of each slice reports the slice's totals while
+    it is written.
     """
     keys = [by] if by else []
-    in_slice = f"partition by {', '.join(['_slice', *keys])} order by {order} rows unbounded preceding"
+    in_slice = f"partition by {', '.join(['_slice', *keys])} order by {order}"
     ranged = rows.repartitionByRange(*keys, F.expr(order)).selectExpr("*", "spark_partition_id() as _slice")
-    sums = (f"sum({count}) over ({in_slice}) - {count} as _{count}_in_slice" for count in counts)
-    sliced = materialize(ranged.selectExpr("*", *sums), "running-totals")
-    return _with_offsets(sliced, by, {count: f"sum({count})" for count in counts}).selectExpr(
+    sums = (f"sum({count}) over ({in_slice} rows unbounded preceding) as _{count}_so_far" for count in counts)
+    summed = ranged.selectExpr("*", *sums, f"lead(_slice) over ({in_slice}) is null as _is_last")
+    cell = record(_slice="_slice", _group=by or "true", **{count: f"_{count}_so_far" for count in counts})
+    sliced, seen = materialize_with_totals(summed, "running-totals", cells=f"collect_list(if(_is_last, {cell}, null))")
+    return _with_offsets(sliced, by, seen["cells"], counts).selectExpr(
         *rows.columns,
-        *(f"_{count}_before + _{count}_in_slice as {count}_before" for count in counts),
+        *(f"_{count}_before + _{count}_so_far - {count} as {count}_before" for count in counts),
         *(f"_{count}_total as {count}_total" for count in counts),
     )
 
@@ -109,11 +117,23 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return middle.agg(*named(**{name: f"avg(value) filter (where measure = {literal(name)})" for name in columns}))
 
 
-def _with_offsets(sliced: DataFrame, by: str | None, sums: Mapping[str, str], **extras: str) -> DataFrame:
-    """Add, for the row's slice and group, `_<sum>_before` over the earlier slices, `_<sum>_total` and `extras`."""
-    cell = [by, "_slice"] if by else ["_slice"]
-    cell_sums = {f"_{name}": total for name, total in sums.items()}
-    # The cells are no more than the slices and groups together, so one task orders them without another shuffle.
-    cells = sliced.groupBy(cell).agg(*named(**cell_sums, **extras)).coalesce(1)
-    offsets = with_step_totals(cells, "_slice", list(cell_sums), cell[:-1])
-    return sliced.join(materialize(offsets, "offsets"), cell)
+def _with_offsets(sliced: DataFrame, by: str | None, cells: Iterable[Row], counts: Sequence[str]) -> DataFrame:
+    """Add `_<count>_before`, over the earlier slices of the row's group, and `_<count>_total`, over all of them.
+
+    `cells` hold the `counts` of each `_group` within each `_slice`.
+    """
+    groups = defaultdict(dict)
+    for cell in cells:
+        groups[cell["_group"]][cell["_slice"]] = cell
+    offsets = {f"_{count}_{kind}": [] for count in counts for kind in ("before", "total")}
+    shift, n_entries = "0", 0
+    for group, by_slice in groups.items():
+        slices = range(min(by_slice), max(by_slice) + 1)
+        shift = f"if({by or 'true'} <=> {literal(group)}, {n_entries - slices.start}, {shift})"
+        n_entries += len(slices)
+        for count in counts:
+            *before, total = accumulate((by_slice[at][count] if at in by_slice else 0 for at in slices), initial=0)
+            offsets[f"_{count}_before"] += before
+            offsets[f"_{count}_total"] += [total] * len(slices)
+    lookups = {name: f"{nested_literal(values, 'array<bigint>')}[_entry]" for name, values in offsets.items()}
+    return sliced.selectExpr("*", f"_slice + {shift} as _entry").withColumns(computed(**lookups))
