@@ -10,7 +10,9 @@ from lendgauge.llm.decontamination import find_contamination
 from lendgauge.llm.html_extraction import extract_main_text, train_block_classifier
 from lendgauge.llm.language_id import identify_languages, train_language_crf
 from lendgauge.llm.language_model import score_documents, train_language_model
+from lendgauge.llm.manifest import build_manifest, verify
 from lendgauge.llm.packing import pack, split_documents
+from lendgauge.llm.personal_data import VALIDATED_KINDS, find_personal_data
 from lendgauge.llm.quality import BASE_RULES, assess_quality
 from lendgauge.llm.simhash import near_duplicate_groups
 from lendgauge.llm.tables import read_table
@@ -115,6 +117,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, train_block_classifier(pages))
 
 
+def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's leaf, roots and proof digest in a new manifest, and whether its row in `copy` is intact."""
+    manifest = build_manifest(documents)
+    root = F.lit(manifest.root).cast("string").alias("root")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return verify(manifest, copy).select(
+        "doc_id", "leaf", "subroot", root, F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's validated identifiers as counts and a digest, all its spans, and how many were discovered."""
+    validated = F.filter("spans", lambda span: span["validated"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(validated, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).documents.select(
+        "doc_id",
+        *map(count, VALIDATED_KINDS),
+        F.sha2(listed(validated), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (F.size("spans") - F.size(validated)).cast("bigint").alias("n_discovered"),
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether a row's `doc_id`, as text, has this remainder of its CRC-32. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
