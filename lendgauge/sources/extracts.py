@@ -3,12 +3,12 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lendgauge.concurrency import map_together
 from lendgauge.errors import ExtractError
 from lendgauge.functions import fields
 from lendgauge.functions.literals import small_table
@@ -35,6 +35,13 @@ EXPORT_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# With these settings Spark neither splits a file nor packs two into one task.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "32t",
+    "spark.sql.files.openCostInBytes": "32t",
+    "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
+}
+
 
 def read_extract(
     spark: SparkSession, location: str, schema: str, aliases: Mapping[str, str] | None = None
@@ -56,19 +63,30 @@ def read_extract(
 
 def _files_by_header(spark: SparkSession, location: str, aliases: Mapping[str, str]) -> dict[tuple, list[str]]:
     """Spark applies one header to all files of a read, so files are grouped by their first line."""
-    files = FileSystem(spark, location)
-    if not files.exists(location):
+    if not FileSystem(spark, location).exists(location):
         raise ExtractError(f"There is no extract at {location}")
-    paths = sorted(unquote(uri) for uri in spark.read.text(location, recursiveFileLookup=True).inputFiles())
-    first_lines = map_together(spark, lambda path: files.first_line(path, EXTRACT_FORMAT["encoding"]), paths)
     layouts = defaultdict(list)
-    for path, line in zip(paths, first_lines, strict=True):
-        if line is not None:
-            names = (name.strip(fields.PADDING + '"').lower() for name in line.split(EXTRACT_FORMAT["sep"]))
-            layouts[tuple(aliases.get(name, name) for name in names)].append(path)
+    for uri, line in sorted(_first_lines(spark, location)):
+        names = (name.strip(fields.PADDING + '"').lower() for name in line.split(EXTRACT_FORMAT["sep"]))
+        layouts[tuple(aliases.get(name, name) for name in names)].append(unquote(uri))
     return layouts
 
 
+def _first_lines(spark: SparkSession, location: str) -> list[tuple[str, str]]:
+    """The URI and the first line of every file that has one. The executors read them, each task one line.
+
+    No DataFrame operator stops each partition early, hence the RDD. A session of its own, which shares the caller's
+    file system options, keeps the task sizes of other jobs as they are.
+    """
+    session = spark.newSession()
+    access = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    for key, value in (access | _ONE_TASK_PER_FILE).items():
+        session.conf.set(key, value)
+    text = f"decode(binary(value), '{EXTRACT_FORMAT['encoding']}')"
+    lines = session.read.text(location, recursiveFileLookup=True).selectExpr("_metadata.file_path", text)
+    return lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+
+
 def _read_layout(spark: SparkSession, paths: list[str], header: Sequence[str], declared: StructType) -> DataFrame:
     missing = [name for name in declared.names if name not in header]
     if missing:
