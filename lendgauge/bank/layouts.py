@@ -68,14 +68,12 @@ class Layout:
     Attributes:
         aliases: the other header names under which the bank ships its fields.
         has_resent_copies: the same record may arrive several times and counts once.
-        stored_order: the columns by which stored files are sorted, so that a filter on them skips most pages.
     """
 
     fields: tuple[Field, ...]
     file_name: str
     aliases: Mapping[str, str] = field(default_factory=dict)
     has_resent_copies: bool = False
-    stored_order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -188,7 +186,6 @@ LAYOUTS = {
         file_name="trans.asc",
         aliases={"date": "trans_date", "type": "trans_type", "account": "partner_account"},
         has_resent_copies=True,
-        stored_order=("trans_date",),
         fields=(
             _id("trans_id"),
             _id("account_id"),

@@ -1,17 +1,20 @@
 """The ledger: by far the largest table, and one in which a single account can hold a large share of the rows."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.bank import ingest
 from lendgauge.bank.layouts import LAYOUTS
-from lendgauge.bank.movements import RECEIVED_ON, is_overdrawn, is_penalty
+from lendgauge.bank.movements import RECEIVED_ON, TRANSFERS, is_overdrawn, is_penalty
+from lendgauge.concurrency import run_together
 from lendgauge.errors import LendgaugeError
 from lendgauge.functions.columns import named
-from lendgauge.functions.literals import literal
+from lendgauge.functions.literals import is_in, literal
 from lendgauge.operators.prefilter import possible_matches
 from lendgauge.operators.shaping import stack
 from lendgauge.operators.sizing import broadcast_if_small, fits_broadcast
@@ -51,54 +54,82 @@ class Ledger:
         """Only the rows that charge penalty interest or leave an overdraft."""
         return self._where(f"{is_penalty(self._column('k_symbol'))} or {is_overdrawn(self._column('balance'))}")
 
-    def delayed(self) -> "Ledger":
-        """Only the rows that reached the bank after the day they are dated."""
+    def transfers(self) -> "Ledger":
+        """Only the transfers to or from a known partner account."""
+        is_transfer = is_in(self._column("operation"), TRANSFERS)
+        return self._where(f"{is_transfer} and {self._column('partner_account')} is not null")
+
+    def require_arrival_times(self) -> None:
+        """Raise `LendgaugeError` unless the rows have `received_at`."""
         if not ingest.arrival_columns(self.rows):
             raise LendgaugeError("This ledger has no arrival times; load it from a source with received_at")
+
+    def delayed(self) -> "Ledger":
+        """Only the rows that reached the bank after the day they are dated."""
+        self.require_arrival_times()
         return self._where(f"{RECEIVED_ON} > {self._column('trans_date')}")
 
+    def of_accounts(self, account_ids: Sequence[int]) -> "Ledger":
+        """Only the rows of a short list of accounts, which lets the scan of a bucketed ledger skip other buckets."""
+        return self._where(is_in("account_id", account_ids) if account_ids else "false")
+
+    def dated(self, first: date | None, before: date | None) -> "Ledger":
+        """Only the rows from the day `first` up to, but not including, `before`; none if either is None."""
+        day = self._column("trans_date")
+        return self._where(f"{day} >= {literal(first)} and {day} < {literal(before)}")
+
     def leading_up_to(self, loans: DataFrame, days: int | None) -> "Ledger":
         """Let the scan skip the periods that none of `loans` looks back on. Raw dates are text, so they allow none."""
-        if self.is_raw:
-            return self
-        [(first, last)] = loans.selectExpr(_window_start(days), "max(loan_date)").collect()
-        return self._where(f"trans_date >= {literal(first)} and trans_date < {literal(last)}")
+        return self if self.is_raw else self.dated(*loans.selectExpr(_window_start(days), "max(loan_date)").first())
 
     def near(self, loans: DataFrame, days: int | None) -> "Ledger":
         """The rows of the `days` before the loans, and as few others as can be had without shuffling the ledger."""
         dated = self.leading_up_to(loans, days)
         if not fits_broadcast(loans):
-            return replace(dated, rows=possible_matches(dated.rows, loans, "account_id"))
+            return dated._filtered(lambda rows: possible_matches(rows, loans, "account_id"))
         edges = named(span_start=f"unix_date({_window_start(days)})", span_end="unix_date(max(loan_date))")
         spans = F.broadcast(loans.groupBy(*named(borrower="account_id")).agg(*edges))
         # Unlike two comparisons, `width_bucket` parses a raw date only once.
         in_span = f"width_bucket(unix_date({self._column('trans_date')}), span_start, span_end, 1) = 1"
-        return replace(dated, rows=dated.rows.join(spans, F.expr(f"account_id = borrower and {in_span}"), "left_semi"))
+        is_wanted = F.expr(f"account_id = borrower and {in_span}")
+        return dated._filtered(lambda rows: rows.join(spans, is_wanted, "left_semi"))
 
-    def busy_accounts(self, loans: DataFrame) -> tuple[HotKeys, HotKeys]:
+    def busy_accounts(self, loans: DataFrame) -> list[HotKeys]:
         """The accounts with very many rows, and those with very many loans."""
-        return HotKeys.find(self.rows, ["account_id"]), HotKeys.count(loans, ["account_id"], LOANS_PER_PIECE)
+        many_loans = partial(HotKeys.count, loans, ["account_id"], LOANS_PER_PIECE)
+        return run_together(loans.sparkSession, self._accounts_with_many_rows, many_loans)
 
     def per_account(self, loans: DataFrame, days: int | None, work: Callable[["Accounts"], DataFrame]) -> DataFrame:
         """Run `work`, which must treat each account on its own, on the rows of the `days` before the loans.
 
         It may also be given other rows. With `days` as None it gets the whole past of the accounts.
 
-        Ordinary accounts are shuffled once, by account, and every grouping, window or join in `work` that includes
-        the account then runs without moving them again. Busy accounts, those with very many rows or loans, skip that
-        shuffle, so `work` spreads their rows by its own finer keys, with partial aggregation.
+        Ordinary accounts are shuffled once, by account, unless they are stored that way. Every grouping, window or join
+        in `work` that includes the account then runs without moving them. Busy accounts, those with very many rows or
+        loans, are kept apart, so `work` spreads their rows by its own finer keys, with partial aggregation.
         """
         many_rows, many_loans = self.busy_accounts(loans)
         busy = many_rows | many_loans
-        busy_rows, ordinary_rows = busy.split(self.near(loans, days).rows, "trans_id")
+        busy_rows, ordinary_rows = self.near(loans, days)._busy_and_ordinary(busy, many_loans)
         busy_loans, ordinary_loans = busy.split(loans, "loan_id")
-        shares = [Accounts(ordinary_loans, replace(self, rows=ordinary_rows.repartition("account_id")))]
+        shares = [Accounts(ordinary_loans, Ledger(ordinary_rows, self.is_raw))]
         if busy:
-            shares.append(Accounts(busy_loans, replace(self, rows=busy_rows), are_busy=True))
+            shares.append(Accounts(busy_loans, Ledger(busy_rows, self.is_raw), are_busy=True))
         return stack(map(work, shares))
 
+    def _accounts_with_many_rows(self) -> HotKeys:
+        return HotKeys.find(self.rows, ["account_id"])
+
+    def _busy_and_ordinary(self, busy: HotKeys, many_loans: HotKeys) -> tuple[DataFrame, DataFrame]:
+        """The rows of the `busy` accounts, which include those with `many_loans`, and the others, placed by account."""
+        busy_rows, ordinary_rows = busy.split(self.rows, "trans_id")
+        return busy_rows, ordinary_rows.repartition("account_id")
+
+    def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> "Ledger":
+        return Ledger(keep(self.rows), self.is_raw)
+
     def _where(self, condition: str) -> "Ledger":
-        return replace(self, rows=self.rows.where(condition))
+        return self._filtered(lambda rows: rows.where(condition))
 
     def _column(self, name: str) -> str:
         return LAYOUTS["trans"].expressions[name] if self.is_raw else name

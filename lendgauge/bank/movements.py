@@ -2,6 +2,7 @@
 
 from lendgauge.functions.dates import utc_date
 
+TRANSFERS = ("transfer_in", "transfer_out")
 MONEY_IN = "if(trans_type = 'credit', amount, null)"
 MONEY_OUT = "if(trans_type = 'withdrawal', amount, null)"
 # The source of an incoming transfer, as text; null for other rows. A missing bank counts as a bank of its own.

@@ -1,8 +1,11 @@
 """The two forms in which the bank's data arrives, both read into the same untyped records per source table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.concurrency import map_together
 from lendgauge.functions.columns import named
 from lendgauge.sources.extracts import read_extract
 from lendgauge.sources.files import FileSystem
@@ -40,3 +43,13 @@ def parquet_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     if table == "standing_order":
         return rows.selectExpr("account_id", "inline(standing_orders)")
     return rows
+
+
+def all_extract_records(spark: SparkSession, extracts_dir: str) -> dict[str, DataFrame]:
+    """The `extract_records` of every source table. All headers have been checked when this returns."""
+    return dict(zip(LAYOUTS, map_together(spark, partial(extract_records, spark, extracts_dir), LAYOUTS), strict=True))
+
+
+def all_parquet_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The `parquet_records` of every source table."""
+    return {table: parquet_records(spark, data_dir, table) for table in LAYOUTS}

@@ -9,6 +9,7 @@ from lendgauge.bank import ingest
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.ledger import Ledger
 from lendgauge.bank.records import parquet_records
+from lendgauge.bank.stored_ledger import read_ledger
 from lendgauge.sources.store import Version
 from lendgauge.sources.tables import TablesOnDemand
 
@@ -47,9 +48,8 @@ class StoredBankTables(BankTables):
 
     @cached_property
     def ledger(self) -> Ledger:
-        """The typed ledger, with each row's arrival time if the source had it."""
-        rows = self._layer.table("trans")
-        return Ledger(ingest.loaded_rows(rows, "trans", ingest.arrival_columns(rows)))
+        """The typed ledger in its buckets, with each row's arrival time if the source had it."""
+        return read_ledger(self._layer)
 
 
 def typed_tables(spark: SparkSession, data_dir: str) -> BankTables:

@@ -11,11 +11,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.ingest import load_summary
+from lendgauge.bank.records import all_extract_records, all_parquet_records
 from lendgauge.errors import LendgaugeError, QualityError
-from lendgauge.plans import experiments, prescreening, release, reports, rescoring, retail, stages
+from lendgauge.plans import experiments, lineage, prescreening, release, reports, rescoring, retail, stages
+from lendgauge.plans import refresh as deliveries
+from lendgauge.plans.publication import Publication
 from lendgauge.plans.run import STAGES, run_scorecard
 from lendgauge.plans.stages import ScoringRun
-from lendgauge.plans.warehouse import DEFAULT_BUCKETS, Warehouse
+from lendgauge.plans.warehouse import Warehouse
 from lendgauge.queries.catalogue import QUERIES
 from lendgauge.retail.tables import ACCOUNTS, CUSTOMERS, PAYMENTS, TRANSACTIONS, posted_between, retail_tables
 from lendgauge.scorecard.challengers import ForestModel, LogisticModel
@@ -58,6 +61,31 @@ def run(spark: SparkSession, args: Namespace) -> None:
     outcome.raise_if_failed()
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take in a delivery, run the scorecard on it, and publish it if its features and its model pass their gates."""
+    records = (all_parquet_records if args.parquet else all_extract_records)(spark, args.delivery)
+    outcome = deliveries.refresh(_warehouse(spark, args), args.delivery_no, records)
+    _show(deliveries.refresh_table(spark, [outcome]))
+    if outcome.failed_stage:
+        raise QualityError(f"Delivery {outcome.delivery_no} failed the gate of stage '{outcome.failed_stage}'")
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Put the latest scores, with their features and their ledger, under the fixed names that others read."""
+    Publication(_after_run(spark, args)).replace()
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Show the newest stored versions with their delivery, their inputs and the verdict of their gate."""
+    _show(lineage.version_history(_warehouse(spark, args)).orderBy("version_no", "dataset", ascending=False))
+
+
+def statement(spark: SparkSession, args: Namespace) -> None:
+    """Show an account's published ledger rows between two dates."""
+    rows = Publication(_warehouse(spark, args)).statement(args.account_id, args.first_day, args.last_day)
+    _show(rows.orderBy("trans_date", "trans_id"))
+
+
 def refit(spark: SparkSession, args: Namespace) -> None:
     """Fit a new version of the model on the stored features. If it passes its checks, release it and score with it."""
     warehouse = _warehouse(spark, args)
@@ -75,7 +103,7 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 def rolling_refit(spark: SparkSession, args: Namespace) -> None:
     """For each year, fit on the stored features of all earlier loans and test on that year's. Nothing is released."""
     warehouse = _warehouse(spark, args)
-    features = warehouse.dataset(stages.FEATURES).current().table(stages.FEATURE_TABLE)
+    features = lineage.usable_features(warehouse).table(stages.FEATURE_TABLE)
     _show(experiments.rolling_refit(warehouse, features, args.years))
 
 
@@ -88,12 +116,7 @@ def prescreen(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard figures, the loan drill-downs and the CSV exports of the latest run."""
-    warehouse = _after_run(spark, args)
-    latest, tables = ScoringRun.latest(warehouse), stages.source_tables(warehouse)
-    figures = reports.publish_report(warehouse, latest, tables)
-    reports.publish_drilldown(warehouse, latest, tables)
-    log.info("Exported to %s", reports.publish_exports(warehouse, latest).folder)
-    _show(figures.table(reports.HEADLINE_TABLE))
+    _show(reports.publish_all(_after_run(spark, args)).table(reports.HEADLINE_TABLE))
 
 
 def explain(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +128,7 @@ def explain(spark: SparkSession, args: Namespace) -> None:
 def challenge(spark: SparkSession, args: Namespace) -> None:
     """Train both challenger models on the latest run's features and compare them with its scorecard."""
     warehouse = _after_run(spark, args)
-    latest = ScoringRun.latest(warehouse)
+    latest = ScoringRun.reportable(warehouse)
     features, scorecard = latest.features, latest.scorecard
     for stored in (
         experiments.store_logistic(warehouse, LogisticModel.fit(features, scorecard), features),
@@ -123,6 +146,12 @@ def score_customers(spark: SparkSession, args: Namespace) -> None:
     _show(retail.validate_customer_scores(warehouse, tables[CUSTOMERS]).table(retail.DISTRIBUTION_TABLE))
 
 
+def consolidate_customers(spark: SparkSession, args: Namespace) -> None:
+    """Merge the retail records of each person, and show the records whose credit decision that changes."""
+    stored = retail.consolidate_customers(_warehouse(spark, args), retail_tables(spark, args.data), args.as_of)
+    _show(stored.table(retail.CHANGE_TABLE).where("decision_changed"))
+
+
 def explain_customers(spark: SparkSession, args: Namespace) -> None:
     """Show the published explanation of some retail customers' scores."""
     _show(retail.look_up_customers(_warehouse(spark, args), args.customer_ids))
@@ -134,8 +163,8 @@ def score_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def update_loans(spark: SparkSession, args: Namespace) -> None:
-    """Bring the balance and the servicing status of every retail loan up to date."""
-    loans = retail.update_loans(_warehouse(spark, args), retail_tables(spark, args.data), args.as_of)
+    """Bring the balance and the servicing status of every retail loan, or of some, up to date."""
+    loans = retail.update_loans(_warehouse(spark, args), retail_tables(spark, args.data), args.as_of, args.loans)
     _show(loans.groupBy("servicing_status").count())
 
 
@@ -183,6 +212,9 @@ _ARGUMENTS = {
     "--stop-after": {"choices": STAGES, "help": "end after this stage; a later run continues from there"},
     "--min-strength": {"type": Fraction, "default": DEFAULT_FIT.min_strength, "help": "least Gini of a kept metric"},
     "--payment": {"required": True, "type": Decimal, "help": "the monthly payment of the loan on offer"},
+    "--delivery-no": {"required": True, "type": int, "help": "number of this delivery; the same number resumes it"},
+    "--parquet": {"action": "store_true", "help": "the delivery is the raw Parquet tables rather than text extracts"},
+    "--loans": {"nargs": "+", "type": int, "metavar": "loan_id", "help": "update only these loans"},
     "--load-no": {"required": True, "type": int, "help": "number of this load; each number takes effect once"},
     "--posted-from": {"type": date.fromisoformat, "help": "first UTC posting date of the load"},
     "--posted-before": {"type": date.fromisoformat, "help": "first UTC posting date after the load"},
@@ -190,6 +222,10 @@ _ARGUMENTS = {
     "--state-partitions": {"type": int, "help": "tasks that share the state, fixed at the first start"},
     "--horizon": {"help": "how far out of arrival order rows can come, such as '30 days'; else all ids are kept"},
     "--output": {"help": "new folder to write the result to as Parquet; else its first rows are shown"},
+    "delivery": {"help": "folder with the delivered files"},
+    "account_id": {"type": int},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
     "loan_ids": {"nargs": "+", "type": int, "metavar": "loan_id"},
     "customer_ids": {"nargs": "+", "type": int, "metavar": "customer_id"},
     "years": {"nargs": "+", "type": int, "metavar": "year"},
@@ -200,6 +236,10 @@ _ARGUMENTS = {
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     load: ["--warehouse", "--data"],
     run: ["--warehouse", "--extracts", "--reload", "--stop-after"],
+    refresh: ["delivery", "--warehouse", "--delivery-no", "--parquet"],
+    publish: ["--warehouse"],
+    history: ["--warehouse"],
+    statement: ["--warehouse", "account_id", "first_day", "last_day"],
     refit: ["--warehouse", "--min-strength"],
     rescore: ["--warehouse"],
     rolling_refit: ["--warehouse", "years"],
@@ -208,9 +248,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     explain: ["--warehouse", "loan_ids"],
     challenge: ["--warehouse"],
     score_customers: ["--warehouse", "--data", "--as-of"],
+    consolidate_customers: ["--warehouse", "--data", "--as-of"],
     explain_customers: ["--warehouse", "customer_ids"],
     score_history: ["--warehouse", "--data", "--as-of"],
-    update_loans: ["--warehouse", "--data", "--as-of"],
+    update_loans: ["--warehouse", "--data", "--as-of", "--loans"],
     apply_postings: ["--warehouse", "--data", "--load-no", "--posted-from", "--posted-before"],
     stream_ledger: ["table", "--warehouse", "--inbox", "--every", "--state-partitions", "--horizon"],
     stream_loans: ["--warehouse", "--inbox", "--every", "--state-partitions"],
@@ -223,7 +264,6 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("lendgauge", description="Build, apply and check explainable credit scorecards on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default the one given to spark-submit")
     parser.add_argument("--checkpoint-dir", help=f"shared folder for intermediate tables; else {CHECKPOINT_SETTING}")
-    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of new tables that go by id")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         summary = inspect.getdoc(command)
@@ -235,7 +275,7 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.buckets)
+    return Warehouse(spark, args.warehouse)
 
 
 def _after_run(spark: SparkSession, args: Namespace) -> Warehouse:

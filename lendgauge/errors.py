@@ -19,3 +19,11 @@ class NoUsableMetricError(LendgaugeError):
 
 class QualityError(LendgaugeError):
     """Output failed a check and must not be used."""
+
+
+class StaleError(LendgaugeError):
+    """Stored output was built from a source layer that has been replaced since."""
+
+
+class UnfinishedChangeError(LendgaugeError):
+    """A table cannot be read because a committed change is only partly in place."""

@@ -1,6 +1,6 @@
 """Correlation coefficients."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from lendgauge.functions.literals import literal, nested_literal, small_table
 from lendgauge.operators.ranking import with_running_totals
 from lendgauge.operators.shaping import long_format, stack
 from lendgauge.operators.skew import salted_join
+from lendgauge.operators.totals import columns_with_nulls
 
 
 def pearson(first: str, second: str) -> str:
@@ -21,16 +22,18 @@ def pearson(first: str, second: str) -> str:
 class RankCorrelation:
     """The Spearman correlation of every two numeric `columns`, each on the rows that have both values.
 
-    Tied values share their mean rank. `key` must be unique.
+    Tied values share their mean rank. `key` must be unique. A caller that knows which columns may have nulls can save a
+    pass by naming them as `incomplete`.
 
     A column's ranks depend on its partner only through the partner's nulls. So each column is ranked in one sort over
     several `populations` at once: all rows, and for each column with nulls, the rows that have it.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], key: str):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], key: str, incomplete: Collection[str] | None = None):
         self._rows, self._columns, self._key = rows, list(columns), key
-        [has_nulls] = rows.selectExpr(*(f"any(`{column}` is null)" for column in columns)).collect()
-        self._incomplete = [column for column, flag in zip(columns, has_nulls, strict=True) if flag]
+        if incomplete is None:
+            [incomplete] = rows.selectExpr(columns_with_nulls(columns)).first()
+        self._incomplete = [column for column in columns if column in incomplete]
 
     @property
     def populations(self) -> dict[str, str]:

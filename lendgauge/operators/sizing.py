@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the inputs of `rows` together are within the session's broadcast threshold."""
-    return _input_bytes(rows) <= _broadcast_threshold(rows)
+    return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the inputs of `rows` together, before any filter."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.functions.columns import named
 from lendgauge.operators.sizing import fits_broadcast
-from lendgauge.sources.scratch import materialize
+from lendgauge.sources.scratch import materialize_with_totals
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
@@ -45,12 +45,9 @@ class HotKeys:
         per_piece = min(SAMPLED_PER_PIECE, rows_per_piece)
         sample = rows.selectExpr(f"{key_hash} as _hash").sample(per_piece / rows_per_piece, seed=0)
         heavy = sample.groupBy("_hash").count().where(f"count > {per_piece}")
-        pieces = heavy.selectExpr("_hash", f"count div {per_piece} + 1 as _pieces").persist()
-        try:
-            [(n_pieces,)] = pieces.selectExpr("sum(_pieces)").collect()
-            return cls(key_hash, materialize(pieces, "hot-keys"), n_pieces) if n_pieces else cls()
-        finally:
-            pieces.unpersist()
+        pieces = heavy.selectExpr("_hash", f"count div {per_piece} + 1 as _pieces")
+        table, totals = materialize_with_totals(pieces, "hot-keys", n_pieces="sum(_pieces)")
+        return cls(key_hash, table, totals["n_pieces"]) if totals["n_pieces"] else cls()
 
     def __bool__(self) -> bool:
         return self.n_pieces > 0

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
 from lendgauge.bank.tables import BankTables, typed_tables
+from lendgauge.operators.totals import columns_with_nulls
 from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.scoring import with_scores
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
-from lendgauge.sources.scratch import materialize
+from lendgauge.sources.scratch import materialize_with_totals
 
 
 class LoanBook:
@@ -31,14 +32,20 @@ class LoanBook:
         return cls(typed_tables(spark, data_dir))
 
     @cached_property
+    def _stored_features(self) -> tuple[DataFrame, dict[str, list[str]]]:
+        features = loan_features(self.tables, self._feature_settings)
+        return materialize_with_totals(features, "features", incomplete=columns_with_nulls(features.columns))
+
+    @property
     def features(self) -> DataFrame:
         """The feature table."""
-        return materialize(loan_features(self.tables, self._feature_settings), "features")
+        return self._stored_features[0]
 
     @cached_property
     def fit(self) -> ScorecardFit:
         """The fit on the training loans."""
-        return ScorecardFit(self.features, self._fit_settings)
+        features, seen = self._stored_features
+        return ScorecardFit(features, self._fit_settings, seen["incomplete"])
 
     @cached_property
     def scored(self) -> DataFrame:

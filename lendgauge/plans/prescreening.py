@@ -9,7 +9,7 @@ from lendgauge.bank.features import account_profiles, measure_loans
 from lendgauge.bank.tables import BankTables
 from lendgauge.functions.arithmetic import MONEY
 from lendgauge.functions.columns import named
-from lendgauge.functions.literals import is_in, literal, small_table
+from lendgauge.functions.literals import is_in, literal
 from lendgauge.plans.stages import load_scorecard
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard.scoring import with_scores
@@ -50,4 +50,4 @@ def prescreen_accounts(warehouse: Warehouse, tables: BankTables, scan_date: date
             f"{is_in('grade', APPROVED_GRADES)} <=> true and borrowed is null as selected",
         ),
     )
-    return scans.read(keys=small_table(warehouse.spark, [(scan_date,)], "scan_date date")).drop("scan_date")
+    return scans.read().where(f"scan_date = {literal(scan_date)}").drop("scan_date")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from lendgauge.concurrency import run_together
 from lendgauge.functions.literals import small_table
 from lendgauge.plans import stages
+from lendgauge.plans.lineage import FEATURES, MODEL, built_from, usable_features
 from lendgauge.plans.rescoring import rescore
-from lendgauge.plans.stages import FEATURE_TABLE, FEATURES, MODEL, ScoringRun
+from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates
-from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.model import EVIDENCE
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 from lendgauge.scorecard.validation import validation_summary
@@ -31,14 +31,16 @@ class Refit:
 def refit(warehouse: Warehouse, settings: FitSettings = DEFAULT_FIT, gate: FitSettings = DEFAULT_FIT) -> Refit:
     """Fit and store a new version, check it against the limits of `gate`, and put it in force if it passes.
 
-    A failure is reported rather than raised. Of a fit that keeps no metric, only the evidence is stored.
+    A model that fails is reported rather than raised. Of a fit that keeps no metric, only the evidence is stored.
+    Features that failed their own gate, or that predate the source layer, are refused before anything is fitted.
     """
-    fit = ScorecardFit(warehouse.dataset(FEATURES).current().table(FEATURE_TABLE), settings)
+    features = usable_features(warehouse)
+    fit, origin = stages.fit_features(features, settings), built_from(FEATURES, features)
     if fit.metrics:
-        version = stages.store_model(warehouse, fit)
+        version = stages.store_model(warehouse, fit, origin)
         checks = gates.check_model(version.tables(), gate)
     else:
-        version = warehouse.dataset(MODEL).publish({EVIDENCE: fit.evidence()})
+        version = warehouse.dataset(MODEL).publish({EVIDENCE: fit.evidence()}, origin)
         schema = "check_name string, observed double, ok boolean"
         checks = small_table(warehouse.spark, [("metrics_ok", 0, False)], schema)
     return Refit(version, len(fit.metrics), stages.gate_model(warehouse, version, checks))

@@ -9,24 +9,26 @@ from pyspark.sql import functions as F
 
 from lendgauge.bank import activity, lookback, profile
 from lendgauge.bank.ledger import LOOKBACK_DAYS
-from lendgauge.bank.tables import BankTables
+from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.concurrency import map_together, run_together
 from lendgauge.errors import QualityError
 from lendgauge.functions.literals import is_in
 from lendgauge.operators.shaping import stack
 from lendgauge.operators.skew import salted_join
-from lendgauge.plans.stages import SCORES, ScoringRun, source_tables
+from lendgauge.plans.lineage import SCORES, built_from
+from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import explanation, model, portfolio, validation
 from lendgauge.scorecard.scoring import metric_weight
 from lendgauge.scorecard.settings import DEFAULT_FIT
 from lendgauge.sources.extracts import read_export, write_export
 from lendgauge.sources.files import FileSystem
+from lendgauge.sources.layout import range_clustered
 from lendgauge.sources.scratch import materialize
 from lendgauge.sources.store import Version
 
 REPORT, DRILLDOWN, EXPORTS = "report", "drilldown", "exports"
-HEADLINE_TABLE = "portfolio_kpis"
+HEADLINE_TABLE, CASHFLOW_TABLE = "portfolio_kpis", "monthly_cashflow"
 HEADER_TABLE, EXPLANATION_TABLE, WARNING_TABLE = "loan_headers", "score_explanation", "warning_transactions"
 
 # Values of these metrics describe a person rather than an account, and never leave in an export.
@@ -40,9 +42,20 @@ def register_views(results: Mapping[str, DataFrame]) -> None:
 
 
 def register_warehouse(warehouse: Warehouse) -> None:
-    """Make the source tables and everything that the latest run produced available to `spark.sql`."""
+    """Make everything that the latest run produced, and the source tables behind it, available to `spark.sql`."""
     run = ScoringRun.latest(warehouse)
-    register_views({**source_tables(warehouse), **run.tables(), **validations(run.scores, run.scored)})
+    sources = loaded_tables(run.source_layer(warehouse))
+    register_views({**sources, **run.tables(), **validations(run.scores, run.scored)})
+
+
+def publish_all(warehouse: Warehouse) -> Version:
+    """Publish the report, the drill-downs and the exports of the `reportable` run, and return the report."""
+    run = ScoringRun.reportable(warehouse)
+    tables = loaded_tables(run.source_layer(warehouse))
+    report = publish_report(warehouse, run, tables)
+    publish_drilldown(warehouse, run, tables)
+    publish_exports(warehouse, run)
+    return report
 
 
 def validations(scores: DataFrame, scored: DataFrame, matured_by: date = validation.MATURED_BY) -> dict[str, DataFrame]:
@@ -72,7 +85,7 @@ def publish_report(warehouse: Warehouse, run: ScoringRun, tables: BankTables) ->
         "scorecard_table": lambda: explanation.scorecard_table(warehouse.spark, run.scorecard.metrics),
         "redundant_pairs": lambda: explanation.redundant_pairs(correlations, evidence),
     }
-    with warehouse.dataset(REPORT).draft(notes={SCORES: run.output.name}) as report:
+    with warehouse.dataset(REPORT).draft(built_from(SCORES, run.output)) as report:
         run_together(
             warehouse.spark,
             lambda: map_together(warehouse.spark, lambda name: report.write({name: figures[name]()}), figures),
@@ -95,18 +108,23 @@ def _refuse_nan(tables: Mapping[str, DataFrame]) -> None:
 def publish_drilldown(warehouse: Warehouse, run: ScoringRun, tables: BankTables, days: int = LOOKBACK_DAYS) -> Version:
     """Store what explains each loan: its header, its metrics' contributions, its monthly cash flow and its warnings.
 
-    No birth date, gender or partner account is stored. Files are sorted by loan, so a lookup skips most of them.
+    No birth date, gender or partner account is stored. Each file holds its own range of loans, so a lookup skips all
+    files but those of the loans that it asks for.
     """
+    loans, ledger = tables["loan"], tables.ledger
+    # Finding the ranges reads the rows once more, which must not go back to the ledger.
+    cashflow, warnings = run_together(
+        warehouse.spark,
+        lambda: materialize(activity.monthly_cashflow(loans, ledger, activity.Lookback(days)), "cashflow"),
+        lambda: materialize(lookback.warning_transactions(loans, ledger, days), "warnings"),
+    )
     details = {
-        EXPLANATION_TABLE: explanation.score_explanation(run.features, run.scorecard),
-        "monthly_cashflow": activity.monthly_cashflow(tables["loan"], tables.ledger, activity.Lookback(days)),
-        WARNING_TABLE: lookback.warning_transactions(tables["loan"], tables.ledger, days),
+        HEADER_TABLE: range_clustered(_loan_headers(run.scored, tables["account"], warnings), "loan_id"),
+        EXPLANATION_TABLE: explanation.score_explanation(range_clustered(run.features, "loan_id"), run.scorecard),
+        CASHFLOW_TABLE: range_clustered(cashflow, "loan_id", "month_start"),
+        WARNING_TABLE: range_clustered(warnings, "loan_id", "trans_date", "trans_id"),
     }
-    with warehouse.dataset(DRILLDOWN).draft(notes={SCORES: run.output.name}) as drilldown:
-        drilldown.write({name: rows.sortWithinPartitions("loan_id") for name, rows in details.items()})
-        headers = _loan_headers(run.scored, tables["account"], drilldown.table(WARNING_TABLE))
-        drilldown.write({HEADER_TABLE: headers.sortWithinPartitions("loan_id")})
-    return drilldown
+    return warehouse.dataset(DRILLDOWN).publish(details, built_from(SCORES, run.output))
 
 
 def _loan_headers(scored: DataFrame, accounts: DataFrame, warnings: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import is_in
 from lendgauge.operators.skew import salted_join
-from lendgauge.plans.stages import SOURCE, ScoringRun
+from lendgauge.plans.lineage import SOURCE
+from lendgauge.plans.stages import ScoringRun, source_tables
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard.scoring import with_scores
 from lendgauge.scorecard.settings import APPROVED_GRADES
@@ -31,12 +32,15 @@ class LateArrivals:
 def rescore(warehouse: Warehouse) -> DataFrame:
     """`revise_scores` with the model in force, from nothing but a warehouse whose ledger has arrival times.
 
-    The late rows do not depend on the model, so they are searched for once per source layer.
+    Features that failed their gate or predate the source layer are refused, so the late rows and the scores always come
+    from one layer. The late rows do not depend on the model, and are searched for once per layer.
     """
-    layer, found = warehouse.dataset(SOURCE).current(), warehouse.dataset(LATE_ARRIVALS)
+    source_tables(warehouse).ledger.require_arrival_times()
+    run = ScoringRun.up_to_date(warehouse)
+    layer, found = run.source_layer(warehouse), warehouse.dataset(LATE_ARRIVALS)
     basis = {SOURCE: layer.name}
     late = found.current_if(basis) or found.publish(vars(find_late_arrivals(loaded_tables(layer))), notes=basis)
-    return revise_scores(warehouse, ScoringRun.up_to_date(warehouse), LateArrivals(**late.tables()))
+    return revise_scores(warehouse, run, LateArrivals(**late.tables()))
 
 
 def find_late_arrivals(tables: BankTables, days: int = LOOKBACK_DAYS) -> LateArrivals:
@@ -50,8 +54,8 @@ def find_late_arrivals(tables: BankTables, days: int = LOOKBACK_DAYS) -> LateArr
 def revise_scores(warehouse: Warehouse, run: ScoringRun, late: LateArrivals) -> DataFrame:
     """Store each loan's score as it stood on the day, then revise those that late rows have since changed.
 
-    `run` has the scores on complete data. Each version of the model has its own table of revisions. Running this again
-    on the same data changes nothing.
+    `run` has the scores on complete data. Each run, and so each model and source layer, has its own table of revisions.
+    Running this again on the same data changes nothing.
     """
     on_the_day = with_scores(late.features_on_the_day, run.scorecard)
     both = materialize(
@@ -68,7 +72,7 @@ def revise_scores(warehouse: Warehouse, run: ScoringRun, late: LateArrivals) ->
         "both-scores",
     )
 
-    table = warehouse.keyed_table(f"{REVISIONS}/{run.model.name}", ["loan_id"])
+    table = warehouse.keyed_table(f"{REVISIONS}/{run.model.name}/{run.output.name}", ["loan_id"])
     table.insert_new(both.withColumns(computed(score="first_score", grade="first_grade")))
     table.upsert_changed(both.where("n_late > 0"))
     changed = f"{is_in('first_grade', APPROVED_GRADES)} != {is_in('grade', APPROVED_GRADES)}"

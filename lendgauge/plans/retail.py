@@ -1,18 +1,19 @@
 """The retail bank's stored tables and the jobs that keep them current. Every job is safe to run twice."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.concurrency import map_together
+from lendgauge.concurrency import map_together, run_together
 from lendgauge.errors import QualityError
 from lendgauge.operators.shaping import stack
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.retail import activity, credit_sample, explanation, lending, scorecard, servicing
+from lendgauge.retail import activity, audits, consolidation, credit_sample, explanation, lending, scorecard, servicing
 from lendgauge.retail.scorecard import MAX_SCORE, MIN_SCORE
-from lendgauge.retail.tables import APPLICATIONS, PAYMENTS, PRODUCTS, RetailTables, known_on
+from lendgauge.retail.tables import APPLICATIONS, CUSTOMERS, PAYMENTS, PRODUCTS, RetailTables, known_on
+from lendgauge.sources.layout import range_clustered
 from lendgauge.sources.partitioned import KeyedTable, PartitionedTable
 from lendgauge.sources.scratch import materialize
 from lendgauge.sources.store import Version
@@ -21,6 +22,7 @@ CUSTOMER_SCORES, SCORE_HISTORY, SCORE_VALIDATION = "customer_scores", "score_his
 LOANS, OFFERS, MONTHLY_ACTIVITY, CREDIT_SAMPLE = "loans", "offers", "monthly_activity", "credit_sample"
 SCORE_TABLE, CROSSTAB_TABLE, DISTRIBUTION_TABLE, LINE_TABLE = "scores", "grade_crosstab", "grade_distribution", "lines"
 EXPLANATIONS, EXPLANATION_TABLE, UNSCORED_TABLE = "customer_explanations", "explanations", "unscored"
+CONSOLIDATED, PEOPLE_TABLE, MERGE_CHECK_TABLE, CHANGE_TABLE = "consolidated", "people", "checks", "decision_changes"
 
 SPOT_CHECKS = 20
 
@@ -47,7 +49,7 @@ def explain_customers(warehouse: Warehouse, tables: RetailTables, as_of: date) -
     """Publish what makes up every customer's score, and the list of those who have none with the reasons."""
     with warehouse.dataset(EXPLANATIONS).draft() as version:
         explained = explanation.explain_scores(tables, as_of)
-        version.write({EXPLANATION_TABLE: explained.sortWithinPartitions("customer_id")})
+        version.write({EXPLANATION_TABLE: range_clustered(explained, "customer_id")})
         version.write({UNSCORED_TABLE: explanation.unscored_customers(version.table(EXPLANATION_TABLE))})
     return version
 
@@ -70,6 +72,28 @@ def validate_customer_scores(warehouse: Warehouse, customers: DataFrame) -> Vers
     return warehouse.dataset(SCORE_VALIDATION).publish(reports)
 
 
+def consolidate_customers(warehouse: Warehouse, tables: RetailTables, as_of: date) -> Version:
+    """Store the customers, accounts and applications with one id per person, and the decisions which that changes.
+
+    The map from customer to person is stored with them, and the input tables are only read. If any account,
+    application or list entry were lost or doubled, `QualityError` is raised and the earlier version stays current.
+    """
+    with warehouse.dataset(CONSOLIDATED).draft() as version:
+
+        def merge_and_score() -> DataFrame:
+            version.write({PEOPLE_TABLE: audits.duplicate_customers(tables[CUSTOMERS])})
+            version.write(consolidation.merged_tables(tables, version.table(PEOPLE_TABLE)))
+            version.write({MERGE_CHECK_TABLE: consolidation.check_merge(tables, version.tables())})
+            if damaged := sorted(row.item for row in version.table(MERGE_CHECK_TABLE).where("not ok").collect()):
+                raise QualityError(f"The merge lost or doubled some {', '.join(damaged)}")
+            return scorecard.customer_scorecard({**tables, **version.tables()}, as_of)
+
+        scores = run_together(warehouse.spark, lambda: scorecard.customer_scorecard(tables, as_of), merge_and_score)
+        changes = consolidation.decision_changes(version.table(PEOPLE_TABLE), version.tables(), *scores)
+        version.write({CHANGE_TABLE: changes})
+    return version
+
+
 def extend_score_history(warehouse: Warehouse, tables: RetailTables, dates: Iterable[date]) -> None:
     """Score all customers on each date from what was known then. Each date replaces only its own rows."""
 
@@ -90,14 +114,35 @@ def _history_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned_table(SCORE_HISTORY, "calculated_date")
 
 
-def update_loans(warehouse: Warehouse, tables: RetailTables, as_of: date) -> DataFrame:
-    """Open newly paid-out loans, update those whose balance or status has changed, and return the loan table."""
-    loans = warehouse.keyed_table(LOANS, ["application_id"])
-    loans.insert_new(servicing.opening_status(tables[APPLICATIONS]))
-    loans.upsert_changed(servicing.loan_status(tables[APPLICATIONS], tables[PAYMENTS], tables[PRODUCTS], as_of))
+def loan_table(warehouse: Warehouse) -> KeyedTable:
+    """The stored balance and servicing status of every loan."""
+    return warehouse.keyed_table(LOANS, ["application_id"])
+
+
+def update_loans(
+    warehouse: Warehouse, tables: RetailTables, as_of: date, loan_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Open newly paid-out loans, update those whose balance or status has changed, and return the loan table.
+
+    With `loan_ids`, as after a corrected payment, only those loans are worked out. Either way only the buckets of the
+    loans that changed are written.
+    """
+    applications, payments = tables[APPLICATIONS], tables[PAYMENTS]
+    if loan_ids is not None:
+        is_wanted = F.col("application_id").isin(list(loan_ids))
+        applications, payments = applications.where(is_wanted), payments.where(is_wanted)
+    loans = loan_table(warehouse)
+    loans.insert_new(servicing.opening_status(applications))
+    loans.upsert_changed(servicing.loan_status(applications, payments, tables[PRODUCTS], as_of))
     return loans.read()
 
 
+def roll_loans_forward(warehouse: Warehouse, tables: RetailTables, as_of: date) -> DataFrame:
+    """`update_loans` on an existing loan table, returning how many loans moved from each status to each other."""
+    before = materialize(loan_table(warehouse).read().select("application_id", "servicing_status"), "statuses")
+    return materialize(servicing.roll_rates(before, update_loans(warehouse, tables, as_of)), "roll-rates")
+
+
 def scan_offers(warehouse: Warehouse, scores: DataFrame, tables: RetailTables) -> DataFrame:
     """Add the offers that have not been made before, and return the offer table."""
     offers = warehouse.keyed_table(OFFERS, ["customer_id", "product_id"])
@@ -123,7 +168,7 @@ def apply_postings(warehouse: Warehouse, transactions: DataFrame, accounts: Data
 
 def activity_table(warehouse: Warehouse) -> KeyedTable:
     """The monthly activity table, which has a partition per month."""
-    return warehouse.keyed_table(MONTHLY_ACTIVITY, activity.MONTH_KEY, partitioning="month_start")
+    return warehouse.keyed_table(MONTHLY_ACTIVITY, activity.MONTH_KEY, partition_by="month_start")
 
 
 def monthly_activity(warehouse: Warehouse) -> DataFrame:

@@ -17,10 +17,10 @@ from lendgauge.errors import ExtractError, NoUsableMetricError, QualityError
 from lendgauge.functions.literals import small_table
 from lendgauge.operators.shaping import stack
 from lendgauge.plans import stages
-from lendgauge.plans.stages import FEATURES, MODEL, SCORES, SOURCE, ScoringRun
+from lendgauge.plans.lineage import FEATURES, MODEL, NEEDS_GATE, SOURCE, built_from
+from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates
-from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.gates import DEFAULT_EXPECTATIONS, FeatureExpectations
 from lendgauge.scorecard.model import WEIGHTS
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
@@ -121,18 +121,18 @@ def _run_stages(warehouse: Warehouse, extracts_dir: str, reload: bool, settings:
     tables = loaded_tables(layer)
     yield StageResult(stack(rows.select() for rows in tables.values()).count())
 
-    basis = {SOURCE: layer.name, "settings": repr(settings.features)}
+    basis = built_from(SOURCE, layer) | {"settings": repr(settings.features), NEEDS_GATE: True}
     stored = warehouse.dataset(FEATURES).current_if(basis) or stages.store_features(
         warehouse, loan_features(tables, settings.features), basis
     )
     features = stored.table(stages.FEATURE_TABLE)
     checks = gates.check_features(features, tables["loan"], settings.expectations, settings.features.lookback.days)
-    yield _gated(lambda: stages.record_checks(warehouse, FEATURES, checks), features)
+    yield _gated(lambda: stages.gate_features(warehouse, stored, checks), features)
 
-    basis = {FEATURES: stored.name, "settings": repr(settings.fit)}
+    basis = built_from(FEATURES, stored) | {"settings": repr(settings.fit)}
     try:
         model = warehouse.dataset(MODEL).current_if(basis) or stages.store_model(
-            warehouse, ScorecardFit(features, settings.fit), basis
+            warehouse, stages.fit_features(stored, settings.fit), basis
         )
     except NoUsableMetricError as error:
         yield StageResult(0, error=str(error))
@@ -142,7 +142,7 @@ def _run_stages(warehouse: Warehouse, extracts_dir: str, reload: bool, settings:
 
     run = ScoringRun.up_to_date(warehouse)
     validate = validation_summary(run.scores).collect
-    yield _gated(lambda: stages.record_checks(warehouse, SCORES, run.checks()), run.scores, validate)
+    yield _gated(lambda: stages.gate_scores(warehouse, run), run.scores, validate)
 
 
 def _gated(gate: Callable[[], list[str]], output: DataFrame, validate: Callable[[], list[Row]] = list) -> StageResult:

@@ -9,44 +9,47 @@ from pyspark.sql import DataFrame
 
 from lendgauge.bank import ingest
 from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
-from lendgauge.bank.layouts import LAYOUTS
-from lendgauge.bank.records import extract_records, parquet_records
+from lendgauge.bank.records import all_extract_records, all_parquet_records
+from lendgauge.bank.stored_ledger import LEDGER_TABLE, write_ledger
 from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.concurrency import map_together
 from lendgauge.errors import NotPublishedError
+from lendgauge.operators.totals import columns_with_nulls, observed
+from lendgauge.plans import lineage
+from lendgauge.plans.lineage import DELIVERY, FAILED, FEATURES, MODEL, SCORES, SOURCE, built_from
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import gates, scoring
 from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.model import Scorecard
-from lendgauge.sources.store import Dataset, Version
+from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
+from lendgauge.sources.store import Version
 
-# The datasets of a warehouse, and the tables within them.
-SOURCE, FEATURES, MODEL, SCORES = "source", "features", "model", "scores"
-FEATURE_TABLE, SCORE_TABLE, POINTS_TABLE, CHECK_TABLE = "loan_features", "loan_score", "loan_metric_points", "checks"
+# The tables within the datasets of a warehouse.
+FEATURE_TABLE, SCORE_TABLE, POINTS_TABLE = "loan_features", "loan_score", "loan_metric_points"
+GRADE_SUMMARY_TABLE = "grade_summary"
 
-_IN_FORCE = "in_force"
+_IN_FORCE, _INCOMPLETE = "in_force", "columns_with_nulls"
 
 
 def load_extracts(warehouse: Warehouse, extracts_dir: str) -> Version:
     """Replace the source layer with the eight extracts in `extracts_dir`. All headers are checked first."""
-    spark = warehouse.spark
-    records = map_together(spark, lambda table: extract_records(spark, extracts_dir, table), LAYOUTS)
-    return load_records(warehouse, dict(zip(LAYOUTS, records, strict=True)))
+    return load_records(warehouse, all_extract_records(warehouse.spark, extracts_dir))
 
 
 def load_tables(warehouse: Warehouse, data_dir: str) -> Version:
     """Replace the source layer with the `raw_*` Parquet tables in `data_dir`, whose ledger has arrival times."""
-    return load_records(warehouse, {table: parquet_records(warehouse.spark, data_dir, table) for table in LAYOUTS})
+    return load_records(warehouse, all_parquet_records(warehouse.spark, data_dir))
 
 
-def load_records(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> Version:
-    """Replace the source layer with typed tables. One pass sends each record to its table or to quarantine."""
-    with warehouse.dataset(SOURCE).draft() as layer:
+def load_records(warehouse: Warehouse, records: Mapping[str, DataFrame], delivery_no: int | None = None) -> Version:
+    """Replace the source layer with typed tables. Each record goes to its table or to quarantine."""
+    with warehouse.dataset(SOURCE).draft(notes={DELIVERY: delivery_no}) as layer:
 
         def load(table: str) -> None:
-            rows = ingest.screened_once(records[table], table)
-            ordered = rows.sortWithinPartitions("quarantined", *LAYOUTS[table].stored_order)
-            layer.write({table: ordered}, partition_by=["quarantined"])
+            if table == LEDGER_TABLE:
+                write_ledger(layer, records[table])
+            else:
+                layer.write({table: ingest.screened_once(records[table], table)}, partition_by=["quarantined"])
 
         map_together(warehouse.spark, load, records)
     return layer
@@ -58,13 +61,33 @@ def source_tables(warehouse: Warehouse) -> BankTables:
 
 
 def store_features(warehouse: Warehouse, features: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
-    """Replace the feature table."""
-    return warehouse.dataset(FEATURES).publish({FEATURE_TABLE: features}, notes=notes)
+    """Replace the feature table. Unless the `notes` name another source layer, it belongs to the current one.
+
+    The write also notes which columns have nulls, which saves every fit a pass.
+    """
+    source = warehouse.dataset(SOURCE)
+    origin = built_from(SOURCE, source.current() if source.exists() else None)
+    features, seen = observed(features, incomplete=columns_with_nulls(features.columns))
+    with warehouse.dataset(FEATURES).draft(notes=origin | dict(notes or {})) as version:
+        version.write({FEATURE_TABLE: features})
+        version.notes[_INCOMPLETE] = seen.get["incomplete"]
+    return version
+
+
+def build_features(warehouse: Warehouse, tables: BankTables, settings: FeatureSettings = DEFAULT_FEATURES) -> Version:
+    """Compute and store the feature table."""
+    return store_features(warehouse, loan_features(tables, settings))
+
+
+def gate_features(warehouse: Warehouse, features: Version, checks: DataFrame) -> list[str]:
+    """Keep a version's checks and return the failed ones. While there are any, no job will use the version."""
+    with lineage.gate_record(warehouse, FEATURES, features, checks) as record:
+        return record.notes[FAILED]
 
 
-def build_features(warehouse: Warehouse, tables: BankTables, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
-    """Compute and store the feature table, and return it as stored."""
-    return store_features(warehouse, loan_features(tables, settings)).table(FEATURE_TABLE)
+def fit_features(features: Version, settings: FitSettings = DEFAULT_FIT) -> ScorecardFit:
+    """The fit on a stored version of the features."""
+    return ScorecardFit(features.table(FEATURE_TABLE), settings, features.notes.get(_INCOMPLETE))
 
 
 def store_model(warehouse: Warehouse, fit: ScorecardFit, notes: Mapping[str, Any] | None = None) -> Version:
@@ -77,16 +100,15 @@ def gate_model(warehouse: Warehouse, model: Version, checks: DataFrame | None =
 
     If there are none, the same commit puts the version in force. Otherwise the one in force stays.
     """
-    with _checks(warehouse, MODEL).draft(notes={MODEL: model.name}) as record:
-        record.write({CHECK_TABLE: gates.check_model(model.tables()) if checks is None else checks})
-        failed = _failed(record)
-        record.notes[_IN_FORCE] = _name_in_force(warehouse) if failed else model.name
-    return failed
+    checks = gates.check_model(model.tables()) if checks is None else checks
+    with lineage.gate_record(warehouse, MODEL, model, checks) as record:
+        record.notes[_IN_FORCE] = _name_in_force(warehouse) if record.notes[FAILED] else model.name
+        return record.notes[FAILED]
 
 
-def release_fit(warehouse: Warehouse, fit: ScorecardFit) -> Version:
-    """`store_model`, then `gate_model`."""
-    model = store_model(warehouse, fit)
+def release_fit(warehouse: Warehouse, fit: ScorecardFit, features: Version | None = None) -> Version:
+    """`store_model`, then `gate_model`. Name the version of the `features` if the fit was made on a stored one."""
+    model = store_model(warehouse, fit, built_from(FEATURES, features))
     gate_model(warehouse, model)
     return model
 
@@ -108,27 +130,22 @@ def load_scorecard(warehouse: Warehouse) -> Scorecard:
     return Scorecard.from_tables(model_in_force(warehouse).tables())
 
 
-def record_checks(warehouse: Warehouse, stage: str, checks: DataFrame) -> list[str]:
-    """Run the gate of the features or the scores, keep its rows, and return the checks that failed."""
-    return _failed(_checks(warehouse, stage).publish({CHECK_TABLE: checks}))
+def gate_scores(warehouse: Warehouse, run: "ScoringRun") -> list[str]:
+    """Keep a run's checks, with its training default rates by grade beside them, and return the failed ones."""
+    summary = {GRADE_SUMMARY_TABLE: gates.train_bad_rate_by_grade(run.scores)}
+    with lineage.gate_record(warehouse, SCORES, run.output, run.checks(), summary) as record:
+        return record.notes[FAILED]
 
 
 def failed_checks(warehouse: Warehouse) -> list[str]:
-    """The checks that were not ok when each gate last ran."""
-    recorded = (_checks(warehouse, stage) for stage in (FEATURES, MODEL, SCORES))
-    return [name for gate in recorded if gate.exists() for name in _failed(gate.current())]
-
-
-def _checks(warehouse: Warehouse, stage: str) -> Dataset:
-    return warehouse.dataset(f"checks/{stage}")
-
-
-def _failed(record: Version) -> list[str]:
-    return [row.check_name for row in record.table(CHECK_TABLE).where("not ok").collect()]
+    """The checks that the current features, the newest model and the current scores did not pass."""
+    datasets = {name: warehouse.dataset(name) for name in (FEATURES, MODEL, SCORES)}
+    records = (lineage.latest_gate(warehouse, name, data.current()) for name, data in datasets.items() if data.exists())
+    return [check for record in records if record for check in record.notes[FAILED]]
 
 
 def _name_in_force(warehouse: Warehouse) -> str | None:
-    gate = _checks(warehouse, MODEL)
+    gate = lineage.gate_history(warehouse, MODEL)
     return gate.current().notes[_IN_FORCE] if gate.exists() else None
 
 
@@ -143,20 +160,20 @@ class ScoringRun:
 
     @classmethod
     def perform(cls, warehouse: Warehouse) -> "ScoringRun":
-        """Score the current features with the model in force, replacing the stored scores and points together."""
-        inputs = {FEATURES: warehouse.dataset(FEATURES).current(), MODEL: model_in_force(warehouse)}
-        features, scorecard = inputs[FEATURES].table(FEATURE_TABLE), Scorecard.from_tables(inputs[MODEL].tables())
+        """Score the `usable_features` with the model in force, replacing the stored scores and points together."""
+        stored, model = lineage.usable_features(warehouse), model_in_force(warehouse)
+        features, scorecard = stored.table(FEATURE_TABLE), Scorecard.from_tables(model.tables())
         tables = {
             SCORE_TABLE: scoring.loan_score(features, scorecard),
             POINTS_TABLE: scoring.metric_points(features, scorecard),
         }
-        output = warehouse.dataset(SCORES).publish(tables, notes={name: used.name for name, used in inputs.items()})
-        return cls(features, inputs[MODEL], scorecard, output)
+        output = warehouse.dataset(SCORES).publish(tables, notes=built_from(FEATURES, stored) | {MODEL: model.name})
+        return cls(features, model, scorecard, output)
 
     @classmethod
     def up_to_date(cls, warehouse: Warehouse) -> "ScoringRun":
-        """The latest run if it used the current features and the model in force, else a new one."""
-        basis = {FEATURES: warehouse.dataset(FEATURES).current().name, MODEL: model_in_force(warehouse).name}
+        """The latest run if it used the `usable_features` and the model in force, else a new one."""
+        basis = {FEATURES: lineage.usable_features(warehouse).name, MODEL: model_in_force(warehouse).name}
         return cls.latest(warehouse) if warehouse.dataset(SCORES).current_if(basis) else cls.perform(warehouse)
 
     @classmethod
@@ -166,6 +183,20 @@ class ScoringRun:
         features, model = (warehouse.dataset(name).version(output.notes[name]) for name in (FEATURES, MODEL))
         return cls(features.table(FEATURE_TABLE), model, Scorecard.from_tables(model.tables()), output)
 
+    @classmethod
+    def reportable(cls, warehouse: Warehouse) -> "ScoringRun":
+        """The latest run, provided that the current features and its own both pass `require_usable`."""
+        scored = warehouse.dataset(SCORES).current().notes[FEATURES]
+        lineage.usable_features(warehouse)
+        lineage.require_usable(warehouse, warehouse.dataset(FEATURES).version(scored))
+        return cls.latest(warehouse)
+
+    def source_layer(self, warehouse: Warehouse) -> Version:
+        """The layer that this run's features were built from, which need not be the current one."""
+        if SOURCE not in self.output.notes:
+            raise NotPublishedError(f"The scores in {warehouse.location} were not built from a stored source layer")
+        return warehouse.dataset(SOURCE).version(self.output.notes[SOURCE])
+
     @cached_property
     def scores(self) -> DataFrame:
         """One row per loan."""

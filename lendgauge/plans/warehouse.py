@@ -5,43 +5,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from lendgauge.sources.partitioned import KeyedTable, PartitionedTable, key_bucket
+from lendgauge.sources.partitioned import BUCKET, AppendTable, KeyedTable, PartitionedTable
 from lendgauge.sources.scratch import scratch_path
 from lendgauge.sources.store import Dataset
 
-DEFAULT_BUCKETS = 4
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Named datasets and tables under one location on shared storage.
-
-    Attributes:
-        n_buckets: the number of partitions of a new table that is partitioned by id. A batch reads only the buckets of
-            its ids, so choose about one per gigabyte of a year's ledger.
-    """
+    """Named datasets and tables under one location on shared storage."""
 
     spark: SparkSession
     location: str
-    n_buckets: int = DEFAULT_BUCKETS
 
     @classmethod
-    def temporary(cls, spark: SparkSession, n_buckets: int = DEFAULT_BUCKETS) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's checkpoint folder that lasts until the application ends."""
-        return cls(spark, scratch_path(spark, "warehouse"), n_buckets)
+        return cls(spark, scratch_path(spark, "warehouse"))
 
     def dataset(self, name: str) -> Dataset:
         """Tables that are replaced together."""
         return Dataset(self.spark, f"{self.location}/{name}")
 
-    def partitioned_table(self, name: str, partitioning: str) -> PartitionedTable:
-        """A table that is added to, or replaced a partition at a time."""
-        return PartitionedTable(self.spark, f"{self.location}/{name}", partitioning)
+    def append_table(self, name: str) -> AppendTable:
+        """A table that is only added to."""
+        return AppendTable(self.spark, f"{self.location}/{name}")
+
+    def partitioned_table(self, name: str, partition_by: str) -> PartitionedTable:
+        """A table that is replaced a partition at a time."""
+        return PartitionedTable(self.spark, f"{self.location}/{name}", partition_by)
 
-    def keyed_table(self, name: str, key: Sequence[str], partitioning: str | None = None) -> KeyedTable:
+    def keyed_table(self, name: str, key: Sequence[str], partition_by: str = BUCKET) -> KeyedTable:
         """A table that is updated by key. By default it is partitioned into buckets of the first key column."""
-        partitioning = partitioning or key_bucket(key[0], self.n_buckets)
-        return KeyedTable(self.spark, f"{self.location}/{name}", key, partitioning)
+        return KeyedTable(self.spark, f"{self.location}/{name}", key, partition_by)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress: beside its output, so that the two are kept or lost together."""

@@ -59,15 +59,17 @@ def relationship_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the feature table, and record its checks."""
     warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
-    stored = stages.build_features(warehouse, tables)
-    stages.record_checks(warehouse, stages.FEATURES, gates.check_features(stored, tables["loan"]))
+    version = stages.build_features(warehouse, tables)
+    stored = version.table(stages.FEATURE_TABLE)
+    stages.gate_features(warehouse, version, gates.check_features(stored, tables["loan"]))
     return stored
 
 
 def check_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate over the stored feature table."""
     tables = typed_tables(spark, data_dir)
-    return gates.check_features(stages.build_features(Warehouse.temporary(spark), tables), tables["loan"])
+    stored = stages.build_features(Warehouse.temporary(spark), tables).table(stages.FEATURE_TABLE)
+    return gates.check_features(stored, tables["loan"])
 
 
 def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.bank import balances, ingest, profile
+from lendgauge.bank import balances, ingest, profile, transfers
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.records import parquet_records
 from lendgauge.bank.tables import BankTables, loaded_tables, typed_tables
@@ -83,6 +83,12 @@ def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.average_daily_balance(typed_tables(spark, data_dir).ledger)
 
 
+def recurring_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly transfers with one partner: how regular they are, and if an order covers them."""
+    tables = typed_tables(spark, data_dir)
+    return transfers.recurring_transfers(tables.ledger, tables["standing_order"])
+
+
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account days on which the balance does not follow from the movements, which points to lost rows."""
     return profile.balance_breaks(typed_tables(spark, data_dir).ledger)

@@ -1,10 +1,12 @@
 """The retail bank's scorecard, servicing, lending and audits. `as_of` is the date on which they are run."""
 
+from collections import ChainMap
 from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendgauge.functions.literals import literal
 from lendgauge.plans import reports
 from lendgauge.plans import retail as jobs
 from lendgauge.plans.warehouse import Warehouse
@@ -106,6 +108,14 @@ def loan_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return jobs.update_loans(Warehouse.temporary(spark), retail_tables(spark, data_dir), as_of)
 
 
+def loan_roll_rates(spark: SparkSession, data_dir: str, since: date = MONTH_ENDS[1], as_of: date = AS_OF) -> DataFrame:
+    """Update the loan table of an earlier date, and count the loans that moved from each status to each other."""
+    warehouse, tables = Warehouse.temporary(spark), retail_tables(spark, data_dir)
+    paid_out = tables[APPLICATIONS].where(f"disbursement_date <= {literal(since)}")
+    jobs.update_loans(warehouse, ChainMap({APPLICATIONS: paid_out}, tables), since)
+    return jobs.roll_loans_forward(warehouse, tables, as_of)
+
+
 def delinquency_events(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The delinquency steps that each loan has reached."""
     tables = retail_tables(spark, data_dir)
@@ -182,6 +192,12 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_customers(read_table(spark, data_dir, CUSTOMERS))
 
 
+def consolidate_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Merge each person's records, and set every record's score and decision against those of the whole person."""
+    stored = jobs.consolidate_customers(Warehouse.temporary(spark), retail_tables(spark, data_dir), as_of)
+    return stored.table(jobs.CHANGE_TABLE)
+
+
 def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that were booked more than once under different ids."""
     return audits.double_postings(read_table(spark, data_dir, TRANSACTIONS))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lendgauge.bank.features import account_owners
 from lendgauge.bank.tables import BankTables, loaded_tables, typed_tables
 from lendgauge.concurrency import run_together
-from lendgauge.plans import prescreening, reports, rescoring, stages
+from lendgauge.plans import lineage, prescreening, reports, rescoring, stages
 from lendgauge.plans.book import LoanBook
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import explanation, monitoring, portfolio, scoring, validation
-from lendgauge.scorecard.fit import ScorecardFit
 
 # Accounts are screened on the day after the ledger ends, for a loan with this monthly payment.
 SCAN_DATE, SCAN_PAYMENT = date(1999, 1, 1), Decimal("2000.00")
@@ -21,7 +20,8 @@ SCAN_DATE, SCAN_PAYMENT = date(1999, 1, 1), Decimal("2000.00")
 
 def _stored_run(warehouse: Warehouse, tables: BankTables) -> ScoringRun:
     """Store the features and release a model fitted on them, then score the one with the other as read back."""
-    stages.release_fit(warehouse, ScorecardFit(stages.build_features(warehouse, tables)))
+    features = stages.build_features(warehouse, tables)
+    stages.release_fit(warehouse, stages.fit_features(features), features)
     return ScoringRun.perform(warehouse)
 
 
@@ -35,7 +35,7 @@ def loan_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every loan with the stored model, store scores and points, and record their checks."""
     warehouse = Warehouse.temporary(spark)
     run = _stored_run(warehouse, typed_tables(spark, data_dir))
-    stages.record_checks(warehouse, stages.SCORES, run.checks())
+    stages.gate_scores(warehouse, run)
     return run.scores
 
 
@@ -44,6 +44,14 @@ def check_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_run(Warehouse.temporary(spark), typed_tables(spark, data_dir)).checks()
 
 
+def train_bad_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training default percentage of every grade as one line of text, as it is recorded with the score gate."""
+    warehouse = Warehouse.temporary(spark)
+    run = _stored_run(warehouse, typed_tables(spark, data_dir))
+    stages.gate_scores(warehouse, run)
+    return lineage.latest_gate(warehouse, lineage.SCORES, run.output).table(stages.GRADE_SUMMARY_TABLE)
+
+
 def rescore_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's score with and without the ledger rows that arrived after it, and whether the decision changed."""
     warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
@@ -124,6 +132,16 @@ def loan_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_drilldown(warehouse, _stored_run(warehouse, tables), tables).table(reports.HEADER_TABLE)
 
 
+def example_loan_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the drill-downs of all loans, and look up the monthly cash flow of the three `example_loans` there."""
+    warehouse, tables = Warehouse.temporary(spark), typed_tables(spark, data_dir)
+    run = _stored_run(warehouse, tables)
+    reports.publish_drilldown(warehouse, run, tables)
+    examples = portfolio.example_loans(run.scored).select("example", "loan_id")
+    months = reports.look_up_loans(warehouse, [row.loan_id for row in examples.collect()])[reports.CASHFLOW_TABLE]
+    return examples.join(months, "loan_id").select("example", *months.columns)
+
+
 def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that cost each rejected loan its points, costliest first."""
     book = LoanBook.read(spark, data_dir)

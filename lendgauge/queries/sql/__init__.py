@@ -1,9 +1,11 @@
 """The result of each query stated again in plain DuckDB SQL, as a specification and for the tests to compare with.
 
 Each file is one SELECT. It reads the input tables under their own names, and other files of this folder that it
-lists in a `-- uses:` comment. These statements aim to be obvious, not fast.
+lists in a `-- uses:` comment. An `-- insert:` comment stands for the whole of another statement, which then reads
+whatever the input tables' names mean at that place. These statements aim to be obvious, not fast.
 """
 
+import re
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -37,4 +39,5 @@ def with_dependencies(select: str, **substitutes: str) -> str:
 
 
 def _text(name: str) -> str:
-    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"^-- insert: (\w+)$", lambda inserted: statement(inserted[1]), text, flags=re.MULTILINE)

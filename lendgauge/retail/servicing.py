@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lendgauge.functions.arithmetic import MONEY, MONEY_TOTAL, rounded_ratio
+from lendgauge.functions.arithmetic import MONEY, MONEY_TOTAL, money_sum, rounded_ratio
 from lendgauge.functions.columns import computed, named, one_row_each, record
 from lendgauge.functions.literals import literal
 from lendgauge.operators.skew import salted_join
@@ -89,6 +89,20 @@ def opening_status(applications: DataFrame) -> DataFrame:
     )
 
 
+def roll_rates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Between two states of the loan table: the loans that went from one status to another, and what they now owe.
+
+    `roll_rate` is their share of the loans with that earlier status, which is `new` for those paid out since.
+    """
+    earlier = before.selectExpr("application_id", "servicing_status as earlier")
+    return (
+        after.join(earlier, "application_id", "left")
+        .groupBy(*named(status_before="coalesce(earlier, 'new')", status_after="servicing_status"))
+        .agg(*named(n_loans="count(*)", outstanding_balance=money_sum("outstanding_balance")))
+        .withColumns(computed(roll_rate="n_loans / sum(n_loans) over (partition by status_before)"))
+    )
+
+
 def delinquency_events(applications: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """One dated event for each step that a loan's oldest missed bill has reached by `as_of`."""
     steps = (record(event_type=literal(name), days_past_due=literal(days)) for name, days in DELINQUENCY_STEPS.items())

@@ -1,6 +1,6 @@
 """Learn a scorecard from the training rows of a feature table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from fractions import Fraction
 from functools import cached_property
 
@@ -25,14 +25,17 @@ class ScorecardFit:
     """One fit, with the evidence for every choice it made.
 
     Creating it measures, selects and bands the metrics. Shrinkage and thresholds take a further pass over the
-    loans, which runs when they are first needed. `features` is read several times, so it should be stored.
+    loans, which runs when they are first needed. `features` is read several times, so it should be stored. If the
+    write observed which columns have nulls, pass them as `incomplete`.
     """
 
-    def __init__(self, features: DataFrame, settings: FitSettings = DEFAULT_FIT):
+    def __init__(
+        self, features: DataFrame, settings: FitSettings = DEFAULT_FIT, incomplete: Collection[str] | None = None
+    ):
         self._features = features
         self.settings = settings
         self._spark = features.sparkSession
-        correlation = RankCorrelation(training_loans(features), settings.metrics, "loan_id")
+        correlation = RankCorrelation(training_loans(features), settings.metrics, "loan_id", incomplete)
         distributions = MetricDistributions(features, settings, **correlation.populations)
         totals, self._correlations = run_together(
             self._spark,

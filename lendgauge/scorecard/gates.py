@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from lendgauge.bank.features import DAYS_IN_100_MONTHS
 from lendgauge.bank.ledger import LOOKBACK_DAYS
-from lendgauge.functions.arithmetic import big
+from lendgauge.functions.arithmetic import big, count_sum, rounded_ratio
 from lendgauge.functions.columns import named
 from lendgauge.functions.literals import literal
 from lendgauge.operators.shaping import side_by_side, stack
@@ -82,12 +82,16 @@ def check_features(
 
 
 def check_model(tables: Mapping[str, DataFrame], settings: FitSettings = DEFAULT_FIT) -> DataFrame:
-    """Check the tables of a stored model against each other and against the rules of the fit."""
+    """Check the tables of a stored model against each other and against the rules of the fit.
+
+    A model has a few rows per metric however many loans there are, so one task checks it without any shuffle.
+    """
     rate_change = "bad_rate - lag(bad_rate) over (partition by metric order by band) as change"
     facts = [
         tables[model.WEIGHTS].select("metric", "weight", "strength"),
-        tables[model.BANDS].selectExpr("metric", "band", "points", rate_change),
+        tables[model.BANDS].coalesce(1).selectExpr("metric", "band", "points", rate_change),
         tables[model.EVIDENCE].where(f"verdict = {literal(KEPT)}").select("metric", "reason"),
+        tables[model.PARAMETERS].selectExpr("true as is_parameter"),
     ]
     per_metric = named(
         weight="sum(weight)",
@@ -97,19 +101,21 @@ def check_model(tables: Mapping[str, DataFrame], settings: FitSettings = DEFAULT
         min_points="min(points)",
         max_points="max(points)",
         has_reason="count_if(trim(reason) != '') > 0",
+        n_parameters="count(is_parameter)",
     )
-    metrics = stack(facts).groupBy("metric").agg(*per_metric)
+    metrics = stack(facts).coalesce(1).groupBy("metric", "is_parameter").agg(*per_metric)
     summary = metrics.selectExpr(
         "sum(weight) as total_weight",
-        "count_if(n_bands < 2) as n_unbanded",
+        "count_if(is_parameter is null and n_bands < 2) as n_unbanded",
         "count_if(turns) as n_turning",
         "count_if(metric = 'age_at_loan' and not has_reason) as n_unexplained",
         f"round(min(strength), {EVIDENCE_DECIMALS}) as min_strength",
         "min(min_points) as min_points",
         "max(max_points) as max_points",
+        f"{count_sum('n_parameters')} as n_parameters",
     )
     return _report(
-        side_by_side([summary, tables[model.PARAMETERS].selectExpr("count(*) as n_parameters")]),
+        summary,
         "double",
         weights_sum_ok=("total_weight", f"abs(total_weight - 1) < {WEIGHT_TOLERANCE}"),
         two_bands_ok=_none("n_unbanded"),
@@ -144,6 +150,18 @@ def check_scores(scores: DataFrame, points: DataFrame, features: DataFrame, scor
     )
 
 
+def train_bad_rate_by_grade(scores: DataFrame) -> DataFrame:
+    """One row with the training default percentage of each grade that has loans, as text: `A:0.0 B:4.5 D:20.0`.
+
+    It is kept beside the score gate, where it shows at a glance why `grade_monotonic_ok` failed. Halves are rounded up,
+    and without training loans the text is null.
+    """
+    percent = rounded_ratio("100 * count_if(is_bad)", "count(*)", 1, "decimal(4,1)")
+    summary = "listagg(concat(grade, ':', percent), ' ') within group (order by grade)"
+    grades = training_loans(scores).groupBy("grade").agg(*named(percent=percent))
+    return grades.agg(*named(train_bad_rate_by_grade=summary))
+
+
 def _grade_counts(scores: DataFrame, calibration: model.Calibration) -> DataFrame:
     """One row: the scores, those out of range, and the training grades with a wrong size or default rate."""
     in_grade = [f"split = 'train' and grade = '{grade}'" for grade in GRADES]

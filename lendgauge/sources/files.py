@@ -13,9 +13,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(location).getFileSystem(self._configuration)
+        self._hadoop = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self._jvm, name)
@@ -29,16 +28,20 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(f"{folder}/{pattern}")) or []
         return [status.getPath().getName() for status in matches]
 
-    def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
-        """The first line of a plain or compressed text file; None if the file is empty."""
-        file = self._path(path)
-        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration).getCodec(file)
-        stream = self._hadoop.open(file)
-        plain = codec.createInputStream(stream) if codec else stream
-        decoded = self._java("java.io.InputStreamReader")(plain, encoding)
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from the root."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def first_line(self, path: str) -> str | None:
+        """The line that `create` wrote."""
+        decoded = self._java("java.io.InputStreamReader")(self._hadoop.open(self._path(path)), "UTF-8")
         with closing(self._java("java.io.BufferedReader")(decoded)) as reader:
             return reader.readLine()
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._hadoop.mkdirs(self._path(path))
+
     def create(self, path: str, line: str) -> None:
         """Write a new one-line file that readers see either whole or not at all."""
         hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
@@ -47,8 +50,10 @@ class FileSystem:
         self.rename(hidden, path)
 
     def rename(self, path: str, new_path: str) -> None:
-        """Give a file or folder a name that is not taken yet."""
-        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+        """Give a file or folder a name that is not taken yet, in a folder that need not exist."""
+        target = self._path(new_path)
+        self._hadoop.mkdirs(target.getParent())
+        if self._hadoop.exists(target) or not self._hadoop.rename(self._path(path), target):
             raise OSError(f"Could not rename {path} to {new_path}")
 
     def new_temporary_folder(self, parent: str) -> str:
@@ -68,5 +73,5 @@ class FileSystem:
 
     def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/lendgauge-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
+        self.make_folder(folder)
         return folder

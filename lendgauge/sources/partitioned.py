@@ -1,167 +1,210 @@
 """Tables that grow load by load, and in which a load reads and writes only the partitions that it touches.
 
-Each load is a version of a `Dataset`, written with one folder per partition. Its commit names the folders that make up
-every partition, so a load takes effect all at once and reading is a plain Parquet scan.
+Each is an ordinary partitioned Parquet folder: Spark writes it with `partitionBy` and prunes it by filters, and any
+reader finds the current rows at its path. A load goes through a `StagedFolder`, so it takes effect wholly and once.
 """
 
-from collections.abc import Container, Iterable, Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from math import isqrt
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendgauge.errors import LendgaugeError
-from lendgauge.sources.scratch import materialize_with_totals, materialized_briefly
-from lendgauge.sources.store import Dataset, Version
+from lendgauge.errors import NotPublishedError
+from lendgauge.functions.literals import is_in
+from lendgauge.operators.totals import observed
+from lendgauge.sources.scratch import materialized_briefly
+from lendgauge.sources.staging import StagedFolder
 
-# A partition that appends have left with this many folders is written anew as one.
-MAX_CHANGE_SETS = 8
+BUCKET, LOAD = "bucket", "load"
+# A table is dealt into new buckets when its rows call for this many times as many as it has.
+OUTGROWN_AT = 4
 
-_ROWS, _PARTITION = "rows", "partition_"
+# The columns, which an empty table has no file to tell, and the number of buckets.
+_DEFINITION = "_definition"
 
-# Per partition, the names of the versions that hold its rows.
-Folders = dict[str, list[str]]
 
+def buckets_for(n_rows: int) -> int:
+    """A power of two near a third of the square root of the rows: 128 for 100,000, and 32,768 for ten billion.
 
-def key_bucket(column: str, n_buckets: int) -> str:
-    """A partitioning by hash of a numeric id."""
-    return f"pmod(xxhash64(bigint({column})), {n_buckets})"
-
+    Every load lists all buckets and rewrites those of its keys, and the square root keeps both costs small.
+    """
+    return 1 << (isqrt(n_rows) // 4).bit_length()
 
-class PartitionedTable:
-    """A table that is added to, or replaced a partition at a time.
 
-    `partitioning` is SQL over a row that gives one of a bounded list of dates or numbers, never null. The one given at
-    the first write holds from then on.
-    """
+class Table:
+    """What all kinds of growing table have in common."""
 
-    def __init__(self, spark: SparkSession, location: str, partitioning: str):
-        self._dataset = Dataset(spark, location)
-        self._partitioning = self._dataset.current().notes["partitioning"] if self.exists() else partitioning
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._spark = spark
+        self._folder = StagedFolder(spark, location)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._dataset.exists()
+        return self._folder.files.exists(f"{self.location}/{_DEFINITION}")
 
     def has_label(self, label: str) -> bool:
         """Whether a load was applied under `label`."""
-        return self._dataset.has_label(label)
+        return self._folder.has_label(label)
 
-    def partitions(self) -> list[str]:
-        """The partitions that hold rows, as text in ascending order."""
-        return sorted(self._folders())
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan("true")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys`, only those of the partitions that its rows fall into."""
-        return self._scan(self._folders() if keys is None else self._touched_by(keys))
+    def _scan(self, condition: str) -> DataFrame:
+        definition = self._definition()
+        columns = StructType.fromJson(definition["schema"])
+        stored = StructType(list(columns)).add(BUCKET, "integer") if definition["n_buckets"] else columns
+        return self._spark.read.schema(stored).parquet(self.location).where(condition).select(columns.names)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add `rows`. A `label` takes effect only once."""
-        if label and self.has_label(label):
-            return
-        self._commit(rows, [], label)
-        if full := {partition: names for partition, names in self._folders().items() if len(names) >= MAX_CHANGE_SETS}:
-            self._commit(self._scan(full), full)
+    def _definition(self) -> dict[str, Any]:
+        self._folder.require_whole()
+        if not self.exists():
+            raise NotPublishedError(f"There is no table at {self.location}")
+        return json.loads(self._folder.files.first_line(f"{self.location}/{_DEFINITION}"))
 
-    def replace(self, partition: str, rows: DataFrame) -> None:
-        """Put `rows`, which must all belong to `partition`, in the place of what it holds."""
-        self._commit(rows, [partition])
-
-    def _scan(self, folders: Folders) -> DataFrame:
-        head = self._dataset.current()
-        schema = StructType([field for field in head.schemas[_ROWS] if field.name != _PARTITION])
-        paths = (
-            f"{head.location}/{name}/{_ROWS}/{_PARTITION}={partition}"
-            for partition, names in folders.items()
-            for name in names
-        )
-        return head.spark.read.schema(schema).parquet(*paths)
-
-    def _folders(self) -> Folders:
-        folders = self._dataset.current().notes.get("folders") if self.exists() else {}
-        if folders is None:
-            raise LendgaugeError(f"The table at {self._dataset.location} has an older layout and must be loaded again")
-        return folders
-
-    def _touched_by(self, keys: DataFrame) -> Folders:
-        return self._folders_of(keys.selectExpr(self._partitions_touched).first()[0])
-
-    def _folders_of(self, partitions: Iterable[str]) -> Folders:
-        folders = self._folders()
-        return {partition: folders[partition] for partition in partitions if partition in folders}
+    @contextmanager
+    def _load(self, schema: StructType, label: str | None, n_buckets: int | None = None) -> Iterator[str]:
+        """The folder into which a load writes its partitions."""
+        with self._folder.change(label) as staged:
+            yield staged
+            definition = {"schema": schema.toNullable().jsonValue(), "n_buckets": n_buckets}
+            if not self.exists() or self._definition() != definition:
+                self._folder.files.create(f"{staged}/{_DEFINITION}", json.dumps(definition))
+
+
+class AppendTable(Table):
+    """A table to which rows are only added. Each load is a partition of its own, which is never written again."""
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add `rows`, unless `label` has been used before."""
+        if not self.has_label(label):
+            with self._load(rows.schema, label) as staged:
+                rows.write.parquet(f"{staged}/{LOAD}={label}")
 
-    @property
-    def _partitions_touched(self) -> str:
-        return f"collect_set(string({self._partitioning}))"
 
-    def _commit(self, rows: DataFrame, replaced: Container[str], label: str | None = None) -> None:
-        """Publish `rows`, beside what is stored in all partitions but the `replaced` ones."""
-        placed = _clustered(rows.withColumn(_PARTITION, F.expr(f"string({self._partitioning})")))
-        folders = {partition: names for partition, names in self._folders().items() if partition not in replaced}
-        with self._dataset.draft(label, {"partitioning": self._partitioning, "folders": folders}) as version:
-            version.write({_ROWS: placed}, partition_by=[_PARTITION])
-            for partition in self._written(version):
-                folders.setdefault(partition, []).append(version.name)
+class PartitionedTable(Table):
+    """A table that is replaced a partition at a time. The column `partition_by` holds dates or numbers, never null."""
 
-    def _written(self, version: Version) -> list[str]:
-        folders = self._dataset.files.names(version.path(_ROWS), f"{_PARTITION}=*")
-        return [folder.partition("=")[2] for folder in folders]
+    def __init__(self, spark: SparkSession, location: str, partition_by: str):
+        super().__init__(spark, location)
+        self._partition_by = partition_by
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, as text in ascending order."""
+        files = self._folder.files
+        folders = files.names(self.location, f"{self._partition_by}=*")
+        return sorted(name.partition("=")[2] for name in folders if files.names(f"{self.location}/{name}", "*.parquet"))
+
+    def replace(self, partition: str, rows: DataFrame) -> None:
+        """Put `rows`, which must all belong to `partition` and may be none, in the place of what it holds."""
+        with self._load(rows.schema, None) as staged:
+            self._by_partition(rows).write.partitionBy(self._partition_by).parquet(staged)
+            self._folder.files.make_folder(f"{staged}/{self._partition_by}={partition}")
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file and a large one many tasks, also in streams without adaptive execution."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", self._partition_by)
+        return rows.repartitionByRange(self._partition_by, F.xxhash64(*rows.columns))
 
 
 class KeyedTable(PartitionedTable):
-    """A partitioned table that is updated by key. The partition must follow from the key.
+    """A table that is updated by `key`. A key may have several rows; they are replaced together.
 
-    An update writes the partitions that it touches anew. A key may have several rows; they are replaced together.
+    It is partitioned by one of the key columns, or else by a hash `BUCKET` of the first, a numeric id. The number of
+    buckets follows the number of rows. An update writes anew just the partitions of the keys that it changes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], partitioning: str):
-        super().__init__(spark, location, partitioning)
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], partition_by: str = BUCKET):
+        super().__init__(spark, location, partition_by)
         self.key = list(key)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys`, only the rows of those keys."""
-        rows = super().read(keys)
-        wanted = rows if keys is None else rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
-        return wanted.select(rows.columns)
+    @property
+    def n_buckets(self) -> int | None:
+        """How many buckets the table has now; None if it is partitioned by a column of its own."""
+        return self._definition()["n_buckets"]
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """The same as `upsert`, since a key never keeps rows from two loads."""
-        self.upsert(rows, label)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `keys`, only the rows of those keys, from only their partitions."""
+        if keys is None:
+            return super().read()
+        rows = self._scan_of(keys.selectExpr(self._partitions_touched()).first()[0])
+        return rows.join(keys.select(self.key).distinct(), self.key, "left_semi").select(rows.columns)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert `rows`, replacing what is stored under their keys. A `label` takes effect only once."""
         if label and self.has_label(label):
             return
-        if not self.exists():
-            self._commit(rows, [], label)
-            return
-        with materialized_briefly(rows, "load") as load:
-            touched = self._touched_by(load)
-            stored, keys = self._scan(touched), load.select(self.key).distinct()
-            kept = stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in self.key], "left_anti")
-            self._commit(load.unionByName(kept, allowMissingColumns=True), touched, label)
+        with self._arrival(rows) as (load, n_rows, partitions):
+            if not self.exists():
+                self._write(load, label, buckets_for(n_rows) if self._partition_by == BUCKET else None)
+            elif n_rows or label:
+                stored, keys = self._scan_of(partitions), load.select(self.key).distinct()
+                kept = stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in self.key], "left_anti")
+                merged = load.unionByName(kept, allowMissingColumns=True)
+                n_written = self._write(merged, label, self.n_buckets, max(len(partitions), 1))
+                self._grow(n_written // max(len(partitions), 1))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet."""
-        self.upsert(self._unless_stored(rows, []))
+        self._upsert_unless_stored(rows, self.key)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert the rows that differ from the stored ones, in a table with one row per key."""
-        self.upsert(self._unless_stored(rows, rows.columns))
+        self._upsert_unless_stored(rows, rows.columns)
 
-    def _unless_stored(self, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-        """The rows for which no stored one has the same key and the same `compared` columns."""
+    def _upsert_unless_stored(self, rows: DataFrame, compared: Sequence[str]) -> None:
+        self._folder.finish()
         if not self.exists():
-            return rows
-        rows, totals = materialize_with_totals(rows, "load", partitions=self._partitions_touched)
-        stored = self._scan(self._folders_of(totals["partitions"]))
-        same = [rows[name] == stored[name] for name in self.key]
-        same += [rows[name].eqNullSafe(stored[name]) for name in compared if name not in self.key]
-        return rows.join(stored, same, "left_anti")
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Give a small partition one file and a large one many tasks. Stateful streams run without adaptive execution."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        return rows.hint("rebalance", _PARTITION)
-    return rows.repartitionByRange(_PARTITION, F.xxhash64(*rows.columns))
+            self.upsert(rows)
+            return
+        with self._arrival(rows) as (load, _, partitions):
+            stored = self._scan_of(partitions)
+            self.upsert(load.join(stored, [load[name].eqNullSafe(stored[name]) for name in compared], "left_anti"))
+
+    @contextmanager
+    def _arrival(self, rows: DataFrame) -> Iterator[tuple[DataFrame, int, list]]:
+        """The rows computed once, their number, and the partitions of the existing table that they fall into."""
+        self._folder.finish()
+        touched = {"partitions": self._partitions_touched()} if self.exists() else {}
+        counted, totals = observed(rows, n_rows="count(*)", **touched)
+        with materialized_briefly(counted, "load") as load:
+            yield load, totals.get["n_rows"], totals.get.get("partitions", [])
+
+    def _write(self, rows: DataFrame, label: str | None, n_buckets: int | None, n_touched: int | None = None) -> int:
+        """Replace the `n_touched` partitions that `rows` fall into, by default all buckets, and count the rows."""
+        if n_buckets:
+            placed = rows.withColumn(BUCKET, F.expr(self._bucket(n_buckets)))
+            n_tasks = min(n_touched or n_buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            placed = placed.repartition(n_tasks, BUCKET)
+        else:
+            placed = self._by_partition(rows)
+        counted, totals = observed(placed, n_rows="count(*)")
+        with self._load(rows.schema, label, n_buckets) as staged:
+            counted.write.partitionBy(self._partition_by).parquet(staged)
+            for emptied in [] if n_touched else self._folder.files.names(self.location, f"{BUCKET}=*"):
+                self._folder.files.make_folder(f"{staged}/{emptied}")
+        return totals.get["n_rows"]
+
+    def _grow(self, rows_per_bucket: int) -> None:
+        """Write the table anew if it has outgrown its buckets. By then it has grown at least fourfold."""
+        n_buckets = self.n_buckets
+        if n_buckets and buckets_for(rows_per_bucket * n_buckets) >= OUTGROWN_AT * n_buckets:
+            rows = self.read()
+            if (needed := buckets_for(rows.count())) >= OUTGROWN_AT * n_buckets:
+                self._write(rows, None, needed)
+
+    def _scan_of(self, partitions: Sequence) -> DataFrame:
+        return self._scan(is_in(self._partition_by, partitions) if partitions else "false")
+
+    def _partitions_touched(self) -> str:
+        return f"collect_set({self._bucket(self.n_buckets) if self._partition_by == BUCKET else self._partition_by})"
+
+    def _bucket(self, n_buckets: int) -> str:
+        return f"int(pmod(xxhash64(bigint({self.key[0]})), {n_buckets}))"

@@ -8,10 +8,10 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.errors import LendgaugeError
-from lendgauge.functions.columns import named
+from lendgauge.operators.totals import observed
 from lendgauge.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -65,12 +65,9 @@ def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def materialize_with_totals(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and the `aggregates` over all the rows. The writing tasks take them, so they cost no job.
-
-    Spark counts each writing task once, however often it is retried. An aggregate may not use `distinct` or `filter`.
-    """
-    totals = Observation()
-    return materialize(rows.observe(totals, *named(**aggregates)), purpose), totals.get
+    """`materialize`, and the `aggregates` over all the rows, which are `observed` during the write."""
+    rows, totals = observed(rows, **aggregates)
+    return materialize(rows, purpose), totals.get
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ Every write goes to a new folder, and a small commit file written last makes it
 dies midway leaves a folder that no commit names, so readers keep seeing the previous state. Nothing
 is ever overwritten or removed. Each location takes one writer at a time.
 
-Commit files are numbered without gaps and labels have files of their own, so nothing here lists the history.
+Commit files are numbered without gaps, so finding the current version does not list the history.
 """
 
 import json
@@ -89,11 +89,6 @@ class Dataset:
         """Whether anything has been published."""
         return self.n_versions() > 0
 
-    def has_label(self, label: str) -> bool:
-        """Whether a version was published under `label`, which is how a repeated load is recognised."""
-        attempts = self.files.names(self._label_folder(label), "[0-9]*")
-        return any(_number_of(name) <= self.n_versions() and self.version(name).name == name for name in attempts)
-
     def version(self, name: str) -> Version:
         """The published version with the number that `name` starts with."""
         commit = json.loads(self.files.first_line(self._commit_path(_number_of(name))))
@@ -106,37 +101,34 @@ class Dataset:
             raise NotPublishedError(f"Nothing has been published at {self.location}")
         return self.version(str(newest))
 
+    def newest_first(self) -> Iterator[Version]:
+        """All published versions, each read when it is reached."""
+        return (self.version(str(number)) for number in range(self.n_versions(), 0, -1))
+
     def current_if(self, notes: Mapping[str, Any]) -> Version | None:
-        """The current version if it has just these notes, such as the inputs that a caller would build it from."""
+        """The current version if it has all these notes, such as the inputs that a caller would build it from."""
         current = self.current() if self.exists() else None
-        return current if current and current.notes == notes else None
+        return current if current and notes.items() <= current.notes.items() else None
 
     @contextmanager
-    def draft(self, label: str | None = None, notes: Mapping[str, Any] | None = None) -> Iterator[Version]:
+    def draft(self, notes: Mapping[str, Any] | None = None) -> Iterator[Version]:
         """A new version to write and inspect. It is published only if the block ends without an error."""
         name = f"{self.n_versions() + 1:010d}-{uuid.uuid4().hex[:12]}"
         version = Version(self.spark, self.location, name, dict(notes or {}))
         yield version
-        if label:
-            self.files.create(f"{self._label_folder(label)}/{name}", "")
         schemas = {table: schema.jsonValue() for table, schema in version.schemas.items()}
         commit = {"name": name, "notes": version.notes, "schemas": schemas}
         self.files.create(self._commit_path(version.number), json.dumps(commit))
 
-    def publish(
-        self, tables: Mapping[str, DataFrame], label: str | None = None, notes: Mapping[str, Any] | None = None
-    ) -> Version:
+    def publish(self, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None) -> Version:
         """Write `tables` and make them the current version."""
-        with self.draft(label, notes) as version:
+        with self.draft(notes) as version:
             version.write(tables)
         return version
 
     def _commit_path(self, number: int) -> str:
         return f"{self.location}/_commits/{number:010d}"
 
-    def _label_folder(self, label: str) -> str:
-        return f"{self.location}/_labels/{label}"
-
 
 def _number_of(name: str) -> int:
     return int(name.partition("-")[0])

@@ -16,8 +16,6 @@ from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals,
 
 MAX_SPELL_GAP_DAYS = 30
 
-_YEAR_OF_ARRIVAL = "coalesce(year(received_date), 0)"
-
 
 class LedgerIngest:
     """Store each transaction once, quarantine unreadable rows, and account for every row that arrives."""
@@ -26,9 +24,9 @@ class LedgerIngest:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._transactions = warehouse.partitioned_table(f"{self.NAME}/trans", month_start("trans_date"))
-        self._quarantine = warehouse.partitioned_table(f"{self.NAME}/quarantine", _YEAR_OF_ARRIVAL)
-        self._arrivals = warehouse.partitioned_table(f"{self.NAME}/arrivals", _YEAR_OF_ARRIVAL)
+        self._transactions = warehouse.append_table(f"{self.NAME}/trans")
+        self._quarantine = warehouse.append_table(f"{self.NAME}/quarantine")
+        self._arrivals = warehouse.append_table(f"{self.NAME}/arrivals")
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
@@ -48,15 +46,16 @@ class LedgerIngest:
             max_delay_days="max(datediff(received_date, trans_date)) filter (where not quarantined)",
         )
         rejected = rows.where("quarantined").select("received_date", "reject_reason", "raw_record")
+        loaded = ingest.loaded_rows(rows, "trans", ["received_at"]).sortWithinPartitions("trans_date")
         run_together(
             rows.sparkSession,
-            lambda: self._transactions.append(ingest.loaded_rows(rows, "trans", ["received_at"]), label),
+            lambda: self._transactions.append(loaded, label),
             lambda: self._quarantine.append(rejected, label),
         )
         self._arrivals.append(rows.groupBy("received_date").agg(*daily), label)
 
     def ledger(self) -> Ledger:
-        """The typed ledger so far, with each row's arrival time. It has a partition per month."""
+        """The typed ledger so far, with each row's arrival time. Files are sorted by date, so a period skips most."""
         return Ledger(self._transactions.read())
 
     def transactions(self) -> DataFrame:
@@ -87,7 +86,7 @@ class AccountMonths:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.keyed_table(self.NAME, ["account_id", "month_start"], partitioning="month_start")
+        self._table = warehouse.keyed_table(self.NAME, ["account_id", "month_start"], partition_by="month_start")
 
     def start(self, raw_ledger: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lendgauge.bank import ingest
 from lendgauge.bank.activity import DEFAULT_LOOKBACK, Lookback
 from lendgauge.bank.features import account_profiles, measure_loans
+from lendgauge.bank.ledger import Ledger
 from lendgauge.bank.tables import loaded_tables
-from lendgauge.plans.ledger_index import LedgerIndex
-from lendgauge.plans.stages import SOURCE, model_in_force
+from lendgauge.plans.lineage import SOURCE
+from lendgauge.plans.stages import model_in_force
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.retail import servicing
 from lendgauge.retail.tables import APPLICATIONS, PRODUCTS, RetailTables
@@ -20,6 +21,9 @@ from lendgauge.scorecard.scoring import with_scores
 from lendgauge.sources.partitioned import KeyedTable
 from lendgauge.streaming.runtime import CATCH_UP, StreamOptions, start
 
+# The accounts of a batch up to this size are named to the ledger's scan. A larger one needs most buckets anyway.
+MAX_NAMED_ACCOUNTS = 10_000
+
 
 class LoanDecisions:
     """Score arriving loans with the warehouse's model in force, against its source layer at rest."""
@@ -29,15 +33,15 @@ class LoanDecisions:
     def __init__(self, warehouse: Warehouse, lookback: Lookback = DEFAULT_LOOKBACK):
         self._warehouse = warehouse
         self._lookback = lookback
-        self._table = warehouse.partitioned_table(self.NAME, "model_version")
+        self._table = warehouse.append_table(self.NAME)
 
     def start(self, raw_loans: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream. The model and the source layer as they are now serve until the next start."""
         model, layer = model_in_force(self._warehouse), self._warehouse.dataset(SOURCE).current()
-        scorecard, ledger = Scorecard.from_tables(model.tables()), LedgerIndex(self._warehouse, layer)
-        accounts = self._warehouse.keyed_table(f"account_index/{layer.name}", ["account_id"])
-        if not accounts.exists():
-            accounts.upsert(account_profiles(loaded_tables(layer)))
+        scorecard, tables = Scorecard.from_tables(model.tables()), loaded_tables(layer)
+        ledger, accounts = tables.ledger, self._warehouse.keyed_table(f"account_index/{layer.name}", ["account_id"])
+        if not accounts.has_label(layer.name):
+            accounts.upsert(account_profiles(tables), layer.name)
 
         def store(batch: DataFrame, label: str) -> None:
             decisions = self._decide(batch, accounts, ledger, scorecard)
@@ -45,10 +49,11 @@ class LoanDecisions:
 
         return start(self._warehouse, self.NAME, raw_loans, self._table, store, options)
 
-    def _decide(self, batch: DataFrame, accounts: KeyedTable, ledger: LedgerIndex, scorecard: Scorecard) -> DataFrame:
+    def _decide(self, batch: DataFrame, accounts: KeyedTable, ledger: Ledger, scorecard: Scorecard) -> DataFrame:
         loans = ingest.typed(batch, "loan")
         valid = loans.where("reject_reason is null")
-        rows = ledger.leading_up_to(valid, self._lookback.days)
+        borrowers = [account for (account,) in valid.select("account_id").distinct().take(MAX_NAMED_ACCOUNTS + 1)]
+        rows = ledger.of_accounts(borrowers) if len(borrowers) <= MAX_NAMED_ACCOUNTS else ledger
         scored = with_scores(measure_loans(valid, accounts.read(keys=valid), rows, self._lookback), scorecard)
         outcome = "case when reject_reason is not null then 'invalid' else nvl2(grade, 'scored', 'no_features') end"
         return loans.join(scored.select("loan_id", "score", "grade", "approved"), "loan_id", "left").selectExpr(
@@ -87,7 +92,7 @@ class LoanStatuses:
     def _loans(self) -> KeyedTable:
         """The paid-out loans as they are when the job first starts, in buckets that a batch can choose among."""
         terms = ["application_id", "product_id", "principal_amount", "disbursement_date"]
-        loans = Warehouse.temporary(self._warehouse.spark, self._warehouse.n_buckets).keyed_table("loans", terms[:1])
+        loans = Warehouse.temporary(self._warehouse.spark).keyed_table("loans", terms[:1])
         loans.upsert(servicing.paid_out_loans(self._tables[APPLICATIONS]).select(terms))
         return loans
 

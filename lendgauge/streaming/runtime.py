@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.sources.partitioned import PartitionedTable
+from lendgauge.sources.partitioned import Table
 from lendgauge.sources.scratch import materialized_briefly
 from lendgauge.sources.tables import SCHEMAS
 
@@ -83,7 +83,7 @@ def start(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    target: PartitionedTable,
+    target: Table,
     store: Callable[[DataFrame, str], None],
     options: StreamOptions,
 ) -> StreamingQuery:

@@ -1,11 +1,15 @@
-"""Run code under other conditions than the test session's own."""
+"""Run code under other conditions than the test session's own, and see what it reads, writes and runs."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameReader, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.operators import skew
 
@@ -31,15 +35,73 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files that a reader of `folder` finds."""
+    files = Path(folder).rglob("*.parquet")
+    return {file for file in files if not any(part.startswith("_") for part in file.relative_to(folder).parts)}
+
+
+def plain_rows(folder: str | Path, *columns: str) -> list[tuple]:
+    """A table as it is read without Spark."""
+    return [tuple(row.values()) for row in pq.read_table(folder, columns=list(columns)).to_pylist()]
+
+
+def files_without(table: str, account_id: int, partition: str = "") -> set[Path]:
+    """All the files of a table but the one that holds an account, within a `partition` if one is named."""
+    files = data_files(table)
+    [own] = [file for file in files if partition in str(file) and (account_id,) in plain_rows(file, "account_id")]
+    assert len(files) > 1
+    return files - {own}
+
+
 @contextmanager
-def partitions_read(table: str) -> Iterator[set[str]]:
-    """Gather the partitions of a warehouse table that are among the input files of anything read meanwhile."""
-    partitions, read = set(), DataFrameReader.parquet
+def unreadable(files: set[Path]) -> Iterator[None]:
+    """Fill the files with made-up garbage for a while, so that any job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+class Scan(NamedTuple):
+    text: str
+    n_files: int
+    n_rows: int
 
-    def read_and_note(reader, *paths):
-        rows = read(reader, *paths)
-        partitions.update(re.findall(rf"/{table}/.*/partition_=([^/]+)/", "\n".join(rows.inputFiles())))
-        return rows
 
-    with patch.object(DataFrameReader, "parquet", read_and_note):
-        yield partitions
+def scans_of(rows: DataFrame) -> list[Scan]:
+    """Compute `rows`, and report how many files each scan selected and how many rows it decoded."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.metrics().contains("numFiles"))
+    return [Scan(s.toString(), *(s.metrics().apply(m).value() for m in ("numFiles", "numOutputRows"))) for s in scans]
+
+
+def steps_above(plan: str, scan_pattern: str) -> list[str]:
+    """The only scan that matches the pattern, and the operators through which its rows pass."""
+    lines = plan.splitlines()
+    [scan] = [number for number, line in enumerate(lines) if re.search(scan_pattern, line)]
+    steps, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        indent = re.match(r"[ :+-]*", line).end()
+        if indent < depth:
+            steps.append(line[indent:])
+            depth = indent
+    return steps
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards holds the ids of the Spark jobs that the block ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

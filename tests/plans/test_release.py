@@ -10,9 +10,10 @@ from lendgauge.cli import main
 from lendgauge.errors import NotPublishedError
 from lendgauge.functions.literals import small_table
 from lendgauge.plans import stages
+from lendgauge.plans.lineage import MODEL
 from lendgauge.plans.prescreening import SCANS, prescreen_accounts
 from lendgauge.plans.release import refit, release_in_turn
-from lendgauge.plans.stages import MODEL, ScoringRun
+from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.scoring import SCAN_DATE, SCAN_PAYMENT
 from lendgauge.queries.sql import statement
 from lendgauge.scorecard.scoring import with_scores

@@ -11,6 +11,7 @@ from lendgauge.plans.stages import ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.queries.sql import statement
 from tests.compare import assert_matches_sql, assert_same_frames
+from tests.conditions import scans_of
 
 PERSONAL_COLUMNS = {"birth_date", "age_at_loan", "gender", "bank", "partner_account"}
 
@@ -55,6 +56,16 @@ def test_a_lookup_returns_the_header_and_all_three_views_of_just_those_loans(war
         assert not PERSONAL_COLUMNS & set(rows.columns)
 
 
+def test_a_lookup_decodes_one_of_many_files(warehouse, run, book, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "12")
+    stored = reports.publish_drilldown(warehouse, run, book.tables)
+    loan_id = run.features.where("negative_balance_events between 1 and 5").first().loan_id
+    for name, rows in reports.look_up_loans(warehouse, [loan_id]).items():
+        [scan] = scans_of(rows)
+        assert scan.n_files == 12 and 0 < scan.n_rows < stored.table(name).count() / 5
+
+
 def test_exports_read_back_unchanged_and_hold_nothing_personal(warehouse, run, monkeypatch):
     kept = run.scorecard.metrics[0].name
     monkeypatch.setattr(reports, "PERSONAL_METRICS", (*reports.PERSONAL_METRICS, kept))

@@ -5,8 +5,9 @@ import pytest
 
 from lendgauge.errors import ExtractError, QualityError
 from lendgauge.plans import stages
+from lendgauge.plans.lineage import FEATURES, MODEL, SCORES, SOURCE
 from lendgauge.plans.run import RunSettings, run_scorecard
-from lendgauge.plans.stages import FEATURES, MODEL, SCORES, SOURCE, ScoringRun
+from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from lendgauge.scorecard.gates import FeatureExpectations
 from lendgauge.scorecard.settings import FitSettings

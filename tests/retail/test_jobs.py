@@ -12,9 +12,9 @@ from lendgauge.plans import retail as jobs
 from lendgauge.queries.retail import AS_OF, MONTH_ENDS
 from lendgauge.queries.sql import statement
 from lendgauge.retail import activity, explanation, scorecard
-from lendgauge.retail.tables import ACCOUNTS, TRANSACTIONS, known_on, retail_tables
+from lendgauge.retail.tables import ACCOUNTS, PAYMENTS, TRANSACTIONS, known_on, retail_tables
 from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows, connect
-from tests.conditions import partitions_read
+from tests.conditions import data_files, unreadable
 
 KNOWN_ON = {
     "retail_customers": """
@@ -79,10 +79,23 @@ def test_scores_out_of_range_do_not_replace_the_stored_ones(spark, warehouse, ta
 def test_the_loan_table_follows_the_payments_and_a_rerun_changes_nothing(warehouse, tables, odd_dir):
     spring = date(2026, 4, 1)
     earlier = jobs.update_loans(warehouse, known_on(tables, spring), spring).count()
-    for _ in range(2):
-        loans = jobs.update_loans(warehouse, tables, AS_OF)
-        assert_matches_sql(loans, statement("loan_status"), odd_dir)
+    loans, folder = jobs.update_loans(warehouse, tables, AS_OF), jobs.loan_table(warehouse).location
+    assert_matches_sql(loans, statement("loan_status"), odd_dir)
     assert earlier < loans.count()
+    files = data_files(folder)
+    assert_matches_sql(jobs.update_loans(warehouse, tables, AS_OF), statement("loan_status"), odd_dir)
+    assert data_files(folder) == files
+
+
+def test_a_corrected_payment_rewrites_one_bucket_of_the_loan_table(spark, warehouse, data_dir):
+    tables = dict(retail_tables(spark, data_dir))
+    before = set(jobs.update_loans(warehouse, tables, AS_OF).collect())
+    files = data_files(jobs.loan_table(warehouse).location)
+    loan_id = min(loan.application_id for loan in before if loan.servicing_status == "written_off")
+    tables[PAYMENTS] = tables[PAYMENTS].replace("missed", "late", "status")
+    [changed] = set(jobs.update_loans(warehouse, tables, AS_OF, [loan_id]).collect()) - before
+    assert (changed.application_id, changed.days_past_due) == (loan_id, 0)
+    assert len(files - data_files(jobs.loan_table(warehouse).location)) == 1 < len(files)
 
 
 def test_a_later_scan_repeats_no_offer(spark, warehouse, tables):
@@ -105,10 +118,12 @@ def test_a_load_that_is_applied_twice_counts_once(warehouse, tables):
 
 def test_a_load_of_one_posting_reads_one_month(warehouse, tables):
     jobs.apply_postings(warehouse, tables[TRANSACTIONS], tables[ACCOUNTS], 1)
-    known = tables[TRANSACTIONS].join(tables[ACCOUNTS], "account_id", "left_semi")
-    with partitions_read(jobs.MONTHLY_ACTIVITY) as partitions:
-        jobs.apply_postings(warehouse, known.limit(1), tables[ACCOUNTS], 2)
-    assert len(partitions) == 1 < len(jobs.activity_table(warehouse).partitions())
+    posting = tables[TRANSACTIONS].join(tables[ACCOUNTS], "account_id", "left_semi").orderBy("transaction_id").limit(1)
+    table, month = jobs.activity_table(warehouse), f"{posting.first().transaction_date:month_start=%Y-%m-01}"
+    other_months = {file for file in data_files(table.location) if file.parent.name != month}
+    with unreadable(other_months):
+        jobs.apply_postings(warehouse, posting, tables[ACCOUNTS], 2)
+    assert other_months and table.read().where("last_load = 2").count() == 1
 
 
 def test_unscored_customers_are_listed_with_what_they_lack(warehouse, tables, odd_dir):

@@ -3,6 +3,7 @@
 import pytest
 
 from lendgauge.functions.columns import computed
+from lendgauge.functions.literals import small_table
 from lendgauge.scorecard import gates, model, scoring
 
 
@@ -71,3 +72,11 @@ def test_score_gate_notices_a_lost_loan(features, fit):
     scores = scoring.loan_score(features, fit.scorecard).where("loan_id != 2399")
     points = scoring.metric_points(features, fit.scorecard)
     assert "rows_ok" in failed(gates.check_scores(scores, points, features, fit.scorecard))
+
+
+def test_the_grade_summary_is_ordered_skips_empty_grades_and_rounds_halves_up(spark):
+    outcomes = {"E": (3, 3), "A": (0, 7), "D": (2, 3), "B": (1, 16)}
+    loans = [("train", grade, number < n_bad) for grade, (n_bad, n) in outcomes.items() for number in range(n)]
+    scores = small_table(spark, [*loans, ("test", "C", True)], "split string, grade string, is_bad boolean")
+    assert gates.train_bad_rate_by_grade(scores.repartition(3)).collect() == [("A:0.0 B:6.3 D:66.7 E:100.0",)]
+    assert gates.train_bad_rate_by_grade(scores.where("split = 'test'")).collect() == [(None,)]

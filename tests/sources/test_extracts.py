@@ -3,13 +3,16 @@
 import gzip
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lendgauge.bank import ingest
 from lendgauge.bank.records import extract_records
 from lendgauge.errors import ExtractError
 from lendgauge.functions.literals import small_table
 from lendgauge.sources.extracts import EXTRACT_FORMAT, read_export, read_extract, write_export
+from lendgauge.sources.files import FileSystem
 from tests.compare import assert_same_frames, assert_same_rows
+from tests.conditions import jobs_started
 
 SCHEMA = "id bigint, note string"
 
@@ -40,6 +43,22 @@ def test_a_large_file_is_read_in_several_tasks(spark, tmp_path, configure):
     assert_same_rows(rows.collect(), expected)
 
 
+def test_the_headers_of_many_files_are_read_by_one_job_and_not_by_the_driver(spark, tmp_path, monkeypatch):
+    for number in range(20):
+        lines = f"id;note\n{number};é" if number % 3 else f"größe;note;id\n;é;{number}"
+        (tmp_path / f"{number}%.asc").write_bytes(lines.encode("latin-1"))
+    monkeypatch.delattr(FileSystem, "first_line")
+    settings_before = spark.conf.getAll
+    with jobs_started(spark) as jobs:
+        rows = read_extract(spark, str(tmp_path), SCHEMA)
+    assert len(jobs) == 1 and spark.conf.getAll == settings_before and SparkSession.active() is spark
+    assert_same_rows(rows.collect(), [(number, "é") for number in range(20)])
+
+
+def test_a_folder_without_files_is_an_empty_extract(spark, tmp_path):
+    assert read_extract(spark, str(tmp_path), SCHEMA).collect() == []
+
+
 def test_a_missing_field_is_named_with_its_file(spark, tmp_path):
     (tmp_path / "good.asc").write_text("id;note\n1;one\n")
     (tmp_path / "bad.asc").write_text("id\n2\n")

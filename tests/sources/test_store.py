@@ -5,10 +5,10 @@ from pyspark.errors import PySparkException
 
 from lendgauge.errors import LendgaugeError, NotPublishedError
 from lendgauge.functions.literals import small_table
-from lendgauge.sources import partitioned, scratch
+from lendgauge.sources import scratch
 from lendgauge.sources.files import FileSystem
-from lendgauge.sources.scratch import CHECKPOINT_SETTING, materialize
-from tests.conditions import partitions_read
+from lendgauge.sources.scratch import CHECKPOINT_SETTING, materialize, materialize_with_totals
+from tests.conditions import jobs_started
 
 
 @pytest.fixture
@@ -40,47 +40,12 @@ def test_reading_before_publishing_is_a_clear_error(warehouse):
         warehouse.dataset("things").current()
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, rows):
-    table = warehouse.keyed_table("things", ["key"])
-    table.upsert(rows((1, "a"), (1, "b"), (2, "c")))
-    table.upsert(rows((1, "d"), (3, "e")))
-    assert sorted(table.read().collect()) == [(1, "d"), (2, "c"), (3, "e")]
-    assert table.read(keys=rows((1, None), (9, None))).collect() == [(1, "d")]
-
-
-def test_an_upsert_leaves_plain_files_of_current_rows_and_other_partitions_alone(spark, warehouse, rows):
-    table = warehouse.keyed_table("things", ["key"], "coalesce(key, 1) % 2")
-    table.upsert(rows((1, "old"), (None, "old"), (2, "apart"), (3, "kept")))
-    untouched = table.read(keys=rows((2, None))).inputFiles()
-    table.upsert(rows((1, "new"), (None, "new")))
-    table.upsert(rows())
-    in_files = spark.read.parquet(*table.read().inputFiles()).orderBy("key").collect()
-    assert in_files == [(None, "new"), (1, "new"), (2, "apart"), (3, "kept")]
-    assert table.read(keys=rows((2, None))).inputFiles() == untouched
-
-
-def test_a_label_takes_effect_once(warehouse, rows):
-    table = warehouse.keyed_table("things", ["key"])
-    for value, label in [("first", "load-11"), ("second", "load-1"), ("repeated", "load-11")]:
-        table.upsert(rows((1, value)), label)
-    assert table.read().collect() == [(1, "second")]
-
-
-def test_insert_new_leaves_stored_keys_alone(warehouse, rows):
-    table = warehouse.keyed_table("things", ["key"])
-    table.insert_new(rows((1, "kept")))
-    table.insert_new(rows((1, "ignored"), (2, "added")))
-    table.upsert_changed(rows((1, "kept"), (2, None)))
-    assert sorted(table.read().collect()) == [(1, "kept"), (2, None)]
-
-
-def test_many_updates_are_folded_into_one(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(partitioned, "MAX_CHANGE_SETS", 2)
-    table = warehouse.keyed_table("things", ["key"], partitioning="0")
-    for number in range(6):
-        table.upsert(rows((number % 4, str(number))))
-    assert sorted(table.read().collect()) == [(0, "4"), (1, "5"), (2, "2"), (3, "3")]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+def test_totals_come_with_the_write_even_of_no_rows(spark, rows):
+    with jobs_started(spark) as jobs:
+        stored, totals = materialize_with_totals(rows((1, "a"), (2, None)), "test", n="count(value)", top="max(key)")
+    assert totals == {"n": 1, "top": 2} and len(jobs) == 1
+    nothing = stored.groupBy("key").count().where("false")
+    assert materialize_with_totals(nothing, "test", n="count(*)", top="max(key)")[1] == {"n": 0, "top": None}
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, rows):
@@ -102,48 +67,3 @@ def test_a_cluster_without_a_checkpoint_folder_never_gets_a_local_one(monkeypatc
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(LendgaugeError, match=CHECKPOINT_SETTING):
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "test")
-
-
-def test_a_label_whose_commit_failed_can_be_used_again(warehouse, rows, monkeypatch):
-    table, create = warehouse.partitioned_table("things", "key"), FileSystem.create
-
-    def fail_to_commit(files, path, line):
-        if "_commits" in path:
-            raise OSError("power cut")
-        create(files, path, line)
-
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
-        patched.setattr(FileSystem, "create", fail_to_commit)
-        table.append(rows((1, "lost")), "load-1")
-    table.append(rows((1, "other")), "load-2")
-    table.append(rows((1, "retried")), "load-1")
-    assert sorted(table.read().collect()) == [(1, "other"), (1, "retried")]
-
-
-def test_folding_rewrites_only_the_partition_that_needs_it(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(partitioned, "MAX_CHANGE_SETS", 2)
-    table = warehouse.partitioned_table("things", "key")
-    table.append(rows((1, "still"), (2, "0")))
-    untouched = table.read(keys=rows((1, None))).inputFiles()
-    for number in range(1, 4):
-        table.append(rows((2, str(number))))
-    assert table.read(keys=rows((1, None))).inputFiles() == untouched
-    assert len(table.read().inputFiles()) == 2 and table.read().count() == 5
-
-
-def test_replacing_a_partition_leaves_the_others_and_may_empty_it(warehouse, rows):
-    table = warehouse.partitioned_table("things", "key")
-    table.append(rows((1, "a"), (2, "b"), (3, "c")))
-    table.replace("1", rows((1, "d")))
-    table.replace("2", rows())
-    assert sorted(table.read().collect()) == [(1, "d"), (3, "c")]
-    assert table.read(keys=rows((2, None))).collect() == []
-
-
-def test_a_table_keeps_the_partitioning_it_was_made_with(warehouse, rows):
-    warehouse.keyed_table("things", ["key"], "key % 2").upsert(rows((3, "a"), (4, "b")))
-    reopened = warehouse.keyed_table("things", ["key"], "key % 5")
-    reopened.upsert(rows((3, "c")))
-    with partitions_read("things") as partitions:
-        assert reopened.read(keys=rows((3, None))).collect() == [(3, "c")]
-    assert partitions == {"1"}

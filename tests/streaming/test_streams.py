@@ -15,7 +15,7 @@ from lendgauge.streaming.loans import LoanDecisions, LoanStatuses
 from lendgauge.streaming.runtime import StreamOptions, first_arrivals, read_inbox
 from tests.builders import by_key, utc, write_table, write_tables
 from tests.compare import assert_matches_sql
-from tests.conditions import partitions_read
+from tests.conditions import data_files, files_without, unreadable
 
 
 @pytest.fixture
@@ -82,9 +82,9 @@ def test_a_crash_around_the_commit_neither_loses_nor_repeats_a_row(warehouse, de
     month_end = {"trans_id": 1, "trans_date": "970630", "balance": "70"}
 
     def crash(files, path, line):
-        if after_commit or "_commits" not in path:
+        if after_commit or "_committed" not in path:
             commit(files, path, line)
-        if "_commits" in path:
+        if "_committed" in path:
             raise OSError("power cut")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
@@ -120,10 +120,12 @@ def test_every_arriving_loan_gets_one_outcome(spark, warehouse, book, data_dir,
     assert {row.loan_id: row for row in decisions if row.outcome == "scored"} == expected
 
     model = next(loan for loan in loans[300:] if loan.loan_id in expected)
-    with partitions_read("ledger_index") as of_ledger, partitions_read("account_index") as of_accounts:
+    years = {f"trans_year={1900 + int(model.loan_date.strip()[:2]) - back}" for back in (0, 1)}
+    ledger = data_files(warehouse.dataset("source").current().path("trans"))
+    other_years = {file for file in ledger if file.parent.name not in years}
+    with unreadable(other_years | files_without(f"{warehouse.location}/account_index", model.account_id)):
         twin = deliver(job, [model.asDict() | {"loan_id": -3}], "raw_loans")[0]
     assert twin[1:] == expected[model.loan_id][1:]
-    assert len(of_ledger) in (1, 2) and len(of_accounts) == 1
 
 
 def test_a_later_batch_can_bring_an_earlier_missed_payment(spark, warehouse, tmp_path, deliver):
@@ -143,9 +145,9 @@ def test_a_warning_on_one_account_reads_one_partition_of_the_spells(warehouse, d
     job = WarningSpells(warehouse)
     deliver(job, [overdraft(number, "970101", account_id=number) for number in range(40)])
     job.read = lambda: warehouse.spark.range(0)
-    with partitions_read(WarningSpells.NAME) as partitions:
+    with unreadable(files_without(f"{warehouse.location}/{WarningSpells.NAME}", 7)):
         deliver(job, [overdraft(99, "970102", account_id=7)])
-    assert len(partitions) == 1
+    assert sorted(row.n_warnings for row in WarningSpells(warehouse).read().collect()) == [1] * 39 + [2]
 
 
 def test_a_flood_of_copies_is_folded_before_it_meets_the_state(spark, tmp_path):

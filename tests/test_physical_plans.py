@@ -9,11 +9,13 @@ from lendgauge.bank.activity import window_totals
 from lendgauge.bank.ledger import Ledger
 from lendgauge.bank.lookback import lookback_window
 from lendgauge.functions.fields import PADDING
+from lendgauge.plans import release, stages
 from lendgauge.queries.catalogue import QUERIES
 from lendgauge.retail.tables import TRANSACTIONS, posted_between
 from lendgauge.scorecard.scoring import loan_score
 from lendgauge.sources.scratch import materialize
 from lendgauge.sources.tables import read_table
+from tests.conditions import jobs_started, steps_above
 
 NEVER = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Exchange SinglePartition", "BroadcastExchange"]
 # The filter of borrowers is broadcast at any input size, since it has at most `prefilter.MAX_WORDS` rows.
@@ -33,21 +35,8 @@ def plan_of(configure, capsys):
     return explained
 
 
-def steps_above(plan: str, table: str) -> list[str]:
-    """The operators through which the rows of the only scan of `table` pass."""
-    lines = plan.splitlines()
-    [scan] = [number for number, line in enumerate(lines) if re.search(rf"/{table}(\.parquet|-\w+])", line)]
-    steps, depth = [], len(lines[scan])
-    for line in reversed(lines[: scan + 1]):
-        indent = re.match(r"[ :+-]*", line).end()
-        if indent < depth:
-            steps.append(line[indent:])
-            depth = indent
-    return steps
-
-
 def test_the_ledger_is_read_once_and_shuffled_once(book, plan_of):
-    scan, *steps = steps_above(plan_of(window_totals(book.tables["loan"], book.tables.ledger)), "raw_ledger")
+    scan, *steps = steps_above(plan_of(window_totals(book.tables["loan"], book.tables.ledger)), "/raw_ledger.parquet")
     assert "received_at" not in scan
     assert sum(step.startswith("Exchange") for step in steps) == 1
 
@@ -56,7 +45,7 @@ def test_the_ledger_is_read_once_and_shuffled_once(book, plan_of):
 def test_a_stored_ledger_is_cut_to_the_dates_and_the_borrowers_before_its_only_shuffle(book, plan_of, job):
     stored = Ledger(materialize(book.tables["trans"], "stored_ledger"))
     plan = plan_of(job(book.tables["loan"], stored))
-    scan, *steps = steps_above(plan, "stored_ledger")
+    scan, *steps = steps_above(plan, r"/stored_ledger-\w+]")
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(trans_date,.*LessThan\(trans_date,", scan)
     [shuffle] = [number for number, step in enumerate(steps) if step.startswith("Exchange")]
     assert any("LeftSemi" in step for step in steps[:shuffle])
@@ -68,12 +57,20 @@ def test_ledger_rows_meet_only_the_loans_of_their_period(book, plan_of):
     assert re.search(r"SortMergeJoin \[account_id#\w+, period#", plan)
 
 
+def test_fitting_storing_and_gating_a_model_takes_few_jobs(spark, warehouse, book):
+    stages.store_features(warehouse, book.features)
+    with jobs_started(spark) as jobs:
+        assert not release.refit(warehouse).failed_checks
+    assert 0 < len(jobs) <= 30
+    assert stages.load_scorecard(warehouse) == book.fit.scorecard
+
+
 def test_scoring_moves_no_rows(book, plan_of):
     assert "Exchange" not in plan_of(loan_score(book.features, book.fit.scorecard))
 
 
 def test_unused_ledger_fields_are_not_read(spark, data_dir, plan_of):
-    scan = steps_above(plan_of(QUERIES["balance_features"](spark, data_dir)), "raw_ledger")[0]
+    scan = steps_above(plan_of(QUERIES["balance_features"](spark, data_dir)), "/raw_ledger.parquet")[0]
     assert not re.search("partner_account|operation", scan)
 
 
