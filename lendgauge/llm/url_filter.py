@@ -93,8 +93,7 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:(80|443)?)?$", "")
     steps = F.filter(F.split(_plain_escapes(path_of(url)), "/"), lambda segment: ~segment.isin("", "."))
-    followed = F.aggregate(steps, F.array().cast("array<string>"), _follow_segment)
-    segments = F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
+    segments = F.when(F.array_contains(steps, ".."), _without_detours(steps)).otherwise(steps)
     parameters = F.filter(
         F.split(_plain_escapes(_part(url, 3)), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER)
     )
@@ -120,9 +119,27 @@ def _plain_escapes(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "(?=%)"), respell), "")
 
 
-def _follow_segment(segments: Column, segment: Column) -> Column:
-    parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    return F.when(segment == "..", parent).otherwise(F.array_append(segments, segment))
+def _without_detours(steps: Column) -> Column:
+    """The segments of a path that no later `..` takes back, in one sort rather than with a stack.
+
+    The depth at which a step enters or leaves follows from its place among all steps and among those of its kind. At
+    each depth, only the last step counts.
+    """
+    placed = F.transform(steps, lambda name, place: F.struct(place.alias("place"), name.alias("name")))
+
+    def with_depth(leaves: bool) -> Column:
+        def keyed(step: Column, n_alike: Column) -> Column:
+            depth = step["place"] - 2 * n_alike - 1 if leaves else 2 * n_alike - step["place"]
+            return F.struct(depth.alias("depth"), step.alias("step"))
+
+        return F.transform(F.filter(placed, lambda step: (step["name"] == "..") == leaves), keyed)
+
+    def last_per_depth(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: ~F.get(ordered, at + 1)["depth"].eqNullSafe(entry["depth"]))
+
+    # As the argument of a lambda, the sorted array is computed once rather than for each of its entries.
+    last_steps = F.transform(F.array(F.sort_array(F.concat(with_depth(False), with_depth(True)))), last_per_depth)[0]
+    return F.array_remove(last_steps["step"]["name"], "..")
 
 
 def _as_hash_table(entries: DataFrame, n_bytes: int) -> DataFrame:

@@ -1,9 +1,14 @@
 """All addresses here are made up."""
 
+import posixpath
+import re
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from lendgauge.llm.bloom import BlockedBloomFilter
+from lendgauge.llm.tables import read_table
 from lendgauge.llm.url_filter import ALLOW, BLOCK, SiteRule, canonical_url, judge_urls
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, plan_of, with_clashes
@@ -26,6 +31,33 @@ def test_spellings_of_one_address_share_a_canonical_form(spark):
     assert dict(pages(spark, forms).select("url", canonical_url(F.col("url"))).collect()) == forms
 
 
+def test_dot_segments_resolve_like_file_paths_also_in_a_very_long_url(spark):
+    shapes = [shape for length in range(7) for shape in product(["s{}", "..", "."], repeat=length)]
+    paths = ["/" + "/".join(step.format(place) for place, step in enumerate(shape)) for shape in shapes]
+    paths.append("/a" * 200_000 + "/.." * 199_999)
+    found = pages(spark, [f"http://h{path}" for path in paths]).select("page_id", canonical_url(F.col("url")))
+    assert_same_rows(found.collect(), enumerate(f"h{posixpath.normpath(path)}".rstrip("/") for path in paths))
+
+
+def test_the_sample_pages_are_judged_like_a_plain_loop_would(spark, data_dir):
+    rules = [SiteRule(ALLOW, "com"), SiteRule(BLOCK, "example.com", "/en/"), SiteRule(BLOCK, "net", "/es/")]
+    table = read_table(spark, data_dir, "pages")
+    urls = dict(table.select("page_id", "url").collect())
+    parts = {page_id: re.search("://([^/?#]*)([^?#]*)", url).groups() for page_id, url in urls.items()}
+    listed = {page_id for page_id in urls if page_id % 3 == 0}
+
+    def judged(page_id: int, host: str, path: str) -> tuple:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
+            return page_id, host, path, rule.name, rule.verdict
+        return page_id, host, path, None, BLOCK if page_id in listed else ALLOW
+
+    found = judge_urls(table, pages(spark, [urls[page_id] for page_id in listed]), rules).collect()
+    expected = [judged(page_id, host.lower(), path) for page_id, (host, path) in parts.items()]
+    assert_same_rows([row[:5] for row in found], expected)
+    assert {row[3:] for row in expected} >= {(None, ALLOW), (None, BLOCK), ("com/", ALLOW)}
+
+
 def test_the_longest_rule_decides_and_the_list_only_where_none_fits(spark):
     rules = [SiteRule(ALLOW, "test"), SiteRule(BLOCK, "a.test", "/en/"), SiteRule(ALLOW, "www.a.test", "/en/")]
     rules += [SiteRule(ALLOW, "tie.example"), SiteRule(BLOCK, "tie.example")]
