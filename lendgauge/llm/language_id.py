@@ -22,12 +22,11 @@ from lendgauge.llm.tasks import clean_text, fields_of, share, text_function
 from lendgauge.llm.words import LETTERS, Words
 
 UNDETERMINED = "und"
-FEATURE_BITS = 18
+MAX_FEATURE_BITS = 18
 AFFIX_LETTERS = 4
-# With the feature table, this bounds the model at 256 MiB.
-MAX_LANGUAGES = 256
-# Sequences advance together, so larger chunks than usual take fewer steps per word.
-CHUNK_BYTES = 2 << 20
+# Sequences advance together, so larger chunks than usual take fewer steps per word. Each letter of a chunk has a score
+# per language, so beyond this many languages the chunks shrink.
+CHUNK_BYTES, CHUNK_LANGUAGES = 2 << 20, 8
 
 # A multiplier for 32-bit hashing: 2^32 divided by the golden ratio.
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -36,14 +35,18 @@ _RESULT = "lang_pred string, score double, spans array<struct<start: bigint, end
 
 @dataclass(frozen=True)
 class CrfSettings:
-    """The bounds on the training sample, and the course of training.
+    """The bounds on the model and the training sample, and the course of training.
 
     Attributes:
+        max_languages: more distinct labels than this are an error, since they can hardly be languages.
+        max_weights: the size of the model, at four bytes each. With many languages, fewer hash buckets keep within it.
         documents_per_language, excerpts_per_document, excerpt_words, excerpt_chars: the most that is sampled of each.
         excerpts_per_sequence, sequences_per_step: how excerpts are spliced and batched.
         steps, learning_rate, l2: AdaGrad on the conditional log-likelihood.
     """
 
+    max_languages: int = 4096
+    max_weights: int = 1 << 24
     documents_per_language: int = 1000
     excerpts_per_document: int = 8
     excerpt_words: int = 40
@@ -86,8 +89,9 @@ class LanguageCrf:
         verdicts = np.full(len(hashes), len(self.languages))
         verdicts[listed] = self.lexicon_languages[entries]
         hashed = [hashes, *words.prefixes(AFFIX_LETTERS), *words.suffixes(AFFIX_LETTERS)]
-        per_word = [(feature >> (64 - FEATURE_BITS)).view(np.int64) for feature in hashed]
-        return [ngram >> (32 - FEATURE_BITS) for ngram in ngrams], [*per_word, verdicts + (1 << FEATURE_BITS)]
+        bits = (len(self.weights) - len(self.languages) - 1).bit_length() - 1
+        per_word = [(feature >> (64 - bits)).view(np.int64) for feature in hashed]
+        return [ngram >> (32 - bits) for ngram in ngrams], [*per_word, verdicts + (1 << bits)]
 
     def emissions(self, words: Words, per_letter: list[np.ndarray], per_word: list[np.ndarray]) -> np.ndarray:
         """Each word's score for each language, from its `features`."""
@@ -121,25 +125,28 @@ class LanguageCrf:
 def identify_languages(documents: DataFrame, model: LanguageCrf) -> DataFrame:
     """For each row: `doc_id`, `lang_pred`, `score` and `spans`, from the whole text and nothing else.
 
-    `lang_pred` is the language with the largest expected share of the words, and `score` is that share. `spans` are the
-    runs of words with one most likely language: `start` and `end` in code points from 0, and `lang`. A text that is
-    null or has no letter is `und` with the score 0. Repeated rows and null ids are labelled like any other. Other
-    columns are ignored, and an empty table gives an empty result.
+    `lang_pred` is the language with the largest expected share of the words, on a tie the first in alphabetical order,
+    and `score` is that share. `spans` are the runs of words with one most likely language: `start` and `end` in code
+    points from 0, and `lang`. A text that is null or has no letter is `und` with the score 0. Repeated rows and null
+    ids are labelled like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     shared = share(documents.sparkSession, model)
-    identify = text_function(lambda texts: shared().identify(texts), _RESULT, CHUNK_BYTES)
+    chunk_bytes = CHUNK_BYTES * CHUNK_LANGUAGES // max(len(model.languages), CHUNK_LANGUAGES)
+    identify = text_function(lambda texts: shared().identify(texts), _RESULT, chunk_bytes)
     return documents.select("doc_id", fields_of(identify("text")))
 
 
 def train_language_crf(documents: DataFrame, settings: CrfSettings = DEFAULT_CRF) -> LanguageCrf:
     """Fit the model to a bounded sample of the rows that have a `lang` and a letter in their `text`.
 
-    The sample depends on the rows but not on their order. Without any such row, the model knows only `und`.
+    Copies of a text count once, and the sample does not depend on the order of the rows. Without any such row, the
+    model knows only `und`. More than `max_languages` labels raise `LendgaugeError`.
     """
     sample = _sample_excerpts(documents, settings)
     languages = sorted(set(sample["lang"].to_pylist())) or [UNDETERMINED]
     excerpts, labels = sample["excerpt"].combine_chunks(), pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    weights = np.zeros(((1 << FEATURE_BITS) + len(languages) + 1, len(languages)), np.float32)
+    bits = min((settings.max_weights // len(languages)).bit_length() - 1, MAX_FEATURE_BITS)
+    weights = np.zeros(((1 << bits) + len(languages) + 1, len(languages)), np.float32)
     transitions = np.zeros((len(languages), len(languages)), np.float32)
     # Half of the excerpts are kept out of the lexicon, or its verdict would look infallible.
     model = LanguageCrf(languages, weights, transitions, *_lexicon(excerpts[::2], labels[::2], len(languages)))
@@ -150,23 +157,24 @@ def train_language_crf(documents: DataFrame, settings: CrfSettings = DEFAULT_CRF
 
 def _sample_excerpts(documents: DataFrame, settings: CrfSettings) -> pa.Table:
     """Rows of `lang` and `excerpt`, of random place and length, from a like number of documents per language."""
-    labelled = documents.where(F.col("lang").isNotNull()).select("doc_id", "lang", clean_text("text").alias("text"))
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise LendgaugeError(f"The documents carry more than {MAX_LANGUAGES} language labels")
+    texts = documents.select("lang", clean_text("text").alias("text"))
+    usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(settings.max_languages + 1))
+    if len(counts) > settings.max_languages:
+        raise LendgaugeError(f"The documents carry more than max_languages = {settings.max_languages} labels")
 
     shares = {language: settings.documents_per_language / count for language, count in counts.items()} or {"": 0.0}
-    drawn = with_low_lots(labelled, ["doc_id", "text"], F.expr(f"{literal(shares)}[lang]"))
-    thinned = drawn.where(F.col("text").rlike(r"\p{L}"))
+    thinned = with_low_lots(usable, ["text"], F.expr(f"{literal(shares)}[lang]")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     chosen = thinned.withColumn("rank", rank).where(F.col("rank") <= settings.documents_per_language)
 
-    start, length = "pmod(hash(lot, number), size(words))", f"pmod(hash(number, lot), {settings.excerpt_words})"
-    excerpt = f"left(array_join(slice(words, {start} + 1, {length} + 1), ' '), {settings.excerpt_chars})"
+    # An excerpt starts anywhere, so texts without spaces are covered too. A word cut there is left out if more follow.
+    stretch = f"substr(text, pmod(hash(lot, number), length(text)) + 1, {settings.excerpt_chars})"
+    length = f"pmod(hash(number, lot), {settings.excerpt_words}) + 1"
     excerpts = (
-        chosen.selectExpr("lang", "lot", r"split(text, '\\s+') as words")
-        .selectExpr("*", f"explode(sequence(1, {settings.excerpts_per_document})) as number")
-        .selectExpr("lang", f"{excerpt} as excerpt")
+        chosen.selectExpr("*", f"explode(sequence(1, {settings.excerpts_per_document})) as number")
+        .selectExpr("lang", "lot", "number", rf"split({stretch}, '\\s+') as words")
+        .selectExpr("lang", f"array_join(slice(words, if(size(words) > 2, 2, 1), {length}), ' ') as excerpt")
     )
     return excerpts.toArrow().sort_by([("lang", "ascending"), ("excerpt", "ascending")])
 

@@ -3,6 +3,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from lendgauge.errors import LendgaugeError
 from lendgauge.llm.chain_crf import Lattice
 from lendgauge.llm.language_id import CrfSettings, identify_languages, train_language_crf
 from lendgauge.llm.queries import document_languages
@@ -74,6 +75,30 @@ def test_the_model_does_not_depend_on_the_partitioning(training, model):
     assert np.array_equal(train_language_crf(training.coalesce(1), QUICK).weights, model.weights)
 
 
+def test_floods_of_empty_texts_and_copies_do_not_crowd_out_a_language(spark, training, model):
+    texts = f"if(id % 2 = 0, '', '{speak('cc', 80, 100)}') as text"
+    flood = spark.range(400_000).selectExpr("id as doc_id", texts, "'cc' as lang")
+    flooded = train_language_crf(training.select(flood.columns).union(flood), QUICK)
+    assert np.array_equal(flooded.weights, model.weights)
+
+
+def test_three_hundred_languages_that_show_only_late_in_texts_without_spaces(spark):
+    scripts = {f"l{number}": chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(300)}
+    rows = labelled(spark, [(0, "a" * 400 + letters * 600, language) for language, letters in scripts.items()])
+    many = train_language_crf(rows, CrfSettings(max_weights=1 << 22, excerpt_chars=12, steps=30))
+    assert many.weights.size <= 1 << 22
+    found = identify_languages(documents(spark, enumerate(letters * 3 for letters in scripts.values())), many)
+    assert [row.lang_pred for row in sorted(found.collect())] == list(scripts)
+    with pytest.raises(LendgaugeError, match="max_languages"):
+        train_language_crf(rows, CrfSettings(max_languages=299))
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, training):
+    undecided = train_language_crf(training, CrfSettings(steps=0))
+    [row] = identify_languages(documents(spark, [(1, speak("cc", 5))]), undecided).collect()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
 def test_no_language_one_language_and_no_documents(spark, model):
     rows = documents(spark, [(1, "some words")])
     assert identify_languages(rows, train_language_crf(labelled(spark, []))).first().lang_pred == "und"
