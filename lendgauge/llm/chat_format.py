@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendgauge.llm.tasks import limit_arrow_batches
-from lendgauge.sources.scratch import materialize_with_totals
+from lendgauge.operators.ranking import with_positions
+from lendgauge.operators.skew import salted_join
+from lendgauge.sources.scratch import materialize, materialize_with_totals
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # `type` says which of the other fields apply.
@@ -34,7 +36,7 @@ class ChatTemplate:
 
     Attributes:
         learned_roles: the roles whose text lies under the loss mask.
-        turns_per_row: turn numbers are cut into segments of this many, so no conversation has to fit in one task.
+        turns_per_row: a longer conversation is cut into segments of this many turns, so none has to fit in one task.
         patch_pixels, max_image_tokens: an image takes a token per square patch, and is scaled down to the maximum.
         audio_tokens_per_second, tokens_per_page: the rates for audio and for documents.
     """
@@ -146,12 +148,12 @@ def format_conversations(messages: DataFrame, template: ChatTemplate = DEFAULT_T
     `loss_spans` over the text of the learned roles, the `attachments` in order (`kind`, `uri`, `tokens` and the `start`
     of the placeholder), and `n_tokens` once those are expanded. Places are counted in code points from 0.
 
-    A null role, text or list of parts is empty, and a null part is left out. Rows without a turn number come last, in a
-    null segment. Rows with the same number are all kept, in the order of their formatted text. Null ids form one
-    conversation. Other columns are ignored, and an empty table gives an empty result.
+    A null role, text or list of parts is empty, and a null part is left out. Turn numbers only give the order. Rows
+    without one come last, and rows with the same one are all kept, in the order of their formatted text. Null ids form
+    one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
-    turns = _rendered_turns(messages, template)
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "text", "attachments")
+    turns = _with_segments(_rendered_turns(messages, template), template.turns_per_row)
+    in_order = Window.partitionBy("conv_id", "segment").orderBy(*_turn_order())
     start = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("text")
 
     def shifted(items: str) -> Column:
@@ -206,7 +208,7 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     counted = (count.cast("bigint").alias(name) for name, count in counts.items())
     rows = read_back.select("conv_id", "segment", F.array_join(lines, "").alias("spoken"), "learned", *counted)
 
-    spanning = formatted.where("segment is distinct from 0").selectExpr("conv_id as spanning_id").distinct()
+    spanning = formatted.where("segment > 0").selectExpr("conv_id as spanning_id").distinct()
     spanning, totals = materialize_with_totals(spanning, "long-conversations", n="count(*)")
     is_spanning = F.expr("conv_id <=> spanning_id")
     digests = {name: F.sha2(source, 256) for name, source in _DIGESTS.items()}
@@ -223,11 +225,10 @@ def _audit_in_order(rows: DataFrame, counts: list[str]) -> DataFrame:
     """Per conversation, the sums of its rows' `counts`, and the digests as they stand after its last row."""
     limit_arrow_batches(rows.sparkSession)
     as_bytes = rows.withColumns({source: F.col(source).cast("binary") for source in _DIGESTS.values()})
-    in_order = as_bytes.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    in_order = as_bytes.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     schema = rows.drop(*_DIGESTS.values()).withColumns(dict.fromkeys(_DIGESTS, F.lit(None).cast("string"))).schema
-    place = F.struct(F.isnull("segment"), "segment")
     sums = (F.sum(name).alias(name) for name in counts)
-    last_digests = (F.max_by(name, place).alias(name) for name in _DIGESTS)
+    last_digests = (F.max_by(name, "segment").alias(name) for name in _DIGESTS)
     return in_order.mapInArrow(_running_digests, schema).groupBy("conv_id").agg(*sums, *last_digests)
 
 
@@ -248,14 +249,34 @@ def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield result
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "text", "attachments"]
+
+
+def _with_segments(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add each turn's `segment` by its rank in the conversation. Only the turns of long ones have to be ranked."""
+    columns = ["conv_id", "turn", "text", "loss", "attachments", "n_tokens"]
+    keyed = turns.selectExpr(*columns, "to_json(struct(conv_id)) as conv_key")
+    long = keyed.groupBy("conv_key").count().where(f"count > {turns_per_row}").select("conv_key")
+    long, totals = materialize_with_totals(long, "long-conversations", n="count(*)")
+    if not totals["n"]:
+        return keyed.selectExpr(*columns, "0L as segment")
+
+    keyed = materialize(keyed.withColumn("row_no", F.monotonically_increasing_id()), "turns")
+    of_short, of_long = (salted_join(keyed, long, ["conv_key"], "row_no", how) for how in ("left_anti", "left_semi"))
+    ranked = with_positions(of_long, ["conv_key", *_turn_order(), "row_no"])
+    starts = ranked.groupBy("conv_key").agg(F.min("position").alias("first_position"))
+    segment = f"(position - first_position) div {turns_per_row} as segment"
+    cut = salted_join(ranked, starts, ["conv_key"], "position").selectExpr(*columns, segment)
+    return cut.union(of_short.selectExpr(*columns, "0L as segment"))
+
+
 def _rendered_turns(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each message as the `text` of its turn, with its `loss` spans and `attachments` placed within that text."""
     parts = F.coalesce(F.array_compact("parts"), F.array())
-    segment = F.expr(f"turn div {template.turns_per_row}")
     flat = messages.select(
         "conv_id",
         "turn",
-        segment.alias("segment"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.transform(parts, Flattener(template).visit).alias("pieces"),
     )

@@ -77,10 +77,21 @@ def test_a_long_conversation_is_cut_into_rows_and_odd_turns_have_their_place(spa
     last = [(99, "assistant", "tie"), (99, "user", "tie"), (99, "user", "tie"), (None, "assistant", "unnumbered")]
     rows = [(None, turn, *said) for turn, said in enumerate(numbered)] + [(None, *row) for row in last]
     formatted = format_conversations(plain_turns(spark, rows), ChatTemplate(turns_per_row=8))
-    assert sorted(row.n_turns for row in formatted.collect()) == [1, 3, 7, 8, 8]
+    assert sorted(row[1:3] for row in formatted.collect()) == [(0, 8), (1, 8), (2, 8), (3, 3)]
     assert audit_formatting(formatted).first()[:5] == digests(None, numbered + [row[1:] for row in last])
 
 
+def test_the_number_of_turns_decides_the_segments_and_their_numbering_does_not(spark, as_if_large):
+    far_apart = [(1, 1000, "user", "a"), (1, 10**12, "assistant", "b"), (1, None, "user", "c")]
+    audited = audit_formatting(format_conversations(plain_turns(spark, far_apart)))
+    assert not re.search("Python|Arrow", plan_of(audited))
+    assert audited.first()[:5] == digests(1, [row[2:] for row in far_apart])
+
+    unnumbered = plain_turns(spark, far_apart + [(2, None, "user", "again")] * 100)
+    sizes = [row[:3] for row in format_conversations(unnumbered, ChatTemplate(turns_per_row=40)).collect()]
+    assert sorted(sizes) == [(1, 0, 3), (2, 0, 40), (2, 1, 40), (2, 2, 20)]
+
+
 def test_long_conversations_are_audited_without_gathering_them_in_one_row(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     lengths = {None: 30, 1: 500, 2: 3, 3: 41, 4: 5}
