@@ -8,6 +8,8 @@ from pathlib import Path
 
 import tiktoken
 
+from lendgauge.errors import LendgaugeError
+
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies cut a text before merging: contractions, letters, digits, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,8 +23,11 @@ _STRETCH = re.compile(r".{1,100000}(?:\Z|(?<=\S)(?= ))|.{1,100000}", re.DOTALL)
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     """Read a rank file, by default `DEFAULT_VOCABULARY` in the folder `$TOKENIZER_DIR`.
 
-    Only the machine that submits the job needs the file. The first free id becomes the end-of-text token.
+    Any published byte-level vocabulary in tiktoken's format will do: a token in Base64 and its rank on each line. Only
+    the machine that submits the job needs the file. The first free id becomes the end-of-text token.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise LendgaugeError(f"Name a vocabulary file, or set TOKENIZER_DIR to the folder with {DEFAULT_VOCABULARY}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
     special = {END_OF_TEXT: max(ranks.values()) + 1}
