@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.functions.columns import computed, named, record
 from lendgauge.llm.tasks import clean_text
-from lendgauge.llm.trie import with_trie_path
+from lendgauge.llm.trie import draw_fences, with_trie_path
 from lendgauge.operators.ranking import with_positions
 from lendgauge.operators.skew import salted_join
 from lendgauge.sources.scratch import materialize, materialize_with_totals
@@ -63,8 +63,9 @@ def group_variants(words: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     # The lower a word's rank, the better a form it is.
     ranked = with_positions(counted, [F.desc("n"), "word"]).selectExpr("position as rank", "word", "n")
 
-    paths = with_trie_path(ranked.select("rank", "word"), F.col("word"), "prefixes", totals["n_words"])
-    paths = with_trie_path(paths, F.reverse("word"), "suffixes", totals["n_words"])
+    paths = ranked.select("rank", "word")
+    for name, spelling in {"prefixes": F.col("word"), "suffixes": F.reverse("word")}.items():
+        paths = with_trie_path(paths, spelling, name, draw_fences(counted, spelling, totals["n_words"]))
     if_form = {name: f"if(form_n >= {min_ratio} * n, {name}, null)" for name in ("form", "form_n")}
     formed = (
         _neighbourhoods(_node_pairs(paths))

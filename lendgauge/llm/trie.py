@@ -17,36 +17,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from lendgauge.llm.sampling import with_low_lots
+
 WORDS_PER_SLICE = 2_000
-# These bound the broadcast. They affect only how even the slices are.
-MAX_FENCES = 1 << 16
+# These bound the sample and the broadcast. They affect only how even the slices are.
+MAX_FENCES = 1 << 14
 FENCE_CHARS = 128
+DRAWN_PER_FENCE = 32
 
 # A node's number holds its slice above this many bits. The nodes on fences lie below all slices.
 _NODE_BITS = 44
 
 
-def with_trie_path(words: DataFrame, spelling: Column, name: str, n_words: int) -> DataFrame:
+def draw_fences(words: DataFrame, spelling: Column, n_words: int) -> list[str]:
+    """Sorted fences, the first of them empty, that cut about `n_words` distinct spellings into even slices."""
+    n_drawn = min(n_words // WORDS_PER_SLICE + 1, MAX_FENCES) * DRAWN_PER_FENCE
+    drawn = with_low_lots(words.select(spelling.alias("spelling")), ["spelling"], n_drawn / max(n_words, 1))
+    beginnings = drawn.orderBy("lot").limit(n_drawn).select(F.substring("spelling", 1, FENCE_CHARS))
+    sample = sorted(beginning for (beginning,) in beginnings.collect())
+    return sorted({"", *sample[DRAWN_PER_FENCE::DRAWN_PER_FENCE]})
+
+
+def with_trie_path(words: DataFrame, spelling: Column, name: str, fences: Sequence[str]) -> DataFrame:
     """Add the column `name`: the numbers of the nodes for the first 0, 1, 2 ... characters of each row's `spelling`.
 
     The spellings must be distinct and not null. A path ends where no other word can share it any more.
     """
-    spelled = words.withColumn("_spelling", spelling)
-    drawn = spelled.orderBy(F.xxhash64("_spelling")).select(F.substring("_spelling", 1, FENCE_CHARS))
-    drawn = drawn.limit(min(n_words // WORDS_PER_SLICE, MAX_FENCES)).collect()
-    fences = words.sparkSession.sparkContext.broadcast(sorted({"", *(fence for (fence,) in drawn)}))
+    spark, spelled = words.sparkSession, words.withColumn("_spelling", spelling)
+    shared = spark.sparkContext.broadcast(fences)
 
     def slice_of(spellings: pa.Array) -> pa.Array:
-        return pa.array(map(partial(bisect_right, fences.value), spellings.to_pylist()), pa.int32())
+        return pa.array(map(partial(bisect_right, shared.value), spellings.to_pylist()), pa.int32())
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ahead, batches = tee(batches)
-        paths = trie_paths(chain.from_iterable(batch["_spelling"].to_pylist() for batch in ahead), fences.value)
+        paths = trie_paths(chain.from_iterable(batch["_spelling"].to_pylist() for batch in ahead), shared.value)
         for batch in batches:
             numbered = pa.array(list(islice(paths, len(batch))), pa.list_(pa.int64()))
             yield batch.drop_columns("_spelling").append_column(name, numbered)
 
-    sliced = spelled.withColumn("_slice", F.arrow_udf(slice_of, "int")("_spelling")).repartition("_slice")
+    n_tasks = min(len(fences), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sliced = spelled.withColumn("_slice", F.arrow_udf(slice_of, "int")("_spelling")).repartitionById(n_tasks, "_slice")
     schema = StructType([*words.schema, StructField(name, ArrayType(LongType()))])
     return sliced.drop("_slice").sortWithinPartitions("_spelling").mapInArrow(number, schema)
 
