@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -35,24 +34,30 @@ _NAME_PART = re.compile(r"advert|banner|comment(?!ary)|cookie|footer|header|menu
 _WHITE_SPACE = re.compile(r"\s{2,}|[^\S ]", re.ASCII)
 
 
-@dataclass
-class Element:
-    """A block-level element: its tag, its parent's number, and the lower-case words of its id, classes and role."""
+class Element(NamedTuple):
+    """A block-level element: its tag, its parent's number, and the lower-case words of its id, classes and role.
+
+    It `is_anchor` if an id is all that it is named by.
+    """
 
     tag: str
     parent: int
     depth: int
-    names: frozenset[str]
+    names: frozenset[str] = frozenset()
+    is_anchor: bool = False
 
 
-@dataclass
-class Block:
-    """A run of text, the number of its element, its share inside links, and the tree edges from the block before."""
+class Block(NamedTuple):
+    """A run of text, the number of its element, its share inside links, and the tree edges from the block before.
+
+    Its `names` are those of the inline elements that hold most of it.
+    """
 
     text: str
     element: int
     link_share: float
     distance: int
+    names: frozenset[str]
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
@@ -66,20 +71,24 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 
 
 class _OpenTag(NamedTuple):
-    """A tag that has not ended: the innermost block-level element there, and whether text is hidden or a link."""
+    """A tag that has not ended: the innermost block-level element there, and whether text is hidden or a link.
+
+    `names` are those of the innermost named inline element within that block-level one.
+    """
 
     tag: str
     element: int
     unseen: bool
     linked: bool
+    names: frozenset[str] = frozenset()
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("", 0, 0, frozenset())], []
+        self.elements, self.blocks = [Element("", 0, 0)], []
         self._open, self._open_counts = [_OpenTag("", 0, False, False)], Counter()
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._named_chars = [], 0, Counter()
         self._last_depth = self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,7 +101,8 @@ class _BlockParser(HTMLParser):
         element = self._start_element(tag, attributes) if is_block else self._open[-1].element
         hides = tag in UNSEEN_TAGS or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         around = self._open[-1]
-        self._open.append(_OpenTag(tag, element, around.unseen or hides, around.linked or "href" in attributes))
+        names = frozenset() if is_block else _names(attributes) or around.names
+        self._open.append(_OpenTag(tag, element, around.unseen or hides, around.linked or "href" in attributes, names))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -113,6 +123,8 @@ class _BlockParser(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open[-1].linked else 0
+            for name in self._open[-1].names:
+                self._named_chars[name] += len(data.strip())
 
     def end_block(self) -> None:
         """Turn the text since the last block-level tag into a block."""
@@ -121,9 +133,11 @@ class _BlockParser(HTMLParser):
         text = _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip(" ")
         if text.strip():
             distance = self._last_depth + self._innermost.depth - 2 * self._least_depth
-            self.blocks.append(Block(text, self._open[-1].element, min(self._link_chars / len(text), 1), distance))
+            link_share = min(self._link_chars / len(text), 1)
+            names = frozenset(name for name, n_chars in self._named_chars.items() if 2 * n_chars > len(text))
+            self.blocks.append(Block(text, self._open[-1].element, link_share, distance, names))
             self._last_depth = self._least_depth = self._innermost.depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._named_chars = [], 0, Counter()
 
     @property
     def _innermost(self) -> Element:
@@ -133,7 +147,12 @@ class _BlockParser(HTMLParser):
         self.end_block()
         while self._innermost.tag in IMPLIED_ENDS.get(tag, ("p",)):
             self.handle_endtag(self._innermost.tag)
-        labels = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
-        names = frozenset(map(str.lower, _NAME.findall(labels) + _NAME_PART.findall(labels)))
-        self.elements.append(Element(tag, self._open[-1].element, self._innermost.depth + 1, names))
+        is_anchor = "id" in attributes and "class" not in attributes and "role" not in attributes
+        element = Element(tag, self._open[-1].element, self._innermost.depth + 1, _names(attributes), is_anchor)
+        self.elements.append(element)
         return len(self.elements) - 1
+
+
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    labels = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
+    return frozenset(map(str.lower, _NAME.findall(labels) + _NAME_PART.findall(labels)))

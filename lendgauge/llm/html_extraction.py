@@ -4,75 +4,102 @@ Each block of text is a node. A classifier's log-odds that it is content become
 sink if they are negative. Blocks that follow each other or are close in the tree are joined by smoothness edges. The
 minimum cut then labels the whole page at once: a short line amid the article stays, and a wordy one amid menus goes.
 
-The log-odds are those of the block's region in the markup plus those of a logistic model of its shape. That model needs
-no hand labels: it learns from the pages whose markup says where the article and the furniture are.
+The classifier has two learned parts. One scores each element as the container of the main text. The other weighs that
+against a block's shape and the cues around it. All weights are finite, so any tag or class name can be overruled.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.llm.html_blocks import Block, Element, parse_page
+from lendgauge.llm.html_blocks import Block, Element
+from lendgauge.llm.log_linear import fit_choices
 from lendgauge.llm.min_cut import source_side
-from lendgauge.llm.page_regions import (
-    ARTICLE,
-    BESIDE_ARTICLE,
-    BESIDE_BODY,
-    BODY,
-    FURNITURE,
-    HEADING_TAGS,
-    PROSE_TAGS,
-    regions,
-)
+from lendgauge.llm.page_features import BLOCK_FEATURES, CUES, ELEMENT_FEATURES, Page
+from lendgauge.llm.page_weights import BLOCK_WEIGHTS, CONTAINER_WEIGHTS
 from lendgauge.llm.sampling import with_low_lots
-from lendgauge.llm.tasks import fields_of, text_function
-
-REGION_LOG_ODDS = {FURNITURE: -15.0, BESIDE_ARTICLE: -7.0, BESIDE_BODY: -3.5, BODY: 3.0, ARTICLE: 4.5}
-# The features of a block's shape, with the weights that training starts from and is drawn back to.
-PRIOR_WEIGHTS = {
-    "bias": -3.0,
-    "log_length": 0.7,
-    "link_share": -5.0,
-    "ends_a_sentence": 0.7,
-    "is_prose": 1.0,
-    "is_heading": 1.5,
-    "has_copyright_sign": -2.0,
-}
-SHAPE_LOG_ODDS_RANGE = (-6.0, 3.0)
-# What it costs, in log-odds, to label two blocks differently: consecutive siblings, and siblings further apart.
-ADJACENCY = 1.0
-KINSHIP = 0.6
+from lendgauge.llm.tasks import clean_text, fields_of, limit_arrow_batches, text_function
+
 # Capacities are whole multiples of this, which keeps the flow exact.
 CAPACITY_UNIT = 0.01
 
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """The weights of the shape features, in the order of `PRIOR_WEIGHTS`."""
+    """The costs of a labelling, in log-odds.
+
+    Attributes:
+        container_weights, block_weights: in the order of `ELEMENT_FEATURES` and of `BLOCK_FEATURES`.
+        adjacency, kinship: the cost of labelling consecutive siblings differently, and siblings further apart.
+    """
+
+    container_weights: tuple[float, ...] = tuple(CONTAINER_WEIGHTS[name] for name in ELEMENT_FEATURES)
+    block_weights: tuple[float, ...] = tuple(BLOCK_WEIGHTS[name] for name in BLOCK_FEATURES)
+    adjacency: float = 1.0
+    kinship: float = 0.6
+
+    def block_features(self, page: Page) -> np.ndarray:
+        """The features of a page's blocks, which include the verdict on their containers."""
+        return page.block_features(page.element_features() @ self.container_weights)
 
-    weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
+    def labels(self, page: Page) -> list[bool]:
+        """Whether each block lies on the content side of the minimum cut."""
+        features = self.block_features(page)
+        # Where the cues change, so may the label: smoothing stops there, as it does at the contours of an image.
+        cues = (features[:, -len(CUES) : -1] > 0.5).tolist()
+        edges = (edge for edge in self._edges(page.elements, page.blocks) if cues[edge[0]] == cues[edge[1]])
+        return source_side(list(map(_capacity, (features @ self.block_weights).tolist())), edges)
 
     def main_text(self, html: str) -> str:
-        """The blocks on the content side of the minimum cut, in page order, joined by spaces."""
-        elements, blocks = parse_page(html)
-        of_shapes = np.clip(_shapes(elements, blocks) @ self.weights, *SHAPE_LOG_ODDS_RANGE)
-        log_odds = of_shapes + [REGION_LOG_ODDS[region] for region in regions(elements, blocks)]
-        is_content = source_side(list(map(_capacity, log_odds.tolist())), _smoothness_edges(elements, blocks))
-        return " ".join(block.text for block, keep in zip(blocks, is_content, strict=True) if keep)
+        """The content blocks in page order, joined by spaces."""
+        page = Page(html)
+        return " ".join(block.text for block, keep in zip(page.blocks, self.labels(page), strict=True) if keep)
+
+    def _edges(self, elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
+        """An edge to the block before, the weaker the further off it is in the tree, and one to the last sibling."""
+        last_child = {}
+        for number, block in enumerate(blocks):
+            if number:
+                yield number - 1, number, _capacity(self.adjacency * 2 / max(block.distance, 2))
+            parent = elements[block.element].parent
+            if parent in last_child:
+                yield last_child[parent], number, _capacity(self.kinship)
+            last_child[parent] = number
+
+
+DEFAULT_CLASSIFIER = BlockClassifier()
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """The bounds on the training sample, and how far it may move the weights.
+
+    Attributes:
+        max_pages, rows_per_page: the most pages to draw, and the most elements and blocks to take from each.
+        prior_weight: the L2 penalty, against the mean log loss, for leaving the starting weights. It keeps a crawl of
+            few site templates from teaching rules that fail on other sites.
+    """
+
+    max_pages: int = 1000
+    rows_per_page: int = 50
+    prior_weight: float = 0.1
+
+
+DEFAULT_TRAINING = TrainingSettings()
 
 
 def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: `page_id`, `url`, the article's `text` and its `n_chars`.
 
-    Character references are decoded and white space is collapsed. Broken markup is read as far as it goes. A null or
-    empty page, or one without content, has the empty text. Repeated rows and null ids are returned like any other. Each
-    page is handled where it is read, so nothing is shuffled. Other columns are ignored, and an empty table gives an
-    empty result.
+    Character references are decoded and white space is collapsed. Pages of any length are read whole, and broken markup
+    as far as it goes. Equally good articles are all kept; a block that costs the same on either side of the cut is not.
+    A null or empty page, or one without content, has the empty text. Repeated rows and null ids are returned like any
+    other. Nothing is shuffled. Other columns are ignored, and an empty table gives an empty result.
     """
     extract = text_function(lambda htmls: pa.array(map(classifier.main_text, htmls.to_pylist()), pa.string()), "string")
     extracted = pages.select("page_id", "url", fields_of(F.struct(extract("html").alias("text"))))
@@ -80,72 +107,65 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
 
 
 def train_block_classifier(
-    pages: DataFrame, max_pages: int = 1000, blocks_per_page: int = 50, prior_weight: float = 0.02
+    pages: DataFrame,
+    main_text: str | None = None,
+    start: BlockClassifier = DEFAULT_CLASSIFIER,
+    settings: TrainingSettings = DEFAULT_TRAINING,
 ) -> BlockClassifier:
-    """Fit the shape model to at most `blocks_per_page` marked blocks from each of at most `max_pages` random pages.
+    """Fit both sets of weights, from `start` on, to a bounded random sample of the pages.
 
-    `prior_weight` is the L2 penalty, against the mean log loss, for leaving `PRIOR_WEIGHTS`. It keeps a crawl of few
-    site templates from teaching rules that fail on other sites. Without marked blocks, the prior is the model.
+    Where the column `main_text` holds a page's true text, its blocks are labelled by that. Other pages are labelled by
+    the cut of `start`. They teach something only if that cut overruled the classifier, since a model that is fed its
+    own verdicts merely grows sure of them.
     """
-
-    def examples(htmls: pa.Array) -> pa.Array:
-        per_page = (_marked_blocks(html, blocks_per_page) for html in htmls.to_pylist())
-        return pa.array(per_page, pa.list_(pa.list_(pa.float64())))
-
-    drawn = with_low_lots(pages.select("page_id", "url", "html"), ["page_id", "url"], max_pages / max(pages.count(), 1))
-    marked = drawn.select("lot", text_function(examples, "array<array<double>>")("html").alias("blocks"))
-    blocks = [block for row in marked.orderBy("lot", "blocks").limit(max_pages).collect() for block in row.blocks]
-    if not blocks:
-        return BlockClassifier()
-    labels, shapes = np.hsplit(np.array(blocks), [1])
-    return BlockClassifier(tuple(_logistic_weights(shapes, labels.ravel(), prior_weight).tolist()))
-
-
-def _marked_blocks(html: str, limit: int) -> list[list[float]]:
-    """The label and the shape of blocks from all over a page that lie in its article or its furniture."""
-    elements, blocks = parse_page(html)
-    places = np.array(regions(elements, blocks), str)
-    marked = np.column_stack([places == ARTICLE, _shapes(elements, blocks)])[np.isin(places, [ARTICLE, FURNITURE])]
-    return marked[:: len(marked) // limit + 1].tolist()
-
-
-def _logistic_weights(shapes: np.ndarray, labels: np.ndarray, prior_weight: float) -> np.ndarray:
-    """Penalised logistic regression. Each step uses an upper bound of the curvature, so the loss can only fall."""
-    weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
-    curvature = shapes.T @ shapes / (4 * len(labels)) + prior_weight * np.eye(len(prior))
-    for _ in range(100):
-        errors = np.exp(-np.logaddexp(0, -(shapes @ weights))) - labels
-        weights = weights - np.linalg.solve(curvature, errors @ shapes / len(labels) + prior_weight * (weights - prior))
-    return weights
-
-
-def _shapes(elements: Sequence[Element], blocks: Sequence[Block]) -> np.ndarray:
-    """A row of features per block, in the order of `PRIOR_WEIGHTS`."""
-    rows = [
-        (
-            1,
-            math.log(len(block.text)),
-            block.link_share,
-            block.text.endswith((".", "!", "?", "。")),
-            elements[block.element].tag in PROSE_TAGS,
-            elements[block.element].tag in HEADING_TAGS,
-            "©" in block.text,
-        )
-        for block in blocks
-    ]
-    return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
-
-
-def _smoothness_edges(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
-    """An edge to the block before, the weaker the further off it is in the tree, and one to the last sibling."""
-    last_child = {}
-    for number, block in enumerate(blocks):
-        if number:
-            yield number - 1, number, _capacity(ADJACENCY * 2 / max(block.distance, 2))
-        parent = elements[block.element].parent
-        if parent in last_child:
-            yield last_child[parent], number, _capacity(KINSHIP)
-        last_child[parent] = number
+    limit_arrow_batches(pages.sparkSession)
+    truth = F.col(main_text) if main_text else F.lit(None).cast("string")
+    rows = pages.select("page_id", "url", clean_text("html").alias("html"), truth.alias("truth"))
+    drawn = with_low_lots(rows, ["page_id", "url"], settings.max_pages / max(pages.count(), 1))
+
+    def fitted(prior: Sequence[float], choices_of: Callable[[Page, np.ndarray, int], np.ndarray]) -> tuple[float, ...]:
+        def of_page(html: str, text: str | None) -> list[bytes]:
+            page = Page(html)
+            labels = np.array(start.labels(page) if text is None else content_blocks(page.blocks, text), bool)
+            if text is None and (labels == (start.block_features(page) @ start.block_weights > 0)).all():
+                return []
+            return [choice.tobytes() for choice in choices_of(page, labels, settings.rows_per_page)]
+
+        def of_pages(htmls: pa.Array, texts: pa.Array) -> pa.Array:
+            return pa.array(map(of_page, htmls.to_pylist(), texts.to_pylist()), pa.list_(pa.binary()))
+
+        described = drawn.select("lot", F.arrow_udf(of_pages, "array<binary>")("html", "truth").alias("choices"))
+        sample = described.orderBy("lot", "choices").limit(settings.max_pages).collect()
+        choices = [np.frombuffer(choice).reshape(-1, len(prior)) for row in sample for choice in row.choices]
+        penalty = settings.prior_weight * len(sample) / max(sum(bool(row.choices) for row in sample), 1)
+        return tuple(fit_choices(choices, np.array(prior), penalty).tolist())
+
+    halfway = replace(start, container_weights=fitted(start.container_weights, _container_choices))
+    return replace(halfway, block_weights=fitted(start.block_weights, partial(_block_choices, halfway)))
+
+
+def content_blocks(blocks: Sequence[Block], text: str) -> list[bool]:
+    """Which blocks, read in page order, spell out a true text."""
+    text, place, labels = f"{text} ", 0, []
+    for block in blocks:
+        labels.append(text.startswith(f"{block.text} ", place))
+        place += len(block.text) + 1 if labels[-1] else 0
+    return labels
+
+
+def _container_choices(page: Page, labels: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The choice of the innermost element around all the content, against others from all over the page."""
+    if not labels.any():
+        return []
+    container = np.flatnonzero(page.totals(labels) == labels.sum())[-1]
+    others = np.delete(np.arange(len(page.elements)), container)
+    return [page.element_features()[[container, *others[:: len(others) // limit + 1]]]]
+
+
+def _block_choices(classifier: BlockClassifier, page: Page, labels: np.ndarray, limit: int) -> np.ndarray:
+    """For blocks from all over the page, the choice between keeping it, with its features, and dropping it."""
+    features = classifier.block_features(page)
+    return np.stack([features * labels[:, None], features * ~labels[:, None]], axis=1)[:: len(labels) // limit + 1]
 
 
 def _capacity(log_odds: float) -> int:

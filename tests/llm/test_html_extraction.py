@@ -2,20 +2,30 @@
 
 import html
 import re
+from dataclasses import replace
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendgauge.llm import html_extraction
-from lendgauge.llm.html_extraction import BlockClassifier, extract_main_text, train_block_classifier
+from lendgauge.llm.html_extraction import (
+    BlockClassifier,
+    TrainingSettings,
+    content_blocks,
+    extract_main_text,
+    train_block_classifier,
+)
 from lendgauge.llm.min_cut import source_side
+from lendgauge.llm.page_features import BLOCK_FEATURES, ELEMENT_FEATURES, Page
 from lendgauge.llm.queries import page_texts
 from lendgauge.llm.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, connect, frame, prose, with_clashes
+from tests.llm.layouts import CONTAINERS, made_up_pages
 
+BLANK = BlockClassifier((0.0,) * len(ELEMENT_FEATURES), (0.0,) * len(BLOCK_FEATURES))
 ONE, TWO, JUNK = (prose(length, seed=length) + "." for length in (60, 45, 25))
 STORY = f"Title {ONE} Yes. {TWO}"
 PARAGRAPHS = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
@@ -44,6 +54,15 @@ LAYOUTS = {
     "run-together names": f'<main><div id="cookiebar">{JUNK}</div>{PARAGRAPHS}<p class="usercomments">{JUNK}</main>',
     "longer text beside it": f"<div class='a'><p>{JUNK * 8}</p></div><div class='b'>{PARAGRAPHS}</div>",
     "teasers": f"<div>{PARAGRAPHS}</div><div>{'<article><a href=x>Read more</a> soon</article>' * 3}</div>",
+    "one teaser": f"<div class='post'>{PARAGRAPHS}</div><article><h2><a href=x>Next</a></h2><p>{JUNK}</p></article>",
+    "a tag in the class": f"""<div id="content"><article class="post tag-social">{PARAGRAPHS.replace("h1", "h2")}
+        </article></div>""",
+    "a comment as an article": f"<main>{PARAGRAPHS}</main><article><p>{JUNK}</p></article>",
+    "section ids": f"""<article><h1>Title</h1><p>{ONE}</p><section id="side-effects"><p>Yes.</p></section>
+        <section id="related-work"><p>{TWO}</p></section></article>""",
+    "a heading id": f'<article><h1>Title</h1><p>{ONE}</p><h2 id="binary-search">Yes.</h2><p>{TWO}</p></article>',
+    "inline adverts": f"""<article><h1>Title</h1><p>{ONE}</p><span class="advert">{JUNK}</span><p>Yes.</p>
+        <ins class="ad">{JUNK}</ins><p>{TWO}</p></article>""",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>Title</h1><p><b>{ONE}<p>Yes.</i></span><p>{TWO}",
 }
 
@@ -73,12 +92,41 @@ def test_the_story_is_found_in_any_layout(classifier, layout):
     assert classifier.main_text(page) == STORY
 
 
-def test_a_link_line_stays_only_because_of_its_neighbours(monkeypatch):
-    page = f"<div><ul>{LINKS}</ul></div><div><p>{ONE}</p><p><a href=x>Source</a></p><p>{TWO}</p></div>"
+def test_a_link_line_stays_only_because_of_its_neighbours():
+    page = f"<div><ul>{LINKS}</ul></div><div><p>{ONE}</p><div><a href=x>Source</a></div><p>{TWO}</p></div>"
     assert BlockClassifier().main_text(page) == f"{ONE} Source {TWO}"
-    monkeypatch.setattr(html_extraction, "ADJACENCY", 0)
-    monkeypatch.setattr(html_extraction, "KINSHIP", 0)
-    assert BlockClassifier().main_text(page) == f"{ONE} {TWO}"
+    assert BlockClassifier(adjacency=0, kinship=0).main_text(page) == f"{ONE} {TWO}"
+
+
+def test_equally_good_articles_are_both_kept(classifier):
+    assert classifier.main_text(f"<nav>{LINKS}</nav>" + f"<article>{PARAGRAPHS}</article>" * 2) == f"{STORY} {STORY}"
+
+
+def learned_from(spark, labelled: list[tuple[str, str]]) -> BlockClassifier:
+    rows = [(number, None, *page) for number, page in enumerate(labelled)]
+    pages = frame(spark, rows, f"{SCHEMAS['pages']}, story string")
+    return train_block_classifier(pages, "story", BLANK, TrainingSettings(prior_weight=1e-5))
+
+
+def test_the_starting_weights_are_those_learned_from_the_made_up_pages(spark):
+    learned = learned_from(spark, made_up_pages(1000))
+    assert learned.container_weights == pytest.approx(BlockClassifier().container_weights, abs=0.1)
+    assert learned.block_weights == pytest.approx(BlockClassifier().block_weights, abs=0.1)
+
+
+def test_on_unseen_layouts_both_the_classifier_and_the_edges_are_needed(spark):
+    learned = learned_from(spark, made_up_pages(400, CONTAINERS[1::2]))
+    unseen = [(Page(markup), story) for markup, story in made_up_pages(400, CONTAINERS[::2], first_seed=5000)]
+
+    def wrong_blocks(classifier: BlockClassifier) -> float:
+        found = (np.array(classifier.labels(page)) != content_blocks(page.blocks, story) for page, story in unseen)
+        return np.concatenate(list(found)).mean()
+
+    whole = wrong_blocks(learned)
+    assert whole < 0.07
+    assert wrong_blocks(replace(learned, adjacency=0, kinship=0)) > 1.1 * whole
+    assert wrong_blocks(replace(learned, container_weights=BLANK.container_weights)) > 3 * whole
+    assert wrong_blocks(replace(learned, block_weights=BLANK.block_weights)) > 3 * whole
 
 
 def test_references_are_decoded_once_and_white_space_is_collapsed(classifier):
