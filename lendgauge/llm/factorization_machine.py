@@ -5,11 +5,14 @@ every two of them. The sum over pairs takes linear time, as half of the squared
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from lendgauge.llm.arrays import offsets
+from lendgauge.llm.arrays import GOLDEN, mix, offsets
+
+# Factors start within this distance from 0.
+START_RANGE = 0.017
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,10 @@ class MachineSettings:
     factor_penalty: float = 0.3
     telling_penalty: float = 0.03
 
+    def for_one_of(self, n_parts: int) -> "MachineSettings":
+        """The course for each of several equal parts of the examples, such that together they make up this one."""
+        return replace(self, steps=-(-self.steps // n_parts), factor_penalty=self.factor_penalty / n_parts**0.5)
+
 
 DEFAULT_MACHINE = MachineSettings()
 
@@ -77,56 +84,68 @@ class FactorizationMachine:
         return np.exp(-np.logaddexp(0, -log_odds)), factor_sums
 
 
-def fit_machine(
+def fresh_state(names: np.ndarray, n_factors: int) -> np.ndarray:
+    """What training keeps of each feature, before it starts. Factors start from a hash of its number in `names`.
+
+    A row holds the weight and the factors, the totals of the weight's slopes and penalties, and each parameter's sum of
+    squared slopes. It is stored and worked on column by column, which keeps temporary arrays small.
+    """
+    state, hashes = np.zeros((len(names), 2 * n_factors + 4), np.float32, order="F"), names.astype(np.uint64)
+    for column in state.T[1 : n_factors + 1]:
+        hashes = mix(hashes + GOLDEN)
+        column[:] = hashes.view(np.int64) / 2.0**63 * START_RANGE
+    state[:, n_factors + 3 :] = 1
+    return state
+
+
+def continue_training(
+    state: np.ndarray,
     examples: Sequence[np.ndarray],
     labels: np.ndarray,
     shares: np.ndarray,
     is_telling: np.ndarray,
     settings: MachineSettings = DEFAULT_MACHINE,
-) -> FactorizationMachine:
-    """Minimise the penalised log loss. `is_telling` has a flag per feature. Without examples, the bias is 0.
+) -> None:
+    """Lower the penalised log loss by updating `state` in place. Its first row is the bias, the others the features.
 
     Each example is an array of its distinct features. Its share, up to 1, says how much it counts: it is drawn into
-    batches in proportion.
+    batches in proportion. `is_telling` has a flag per feature.
 
     Weights are found by dual averaging (Xiao, 2010), which leaves those of irrelevant features at exactly 0. That keeps
     a long text, which has many features, from drifting toward either label.
     """
-    random, n_features = np.random.default_rng(0), len(is_telling)
+    random, n_features, k = np.random.default_rng(0), len(is_telling), settings.n_factors
     lengths = np.array([len(features) for features in examples], int)
-    bias = np.log((shares[labels == 1].sum() + 1) / (shares[labels == 0].sum() + 1))
-    weights = np.zeros(n_features)
-    # Factors are stored and worked on column by column, which keeps temporary arrays small for a large vocabulary.
-    factors = random.normal(0, 0.01, (n_features, settings.n_factors)).astype(np.float32, order="F")
+    bias, bias_history = state[:1, 0], state[:1, k + 3]
+    weights, slope_total, penalty_total, weight_history = (state[1:, at] for at in (0, k + 1, k + 2, k + 3))
+    factors, factor_history = state[1:, 1 : k + 1], state[1:, k + 4 :]
 
     batch_share = settings.batch_size / max(float(shares.sum()), settings.batch_size)
     weight_penalties = np.where(is_telling, settings.telling_penalty, settings.weight_penalty)
-    l1 = batch_share * weight_penalties * np.sqrt(feature_totals(examples, shares, n_features))
+    l1 = (batch_share * weight_penalties * np.sqrt(feature_totals(examples, shares, n_features))).astype(np.float32)
     l2 = batch_share * settings.factor_penalty * np.sqrt(feature_totals(examples, lengths, n_features), dtype="float32")
 
-    weight_total = np.zeros_like(weights)
-    bias_history, weight_history, factor_history = 1.0, np.ones_like(weights), np.ones_like(factors)
-    for step in range(1, settings.steps + 1):
+    for _ in range(settings.steps):
         batch = np.flatnonzero(random.random(len(labels)) < batch_share * shares)
         if not len(batch):
             continue
-        of_bias, of_weights, of_factors = FactorizationMachine(bias, weights, factors).gradients(
+        of_bias, of_weights, of_factors = FactorizationMachine(bias.item(), weights, factors).gradients(
             np.concatenate([examples[number] for number in batch], dtype=np.intp), lengths[batch], labels[batch]
         )
         bias_history += of_bias**2
         bias -= settings.weight_rate * of_bias / np.sqrt(bias_history)
 
-        weight_total += of_weights
+        slope_total += of_weights
+        penalty_total += l1
         weight_history += of_weights**2
-        surplus = np.sign(weight_total) * np.maximum(np.abs(weight_total) - step * l1, 0)
-        weights = -settings.weight_rate * surplus / np.sqrt(weight_history)
+        surplus = np.sign(slope_total) * np.maximum(np.abs(slope_total) - penalty_total, 0)
+        weights[:] = -settings.weight_rate * surplus / np.sqrt(weight_history)
 
         for column, slopes, history in zip(factors.T, of_factors.T, factor_history.T, strict=True):
             history += slopes**2
             rates = settings.factor_rate / np.sqrt(history)
             column -= rates * slopes
             column /= 1 + rates * l2
-    return FactorizationMachine(float(bias), weights, factors)
 
 
 def feature_totals(examples: Sequence[np.ndarray], values: np.ndarray, n_features: int) -> np.ndarray:

@@ -2,49 +2,66 @@
 
 Linear weights can only add up. The machine also learns pairs, so that a harsh word and the mention of a group can each
 be harmless and yet be toxic together. The terms of a text are its words and their stems, present or absent, so a few
-insults weigh as much in a long text as in a short one. Every term that occurs in more than one example gets a weight
-and factors, so no term has to make room for another.
+insults weigh as much in a long text as in a short one. Terms are hashed into a table of fixed size, so none has to make
+room for another and no corpus can make the model larger than that table.
+
+The examples never leave the executors. They are dealt into parts of a bounded number of terms, and one task after the
+other continues the training on its part and stores the state for the next. Machines fitted side by side cannot be
+averaged instead: each turns its factors its own way, and their mean forgets the pairs.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.llm.arrays import as_blobs, as_structs, distinct, find, row_numbers
+from lendgauge.functions.literals import small_table
+from lendgauge.llm.arrays import as_blobs, as_structs, distinct, find, from_blobs, mix, row_numbers
 from lendgauge.llm.factorization_machine import (
     DEFAULT_MACHINE,
     FactorizationMachine,
     MachineSettings,
+    continue_training,
     feature_totals,
-    fit_machine,
+    fresh_state,
 )
 from lendgauge.llm.near_copies import N_BINS, evidence_shares, sketch
 from lendgauge.llm.sampling import with_low_lots
-from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
+from lendgauge.llm.tasks import clean_text, fields_of, share, text_function
 from lendgauge.llm.words import Words
+from lendgauge.operators.shaping import stack
 from lendgauge.sources.scratch import materialize, materialize_with_totals
 
 THRESHOLD = 0.7
-# Only buckets in use take memory, so the hash space can be wide enough that no harmless word shares an insult's.
-TERM_BITS = 40
 # A word also counts by its first so many letters, which covers forms of it that no labelled text has.
 STEM_LENGTHS = (5, 7)
+# Near copies that share one count are represented by about this many of them.
+COPIES_KEPT = 32
+
+# In the stored state, the bias goes as the weight of this bucket.
+_BIAS = -1
+# Its rows are pieces of so many ascending buckets. Each binary column is a packed array.
+_STATE, _BUCKETS_PER_PIECE = "piece int, buckets binary, parameters binary, sums binary", 1 << 14
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds on training.
+    """The bounds on the model and its training.
 
     Attributes:
+        hash_bits: the table has two to this power buckets. With eight factors, each one in use takes 40 bytes.
         max_examples: the most labelled documents to learn from, drawn at random.
+        terms_per_task: the distinct terms of a task's examples add up to no more than about this.
         min_chi_square: a term that is tied to the label this strongly is telling, and its weight is penalised less.
     """
 
+    hash_bits: int = 22
     max_examples: int = 50_000
+    terms_per_task: int = 5_000_000
     min_chi_square: float = 20.0
     machine: MachineSettings = DEFAULT_MACHINE
 
@@ -54,13 +71,16 @@ DEFAULT_TOXICITY = ToxicitySettings()
 
 @dataclass(frozen=True)
 class ToxicityModel(FactorizationMachine):
-    """A machine whose features are the ascending hash buckets in `terms`."""
+    """A machine whose features are the ascending `terms`: the buckets in use of a table with `hash_bits`."""
 
     terms: np.ndarray
+    hash_bits: int
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        return pa.array(self.probabilities(*_features(self.terms, *_terms(texts), len(texts))))
+        owners, terms = _terms(texts, self.hash_bits)
+        is_known, places = find(self.terms, terms.astype(self.terms.dtype))
+        return pa.array(self.probabilities(*_by_text(owners[is_known], places, len(texts))))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -87,18 +107,20 @@ def train_toxicity(
     once per label, and near copies share a count. The model does not depend on the order of rows. Without any label,
     every score is one half.
     """
-    limit_arrow_batches(documents.sparkSession)
-    examples = _sample_examples(documents, labels, settings.max_examples)
-    examples = materialize(examples.withColumn("lot", F.xxhash64("text", "toxic")), "examples")
-    # An id can have several texts.
-    drawn = examples.select("lot").orderBy("lot").limit(settings.max_examples)
-    examples = examples.join(F.broadcast(drawn), "lot", "left_semi")
+    examples = materialize(_encoded(_sample_examples(documents, labels, settings.max_examples), settings), "examples")
+    parts, n_parts = _deal(examples, settings)
+    dealt = examples.join(F.broadcast(parts), "row_no").select("part", "lot", "terms", "toxic", "share")
+    dealt = materialize(dealt.repartitionById(n_parts, "part"), "parts")
 
-    terms = _repeated_terms(examples)
-    features, toxic, shares = _collect_examples(examples, terms)
-    is_telling = _chi_squares(features, toxic, shares, len(terms)) >= settings.min_chi_square
-    machine = fit_machine(features, toxic, shares, is_telling, settings.machine)
-    return ToxicityModel(**vars(machine), terms=terms)
+    course = replace(settings, machine=settings.machine.for_one_of(n_parts))
+    state = small_table(documents.sparkSession, [], _STATE)
+    for part in range(n_parts):
+        both = stack([dealt.where(f"part = {part}"), state]).coalesce(1)
+        state = materialize(both.mapInArrow(partial(_train_on_part, course), _STATE), "toxicity-model")
+
+    terms, table = _fetch_parameters(state)
+    weights, factors = table[1:, 0].copy(), np.asfortranarray(table[1:, 1:])
+    return ToxicityModel(table[0, 0].item(), weights, factors, terms[1:], settings.hash_bits)
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
@@ -107,46 +129,82 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct pairs of `text` and `toxic` under at most `max_examples` ids. No other text is shuffled."""
+    """The `text` and `toxic` of the rows under at most `max_examples` ids. No text is shuffled."""
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) as toxic"))
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     present, totals = materialize_with_totals(present, "labels", n="count(*)")
     drawn = with_low_lots(present, ["doc_id"], max_examples / max(totals["n"], 1)).orderBy("lot").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return labelled.select(clean_text("text").alias("text"), "toxic").distinct()
-
+    return labelled.select(clean_text("text").alias("text"), "toxic")
 
-def _repeated_terms(examples: DataFrame) -> np.ndarray:
-    """All buckets that occur in more than one example, in ascending order."""
-    counts = examples.select("text").mapInArrow(_count_terms, "term bigint, n bigint")
-    repeated = counts.groupBy("term").agg(F.sum("n").alias("n")).where("n > 1")
-    return np.sort(repeated.select("term").toArrow()["term"].to_numpy())
 
+def _encoded(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """For each example: its `terms`, their `sketch`, `toxic`, a `row_no`, and a `lot` that its exact copies share."""
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of examples, in how many each term occurs."""
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            terms, counts = np.unique(_terms(batch["text"][chunk])[1], return_counts=True)
-            yield pa.record_batch({"term": terms, "n": counts})
+    def encode(texts: pa.Array) -> pa.Array:
+        found = *_terms(texts, settings.hash_bits), len(texts)
+        return as_structs(terms=as_blobs(*_by_text(*found)), sketch=as_blobs(sketch(*found), np.ones(len(texts), int)))
 
+    encoded = fields_of(text_function(encode, "struct<terms: binary, sketch: binary>")("text"))
+    rows = examples.select(encoded, "toxic", F.xxhash64("text", "toxic").alias("lot"))
+    return rows.withColumn("row_no", F.monotonically_increasing_id())
 
-def _collect_examples(examples: DataFrame, known_terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The features, the label and the share of each example, in the order of their lots."""
-    shared = examples.sparkSession.sparkContext.broadcast(known_terms)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        found = *_terms(texts), len(texts)
-        sketches = as_blobs(sketch(*found), np.ones(len(texts), int))
-        return as_structs(features=as_blobs(*_features(shared.value, *found)), sketch=sketches)
+def _deal(examples: DataFrame, settings: ToxicitySettings) -> tuple[DataFrame, int]:
+    """The `part` and the `share` of each `row_no` to learn from, and the number of parts. Both labels are dealt evenly.
 
-    encoded = text_function(encode, "struct<features: binary, sketch: binary>")
-    table = materialize(examples.select(fields_of(encoded("text")), "toxic", "lot"), "features")
-    # Fetched a partition at a time, so that the sample is in memory only once.
-    rows = sorted(table.toLocalIterator(), key=lambda row: row.lot)
-    sketches = np.frombuffer(b"".join(row.sketch for row in rows), np.int32).reshape(-1, N_BINS)
-    toxic = np.array([row.toxic for row in rows], int)
-    return [np.frombuffer(row.features, np.int32) for row in rows], toxic, evidence_shares(sketches, toxic)
+    Only a few hundred bytes of each example come to the driver, however long it is.
+    """
+    originals = examples.select("lot", "row_no", "toxic", "sketch", (F.octet_length("terms") / 4).alias("n_terms"))
+    # An id can have several texts.
+    drawn = originals.dropDuplicates(["lot"]).orderBy("lot").limit(settings.max_examples).toArrow()
+    lots, row_nos, toxic, n_terms = (drawn[name].to_numpy() for name in ("lot", "row_no", "toxic", "n_terms"))
+    shares = evidence_shares(from_blobs(drawn["sketch"].combine_chunks(), np.int32).reshape(-1, N_BINS), toxic)
+
+    chances = np.minimum(shares * COPIES_KEPT, 1)
+    kept = np.flatnonzero(mix(lots.view(np.uint64)) / 2.0**64 <= chances)
+    kept = kept[np.lexsort([n_terms[kept], toxic[kept]])]
+    n_parts = int(max(min(n_terms[kept].sum() // settings.terms_per_task + 1, len(kept)), 1))
+    part = np.arange(len(kept), dtype=np.int32) % n_parts
+    dealt = pa.table({"row_no": row_nos[kept], "part": part, "share": (shares / chances)[kept]})
+    return examples.sparkSession.createDataFrame(dealt), n_parts
+
+
+def _train_on_part(settings: ToxicitySettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From a part's examples and the state so far, the next state. Buckets that repeat in the part are trained."""
+    rows, k = [row for batch in batches for row in batch.to_pylist()], settings.machine.n_factors
+    part = sorted((row for row in rows if row["piece"] is None), key=lambda row: row["lot"])
+    stored = {row["piece"]: row for row in rows if row["piece"] is not None}
+    examples = [np.frombuffer(row["terms"], np.int32) for row in part]
+    toxic, shares = np.array([row["toxic"] for row in part], int), np.array([row["share"] for row in part])
+    terms, counts = np.unique(np.concatenate([np.int32([_BIAS, _BIAS]), *examples]), return_counts=True)
+    terms = terms[counts > 1]
+
+    earlier = {piece: np.frombuffer(row["buckets"], np.int32) for piece, row in stored.items()}
+    buckets = distinct(np.concatenate([terms, *earlier.values()]))
+    state = fresh_state(buckets, k)
+    state[0, 0] = np.log((shares[toxic == 1].sum() + 1) / (shares[toxic == 0].sum() + 1))
+    for piece, names in earlier.items():
+        values = (np.frombuffer(stored[piece].pop(column), np.float32) for column in ("parameters", "sums"))
+        state[buckets.searchsorted(names)] = np.hstack([half.reshape(len(names), -1) for half in values])
+
+    features, places = [find(terms[1:], found)[1].astype(np.int32) for found in examples], buckets.searchsorted(terms)
+    is_telling = _chi_squares(features, toxic, shares, len(terms) - 1) >= settings.min_chi_square
+    trained = state.T.take(places, axis=1).T
+    continue_training(trained, features, toxic, shares, is_telling, settings.machine)
+    state[places] = trained
+
+    for piece, start in enumerate(range(0, len(buckets), _BUCKETS_PER_PIECE)):
+        at = slice(start, start + _BUCKETS_PER_PIECE)
+        arrays = {"buckets": buckets[at], "parameters": state[at, : k + 1], "sums": state[at, k + 1 :]}
+        yield pa.record_batch({"piece": np.int32([piece])} | {name: [data.tobytes()] for name, data in arrays.items()})
+
+
+def _fetch_parameters(state: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets in use, after the bias, and the weight and factors of each. The JVM holds an eighth at a time."""
+    pieces = sorted(state.select("piece", "buckets", "parameters").repartitionById(8, "piece").toLocalIterator())
+    buckets = np.frombuffer(b"".join(piece.buckets for piece in pieces), np.int32)
+    return buckets, np.frombuffer(b"".join(piece.parameters for piece in pieces), np.float32).reshape(len(buckets), -1)
 
 
 def _chi_squares(examples: list[np.ndarray], toxic: np.ndarray, shares: np.ndarray, n_terms: int) -> np.ndarray:
@@ -158,7 +216,7 @@ def _chi_squares(examples: list[np.ndarray], toxic: np.ndarray, shares: np.ndarr
     return np.divide((n_toxic - n * rate) ** 2, variance, out=np.zeros(n_terms), where=(variance > 0) & (n.round() > 1))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash bucket of each text's distinct words and stems, in the order of the buckets."""
     words = Words.of(texts)
     owners, hashes = [row_numbers(words.lengths)], [words.hashes()]
@@ -167,15 +225,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         has_stem = words.ends - words.starts >= length
         owners.append(owners[0][has_stem])
         hashes.append(prefixes[length - 1][has_stem])
-    terms = (np.concatenate(hashes) >> (64 - TERM_BITS)).view(np.int64)
+    terms = (np.concatenate(hashes) >> (64 - hash_bits)).view(np.int64)
     terms, owners = np.divmod(distinct(terms * len(texts) + np.concatenate(owners)), len(texts))
     return owners, terms
 
 
-def _features(
-    known_terms: np.ndarray, owners: np.ndarray, terms: np.ndarray, n_texts: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places in `known_terms` of each text's distinct terms, end to end, and their number per text."""
-    is_known, places = find(known_terms, terms)
-    owners, places = np.divmod(np.sort(owners[is_known] * len(known_terms) + places), max(len(known_terms), 1))
-    return places.astype(np.int32), np.bincount(owners, minlength=n_texts)
+def _by_text(owners: np.ndarray, features: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit features of each text in ascending order, end to end, and their number per text."""
+    return np.sort(owners << 32 | features).astype(np.int32), np.bincount(owners, minlength=n_texts)

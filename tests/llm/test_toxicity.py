@@ -1,5 +1,6 @@
 """The insults and group names here are made up."""
 
+import tracemalloc
 from itertools import combinations, product
 from pathlib import Path
 from random import Random
@@ -57,14 +58,16 @@ def test_a_word_that_is_toxic_only_about_people_defeats_linear_weights_but_not_t
     assert held_out_accuracy(ToxicitySettings(machine=MachineSettings(factor_penalty=1e9))) <= 0.75
 
 
-def test_a_pair_of_rare_words_that_are_neutral_alone_is_learned(spark):
+@pytest.mark.parametrize("n_parts", [1, 2])
+def test_a_pair_of_rare_words_that_are_neutral_alone_is_learned(spark, n_parts):
     # Each of the four words is in 1% of the rows, behind hundreds of commoner ones, and toxic as often as any row is.
     pairs = {"vermin zorbians": 1, "vermin cellars": 0, "cleanse cellars": 1, "cleanse zorbians": 0}
-    cases = [*pairs.items()] * 60 + [("snarfwit", 1), ("", 0)] * 5880 + [*pairs.items()] * 25
+    cases = ([*pairs.items()] * 60 + [("snarfwit", 1), ("", 0)] * 5880) * n_parts + [*pairs.items()] * 25
     rows = [(number, f"{everyday_prose(15, number)} {words}") for number, (words, _) in enumerate(cases)]
     truth = [(number, label) for number, (_, label) in enumerate(cases)]
-    model = train_toxicity(documents(spark, rows), labels(spark, truth[:12_000]))
-    held_out = score_toxicity(documents(spark, rows[12_000:]), model).collect()
+    settings = ToxicitySettings(terms_per_task=400_000)
+    model = train_toxicity(documents(spark, rows), labels(spark, truth[:-100]), settings)
+    held_out = score_toxicity(documents(spark, rows[-100:]), model).collect()
     assert np.mean([row.predicted == truth[row.doc_id][1] for row in held_out]) > 0.95
 
 
@@ -103,6 +106,22 @@ def test_one_insult_at_the_end_of_a_long_text_and_odd_rows(spark):
     assert kept.columns == unseen.columns and kept.count() == len(ODD_DOCUMENTS)
 
 
+def test_the_model_and_the_memory_of_the_driver_stay_flat_when_texts_get_ten_times_longer(spark):
+    settings = ToxicitySettings(hash_bits=14, terms_per_task=500_000, machine=MachineSettings(steps=2))
+
+    def peak_bytes(n_words: int) -> int:
+        text = f"array_join(transform(sequence(1, {n_words}), n -> hex(xxhash64(id, n))), ' ') as text"
+        rows = spark.range(300).selectExpr("id as doc_id", text, "int(id % 2) as toxic")
+        tracemalloc.start()
+        model = train_toxicity(rows, rows, settings)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(model.terms) <= 1 << 14
+        return peak
+
+    assert peak_bytes(300) * 1.5 > peak_bytes(3000)
+
+
 def test_no_labels_one_class_and_no_documents(spark):
     rows = documents(spark, [(1, "some words"), (2, "more words")])
     untrained = train_toxicity(rows, labels(spark, []))
