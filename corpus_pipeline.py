@@ -27,14 +27,18 @@ use_on_single_machine(tempfile.gettempdir())
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality threshold. Null and empty texts go; repeated rows fare alike."""
+    """Keep the documents that pass every quality threshold.
+
+    Null and empty texts go, very long ones are measured whole, and repeated rows fare alike.
+    """
     return drop_low_quality(docs)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score under 0.7. A null text counts as empty; repeated rows fare alike.
 
-    The model learns from the labelled rows of the whole `documents` table, also those dropped so far.
+    An insult weighs as much in a very long text as in a short one. The model learns from the labelled rows of the whole
+    `documents` table, also those dropped so far.
     """
     return drop_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
@@ -42,19 +46,26 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents whose SimHash fingerprints are linked.
 
-    Null and empty texts form one group. A repeated row stays once, and a null id only in a group without other ids.
+    Null and empty texts form one group, and every shingle of a very long text counts. A repeated row stays once, and a
+    null id only in a group without other ids.
     """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item. Null and empty texts stay; repeated rows fare alike."""
+    """Keep the documents that contain no benchmark item.
+
+    Null and empty texts stay, very long ones are searched to their end, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token sequence of every row its bucket, batch and slot. A null or empty text is one end token."""
-    return pack(split_documents(docs, load_tokenizer()))
+    """Cut every row into sequences of `token_ids`, each with its bucket, batch and slot, stored batch after batch.
+
+    A null or empty text is one end token, a very long one continues in further parts, and repeated rows all count.
+    """
+    return pack(split_documents(docs, load_tokenizer(), with_ids=True))
 
 
 STAGES = [
@@ -67,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table, and return the batch plan of the documents that are left."""
+    """Apply all stages to the `documents` table, and return the token batches of the documents that are left."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
@@ -75,8 +86,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = ArgumentParser(description="Clean a corpus and plan its training batches.")
+    parser = ArgumentParser(description="Clean a corpus and pack it into training batches.")
     parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the batch plan")
+    parser.add_argument("output", help="new folder for the batches")
     arguments = parser.parse_args()
     run(build_session(), arguments.data).write.parquet(arguments.output)

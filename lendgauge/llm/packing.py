@@ -108,7 +108,10 @@ def collate(packed: DataFrame, pad_id: int) -> DataFrame:
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The upper boundaries, at most `n_buckets`, that pad a histogram of ascending distinct `lengths` the least."""
+    """The upper boundaries, at most `n_buckets`, that pad a histogram of ascending distinct `lengths` the least.
+
+    Of equally good choices, the one with the widest last bucket wins, then that with the widest before it, and so on.
+    """
     n_buckets, below = min(n_buckets, len(lengths)), offsets(counts)
     # At [k, j]: the fewest tokens, padding included, when the j shortest lengths fill k buckets.
     tokens = np.full((n_buckets + 1, len(lengths) + 1), np.iinfo(np.int64).max // 2)

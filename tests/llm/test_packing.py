@@ -36,6 +36,10 @@ def test_no_other_boundaries_pad_less(histogram, n_buckets):
     assert len(chosen) <= n_buckets and padded(chosen) == min(map(padded, choices))
 
 
+def test_of_equally_good_boundaries_the_lower_ones_win():
+    assert optimal_boundaries(np.array([1, 2, 3]), np.array([1, 1, 1]), 2).tolist() == [1, 3]
+
+
 def test_a_worked_example(spark):
     packed = pack(sequences(spark, [2, 3, 3, 3, None, 9, 10, 10]), PackingSettings(n_buckets=2, token_budget=20))
     assert Counter((row.bucket, row.padded_length, row.batch_id) for row in packed.collect()) == {

@@ -1,6 +1,11 @@
+from collections import defaultdict
+
 import corpus_pipeline
+from lendgauge.llm.packing import collate
 from lendgauge.llm.tables import SCHEMAS, read_table
+from lendgauge.llm.tokenizer import load_tokenizer
 from lendgauge.sources.scratch import materialize
+from tests.builders import by_key
 from tests.llm.corpus import ODD_DOCUMENTS, documents, frame, prose
 
 ITEM = prose(30, seed=5000)
@@ -40,10 +45,15 @@ def test_each_stage_drops_its_own_cases_and_keeps_every_column(spark, tmp_path):
     assert dropped == [[JUNK, 901, 902, 903, 904, 905], [TOXIC, TOXIC_ORIGINAL], [COPY, NEAR_COPY, 907], [LEAK], []]
 
 
-def test_a_run_packs_just_the_clean_documents(spark, tmp_path):
+def test_the_batches_of_a_run_decode_to_just_the_clean_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, LABELLED + PLANTED))
     clean = {doc_id for doc_id, _ in LABELLED if doc_id % 5}
-    assert {row.doc_id for row in packed.collect()} == clean | {CLEAN, CLEAN_VARIANT}
+    tokenizer, tokens = load_tokenizer(), defaultdict(list)
+    batches = by_key(collate(packed, tokenizer.eot_token), "batch_id")
+    for row in sorted(packed.collect()):
+        tokens[row.doc_id] += batches[row.batch_id].input_ids[row.slot][: row.n_tokens]
+    decoded = {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in tokens.items()}
+    assert decoded == {doc_id: text for doc_id, text in LABELLED + PLANTED if doc_id in clean | {CLEAN, CLEAN_VARIANT}}
 
 
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
