@@ -18,20 +18,20 @@ CONTAINER_WEIGHTS = {
     "continues_in_siblings": 1.46,
     "is_split_over_children": 2.64,
     "has_own_cue": -1.07,
-    "furniture_tag": -7.39,
+    "furniture_tag": -7.35,
     "form": 1.06,
-    "advert_name": -2.85,
-    "comment_name": -8.75,
-    "frame_name": 0.58,
+    "advert_name": -2.82,
+    "comment_name": -8.71,
+    "frame_name": 0.59,
     "vague_name": -0.08,
-    "header": -6.09,
-    "named_section": -4.79,
+    "header": -6.05,
+    "named_section": -4.75,
 }
 BLOCK_WEIGHTS = {
-    "bias": -6.34,
-    "log_length": -0.07,
+    "bias": -6.33,
+    "log_length": -0.08,
     "link_share": -2.29,
-    "has_copyright_sign": -4.54,
+    "has_copyright_sign": -4.53,
     "is_prose": 1.84,
     "is_heading": 0.49,
     "is_item": 3.43,
@@ -40,12 +40,12 @@ BLOCK_WEIGHTS = {
     "near_container": 4.34,
     "is_repeated": -2.22,
     "is_headline": 7.33,
-    "furniture_tag": -9.45,
+    "furniture_tag": -9.55,
     "form": -7.99,
     "advert_name": -7.34,
     "comment_name": -7.65,
     "frame_name": -5.51,
     "vague_name": -6.58,
-    "header": -6.38,
+    "header": -6.37,
     "named_section": 5.73,
 }
