@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendgauge.bank import ingest
+from lendgauge.bank.borrowers import Borrowers
 from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.movements import RECEIVED_ON, TRANSFERS, is_overdrawn, is_penalty
 from lendgauge.concurrency import run_together
@@ -17,14 +17,11 @@ from lendgauge.functions.columns import named
 from lendgauge.functions.literals import is_in, literal
 from lendgauge.operators.prefilter import possible_matches
 from lendgauge.operators.shaping import stack
-from lendgauge.operators.sizing import broadcast_if_small, fits_broadcast
 from lendgauge.operators.skew import HotKeys
 
 LOOKBACK_DAYS = 365
 # Loans that agree in these columns see the same ledger rows.
 WINDOW_KEY = ["account_id", "loan_date"]
-# An account with more loans than this is busy, since each of its rows would meet all of them.
-LOANS_PER_PIECE = 50
 
 
 @dataclass(frozen=True)
@@ -78,26 +75,26 @@ class Ledger:
         day = self._column("trans_date")
         return self._where(f"{day} >= {literal(first)} and {day} < {literal(before)}")
 
-    def leading_up_to(self, loans: DataFrame, days: int | None) -> "Ledger":
-        """Let the scan skip the periods that none of `loans` looks back on. Raw dates are text, so they allow none."""
-        return self if self.is_raw else self.dated(*loans.selectExpr(_window_start(days), "max(loan_date)").first())
-
-    def near(self, loans: DataFrame, days: int | None) -> "Ledger":
-        """The rows of the `days` before the loans, and as few others as can be had without shuffling the ledger."""
-        dated = self.leading_up_to(loans, days)
-        if not fits_broadcast(loans):
-            return dated._filtered(lambda rows: possible_matches(rows, loans, "account_id"))
-        edges = named(span_start=f"unix_date({_window_start(days)})", span_end="unix_date(max(loan_date))")
-        spans = F.broadcast(loans.groupBy(*named(borrower="account_id")).agg(*edges))
+    def near(self, borrowers: Borrowers, days: int | None) -> "Ledger":
+        """The rows of the `days` before the loans, and as few others as can be had without shuffling the ledger.
+
+        The scan skips the periods that no loan looks back on, unless the dates are still raw text.
+        """
+        first = borrowers.first_date and (date.min if days is None else borrowers.first_date - timedelta(days))
+        dated = self if self.is_raw else self.dated(first, borrowers.last_date)
+        if not borrowers.are_few:
+            return dated._filtered(lambda rows: possible_matches(rows, borrowers.accounts, "account_id"))
+        start = literal(date.min) if days is None else f"date_sub(array_min(loan_dates), {days})"
+        edges = named(span_start=f"unix_date({start})", span_end="unix_date(array_max(loan_dates))")
+        spans = F.broadcast(borrowers.accounts.select(*named(borrower="account_id"), *edges))
         # Unlike two comparisons, `width_bucket` parses a raw date only once.
         in_span = f"width_bucket(unix_date({self._column('trans_date')}), span_start, span_end, 1) = 1"
         is_wanted = F.expr(f"account_id = borrower and {in_span}")
         return dated._filtered(lambda rows: rows.join(spans, is_wanted, "left_semi"))
 
-    def busy_accounts(self, loans: DataFrame) -> list[HotKeys]:
-        """The accounts with very many rows, and those with very many loans."""
-        many_loans = partial(HotKeys.count, loans, ["account_id"], LOANS_PER_PIECE)
-        return run_together(loans.sparkSession, self._accounts_with_many_rows, many_loans)
+    def size_up(self, loans: DataFrame) -> tuple[HotKeys, Borrowers]:
+        """The accounts with very many rows, and the summary of the loans, both found at the same time."""
+        return tuple(run_together(loans.sparkSession, self._accounts_with_many_rows, lambda: Borrowers.of(loans)))
 
     def per_account(self, loans: DataFrame, days: int | None, work: Callable[["Accounts"], DataFrame]) -> DataFrame:
         """Run `work`, which must treat each account on its own, on the rows of the `days` before the loans.
@@ -108,13 +105,18 @@ class Ledger:
         in `work` that includes the account then runs without moving them. Busy accounts, those with very many rows or
         loans, are kept apart, so `work` spreads their rows by its own finer keys, with partial aggregation.
         """
-        many_rows, many_loans = self.busy_accounts(loans)
-        busy = many_rows | many_loans
-        busy_rows, ordinary_rows = self.near(loans, days)._busy_and_ordinary(busy, many_loans)
-        busy_loans, ordinary_loans = busy.split(loans, "loan_id")
-        shares = [Accounts(ordinary_loans, Ledger(ordinary_rows, self.is_raw))]
+        many_rows, borrowers = self.size_up(loans)
+        busy = many_rows | borrowers.many_loans
+        busy_rows, ordinary_rows = self.near(borrowers, days)._busy_and_ordinary(busy, borrowers.many_loans)
+        busy_accounts, ordinary_accounts = busy.split(borrowers.accounts, "account_id")
+
+        def share(accounts: DataFrame, rows: DataFrame, are_busy: bool) -> Accounts:
+            dates = accounts.selectExpr("account_id", "explode(loan_dates) as loan_date")
+            return Accounts(F.broadcast(dates) if borrowers.are_few else dates, Ledger(rows, self.is_raw), are_busy)
+
+        shares = [share(ordinary_accounts, ordinary_rows, are_busy=False)]
         if busy:
-            shares.append(Accounts(busy_loans, Ledger(busy_rows, self.is_raw), are_busy=True))
+            shares.append(share(busy_accounts, busy_rows, are_busy=True))
         return stack(map(work, shares))
 
     def _accounts_with_many_rows(self) -> HotKeys:
@@ -137,18 +139,11 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Accounts:
-    """The loans and the ledger of some accounts. Unless they `are_busy`, each account's rows lie in one partition."""
-
-    loans: DataFrame
-    ledger: Ledger
-    are_busy: bool = False
-
-    @property
-    def loan_dates(self) -> DataFrame:
-        """The distinct `WINDOW_KEY` values: however many loans an account has, at most one row per calendar day."""
-        return broadcast_if_small(self.loans.select(WINDOW_KEY).distinct())
+    """The ledger of some accounts. Unless they `are_busy`, each account's rows lie in one partition.
 
+    `loan_dates` are their distinct `WINDOW_KEY` values: however many loans an account has, at most one row per day.
+    """
 
-def _window_start(days: int | None) -> str:
-    """Aggregate over loans: the first day that any of them looks back on."""
-    return "date'0001-01-01'" if days is None else f"date_sub(min(loan_date), {days})"
+    loan_dates: DataFrame
+    ledger: Ledger
+    are_busy: bool

@@ -23,8 +23,9 @@ def lookback_window(loans: DataFrame, ledger: Ledger, days: int = LOOKBACK_DAYS)
 
     periods = f"sequence({period(f'date_sub(loan_date, {days})')}, {period('date_sub(loan_date, 1)')})"
     windows = loans.select("loan_id", *WINDOW_KEY, *named(period=f"explode({periods})"))
-    rows = ledger.near(loans, days).transactions("trans_date", *_MOVEMENT, *_OTHER_PARTY, period=period("trans_date"))
-    many_rows, many_loans = ledger.busy_accounts(loans)
+    many_rows, borrowers = ledger.size_up(loans)
+    near, many_loans = ledger.near(borrowers, days), borrowers.many_loans
+    rows = near.transactions("trans_date", *_MOVEMENT, *_OTHER_PARTY, period=period("trans_date"))
     return (
         grid_join(Side(rows, many_rows, "trans_id"), Side(windows, many_loans, "loan_id"), ["account_id", "period"])
         .withColumns(computed(days_before="datediff(loan_date, trans_date)"))

@@ -10,7 +10,7 @@ from lendgauge.functions.literals import literal, nested_literal, small_table
 from lendgauge.operators.ranking import with_running_totals
 from lendgauge.operators.shaping import long_format, stack
 from lendgauge.operators.skew import salted_join
-from lendgauge.operators.totals import columns_with_nulls
+from lendgauge.operators.totals import totals_of
 
 
 def pearson(first: str, second: str) -> str:
@@ -32,7 +32,8 @@ class RankCorrelation:
     def __init__(self, rows: DataFrame, columns: Sequence[str], key: str, incomplete: Collection[str] | None = None):
         self._rows, self._columns, self._key = rows, list(columns), key
         if incomplete is None:
-            [incomplete] = rows.selectExpr(columns_with_nulls(columns)).first()
+            has_nulls = totals_of(rows, **{column: f"max(`{column}` is null)" for column in columns})
+            incomplete = list(filter(has_nulls.get, columns))
         self._incomplete = [column for column in columns if column in incomplete]
 
     @property

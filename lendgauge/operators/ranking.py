@@ -1,10 +1,10 @@
 """Exact positions and running totals in one global order, without a single-partition window.
 
 The rows are range-partitioned into slices and each slice is numbered or summed on its own. That result is
-stored, which fixes the slice of every row. The totals per slice then give each slice its starting offset. There is at
-most one per shuffle partition plus one per group, whatever the number of rows, so they are looked up in a constant.
+stored, which fixes the slice of every row, and the write observes the totals per slice. These give each slice its
+starting offset. Their number does not grow with the rows, so they are looked up in a constant.
 
-`by` names a column with a short, fixed list of values, such as metric names. Each of its groups is ordered
+`by` names a column with a short, fixed list of values and no nulls, such as metric names. Each of its groups is ordered
 separately and may be of any size.
 """
 
@@ -18,37 +18,41 @@ from pyspark.sql import functions as F
 from lendgauge.functions.columns import computed, named, record
 from lendgauge.functions.literals import literal, nested_literal
 from lendgauge.operators.shaping import long_format
-from lendgauge.sources.scratch import materialize, materialize_with_totals
+from lendgauge.sources.scratch import materialize_with_totals
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_MAX_SLICES = 1_000_000
 
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str], by: str | None = None) -> DataFrame:
     """Add each row's `position`, from 1, and the group's `n_positions`. `order` must not have ties."""
-    keys = [by, *order] if by else order
+    keys, group = [by, *order] if by else order, by or "0"
     place = computed(_slice="spark_partition_id()", _index=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}")
-    sliced = materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(place), "positions")
-    sizes = named(n="count(*)", skipped="min(_index)")
-    cells = sliced.groupBy("_slice", *named(_group=by or "true")).agg(*sizes).collect()
-    # Only the slice in which a group begins has rows of other groups ahead of it.
-    return _with_offsets(sliced, by, cells, ["n", "skipped"]).selectExpr(
-        *rows.columns,
-        "_n_before + _index - (_skipped_total - _skipped_before) + 1 as position",
-        "_n_total as n_positions",
-    )
-
-
-def with_running_totals(rows: DataFrame, order: str, counts: Sequence[str], by: str | None = None) -> DataFrame:
+    numbered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(place)
+    sliced, seen = materialize_with_totals(numbered, "positions", slices=_sizes("_slice"), groups=_sizes(group))
+    slices, groups = dict(seen["slices"]), dict(sorted(seen["groups"]))
+    slice_starts = list(accumulate((slices.get(number, 0) for number in range(max(slices, default=0))), initial=0))
+    group_starts = list(accumulate(groups.values(), initial=0))
+    own = f"int(array_position({literal(list(groups))}, {group})) - 1" if groups else "0"
+    ahead = f"{_lookup(slice_starts, '_slice')} - {_lookup(group_starts, own)}"
+    size = _lookup(list(groups.values()) or [0], own)
+    return sliced.selectExpr(*rows.columns, f"{ahead} + _index + 1 as position", f"{size} as n_positions")
+
+
+def with_running_totals(
+    rows: DataFrame, order: str, counts: Sequence[str], by: str | None = None, slice_no: str | None = None
+) -> DataFrame:
     """For each of the `counts`, add `<count>_before`, its sum over all earlier rows, and `<count>_total`.
 
     The expression `order` must not have ties, so aggregate to one row per value first. That also makes a value
-    shared by most of a table no heavier than any other. The last row of each slice reports the slice's totals while
-    it is written.
+    shared by most of a table no heavier than any other. A caller that knows how the values are spread can give
+    `slice_no`, a small integer that never falls along the order. That saves a sample and a shuffle.
     """
     keys = [by] if by else []
     in_slice = f"partition by {', '.join(['_slice', *keys])} order by {order}"
-    ranged = rows.repartitionByRange(*keys, F.expr(order)).selectExpr("*", "spark_partition_id() as _slice")
+    ranged = rows if slice_no else rows.repartitionByRange(*keys, F.expr(order))
+    ranged = ranged.selectExpr("*", f"{slice_no or 'spark_partition_id()'} as _slice")
     sums = (f"sum({count}) over ({in_slice} rows unbounded preceding) as _{count}_so_far" for count in counts)
     summed = ranged.selectExpr("*", *sums, f"lead(_slice) over ({in_slice}) is null as _is_last")
     cell = record(_slice="_slice", _group=by or "true", **{count: f"_{count}_so_far" for count in counts})
@@ -135,5 +139,14 @@ def _with_offsets(sliced: DataFrame, by: str | None, cells: Iterable[Row], count
             *before, total = accumulate((by_slice[at][count] if at in by_slice else 0 for at in slices), initial=0)
             offsets[f"_{count}_before"] += before
             offsets[f"_{count}_total"] += [total] * len(slices)
-    lookups = {name: f"{nested_literal(values, 'array<bigint>')}[_entry]" for name, values in offsets.items()}
+    lookups = {name: _lookup(values, "_entry") for name, values in offsets.items()}
     return sliced.selectExpr("*", f"_slice + {shift} as _entry").withColumns(computed(**lookups))
+
+
+def _lookup(values: Sequence[int], index: str) -> str:
+    return f"{nested_literal(values, 'array<bigint>')}[{index}]"
+
+
+def _sizes(value: str) -> str:
+    """Aggregate: each distinct value with its rows. The sketch is exact, since it has room for far more values."""
+    return f"approx_top_k({value}, {_MAX_SLICES}, {_MAX_SLICES})"

@@ -5,7 +5,6 @@ as large. Setting `spark.sql.autoBroadcastJoinThreshold` to -1 makes every input
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -13,11 +12,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Have `rows` broadcast if they pass `fits_broadcast`. If not, adaptive execution chooses the join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the inputs of `rows` together, before any filter."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

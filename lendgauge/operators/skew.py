@@ -18,6 +18,12 @@ SAMPLED_PER_PIECE = 100
 BROADCAST_KEYS = 1_000_000
 
 
+def hash_of_key(rows: DataFrame, key: Sequence[str]) -> str:
+    """SQL for the hash of the `key` columns, taken as the types that they have in `rows`."""
+    types = dict(rows.dtypes)
+    return "xxhash64(" + ", ".join(f"cast(`{name}` as {types[name]})" for name in key) + ")"
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """All the heavy keys of a table, however many. False if there are none.
@@ -40,9 +46,7 @@ class HotKeys:
     @classmethod
     def count(cls, rows: DataFrame, key: Sequence[str], rows_per_piece: int) -> "HotKeys":
         """The keys with more than about `rows_per_piece` rows, from one pass over the `key` columns."""
-        types = dict(rows.dtypes)
-        key_hash = "xxhash64(" + ", ".join(f"cast(`{name}` as {types[name]})" for name in key) + ")"
-        per_piece = min(SAMPLED_PER_PIECE, rows_per_piece)
+        key_hash, per_piece = hash_of_key(rows, key), min(SAMPLED_PER_PIECE, rows_per_piece)
         sample = rows.selectExpr(f"{key_hash} as _hash").sample(per_piece / rows_per_piece, seed=0)
         heavy = sample.groupBy("_hash").count().where(f"count > {per_piece}")
         pieces = heavy.selectExpr("_hash", f"count div {per_piece} + 1 as _pieces")

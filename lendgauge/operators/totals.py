@@ -1,12 +1,17 @@
 """Totals that are taken while rows pass by on their way to storage, and so cost no job of their own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
 from lendgauge.functions.columns import named
 from lendgauge.functions.literals import literal
 
+# Per column: whether it has nulls, and rough quantiles that cut its values into even slices for a later sort.
+Profile = Mapping[str, tuple[bool, Sequence[float]]]
+MAX_SLICES = 256
+
 
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """The `rows`, and an observation whose `get` has the `aggregates` once they have been written.
@@ -18,6 +23,16 @@ def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named(**aggregates)), observation
 
 
-def columns_with_nulls(columns: Sequence[str]) -> str:
-    """Aggregate: the names of those `columns` that are null in any row."""
-    return f"array_compact(array({', '.join(f'if(max(`{c}` is null), {literal(c)}, null)' for c in columns)}))"
+def totals_of(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """The `aggregates` of rows that are stored already, from one pass and without a shuffle."""
+    rows, totals = observed(rows, **aggregates)
+    rows.write.format("noop").mode("append").save()
+    return totals.get
+
+
+def profile_aggregates(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The aggregates that give the `Profile` of some numeric columns, with a slice for each shuffle partition."""
+    n_slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    shares = literal([step / n_slices for step in range(1, n_slices + 1)])
+    quantiles = {column: f"percentile_approx(double(`{column}`), {shares}, {4 * n_slices})" for column in columns}
+    return {column: f"struct(max(`{column}` is null), nvl({quantiles[column]}, array()))" for column in columns}

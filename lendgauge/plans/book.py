@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendgauge.bank.features import DEFAULT_FEATURES, FeatureSettings, loan_features
 from lendgauge.bank.tables import BankTables, typed_tables
-from lendgauge.operators.totals import columns_with_nulls
+from lendgauge.operators.totals import Profile, profile_aggregates
+from lendgauge.scorecard.evidence import MetricDistributions
 from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.scoring import with_scores
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
@@ -32,20 +33,26 @@ class LoanBook:
         return cls(typed_tables(spark, data_dir))
 
     @cached_property
-    def _stored_features(self) -> tuple[DataFrame, dict[str, list[str]]]:
+    def _stored_features(self) -> tuple[DataFrame, Profile]:
         features = loan_features(self.tables, self._feature_settings)
-        return materialize_with_totals(features, "features", incomplete=columns_with_nulls(features.columns))
+        return materialize_with_totals(features, "features", **profile_aggregates(features, self._fit_settings.metrics))
 
     @property
     def features(self) -> DataFrame:
         """The feature table."""
         return self._stored_features[0]
 
+    @cached_property
+    def distributions(self) -> MetricDistributions:
+        """The ranked values of every candidate metric."""
+        features, profile = self._stored_features
+        return MetricDistributions(features, self._fit_settings, profile)
+
     @cached_property
     def fit(self) -> ScorecardFit:
         """The fit on the training loans."""
-        features, seen = self._stored_features
-        return ScorecardFit(features, self._fit_settings, seen["incomplete"])
+        features, profile = self._stored_features
+        return ScorecardFit(features, self._fit_settings, profile)
 
     @cached_property
     def scored(self) -> DataFrame:

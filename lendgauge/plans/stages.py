@@ -14,7 +14,7 @@ from lendgauge.bank.stored_ledger import LEDGER_TABLE, write_ledger
 from lendgauge.bank.tables import BankTables, loaded_tables
 from lendgauge.concurrency import map_together
 from lendgauge.errors import NotPublishedError
-from lendgauge.operators.totals import columns_with_nulls, observed
+from lendgauge.operators.totals import observed, profile_aggregates
 from lendgauge.plans import lineage
 from lendgauge.plans.lineage import DELIVERY, FAILED, FEATURES, MODEL, SCORES, SOURCE, built_from
 from lendgauge.plans.warehouse import Warehouse
@@ -28,7 +28,7 @@ from lendgauge.sources.store import Version
 FEATURE_TABLE, SCORE_TABLE, POINTS_TABLE = "loan_features", "loan_score", "loan_metric_points"
 GRADE_SUMMARY_TABLE = "grade_summary"
 
-_IN_FORCE, _INCOMPLETE = "in_force", "columns_with_nulls"
+_IN_FORCE, _PROFILE = "in_force", "profile"
 
 
 def load_extracts(warehouse: Warehouse, extracts_dir: str) -> Version:
@@ -63,14 +63,14 @@ def source_tables(warehouse: Warehouse) -> BankTables:
 def store_features(warehouse: Warehouse, features: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
     """Replace the feature table. Unless the `notes` name another source layer, it belongs to the current one.
 
-    The write also notes which columns have nulls, which saves every fit a pass.
+    The write also observes the profile of the metrics, which saves every fit a pass.
     """
     source = warehouse.dataset(SOURCE)
     origin = built_from(SOURCE, source.current() if source.exists() else None)
-    features, seen = observed(features, incomplete=columns_with_nulls(features.columns))
+    features, profile = observed(features, **profile_aggregates(features, DEFAULT_FIT.metrics))
     with warehouse.dataset(FEATURES).draft(notes=origin | dict(notes or {})) as version:
         version.write({FEATURE_TABLE: features})
-        version.notes[_INCOMPLETE] = seen.get["incomplete"]
+        version.notes[_PROFILE] = profile.get
     return version
 
 
@@ -87,12 +87,14 @@ def gate_features(warehouse: Warehouse, features: Version, checks: DataFrame) ->
 
 def fit_features(features: Version, settings: FitSettings = DEFAULT_FIT) -> ScorecardFit:
     """The fit on a stored version of the features."""
-    return ScorecardFit(features.table(FEATURE_TABLE), settings, features.notes.get(_INCOMPLETE))
+    return ScorecardFit(features.table(FEATURE_TABLE), settings, features.notes.get(_PROFILE))
 
 
 def store_model(warehouse: Warehouse, fit: ScorecardFit, notes: Mapping[str, Any] | None = None) -> Version:
     """Store the six tables of a fit as a new version, not yet in force. A fit without a metric stores nothing."""
-    return warehouse.dataset(MODEL).publish(fit.tables(), notes=notes)
+    with warehouse.dataset(MODEL).draft(notes) as version:
+        version.write_as_one(fit.tables())
+    return version
 
 
 def gate_model(warehouse: Warehouse, model: Version, checks: DataFrame | None = None) -> list[str]:

@@ -10,7 +10,6 @@ from lendgauge.plans.book import LoanBook
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.scorecard import approximate, evidence, gates, model
 from lendgauge.scorecard.challengers import ForestModel, LogisticModel
-from lendgauge.scorecard.evidence import MetricDistributions
 from lendgauge.scorecard.fit import ScorecardFit
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 
@@ -21,7 +20,7 @@ STRENGTH_LIMITS = (Fraction("0.20"), Fraction("0.01"), Fraction("0.10"))
 
 def metric_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each candidate metric separates defaulted from repaid loans."""
-    return MetricDistributions(LoanBook.read(spark, data_dir).features).gini()
+    return LoanBook.read(spark, data_dir).distributions.gini()
 
 
 def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +30,17 @@ def metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact training quartiles of every candidate."""
-    return MetricDistributions(LoanBook.read(spark, data_dir).features).quantile_cuts()
+    return LoanBook.read(spark, data_dir).distributions.quantile_cuts()
 
 
 def assign_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training quartile into which each loan falls on every candidate."""
-    return MetricDistributions(LoanBook.read(spark, data_dir).features).assign_bands()
+    return LoanBook.read(spark, data_dir).distributions.assign_bands()
 
 
 def quartile_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training default rate in each quartile band of every candidate."""
-    return MetricDistributions(LoanBook.read(spark, data_dir).features).quartile_bad_rates()
+    return LoanBook.read(spark, data_dir).distributions.quartile_bad_rates()
 
 
 def approx_quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:

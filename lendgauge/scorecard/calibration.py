@@ -13,12 +13,15 @@ from lendgauge.functions.columns import named
 from lendgauge.functions.literals import literal, small_table
 from lendgauge.operators.gini import OUTCOME_COUNTS, OUTCOME_SUMS, net_pairs
 from lendgauge.operators.ranking import tile_keeping_ties, with_running_totals
+from lendgauge.operators.totals import totals_of
 from lendgauge.scorecard.evidence import training_loans
 from lendgauge.scorecard.model import Calibration, KeptMetric, Outcomes
 from lendgauge.scorecard.scoring import weighted_points
 from lendgauge.scorecard.settings import GRADES
 
 DECILES = 10
+# Scores lie between 0 and 100, so they are sorted in fixed slices.
+SLICES_PER_POINT = 4
 # A later shrinkage has to beat the best so far by more than this.
 MIN_GINI_GAIN = Fraction(1, 10**9)
 
@@ -51,7 +54,7 @@ class TrainingScores:
             .groupBy("k", *named(score="double(precise)"))
             .agg(*named(**OUTCOME_COUNTS, precise="max(precise)"))
         )
-        self._ranked = with_running_totals(score_counts, "-score", ["n"], by="k")
+        self._ranked = with_running_totals(score_counts, "-score", ["n"], "k", f"int(-score * {SLICES_PER_POINT})")
         totals = named(**OUTCOME_SUMS, n_best="max_by(n, score)", net_pairs=net_pairs())
         rows = sorted(self._ranked.groupBy("k", *named(decile=tile_keeping_ties(DECILES))).agg(*totals).collect())
         self._deciles = {k: [row for row in rows if row.k == k] for k in shrink_ks}
@@ -105,13 +108,13 @@ class TrainingScores:
         }
         lookups = {
             grade: f"""struct(
-                min(precise) filter (where n_before < {position}),
-                max(precise) filter (where n_before >= {position}),
-                sum(n) filter (where n_before < {position}))"""
+                min(if(n_before < {position}, precise, null)),
+                max(if(n_before >= {position}, precise, null)),
+                sum(if(n_before < {position}, n, 0)))"""
             for grade, position in last_positions.items()
         }
-        [(_, *found)] = self._ranked.where(f"k = {self.best_k}").groupBy("k").agg(*named(**lookups)).collect()
+        found = totals_of(self._ranked.where(f"k = {self.best_k}"), **lookups)
         return {
             grade: GradeBoundary(float(lowest), float((lowest + (next_down or lowest)) / 2), n)
-            for grade, (lowest, next_down, n) in zip(last_positions, found, strict=True)
+            for grade, (lowest, next_down, n) in found.items()
         }

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.functions.arithmetic import count_sum, ratio
+from lendgauge.functions.arithmetic import count_below, count_sum, ratio
 from lendgauge.functions.columns import computed, named
-from lendgauge.functions.literals import literal, small_table
+from lendgauge.functions.literals import literal, nested_literal, small_table
 from lendgauge.operators.correlation import spearman_matrix
 from lendgauge.operators.gini import OUTCOME_SUMS, n_pairs, net_pairs
 from lendgauge.operators.ranking import tile_keeping_ties, with_running_totals
 from lendgauge.operators.shaping import long_format, stack
+from lendgauge.operators.totals import Profile, profile_aggregates, totals_of
 from lendgauge.scorecard.settings import DEFAULT_FIT, FitSettings
 
 QUARTILES = 4
@@ -22,6 +23,14 @@ def training_loans(loans: DataFrame) -> DataFrame:
     return loans.where("split = 'train'")
 
 
+def feature_profile(features: DataFrame, settings: FitSettings, known: Profile | None = None) -> Profile:
+    """The profile of all candidates. That takes a pass, unless it is `known` from the write of the features."""
+    known = dict(known or {})
+    if unknown := [metric for metric in settings.metrics if metric not in known]:
+        known |= totals_of(features, **profile_aggregates(features, unknown))
+    return {metric: known[metric] for metric in settings.metrics}
+
+
 class MetricDistributions:
     """The distinct values of every candidate, with their loans, defaults and exact ranks.
 
@@ -29,7 +38,9 @@ class MetricDistributions:
     `subsets` are further counts to rank by, each with the condition that a training loan must meet.
     """
 
-    def __init__(self, features: DataFrame, settings: FitSettings = DEFAULT_FIT, **subsets: str):
+    def __init__(
+        self, features: DataFrame, settings: FitSettings = DEFAULT_FIT, profile: Profile | None = None, **subsets: str
+    ):
         self._features = features
         self._settings = settings
         subsets = {"n": "true"} | subsets
@@ -44,7 +55,10 @@ class MetricDistributions:
         members = (f"{condition} as in_{count}" for count, condition in subsets.items())
         values = long_format(features, ["is_bad", "split = 'train' as in_train", *members], settings.metrics, "metric")
         per_value = values.groupBy("metric", "value").agg(*counts)
-        self.ranked = with_running_totals(per_value, "value", [*subsets, "n_all"], by="metric")
+        cuts = {metric: quantiles for metric, (_, quantiles) in feature_profile(features, settings, profile).items()}
+        own_cuts = f"{nested_literal(cuts, 'map<string, array<double>>')}[metric]"
+        slice_no = count_below("value", own_cuts, max(map(len, cuts.values())))
+        self.ranked = with_running_totals(per_value, "value", [*subsets, "n_all"], "metric", slice_no)
 
     def gini(self) -> DataFrame:
         """Each candidate's exact AUC and Gini. Positive means that higher values are riskier; nulls are left out."""

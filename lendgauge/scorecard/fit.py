@@ -1,6 +1,6 @@
 """Learn a scorecard from the training rows of a feature table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
 
@@ -10,9 +10,10 @@ from lendgauge.concurrency import run_together
 from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import small_table
 from lendgauge.operators.correlation import RankCorrelation
+from lendgauge.operators.totals import Profile
 from lendgauge.scorecard import model
 from lendgauge.scorecard.calibration import TrainingScores
-from lendgauge.scorecard.evidence import QUARTILES, MetricDistributions, training_loans
+from lendgauge.scorecard.evidence import QUARTILES, MetricDistributions, feature_profile, training_loans
 from lendgauge.scorecard.model import Band, Outcomes, Scorecard
 from lendgauge.scorecard.selection import DUPLICATE, SELECTED, WEAK, MetricProfile, band_metric, select_metrics
 from lendgauge.scorecard.settings import DEFAULT_FIT, Candidate, FitSettings
@@ -26,17 +27,17 @@ class ScorecardFit:
 
     Creating it measures, selects and bands the metrics. Shrinkage and thresholds take a further pass over the
     loans, which runs when they are first needed. `features` is read several times, so it should be stored. If the
-    write observed which columns have nulls, pass them as `incomplete`.
+    write observed the `profile` of the metrics, pass that on.
     """
 
-    def __init__(
-        self, features: DataFrame, settings: FitSettings = DEFAULT_FIT, incomplete: Collection[str] | None = None
-    ):
+    def __init__(self, features: DataFrame, settings: FitSettings = DEFAULT_FIT, profile: Profile | None = None):
         self._features = features
         self.settings = settings
         self._spark = features.sparkSession
+        profile = feature_profile(features, settings, profile)
+        incomplete = [metric for metric, (has_nulls, _) in profile.items() if has_nulls]
         correlation = RankCorrelation(training_loans(features), settings.metrics, "loan_id", incomplete)
-        distributions = MetricDistributions(features, settings, **correlation.populations)
+        distributions = MetricDistributions(features, settings, profile, **correlation.populations)
         totals, self._correlations = run_together(
             self._spark,
             lambda: distributions.quartile_totals().collect(),

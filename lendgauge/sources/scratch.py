@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _single_machine_folder: str | None = None
+_brief_folder: ContextVar[str | None] = ContextVar("brief_folder", default=None)
 
 
 def use_on_single_machine(folder: str | None) -> None:
@@ -53,23 +55,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Parquet rather than a row checkpoint, so later steps read only their columns and Spark knows the true size.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, purpose))
+    spark, brief = rows.sparkSession, _brief_folder.get()
+    path = f"{brief}/{purpose}-{uuid.uuid4().hex}" if brief else scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a job which never ends does not pile up tables."""
+    """`materialize` for the length of a block, so that a job which never ends does not pile up tables.
+
+    Whatever else the block materializes ends with it too.
+    """
     parent = _application_folder(rows.sparkSession)
     with FileSystem(rows.sparkSession, parent).brief_folder(parent) as folder:
-        yield _stored(rows, f"{folder}/{purpose}")
+        outside = _brief_folder.set(folder)
+        try:
+            yield materialize(rows, purpose)
+        finally:
+            _brief_folder.reset(outside)
 
 
 def materialize_with_totals(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the `aggregates` over all the rows, which are `observed` during the write."""
     rows, totals = observed(rows, **aggregates)
     return materialize(rows, purpose), totals.get
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

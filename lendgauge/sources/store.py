@@ -19,9 +19,12 @@ from pyspark.sql.types import StructType
 
 from lendgauge.concurrency import map_together
 from lendgauge.errors import NotPublishedError
+from lendgauge.operators.shaping import stack
 from lendgauge.sources.files import FileSystem
 from lendgauge.sources.tables import TablesOnDemand
 
+_SMALL_TABLES = "small_tables"
+
 
 @dataclass
 class Version:
@@ -56,8 +59,18 @@ class Version:
 
         map_together(self.spark, write_table, tables)
 
+    def write_as_one(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add tables of a few rows each to a draft as a single file, in which each has a column of structs."""
+        self.schemas.update({name: rows.schema for name, rows in tables.items()})
+        self.notes[_SMALL_TABLES] = list(tables)
+        together = stack(rows.selectExpr(f"struct(*) as {name}") for name, rows in tables.items())
+        together.coalesce(1).write.parquet(self.path(_SMALL_TABLES))
+
     def table(self, name: str) -> DataFrame:
         """Read one table."""
+        if name in self.notes.get(_SMALL_TABLES, ()):
+            column = self.spark.read.schema(StructType().add(name, self.schemas[name]))
+            return column.parquet(self.path(_SMALL_TABLES)).where(f"{name} is not null").select(f"{name}.*")
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
     def tables(self) -> Mapping[str, DataFrame]:

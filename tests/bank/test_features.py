@@ -88,7 +88,7 @@ def test_loans_that_cannot_be_measured_have_no_row(measured):
 
 @pytest.mark.parametrize("loans_per_piece", [50, 2], ids=["ordinary account", "busy account"])
 def test_each_loan_counts_the_senders_of_its_own_window(spark, tmp_path, monkeypatch, loans_per_piece):
-    monkeypatch.setattr("lendgauge.bank.ledger.LOANS_PER_PIECE", loans_per_piece)
+    monkeypatch.setattr("lendgauge.bank.borrowers.LOANS_PER_PIECE", loans_per_piece)
     transfers = [transfer("A", "1", day) for day in ("970101", "970111", "970125")] + [transfer("A", "2", "970105")]
     sources = {"970102": 1, "970106": 2, "970115": 2, "970116": 1, "970121": 1, "970122": 0, "970126": 1}
     folder = write_tables(

@@ -28,7 +28,8 @@ def test_positions_equal_those_of_a_window(rows, by):
     assert_same_rows(ranking.with_positions(rows, [F.desc("value"), "key"], by).collect(), expected.collect())
 
 
-def test_running_totals_equal_a_plain_sum(rows):
+@pytest.mark.parametrize("slice_no", [None, "int(-value / 4) * 3"], ids=["sampled slices", "given slices with gaps"])
+def test_running_totals_equal_a_plain_sum(rows, slice_no):
     counts = rows.groupBy("kind", "value").count().dropna()
     steps = counts.collect()
 
@@ -36,7 +37,7 @@ def test_running_totals_equal_a_plain_sum(rows):
         return sum(step["count"] for step in steps if step.kind == kind and step.value > above)
 
     expected = [(kind, value, n, total(kind, value), total(kind, -inf)) for kind, value, n in steps]
-    assert_same_rows(ranking.with_running_totals(counts, "-value", ["count"], "kind").collect(), expected)
+    assert_same_rows(ranking.with_running_totals(counts, "-value", ["count"], "kind", slice_no).collect(), expected)
 
 
 def test_tile_columns_equal_ntile_and_skip_nulls(rows):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from lendgauge.concurrency import run_together
 from lendgauge.errors import LendgaugeError, NotPublishedError
 from lendgauge.functions.literals import small_table
 from lendgauge.sources import scratch
@@ -54,12 +55,13 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, rows):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
-def test_a_briefly_stored_table_takes_nothing_else_with_it(spark, rows):
+def test_a_briefly_stored_table_takes_only_those_of_its_block_with_it(spark, rows):
     lasting = materialize(rows((1, "a")), "test")
     with scratch.materialized_briefly(rows((2, "b")), "test") as brief:
-        assert brief.collect() == [(2, "b")]
-    [file] = brief.inputFiles()
-    assert not FileSystem(spark, file).exists(file) and lasting.count() == 1
+        [derived] = run_together(spark, lambda: materialize(brief, "test"))
+        assert derived.collect() == [(2, "b")]
+    assert not any(FileSystem(spark, file).exists(file) for file in brief.inputFiles() + derived.inputFiles())
+    assert materialize(lasting, "test").count() == 1
 
 
 def test_a_cluster_without_a_checkpoint_folder_never_gets_a_local_one(monkeypatch, tmp_path):

@@ -57,11 +57,13 @@ def test_ledger_rows_meet_only_the_loans_of_their_period(book, plan_of):
     assert re.search(r"SortMergeJoin \[account_id#\w+, period#", plan)
 
 
-def test_fitting_storing_and_gating_a_model_takes_few_jobs(spark, warehouse, book):
+def test_a_model_is_fitted_stored_and_gated_in_few_jobs(spark, warehouse, book, data_dir):
+    with jobs_started(spark) as from_raw_tables:
+        QUERIES["fit_scorecard"](spark, data_dir)
     stages.store_features(warehouse, book.features)
-    with jobs_started(spark) as jobs:
+    with jobs_started(spark) as from_stored_features:
         assert not release.refit(warehouse).failed_checks
-    assert 0 < len(jobs) <= 30
+    assert 0 < len(from_stored_features) < 20 and len(from_raw_tables) < 40
     assert stages.load_scorecard(warehouse) == book.fit.scorecard
 
 
