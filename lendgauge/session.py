@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A fit generates more classes than the default cache holds, and would compile them anew for every refit.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # An executor and its Python worker each hold several copies of a batch, which by default may have 64 MiB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     # Below this many partitions, listing a table directly is faster than the job that Spark would start for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
