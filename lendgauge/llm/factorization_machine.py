@@ -2,6 +2,9 @@
 
 The log-odds of an example are a bias, plus a weight for each of its features, plus the dot product of the factors of
 every two of them. The sum over pairs takes linear time, as half of the squared sum minus the sum of squares.
+
+Pairs grow with the square of the features, and so would the noise of their sum. In an example with more than
+`PASSAGE_FEATURES`, a pair therefore counts only by the chance that its two features lie within one such passage.
 """
 
 from collections.abc import Sequence
@@ -13,6 +16,7 @@ from lendgauge.llm.arrays import GOLDEN, mix, offsets
 
 # Factors start within this distance from 0.
 START_RANGE = 0.017
+PASSAGE_FEATURES = 128
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,11 @@ class FactorizationMachine:
         probabilities, factor_sums = self._forward(features, lengths)
         errors = probabilities - labels
         of_weights = np.bincount(features, np.repeat(errors, lengths), len(self.weights))
-        of_factors = self.factors * -of_weights.astype(self.factors.dtype)[:, None]
+        of_pairs = errors * _closeness(lengths)
+        of_squares = np.bincount(features, np.repeat(of_pairs, lengths), len(self.weights))
+        of_factors = self.factors * -of_squares.astype(self.factors.dtype)[:, None]
         for column, sums in zip(of_factors.T, factor_sums, strict=True):
-            np.add.at(column, features, np.repeat((errors * sums).astype(column.dtype), lengths))
+            np.add.at(column, features, np.repeat((of_pairs * sums).astype(column.dtype), lengths))
         return errors.sum(), of_weights, of_factors
 
     def _forward(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +85,15 @@ class FactorizationMachine:
             return sums
 
         factor_sums = np.array([per_example(column) for column in self.factors.T])
-        singles = self.weights - np.einsum("ij,ij->i", self.factors, self.factors) / 2
-        log_odds = self.bias + per_example(singles) + (factor_sums**2).sum(axis=0) / 2
+        pairs = ((factor_sums**2).sum(axis=0) - per_example(np.einsum("ij,ij->i", self.factors, self.factors))) / 2
+        log_odds = self.bias + per_example(self.weights) + _closeness(lengths) * pairs
         return np.exp(-np.logaddexp(0, -log_odds)), factor_sums
 
 
+def _closeness(lengths: np.ndarray) -> np.ndarray:
+    return PASSAGE_FEATURES / np.maximum(lengths, PASSAGE_FEATURES)
+
+
 def fresh_state(names: np.ndarray, n_factors: int) -> np.ndarray:
     """What training keeps of each feature, before it starts. Factors start from a hash of its number in `names`.
 

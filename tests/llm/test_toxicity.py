@@ -25,7 +25,9 @@ def everyday_prose(n_words, seed):
     return " ".join(Random(seed).choices(EVERYDAY_WORDS, k=n_words))
 
 
-def test_the_machine_sums_over_all_pairs_and_its_gradients_match_differences():
+@pytest.mark.parametrize("passage", [2, 3])
+def test_the_machine_sums_over_all_pairs_and_its_gradients_match_differences(monkeypatch, passage):
+    monkeypatch.setattr("lendgauge.llm.factorization_machine.PASSAGE_FEATURES", passage)
     random, examples, truth = np.random.default_rng(0), [[0, 2, 3], [], [1], [1, 2]], np.array([1, 0, 0, 1])
     data = np.array(sum(examples, [])), np.array(list(map(len, examples)))
 
@@ -34,7 +36,8 @@ def test_the_machine_sums_over_all_pairs_and_its_gradients_match_differences():
 
     def plain_loss(values):
         bias, weights, factors = vars(machine(values)).values()
-        odds = [bias + weights[x].sum() + sum(factors[a] @ factors[b] for a, b in combinations(x, 2)) for x in examples]
+        pairs = [sum(factors[a] @ factors[b] for a, b in combinations(x, 2)) / max(len(x), passage) for x in examples]
+        odds = [bias + weights[x].sum() + passage * of_pairs for x, of_pairs in zip(examples, pairs, strict=True)]
         return np.logaddexp(0, (1 - 2 * truth) * np.array(odds)).sum()
 
     point = random.normal(size=13)
