@@ -55,8 +55,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Load the extracts, build features, fit and score, stopping at the first failed gate."""
-    outcome = run_scorecard(_warehouse(spark, args), args.extracts, args.reload, args.stop_after)
+    """Load the extracts, build features, fit, score and publish, stopping at a failed feature or model gate."""
+    warehouse = _warehouse(spark, args)
+    outcome = run_scorecard(warehouse, args.extracts, args.reload, args.stop_after)
+    if "score" in outcome.results:
+        Publication(warehouse).replace()
     _show(outcome.table(spark))
     outcome.raise_if_failed()
 
@@ -93,6 +96,8 @@ def refit(spark: SparkSession, args: Namespace) -> None:
     if fitted.failed_checks:
         raise QualityError(f"Version {fitted.version.number} was not released: {', '.join(fitted.failed_checks)}")
     log.info("Version %d is in force", ScoringRun.perform(warehouse).model.number)
+    if (publication := Publication(warehouse)).exists():
+        publication.replace()
 
 
 def rescore(spark: SparkSession, args: Namespace) -> None:

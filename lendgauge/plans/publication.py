@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lendgauge.bank.stored_ledger import BOOKING_ORDER, YEAR, in_years, n_ledger_buckets, read_ledger
 from lendgauge.concurrency import map_together, run_together
-from lendgauge.errors import NotPublishedError
 from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import literal
 from lendgauge.plans import lineage, stages
@@ -21,7 +20,6 @@ from lendgauge.plans.lineage import CHECK_TABLE, DELIVERY, FAILED, FEATURES, MOD
 from lendgauge.plans.stages import FEATURE_TABLE, GRADE_SUMMARY_TABLE, POINTS_TABLE, SCORE_TABLE, ScoringRun
 from lendgauge.plans.warehouse import Warehouse
 from lendgauge.sources.layout import BucketedTable, range_clustered
-from lendgauge.sources.staging import StagedFolder
 from lendgauge.sources.store import Version
 
 PUBLISHED = "published"
@@ -35,7 +33,7 @@ class Publication:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse, self._spark = warehouse, warehouse.spark
-        self._folder = StagedFolder(warehouse.spark, f"{warehouse.location}/{PUBLISHED}")
+        self._folder = warehouse.folder(PUBLISHED)
 
     def replace(self) -> None:
         """Publish the latest scoring run with its features and its ledger, unless it is published already.
@@ -78,9 +76,7 @@ class Publication:
 
     def table(self, name: str) -> DataFrame:
         """A published table, read as any other reader would."""
-        if not self.exists():
-            raise NotPublishedError(f"Nothing has been published at {self._folder.location}")
-        return self._spark.read.parquet(self.path(name))
+        return self._folder.table(name)
 
     def origin(self) -> Row | None:
         """The row of the `ORIGIN` table; None before the first publication."""

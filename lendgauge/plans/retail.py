@@ -18,9 +18,10 @@ from lendgauge.sources.partitioned import KeyedTable, PartitionedTable
 from lendgauge.sources.scratch import materialize
 from lendgauge.sources.store import Version
 
+RETAIL = "retail"
 CUSTOMER_SCORES, SCORE_HISTORY, SCORE_VALIDATION = "customer_scores", "score_history", "customer_score_validation"
 LOANS, OFFERS, MONTHLY_ACTIVITY, CREDIT_SAMPLE = "loans", "offers", "monthly_activity", "credit_sample"
-SCORE_TABLE, CROSSTAB_TABLE, DISTRIBUTION_TABLE, LINE_TABLE = "scores", "grade_crosstab", "grade_distribution", "lines"
+CROSSTAB_TABLE, DISTRIBUTION_TABLE, LINE_TABLE = "grade_crosstab", "grade_distribution", "lines"
 EXPLANATIONS, EXPLANATION_TABLE, UNSCORED_TABLE = "customer_explanations", "explanations", "unscored"
 CONSOLIDATED, PEOPLE_TABLE, MERGE_CHECK_TABLE, CHANGE_TABLE = "consolidated", "people", "checks", "decision_changes"
 
@@ -28,15 +29,17 @@ SPOT_CHECKS = 20
 
 
 def score_customers(warehouse: Warehouse, tables: RetailTables, as_of: date) -> DataFrame:
-    """Create or replace the customer scores. Scores from the older system are only ever read."""
-    with warehouse.dataset(CUSTOMER_SCORES).draft() as version:
-        version.write({SCORE_TABLE: scorecard.customer_scorecard(tables, as_of)})
-        return _within_range(version.table(SCORE_TABLE))
+    """Create or replace the plain Parquet table `retail/customer_scores`. The older system's scores are only read."""
+    scores = scorecard.customer_scorecard(tables, as_of)
+    with warehouse.folder(RETAIL).change() as staged:
+        scores.write.parquet(path := f"{staged}/{CUSTOMER_SCORES}")
+        _within_range(warehouse.spark.read.schema(scores.schema).parquet(path))
+    return customer_scores(warehouse)
 
 
 def customer_scores(warehouse: Warehouse) -> DataFrame:
     """The stored customer scores."""
-    return warehouse.dataset(CUSTOMER_SCORES).current().table(SCORE_TABLE)
+    return warehouse.folder(RETAIL).table(CUSTOMER_SCORES)
 
 
 def _within_range(scores: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from lendgauge.sources.partitioned import BUCKET, AppendTable, KeyedTable, PartitionedTable
 from lendgauge.sources.scratch import scratch_path
+from lendgauge.sources.staging import StagedFolder
 from lendgauge.sources.store import Dataset
 
 
@@ -23,9 +24,13 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def dataset(self, name: str) -> Dataset:
-        """Tables that are replaced together."""
+        """Tables that are replaced together, with all their earlier versions."""
         return Dataset(self.spark, f"{self.location}/{name}")
 
+    def folder(self, name: str) -> StagedFolder:
+        """Tables that are replaced under their fixed names, for readers without this library."""
+        return StagedFolder(self.spark, f"{self.location}/{name}")
+
     def append_table(self, name: str) -> AppendTable:
         """A table that is only added to."""
         return AppendTable(self.spark, f"{self.location}/{name}")

@@ -13,9 +13,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from lendgauge.errors import UnfinishedChangeError
+from lendgauge.errors import NotPublishedError, UnfinishedChangeError
 from lendgauge.sources.files import FileSystem
 
 
@@ -23,6 +23,7 @@ class StagedFolder:
     """A folder on shared storage whose entries, such as partitions or tables, are replaced together."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self.location = location.rstrip("/")
         self.files = FileSystem(spark, location)
         self._marker = f"{self.location}/_committed"
@@ -53,6 +54,13 @@ class StagedFolder:
         self.finish()
         return self.files.exists(f"{self.location}/_applied/{label}")
 
+    def table(self, entry: str) -> DataFrame:
+        """An entry that is a Parquet table, read as any other reader would."""
+        self.require_whole()
+        if not self.files.exists(path := f"{self.location}/{entry}"):
+            raise NotPublishedError(f"Nothing has been published at {path}")
+        return self._spark.read.parquet(path)
+
     def require_whole(self) -> None:
         """For readers: raise `UnfinishedChangeError` rather than let them see half of a change."""
         if self.files.exists(self._marker):

@@ -6,7 +6,8 @@ from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from lendgauge.streaming.ledger import AccountMonths
 from tests.builders import utc, write_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.conditions import data_files, plain_rows
 
 
 def test_run_report_explain_and_query_the_result(spark, warehouse, extracts_dir, capsys, caplog):
@@ -15,6 +16,8 @@ def test_run_report_explain_and_query_the_result(spark, warehouse, extracts_dir,
     run = ScoringRun.latest(warehouse)
     has_failed = not all(check.ok for check in run.checks().collect())
     assert exit_code == int(has_failed)
+    published = f"{warehouse.location}/published"
+    assert_same_rows(plain_rows(f"{published}/loan_score", *run.scores.columns), run.scores.collect())
 
     assert main(["report", *location], spark) == 0
     assert ("The latest run failed" in caplog.text) == has_failed
@@ -25,6 +28,12 @@ def test_run_report_explain_and_query_the_result(spark, warehouse, extracts_dir,
     assert spark.sql("select * from loan_score join loan using (loan_id)").count() == run.features.count()
     assert spark.table("scorecard_weight").count() == len(run.scorecard.metrics)
 
+    ledger = data_files(f"{published}/ledger")
+    assert main(["refit", *location, "--min-strength", "0.2"], spark) == 0
+    refitted = ScoringRun.latest(warehouse)
+    assert plain_rows(f"{published}/publication", "model", "scores") == [(refitted.model.name, refitted.output.name)]
+    assert refitted.model.number == 2 and data_files(f"{published}/ledger") == ledger
+
 
 def test_the_retail_jobs(spark, warehouse, data_dir):
     for job in ("score-customers", "update-loans"):

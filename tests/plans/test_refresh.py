@@ -47,8 +47,10 @@ def test_a_plain_reader_finds_what_a_fresh_run_on_the_last_delivery_gives(story,
         assert_same_rows(plain_rows(folder / table, *expected.columns), expected.fetchall())
 
 
-def test_repeating_a_delivery_changes_nothing(story):
-    assert refresh(story.warehouse, 3, {}) == story.outcomes[2]
+def test_repeating_a_delivery_changes_nothing(spark, story, data_dir, capsys):
+    arguments = ["refresh", data_dir, "--parquet", "--delivery-no", "3", "--warehouse", story.warehouse.location]
+    assert main(arguments, spark) == bool(story.outcomes[2].failed_stage)
+    assert story.outcomes[2].train_bad_rate_by_grade in capsys.readouterr().out
     assert story.warehouse.dataset(SOURCE).n_versions() == 3
     assert data_files(f"{story.warehouse.location}/published") == story.files[2]
 

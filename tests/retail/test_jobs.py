@@ -14,7 +14,7 @@ from lendgauge.queries.sql import statement
 from lendgauge.retail import activity, explanation, scorecard
 from lendgauge.retail.tables import ACCOUNTS, PAYMENTS, TRANSACTIONS, known_on, retail_tables
 from tests.compare import assert_matches_sql, assert_same_frames, assert_same_rows, connect
-from tests.conditions import data_files, unreadable
+from tests.conditions import data_files, plain_rows, unreadable
 
 KNOWN_ON = {
     "retail_customers": """
@@ -74,6 +74,7 @@ def test_scores_out_of_range_do_not_replace_the_stored_ones(spark, warehouse, ta
     with pytest.raises(QualityError):
         score_as(851)
     assert jobs.customer_scores(warehouse).collect() == [(1, 850)]
+    assert plain_rows(f"{warehouse.location}/retail/customer_scores", "score_value") == [(850,)]
 
 
 def test_the_loan_table_follows_the_payments_and_a_rerun_changes_nothing(warehouse, tables, odd_dir):
