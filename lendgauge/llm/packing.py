@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendgauge.errors import LendgaugeError
 from lendgauge.functions.literals import literal
 from lendgauge.llm.arrays import offsets
-from lendgauge.llm.tasks import fields_of, text_function
+from lendgauge.llm.tasks import fields_of, release_memory, text_function
 from lendgauge.llm.tokenizer import encode_document
 from lendgauge.operators.ranking import with_positions
 from lendgauge.sources.scratch import materialize_with_totals
@@ -46,6 +46,9 @@ def split_documents(
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
+        if with_ids:
+            # The sort of the ids that follows is the JVM's greatest need, and idle workers must be small by then.
+            release_memory()
         encoded = (encode_document(shared.value, text) for text in texts.to_pylist())
         rows = [(len(ids), ids if with_ids else None) for ids in encoded]
         return pa.array(rows, pa.struct({"length": pa.int32(), "ids": pa.list_(pa.int32())}))

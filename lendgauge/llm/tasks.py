@@ -26,6 +26,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would hold on to it while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def clean_text(text: Column | str) -> Column:
     """A text column in which null is the empty text and broken UTF-8 is replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
