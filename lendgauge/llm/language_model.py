@@ -9,25 +9,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendgauge.llm.arrays import as_blobs, distinct, from_blobs, run_starts
-from lendgauge.llm.frequency_filter import build_shard, count_of, key_of, level_of, shard_of
+from lendgauge.llm.arrays import as_blobs, from_blobs, run_starts
+from lendgauge.llm.frequency_filter import build_shard, count_of, level_of
+from lendgauge.llm.lanes import LANE_ROWS, Lanes, route, stretches
 from lendgauge.llm.ngrams import DEFAULT_NGRAMS, Answers, Counts, Ngrams, NgramSettings, Smoothing
-from lendgauge.llm.tasks import chunks, clean_text, fields_of, limit_arrow_batches, share, text_function
-from lendgauge.sources.scratch import materialize, materialize_with_totals
+from lendgauge.llm.remote_probes import PARCELS, Questions, RemoteFilter, wrap
+from lendgauge.llm.tasks import clean_text, fields_of, limit_arrow_batches, release_memory, share, text_function
+from lendgauge.sources.scratch import materialize_with_totals
 
-# A task folds the equal n-grams of up to this much text before it passes them on.
-FOLDED_BYTES = 8 << 20
-
-# Rows on their way to a shard and back. Each binary column is a packed array.
-_QUESTIONS = "shard bigint, tokens binary, phrases binary"
-_ANSWERS = "shard bigint, token_counts binary, token_levels binary, phrase_levels binary"
+_TALLIES = f"{LANE_ROWS}, token_counts binary, phrase_counts binary"
 _SHARDS = """
     shard bigint, filter binary, vocabulary binary, n_bytes bigint, n_tokens bigint, n_quantised double,
     n_distinct bigint"""
@@ -44,18 +41,46 @@ class LanguageModel:
     smoothing: Smoothing
 
 
+class _Tally(NamedTuple):
+    """Tokens and phrases, and how often each was seen."""
+
+    tokens: np.ndarray
+    phrases: np.ndarray
+    token_counts: np.ndarray
+    phrase_counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, lanes: Lanes, count_type: type) -> "_Tally":
+        counts = (from_blobs(rows[name], count_type).astype(np.uint64) for name in ("token_counts", "phrase_counts"))
+        return cls(*lanes.unpack(rows), *counts)
+
+    def folded(self, *others: "_Tally") -> "_Tally":
+        """With the `others` added, and every key once, in ascending order."""
+        tokens, phrases, token_counts, phrase_counts = map(np.concatenate, zip(self, *others, strict=True))
+        (tokens, token_counts), (phrases, phrase_counts) = _sums(tokens, token_counts), _sums(phrases, phrase_counts)
+        return _Tally(tokens, phrases, token_counts, phrase_counts)
+
+    def packed(self, lanes: Lanes, count_type: type) -> pa.RecordBatch:
+        rows = lanes.pack(self.tokens, self.phrases)
+        for name, lengths in zip(("token_counts", "phrase_counts"), lanes.lengths(rows), strict=True):
+            rows = rows.append_column(name, as_blobs(getattr(self, name).astype(count_type), lengths))
+        return rows
+
+
 def train_language_model(documents: DataFrame, settings: NgramSettings = DEFAULT_NGRAMS) -> LanguageModel:
     """Count the n-grams of all texts. A null text is empty, and a repeated row counts each time."""
     limit_arrow_batches(documents.sparkSession)
     texts = documents.select(clean_text("text").alias("text"))
     [(text_bytes,)] = documents.select(F.sum(F.octet_length("text"))).collect()
     n_shards = (text_bytes or 0) // settings.shard_text_bytes + 1
-    partial_counts = texts.mapInArrow(
-        partial(_count_ngrams, settings.order, n_shards), f"{_QUESTIONS}, token_counts binary, phrase_counts binary"
-    )
+    hops = route(n_shards, settings.fan_out)
+
+    # The counts of one stretch of text fit 32 bits, but the sums of a relay need not.
+    tallies, count_type = texts.mapInArrow(partial(_count_ngrams, settings, hops[0]), _TALLIES), np.uint32
+    for wide, narrow in pairwise(hops):
+        tallies, count_type = _relayed(tallies, wide, narrow, count_type, settings.stretch_bytes), np.uint64
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_bytes", "n_tokens", "n_quantised", "n_distinct")}
-    shards = partial_counts.groupBy("shard").applyInArrow(_stored_shard, _SHARDS)
-    shards, totals = materialize_with_totals(shards, "language-model", **sums)
+    shards, totals = materialize_with_totals(_shards(tallies, hops[-1], count_type), "language-model", **sums)
     return LanguageModel(shards, n_shards, totals.pop("n_bytes"), Smoothing(settings, **totals))
 
 
@@ -73,69 +98,56 @@ def score_documents(documents: DataFrame, model: LanguageModel, max_broadcast_by
     return score(documents, model).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _count_ngrams(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each stretch of text and each shard, the distinct tokens and phrases and their counts."""
-    for batch in batches:
-        for chunk in chunks(batch["text"], FOLDED_BYTES):
-            ngrams = Ngrams.of(batch["text"][chunk], order, n_shards)
-            tokens, token_counts = np.unique(ngrams.tokens, return_counts=True)
-            phrases, phrase_counts = np.unique(ngrams.phrases[ngrams.is_whole], return_counts=True)
-            rows = _by_shard(n_shards, tokens, phrases)
-            n_tokens, n_phrases = _lengths(rows)
-            rows = rows.append_column("token_counts", as_blobs(token_counts.astype(np.uint32), n_tokens))
-            yield rows.append_column("phrase_counts", as_blobs(phrase_counts.astype(np.uint32), n_phrases))
-
-
-def _by_shard(n_shards: int, tokens: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with its part of the ascending `tokens` and the lower halves of its ascending `phrases`."""
-    owners = shard_of(key_of(tokens, n_shards)), shard_of(phrases)
-    shards = distinct(np.concatenate([numbers[run_starts(numbers)] for numbers in owners]))
-    n_tokens, n_phrases = (np.diff(numbers.searchsorted(shards, "right"), prepend=0) for numbers in owners)
-    packed = {"tokens": as_blobs(tokens, n_tokens), "phrases": as_blobs(phrases.astype(np.uint32), n_phrases)}
-    return pa.record_batch({"shard": shards, **packed})
+def _count_ngrams(settings: NgramSettings, lanes: Lanes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each stretch of text and each lane, the distinct tokens and phrases and their counts."""
+    for rows in stretches(batches, settings.stretch_bytes, "text"):
+        ngrams = Ngrams.of(rows["text"], settings.order, lanes.n_shards)
+        tokens, token_counts = np.unique(ngrams.tokens, return_counts=True)
+        phrases, phrase_counts = np.unique(ngrams.phrases[ngrams.is_whole], return_counts=True)
+        yield _Tally(tokens, phrases, token_counts, phrase_counts).packed(lanes, np.uint32)
+    release_memory()
 
 
-def _lengths(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The number of tokens and of phrases in each row of `_by_shard`."""
-    return pc.binary_length(rows["tokens"]).to_numpy() // 8, pc.binary_length(rows["phrases"]).to_numpy() // 4
+def _relayed(tallies: DataFrame, wide: Lanes, narrow: Lanes, count_type: type, stretch_bytes: int) -> DataFrame:
+    """Add up the counts in `wide` lanes stretch by stretch, and deal them into `narrow` ones."""
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in stretches(batches, stretch_bytes, "tokens", "phrases"):
+            yield _Tally.of(rows, wide, count_type).folded().packed(narrow, np.uint64)
 
-def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens and the whole phrases in rows of `_by_shard`, end to end."""
-    shards = np.repeat(rows["shard"].to_numpy().view(np.uint64), _lengths(rows)[1])
-    return from_blobs(rows["tokens"], np.uint64), shards << 32 | from_blobs(rows["phrases"], np.uint32)
+    return wide.at_relays(tallies).applyInArrow(deal, _TALLIES)
 
 
-def _stored_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn one shard's partial counts into its filter and its exact vocabulary.
+def _shards(tallies: DataFrame, lanes: Lanes, count_type: type) -> DataFrame:
+    """Turn each shard's partial counts into its filter and its exact vocabulary.
 
     Counts are added up as they come, so a key that every task reports takes no more memory than any other.
     """
-    tokens = token_counts = phrases = phrase_counts = np.zeros(0, np.uint64)
-    for batch in batches:
-        more_tokens, more_phrases = _unpacked(batch)
-        tokens, token_counts = _added(tokens, token_counts, more_tokens, batch["token_counts"])
-        phrases, phrase_counts = _added(phrases, phrase_counts, more_phrases, batch["phrase_counts"])
-
-    bits = build_shard(np.concatenate([tokens, phrases]), np.concatenate([token_counts, phrase_counts]))
-    vocabulary = np.column_stack([tokens, token_counts])
-    shard = {
-        "shard": batch["shard"][0].as_py(),
-        "filter": bits,
-        "vocabulary": vocabulary.tobytes(),
-        "n_bytes": len(bits) + vocabulary.nbytes,
-        "n_tokens": int(token_counts.sum()),
-        "n_quantised": float(count_of(level_of(token_counts)).sum()),
-        "n_distinct": len(vocabulary),
-    }
-    yield pa.RecordBatch.from_pylist([shard])
-
-
-def _added(
-    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: pa.BinaryArray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of both lists in ascending order, and the sum of the counts of each."""
-    keys, counts = np.concatenate([keys, more_keys]), np.concatenate([counts, from_blobs(more_counts, np.uint32)])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _Tally(*np.zeros((4, 0), np.uint64))
+        for batch in batches:
+            total = total.folded(_Tally.of(batch, lanes, count_type))
+
+        tokens, phrases, token_counts, phrase_counts = total
+        bits = build_shard(np.concatenate([tokens, phrases]), np.concatenate([token_counts, phrase_counts]))
+        vocabulary = np.column_stack([tokens, token_counts])
+        shard = {
+            "shard": batch["lane"][0].as_py(),
+            "filter": bits,
+            "vocabulary": vocabulary.tobytes(),
+            "n_bytes": len(bits) + vocabulary.nbytes,
+            "n_tokens": int(token_counts.sum()),
+            "n_quantised": float(count_of(level_of(token_counts)).sum()),
+            "n_distinct": len(vocabulary),
+        }
+        yield pa.RecordBatch.from_pylist([shard])
+
+    return tallies.groupBy("lane").applyInArrow(build, _SHARDS)
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of the counts of each."""
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
@@ -153,59 +165,16 @@ def _score_with_broadcast(documents: DataFrame, model: LanguageModel) -> DataFra
 
 
 def _score_at_shards(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Texts wait in numbered, compressed parcels. Each sends its questions to their shards and gets the answers."""
-    smoothing, n_shards, order = model.smoothing, model.n_shards, model.smoothing.settings.order
+    smoothing, n_shards, settings = model.smoothing, model.n_shards, model.smoothing.settings
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, content in zip(batch["parcel"], batch["content"], strict=True):
-                questions = _by_shard(n_shards, *Ngrams.of(_opened(content)["text"], order, n_shards).questions())
-                yield questions.append_column("parcel", pa.repeat(number, len(questions)))
+    def questions_of(rows: pa.RecordBatch) -> Questions:
+        return Ngrams.of(rows["text"], settings.order, n_shards).questions()
 
-    def score(parcel: pa.Table, replies: pa.Table) -> pa.Table:
-        rows, replies = _opened(parcel["content"][0]), replies.sort_by("shard")
-        answers = Answers(*map(from_blobs, replies.select(Answers._fields).columns, (np.int64, np.uint8, np.uint8)))
-        scores = smoothing.scores(Ngrams.of(rows["text"], order, n_shards), answers)
-        return pa.Table.from_struct_array(scores).add_column(0, "doc_id", rows["doc_id"])
+    def score(rows: pa.RecordBatch, answers: Answers) -> pa.RecordBatch:
+        scores = smoothing.scores(Ngrams.of(rows["text"], settings.order, n_shards), answers)
+        return pa.RecordBatch.from_struct_array(scores).add_column(0, "doc_id", rows["doc_id"])
 
     texts = documents.select("doc_id", clean_text("text").alias("text"))
-    parcels = texts.mapInArrow(_parcels, "content binary").withColumn("parcel", F.monotonically_increasing_id())
-    parcels = materialize(parcels, "parcels")
-    replies = (
-        parcels.mapInArrow(ask, f"{_QUESTIONS}, parcel bigint")
-        .unionByName(model.shards.select("shard", "filter", "vocabulary"), allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("parcel"))
-        .mapInArrow(partial(_answer, n_shards), f"parcel bigint, {_ANSWERS}")
-    )
-    reunited = parcels.groupBy("parcel").cogroup(replies.groupBy("parcel"))
-    return reunited.applyInArrow(score, f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORES}")
-
-
-def _answer(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of answers for each row of questions. Each shard comes ahead of the questions for it."""
-    counts = Counts.of([], n_shards)
-    for batch in batches:
-        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
-            if batch["filter"][start].is_valid:
-                counts, start = Counts.of(batch[start : start + 1].to_pylist(), n_shards), start + 1
-            questions = batch[start:end]
-            n_tokens, n_phrases = _lengths(questions)
-            packed = map(as_blobs, counts.look_up(*_unpacked(questions)), (n_tokens, n_tokens, n_phrases))
-            columns = [questions["parcel"], questions["shard"], *packed]
-            yield pa.record_batch(columns, ["parcel", "shard", *Answers._fields])
-
-
-def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each stretch of rows as one value: an Arrow stream, compressed more tightly than a shuffle would."""
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for batch in batches:
-        for chunk in chunks(batch["text"], FOLDED_BYTES):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
-                stream.write(batch[chunk])
-            yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
-
-
-def _opened(parcel: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(parcel.as_py()).read_next_batch()
+    parcels = texts.mapInArrow(partial(wrap, settings.stretch_bytes, ["text"]), PARCELS)
+    remote = RemoteFilter(model.shards, route(n_shards, settings.fan_out), settings.stretch_bytes)
+    return remote.answer(parcels, questions_of, score, f"doc_id {dict(texts.dtypes)['doc_id']}, {_SCORES}")

@@ -30,11 +30,20 @@ class NgramSettings:
         order: the length of the longest n-grams.
         context_weight: in Jelinek-Mercer smoothing, the weight of a known context against the next shorter one.
         shard_text_bytes: the filter gets one shard for this much training text, which bounds the task that builds it.
+        stretch_bytes: a task folds the equal n-grams of this much input before it passes them on.
+        fan_out: the most shuffle rows that one stretch becomes. By default one shuffle reaches the shards of 34 GB of
+            text, and two those of 140 TB. Like `stretch_bytes`, it changes no score.
     """
 
     order: int = 2
     context_weight: float = 0.3
-    shard_text_bytes: int = 4 << 20
+    shard_text_bytes: int = 8 << 20
+    stretch_bytes: int = 8 << 20
+    fan_out: int = 4096
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
 
 DEFAULT_NGRAMS = NgramSettings()

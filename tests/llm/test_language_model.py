@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 
 from lendgauge.llm import frequency_filter
 from lendgauge.llm.frequency_filter import FrequencyFilter, build_shard, key_of, level_of
+from lendgauge.llm.lanes import route
 from lendgauge.llm.language_model import score_documents, train_language_model
 from lendgauge.llm.ngrams import NgramSettings
 from lendgauge.llm.queries import UNIGRAM_BASELINE_SQL, language_model_scores
@@ -69,6 +71,17 @@ def test_a_model_too_large_to_broadcast_scores_odd_rows_the_same(spark, training
     assert {row.n_tokens for row in scores.where("doc_id in (901, 902, 903)").collect()} == {1}
 
 
+@pytest.mark.parametrize(("order", "fan_out", "n_hops"), [(3, 20, 2), (2, 5, 3), (1, 20, 2)])
+def test_relays_change_neither_the_model_nor_a_score(spark, order, fan_out, n_hops):
+    direct = NgramSettings(order, shard_text_bytes=200)
+    relayed = replace(direct, fan_out=fan_out, stretch_bytes=2000)
+    expected, model = (train_language_model(documents(spark, TRAINING), settings) for settings in (direct, relayed))
+    assert len(route(model.n_shards, fan_out)) == n_hops
+    assert sorted(model.shards.collect()) == sorted(expected.shards.collect())
+    rows = documents(spark, [*TRAINING, *ODD_DOCUMENTS])
+    assert_same_frames(score_documents(rows, model, max_broadcast_bytes=0), score_documents(rows, expected))
+
+
 def test_odd_rows_and_empty_tables_in_training(spark):
     model = train_language_model(documents(spark, ODD_DOCUMENTS))
     assert model.smoothing.n_tokens == sum(len((text or "").encode().split()) + 1 for _, text in ODD_DOCUMENTS)
