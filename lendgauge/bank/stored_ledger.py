@@ -1,7 +1,8 @@
 """The ledger of a source layer: partitioned by year, bucketed by account, and sorted in booking order.
 
 The load shuffles the rows by account once, which also brings re-sent copies together. Every later job finds an
-account's rows in one task without moving them, and reads only the years and the buckets that it needs.
+account's rows in one task without moving them, and reads only the years and the buckets that it needs. A task holds a
+whole bucket in memory, so a longer ledger gets more buckets, not larger ones.
 
 An account with very many rows would make its bucket the work of one overloaded task. Such accounts are found during the
 load and kept in partitions of their own, which are written and read by many tasks as plain files.
@@ -65,7 +66,8 @@ def in_years(first: date | None, before: date | None) -> str:
 
 def write_ledger(layer: Version, records: DataFrame) -> None:
     """Add the raw ledger `records` to a draft layer: typed or quarantined, and with re-sent copies folded."""
-    many_rows, n_buckets = HotKeys.find(records, ["account_id"]), bucket_count(records)
+    many_rows = HotKeys.find(records, ["account_id"])
+    n_buckets = bucket_count(records, many_rows.n_rows)
     busy, ordinary = many_rows.split(records, "trans_id")
     # Shuffles and buckets use the same hash, so each of these tasks writes exactly one bucket.
     parts = {"false": ordinary.repartition(n_buckets, "account_id")} | ({"true": busy} if many_rows else {})

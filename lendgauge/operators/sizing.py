@@ -1,11 +1,19 @@
-"""The size check that stands before a broadcast.
+"""The size check that stands before a broadcast, and the number of tasks for work that holds its rows in memory.
 
-It adds up the sizes of the files behind a DataFrame, so it takes no Spark job. An input of unknown size counts
+The check adds up the sizes of the files behind a DataFrame, so it takes no Spark job. An input of unknown size counts
 as large. Setting `spark.sql.autoBroadcastJoinThreshold` to -1 makes every input count as large.
 """
 
 from pyspark.sql import DataFrame
 
+# Grouping and sorting a ledger row takes about 700 bytes, although it may have only 15 in a compressed file.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(n_rows: int) -> int:
+    """The fewest tasks that get at most `ROWS_PER_TASK` rows each, if the rows are dealt evenly."""
+    return max(-(-n_rows // ROWS_PER_TASK), 1)
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the inputs of `rows` together are within the session's broadcast threshold."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendgauge.functions.columns import named
 from lendgauge.operators.sizing import fits_broadcast
+from lendgauge.operators.totals import observed
 from lendgauge.sources.scratch import materialize_with_totals
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
@@ -32,11 +33,13 @@ class HotKeys:
         key_hash: SQL for the hash of a row's key.
         table: the `_hash` of each hot key and the number of `_pieces` that it needs.
         n_pieces: at least the sum of those numbers.
+        n_rows: about how many rows the table has, of all keys; 0 unless `count` went over it.
     """
 
     key_hash: str = ""
     table: DataFrame | None = None
     n_pieces: int = 0
+    n_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
@@ -47,11 +50,14 @@ class HotKeys:
     def count(cls, rows: DataFrame, key: Sequence[str], rows_per_piece: int) -> "HotKeys":
         """The keys with more than about `rows_per_piece` rows, from one pass over the `key` columns."""
         key_hash, per_piece = hash_of_key(rows, key), min(SAMPLED_PER_PIECE, rows_per_piece)
-        sample = rows.selectExpr(f"{key_hash} as _hash").sample(per_piece / rows_per_piece, seed=0)
-        heavy = sample.groupBy("_hash").count().where(f"count > {per_piece}")
+        # PySpark ignores a named seed unless the fraction is named too.
+        sample = rows.selectExpr(f"{key_hash} as _hash").sample(fraction=per_piece / rows_per_piece, seed=0)
+        counts, sampled = observed(sample.groupBy("_hash").count(), n_rows="nvl(sum(count), 0)")
+        heavy = counts.where(f"count > {per_piece}")
         pieces = heavy.selectExpr("_hash", f"count div {per_piece} + 1 as _pieces")
         table, totals = materialize_with_totals(pieces, "hot-keys", n_pieces="sum(_pieces)")
-        return cls(key_hash, table, totals["n_pieces"]) if totals["n_pieces"] else cls()
+        n_rows = sampled.get["n_rows"] * rows_per_piece // per_piece
+        return cls(key_hash, table, totals["n_pieces"], n_rows) if totals["n_pieces"] else cls(n_rows=n_rows)
 
     def __bool__(self) -> bool:
         return self.n_pieces > 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendgauge.functions.literals import literal
-from lendgauge.operators.sizing import input_bytes
+from lendgauge.operators.sizing import input_bytes, tasks_for
 from lendgauge.sources.files import FileSystem
 
 # A bucket is the work of one task. Buckets get smaller than the larger size only to give every core one.
@@ -30,14 +30,17 @@ def range_clustered(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
-def bucket_count(source: DataFrame) -> int:
-    """A number of buckets to suit the size of the files behind `source`; for an unknown size, the shuffle width."""
+def bucket_count(source: DataFrame, n_rows: int) -> int:
+    """A number of buckets to suit the size of the files behind `source`; for an unknown size, the shuffle width.
+
+    The size of a compressed file says little about memory, so there are more buckets if its `n_rows` need more tasks.
+    """
     spark, size = source.sparkSession, input_bytes(source)
     if size >= _UNKNOWN_SIZE:
         wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
     else:
         wanted = max(size // MAX_BUCKET_BYTES, min(size // MIN_BUCKET_BYTES, spark.sparkContext.defaultParallelism), 1)
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    return min(max(wanted, tasks_for(n_rows)), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 @dataclass(frozen=True)

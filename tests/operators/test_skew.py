@@ -29,6 +29,14 @@ def test_small_inputs_are_not_even_counted(rows):
     assert not HotKeys.find(rows, ["key"])
 
 
+@pytest.mark.parametrize("key", ["id", "id % 2"])
+@pytest.mark.parametrize("n_rows", [0, 100_000])
+def test_the_search_for_hot_keys_estimates_the_rows_alike_every_time(spark, key, n_rows):
+    rows = spark.range(n_rows).selectExpr(f"{key} as key")
+    first, again = (HotKeys.count(rows, ["key"], rows_per_piece=1000).n_rows for _ in range(2))
+    assert first == again == pytest.approx(n_rows, rel=0.05)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(rows, lookup, as_if_large, how):
     assert_same_frames(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
