@@ -7,7 +7,8 @@ import pytest
 from lendgauge.bank.records import parquet_records
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
-from lendgauge.plans import stages
+from lendgauge.plans import reports, stages
+from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from lendgauge.sources import layout
 from tests.compare import assert_matches_sql
@@ -42,3 +43,13 @@ def test_a_ledger_that_compresses_well_still_gets_buckets_for_its_rows(spark, wa
     layer = stages.load_records(warehouse, {"trans": parquet_records(spark, data_dir, "trans")})
     assert largest_bucket(layer.path("trans")) <= MOST_ROWS
     assert_matches_sql(loaded_tables(layer)["trans"], statement("ingest_transactions"), data_dir)
+
+
+def test_the_report_has_the_same_figures_from_small_buckets(warehouse, data_dir):
+    layer = stages.load_tables(warehouse, data_dir)
+    assert largest_bucket(layer.path("trans")) <= MOST_ROWS
+    features = stages.build_features(warehouse, loaded_tables(layer))
+    stages.release_fit(warehouse, stages.fit_features(features), features)
+    report = reports.publish_report(warehouse, ScoringRun.perform(warehouse), loaded_tables(layer))
+    assert_matches_sql(report.table(reports.HEADLINE_TABLE), statement("portfolio_report"), data_dir)
+    assert_matches_sql(report.table("dataset_profile"), statement("dataset_profile"), data_dir)
