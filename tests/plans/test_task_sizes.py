@@ -8,10 +8,11 @@ from lendgauge.bank.records import parquet_records
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
 from lendgauge.plans import reports, stages
+from lendgauge.plans.rescoring import find_late_arrivals
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from lendgauge.sources import layout
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_frames
 from tests.conditions import data_files, plain_rows
 
 ROWS_PER_TASK, ROWS_PER_PIECE = 10_000, 2_000
@@ -53,3 +54,12 @@ def test_the_report_has_the_same_figures_from_small_buckets(warehouse, data_dir)
     report = reports.publish_report(warehouse, ScoringRun.perform(warehouse), loaded_tables(layer))
     assert_matches_sql(report.table(reports.HEADLINE_TABLE), statement("portfolio_report"), data_dir)
     assert_matches_sql(report.table("dataset_profile"), statement("dataset_profile"), data_dir)
+
+
+def test_a_release_finds_the_same_late_rows_in_small_buckets(warehouse, book, data_dir):
+    layer = stages.load_tables(warehouse, data_dir)
+    assert largest_bucket(layer.path("trans")) <= MOST_ROWS
+    found, expected = find_late_arrivals(loaded_tables(layer)), find_late_arrivals(book.tables)
+    assert not expected.loans.isEmpty()
+    assert_same_frames(found.loans, expected.loans)
+    assert_same_frames(found.features_on_the_day, expected.features_on_the_day)
