@@ -12,6 +12,9 @@ from lendgauge.plans.rescoring import find_late_arrivals
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from lendgauge.sources import layout
+from lendgauge.sources.tables import read_table
+from lendgauge.streaming.loans import LoanDecisions
+from lendgauge.streaming.runtime import read_inbox
 from tests.compare import assert_matches_sql, assert_same_frames
 from tests.conditions import data_files, plain_rows
 
@@ -63,3 +66,13 @@ def test_a_release_finds_the_same_late_rows_in_small_buckets(warehouse, book, da
     assert not expected.loans.isEmpty()
     assert_same_frames(found.loans, expected.loans)
     assert_same_frames(found.features_on_the_day, expected.features_on_the_day)
+
+
+def test_arriving_loans_get_the_same_decisions_from_small_buckets(spark, warehouse, book, data_dir, tmp_path):
+    assert largest_bucket(stages.load_tables(warehouse, data_dir).path("trans")) <= MOST_ROWS
+    stages.release_fit(warehouse, book.fit)
+    job, inbox = LoanDecisions(warehouse), str(tmp_path / "inbox")
+    read_table(spark, data_dir, "raw_loans").write.parquet(inbox)
+    job.start(read_inbox(spark, inbox, "raw_loans")).awaitTermination()
+    scored = job.read().where("outcome = 'scored'").drop("outcome")
+    assert_same_frames(scored, book.scored.select(scored.columns))
