@@ -4,10 +4,14 @@ from collections import Counter
 
 import pytest
 
-from lendgauge.bank.records import parquet_records
+from lendgauge.bank.records import all_parquet_records, parquet_records
+from lendgauge.bank.stored_ledger import n_ledger_buckets
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
 from lendgauge.plans import reports, stages
+from lendgauge.plans.lineage import SOURCE
+from lendgauge.plans.publication import LEDGER, Publication
+from lendgauge.plans.refresh import refresh
 from lendgauge.plans.rescoring import find_late_arrivals
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
@@ -76,3 +80,16 @@ def test_arriving_loans_get_the_same_decisions_from_small_buckets(spark, warehou
     job.start(read_inbox(spark, inbox, "raw_loans")).awaitTermination()
     scored = job.read().where("outcome = 'scored'").drop("outcome")
     assert_same_frames(scored, book.scored.select(scored.columns))
+
+
+def test_each_delivery_is_stored_and_published_in_buckets_for_its_own_rows(spark, warehouse, data_dir):
+    whole, n_buckets = all_parquet_records(spark, data_dir), []
+    for delivery_no, cut in enumerate(["false", "true"], start=1):
+        refresh(warehouse, delivery_no, whole | {"trans": whole["trans"].where(cut)})
+        n_buckets.append(n_ledger_buckets(warehouse.dataset(SOURCE).current()))
+    assert n_buckets[0] == 1 < n_buckets[1]
+
+    publication = Publication(warehouse)
+    assert largest_bucket(publication.path(LEDGER)) <= MOST_ROWS
+    published = publication.table(LEDGER).drop("received_at", "trans_year")
+    assert_matches_sql(published, statement("ingest_transactions"), data_dir)
