@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from lendgauge.bank.ingest import load_summary
 from lendgauge.bank.records import all_parquet_records, parquet_records
 from lendgauge.bank.stored_ledger import n_ledger_buckets
 from lendgauge.bank.tables import loaded_tables
@@ -93,3 +94,9 @@ def test_each_delivery_is_stored_and_published_in_buckets_for_its_own_rows(spark
     assert largest_bucket(publication.path(LEDGER)) <= MOST_ROWS
     published = publication.table(LEDGER).drop("received_at", "trans_year")
     assert_matches_sql(published, statement("ingest_transactions"), data_dir)
+
+
+def test_text_extracts_get_buckets_for_their_rows_and_lose_no_line(warehouse, extracts_dir, data_dir):
+    layer = stages.load_extracts(warehouse, extracts_dir)
+    assert largest_bucket(layer.path("trans")) <= MOST_ROWS
+    assert_same_frames(load_summary(layer.tables()), load_summary(stages.load_tables(warehouse, data_dir).tables()))
