@@ -14,6 +14,7 @@ from lendgauge.plans.lineage import SOURCE
 from lendgauge.plans.publication import LEDGER, Publication
 from lendgauge.plans.refresh import refresh
 from lendgauge.plans.rescoring import find_late_arrivals
+from lendgauge.plans.run import run_scorecard
 from lendgauge.plans.stages import ScoringRun
 from lendgauge.queries.sql import statement
 from lendgauge.sources import layout
@@ -100,3 +101,10 @@ def test_text_extracts_get_buckets_for_their_rows_and_lose_no_line(warehouse, ex
     layer = stages.load_extracts(warehouse, extracts_dir)
     assert largest_bucket(layer.path("trans")) <= MOST_ROWS
     assert_same_frames(load_summary(layer.tables()), load_summary(stages.load_tables(warehouse, data_dir).tables()))
+
+
+def test_a_restarted_run_gives_the_same_scores_from_small_buckets(warehouse, extracts_dir, data_dir):
+    run_scorecard(warehouse, extracts_dir, stop_after="features")
+    assert largest_bucket(warehouse.dataset(SOURCE).current().path("trans")) <= MOST_ROWS
+    run_scorecard(warehouse, extracts_dir)
+    assert_matches_sql(ScoringRun.latest(warehouse).scores, statement("loan_score"), data_dir)
