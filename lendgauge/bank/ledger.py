@@ -17,6 +17,7 @@ from lendgauge.functions.columns import named
 from lendgauge.functions.literals import is_in, literal
 from lendgauge.operators.prefilter import possible_matches
 from lendgauge.operators.shaping import stack
+from lendgauge.operators.sizing import placed_by
 from lendgauge.operators.skew import HotKeys
 
 LOOKBACK_DAYS = 365
@@ -107,7 +108,7 @@ class Ledger:
         """
         many_rows, borrowers = self.size_up(loans)
         busy = many_rows | borrowers.many_loans
-        busy_rows, ordinary_rows = self.near(borrowers, days)._busy_and_ordinary(busy, borrowers.many_loans)
+        busy_rows, ordinary_rows = self.near(borrowers, days)._busy_and_ordinary(many_rows, borrowers.many_loans)
         busy_accounts, ordinary_accounts = busy.split(borrowers.accounts, "account_id")
 
         def share(accounts: DataFrame, rows: DataFrame, are_busy: bool) -> Accounts:
@@ -122,10 +123,10 @@ class Ledger:
     def _accounts_with_many_rows(self) -> HotKeys:
         return HotKeys.find(self.rows, ["account_id"])
 
-    def _busy_and_ordinary(self, busy: HotKeys, many_loans: HotKeys) -> tuple[DataFrame, DataFrame]:
-        """The rows of the `busy` accounts, which include those with `many_loans`, and the others, placed by account."""
-        busy_rows, ordinary_rows = busy.split(self.rows, "trans_id")
-        return busy_rows, ordinary_rows.repartition("account_id")
+    def _busy_and_ordinary(self, many_rows: HotKeys, many_loans: HotKeys) -> tuple[DataFrame, DataFrame]:
+        """The rows of the accounts with `many_rows` or `many_loans`, and the others, placed by account."""
+        busy_rows, ordinary_rows = (many_rows | many_loans).split(self.rows, "trans_id")
+        return busy_rows, placed_by(ordinary_rows, "account_id", many_rows.n_rows)
 
     def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> "Ledger":
         return Ledger(keep(self.rows), self.is_raw)

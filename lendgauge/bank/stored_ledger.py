@@ -54,7 +54,7 @@ class BucketedLedger(Ledger):
     def _accounts_with_many_rows(self) -> HotKeys:
         return self.many_rows
 
-    def _busy_and_ordinary(self, busy: HotKeys, many_loans: HotKeys) -> tuple[DataFrame, DataFrame]:
+    def _busy_and_ordinary(self, many_rows: HotKeys, many_loans: HotKeys) -> tuple[DataFrame, DataFrame]:
         with_many_loans, ordinary = many_loans.split(self.ordinary_rows, "trans_id")
         return self.busy_rows.unionByName(with_many_loans), ordinary
 

@@ -15,6 +15,16 @@ def tasks_for(n_rows: int) -> int:
     return max(-(-n_rows // ROWS_PER_TASK), 1)
 
 
+def placed_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """`rows` shuffled by `key` into enough tasks for `n_rows`, and for every core.
+
+    Spark goes by the session's shuffle width and by compressed bytes, so it chooses only if one task could hold all.
+    """
+    if (n_tasks := tasks_for(n_rows)) == 1:
+        return rows.repartition(key)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the inputs of `rows` together are within the session's broadcast threshold."""
     return input_bytes(rows) <= _broadcast_threshold(rows)

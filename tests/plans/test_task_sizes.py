@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from lendgauge.bank.ingest import load_summary
+from lendgauge.bank.lookback import recent_transactions
 from lendgauge.bank.records import all_parquet_records, parquet_records
 from lendgauge.bank.stored_ledger import n_ledger_buckets
 from lendgauge.bank.tables import loaded_tables
@@ -108,3 +109,15 @@ def test_a_restarted_run_gives_the_same_scores_from_small_buckets(warehouse, ext
     assert largest_bucket(warehouse.dataset(SOURCE).current().path("trans")) <= MOST_ROWS
     run_scorecard(warehouse, extracts_dir)
     assert_matches_sql(ScoringRun.latest(warehouse).scores, statement("loan_score"), data_dir)
+
+
+def test_a_raw_ledger_gets_tasks_for_its_rows_whatever_the_shuffle_width(book, data_dir, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    loans, ledger = book.tables["loan"], book.tables.ledger
+
+    def tasks(accounts):
+        return accounts.ledger.rows.selectExpr("spark_partition_id() as task", f"{accounts.are_busy} as busy")
+
+    per_task = Counter(row.task for row in ledger.per_account(loans, None, tasks).collect() if not row.busy)
+    assert max(per_task.values()) <= MOST_ROWS < sum(per_task.values())
+    assert_matches_sql(recent_transactions(loans, ledger), statement("recent_transactions"), data_dir)
