@@ -126,7 +126,7 @@ class Ledger:
     def _busy_and_ordinary(self, many_rows: HotKeys, many_loans: HotKeys) -> tuple[DataFrame, DataFrame]:
         """The rows of the accounts with `many_rows` or `many_loans`, and the others, placed by account."""
         busy_rows, ordinary_rows = (many_rows | many_loans).split(self.rows, "trans_id")
-        return busy_rows, placed_by(ordinary_rows, "account_id", many_rows.n_rows)
+        return busy_rows, placed_by(ordinary_rows, ["account_id"], many_rows.n_rows)
 
     def _filtered(self, keep: Callable[[DataFrame], DataFrame]) -> "Ledger":
         return Ledger(keep(self.rows), self.is_raw)

@@ -5,7 +5,8 @@ account's rows in one task without moving them, and reads only the years and the
 whole bucket in memory, so a longer ledger gets more buckets, not larger ones.
 
 An account with very many rows would make its bucket the work of one overloaded task. Such accounts are found during the
-load and kept in partitions of their own, which are written and read by many tasks as plain files.
+load and kept in partitions of their own, which are written and read by many tasks as plain files. The more rows they
+have, the more tasks load them.
 """
 
 from collections.abc import Callable
@@ -15,10 +16,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lendgauge.bank import ingest
+from lendgauge.bank.layouts import LAYOUTS
 from lendgauge.bank.ledger import Ledger
 from lendgauge.functions.columns import computed
 from lendgauge.functions.literals import literal
 from lendgauge.operators.shaping import stack
+from lendgauge.operators.sizing import placed_by
 from lendgauge.operators.skew import HotKeys
 from lendgauge.sources.layout import BucketedTable, bucket_count
 from lendgauge.sources.store import Version
@@ -70,7 +73,10 @@ def write_ledger(layer: Version, records: DataFrame) -> None:
     n_buckets = bucket_count(records, many_rows.n_rows)
     busy, ordinary = many_rows.split(records, "trans_id")
     # Shuffles and buckets use the same hash, so each of these tasks writes exactly one bucket.
-    parts = {"false": ordinary.repartition(n_buckets, "account_id")} | ({"true": busy} if many_rows else {})
+    parts = {"false": ordinary.repartition(n_buckets, "account_id")}
+    if many_rows:
+        # Copies agree in all raw fields, so they meet in one task, while rows without a readable id are still spread.
+        parts["true"] = placed_by(busy, list(LAYOUTS[LEDGER_TABLE].raw_types), many_rows.n_hot_rows)
     rows = stack(
         ingest.screened_once(part, LEDGER_TABLE).withColumns(computed(busy=is_busy)) for is_busy, part in parts.items()
     ).withColumns(computed(**{YEAR: "if(quarantined, 0, year(trans_date))"}))

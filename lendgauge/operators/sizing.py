@@ -4,6 +4,8 @@ The check adds up the sizes of the files behind a DataFrame, so it takes no Spar
 as large. Setting `spark.sql.autoBroadcastJoinThreshold` to -1 makes every input count as large.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Grouping and sorting a ledger row takes about 700 bytes, although it may have only 15 in a compressed file.
@@ -15,14 +17,14 @@ def tasks_for(n_rows: int) -> int:
     return max(-(-n_rows // ROWS_PER_TASK), 1)
 
 
-def placed_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+def placed_by(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """`rows` shuffled by `key` into enough tasks for `n_rows`, and for every core.
 
     Spark goes by the session's shuffle width and by compressed bytes, so it chooses only if one task could hold all.
     """
     if (n_tasks := tasks_for(n_rows)) == 1:
-        return rows.repartition(key)
-    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+        return rows.repartition(*key)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

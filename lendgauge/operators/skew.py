@@ -59,6 +59,11 @@ class HotKeys:
         n_rows = sampled.get["n_rows"] * rows_per_piece // per_piece
         return cls(key_hash, table, totals["n_pieces"], n_rows) if totals["n_pieces"] else cls(n_rows=n_rows)
 
+    @property
+    def n_hot_rows(self) -> int:
+        """About how many rows the keys from `find` have together, rounded up to whole pieces."""
+        return self.n_pieces * ROWS_PER_PIECE
+
     def __bool__(self) -> bool:
         return self.n_pieces > 0
 
