@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from lendgauge.bank.activity import late_row_counts
 from lendgauge.bank.features import loan_features
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
@@ -49,3 +50,10 @@ def test_every_transaction_is_loaded_once_whatever_the_shuffle_width(warehouse,
     assert largest_task(layer) <= MOST_ROWS
     assert_matches_sql(loaded_tables(layer)["trans"], statement("ingest_transactions"), busy_dir)
     assert_matches_sql(loan_features(loaded_tables(layer)), statement("loan_features"), busy_dir)
+
+
+def test_a_resent_copy_does_not_make_a_row_late(warehouse, busy_dir):
+    layer = stages.load_tables(warehouse, busy_dir)
+    assert largest_task(layer) <= MOST_ROWS
+    tables = loaded_tables(layer)
+    assert [row.n_late for row in late_row_counts(tables["loan"], tables.ledger).collect()] == [N_LATE]
