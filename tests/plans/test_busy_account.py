@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from lendgauge.bank.activity import late_row_counts
-from lendgauge.bank.features import loan_features
+from lendgauge.bank.features import account_profiles, loan_features, measure_loans
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
 from lendgauge.plans import stages
@@ -57,3 +57,11 @@ def test_a_resent_copy_does_not_make_a_row_late(warehouse, busy_dir):
     assert largest_task(layer) <= MOST_ROWS
     tables = loaded_tables(layer)
     assert [row.n_late for row in late_row_counts(tables["loan"], tables.ledger).collect()] == [N_LATE]
+
+
+def test_a_batch_of_loans_finds_the_rows_that_all_tasks_wrote(warehouse, busy_dir):
+    layer = stages.load_tables(warehouse, busy_dir)
+    assert largest_task(layer) <= MOST_ROWS
+    tables = loaded_tables(layer)
+    measured = measure_loans(tables["loan"], account_profiles(tables), tables.ledger.of_accounts([1]))
+    assert_matches_sql(measured, f"SELECT * EXCLUDE (split) FROM ({statement('loan_features')})", busy_dir)
