@@ -6,6 +6,7 @@ import pytest
 
 from lendgauge.bank.activity import late_row_counts
 from lendgauge.bank.features import account_profiles, loan_features, measure_loans
+from lendgauge.bank.records import parquet_records
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
 from lendgauge.plans import stages
@@ -65,3 +66,13 @@ def test_a_batch_of_loans_finds_the_rows_that_all_tasks_wrote(warehouse, busy_di
     tables = loaded_tables(layer)
     measured = measure_loans(tables["loan"], account_profiles(tables), tables.ledger.of_accounts([1]))
     assert_matches_sql(measured, f"SELECT * EXCLUDE (split) FROM ({statement('loan_features')})", busy_dir)
+
+
+def test_each_delivery_holds_only_its_own_copies(spark, warehouse, busy_dir):
+    ledger = parquet_records(spark, busy_dir, "trans")
+    early = ledger.where(ledger.received_at < LATE["received_at"])
+    deliveries = [(early, {1: N_ON_TIME}), (ledger, {1: len(TRANSACTIONS) - N_RESENT, 2: N_RESENT})]
+    for delivery_no, (records, expected) in enumerate(deliveries, start=1):
+        layer = stages.load_records(warehouse, {"trans": records}, delivery_no)
+        assert largest_task(layer) <= MOST_ROWS
+        assert Counter(n_copies for (n_copies,) in plain_rows(layer.path("trans"), "n_copies")) == expected
