@@ -1,12 +1,16 @@
 """However many rows a single account has, a task loads a bounded number of them, and the results stay the same."""
 
+import csv
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from lendgauge.bank.activity import late_row_counts
 from lendgauge.bank.features import account_profiles, loan_features, measure_loans
-from lendgauge.bank.records import parquet_records
+from lendgauge.bank.ingest import load_summary
+from lendgauge.bank.layouts import LAYOUTS
+from lendgauge.bank.records import extract_records, parquet_records
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
 from lendgauge.plans import stages
@@ -76,3 +80,21 @@ def test_each_delivery_holds_only_its_own_copies(spark, warehouse, busy_dir):
         layer = stages.load_records(warehouse, {"trans": records}, delivery_no)
         assert largest_task(layer) <= MOST_ROWS
         assert Counter(n_copies for (n_copies,) in plain_rows(layer.path("trans"), "n_copies")) == expected
+
+
+def write_extracts(spark, data_dir: str, folder: Path) -> str:
+    for table, layout in LAYOUTS.items():
+        rows = parquet_records(spark, data_dir, table).select(*layout.raw_types).collect()
+        with (folder / layout.file_name).open("w", encoding="latin-1", newline="") as file:
+            csv.writer(file, delimiter=";").writerows([layout.raw_types, *rows])
+    return str(folder)
+
+
+def test_extract_lines_without_an_id_are_spread_and_accounted_for(spark, warehouse, tmp_path):
+    # Made-up faulty lines that differ in their amount alone.
+    faulty = [{"trans_id": None, "amount": str(amount)} for amount in range(2 * ROWS_PER_TASK)]
+    extracts = write_extracts(spark, write_tables(tmp_path / "tables", raw_ledger=LEDGER + faulty), tmp_path)
+    layer = stages.load_records(warehouse, {"trans": extract_records(spark, extracts, "trans")})
+    assert largest_task(layer) <= MOST_ROWS
+    expected = ("trans", len(LEDGER + faulty), N_RESENT, len(faulty), len(TRANSACTIONS), 100 * len(TRANSACTIONS))
+    assert load_summary(layer.tables()).collect() == [expected]
