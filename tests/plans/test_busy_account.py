@@ -14,6 +14,8 @@ from lendgauge.bank.records import extract_records, parquet_records
 from lendgauge.bank.tables import loaded_tables
 from lendgauge.operators import sizing, skew
 from lendgauge.plans import stages
+from lendgauge.plans.lineage import SOURCE
+from lendgauge.plans.run import run_scorecard
 from lendgauge.queries.sql import statement
 from lendgauge.sources.store import Version
 from tests.builders import numbered, utc, write_tables
@@ -98,3 +100,13 @@ def test_extract_lines_without_an_id_are_spread_and_accounted_for(spark, warehou
     assert largest_task(layer) <= MOST_ROWS
     expected = ("trans", len(LEDGER + faulty), N_RESENT, len(faulty), len(TRANSACTIONS), 100 * len(TRANSACTIONS))
     assert load_summary(layer.tables()).collect() == [expected]
+
+
+def test_a_restarted_run_goes_on_from_the_same_load(spark, warehouse, busy_dir, tmp_path):
+    extracts = write_extracts(spark, busy_dir, tmp_path)
+    stopped = run_scorecard(warehouse, extracts, stop_after="load")
+    assert largest_task(warehouse.dataset(SOURCE).current()) <= MOST_ROWS
+    restarted = run_scorecard(warehouse, extracts, stop_after="features")
+    assert warehouse.dataset(SOURCE).n_versions() == 1
+    assert restarted.results["load"] == stopped.results["load"]
+    assert restarted.results["features"].n_rows == 1
