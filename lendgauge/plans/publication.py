@@ -6,6 +6,7 @@ so that a lookup reads a small part of them.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row
@@ -19,7 +20,7 @@ from lendgauge.plans import lineage, stages
 from lendgauge.plans.lineage import CHECK_TABLE, DELIVERY, FAILED, FEATURES, MODEL, SCORES, SOURCE
 from lendgauge.plans.stages import FEATURE_TABLE, GRADE_SUMMARY_TABLE, POINTS_TABLE, SCORE_TABLE, ScoringRun
 from lendgauge.plans.warehouse import Warehouse
-from lendgauge.sources.layout import BucketedTable, range_clustered
+from lendgauge.sources.layout import BucketedTable, one_task_per_file, range_clustered
 from lendgauge.sources.store import Version
 
 PUBLISHED = "published"
@@ -52,9 +53,7 @@ class Publication:
 
             def copy_ledger() -> None:
                 if not previous or previous[SOURCE] != layer.name:
-                    copy = self._ledger_at(staged, n_ledger_buckets(layer), layer.name)
-                    copy.write(read_ledger(layer).rows)
-                    copy.forget()
+                    self._copy_ledger(layer, staged)
 
             def write(name: str) -> None:
                 tables[name].write.parquet(f"{staged}/{name}")
@@ -99,6 +98,18 @@ class Publication:
             stages.gate_scores(self._warehouse, run)
         return lineage.latest_gate(self._warehouse, SCORES, run.output)
 
+    def _copy_ledger(self, layer: Version, folder: str) -> None:
+        """A task sorts all that it copies, so it gets one file, whose rows the load has bounded.
+
+        Spark would pack files by their compressed bytes, and give a task the rows of many buckets.
+        """
+        session = one_task_per_file(self._spark)
+        session.catalog.setCurrentCatalog(self._spark.catalog.currentCatalog())
+        session.catalog.setCurrentDatabase(self._spark.catalog.currentDatabase())
+        copy = replace(self._ledger_at(folder, n_ledger_buckets(layer), layer.name), spark=session)
+        copy.write(read_ledger(replace(layer, spark=session)).rows)
+        copy.forget()
+
     def _ledger_at(self, folder: str, n_buckets: int, source: str) -> BucketedTable:
         return BucketedTable(self._spark, f"{folder}/{LEDGER}", n_buckets, [YEAR], BOOKING_ORDER, edition=source)
 

@@ -13,6 +13,7 @@ from lendgauge.errors import ExtractError
 from lendgauge.functions import fields
 from lendgauge.functions.literals import small_table
 from lendgauge.sources.files import FileSystem
+from lendgauge.sources.layout import one_task_per_file
 
 # Latin-1 with semicolons; quotes inside quoted text are doubled and backslashes mean nothing. Spark would take
 # NUL as the character that escapes an escape and drop it, so that role goes to one which Latin-1 cannot hold.
@@ -35,13 +36,6 @@ EXPORT_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# With these settings Spark neither splits a file nor packs two into one task.
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "32t",
-    "spark.sql.files.openCostInBytes": "32t",
-    "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
-}
-
 
 def read_extract(
     spark: SparkSession, location: str, schema: str, aliases: Mapping[str, str] | None = None
@@ -75,13 +69,9 @@ def _files_by_header(spark: SparkSession, location: str, aliases: Mapping[str, s
 def _first_lines(spark: SparkSession, location: str) -> list[tuple[str, str]]:
     """The URI and the first line of every file that has one. The executors read them, each task one line.
 
-    No DataFrame operator stops each partition early, hence the RDD. A session of its own, which shares the caller's
-    file system options, keeps the task sizes of other jobs as they are.
+    No DataFrame operator stops each partition early, hence the RDD.
     """
-    session = spark.newSession()
-    access = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
-    for key, value in (access | _ONE_TASK_PER_FILE).items():
-        session.conf.set(key, value)
+    session = one_task_per_file(spark)
     text = f"decode(binary(value), '{EXTRACT_FORMAT['encoding']}')"
     lines = session.read.text(location, recursiveFileLookup=True).selectExpr("_metadata.file_path", text)
     return lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()

@@ -17,6 +17,12 @@ from lendgauge.sources.files import FileSystem
 MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 1 << 20, 256 << 20
 # What Spark reports as the size of an input that it cannot measure, such as a JDBC table.
 _UNKNOWN_SIZE = (1 << 63) - 1
+# With these settings Spark neither splits a file nor packs two into one task.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "32t",
+    "spark.sql.files.openCostInBytes": "32t",
+    "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
+}
 
 _declaring = Lock()
 
@@ -43,6 +49,15 @@ def bucket_count(source: DataFrame, n_rows: int) -> int:
     return min(max(wanted, tasks_for(n_rows)), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def one_task_per_file(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark` in which a task reads one file. Other jobs keep their task sizes."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed | _ONE_TASK_PER_FILE).items():
+        session.conf.set(key, value)
+    return session
+
+
 @dataclass(frozen=True)
 class BucketedTable:
     """Parquet files at `path` in `n_buckets` by the first of the columns that they are sorted by.

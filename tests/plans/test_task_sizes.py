@@ -98,6 +98,23 @@ def test_each_delivery_is_stored_and_published_in_buckets_for_its_own_rows(spark
     assert_matches_sql(published, statement("ingest_transactions"), data_dir)
 
 
+def test_the_ledger_is_published_by_small_tasks_whatever_the_split_size(spark, warehouse, data_dir, configure, request):
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    configure("spark.sql.files.maxPartitionBytes", "1g")
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    refresh(warehouse, 1, all_parquet_records(spark, data_dir))
+
+    publication = Publication(warehouse)
+    files = data_files(publication.path(LEDGER))
+    per_task = Counter(file.name.split("-")[1] for file in files for _ in plain_rows(file, "trans_id"))
+    assert max(per_task.values()) <= MOST_ROWS < sum(per_task.values())
+    assert all(file.name.endswith(".gz.parquet") for file in files)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    published = publication.table(LEDGER).drop("received_at", "trans_year")
+    assert_matches_sql(published, statement("ingest_transactions"), data_dir)
+
+
 def test_text_extracts_get_buckets_for_their_rows_and_lose_no_line(warehouse, extracts_dir, data_dir):
     layer = stages.load_extracts(warehouse, extracts_dir)
     assert largest_bucket(layer.path("trans")) <= MOST_ROWS
