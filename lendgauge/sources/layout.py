@@ -50,10 +50,11 @@ def bucket_count(source: DataFrame, n_rows: int) -> int:
 
 
 def one_task_per_file(spark: SparkSession) -> SparkSession:
-    """A session with the settings of `spark` in which a task reads one file. Other jobs keep their task sizes."""
+    """A session of its own, with the SQL and file system settings of `spark`, in which a task reads one file."""
     session = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (changed | _ONE_TASK_PER_FILE).items():
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    shared = {key: value for key, value in changed if key.startswith("fs.") or spark.conf.isModifiable(key)}
+    for key, value in (shared | _ONE_TASK_PER_FILE).items():
         session.conf.set(key, value)
     return session
 
